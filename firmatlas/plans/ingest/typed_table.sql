@@ -1,0 +1 @@
+SELECT * FROM typed_tax_regimes

@@ -1,0 +1 @@
+SELECT * FROM any_month_profiles

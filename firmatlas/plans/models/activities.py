@@ -1,0 +1,119 @@
+"""Learning from activities: a company's division from its names, and kinds of local economy."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmatlas import defaults
+from firmatlas.catalog import COMPANIES, ESTABLISHMENTS
+from firmatlas.functions.identifiers import division
+from firmatlas.functions.labels import is_headquarters
+from firmatlas.functions.text import words
+from firmatlas.operators.joins import attach, stack
+from firmatlas.plans.market.geography import local_counts
+from firmatlas.plans.models.reporting import report_quality
+from firmatlas.session import concurrently
+from firmatlas.sources import folders
+from firmatlas.sources.registry import Registry
+from firmatlas.sources.tables import save, save_measured
+
+HELD_OUT_ENDINGS = ("0", "1")
+# A word starts with this many imagined uses, spread over the divisions as the companies are.
+_SMOOTHING = 10
+
+
+def activity_from_name(
+    spark: SparkSession,
+    source: str,
+    year: int | str = defaults.YEAR,
+    month: int | str = defaults.MONTH,
+    output: str | None = None,
+) -> DataFrame:
+    """Suggest the division of each held-out company from its legal and headquarters' trade names.
+
+    The model is naive Bayes over words, kept as a table of word and division so that it grows
+    with the vocabulary and never has to fit one machine. Companies whose key ends in 0 or 1 are
+    held out; the accuracy on them, and that of always guessing the commonest division, go to
+    ``<output>/quality``.
+    """
+    registry = Registry(spark, source).at(year, month)
+    output = output or folders.new_folder(spark, "activity-model")
+    legal = registry.keyed(COMPANIES).where("razao_social IS NOT NULL").selectExpr("cnpj_basico", "razao_social AS name")
+    seats = registry.keyed(ESTABLISHMENTS).where(is_headquarters())
+    names = stack([legal.withColumn("listed", F.lit(True)), seats.selectExpr("cnpj_basico", "nome_fantasia AS name", "cnae_fiscal_principal")])
+
+    with folders.scratch_folder(spark, "names") as work:
+        companies = names.groupBy("cnpj_basico").agg(F.bool_or("listed").alias("listed"), F.min(division()).alias("division"))
+        companies = companies.where("listed AND division IS NOT NULL").select(
+            "cnpj_basico", "division", F.right("cnpj_basico", F.lit(1)).isin(*HELD_OUT_ENDINGS).alias("held_out")
+        )
+        companies = save(companies, f"{work}/companies")
+        uses = names.select("cnpj_basico", F.explode(words("name")).alias("word")).distinct()
+        uses = save(attach(uses, companies, "cnpj_basico", "inner"), f"{work}/uses")
+
+        # There are only as many divisions as pairs of characters.
+        sizes = dict(companies.where("NOT held_out").groupBy("division").count().collect())
+        commonest = min(sizes, key=lambda name: (-sizes[name], name), default=None)
+        shares = F.create_map(*(F.lit(item) for name, size in sizes.items() for item in (name, size / sum(sizes.values()))))
+        prior = shares.cast("map<string, double>")[F.col("division")]
+
+        evidence = uses.where("NOT held_out").groupBy("word", "division").count()
+        evidence = evidence.select("word", "division", F.log1p(F.col("count") / (_SMOOTHING * prior)).alias("weight"))
+        tested = companies.where("held_out").selectExpr("cnpj_basico", "division AS actual_division")
+        votes = stack(
+            [
+                attach(uses.where("held_out").selectExpr("cnpj_basico", "division AS actual_division", "word"), evidence, "word", "inner"),
+                tested.withColumns({"division": F.lit(commonest).cast("string"), "weight": F.lit(0.0)}),
+            ]
+        )
+        scores = votes.groupBy(*tested.columns, "division").agg(F.round(F.sum("weight") + F.log(prior), 9).alias("score"))
+        predictions, quality = save_measured(
+            scores.groupBy(*tested.columns).agg(F.expr("min(struct(-score, division)).division AS predicted_division")),
+            f"{output}/predictions",
+            held_out=F.count("*"),
+            accuracy=F.expr("avg(int(predicted_division <=> actual_division))"),
+            commonest_accuracy=F.avg(F.col("actual_division").eqNullSafe(commonest).cast("int")),
+        )
+    report_quality(spark, output, **quality)
+    return predictions
+
+
+def municipality_clusters(
+    spark: SparkSession,
+    source: str,
+    year: int | str = defaults.YEAR,
+    month: int | str = defaults.MONTH,
+    clusters: int = 5,
+    min_establishments: int = 5,
+    restarts: int = 8,
+) -> DataFrame:
+    """Group municipalities by their mix of activity divisions, with each one's distance to its centre.
+
+    k-means is started several times side by side, and the tightest clustering is kept.
+    """
+    counts = local_counts(Registry(spark, source).at(year, month), division().alias("division"))
+    places = counts.groupBy("municipio").agg(
+        F.sum("establishments").alias("establishments"),
+        F.expr("map_from_entries(collect_list(struct(division, establishments))) AS counts"),
+    )
+    places = save(places.where(F.col("establishments") >= min_establishments).sortWithinPartitions("municipio"))
+    divisions = sorted(row[0] for row in places.select(F.explode(F.map_keys("counts"))).distinct().collect())
+    if not divisions:
+        return places.selectExpr("municipio", "establishments", "0 AS cluster", "0D AS distance")
+
+    mix = F.transform(F.lit(divisions), lambda name: F.coalesce(F.col("counts")[name], F.lit(0)) / F.col("establishments"))
+    points = places.select("municipio", "establishments", mix.alias("mix")).withColumn("features", array_to_vector("mix"))
+
+    def fit(seed: int):
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.0, predictionCol="cluster").fit(points)
+
+    models = concurrently(spark, fit, range(restarts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    shares = best.transform(points).select("municipio", "establishments", "cluster", F.posexplode("mix").alias("axis", "share"))
+    centres = shares.groupBy("cluster", "axis").agg(F.avg("share").alias("centre"))
+    return attach(shares, centres, ["cluster", "axis"]).groupBy("municipio", "establishments", "cluster").agg(
+        F.expr("sqrt(sum(pow(share - centre, 2))) AS distance")
+    )
