@@ -184,3 +184,11 @@ PARTNERS = Dataset(
 CODE_LISTS = (ACTIVITIES, MUNICIPALITIES, LEGAL_FORMS, ROLES, COUNTRIES)
 LARGE_DATASETS = (ESTABLISHMENTS, COMPANIES, TAX_REGIMES, PARTNERS)
 DATASETS = LARGE_DATASETS + CODE_LISTS
+
+
+def dataset_named(table: str) -> Dataset:
+    """The built-in dataset whose table is called ``table``."""
+    for dataset in DATASETS:
+        if dataset.name == table:
+            return dataset
+    raise ValueError(f"{table!r} is not one of {[dataset.name for dataset in DATASETS]}")

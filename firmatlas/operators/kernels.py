@@ -56,14 +56,12 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def minhash_buckets(
-    batches: Iterable[pa.RecordBatch], bands: int, hashes_per_band: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """Split each row's ``bucket`` into one bucket per band of MinHash values of its ``text``.
+def minhash_buckets(batches: Iterable[pa.RecordBatch], bands: int, hashes_per_band: int) -> Iterator[pa.RecordBatch]:
+    """Give each ``text`` one ``bucket`` per band of MinHash values of all its trigrams.
 
-    A text is ASCII with three characters at least, and is hashed by all its trigrams.
+    A text is ASCII with three characters at least.
     """
-    factors = np.random.default_rng(seed).integers(0, 2**64, (bands, hashes_per_band), np.uint64) | np.uint64(1)
+    factors = np.random.default_rng(0).integers(0, 2**64, (bands, hashes_per_band), np.uint64) | np.uint64(1)
     for piece in _pieces(batches, 4096):
         texts = piece["text"].combine_chunks()
         lengths = pc.binary_length(texts).to_numpy()
@@ -75,7 +73,7 @@ def minhash_buckets(
         firsts = np.cumsum(lengths - 2) - (lengths - 2)
 
         for band in factors:
-            bucket = piece["bucket"].to_numpy().view(np.uint64)
+            bucket = np.zeros(len(texts), np.uint64)
             for factor in band:
                 bucket = _mix(bucket ^ np.minimum.reduceat(trigrams * factor, firsts))
             yield pa.record_batch({"text": texts, "bucket": bucket.view(np.int64)})

@@ -15,9 +15,10 @@ from firmatlas.sources.tables import save, save_measured
 MIN_SIMILARITY = 0.8
 BUCKET_SIZE = 100
 
-# (bands, hashes per band) at each level. A pair of similarity 0.8 shares a first-level bucket
-# with probability 0.997, and stays together through a split with probability 0.985.
-_LEVELS = ((32, 8), (8, 4), (8, 4), (8, 4))
+# A pair of similarity 0.8 shares a bucket with probability 1 - (1 - 0.8^8)^32 = 0.997.
+_BANDS = 32
+_HASHES_PER_BAND = 8
+_MAX_SPLITS = 4
 
 
 def trigrams(text: str) -> Column:
@@ -29,35 +30,68 @@ def similar_pairs(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame
     """Pairs ``a < b`` of ``texts`` whose trigram sets have a Jaccard ``similarity`` of 0.8 or more.
 
     ``texts`` has the column ``text``: distinct ASCII strings of three characters or more. Every
-    pair returned is checked exactly; about one in a hundred of those near 0.8 may be missed.
+    pair returned is checked exactly; about three in a thousand of those near 0.8 are missed.
 
-    Common words fill some buckets with unrelated texts. Such a bucket is split by further
-    hashes. What stays crowded even then really is alike, and is compared in tiles over many
-    tasks. No bucket is dropped or cut.
+    Common words fill some buckets with unrelated texts. Such a bucket is split in a way that
+    loses no pair. What no split makes cheaper really is alike, and is compared in tiles over
+    many tasks. No bucket is dropped or cut.
     """
     spark = texts.sparkSession
     with scratch_folder(spark, "similar") as work:
-        crowded = texts.repartition(spark.sparkContext.defaultParallelism, "text").selectExpr("text", "0L AS bucket")
-        finished = []
-        for level, (bands, hashes) in enumerate(_LEVELS):
-            split = partial(kernels.minhash_buckets, bands=bands, hashes_per_band=hashes, seed=level)
-            members = save(crowded.mapInArrow(split, "text string, bucket bigint"), f"{work}/all-{level}")
-            sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-            members, found = save_measured(
-                attach(members, sizes, "bucket", "inner"), f"{work}/shared-{level}", largest=F.max("size")
-            )
-            if level == len(_LEVELS) - 1 or (found["largest"] or 0) <= bucket_size:
-                finished.append(members)
-                break
-            finished.append(members.where(F.col("size") <= bucket_size))
-            crowded = members.where(F.col("size") > bucket_size).select("text", "bucket")
-
-        candidates = _bucket_mates(stack(finished), bucket_size).distinct()
-        sets = candidates.withColumns({"set_a": trigrams("a"), "set_b": trigrams("b")})
+        hashing = partial(kernels.minhash_buckets, bands=_BANDS, hashes_per_band=_HASHES_PER_BAND)
+        spread = texts.repartition(spark.sparkContext.defaultParallelism, "text")
+        members = save(spread.mapInArrow(hashing, "text string, bucket bigint"), f"{work}/hashed")
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        members, found = save_measured(attach(members, sizes, "bucket", "inner"), f"{work}/shared", largest=F.max("size"))
+        if (found["largest"] or 0) > bucket_size:
+            members = _split_crowded(members, bucket_size, work)
+
+        sets = _bucket_mates(members, bucket_size).distinct().withColumns({"set_a": trigrams("a"), "set_b": trigrams("b")})
         similarity = F.expr("size(array_intersect(set_a, set_b)) / size(array_union(set_a, set_b))")
         return save(sets.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY))
 
 
+def _rarest_trigrams(texts: DataFrame) -> DataFrame:
+    """Each text's ``slack``, the trigrams that a match may lack, and its ``rare`` ones in one common order."""
+    uses = texts.select("text", F.explode(trigrams("text")).alias("trigram"))
+    uses = attach(uses, uses.groupBy("trigram").count(), "trigram")
+    ordered = uses.groupBy("text").agg(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("rare"))
+    # Fillers that all texts share keep a very short text from running out of trigrams to split by.
+    padded = F.concat("rare", F.lit([f"filler {number}" for number in range(_MAX_SPLITS)]))
+    ordered = ordered.withColumn("slack", F.expr(f"int(size(rare) - ceil({MIN_SIMILARITY} * size(rare)))"))
+    return ordered.withColumn("rare", F.slice(padded, 1, F.col("slack") + _MAX_SPLITS))
+
+
+def _split_crowded(members: DataFrame, bucket_size: int, work: str) -> DataFrame:
+    """Split crowded buckets by the first, then the second, ... trigram that two texts have in common.
+
+    In order of rarity, the n-th common trigram of a matching pair is among the first
+    ``slack + n`` of each, so trying those keeps every such pair together in some bucket.
+    """
+    is_crowded = F.col("size") > bucket_size
+    finished, crowded = [members.where(~is_crowded)], members.where(is_crowded)
+    rarest = save(_rarest_trigrams(crowded.select("text").distinct()), f"{work}/rarest")
+    crowded = crowded.withColumn("passed", F.lit(0))
+    for split in range(1, _MAX_SPLITS + 1):
+        choices = attach(crowded, rarest, "text").selectExpr(
+            "text", "bucket AS parent", "size AS parent_size", "rare", f"explode(sequence(passed + 1, slack + {split})) AS passed"
+        )
+        children = choices.selectExpr("text", "parent", "parent_size", "passed", "xxhash64(parent, element_at(rare, passed)) AS bucket")
+        sizes = children.groupBy("parent", "parent_size", "bucket").agg(F.count("*").alias("size"))
+        sizes = save(sizes.where("size > 1"), f"{work}/sizes-{split}")
+        costs = sizes.groupBy("parent", "parent_size").agg(F.sum(F.pow("size", 2)).alias("comparisons"))
+        kept_whole = costs.where("comparisons >= pow(parent_size, 2)").select("parent")
+
+        finished.append(attach(crowded, kept_whole, {"bucket": "parent"}, "semi"))
+        children = attach(children, attach(sizes, kept_whole, "parent", "anti").select("bucket", "size"), "bucket", "inner")
+        children, found = save_measured(children.drop("parent", "parent_size"), f"{work}/split-{split}", largest=F.max("size"))
+        finished.append(children.where(~is_crowded))
+        crowded = children.where(is_crowded)
+        if (found["largest"] or 0) <= bucket_size:
+            break
+    return stack([*finished, crowded])
+
+
 def _bucket_mates(members: DataFrame, tile_size: int) -> DataFrame:
     """Pairs within a bucket. A bucket of n tiles is joined under n² keys rather than one."""
     tiles = F.expr(f"(size + {tile_size - 1}) div {tile_size}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.catalog import COMPANIES, DATASETS, LARGE_DATASETS, PARTNERS, TAX_REGIMES
+from firmatlas.catalog import COMPANIES, LARGE_DATASETS, PARTNERS, TAX_REGIMES, dataset_named
 from firmatlas.functions.parsing import normalize_nulls, parse_amount, parse_date, positional_columns
 from firmatlas.operators.joins import stack
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
@@ -13,12 +13,10 @@ from firmatlas.sources.records import only_records, scan_records
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.site import ARCHIVE_KEY, recorded_offers, with_dataset
 
-_BY_NAME = {dataset.name: dataset for dataset in DATASETS}
-
 
 def named_fields(spark: SparkSession, source: str, table: str = COMPANIES.name) -> DataFrame:
     """The records of a table's readable archives under their column names, neither checked nor typed."""
-    dataset = _BY_NAME[table]
+    dataset = dataset_named(table)
     offers = with_dataset(recorded_offers(SOURCE_ARCHIVES.read(spark, source)), [dataset])
     records = only_records(scan_records(offers.select(*ARCHIVE_KEY, "source")))
     return positional_columns(records, dataset, *ARCHIVE_KEY, "record_number")
@@ -26,12 +24,13 @@ def named_fields(spark: SparkSession, source: str, table: str = COMPANIES.name)
 
 def without_null_words(spark: SparkSession, source: str, table: str = PARTNERS.name) -> DataFrame:
     """A raw extract with empty strings and null words as nulls, and every field still a string."""
-    return normalize_nulls(Registry(spark, source).raw(_BY_NAME[table]), _BY_NAME[table])
+    dataset = dataset_named(table)
+    return normalize_nulls(Registry(spark, source).raw(dataset), dataset)
 
 
 def typed_table(spark: SparkSession, source: str, table: str = TAX_REGIMES.name) -> DataFrame:
     """A table with its declared types, as every job sees it."""
-    return Registry(spark, source).table(_BY_NAME[table])
+    return Registry(spark, source).table(dataset_named(table))
 
 
 def date_readings(spark: SparkSession, source: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.catalog import PERIOD_COLUMNS, Dataset
+from firmatlas.catalog import ESTABLISHMENTS, PERIOD_COLUMNS, dataset_named
 from firmatlas.operators.joins import attach
 from firmatlas.plans.storage.snapshots import is_stored_by_archive
 from firmatlas.session import concurrently
@@ -16,7 +16,7 @@ from firmatlas.sources.registry import Registry, snapshot_filter
 from firmatlas.sources.tables import MAX_ROWS_PER_FILE, read_table, save, write_partitions
 
 
-def _contents(rows: DataFrame) -> list:
+def _contents(rows: DataFrame) -> list[Column]:
     """Aggregates that change if a row is lost, doubled or altered, whatever the order."""
     # A hash passes over nulls, so their positions are hashed too.
     values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
@@ -28,15 +28,16 @@ def _with_files(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 def compact_table(
-    spark: SparkSession, warehouse: str, dataset: Dataset, rows_per_file: int = MAX_ROWS_PER_FILE
+    spark: SparkSession, warehouse: str, name: str = ESTABLISHMENTS.name, rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
-    """Compact every month of a stored table, and describe the months as they are afterwards.
+    """Compact every month of the stored table ``name``, and describe the months as they are afterwards.
 
     A month's rows are range-partitioned by key into a checkpoint, compared with the live month
     by count and checksum, and only then written over it. The rest of the row breaks ties, so a
     very large company spreads over neighbouring files instead of filling one task. A table made
     by the loader is compacted within each archive's folder.
     """
+    dataset = dataset_named(name)
     table = Registry(spark, warehouse).table_path(dataset)
     by_archive = is_stored_by_archive(spark, table)
     partitions = (*PERIOD_COLUMNS, "archive_name") if by_archive else PERIOD_COLUMNS
@@ -52,7 +53,7 @@ def compact_table(
         .agg(F.sum("rows").alias("rows"), F.sum("checksum").alias("checksum"), F.count("*").alias("files_before"))
     )
 
-    def compact(month) -> None:
+    def compact(month: Row) -> None:
         rows = live.where(snapshot_filter(month.year, month.month))
         order = (*partitions[2:], dataset.key)
         files = min(math.ceil(month.rows / rows_per_file), month.files_before)

@@ -83,11 +83,10 @@ def has_surplus(width: int | Column) -> Column:
 
 def monthly_files(listing: DataFrame) -> DataFrame:
     """``year``, ``month`` and ``source`` for the ``path`` values that lie in a ``yyyy-MM`` folder."""
-    source = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return listing.where(F.col("path").rlike(_MONTH_FOLDER)).select(
         F.regexp_extract("path", _MONTH_FOLDER, 1).cast("int").alias("year"),
         F.regexp_extract("path", _MONTH_FOLDER, 2).cast("int").alias("month"),
-        source.alias("source"),
+        F.col("path").alias("source"),
     )
 
 
