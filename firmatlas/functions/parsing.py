@@ -80,8 +80,9 @@ def _convert(raw: DataFrame, dataset: Dataset, kinds) -> DataFrame:
 
 def positional_columns(records: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
     """Name the items of the array ``fields`` by position; a short record ends in nulls."""
-    named = (f"get(fields, {position}) AS `{name}`" for position, name in enumerate(dataset.fields))
-    return records.selectExpr(*named, *keep)
+    named = ", ".join(f"get(fields, {position}) AS `{name}`" for position, name in enumerate(dataset.fields))
+    # As a generator this step stays apart from the typing; fused, they are too much code for the JVM to compile.
+    return records.selectExpr(f"inline(array(struct({named})))", *keep)
 
 
 def request_number(name: str) -> Column:

@@ -17,7 +17,9 @@ def fold(text: str | Column) -> Column:
     capitals = F.translate(
         text, _ACCENTED + _ACCENTED.lower() + ascii_lowercase, _PLAIN + _PLAIN + ascii_uppercase
     )
-    return F.nullif(F.trim(F.regexp_replace(capitals, "[^A-Z0-9]+", " ")), F.lit(""))
+    folded = F.trim(F.regexp_replace(capitals, "[^A-Z0-9]+", " "))
+    # Unlike nullif, this form names the costly expression only once.
+    return F.get(F.array_remove(F.array(folded), ""), 0)
 
 
 def words(text: str | Column) -> Column:

@@ -90,7 +90,9 @@ def _trim(arcs: DataFrame, paths) -> tuple[DataFrame, int]:
     """Drop the arcs that start at a source or end at a sink, for as long as that pays off."""
     before = None
     while True:
-        ends = arcs.selectExpr("inline(array(named_struct('node', a, 'out', true), named_struct('node', b, 'out', false)))")
+        ends = arcs.selectExpr(
+            "inline(array(named_struct('node', a, 'out', true), named_struct('node', b, 'out', false)))"
+        )
         passed_through = ends.groupBy("node").agg((F.max("out") & ~F.min("out")).alias("both")).where("both")
         for end in ("a", "b"):
             arcs = attach(arcs, passed_through.select("node"), {end: "node"}, "semi")
@@ -113,7 +115,9 @@ def _lowest_relatives(arcs: DataFrame, seed: int, paths) -> DataFrame:
         ]
     )
     nodes = arcs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = nodes.select("node", _ranked("node", seed).alias("label"), F.explode(F.lit([True, False])).alias("downward"))
+    labels = nodes.select(
+        "node", _ranked("node", seed).alias("label"), F.explode(F.lit([True, False])).alias("downward")
+    )
     while True:
         shortcuts = labels.selectExpr("downward", "label.node AS sender", "node")
         heard = attach(both_ways.unionByName(shortcuts), labels, {"downward": "downward", "sender": "node"}, "inner")

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas.functions.evaluation import once
 from firmatlas.operators import kernels
 from firmatlas.operators.joins import attach, stack
 from firmatlas.sources.folders import scratch_folder
@@ -42,20 +43,27 @@ def similar_pairs(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame
         spread = texts.repartition(spark.sparkContext.defaultParallelism, "text")
         members = save(spread.mapInArrow(hashing, "text string, bucket bigint"), f"{work}/hashed")
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members, found = save_measured(attach(members, sizes, "bucket", "inner"), f"{work}/shared", largest=F.max("size"))
+        members, found = save_measured(
+            attach(members, sizes, "bucket", "inner"), f"{work}/shared", largest=F.max("size")
+        )
         if (found["largest"] or 0) > bucket_size:
             members = _split_crowded(members, bucket_size, work)
 
-        sets = _bucket_mates(members, bucket_size).distinct().withColumns({"set_a": trigrams("a"), "set_b": trigrams("b")})
-        similarity = F.expr("size(array_intersect(set_a, set_b)) / size(array_union(set_a, set_b))")
-        return save(sets.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY))
+        pairs = _bucket_mates(members, bucket_size).distinct().withColumns(
+            {"set_a": trigrams("a"), "set_b": trigrams("b")}
+        )
+        pairs = pairs.withColumn("common", once(F.size(F.array_intersect("set_a", "set_b"))))
+        pairs = pairs.selectExpr("a", "b", "common / (size(set_a) + size(set_b) - common) AS similarity")
+        return save(pairs.where(F.col("similarity") >= MIN_SIMILARITY))
 
 
 def _rarest_trigrams(texts: DataFrame) -> DataFrame:
     """Each text's ``slack``, the trigrams that a match may lack, and its ``rare`` ones in one common order."""
     uses = texts.select("text", F.explode(trigrams("text")).alias("trigram"))
     uses = attach(uses, uses.groupBy("trigram").count(), "trigram")
-    ordered = uses.groupBy("text").agg(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("rare"))
+    ordered = uses.groupBy("text").agg(
+        F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("rare")
+    )
     # Fillers that all texts share keep a very short text from running out of trigrams to split by.
     padded = F.concat("rare", F.lit([f"filler {number}" for number in range(_MAX_SPLITS)]))
     ordered = ordered.withColumn("slack", F.expr(f"int(size(rare) - ceil({MIN_SIMILARITY} * size(rare)))"))
@@ -74,17 +82,27 @@ def _split_crowded(members: DataFrame, bucket_size: int, work: str) -> DataFrame
     crowded = crowded.withColumn("passed", F.lit(0))
     for split in range(1, _MAX_SPLITS + 1):
         choices = attach(crowded, rarest, "text").selectExpr(
-            "text", "bucket AS parent", "size AS parent_size", "rare", f"explode(sequence(passed + 1, slack + {split})) AS passed"
+            "text",
+            "bucket AS parent",
+            "size AS parent_size",
+            "rare",
+            f"explode(sequence(passed + 1, slack + {split})) AS passed",
+        )
+        children = choices.selectExpr(
+            "text", "parent", "parent_size", "passed", "xxhash64(parent, element_at(rare, passed)) AS bucket"
         )
-        children = choices.selectExpr("text", "parent", "parent_size", "passed", "xxhash64(parent, element_at(rare, passed)) AS bucket")
         sizes = children.groupBy("parent", "parent_size", "bucket").agg(F.count("*").alias("size"))
         sizes = save(sizes.where("size > 1"), f"{work}/sizes-{split}")
         costs = sizes.groupBy("parent", "parent_size").agg(F.sum(F.pow("size", 2)).alias("comparisons"))
         kept_whole = costs.where("comparisons >= pow(parent_size, 2)").select("parent")
 
         finished.append(attach(crowded, kept_whole, {"bucket": "parent"}, "semi"))
-        children = attach(children, attach(sizes, kept_whole, "parent", "anti").select("bucket", "size"), "bucket", "inner")
-        children, found = save_measured(children.drop("parent", "parent_size"), f"{work}/split-{split}", largest=F.max("size"))
+        children = attach(
+            children, attach(sizes, kept_whole, "parent", "anti").select("bucket", "size"), "bucket", "inner"
+        )
+        children, found = save_measured(
+            children.drop("parent", "parent_size"), f"{work}/split-{split}", largest=F.max("size")
+        )
         finished.append(children.where(~is_crowded))
         crowded = children.where(is_crowded)
         if (found["largest"] or 0) <= bucket_size:
@@ -96,7 +114,10 @@ def _bucket_mates(members: DataFrame, tile_size: int) -> DataFrame:
     """Pairs within a bucket. A bucket of n tiles is joined under n² keys rather than one."""
     tiles = F.expr(f"(size + {tile_size - 1}) div {tile_size}")
     tiled = members.select(
-        "bucket", "text", F.pmod(F.xxhash64("text"), tiles).alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other")
+        "bucket",
+        "text",
+        F.pmod(F.xxhash64("text"), tiles).alias("own"),
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
     )
     first = tiled.selectExpr("bucket", "own AS row", "other AS col", "text AS a")
     second = tiled.selectExpr("bucket", "other AS row", "own AS col", "text AS b")

@@ -1,6 +1,6 @@
 """The batch jobs, by subject.
 
 A job is a function ``job(spark, source, ...)`` that returns a DataFrame. ``source`` is a
-warehouse or a folder of raw extracts. A job that stores its result takes an ``output`` or
-``warehouse`` folder, and makes a new one under ``spark.checkpoint.dir`` if none is given.
+warehouse or a folder of raw extracts. A job that stores tables takes an ``output`` or
+``warehouse`` folder to put them in, and makes a new one under ``spark.checkpoint.dir`` if none is given.
 """

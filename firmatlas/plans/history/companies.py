@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import CODE_LISTS, COMPANIES, PARTNERS, TAX_REGIMES
+from firmatlas.functions.evaluation import once
 from firmatlas.functions.labels import REGIMES
 from firmatlas.functions.periods import following, period, year_and_month
 from firmatlas.functions.text import fold
 from firmatlas.operators.changes import consecutive_states, monthly_states
 from firmatlas.operators.joins import attach, stack
 from firmatlas.sources.registry import Registry, snapshots
-from firmatlas.sources.tables import save
+from firmatlas.sources.tables import publish
 
 VERSIONED = ("razao_social", "natureza_juridica", "porte_da_empresa", "capital_social_da_empresa")
 
@@ -29,13 +30,17 @@ def company_history(spark: SparkSession, source: str, output: str | None = None)
 
     history = Window.partitionBy("cnpj_basico").orderBy("period")
     continues = F.lag(F.struct("next_period", "state")).over(history).eqNullSafe(F.struct("period", "state"))
-    numbered = states.withColumn("starts", ~continues).withColumn("version", F.count_if("starts").over(history).cast("int"))
+    numbered = states.withColumn("starts", ~continues).withColumn(
+        "version", F.count_if("starts").over(history).cast("int")
+    )
     versions = numbered.groupBy("cnpj_basico", "version").agg(
         F.min("period").alias("valid_from"),
         F.max_by("next_period", "period").alias("valid_to"),
         F.min_by("state", "period").alias("state"),
     )
-    return save(versions.select("cnpj_basico", "version", "valid_from", "valid_to", "state.*"), output)
+    return publish(
+        versions.select("cnpj_basico", "version", "valid_from", "valid_to", "state.*"), output, "company_history"
+    )
 
 
 def partner_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -44,7 +49,7 @@ def partner_changes(spark: SparkSession, source: str) -> DataFrame:
     keys = ["cnpj_basico", "partner_name", "partner_number"]
     memberships = registry.keyed(PARTNERS).select(
         "cnpj_basico",
-        fold("nome_do_socio").alias("partner_name"),
+        once(fold("nome_do_socio")).alias("partner_name"),
         F.coalesce("cpf_cnpj_do_socio", F.lit("")).alias("partner_number"),
         "period",
     )
@@ -62,9 +67,15 @@ def tax_regime_switches(spark: SparkSession, source: str) -> DataFrame:
         F.bool_or(F.col("flag") == "S").alias("member")
     )
     history = Window.partitionBy("cnpj_basico", "regime").orderBy("period")
-    steps = months.withColumns({"was_member": F.lag("member").over(history), "previous_period": F.lag("period").over(history)})
+    steps = months.withColumns(
+        {"was_member": F.lag("member").over(history), "previous_period": F.lag("period").over(history)}
+    )
     return steps.where("member != was_member").select(
-        "cnpj_basico", "regime", *year_and_month(), F.expr("if(member, 'entered', 'left') AS direction"), "previous_period"
+        "cnpj_basico",
+        "regime",
+        *year_and_month(),
+        F.expr("if(member, 'entered', 'left') AS direction"),
+        "previous_period",
     )
 
 

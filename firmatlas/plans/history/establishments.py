@@ -13,7 +13,7 @@ from firmatlas.functions.periods import year_and_month
 from firmatlas.operators.changes import consecutive_states, monthly_states
 from firmatlas.sources.folders import new_folder
 from firmatlas.sources.registry import Registry, snapshots
-from firmatlas.sources.tables import MergedTable, save
+from firmatlas.sources.tables import MergedTable, publish
 
 TRACKED = (
     "situacao_cadastral", "nome_fantasia", "cnae_fiscal_principal", "municipio", "cep", "logradouro", "numero",
@@ -37,7 +37,7 @@ def establishment_changes(spark: SparkSession, source: str, output: str | None =
         F.expr("CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS change"),
         F.expr(f"if(before IS NULL OR after IS NULL, array(), array_compact(array({differing}))) AS changed_columns"),
     )
-    return save(changes, output, partitions=["year", "month"])
+    return publish(changes, output, "establishment_changes", ["year", "month"])
 
 
 def current_table(spark: SparkSession, path: str) -> MergedTable:
@@ -78,7 +78,9 @@ def status_transitions(spark: SparkSession, source: str) -> DataFrame:
     pairs = _month_to_month(Registry(spark, source), ["situacao_cadastral"])
 
     def label(side: str) -> Column:
-        return F.when(F.col(side).isNull(), "absent").otherwise(F.coalesce(status_label(f"{side}_code"), F.lit("unknown")))
+        return F.when(F.col(side).isNull(), "absent").otherwise(
+            F.coalesce(status_label(f"{side}_code"), F.lit("unknown"))
+        )
 
     coded = pairs.selectExpr("*", "before.situacao_cadastral AS before_code", "after.situacao_cadastral AS after_code")
     moves = coded.select(*year_and_month(), label("before").alias("from_status"), label("after").alias("to_status"))
@@ -91,7 +93,9 @@ def relocation_flows(spark: SparkSession, source: str) -> DataFrame:
     """Establishments that moved between two municipalities, and the balance with the opposite flow."""
     pairs = _month_to_month(Registry(spark, source), ["municipio"], "municipio IS NOT NULL")
     moves = pairs.select(
-        *year_and_month(), F.col("before.municipio").alias("from_municipio"), F.col("after.municipio").alias("to_municipio")
+        *year_and_month(),
+        F.col("before.municipio").alias("from_municipio"),
+        F.col("after.municipio").alias("to_municipio"),
     ).where("from_municipio != to_municipio")
     flows = moves.groupBy(*moves.columns).agg(F.count("*").alias("establishments"))
     ends = ("from_municipio", "to_municipio")

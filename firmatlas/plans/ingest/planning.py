@@ -31,7 +31,9 @@ def archive_manifest(spark: SparkSession, source: str, base_url: str = BASE_URL)
     """
     listed = SOURCE_ARCHIVES.read(spark, source).select(*ARCHIVE_KEY)
     months = stack([listed, LOAD_LOG.read(spark, source)]).select("year", "month").distinct()
-    names = stack([expected_archives(months).withColumn("listed", F.lit(False)), listed.withColumn("listed", F.lit(True))])
+    names = stack(
+        [expected_archives(months).withColumn("listed", F.lit(False)), listed.withColumn("listed", F.lit(True))]
+    )
     manifest = with_dataset(names.groupBy(*ARCHIVE_KEY).agg(F.bool_or("listed").alias("listed")))
     return manifest.select(*ARCHIVE_KEY, "dataset", below(base_url, archive_path()).alias("url"), "listed")
 

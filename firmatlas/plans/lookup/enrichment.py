@@ -55,7 +55,9 @@ def add_legal_form(companies: DataFrame, legal_forms: DataFrame, scope: Sequence
     return _describe(companies, "natureza_juridica", legal_forms, "descricao", scope)
 
 
-def add_municipality(establishments: DataFrame, municipalities: DataFrame, scope: Sequence[str] = SAME_MONTH) -> DataFrame:
+def add_municipality(
+    establishments: DataFrame, municipalities: DataFrame, scope: Sequence[str] = SAME_MONTH
+) -> DataFrame:
     return _describe(establishments, "municipio", municipalities, "municipio_name", scope)
 
 

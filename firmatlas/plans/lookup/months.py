@@ -57,7 +57,9 @@ def export_registry_json(
     folder = partition_path(output or new_folder(spark, "export"), {"year": year, "month": month})
     lines = _enriched_month(spark, source, year, month).select(F.to_json(json_record(), JSON_OPTIONS))
     lines.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).text(folder)
-    return spark.read.text(folder).select(F.get_json_object("value", "$.cnpj").alias("cnpj"), F.col("value").alias("record"))
+    return spark.read.text(folder).select(
+        F.get_json_object("value", "$.cnpj").alias("cnpj"), F.col("value").alias("record")
+    )
 
 
 def enrich_with_latest_available(
@@ -78,6 +80,10 @@ def enrich_with_latest_available(
     rows = registry.at(year, month).table(catalog.ESTABLISHMENTS)
     rows = rows.select(cnpj().alias("cnpj"), "cnpj_basico", F.col("municipio").alias("place"), "cnae_fiscal_principal")
     rows = attach(rows, latest(catalog.COMPANIES, "razao_social", "razao_social", "company_period"), "cnpj_basico")
-    rows = attach(rows, latest(catalog.MUNICIPALITIES, "descricao", "municipio", "municipio_period"), {"place": "codigo"})
-    rows = attach(rows, latest(catalog.ACTIVITIES, "descricao", "cnae", "cnae_period"), {"cnae_fiscal_principal": "codigo"})
+    rows = attach(
+        rows, latest(catalog.MUNICIPALITIES, "descricao", "municipio", "municipio_period"), {"place": "codigo"}
+    )
+    rows = attach(
+        rows, latest(catalog.ACTIVITIES, "descricao", "cnae", "cnae_period"), {"cnae_fiscal_principal": "codigo"}
+    )
     return rows.drop("cnpj_basico", "place", "cnae_fiscal_principal")

@@ -108,7 +108,9 @@ def lookup_json_response(spark: SparkSession, source: str, requests: Sequence[Re
             }
         )
     )
-    periods = {year * 100 + month for year, month in zip(years, months) if year in range(10_000) and month in range(100)}
+    periods = {
+        year * 100 + month for year, month in zip(years, months) if year in range(10_000) and month in range(100)
+    }
     registry = Registry(spark, source).during(sorted(periods)).for_companies(*keys)
     establishments = attach(registry.table(ESTABLISHMENTS), asked.select(*REQUEST_KEY), REQUEST_KEY, "semi")
     answers = enrich(establishments, registry).groupBy(*REQUEST_KEY).agg(

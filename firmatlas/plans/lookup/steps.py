@@ -25,7 +25,9 @@ def establishments_of_month(
     return Registry(spark, source).at(year, month).table(ESTABLISHMENTS)
 
 
-def establishments_of_company(spark: SparkSession, source: str, cnpj_basico: str | None = defaults.COMPANY) -> DataFrame:
+def establishments_of_company(
+    spark: SparkSession, source: str, cnpj_basico: str | None = defaults.COMPANY
+) -> DataFrame:
     """The typed establishment rows of one company, in every snapshot."""
     return Registry(spark, source).for_companies(cnpj_basico).table(ESTABLISHMENTS)
 
@@ -70,7 +72,9 @@ def profiles_across_months(spark: SparkSession, source: str) -> DataFrame:
     registry = Registry(spark, source)
     companies, tax_regimes = registry.table(COMPANIES), registry.table(TAX_REGIMES)
     crowded = enrichment.crowded_companies(companies, tax_regimes, enrichment.ANY_MONTH)
-    return enrichment.company_profiles(companies, tax_regimes, registry.table(LEGAL_FORMS), enrichment.ANY_MONTH, crowded)
+    return enrichment.company_profiles(
+        companies, tax_regimes, registry.table(LEGAL_FORMS), enrichment.ANY_MONTH, crowded
+    )
 
 
 def enrich_all_months(spark: SparkSession, source: str) -> DataFrame:
@@ -87,7 +91,9 @@ def size_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def status_labels(spark: SparkSession, source: str) -> DataFrame:
     """Each registration status code in use, the label that lookups show for it, and its rows."""
-    codes = Registry(spark, source).table(ESTABLISHMENTS).groupBy("situacao_cadastral").agg(F.count("*").alias("row_count"))
+    codes = Registry(spark, source).table(ESTABLISHMENTS).groupBy("situacao_cadastral").agg(
+        F.count("*").alias("row_count")
+    )
     return codes.select("situacao_cadastral", status_label().alias("situacao"), "row_count")
 
 

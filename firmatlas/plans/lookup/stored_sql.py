@@ -25,7 +25,9 @@ def expose_tables(spark: SparkSession, source: str, datasets: Sequence[Dataset]
         registry.table(dataset).createOrReplaceTempView(dataset.name)
 
 
-def run_statement(spark: SparkSession, name: str, parameters: Sequence = (), folder: str | Path = STATEMENTS) -> DataFrame:
+def run_statement(
+    spark: SparkSession, name: str, parameters: Sequence = (), folder: str | Path = STATEMENTS
+) -> DataFrame:
     """Run ``<folder>/<name>.sql``, binding ``parameters`` to its ``?`` marks as values, never as text."""
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not the name of a statement")

@@ -22,7 +22,9 @@ def establishment_activities(
     items = registry.establishments().select("cnpj", "cnae_fiscal_principal", F.explode(activity_codes()).alias("cnae"))
     activities = items.groupBy("cnpj", "cnae").agg(F.expr("bool_or(cnae <=> cnae_fiscal_principal) AS is_main"))
     codes = registry.descriptions(ACTIVITIES, "cnae", "descricao").withColumn("known", F.lit(True))
-    return attach(activities, codes, "cnae").selectExpr("cnpj", "cnae", "is_main", "known IS NOT NULL AS known", "descricao")
+    return attach(activities, codes, "cnae").selectExpr(
+        "cnpj", "cnae", "is_main", "known IS NOT NULL AS known", "descricao"
+    )
 
 
 def activity_pairs(

@@ -13,7 +13,7 @@ from firmatlas.operators.changes import monthly_states
 from firmatlas.operators.joins import attach, stack
 from firmatlas.operators.quantiles import exact_medians
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.tables import save
+from firmatlas.sources.tables import publish
 
 CAPITAL = "capital_social_da_empresa"
 
@@ -24,8 +24,12 @@ def capital_by_legal_form(
     """Total, exact median and greatest share capital by legal form and size, each company counted once."""
     registry = Registry(spark, source).at(year, month)
     keys = ["natureza_juridica", "porte"]
-    states = monthly_states(registry.keyed(COMPANIES), ["cnpj_basico"], [CAPITAL, "natureza_juridica", "porte_da_empresa"])
-    companies = states.select("state.*").select("natureza_juridica", size_label().alias("porte"), F.col(CAPITAL).alias("capital"))
+    states = monthly_states(
+        registry.keyed(COMPANIES), ["cnpj_basico"], [CAPITAL, "natureza_juridica", "porte_da_empresa"]
+    )
+    companies = states.select("state.*").select(
+        "natureza_juridica", size_label().alias("porte"), F.col(CAPITAL).alias("capital")
+    )
     groups = companies.groupBy(F.struct(*keys).alias("group")).agg(
         F.count("*").alias("companies"),
         F.count("capital").alias("with_capital"),
@@ -46,7 +50,9 @@ def largest_branch_networks(
     registry = Registry(spark, source).at(year, month)
     active = registry.active_establishments()
     by_size = (F.desc("establishments"), "cnpj_basico")
-    leaders = active.groupBy("cnpj_basico").agg(F.count_distinct("cnpj").alias("establishments")).orderBy(*by_size).limit(top)
+    leaders = active.groupBy("cnpj_basico").agg(
+        F.count_distinct("cnpj").alias("establishments")
+    ).orderBy(*by_size).limit(top)
     leaders = leaders.withColumn("rank", F.row_number().over(Window.orderBy(*by_size)))
 
     # The limit bounds the leaders, so they can be broadcast and the rest is never shuffled again.
@@ -64,7 +70,9 @@ def largest_branch_networks(
         F.count("municipio").alias("municipalities"),
         F.expr("min(CASE WHEN uf IS NOT NULL THEN struct(-in_state, uf) END).uf AS main_uf"),
     )
-    return networks.select("rank", "cnpj_basico", "razao_social", "establishments", "states", "municipalities", "main_uf")
+    return networks.select(
+        "rank", "cnpj_basico", "razao_social", "establishments", "states", "municipalities", "main_uf"
+    )
 
 
 def company_summary(
@@ -84,7 +92,9 @@ def company_summary(
         F.min("data_inicio_atividade").alias("start"),
         F.min(F.when(is_headquarters(), F.col("uf"))).alias("seat"),
     )
-    partners = registry.keyed(PARTNERS).select("cnpj_basico", fold("nome_do_socio").alias("partner"), "cpf_cnpj_do_socio")
+    partners = registry.keyed(PARTNERS).select(
+        "cnpj_basico", fold("nome_do_socio").alias("partner"), "cpf_cnpj_do_socio"
+    )
     facts = stack(
         [
             registry.keyed(COMPANIES).selectExpr("cnpj_basico", "true AS listed", "razao_social", CAPITAL),
@@ -104,4 +114,4 @@ def company_summary(
         F.count("partner").alias("partners"),
         (F.count("simples") > 0).alias("in_simples"),
     )
-    return save(summary.where("listed").drop("listed"), output)
+    return publish(summary.where("listed").drop("listed"), output, "company_summary")

@@ -40,7 +40,7 @@ def prospect_list(
 ) -> DataFrame:
     """Active establishments of a state that work in a division and can be phoned or e-mailed.
 
-    Secondary activities count too. The list is also written to ``output`` as delimited text.
+    Secondary activities count too. The list is also written to ``<output>/prospects`` as delimited text.
     """
     registry = Registry(spark, source).at(year, month)
     reachable = registry.active_establishments().where(
@@ -48,11 +48,13 @@ def prospect_list(
         & F.expr("telefone_1 IS NOT NULL OR correio_eletronico IS NOT NULL")
         & F.exists(activity_codes(), lambda code: code.startswith(division))
     )
-    contact = F.struct(phone_number().alias("telefone"), F.col("correio_eletronico").alias("email"), "nome_fantasia", "cnpj_basico")
+    contact = F.struct(
+        phone_number().alias("telefone"), F.col("correio_eletronico").alias("email"), "nome_fantasia", "cnpj_basico"
+    )
     chosen = reachable.groupBy("cnpj").agg(F.max(contact).alias("contact")).select("cnpj", "contact.*")
     named = attach(chosen, registry.company_names(), "cnpj_basico")
     prospects = save(named.select("cnpj", "razao_social", "nome_fantasia", "telefone", "email"))
-    prospects.write.mode("overwrite").options(**LIST_FORMAT).csv(output or new_folder(spark, "prospects"))
+    prospects.write.mode("overwrite").options(**LIST_FORMAT).csv(f"{output or new_folder(spark, 'output')}/prospects")
     return prospects
 
 
@@ -108,7 +110,9 @@ def shared_contacts(
     """Contacts that several companies use, as those of accountants and mail-drop addresses are."""
     uses = contact_uses(Registry(spark, source).at(year, month).establishments())
     # Companies and establishments are two kinds of user, made distinct in a single shuffle.
-    users = uses.selectExpr("kind", "contact", "active", "stack(2, true, cnpj_basico, false, cnpj) AS (is_company, user)")
+    users = uses.selectExpr(
+        "kind", "contact", "active", "stack(2, true, cnpj_basico, false, cnpj) AS (is_company, user)"
+    )
     users = users.groupBy("kind", "contact", "is_company", "user").agg(F.bool_or("active").alias("active"))
     contacts = users.groupBy("kind", "contact").agg(
         F.count_if("is_company").alias("companies"),

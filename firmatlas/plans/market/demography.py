@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas import defaults
+from firmatlas.functions.evaluation import once
 from firmatlas.functions.labels import CLOSED, has_status
 from firmatlas.functions.periods import checked_month
 from firmatlas.functions.text import address_key
@@ -78,10 +79,8 @@ def successor_establishments(
     entries a day, on which each closing day learns the next opening and the next one by a
     different company; one of those two is the answer for any closure of that day.
     """
-    rows = Registry(spark, source).at(year, month).establishments()
-    rows = rows.select(
-        address_key().alias("address"), "cnpj_basico", "cnpj", "data_inicio_atividade", _closed_on().alias("closed_on")
-    ).where("address IS NOT NULL")
+    rows = Registry(spark, source).at(year, month).establishments().withColumn("closed_on", _closed_on())
+    rows = rows.withColumn("address", once(address_key())).where("address IS NOT NULL")
     closures = rows.where("closed_on IS NOT NULL").select("address", "closed_on", "cnpj_basico", "cnpj")
 
     starts = rows.where("data_inicio_atividade IS NOT NULL").withColumnRenamed("data_inicio_atividade", "day")
@@ -91,7 +90,9 @@ def successor_establishments(
     openings = openings.select("address", "day", "place", F.struct("day", "cnpj", "cnpj_basico").alias("opening"))
     closing_days = closures.selectExpr("address", "closed_on AS day", "0 AS place").distinct()
 
-    later = Window.partitionBy("address").orderBy(F.desc("day"), F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("address").orderBy(F.desc("day"), F.desc("place")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     timeline = stack([openings, closing_days]).withColumn("next", F.last("opening", ignorenulls=True).over(later))
     company_changes = F.when(F.col("next.cnpj_basico") != F.col("opening.cnpj_basico"), F.col("next"))
     timeline = timeline.withColumn("next_other", F.last(company_changes, ignorenulls=True).over(later))

@@ -28,9 +28,13 @@ def active_establishments_rollup(
     groups = ("uf", "municipio", "division")
     counts = ("establishments", "companies")
     rows = Registry(spark, source).at(year, month).active_establishments().withColumn("division", division())
-    level = F.expr("CASE grouping_id() WHEN 0 THEN 'division' WHEN 1 THEN 'municipality' WHEN 3 THEN 'state' ELSE 'total' END")
+    level = F.expr(
+        "CASE grouping_id() WHEN 0 THEN 'division' WHEN 1 THEN 'municipality' WHEN 3 THEN 'state' ELSE 'total' END"
+    )
     rolled = rows.rollup(*groups).agg(
-        level.alias("level"), F.count_distinct("cnpj").alias("establishments"), F.count_distinct("cnpj_basico").alias("companies")
+        level.alias("level"),
+        F.count_distinct("cnpj").alias("establishments"),
+        F.count_distinct("cnpj_basico").alias("companies"),
     )
     # A rollup of no rows has no total, and a month without active establishments should show 0.
     zero = spark.range(1, numPartitions=1).selectExpr("'total' AS level", *(f"0L AS {name}" for name in counts))
@@ -58,11 +62,13 @@ def activity_concentration(
 ) -> DataFrame:
     """Location quotients: a division's share of a municipality over its share of the country.
 
-    The windows run over counts, at most one per two-character division.
+    The window runs over counts, at most one per two-character division.
     """
     counts = local_counts(Registry(spark, source).at(year, month), division().alias("division"))
     divisions = counts.groupBy("division").agg(F.sum("establishments").alias("total"))
-    national = divisions.select("division", (F.col("total") / F.sum("total").over(Window.partitionBy())).alias("national_share"))
+    national = divisions.select(
+        "division", (F.col("total") / counts.agg(F.sum("establishments")).scalar()).alias("national_share")
+    )
     local_share = F.col("establishments") / F.sum("establishments").over(Window.partitionBy("municipio"))
     shares = attach(counts.withColumn("local_share", local_share), national, "division")
     return shares.withColumn("location_quotient", F.col("local_share") / F.col("national_share"))

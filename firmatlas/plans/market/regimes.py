@@ -24,9 +24,12 @@ def tax_regime_adoption(spark: SparkSession, source: str) -> DataFrame:
     registry = Registry(spark, source)
     groups = ("year", "month", "uf", "division")
     seats = registry.active_establishments().where(is_headquarters()).withColumn("division", division())
-    companies = attach(seats.select(*groups, "cnpj_basico").distinct(), regime_flags(registry), ["year", "month", "cnpj_basico"])
+    companies = attach(
+        seats.select(*groups, "cnpj_basico").distinct(), regime_flags(registry), ["year", "month", "cnpj_basico"]
+    )
     counts = companies.groupBy(*groups).agg(
-        F.count("*").alias("companies"), *(F.count_if(f"in_{regime}").alias(f"{regime}_companies") for regime in REGIMES)
+        F.count("*").alias("companies"),
+        *(F.count_if(f"in_{regime}").alias(f"{regime}_companies") for regime in REGIMES),
     )
     return counts.selectExpr("*", *(f"{regime}_companies / companies AS {regime}_share" for regime in REGIMES))
 
@@ -63,12 +66,17 @@ def tax_regime_members_by_year(
         "entries": f"{before('entry + 1')} & ~{before('entry')}",
         "exits": f"{before('exit + 1')} & ~{before('exit')}",
     }
-    companies = rows.groupBy("regime", "cnpj_basico").agg(*(F.expr(f"bit_or({sql}) AS {name}") for name, sql in masks.items()))
+    companies = rows.groupBy("regime", "cnpj_basico").agg(
+        *(F.expr(f"bit_or({sql}) AS {name}") for name, sql in masks.items())
+    )
     patterns = companies.groupBy("regime", *masks).count()
     zeros = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(REGIMES))).alias("regime"), *(F.lit(0).cast("long").alias(name) for name in (*masks, "count"))
+        F.explode(F.lit(list(REGIMES))).alias("regime"),
+        *(F.lit(0).cast("long").alias(name) for name in (*masks, "count")),
+    )
+    yearly = stack([patterns, zeros]).withColumn(
+        "calendar_year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
     )
-    yearly = stack([patterns, zeros]).withColumn("calendar_year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
     return yearly.groupBy("regime", "calendar_year").agg(
         *(F.expr(f"sum(count * bit_get({name}, calendar_year - {first_year})) AS {name}") for name in masks)
     )

@@ -41,12 +41,21 @@ def activity_from_name(
     """
     registry = Registry(spark, source).at(year, month)
     output = output or folders.new_folder(spark, "activity-model")
-    legal = registry.keyed(COMPANIES).where("razao_social IS NOT NULL").selectExpr("cnpj_basico", "razao_social AS name")
+    legal = registry.keyed(COMPANIES).where("razao_social IS NOT NULL").selectExpr(
+        "cnpj_basico", "razao_social AS name"
+    )
     seats = registry.keyed(ESTABLISHMENTS).where(is_headquarters())
-    names = stack([legal.withColumn("listed", F.lit(True)), seats.selectExpr("cnpj_basico", "nome_fantasia AS name", "cnae_fiscal_principal")])
+    names = stack(
+        [
+            legal.withColumn("listed", F.lit(True)),
+            seats.selectExpr("cnpj_basico", "nome_fantasia AS name", "cnae_fiscal_principal"),
+        ]
+    )
 
     with folders.scratch_folder(spark, "names") as work:
-        companies = names.groupBy("cnpj_basico").agg(F.bool_or("listed").alias("listed"), F.min(division()).alias("division"))
+        companies = names.groupBy("cnpj_basico").agg(
+            F.bool_or("listed").alias("listed"), F.min(division()).alias("division")
+        )
         companies = companies.where("listed AND division IS NOT NULL").select(
             "cnpj_basico", "division", F.right("cnpj_basico", F.lit(1)).isin(*HELD_OUT_ENDINGS).alias("held_out")
         )
@@ -57,7 +66,9 @@ def activity_from_name(
         # There are only as many divisions as pairs of characters.
         sizes = dict(companies.where("NOT held_out").groupBy("division").count().collect())
         commonest = min(sizes, key=lambda name: (-sizes[name], name), default=None)
-        shares = F.create_map(*(F.lit(item) for name, size in sizes.items() for item in (name, size / sum(sizes.values()))))
+        shares = F.create_map(
+            *(F.lit(item) for name, size in sizes.items() for item in (name, size / sum(sizes.values())))
+        )
         prior = shares.cast("map<string, double>")[F.col("division")]
 
         evidence = uses.where("NOT held_out").groupBy("word", "division").count()
@@ -65,14 +76,21 @@ def activity_from_name(
         tested = companies.where("held_out").selectExpr("cnpj_basico", "division AS actual_division")
         votes = stack(
             [
-                attach(uses.where("held_out").selectExpr("cnpj_basico", "division AS actual_division", "word"), evidence, "word", "inner"),
+                attach(
+                    uses.where("held_out").selectExpr("cnpj_basico", "division AS actual_division", "word"),
+                    evidence,
+                    "word",
+                    "inner",
+                ),
                 tested.withColumns({"division": F.lit(commonest).cast("string"), "weight": F.lit(0.0)}),
             ]
         )
-        scores = votes.groupBy(*tested.columns, "division").agg(F.round(F.sum("weight") + F.log(prior), 9).alias("score"))
+        scores = votes.groupBy(*tested.columns, "division").agg(
+            F.round(F.sum("weight") + F.log(prior), 9).alias("score")
+        )
         predictions, quality = save_measured(
             scores.groupBy(*tested.columns).agg(F.expr("min(struct(-score, division)).division AS predicted_division")),
-            f"{output}/predictions",
+            None,
             held_out=F.count("*"),
             accuracy=F.expr("avg(int(predicted_division <=> actual_division))"),
             commonest_accuracy=F.avg(F.col("actual_division").eqNullSafe(commonest).cast("int")),
@@ -104,15 +122,21 @@ def municipality_clusters(
     if not divisions:
         return places.selectExpr("municipio", "establishments", "0 AS cluster", "0D AS distance")
 
-    mix = F.transform(F.lit(divisions), lambda name: F.coalesce(F.col("counts")[name], F.lit(0)) / F.col("establishments"))
-    points = places.select("municipio", "establishments", mix.alias("mix")).withColumn("features", array_to_vector("mix"))
+    mix = F.transform(
+        F.lit(divisions), lambda name: F.coalesce(F.col("counts")[name], F.lit(0)) / F.col("establishments")
+    )
+    points = places.select("municipio", "establishments", mix.alias("mix")).withColumn(
+        "features", array_to_vector("mix")
+    )
 
     def fit(seed: int):
         return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.0, predictionCol="cluster").fit(points)
 
     models = concurrently(spark, fit, range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    shares = best.transform(points).select("municipio", "establishments", "cluster", F.posexplode("mix").alias("axis", "share"))
+    shares = best.transform(points).select(
+        "municipio", "establishments", "cluster", F.posexplode("mix").alias("axis", "share")
+    )
     centres = shares.groupBy("cluster", "axis").agg(F.avg("share").alias("centre"))
     return attach(shares, centres, ["cluster", "axis"]).groupBy("municipio", "establishments", "cluster").agg(
         F.expr("sqrt(sum(pow(share - centre, 2))) AS distance")

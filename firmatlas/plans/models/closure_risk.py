@@ -43,7 +43,9 @@ def _features(registry: Registry) -> DataFrame:
     key = ("cnpj_basico", "period")
     facts = stack(
         [
-            registry.keyed(COMPANIES).select(*key, "capital_social_da_empresa", "porte_da_empresa", "natureza_juridica"),
+            registry.keyed(COMPANIES).select(
+                *key, "capital_social_da_empresa", "porte_da_empresa", "natureza_juridica"
+            ),
             registry.keyed(TAX_REGIMES).select(*key, *(in_regime(regime).alias(regime) for regime in REGIMES)),
             units.select(*key, "cnpj"),
         ]
@@ -88,20 +90,28 @@ def closure_risk_model(
     counts = {"known": F.count("lapsed"), "lapses": F.count_if("lapsed")}
 
     with folders.scratch_folder(spark, "examples") as work:
-        examples = _with_outcome(_features(registry.until(now)), registry, past).select("cnpj", "period", "lapsed", *FEATURES)
+        examples = _with_outcome(_features(registry.until(now)), registry, past).select(
+            "cnpj", "period", "lapsed", *FEATURES
+        )
         examples, seen = save_measured(examples, work, **counts)
         current = examples.where(F.col("period") == now).drop("lapsed")
         if 0 < seen["lapses"] < seen["known"]:
-            training = hasher.transform(examples.where("lapsed IS NOT NULL")).selectExpr("features", "double(lapsed) AS label")
-            LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training).write().overwrite().save(f"{output}/model")
+            training = hasher.transform(examples.where("lapsed IS NOT NULL")).selectExpr(
+                "features", "double(lapsed) AS label"
+            )
+            LogisticRegression(
+                regParam=0.01, maxIter=30, tol=1e-4
+            ).fit(training).write().overwrite().save(f"{output}/model")
             # The saved copy leaves out the training summary, which cannot be sent to executors.
             model = LogisticRegressionModel.load(f"{output}/model")
             scored = model.transform(hasher.transform(current)).withColumn("risk", vector_to_array("probability")[1])
         else:
             scored = current.withColumn("risk", F.lit((seen["lapses"] + 1) / (seen["known"] + 2)))
         held_out = [now, *(period for period in periods if period > now)][:2]
-        risks = _with_outcome(scored.select("cnpj", "period", "risk"), registry, held_out).select("cnpj", "risk", "lapsed")
-        risks, tested = save_measured(risks, f"{output}/risks", **counts)
+        risks = _with_outcome(
+            scored.select("cnpj", "period", "risk"), registry, held_out
+        ).select("cnpj", "risk", "lapsed")
+        risks, tested = save_measured(risks, None, **counts)
 
     area = None
     if 0 < tested["lapses"] < tested["known"]:

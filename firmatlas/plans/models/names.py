@@ -28,8 +28,12 @@ def similar_company_names(
 
     Similarities and counts are exact; a pair close to the threshold is very rarely missed.
     """
-    rows = Registry(spark, source).at(year, month).keyed(COMPANIES).select(fold("razao_social").alias("text"), "cnpj_basico")
-    names = save(rows.groupBy("text").agg(F.count_distinct("cnpj_basico").alias("companies"))).where("length(text) >= 3")
+    rows = Registry(spark, source).at(year, month).keyed(COMPANIES).select(
+        fold("razao_social").alias("text"), "cnpj_basico"
+    )
+    names = save(
+        rows.groupBy("text").agg(F.count_distinct("cnpj_basico").alias("companies"))
+    ).where("length(text) >= 3")
     pairs = similar_pairs(names.select("text"))
     for side in ("a", "b"):
         pairs = attach(pairs, names.withColumnRenamed("companies", f"companies_{side}"), {side: "text"})
@@ -38,7 +42,9 @@ def similar_company_names(
 
 def _with_typos(text: Column) -> Column:
     """A text and all that dropping one letter makes of it; two texts a typo apart share an item."""
-    dropped = F.transform(F.sequence(F.lit(1), F.length(text)), lambda position: F.overlay(text, F.lit(""), position, 1))
+    dropped = F.transform(
+        F.sequence(F.lit(1), F.length(text)), lambda position: F.overlay(text, F.lit(""), position, 1)
+    )
     return F.when(F.length(text) >= _MIN_LETTERS_FOR_TYPO, F.array_append(dropped, text)).otherwise(F.array(text))
 
 
@@ -52,12 +58,16 @@ def _spelling_links(spellings: DataFrame) -> DataFrame:
     contested = spellings.groupBy("number").count().where("count > 1").select("number")
     spellings = attach(spellings, contested, "number", "semi").withColumn("words", F.split("name", " "))
     first_and_last = F.expr("concat_ws(' ', words[0], element_at(words, -1))")
-    openings = F.expr("filter(transform(words, (word, i) -> if(i > 0, array_join(slice(words, 1, i + 1), ' '), NULL)), o -> o != name)")
+    openings = F.expr(
+        "slice(transform(words, (word, i) -> array_join(slice(words, 1, i + 1), ' ')), 2, greatest(size(words) - 2, 0))"
+    )
     keys = stack(
         spellings.select("spelling", "number", F.explode(forms).alias("form"), F.lit(own).alias("own"))
         for forms, own in ((_with_typos(F.col("name")), True), (F.concat(_with_typos(first_and_last), openings), False))
     ).selectExpr("spelling", "md5(concat(number, '|', form)) AS key", "own")
-    shared = keys.groupBy("key").agg(F.expr("bool_or(own) AND min(spelling) != max(spelling) AS shared")).where("shared")
+    shared = keys.groupBy("key").agg(
+        F.expr("bool_or(own) AND min(spelling) != max(spelling) AS shared")
+    ).where("shared")
     return attach(keys, shared.select("key"), "key", "semi").selectExpr("key AS a", "spelling AS b")
 
 
@@ -77,7 +87,9 @@ def partner_identity_resolution(spark: SparkSession, source: str) -> DataFrame:
     unless they show two persons to be one. Names are matched through shared keys, never pairwise.
     """
     delivered = ("cnpj_basico", "identificador_socio", "nome_do_socio", "cpf_cnpj_do_socio", "pais")
-    rows = Registry(spark, source).keyed(PARTNERS).where(F.col("identificador_socio").isin(PERSONAL_PARTNER, FOREIGN_PARTNER))
+    rows = Registry(spark, source).keyed(PARTNERS).where(
+        F.col("identificador_socio").isin(PERSONAL_PARTNER, FOREIGN_PARTNER)
+    )
     significant = F.filter(words("nome_do_socio"), lambda word: word.rlike("^[A-Z]{2,}$") & ~word.isin(*PARTICLES))
     is_foreign = F.col("identificador_socio") == FOREIGN_PARTNER
     mentions = rows.groupBy(*delivered).agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"))
@@ -104,9 +116,13 @@ def partner_identity_resolution(spark: SparkSession, source: str) -> DataFrame:
     complete = attach(complete, persons, "root").withColumn("matched_by", F.lit("identity"))
 
     # Within its company, a name or a number alone is evidence enough if it fits one person only.
-    clues = complete.selectExpr("cnpj_basico", "explode(array(name, concat('#', number))) AS clue", "person_id", "person_name")
+    clues = complete.selectExpr(
+        "cnpj_basico", "explode(array(name, concat('#', number))) AS clue", "person_id", "person_name"
+    )
     fitting = clues.groupBy("cnpj_basico", "clue").agg(
-        F.min("person_id").alias("person_id"), F.max("person_id").alias("rival"), F.min("person_name").alias("person_name")
+        F.min("person_id").alias("person_id"),
+        F.max("person_id").alias("rival"),
+        F.min("person_name").alias("person_name"),
     )
     partial = mentions.where("spelling IS NULL").withColumn("clue", F.expr("coalesce(name, concat('#', number))"))
     partial = attach(partial, fitting.where("person_id = rival"), ["cnpj_basico", "clue"]).withColumns(

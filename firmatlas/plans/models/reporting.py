@@ -7,7 +7,7 @@ import logging
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from firmatlas.sources.tables import save
+from firmatlas.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
@@ -16,4 +16,4 @@ def report_quality(spark: SparkSession, output: str, **figures: float | None) ->
     """Log the figures, and keep them as ``metric`` and ``value`` in ``<output>/quality``."""
     logger.info("quality of %s: %s", output, figures)
     table = pa.table({"metric": list(figures), "value": pa.array(figures.values(), pa.float64())})
-    save(spark.createDataFrame(table).coalesce(1), f"{output}/quality")
+    publish(spark.createDataFrame(table).coalesce(1), output, "quality")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmatlas import defaults
 from firmatlas.catalog import COMPANIES, PARTNERS, TAX_REGIMES
+from firmatlas.functions.evaluation import once
 from firmatlas.functions.labels import CLOSED, UNFIT, in_regime, is_headquarters
 from firmatlas.functions.periods import period_of
 from firmatlas.functions.text import address_key, fold
@@ -47,14 +48,16 @@ def _sharing(uses: DataFrame, key: list[str], name: str, bounds: tuple[int, int]
 def _quick_changes(history: Registry) -> DataFrame:
     """Counts the legal names, seats and partners that a company has had in only some of its months."""
     traits = stack(
-        rows.select("cnpj_basico", "period", F.lit(kind).alias("kind"), trait.alias("trait"))
+        rows.select("cnpj_basico", "period", F.lit(kind).alias("kind"), once(trait).alias("trait"))
         for kind, rows, trait in (
             ("name", history.keyed(COMPANIES), fold("razao_social")),
             ("seat", history.establishments().where(is_headquarters()), address_key()),
             ("partner", history.keyed(PARTNERS), F.coalesce("cpf_cnpj_do_socio", fold("nome_do_socio"))),
         )
     ).where("trait IS NOT NULL")
-    spans = traits.groupBy("cnpj_basico", "kind", "trait").agg(F.min("period").alias("since"), F.max("period").alias("until"))
+    spans = traits.groupBy("cnpj_basico", "kind", "trait").agg(
+        F.min("period").alias("since"), F.max("period").alias("until")
+    )
     by_span = spans.groupBy("cnpj_basico", "kind", "since", "until").count()
     # A company has at most one row here per pair of months.
     whole = Window.partitionBy("cnpj_basico", "kind")
@@ -87,10 +90,14 @@ def shell_company_scores(
     facts = stack(
         [
             registry.keyed(COMPANIES).selectExpr(
-                "cnpj_basico", "true AS listed", "razao_social", "capital_social_da_empresa AS capital", "porte_da_empresa = '01' AS micro"
+                "cnpj_basico",
+                "true AS listed",
+                "razao_social",
+                "capital_social_da_empresa AS capital",
+                "porte_da_empresa = '01' AS micro",
             ),
             registry.keyed(TAX_REGIMES).select("cnpj_basico", in_regime("mei").alias("micro")),
-            _sharing(seats.withColumn("address", address_key()), ["address"], "mass_address", _ADDRESS_RANGE),
+            _sharing(seats.withColumn("address", once(address_key())), ["address"], "mass_address", _ADDRESS_RANGE),
             _sharing(personal_shares(registry), list(PERSON), "nominee_partner", _PARTNER_RANGE),
             _sign(circle_members(registry), "circular_ownership"),
             _quick_changes(Registry(spark, source).until(period_of(year, month))),
@@ -107,6 +114,9 @@ def shell_company_scores(
     companies = save(companies.where("listed").withColumn("score", F.expr(" + ".join(POINTS))))
 
     # Ranking the 101 possible scores, rather than the companies, needs no global sort.
-    higher = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
-    ranks = companies.groupBy("score").count().select("score", (higher + 1).alias("rank"))
-    return attach(companies, ranks, "score").select("rank", "cnpj_basico", "razao_social", "score", *POINTS)
+    sizes = dict(companies.groupBy("score").count().collect())
+    ranks = (
+        1 + sum(size for other, size in sizes.items() if other > score) for score in range(sum(POINTS.values()) + 1)
+    )
+    rank = f"array({', '.join(f'{rank}L' for rank in ranks)})[score] AS rank"
+    return companies.selectExpr(rank, "cnpj_basico", "razao_social", "score", *POINTS)

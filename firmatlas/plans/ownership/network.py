@@ -28,7 +28,9 @@ def economic_groups(
     registry = Registry(spark, source).at(year, month)
     # The prefixes keep a company's key from ever meeting a hub of the same spelling.
     edges = tie_members(registry).selectExpr("concat('h', hub) AS a", "concat('c', node) AS b")
-    tied = connected_components(edges).where("startswith(node, 'c')").selectExpr("substr(node, 2) AS cnpj_basico", "root")
+    tied = connected_components(edges).where("startswith(node, 'c')").selectExpr(
+        "substr(node, 2) AS cnpj_basico", "root"
+    )
     listed = [registry.keyed(dataset).select("cnpj_basico") for dataset in (COMPANIES, PARTNERS)]
     companies = stack([tied, *listed]).groupBy("cnpj_basico").agg(
         F.coalesce(F.max("root"), F.concat(F.lit("c"), "cnpj_basico")).alias("root")
@@ -43,13 +45,17 @@ def ultimate_owners(
     registry = Registry(spark, source).at(year, month)
     arcs = ownership_links(registry).where("owner != cnpj_basico").selectExpr("owner AS a", "cnpj_basico AS b")
     owners = attach(reaching_sources(arcs), registry.company_names(), {"source": "cnpj_basico"})
-    return owners.selectExpr("node AS cnpj_basico", "source AS top_owner", "int(depth) AS depth", "razao_social AS owner_name")
+    return owners.selectExpr(
+        "node AS cnpj_basico", "source AS top_owner", "int(depth) AS depth", "razao_social AS owner_name"
+    )
 
 
 def circle_members(registry: Registry) -> DataFrame:
     """The companies that own themselves, directly or not, with their circle's ``root`` and ``owns_itself``."""
     links = ownership_links(registry)
-    circling = cyclic_components(links.selectExpr("owner AS a", "cnpj_basico AS b")).withColumnRenamed("node", "cnpj_basico")
+    circling = cyclic_components(
+        links.selectExpr("owner AS a", "cnpj_basico AS b")
+    ).withColumnRenamed("node", "cnpj_basico")
     direct = links.where("owner = cnpj_basico").selectExpr("cnpj_basico", "true AS direct")
     return stack([circling, direct]).groupBy("cnpj_basico").agg(
         F.coalesce(F.max("root"), "cnpj_basico").alias("root"), (F.count("direct") > 0).alias("owns_itself")
@@ -79,10 +85,16 @@ def ownership_influence(
 
 
 def exposure_to_unfit_companies(
-    spark: SparkSession, source: str, year: int | str = defaults.YEAR, month: int | str = defaults.MONTH, max_steps: int = 3
+    spark: SparkSession,
+    source: str,
+    year: int | str = defaults.YEAR,
+    month: int | str = defaults.MONTH,
+    max_steps: int = 3,
 ) -> DataFrame:
     """Companies within ``max_steps`` partner or ownership ties of one whose headquarters is declared unfit."""
     registry = Registry(spark, source).at(year, month)
-    unfit = registry.keyed(ESTABLISHMENTS).where(is_headquarters() & has_status(UNFIT)).selectExpr("cnpj_basico AS node")
+    unfit = registry.keyed(ESTABLISHMENTS).where(
+        is_headquarters() & has_status(UNFIT)
+    ).selectExpr("cnpj_basico AS node")
     exposed = nearest_seeds(tie_members(registry), unfit, max_steps)
     return exposed.selectExpr("node AS cnpj_basico", "distance", "seed AS nearest_unfit")

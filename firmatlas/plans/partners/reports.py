@@ -45,7 +45,9 @@ def partner_portfolios(
 ) -> DataFrame:
     """For each person: their companies, how many are active, their joint capital and the first entry."""
     registry = Registry(spark, source).at(year, month)
-    holdings = personal_shares(registry).groupBy(*PERSON, "cnpj_basico").agg(F.min("data_de_entrada_sociedade").alias("entry"))
+    holdings = personal_shares(registry).groupBy(*PERSON, "cnpj_basico").agg(
+        F.min("data_de_entrada_sociedade").alias("entry")
+    )
     facts = stack(
         [
             registry.keyed(COMPANIES).selectExpr("cnpj_basico", "capital_social_da_empresa AS capital"),
@@ -72,7 +74,9 @@ def foreign_partners_by_country(spark: SparkSession, source: str) -> DataFrame:
     companies = rows.select("period", "pais", "cnpj_basico").distinct()
     companies = attach(companies, _capitals(registry, "period"), ["cnpj_basico", "period"])
     totals = stack([partners, companies]).groupBy("period", "pais").agg(
-        F.count("partner").alias("partners"), F.count("cnpj_basico").alias("companies"), F.sum("capital").alias("total_capital")
+        F.count("partner").alias("partners"),
+        F.count("cnpj_basico").alias("companies"),
+        F.sum("capital").alias("total_capital"),
     )
 
     lists = F.lit(snapshots(registry.table(COUNTRIES))).cast("array<int>")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import PARTNERS
+from firmatlas.functions.evaluation import once
 from firmatlas.functions.labels import CORPORATE_PARTNER, PERSONAL_PARTNER
 from firmatlas.functions.text import fold
 from firmatlas.operators.joins import stack
@@ -17,8 +18,8 @@ PERSON = ("partner_name", "partner_number")
 def personal_shares(registry: Registry) -> DataFrame:
     """The rows of persons, who are told apart by folded name and masked number together."""
     rows = registry.keyed(PARTNERS).where(F.col("identificador_socio") == PERSONAL_PARTNER)
-    named = rows.withColumns({"partner_name": fold("nome_do_socio"), "partner_number": F.col("cpf_cnpj_do_socio")})
-    return named.dropna(subset=PERSON)
+    named = rows.withColumn("partner_name", once(fold("nome_do_socio")))
+    return named.withColumnRenamed("cpf_cnpj_do_socio", "partner_number").dropna(subset=PERSON)
 
 
 def ownership_links(registry: Registry) -> DataFrame:
@@ -33,7 +34,9 @@ def tie_members(registry: Registry) -> DataFrame:
 
     A person in n companies gives n rows here, where pairs of companies would give n².
     """
-    persons = personal_shares(registry).selectExpr("cnpj_basico AS node", "concat(partner_name, '|', partner_number) AS hub")
+    persons = personal_shares(registry).selectExpr(
+        "cnpj_basico AS node", "concat(partner_name, '|', partner_number) AS hub"
+    )
     links = ownership_links(registry).selectExpr(
         "explode(array(owner, cnpj_basico)) AS node", "concat('|', owner, cnpj_basico) AS hub"
     )

@@ -26,7 +26,7 @@ from firmatlas.functions.labels import is_headquarters
 from firmatlas.functions.periods import period_of
 from firmatlas.operators.joins import attach, stack
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.tables import save
+from firmatlas.sources.tables import publish, save
 
 # Referring table, its column, and the table whose key the column should hold.
 FOREIGN_KEYS = (
@@ -81,32 +81,31 @@ def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     ).where("orphan_value IS NOT NULL")
     counts = used.groupBy(*used.columns).agg(F.count("*").alias("row_count"))
     known = stack(
-        registry.table(target).selectExpr(f"'{target.name}' AS target", "year", "month", f"{target.key} AS orphan_value")
+        registry.table(target).selectExpr(
+            f"'{target.name}' AS target", "year", "month", f"{target.key} AS orphan_value"
+        )
         for target in dict.fromkeys(target for _, _, target in FOREIGN_KEYS)
     ).distinct()
     orphans = attach(counts, known, known.columns, "anti")
     return orphans.select("dataset", "column_name", "year", "month", "orphan_value", "row_count")
 
 
-def validate_establishment_numbers(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
+def validate_establishment_numbers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Judge every establishment number by form and check digits, and set the failing rows aside.
 
     The rows of numbers that are ``malformed`` or have ``wrong_digits`` are written to
-    ``quarantine``, whole and with their verdict. Nothing is padded or repaired.
+    ``<output>/quarantine``, whole and with their verdict. Nothing is padded or repaired.
     """
-
-    def judged(rows: DataFrame) -> DataFrame:
-        verdict = F.expr(
-            "CASE WHEN expected_digits IS NULL THEN 'malformed' "
-            "WHEN endswith(cnpj, expected_digits) THEN 'valid' ELSE 'wrong_digits' END"
-        )
-        return rows.withColumn("expected_digits", check_digits("cnpj")).withColumn("verdict", verdict)
-
     rows = Registry(spark, source).table(ESTABLISHMENTS).withColumn("cnpj", cnpj())
-    failing = judged(rows).where("verdict != 'valid'").hint("rebalance", "year", "month")
-    save(failing, quarantine, partitions=["year", "month"])
     numbers = rows.groupBy("cnpj").agg(F.count("*").alias("row_count"))
-    return judged(numbers).select("cnpj", "verdict", "expected_digits", "row_count")
+    verdict = """CASE WHEN expected_digits IS NULL THEN 'malformed'
+                      WHEN endswith(cnpj, expected_digits) THEN 'valid'
+                      ELSE 'wrong_digits' END AS verdict"""
+    numbers = numbers.withColumn("expected_digits", check_digits("cnpj"))
+    numbers = save(numbers.selectExpr("cnpj", verdict, "expected_digits", "row_count"))
+    failing = attach(rows, numbers.where("verdict != 'valid'").select("cnpj", "verdict"), "cnpj", "inner")
+    publish(failing.hint("rebalance", "year", "month"), output, "quarantine", ["year", "month"])
+    return numbers
 
 
 def headquarters_consistency(

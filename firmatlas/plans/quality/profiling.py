@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +14,20 @@ from firmatlas.operators.joins import stack
 from firmatlas.sources.registry import Registry
 
 
-def _cells(rows: DataFrame, dataset: Dataset, value_sql: dict[str, str]) -> DataFrame:
-    """One row per row and column of a table, with the ``value`` of that column's expression."""
-    pairs = ", ".join(f"'{name}', {sql}" for name, sql in value_sql.items())
-    return rows.selectExpr(
-        f"'{dataset.name}' AS dataset", "year", "month", f"stack({len(value_sql)}, {pairs}) AS (column_name, value)"
+def _value_counts(rows: DataFrame, dataset: Dataset, values: Iterable[str]) -> DataFrame:
+    """How many ``rows`` hold each ``value`` of each column's expression in each month.
+
+    Columns go by position until they are counted, which keeps the shuffled keys short.
+    """
+    cells = rows.selectExpr("year", "month", f"posexplode(array({', '.join(values)})) AS (position, value)")
+    names = ", ".join(map(sql_text, dataset.fields))
+    return cells.groupBy(*cells.columns).count().selectExpr(
+        f"'{dataset.name}' AS dataset",
+        "year",
+        "month",
+        f"array({names})[position] AS column_name",
+        "value",
+        "count AS rows",
     )
 
 
@@ -51,8 +62,7 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
     registry = Registry(spark, source)
 
     def counted(dataset: Dataset) -> DataFrame:
-        cells = _cells(registry.raw(dataset), dataset, {name: name for name in dataset.fields})
-        counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
+        counts = _value_counts(registry.raw(dataset), dataset, dataset.fields)
         return counts.withColumn("value", F.expr(typed_sql("value", "string", dataset.null_words)))
 
     return stack(map(counted, LARGE_DATASETS)).groupBy("dataset", "year", "month", "column_name").agg(
@@ -69,19 +79,21 @@ def discarded_values_report(spark: SparkSession, source: str) -> DataFrame:
     registry = Registry(spark, source)
 
     def discarded(dataset: Dataset) -> DataFrame:
-        lost = {
-            name: f"CASE WHEN {name} != '' AND {typed_sql(name, kind, dataset.null_words)} IS NULL THEN {name} END"
+        lost = [
+            f"CASE WHEN {name} != '' AND {typed_sql(name, kind, dataset.null_words)} IS NULL THEN {name} END"
             for name, kind in dataset.fields.items()
-        }
+        ]
+        # Most rows lose nothing, and are passed over before they are taken apart.
+        rows = registry.raw(dataset).where(f"coalesce({', '.join(lost)}) IS NOT NULL")
         dates = [name for name, kind in dataset.fields.items() if kind == "date"]
         reason = (
             F.when(F.expr(f"value IN ({', '.join(map(sql_text, dataset.null_words))})"), "null_word")
             .when(F.col("column_name").isin(dates), "bad_date")
             .otherwise("bad_amount")
         )
-        return _cells(registry.raw(dataset), dataset, lost).where("value IS NOT NULL").withColumn("reason", reason)
+        return _value_counts(rows, dataset, lost).where("value IS NOT NULL").withColumn("reason", reason)
 
     values = stack(map(discarded, LARGE_DATASETS)).withColumnRenamed("value", "raw_value")
     return values.groupBy("dataset", "column_name", "raw_value", "reason").agg(
-        F.count("*").alias("row_count"), F.min(period()).alias("first_period"), F.max(period()).alias("last_period")
+        F.sum("rows").alias("row_count"), F.min(period()).alias("first_period"), F.max(period()).alias("last_period")
     )

@@ -13,8 +13,8 @@ from firmatlas.functions.parsing import cast_to_schema, unreadable_sql
 from firmatlas.functions.periods import checked_month, period
 from firmatlas.operators.joins import stack
 from firmatlas.sources import folders
-from firmatlas.sources.registry import Registry
-from firmatlas.sources.tables import partition_path, save_measured, write_month, write_partitions
+from firmatlas.sources.registry import Registry, snapshots
+from firmatlas.sources.tables import partition_path, publish, write_month, write_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -47,11 +47,11 @@ def store_snapshots(raw: DataFrame, dataset: Dataset, warehouse: str) -> DataFra
     check_schema(raw, dataset.raw_schema)
     registry = Registry(raw.sparkSession, warehouse)
     if dataset.numeric_columns:
-        report = f"{warehouse}/refused/{dataset.name}"
-        _, refused = save_measured(unreadable_numbers(raw, dataset), report, periods=F.collect_set(period()))
-        if refused["periods"]:
-            logger.warning("refused the months %s of %s; see %s", sorted(refused["periods"]), dataset.name, report)
-            raw = raw.where(~period().isin(refused["periods"]))
+        reports = f"{warehouse}/refused"
+        refused = snapshots(publish(unreadable_numbers(raw, dataset), reports, dataset.name))
+        if refused:
+            logger.warning("refused the months %s of %s; see %s", refused, dataset.name, reports)
+            raw = raw.where(~period().isin(refused))
     ordered = cast_to_schema(raw, dataset).sortWithinPartitions(*PERIOD_COLUMNS, dataset.key)
     write_partitions(ordered, registry.table_path(dataset))
     return registry.table(dataset)
@@ -84,7 +84,9 @@ def is_stored_by_archive(spark: SparkSession, table: str) -> bool:
     return True
 
 
-def replace_month(delivery: DataFrame, dataset: Dataset, warehouse: str, year: int | str, month: int | str) -> DataFrame:
+def replace_month(
+    delivery: DataFrame, dataset: Dataset, warehouse: str, year: int | str, month: int | str
+) -> DataFrame:
     """Make the typed rows of ``delivery`` one month's whole content, and return the table.
 
     No other month's files are touched. ``"01"`` and ``1`` name the same month.
@@ -98,9 +100,8 @@ def replace_month(delivery: DataFrame, dataset: Dataset, warehouse: str, year: i
     if is_stored_by_archive(spark, table):
         # All archives of the month give way, so the delivery is secured before they do.
         folders.shared_folder(spark)
-        folder = partition_path(table, {"year": year, "month": month})
         corrected = rows.withColumn("archive_name", F.lit("correction")).checkpoint()
-        corrected.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("archive_name").parquet(folder)
+        publish(corrected, partition_path(table, {"year": year}), f"month={month}", ["archive_name"])
     else:
         write_month(rows.sortWithinPartitions(dataset.key), table, year, month)
     return registry.table(dataset)

@@ -19,8 +19,9 @@ from firmatlas.sources import folders, tasks
 from firmatlas.sources.tables import no_rows
 
 BLOCK_BYTES = 4 << 20
-# Neighbouring blocks travel together, so that the files written from them are not tiny.
-BLOCKS_PER_RUN = 16
+# Neighbouring blocks travel together, so that the files written from them are not tiny. Runs grow
+# from 1 block to 64, which spreads a modest file as well as a huge one.
+_RUN_OF_BLOCK = "bigint(2 * sqrt(least(block, 4096))) + greatest(block - 4096, 0) div 64"
 
 # A file directly in a folder such as 2024-03, or snapshot=2024-03 as Spark would name it.
 _MONTH_FOLDER = r"[/=]([0-9]{4})-([0-9]{2})/[^/]*\z"
@@ -57,7 +58,7 @@ def scan_records(files: DataFrame, zipped: bool = True, block_bytes: int = BLOCK
             "block bigint, first_record bigint, text binary, seconds double, error string",
         ),
     )
-    runs = blocks.withColumn("block", F.expr(f"block div {BLOCKS_PER_RUN}"))
+    runs = blocks.withColumn("block", F.expr(_RUN_OF_BLOCK))
     return runs.hint("rebalance", *carried, "block").drop("block").mapInArrow(
         tasks.parse_blocks,
         schema_with(

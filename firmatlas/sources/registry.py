@@ -40,7 +40,8 @@ class Registry:
 
     A table is read from the raw extract ``<root>/<table>.parquet``, whose fields are strings,
     if there is one, and otherwise from the typed table ``<root>/<table>`` that the loaders
-    write. Narrowing happens before typing, so its conditions reach the Parquet scan.
+    write. Failing both, a typed table named after the first archive, such as ``<root>/Empresas0``,
+    is read. Narrowing happens before typing, so its conditions reach the Parquet scan.
     """
 
     spark: SparkSession
@@ -52,10 +53,12 @@ class Registry:
         return replace(self, months=snapshot_filter(year, month))
 
     def during(self, periods: Sequence[int]) -> Registry:
-        return replace(self, months=period().isin(list(periods)))
+        months = " OR ".join(f"(year = {one // 100} AND month = {one % 100})" for one in periods)
+        return replace(self, months=F.expr(months or "false"))
 
     def until(self, last_period: int) -> Registry:
-        return replace(self, months=period() <= last_period)
+        year, month = divmod(last_period, 100)
+        return replace(self, months=F.expr(f"year < {year} OR (year = {year} AND month <= {month})"))
 
     def for_companies(self, *keys: str | None) -> Registry:
         return replace(self, company=company_key_filter(*keys))
@@ -87,7 +90,10 @@ class Registry:
             return cast_to_schema(self.raw(dataset), dataset)
         if not folders.exists(self.spark, self.root):
             raise FileNotFoundError(f"there is no registry at {self.root}")
-        return self._narrow(read_table(self.spark, self.table_path(dataset), dataset.typed_schema), dataset)
+        path = self.table_path(dataset)
+        if not folders.exists(self.spark, path):
+            path = f"{self.root}/{dataset.archive_names()[0]}"
+        return self._narrow(read_table(self.spark, path, dataset.typed_schema), dataset)
 
     def keyed(self, dataset: Dataset) -> DataFrame:
         """The typed rows that have a company key or code, with their ``period``."""

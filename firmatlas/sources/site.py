@@ -125,4 +125,6 @@ def land_archives(
         offers, {"source", "error"}, "source string, size_bytes bigint, sha256 string, error string"
     )
     with folders.scratch_folder(spark, "_incoming", landing) as incoming:
-        return save(spread_files(work).mapInArrow(partial(tasks.land, incoming=incoming, opener=opener), schema), report)
+        return save(
+            spread_files(work).mapInArrow(partial(tasks.land, incoming=incoming, opener=opener), schema), report
+        )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,8 +12,8 @@ from firmatlas.catalog import PERIOD_COLUMNS
 from firmatlas.functions.periods import checked_month
 from firmatlas.sources import folders
 
-# At about 60 compressed bytes per establishment, files of at most some 250 MB.
-MAX_ROWS_PER_FILE = 4_000_000
+# At about 60 compressed bytes per establishment, files of at most some 120 MB.
+MAX_ROWS_PER_FILE = 2_000_000
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -30,18 +30,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
-def save(rows: DataFrame, path: str | None = None, partitions: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a table, by default in the shared folder, and return it as stored.
+def save(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Cut the lineage: write ``rows`` to a new path, by default in the shared folder, and read them back.
 
-    This also cuts the lineage: the stored table survives the loss of any executor, and the
-    planner knows its true size when it chooses how to join it.
+    The stored table survives the loss of any executor, and the planner knows its true size when
+    it chooses how to join it.
     """
     spark = rows.sparkSession
     path = path or folders.new_folder(spark, "table")
-    writer = rows.write.options(compression="snappy", partitionOverwriteMode="static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partitions) or None)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partitions else stored
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def save_measured(rows: DataFrame, path: str | None, **measures: Column) -> tuple[DataFrame, dict]:
@@ -51,15 +49,16 @@ def save_measured(rows: DataFrame, path: str | None, **measures: Column) -> tupl
     return stored, observation.get
 
 
-def partition_writer(
-    rows: DataFrame, partitions: Sequence[str], max_rows_per_file: int = MAX_ROWS_PER_FILE
-) -> DataFrameWriter:
-    """A writer that replaces the partitions in ``rows``, once all are written, and no others."""
-    return (
-        rows.write.mode("overwrite")
-        .partitionBy(*partitions)
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file)
-    )
+def publish(rows: DataFrame, output: str | None, name: str, partitions: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the whole table ``<output>/<name>``, and return it as stored.
+
+    The table has a folder of its own, so nothing else in ``output`` is ever overwritten.
+    """
+    spark = rows.sparkSession
+    path = f"{output or folders.new_folder(spark, 'output')}/{name}"
+    writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partitions) or None, compression="snappy")
+    return read_table(spark, path, rows.schema)
 
 
 def write_partitions(
@@ -68,8 +67,9 @@ def write_partitions(
     partitions: Sequence[str] = PERIOD_COLUMNS,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
-    """Store ``rows`` as Snappy Parquet, replacing only the partitions that they belong to."""
-    partition_writer(rows, partitions, max_rows_per_file).parquet(path, compression="snappy")
+    """Store ``rows`` as Snappy Parquet. Once all are written, they replace their own partitions only."""
+    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partitions), compression="snappy")
 
 
 def partition_path(path: str, values: Mapping[str, object]) -> str:
@@ -118,14 +118,11 @@ class MergedTable:
     def _version(self) -> int:
         return max(map(int, folders.names_in(self.spark, f"{self.path}/_merges")), default=0)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/copy-{version % 2}"
-
     def read(self) -> DataFrame:
-        return read_table(self.spark, self._folder(self._version()), self.schema)
+        return read_table(self.spark, f"{self.path}/copy-{self._version() % 2}", self.schema)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table by ``combine`` applied to its rows and ``rows`` together."""
         version = self._version() + 1
-        save(combine(rows.unionByName(self.read(), allowMissingColumns=True)), self._folder(version))
+        publish(combine(rows.unionByName(self.read(), allowMissingColumns=True)), self.path, f"copy-{version % 2}")
         folders.touch(self.spark, f"{self.path}/_merges/{version}")

@@ -37,13 +37,15 @@ def pair_attempts(entries: DataFrame) -> DataFrame:
         F.lead("first").over(across).alias("next_minute"),
     )
     within = Window.partitionBy(*minute).orderBy("logged_at", "entry_id")
-    starts = entries.withColumns({"start": F.count_if(is_start).over(within), "next": F.lead(entry).over(within)}).where(is_start)
+    starts = entries.withColumns(
+        {"start": F.count_if(is_start).over(within), "next": F.lead(entry).over(within)}
+    ).where(is_start)
     return attach(starts, minutes, minute).withColumn("next", F.coalesce("next", "next_minute")).selectExpr(
         "entry_id",
         *ARCHIVE_KEY,
         "int(earlier_starts + start) AS attempt",
         "logged_at AS started_at",
-        "CASE WHEN next IS NULL THEN 'open' WHEN next.event = 'started' THEN 'abandoned' ELSE next.event END AS outcome",
+        "if(next.event = 'started', 'abandoned', coalesce(next.event, 'open')) AS outcome",
         "CASE WHEN next.event != 'started' THEN next.logged_at END AS ended_at",
     )
 

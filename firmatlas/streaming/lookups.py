@@ -20,7 +20,10 @@ ANSWERS = (
     "request_id bigint, year int, month int, cnpj_basico string, outcome string, establishments bigint, "
     "active_establishments bigint, razao_social string"
 )
-HOURS = "window_start timestamp, requests bigint, bad_requests bigint, companies bigint, top_company string, top_requests bigint"
+HOURS = (
+    "window_start timestamp, requests bigint, bad_requests bigint, companies bigint, top_company string, "
+    "top_requests bigint"
+)
 
 _IS_BAD = "year IS NULL OR month IS NULL OR cnpj_basico IS NULL"
 # A request may name any number as its year or month; only a real month has a period.
@@ -63,7 +66,9 @@ def stream_lookup_answers(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         asked_period = F.expr(_ASKED_PERIOD)
-        days, periods = batch.agg(F.collect_set("day"), F.collect_set(F.when(asked_period.isin(stored), asked_period))).first()
+        days, periods = batch.agg(
+            F.collect_set("day"), F.collect_set(F.when(asked_period.isin(stored), asked_period))
+        ).first()
         earlier = read_table(spark, table, "request_id bigint, day date, batch_id int")
         earlier = earlier.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
         new = batch.distinct().join(earlier, "request_id", "anti")
@@ -71,7 +76,9 @@ def stream_lookup_answers(
         write_partitions(answers.hint("rebalance", "day"), table, ["day", "batch_id"])
 
     requests = parsed_requests(LOOKUP_REQUESTS.stream(spark, source, files_per_batch))
-    run_available(requests.select("request_id", *REQUEST_KEY, day_in("requested_at").alias("day")), answer, f"{output}/_progress")
+    run_available(
+        requests.select("request_id", *REQUEST_KEY, day_in("requested_at").alias("day")), answer, f"{output}/_progress"
+    )
     return read_table(spark, table, ANSWERS)
 
 
@@ -86,7 +93,9 @@ def hourly_figures(requests: DataFrame) -> DataFrame:
         F.count("cnpj_basico").alias("companies"),
         F.expr("min(CASE WHEN cnpj_basico IS NOT NULL THEN struct(-requests AS negated, cnpj_basico) END) AS top"),
     )
-    return hours.selectExpr("*", "top.cnpj_basico AS top_company", "coalesce(-top.negated, 0) AS top_requests").drop("top")
+    return hours.selectExpr(
+        "*", "top.cnpj_basico AS top_company", "coalesce(-top.negated, 0) AS top_requests"
+    ).drop("top")
 
 
 def stream_request_windows(

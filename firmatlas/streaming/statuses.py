@@ -51,6 +51,8 @@ def stream_establishment_status(
     table = MergedTable(spark, f"{output}/statuses", STATUSES)
     rows = cast_to_schema(SNAPSHOT_ROWS.stream(spark, source, files_per_batch), ESTABLISHMENTS)
     seen = F.struct(period().alias("period"), F.col("situacao_cadastral").alias("status"))
-    rows = rows.dropna(subset=["cnpj_basico", "situacao_cadastral"]).select(cnpj().alias("cnpj"), F.array(seen).alias("history"))
+    rows = rows.dropna(subset=["cnpj_basico", "situacao_cadastral"]).select(
+        cnpj().alias("cnpj"), F.array(seen).alias("history")
+    )
     run_available(rows, lambda batch, _: table.merge(batch, _summarise), f"{output}/_progress")
     return table.read().drop("history")

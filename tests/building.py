@@ -41,7 +41,11 @@ SCHEMAS = {
         }
     ),
     "lookup_requests": pa.schema(
-        {"request_id": pa.int64(), "requested_at": _INSTANT, **dict.fromkeys(("year", "month", "cnpj_basico"), pa.string())}
+        {
+            "request_id": pa.int64(),
+            "requested_at": _INSTANT,
+            **dict.fromkeys(("year", "month", "cnpj_basico"), pa.string()),
+        }
     ),
 }
 START = datetime(2023, 12, 31, 22, tzinfo=UTC)
@@ -137,7 +141,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     """All tables, drawn from so few values that nulls, repeats, ties and cycles are everywhere."""
     rng = random.Random(seed)
     missing = [None, "", "NA", "null", "#N/A N/A"]
-    months = [{"year": year, "month": month} for year, month in ((2023, 9), (2023, 12), (2024, 1), (2024, 2), (2024, 4))]
+    months = [
+        {"year": year, "month": month} for year, month in ((2023, 9), (2023, 12), (2024, 1), (2024, 2), (2024, 4))
+    ]
     companies = [f"{number:08d}" for number in range(1, 61)]
 
     def pick(*values, gaps: float = 0.1):
@@ -147,12 +153,39 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         return pick(*companies, "0000001", "00000001 ", gaps=0.04)
 
     def name():
-        words = ["Café", "CAFE", "ltda", "Panificação", "S/A", "A", "mercado", "VRANDOXI", 'a"b;\\', "x\r\ny", "ßÿ", "-", "ı😀"]
+        words = [
+            "Café",
+            "CAFE",
+            "ltda",
+            "Panificação",
+            "S/A",
+            "A",
+            "mercado",
+            "VRANDOXI",
+            'a"b;\\',
+            "x\r\ny",
+            "ßÿ",
+            "-",
+            "ı😀",
+        ]
         return pick(" ".join(rng.sample(words, rng.randint(1, 3))), " ")
 
     def day():
-        close = (START - timedelta(days=rng.choice([0, 1, 2, 179, 180, 181, 182, 364, 365, 366, 730, 1900, 4000]))).strftime("%Y%m%d")
-        return pick(*[close] * 12, "0", "00000000", "20230229", "16770921", "16770922", "22620411", "22620412", "2024011 ", "20240101\n")
+        close = (
+            START - timedelta(days=rng.choice([0, 1, 2, 179, 180, 181, 182, 364, 365, 366, 730, 1900, 4000]))
+        ).strftime("%Y%m%d")
+        return pick(
+            *[close] * 12,
+            "0",
+            "00000000",
+            "20230229",
+            "16770921",
+            "16770922",
+            "22620411",
+            "22620412",
+            "2024011 ",
+            "20240101\n",
+        )
 
     def code():
         return pick("01", "02", "03", "00", "1")
@@ -173,7 +206,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             "cnpj_dv": pick("36", "36", "36", "17", "6\n", gaps=0.03),
             "identificador_matriz_filial": pick("1", "2"),
             "nome_fantasia": name(),
-            "situacao_cadastral": pick("02", "02", "02", "02", "08", "08", "08", "2", "01", "03", *["04"] * (rng.random() < 0.3)),
+            "situacao_cadastral": pick(
+                "02", "02", "02", "02", "08", "08", "08", "2", "01", "03", *["04"] * (rng.random() < 0.3)
+            ),
             "data_situacao_cadastral": day(),
             "data_inicio_atividade": day(),
             "data_da_situacao_especial": day(),
@@ -190,7 +225,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             "telefone_1": pick("5550", "5551", gaps=0.4),
             "ddd_2": pick("11"),
             "telefone_2": pick("5550", "5552"),
-            "correio_eletronico": pick(" A@b.example ", "a@B.example", "É@b.example", "é@b.example", "nobody", gaps=0.4),
+            "correio_eletronico": pick(
+                " A@b.example ", "a@B.example", "É@b.example", "é@b.example", "nobody", gaps=0.4
+            ),
         }
 
     def company() -> dict:
@@ -199,14 +236,20 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             "razao_social": pick(name(), "SAME NAME", "SAME NAME", "SAME NAME"),
             "natureza_juridica": pick("01", "01", "01", code()),
             "qualificacao_do_responsavel": code(),
-            "capital_social_da_empresa": pick("1000,50", "0001000.5", "1000,5", "-0,5", "+7", "0", f"{rng.randint(1, 99)},25"),
+            "capital_social_da_empresa": pick(
+                "1000,50", "0001000.5", "1000,5", "-0,5", "+7", "0", f"{rng.randint(1, 99)},25"
+            ),
             "porte_da_empresa": pick("01", "01", "01", "01", "00", "03", "05", "1"),
         }
 
     def tax_regime() -> dict:
         row = {"cnpj_basico": key()}
         for regime in ("simples", "mei"):
-            row |= {f"opcao_pelo_{regime}": pick("S", "N", "s"), f"data_de_opcao_pelo_{regime}": day(), f"data_de_exclusao_do_{regime}": day()}
+            row |= {
+                f"opcao_pelo_{regime}": pick("S", "N", "s"),
+                f"data_de_opcao_pelo_{regime}": day(),
+                f"data_de_exclusao_do_{regime}": day(),
+            }
         return row
 
     def partner() -> dict:
@@ -229,16 +272,26 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
         return table(7, row, months[:lacking] + months[lacking + 1 :])
 
-    bad_amounts = [{**company(), **months[1], "capital_social_da_empresa": bad} for bad in ("1.000,50", "1d", "5\n", " 5", "Infinity")]
+    bad_amounts = [
+        {**company(), **months[1], "capital_social_da_empresa": bad}
+        for bad in ("1.000,50", "1d", "5\n", " 5", "Infinity")
+    ]
     # One person in exactly as many companies as an ordinary partner may have, and one in one more.
     busy = [
-        {"cnpj_basico": f"{number:08d}", "identificador_socio": "2", "nome_do_socio": f"BUSY {size}", "cpf_cnpj_do_socio": "*"}
+        {
+            "cnpj_basico": f"{number:08d}",
+            "identificador_socio": "2",
+            "nome_do_socio": f"BUSY {size}",
+            "cpf_cnpj_do_socio": "*",
+        }
         for size in (50, 51)
         for number in range(50 * size, 51 * size)
     ]
 
     def moment() -> datetime:
-        return START + timedelta(minutes=rng.choice([0, 0, 59, 60, 61, 299, 300, 1500, 90_000]), seconds=rng.choice([0, 0, 59]))
+        return START + timedelta(
+            minutes=rng.choice([0, 0, 59, 60, 61, 299, 300, 1500, 90_000]), seconds=rng.choice([0, 0, 59])
+        )
 
     log = [
         {

@@ -26,7 +26,10 @@ def many(tmp_path_factory) -> str:
     requests = [{"request_id": n, "requested_at": START, "cnpj_basico": key} for n, key in enumerate([*keys, None])]
     return write_tables(
         tmp_path_factory.mktemp("many"),
-        estabelecimentos=[{"cnpj_basico": f"{n % 70_000}", "uf": "SP", "situacao_cadastral": "02", "month": 1 + n // 50_000} for n in range(100_000)],
+        estabelecimentos=[
+            {"cnpj_basico": f"{n % 70_000}", "uf": "SP", "situacao_cadastral": "02", "month": 1 + n // 50_000}
+            for n in range(100_000)
+        ],
         empresas=[{"capital_social_da_empresa": f"{rng.paretovariate(1):.2f}"} for _ in range(100_000)],
         lookup_requests=requests + [row for row in requests if row["cnpj_basico"] == "below"],
     )
@@ -41,7 +44,8 @@ def test_distinct_companies(spark, folder):
     exact = query(
         folder,
         """SELECT uf, coalesce(period, 0), count(DISTINCT cnpj_basico) FROM establishments
-           WHERE situacao_cadastral = '02' AND cnpj_basico IS NOT NULL AND uf IS NOT NULL GROUP BY uf, ROLLUP (period)""",
+           WHERE situacao_cadastral = '02' AND cnpj_basico IS NOT NULL AND uf IS NOT NULL
+           GROUP BY uf, ROLLUP (period)""",
     )
     found = rows_of(approx_distinct_companies(spark, folder))
     for (*group, estimate), (*expected, count) in zip(sorted(found), sorted(exact), strict=True):

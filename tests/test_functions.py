@@ -18,7 +18,9 @@ def readings(spark, expression, values) -> dict:
 
 def test_dates(spark):
     expected = {"20240229": date(2024, 2, 29), "16770922": date(1677, 9, 22), "22620411": date(2262, 4, 11)}
-    bad = ["20230229", "0", "00000000", "2024-01-01", "2023011", "16770921", "22620412", "2024011 ", "20240101\n", "", None]
+    bad = [
+        "20230229", "0", "00000000", "2024-01-01", "2023011", "16770921", "22620412", "2024011 ", "20240101\n", "", None
+    ]
     expected |= dict.fromkeys(bad)
     assert readings(spark, parse_date("x"), expected) == expected
 
@@ -48,7 +50,9 @@ def test_null_words_are_whole_fields_and_can_be_chosen(spark):
 
 
 def test_folding(spark):
-    expected = {" Pão-de-Açúcar  nº 2 ": "PAO DE ACUCAR N 2", "straße ÿ ıý": "STRA E Y", "a\r\nb": "A B", "--": None, None: None}
+    expected = {
+        " Pão-de-Açúcar  nº 2 ": "PAO DE ACUCAR N 2", "straße ÿ ıý": "STRA E Y", "a\r\nb": "A B", "--": None, None: None
+    }
     assert readings(spark, fold("x"), expected) == expected
 
 
@@ -60,7 +64,9 @@ def test_check_digits(spark):
 
 def test_activity_codes_are_stripped_of_spaces_only(spark):
     rows = [(" 1", " 2 ,,3 4, ,\t5"), (None, "1"), ("1", None), (None, None)]
-    codes = spark.createDataFrame(rows, "cnae_fiscal_principal string, cnae_fiscal_secundario string").select(activity_codes())
+    codes = spark.createDataFrame(
+        rows, "cnae_fiscal_principal string, cnae_fiscal_secundario string"
+    ).select(activity_codes())
     assert [row[0] for row in codes.collect()] == [[" 1", "2", "3 4", "\t5"], ["1"], ["1"], []]
 
 

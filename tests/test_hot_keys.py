@@ -25,9 +25,14 @@ def crowded(tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
         empresas=companies + [{"cnpj_basico": key} for key in "BCC"],
-        dados_do_simples=[{"cnpj_basico": "B", "opcao_pelo_mei": "SN"[n % 2]} for n in range(2500)] + [{"cnpj_basico": "A"}],
+        dados_do_simples=[
+            {"cnpj_basico": "B", "opcao_pelo_mei": "SN"[n % 2]} for n in range(2500)
+        ] + [{"cnpj_basico": "A"}],
         estabelecimentos=[{"cnpj_basico": key} for key in (*"AABCD", None)],
-        lookup_requests=[{"request_id": n, "requested_at": START, "year": "2024", "month": "1", "cnpj_basico": key} for n, key in enumerate("BCD")],
+        lookup_requests=[
+            {"request_id": n, "requested_at": START, "year": "2024", "month": "1", "cnpj_basico": key}
+            for n, key in enumerate("BCD")
+        ],
     )
 
 
@@ -45,7 +50,10 @@ def test_crowded_tax_regimes_join_as_ordinary_ones_do(spark, crowded):
 
 def test_long_activity_lists_are_paired_across_tiles(spark, tmp_path):
     lists = [",".join(f"{code:03d}" for code in range(start, start + 150)) for start in (0, 0, 10, 20, 100)]
-    rows = [{"cnpj_basico": f"{n}", "situacao_cadastral": "02", "cnae_fiscal_secundario": codes} for n, codes in enumerate(lists)]
+    rows = [
+        {"cnpj_basico": f"{n}", "situacao_cadastral": "02", "cnae_fiscal_secundario": codes}
+        for n, codes in enumerate(lists)
+    ]
     source = write_tables(tmp_path, estabelecimentos=rows)
     assert_matches_sql(activity_pairs(spark, source), source, expected_sql(activity_pairs))
 
@@ -55,7 +63,10 @@ def test_an_address_shared_by_everyone_needs_no_pairs(spark, tmp_path):
         return (date(2020, 1, 1) + timedelta(days=number % 100)).strftime("%Y%m%d")
 
     place = {"cep": "1", "logradouro": "A", "numero": "1", "situacao_cadastral": "08"}
-    rows = [{**place, "cnpj_basico": f"{n:08d}", "data_inicio_atividade": day(n), "data_situacao_cadastral": day(n)} for n in range(60_000)]
+    rows = [
+        {**place, "cnpj_basico": f"{n:08d}", "data_inicio_atividade": day(n), "data_situacao_cadastral": day(n)}
+        for n in range(60_000)
+    ]
     found = successor_establishments(spark, write_tables(tmp_path, estabelecimentos=rows))
     expected = [(f"{n:08d}", f"{n + 100 if n < 100 else n % 100:08d}", 0) for n in range(60_000)]
     assert_same_rows(found.select("closed_cnpj", "successor_cnpj", "gap_days"), expected)

@@ -31,7 +31,9 @@ DATASET_JOBS = {
 
 
 def table_files(warehouse: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for dataset in DATASETS for path in (warehouse / dataset.name).rglob("*.parquet")}
+    return {
+        path: path.stat().st_mtime_ns for dataset in DATASETS for path in (warehouse / dataset.name).rglob("*.parquet")
+    }
 
 
 def assert_tables_hold(spark, warehouse: Path, archives) -> None:
@@ -62,7 +64,12 @@ def test_loading_twice_gives_the_same_snappy_files(spark, awkward, tmp_path):
 def test_enrichment_of_loaded_archives_matches_that_of_the_same_rows_as_extracts(spark, small, tmp_path):
     archives = [archive for archive in archives_in(small) if archive.month == 3 and archive.verdict() == "valid"]
     extracts = {
-        dataset.name: [dict(zip(dataset.fields, fields)) for archive in archives if archive.dataset is dataset for fields in archive.padded()]
+        dataset.name: [
+            dict(zip(dataset.fields, fields))
+            for archive in archives
+            if archive.dataset is dataset
+            for fields in archive.padded()
+        ]
         for dataset in DATASETS
     }
     expected = query(write_tables(tmp_path, **extracts), "SELECT * EXCLUDE (year, month, cnpj_basico) FROM enriched")
@@ -86,7 +93,13 @@ def test_monthly_load_reports_every_archive_and_stores_the_loaded_ones(spark, re
     assert_same_rows(
         [(*row[:-1], bool(row[-1])) for row in rows_of(report)],
         [
-            (*one.key, one.dataset.name, status(one), len(one.rows()) if status(one) == "loaded" else None, status(one) == "failed")
+            (
+                *one.key,
+                one.dataset.name,
+                status(one),
+                len(one.rows()) if status(one) == "loaded" else None,
+                status(one) == "failed",
+            )
             for one in archives
         ],
     )
@@ -95,11 +108,15 @@ def test_monthly_load_reports_every_archive_and_stores_the_loaded_ones(spark, re
 
 def test_a_second_monthly_run_skips_what_is_loaded_and_logs_everything(spark, tmp_path):
     log = entries((3, "probe", 404), (3, "probe", 301), (5, "probe", 200), (5, "probe", None), (3, "loaded", "Simples"))
-    source, warehouse = write_tables(tmp_path / "source", source_archives=damaged_archives(), load_log=log), tmp_path / "warehouse"
+    source, warehouse = write_tables(
+        tmp_path / "source", source_archives=damaged_archives(), load_log=log
+    ), tmp_path / "warehouse"
     shared = Path(folders.shared_folder(spark).removeprefix("file:"))
     scratch = set(shared.glob("load-*"))
 
-    first = {row.archive_name: row for row in monthly_snapshot_ingest(spark, source, "2024", "03", str(warehouse)).collect()}
+    first = {
+        row.archive_name: row for row in monthly_snapshot_ingest(spark, source, "2024", "03", str(warehouse)).collect()
+    }
     assert {row.month for row in first.values()} == {3}
     assert [first[name].status for name in ("Empresas0", "Empresas1", "Simples")] == ["loaded", "failed", "skipped"]
     assert set(shared.glob("load-*")) == scratch
@@ -115,11 +132,15 @@ def test_a_second_monthly_run_skips_what_is_loaded_and_logs_everything(spark, tm
         name: row.status.replace("loaded", "skipped") for name, row in first.items()
     }
     assert table_files(warehouse) == files
-    assert [row.status for row in monthly_snapshot_ingest(spark, source, 2024, 5, str(warehouse)).collect()] == ["unavailable"]
+    assert [
+        row.status for row in monthly_snapshot_ingest(spark, source, 2024, 5, str(warehouse)).collect()
+    ] == ["unavailable"]
 
 
 def test_a_run_that_stops_before_its_log_entry_is_resumed_without_doubling(spark, tmp_path, monkeypatch):
-    before = answers((3, "Socios0", zipped("1;2;ANA\n")), (3, "Socios1", zipped("2;2;BIA\n")), (3, "Socios2", zipped("3\n")))
+    before = answers(
+        (3, "Socios0", zipped("1;2;ANA\n")), (3, "Socios1", zipped("2;2;BIA\n")), (3, "Socios2", zipped("3\n"))
+    )
     source, warehouse = write_tables(tmp_path / "source", source_archives=before), tmp_path / "warehouse"
     append = LoadLog.append
 
@@ -136,7 +157,9 @@ def test_a_run_that_stops_before_its_log_entry_is_resumed_without_doubling(spark
     after = answers((3, "Socios0", zipped("1;2;ANA\n" * 3)), (3, "Socios1", b"broken"), (3, "Socios2", zipped("")))
     source = write_tables(tmp_path / "later", source_archives=after)
     assert_same_rows(
-        resume_loads(spark, source, str(warehouse)).select("archive_name", "attempts", "leftover_rows", "status", "row_count"),
+        resume_loads(spark, source, str(warehouse)).select(
+            "archive_name", "attempts", "leftover_rows", "status", "row_count"
+        ),
         [("Socios0", 1, 1, "loaded", 3), ("Socios1", 1, 1, "failed", 0), ("Socios2", 1, 1, "loaded", 0)],
     )
     assert [row.archive_name for row in resume_loads(spark, source, str(warehouse)).collect()] == ["Socios1"]
@@ -144,18 +167,26 @@ def test_a_run_that_stops_before_its_log_entry_is_resumed_without_doubling(spark
 
 
 def test_a_table_that_cannot_be_written_fails_only_its_own_archives(spark, tmp_path):
-    source = write_tables(tmp_path / "source", source_archives=answers((3, "Cnaes", zipped("1;a\n")), (3, "Paises", zipped("2;b\n"))))
+    source = write_tables(
+        tmp_path / "source", source_archives=answers((3, "Cnaes", zipped("1;a\n")), (3, "Paises", zipped("2;b\n")))
+    )
     (tmp_path / "warehouse").mkdir()
     (tmp_path / "warehouse" / "paises").write_text("a file where the table's folder should be")
     datasets.ingest_datasets(SOURCE_ARCHIVES.read(spark, source), CODE_LISTS, str(tmp_path / "warehouse"))
     outcomes = LoadLog(spark, str(tmp_path / "warehouse")).read().where("event != 'started'")
-    assert_same_rows(outcomes.select("archive_name", "event", "row_count"), [("Cnaes", "loaded", 1), ("Paises", "failed", None)])
+    assert_same_rows(
+        outcomes.select("archive_name", "event", "row_count"), [("Cnaes", "loaded", 1), ("Paises", "failed", None)]
+    )
 
 
 def test_a_dataset_of_the_callers_own(spark, tmp_path):
-    (reasons,) = datasets_from_json('{"motivos": {"stem": "Motivos", "fields": {"order": "int", "text": "string"}, "null_words": []}}')
+    (reasons,) = datasets_from_json(
+        '{"motivos": {"stem": "Motivos", "fields": {"order": "int", "text": "string"}, "null_words": []}}'
+    )
     offered = answers((3, "Motivos", zipped("007;NA\n;x\n")), (4, "Motivos", zipped("1,5;not whole\n")))
-    registry = datasets.ingest_datasets(SOURCE_ARCHIVES.read(spark, write_tables(tmp_path, source_archives=offered)), [reasons])
+    registry = datasets.ingest_datasets(
+        SOURCE_ARCHIVES.read(spark, write_tables(tmp_path, source_archives=offered)), [reasons]
+    )
     assert_same_rows(registry.table(reasons), [(7, "NA", 2024, 3), (None, "x", 2024, 3)])
     assert_same_rows(loader.stored_row_counts(spark, registry.root, [reasons]), [("motivos", 2024, 3, "Motivos", 2)])
 
@@ -185,7 +216,9 @@ def test_fetched_files_equal_their_content_and_failures_leave_none(spark, awkwar
     }
     for _ in range(2):
         fetch_archives(spark, awkward, str(tmp_path))
-        assert {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()} == expected
+        assert {
+            str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()
+        } == expected
 
 
 def test_a_name_cannot_lead_out_of_the_landing_folder(spark, tmp_path):
@@ -207,7 +240,11 @@ def test_a_broken_download_leaves_no_partial_file(spark, tmp_path):
     def opener(url: str) -> io.BytesIO:
         return {"Dropped": Dropped, "Short": Short, "Whole": io.BytesIO}[Path(url).stem](b"bytes")
 
-    names = spark.createDataFrame([(2024, 3, name) for name in ("Dropped", "Short", "Whole")], "year int, month int, archive_name string")
+    names = spark.createDataFrame(
+        [(2024, 3, name) for name in ("Dropped", "Short", "Whole")], "year int, month int, archive_name string"
+    )
     landed = land_archives(web_offers(names, "https://site.example"), str(tmp_path), opener=opener)
-    assert {row.archive_name: row.size_bytes for row in landed.collect()} == {"Dropped": None, "Short": None, "Whole": 5}
+    assert {row.archive_name: row.size_bytes for row in landed.collect()} == {
+        "Dropped": None, "Short": None, "Whole": 5
+    }
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["Whole.zip"]

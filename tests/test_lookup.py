@@ -33,7 +33,12 @@ TABLES = {
         {"cnpj_basico": "00000003", "opcao_pelo_simples": "S", "opcao_pelo_mei": "S"},
     ],
     "empresas": [
-        {"cnpj_basico": "00000001", "razao_social": "AÇÚCAR LTDA", "natureza_juridica": "2062", "porte_da_empresa": "01"},
+        {
+            "cnpj_basico": "00000001",
+            "razao_social": "AÇÚCAR LTDA",
+            "natureza_juridica": "2062",
+            "porte_da_empresa": "01",
+        },
         {"cnpj_basico": "00000002", "razao_social": "BETA SA", "natureza_juridica": "9999", "porte_da_empresa": "02"},
     ],
     "estabelecimentos": [
@@ -64,7 +69,16 @@ ANSWERS = {
         },
         {"cnpj": "00000001000272", "situacao": "Baixada", "endereco": "DO SOL S/N ", "telefone": " ", **PROFILE},
     ],
-    "00000002": [{"cnpj": "000000020001", "endereco": "  ", "telefone": " ", "base_cnpj": "00000002", "razao_social": "BETA SA", "num": 1}],
+    "00000002": [
+        {
+            "cnpj": "000000020001",
+            "endereco": "  ",
+            "telefone": " ",
+            "base_cnpj": "00000002",
+            "razao_social": "BETA SA",
+            "num": 1,
+        }
+    ],
     "00000003": [{"cnpj": "00000003000105", "situacao": "Inapta", "endereco": "  ", "telefone": " "}],
     "1": [],
 }
@@ -80,7 +94,10 @@ def warehouse(spark, tmp_path_factory) -> str:
 
 def json_rows(folder: str, condition: str) -> list[tuple]:
     rows = query(folder, f"SELECT * EXCLUDE (year, month, cnpj_basico) FROM enriched WHERE {condition}")
-    return [tuple((value - date(1970, 1, 1)).days * 86_400_000 if isinstance(value, date) else value for value in row) for row in rows]
+    return [
+        tuple((value - date(1970, 1, 1)).days * 86_400_000 if isinstance(value, date) else value for value in row)
+        for row in rows
+    ]
 
 
 def values_of(record: dict) -> tuple:
@@ -92,10 +109,14 @@ def values_of(record: dict) -> tuple:
 def test_answers_worked_out_by_hand(spark, warehouse, key):
     text = lookup_json(spark, warehouse, "2024", "01", key)
     assert "\\u" not in text
-    assert_same_rows(map(values_of, json.loads(text)), [tuple(map(answer.get, RESULT_COLUMNS)) for answer in ANSWERS[key]])
+    assert_same_rows(
+        map(values_of, json.loads(text)), [tuple(map(answer.get, RESULT_COLUMNS)) for answer in ANSWERS[key]]
+    )
 
 
-@pytest.mark.parametrize("asked", [(None, 1, "00000001"), (2024, None, "00000001"), (2024, 1, None), (2024, "jan", "00000001")])
+@pytest.mark.parametrize(
+    "asked", [(None, 1, "00000001"), (2024, None, "00000001"), (2024, 1, None), (2024, "jan", "00000001")]
+)
 def test_a_null_or_malformed_parameter_matches_nothing(spark, awkward, asked):
     assert establishment_lookup(spark, awkward, *asked).isEmpty()
     assert lookup_json(spark, awkward, *asked) == "[]"
@@ -141,8 +162,12 @@ def test_reruns_replace_only_their_own_month(spark, warehouse, empty, tmp_path):
 
 
 def test_a_users_own_statement_sees_typed_tables_and_bound_values(spark, warehouse, tmp_path):
-    (tmp_path / "dates.sql").write_text("SELECT data_situacao_cadastral FROM estabelecimentos WHERE month = ? AND nome_fantasia = ?")
-    report = parameterized_sql_report(spark, warehouse, "dates", [(1, "PÃO BOM"), (1, "' OR ''='"), (None, "PÃO BOM")], tmp_path)
+    (tmp_path / "dates.sql").write_text(
+        "SELECT data_situacao_cadastral FROM estabelecimentos WHERE month = ? AND nome_fantasia = ?"
+    )
+    report = parameterized_sql_report(
+        spark, warehouse, "dates", [(1, "PÃO BOM"), (1, "' OR ''='"), (None, "PÃO BOM")], tmp_path
+    )
     assert rows_of(report) == [(1, date(2024, 1, 15))]
     with pytest.raises(ValueError):
         run_statement(spark, "../dates", folder=tmp_path)
@@ -151,7 +176,7 @@ def test_a_users_own_statement_sees_typed_tables_and_bound_values(spark, warehou
 def test_the_prospect_list_is_written_with_a_header(spark, awkward, tmp_path):
     prospects = prospect_list(spark, awkward, output=str(tmp_path))
     written = []
-    for path in tmp_path.glob("*.csv"):
+    for path in tmp_path.glob("prospects/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             header, *rows = csv.reader(file, delimiter=";")
         assert header == prospects.columns

@@ -22,8 +22,10 @@ LAPSES = """
         FROM establishments WHERE period = 202402 AND cnpj_basico IS NOT NULL GROUP BY cnpj
     ) USING (cnpj)"""
 DIVISIONS = """
-    SELECT cnpj_basico, left(min(cnae_fiscal_principal), 2) FROM month_establishments JOIN month_names USING (cnpj_basico)
-    WHERE identificador_matriz_filial = '1' AND cnae_fiscal_principal IS NOT NULL AND razao_social IS NOT NULL GROUP BY cnpj_basico"""
+    SELECT cnpj_basico, left(min(cnae_fiscal_principal), 2)
+    FROM month_establishments JOIN month_names USING (cnpj_basico)
+    WHERE identificador_matriz_filial = '1' AND cnae_fiscal_principal IS NOT NULL AND razao_social IS NOT NULL
+    GROUP BY cnpj_basico"""
 MIXES = """
     SELECT municipio, division, count(DISTINCT cnpj) FROM month_active
     WHERE municipio IS NOT NULL AND division IS NOT NULL GROUP BY ALL"""
@@ -82,7 +84,9 @@ def test_activity_from_name(spark, request, tmp_path, tables):
         assert quality(spark, tmp_path / "model")["accuracy"] == pytest.approx(accuracy)
 
     def hide_held_out_codes(row: dict) -> dict:
-        hidden = (row["cnpj_basico"] or "").endswith(("0", "1")) and (row.get("cnae_fiscal_principal") or "").strip().isdigit()
+        hidden = (row["cnpj_basico"] or "").endswith(("0", "1")) and (
+            row.get("cnae_fiscal_principal") or ""
+        ).strip().isdigit()
         return row | {"cnae_fiscal_principal": "9999999"} if hidden else row
 
     again = rows_of(activity_from_name(spark, altered(source, tmp_path / "hidden", hide_held_out_codes)))
@@ -93,7 +97,9 @@ def test_activity_from_name_without_training_predicts_nothing(spark, tmp_path):
     source = write_tables(
         tmp_path,
         empresas=[{"cnpj_basico": "10", "razao_social": "--"}],
-        estabelecimentos=[{"cnpj_basico": "10", "identificador_matriz_filial": "1", "cnae_fiscal_principal": "5611201"}],
+        estabelecimentos=[
+            {"cnpj_basico": "10", "identificador_matriz_filial": "1", "cnae_fiscal_principal": "5611201"}
+        ],
     )
     assert rows_of(activity_from_name(spark, source)) == [("10", "56", None)]
 
@@ -124,7 +130,9 @@ def test_municipality_clusters_are_tight_and_settled(spark, request, tables):
     for place, division, establishments in query(source, MIXES):
         counts[place][division] = establishments
     rows = sorted(rows_of(municipality_clusters(spark, source)))
-    assert [row[:2] for row in rows] == sorted((place, mix.total()) for place, mix in counts.items() if mix.total() >= 5)
+    assert [row[:2] for row in rows] == sorted(
+        (place, mix.total()) for place, mix in counts.items() if mix.total() >= 5
+    )
 
     divisions = sorted({division for mix in counts.values() for division in mix})
     points = np.array([[counts[place][division] / total for division in divisions] for place, total, *_ in rows])
@@ -142,18 +150,26 @@ def test_municipality_clusters_are_tight_and_settled(spark, request, tables):
 @pytest.mark.parametrize(("kinds", "places"), [(0, 0), (1, 1), (2, 12)])
 def test_municipality_clusters_with_fewer_mixes_than_clusters(spark, tmp_path, kinds, places):
     rows = [
-        {"cnpj_basico": f"{n}", "situacao_cadastral": "02", "municipio": f"{place}", "cnae_fiscal_principal": f"{place % kinds}"}
+        {
+            "cnpj_basico": f"{n}",
+            "situacao_cadastral": "02",
+            "municipio": f"{place}",
+            "cnae_fiscal_principal": f"{place % kinds}",
+        }
         for place in range(places)
         for n in range(5)
     ]
     found = municipality_clusters(spark, write_tables(tmp_path, estabelecimentos=rows)).collect()
-    assert len(found) == places and len({row.cluster for row in found}) == kinds and all(row.distance == 0 for row in found)
+    assert len(found) == places and len({row.cluster for row in found}) == kinds and all(
+        row.distance == 0 for row in found
+    )
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 def test_similar_company_names_against_all_pairs(spark, request, tables):
     source = request.getfixturevalue(tables)
-    statement = "SELECT folded, count(DISTINCT cnpj_basico) FROM month_companies JOIN folded ON text = razao_social GROUP BY 1"
+    statement = """SELECT folded, count(DISTINCT cnpj_basico)
+                   FROM month_companies JOIN folded ON text = razao_social GROUP BY folded"""
     names = {name: count for name, count in query(source, statement) if len(name or "") >= 3}
     grams = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in names}
     expected = {
@@ -189,7 +205,9 @@ PERSONS = [
 
 
 def partner(company: str, name: str | None, number: str | None, **others) -> dict:
-    return {"cnpj_basico": company, "identificador_socio": "2", "nome_do_socio": name, "cpf_cnpj_do_socio": number, **others}
+    return {
+        "cnpj_basico": company, "identificador_socio": "2", "nome_do_socio": name, "cpf_cnpj_do_socio": number, **others
+    }
 
 
 def test_identities_join_variants_and_keep_namesakes_apart(spark, tmp_path):
@@ -210,7 +228,8 @@ def test_identities_join_variants_and_keep_namesakes_apart(spark, tmp_path):
 def test_identities_cover_every_appearance_once(spark, request, tables):
     source = request.getfixturevalue(tables)
     found = partner_identity_resolution(spark, source)
-    expected = """SELECT cnpj_basico, identificador_socio, nome_do_socio, cpf_cnpj_do_socio, pais, min(period), max(period)
+    expected = """SELECT cnpj_basico, identificador_socio, nome_do_socio, cpf_cnpj_do_socio, pais,
+                         min(period), max(period)
                   FROM partners WHERE cnpj_basico IS NOT NULL AND identificador_socio IN ('2', '3') GROUP BY ALL"""
     assert_same_rows(found.drop("person_id", "person_name", "matched_by"), query(source, expected))
     assert found.where("person_id IS NULL AND nome_do_socio RLIKE '[A-Za-z]'").isEmpty()
@@ -223,17 +242,24 @@ def test_planted_fronts_outrank_ordinary_companies(spark, tmp_path):
     worst = fronts[0]
     source = write_tables(
         tmp_path,
-        empresas=[{"cnpj_basico": key, "razao_social": key, "capital_social_da_empresa": "0" if key == worst else "5000"} for key in fronts + ordinary]
+        empresas=[
+            {"cnpj_basico": key, "razao_social": key, "capital_social_da_empresa": "0" if key == worst else "5000"}
+            for key in fronts + ordinary
+        ]
         + [{"cnpj_basico": worst, "razao_social": f"FORMER {'ABC'[n]}", "year": 2023, "month": 12} for n in range(3)]
         + [{"cnpj_basico": ordinary[0], "razao_social": "RENAMED LATER", "month": 2}],
-        estabelecimentos=[{**seat, "cnpj_basico": key, "numero": "1", **(brief if key == worst else {})} for key in fronts]
+        estabelecimentos=[
+            {**seat, "cnpj_basico": key, "numero": "1", **(brief if key == worst else {})} for key in fronts
+        ]
         + [{**seat, "cnpj_basico": key, "numero": key} for key in ordinary],
         socios=[partner(key, "NOMINEE", "***000001**") for key in fronts]
         + [partner(key, f"OWNER {key}", "***000002**") for key in ordinary]
         + [partner(a, "HOLDING", f"{b}000100", identificador_socio="1") for a, b in itertools.permutations(fronts[:2])],
     )
     found = {row.cnpj_basico: (row.rank, row.score) for row in shell_company_scores(spark, source).collect()}
-    assert found == {worst: (1, 100), fronts[1]: (2, 70), **dict.fromkeys(fronts[2:], (3, 50)), **dict.fromkeys(ordinary, (61, 0))}
+    assert found == {
+        worst: (1, 100), fronts[1]: (2, 70), **dict.fromkeys(fronts[2:], (3, 50)), **dict.fromkeys(ordinary, (61, 0))
+    }
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
@@ -242,5 +268,7 @@ def test_every_company_gets_one_score_that_its_signs_explain(spark, request, tab
     found = shell_company_scores(spark, source).collect()
     assert_same_rows([(row.cnpj_basico, row.razao_social) for row in found], query(source, "SELECT * FROM month_names"))
     for row in found:
-        assert row.score == sum(row[sign] for sign in POINTS) and all(0 <= row[sign] <= most for sign, most in POINTS.items())
+        assert row.score == sum(row[sign] for sign in POINTS) and all(
+            0 <= row[sign] <= most for sign, most in POINTS.items()
+        )
         assert row.rank == 1 + sum(other.score > row.score for other in found)

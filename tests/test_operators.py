@@ -112,7 +112,9 @@ def test_nearest_seeds(spark):
         for node, distance in distances(steps, seed).items():
             nearest[node].append((distance, seed))
     found = nearest_seeds(
-        spark.createDataFrame(sorted(members), "node string, hub string"), spark.createDataFrame(zip(seeds), "node string"), 2
+        spark.createDataFrame(sorted(members), "node string, hub string"),
+        spark.createDataFrame(zip(seeds), "node string"),
+        2,
     )
     assert_same_rows(found, [(node, *min(near)) for node, near in nearest.items() if min(near)[0] <= 2])
 
@@ -121,7 +123,9 @@ def test_nearest_seeds(spark):
 def test_attach_means_the_same_as_a_plain_join(spark, how):
     values = [None, "", "a", "a", "b"]
     rows = spark.createDataFrame([(x, y) for x in values for y in (None, 0, 1)], "k string, n int")
-    details = spark.createDataFrame([(x, y, f"{x}{y}") for x in values[:-1] for y in (None, 0)], "k string, n int, v string")
+    details = spark.createDataFrame(
+        [(x, y, f"{x}{y}") for x in values[:-1] for y in (None, 0)], "k string, n int, v string"
+    )
     assert_same_rows(attach(rows, details, ["k", "n"], how), rows.join(details, ["k", "n"], how))
     if how == "left":
         crowded = attach_crowded(rows, details, {"k": "k", "n": "n"}, details.select("k", "n"))
@@ -138,7 +142,9 @@ def test_attach_splits_a_hot_key_even_against_an_aggregate(spark, settings):
 
 
 def test_crowded_groups_are_numbered_as_one_window_would(spark):
-    rows = [("copies", 1, "x")] * 700 + [(None, 1, f"{n % 300}") for n in range(600)] + [("copies", 1, None), ("copies", 2, "x")]
+    rows = [("copies", 1, "x")] * 700 + [(None, 1, f"{n % 300}") for n in range(600)] + [
+        ("copies", 1, None), ("copies", 2, "x")
+    ]
     rows += [(f"k{n % 50}", 1, f"{n % 3}") for n in range(120)]
     frame = spark.createDataFrame(rows, "key string, month int, value string")
     crowded = crowded_groups(frame, ["key", "month"], 200)
@@ -148,7 +154,9 @@ def test_crowded_groups_are_numbered_as_one_window_would(spark):
     numbered = rows_of(number_rows(frame, ["key", "month"], "num", crowded, copies_per_task=64))
     assert_same_rows([row[:3] for row in numbered], rows)
     sizes = Counter(row[:2] for row in rows)
-    assert_same_rows([(*row[:2], row[3]) for row in numbered], [(*key, n + 1) for key, size in sizes.items() for n in range(size)])
+    assert_same_rows(
+        [(*row[:2], row[3]) for row in numbered], [(*key, n + 1) for key, size in sizes.items() for n in range(size)]
+    )
 
 
 @pytest.mark.parametrize("accuracy", [50, 10_000])
@@ -164,7 +172,9 @@ def test_exact_medians(spark, accuracy):
     }
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)] + [("none", None)]
     medians = exact_medians(spark.createDataFrame(rows, "key string, x double"), ["key"], "x", accuracy)
-    assert_same_rows(medians.select("group.key", "median"), [(key, statistics.median(values)) for key, values in groups.items()])
+    assert_same_rows(
+        medians.select("group.key", "median"), [(key, statistics.median(values)) for key, values in groups.items()]
+    )
 
 
 @pytest.mark.parametrize("bucket_size", [5, 100])
@@ -178,7 +188,9 @@ def test_similar_pairs_are_exact_and_nearly_complete_in_crowded_buckets(spark, b
     texts |= {text[:-3] for text in sorted(texts)[2:150]}
     texts |= {f"THE SAME LONG NAME OF A FRANCHISE WITH UNIT NUMBER {number}" for number in range(40)}
     grams = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in texts}
-    scores = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in itertools.combinations(sorted(texts), 2)}
+    scores = {
+        (a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in itertools.combinations(sorted(texts), 2)
+    }
     expected = {(*pair, score) for pair, score in scores.items() if score >= 0.8}
 
     found = rows_of(similar_pairs(spark.createDataFrame(zip(sorted(texts)), "text string"), bucket_size))

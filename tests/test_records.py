@@ -22,13 +22,17 @@ from tests.naive import archives_in, split_records
 
 def scan_in_process(content: bytes, block_bytes: int) -> list[dict]:
     batch = pa.record_batch({"id": [1], "source": [content], "error": pa.array([None], pa.string())})
-    return [row for parsed in tasks.parse_blocks(tasks.cut_blocks([batch], True, block_bytes)) for row in parsed.to_pylist()]
+    return [
+        row for parsed in tasks.parse_blocks(tasks.cut_blocks([batch], True, block_bytes)) for row in parsed.to_pylist()
+    ]
 
 
 @given(st.text('a;"\r\n\\ \x00\x85é', max_size=60), st.integers(1, 40))
 @settings(max_examples=1500, deadline=None, database=None)
 def test_any_text_in_any_block_size_gives_the_same_records(text, block_bytes):
-    found = [(row["record_number"], row["fields"]) for row in scan_in_process(zipped(text), block_bytes) if row["fields"]]
+    found = [
+        (row["record_number"], row["fields"]) for row in scan_in_process(zipped(text), block_bytes) if row["fields"]
+    ]
     assert found == list(enumerate(split_records(text), start=1))
 
 
@@ -70,9 +74,15 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark, settings):
 def test_scans_and_verdicts_match_a_naive_reading(spark, request, tables):
     folder = request.getfixturevalue(tables)
     archives = archives_in(folder)
-    records = [(archive, number, fields) for archive in archives for number, fields in enumerate(archive.records or [], start=1)]
+    records = [
+        (archive, number, fields)
+        for archive in archives
+        for number, fields in enumerate(archive.records or [], start=1)
+    ]
 
-    assert_same_rows(archive_records_scan(spark, folder), [(archive.archive_id, *record) for archive, *record in records])
+    assert_same_rows(
+        archive_records_scan(spark, folder), [(archive.archive_id, *record) for archive, *record in records]
+    )
     assert_same_rows(landed_records_scan(spark, folder), [(*archive.key, *record) for archive, *record in records])
     assert_same_rows(
         archive_validation_report(spark, folder),
@@ -91,13 +101,21 @@ def test_scans_and_verdicts_match_a_naive_reading(spark, request, tables):
 
 def test_plain_extracts_keep_every_value_and_take_the_month_from_their_folder(spark, tmp_path):
     root = tmp_path / "a b+c%20"
-    texts = {"2024-03": '"01";"A\rB\r\nC\n"\n\n02;NA\r\n"03"', "2023-12": '"q""q";"S\\"\r\n"";" Ç "\r\n', "notes": "no;month"}
+    texts = {
+        "2024-03": '"01";"A\rB\r\nC\n"\n\n02;NA\r\n"03"', "2023-12": '"q""q";"S\\"\r\n"";" Ç "\r\n', "notes": "no;month"
+    }
     for folder, text in texts.items():
         (root / folder).mkdir(parents=True)
         (root / folder / "part 1.txt").write_bytes(text.encode("latin-1"))
     assert_same_rows(
         read_delimited(spark, str(root), ACTIVITIES),
-        [("01", "A\rB\r\nC\n", 2024, 3), ("02", None, 2024, 3), ("03", None, 2024, 3), ('q"q', "S\\", 2023, 12), (None, " Ç ", 2023, 12)],
+        [
+            ("01", "A\rB\r\nC\n", 2024, 3),
+            ("02", None, 2024, 3),
+            ("03", None, 2024, 3),
+            ('q"q', "S\\", 2023, 12),
+            (None, " Ç ", 2023, 12),
+        ],
     )
 
 

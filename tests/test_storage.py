@@ -3,6 +3,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +38,9 @@ def test_storing_twice_gives_the_same_table(spark, awkward, tmp_path):
 
 def test_input_that_differs_from_the_declared_schema_is_refused(spark, awkward, tmp_path):
     raw = Registry(spark, awkward).raw(COMPANIES)
-    for faulty in (raw.drop("razao_social"), raw.withColumn("extra", F.lit("x")), raw.withColumn("year", F.lit("2024"))):
+    for faulty in (
+        raw.drop("razao_social"), raw.withColumn("extra", F.lit("x")), raw.withColumn("year", F.lit("2024"))
+    ):
         with pytest.raises(ValueError, match="missing columns"):
             store_snapshots(faulty, COMPANIES, str(tmp_path))
 
@@ -96,7 +99,9 @@ def test_compaction_keeps_the_rows_in_files_of_separate_key_ranges(spark, scatte
 
 def test_compaction_that_would_lose_a_row_changes_nothing(spark, scattered, monkeypatch):
     files = files_in(Path(scattered.root))
-    monkeypatch.setattr(compaction, "snapshot_filter", lambda year, month: F.expr(f"month = {month} AND uf IS NOT NULL"))
+    monkeypatch.setattr(
+        compaction, "snapshot_filter", lambda year, month: F.expr(f"month = {month} AND uf IS NOT NULL")
+    )
     with pytest.raises(RuntimeError, match="left as it was"):
         compact_table(spark, scattered.root)
     assert files_in(Path(scattered.root)) == files
@@ -114,17 +119,21 @@ def test_merging_in_any_order_or_after_a_stop_gives_the_same_table(spark, awkwar
         patch.setattr(folders, "touch", stop)
         merge_current_establishments(spark, awkward, [202401], str(tmp_path))
     assert_same_rows(current_table(spark, str(tmp_path)).read(), before)
-    assert_same_rows(merge_current_establishments(spark, awkward, [202401, 202402, 202312, 202401], str(tmp_path)), expected)
+    assert_same_rows(
+        merge_current_establishments(spark, awkward, [202401, 202402, 202312, 202401], str(tmp_path)), expected
+    )
 
 
 def test_the_quarantine_holds_every_row_of_a_failing_number(spark, awkward, tmp_path):
-    verdicts = validate_establishment_numbers(spark, awkward, str(tmp_path / "quarantine"))
+    verdicts = validate_establishment_numbers(spark, awkward, str(tmp_path))
     assert {row.verdict for row in verdicts.collect()} == {"valid", "malformed", "wrong_digits"}
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "quarantine")).groupBy("cnpj", "verdict").count(),
         verdicts.where("verdict != 'valid'").drop("expected_digits"),
     )
-    assert sum(row.row_count for row in verdicts.collect()) == query(awkward, "SELECT count(*) FROM estabelecimentos")[0][0]
+    assert sum(row.row_count for row in verdicts.collect()) == query(
+        awkward, "SELECT count(*) FROM estabelecimentos"
+    )[0][0]
 
 
 def test_a_missing_registry_is_an_error_and_a_missing_table_is_empty(spark, tmp_path):
@@ -141,3 +150,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert folders.shared_folder(session("hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=folders.CHECKPOINT_SETTING):
         folders.shared_folder(session(None))
+
+
+def test_a_store_by_archive_name_with_padded_months_is_read_as_it_is(spark, tmp_path):
+    folder = tmp_path / "Socios0" / "year=2024" / "month=08"
+    folder.mkdir(parents=True)
+    nothing = pa.nulls(1, pa.int32())
+    pq.write_table(pa.table({"cnpj_basico": ["1"], "year": nothing, "month": nothing}), folder / "chunk.parquet")
+    rows = Registry(spark, str(tmp_path)).at(2024, 8).table(PARTNERS)
+    assert rows_of(rows.select("cnpj_basico", "year", "month")) == [("1", 2024, 8)]

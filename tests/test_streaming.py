@@ -46,7 +46,12 @@ def ingest_status(archives) -> list[tuple]:
         if archive.dataset:
             months[archive.dataset.name, archive.year, archive.month].append(archive)
     return [
-        (*key, loaded := sum(one.verdict() == "valid" for one in group), len(group) - loaded, sum(len(one.rows()) for one in group))
+        (
+            *key,
+            loaded := sum(one.verdict() == "valid" for one in group),
+            len(group) - loaded,
+            sum(len(one.rows()) for one in group),
+        )
         for key, group in months.items()
     ]
 
@@ -102,4 +107,6 @@ def test_a_late_file_in_the_landing_folder_joins_its_month(spark, tmp_path):
 
     arrive("2024-03/Socios0.zip", zipped("1\n2\n"))
     arrive("2024-04/Socios0.zip", b"not a ZIP file")
-    assert_same_rows(arrive("2024-03/Socios1.zip", zipped("3\n")), [("socios", 2024, 3, 2, 0, 3), ("socios", 2024, 4, 0, 1, 0)])
+    assert_same_rows(
+        arrive("2024-03/Socios1.zip", zipped("3\n")), [("socios", 2024, 3, 2, 0, 3), ("socios", 2024, 4, 0, 1, 0)]
+    )
