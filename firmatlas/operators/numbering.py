@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import attach
+from firmatlas.session import parallelism
 
 SALTS = 1024
 COPIES_PER_TASK = 100_000
@@ -71,7 +72,6 @@ def _number_in_pieces(
     last = F.col("_offset") + F.col("_last")
     starts = F.sequence(last - F.col("_copies") + 1, last, F.lit(copies_per_task).cast("long"))
     parts = ranges.select(*rows.columns, last.alias("_last"), F.explode(starts).alias("_first"))
-    # A fixed partition count: these few short rows are about to become very many.
-    parts = parts.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *keys)
+    parts = parts.repartition(parallelism(rows.sparkSession), "_first", *keys)
     numbers = F.sequence("_first", F.least("_last", F.col("_first") + (copies_per_task - 1)))
     return parts.select(*rows.columns, F.explode(numbers).alias(name))

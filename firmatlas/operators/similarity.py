@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.evaluation import once
 from firmatlas.operators import kernels
 from firmatlas.operators.joins import attach, stack
+from firmatlas.session import parallelism
 from firmatlas.sources.folders import scratch_folder
 from firmatlas.sources.tables import save, save_measured
 
@@ -40,7 +41,7 @@ def similar_pairs(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame
     spark = texts.sparkSession
     with scratch_folder(spark, "similar") as work:
         hashing = partial(kernels.minhash_buckets, bands=_BANDS, hashes_per_band=_HASHES_PER_BAND)
-        spread = texts.repartition(spark.sparkContext.defaultParallelism, "text")
+        spread = texts.repartition(parallelism(spark), "text")
         members = save(spread.mapInArrow(hashing, "text string, bucket bigint"), f"{work}/hashed")
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         members, found = save_measured(

@@ -13,7 +13,8 @@ states AS (
 ),
 islands AS (
     SELECT *, position - row_number() OVER (
-        PARTITION BY cnpj_basico, razao_social, natureza_juridica, porte_da_empresa, capital_social_da_empresa ORDER BY period
+        PARTITION BY cnpj_basico, razao_social, natureza_juridica, porte_da_empresa, capital_social_da_empresa
+        ORDER BY period
     ) AS island
     FROM states JOIN steps USING (period)
 )

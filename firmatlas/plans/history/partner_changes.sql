@@ -1,4 +1,6 @@
-WITH steps AS (SELECT period, lag(period) OVER (ORDER BY period) AS previous FROM (SELECT DISTINCT period FROM partners)),
+WITH steps AS (
+    SELECT period, lag(period) OVER (ORDER BY period) AS previous FROM (SELECT DISTINCT period FROM partners)
+),
 members AS (
     SELECT period, cnpj_basico, partner_name, coalesce(cpf_cnpj_do_socio, '') AS partner_number
     FROM partners WHERE cnpj_basico IS NOT NULL AND partner_name IS NOT NULL

@@ -1,4 +1,6 @@
-WITH steps AS (SELECT period, lag(period) OVER (ORDER BY period) AS previous FROM (SELECT DISTINCT period FROM establishments)),
+WITH steps AS (
+    SELECT period, lag(period) OVER (ORDER BY period) AS previous FROM (SELECT DISTINCT period FROM establishments)
+),
 places AS (SELECT cnpj, period, max(municipio) AS place FROM establishments WHERE cnpj_basico IS NOT NULL GROUP BY ALL),
 flows AS (
     SELECT steps.period, earlier.place AS origin, later.place AS target, count(*) AS moves

@@ -1,4 +1,6 @@
-WITH steps AS (SELECT period, lag(period) OVER (ORDER BY period) AS previous FROM (SELECT DISTINCT period FROM establishments)),
+WITH steps AS (
+    SELECT period, lag(period) OVER (ORDER BY period) AS previous FROM (SELECT DISTINCT period FROM establishments)
+),
 states AS (
     SELECT cnpj, period, coalesce(first(situacao ORDER BY situacao_cadastral DESC), 'unknown') AS status
     FROM establishments WHERE cnpj_basico IS NOT NULL GROUP BY ALL

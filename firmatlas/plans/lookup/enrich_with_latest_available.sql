@@ -1,6 +1,7 @@
 WITH names AS (
     SELECT * FROM (
-        SELECT 'empresas' AS dataset, period, cnpj_basico AS codigo, max(razao_social) AS descricao FROM companies GROUP BY ALL
+        SELECT 'empresas' AS dataset, period, cnpj_basico AS codigo, max(razao_social) AS descricao
+        FROM companies GROUP BY ALL
         UNION ALL SELECT * FROM code_names
     )
     WHERE period <= 202402

@@ -13,10 +13,12 @@ from firmatlas.catalog import ESTABLISHMENTS
 from firmatlas.functions.parsing import as_number, request_number
 from firmatlas.functions.periods import epoch_millis
 from firmatlas.operators.joins import attach
+from firmatlas.operators.numbering import crowded_groups, number_rows
 from firmatlas.plans.lookup.enrichment import ANY_MONTH, LOOKUP_DATASETS, RESULT_COLUMNS, enrich
 from firmatlas.sources.feeds import LOOKUP_REQUESTS
 from firmatlas.sources.folders import new_folder
 from firmatlas.sources.registry import Registry
+from firmatlas.sources.tables import save
 
 Parameter = int | str | None
 Request = tuple[Parameter, Parameter, str | None]
@@ -81,19 +83,41 @@ def establishment_lookup_all_snapshots(
     return enrich(company.at(year, month).table(ESTABLISHMENTS), company, ANY_MONTH).select(*RESULT_COLUMNS)
 
 
-def lookup_batch(spark: SparkSession, source: str) -> DataFrame:
-    """Answer all distinct requests in ``lookup_requests`` in one pass, each from its own month."""
+def _requested_rows(spark: SparkSession, source: str) -> DataFrame:
     registry = Registry(spark, source)
     wanted = parsed_requests(LOOKUP_REQUESTS.read(spark, source)).select(*REQUEST_KEY).distinct()
-    establishments = attach(registry.table(ESTABLISHMENTS), wanted, REQUEST_KEY, "semi")
-    return enrich(establishments, registry, wanted=wanted).drop("cnpj_basico")
+    return enrich(attach(registry.table(ESTABLISHMENTS), wanted, REQUEST_KEY, "semi"), registry, wanted=wanted)
+
+
+def lookup_batch(spark: SparkSession, source: str) -> DataFrame:
+    """Answer all distinct requests in ``lookup_requests`` in one pass, each from its own month."""
+    return _requested_rows(spark, source).drop("cnpj_basico")
+
+
+def lookup_json_pages(spark: SparkSession, source: str, page_size: int = 1000) -> DataFrame:
+    """Answer all distinct requests that find something, as JSON arrays of ``page_size`` records at most.
+
+    Pages count from 1 and only the last may be short. A chain of any size can be served this way.
+    """
+    records = save(
+        _requested_rows(spark, source).select(*REQUEST_KEY, F.to_json(json_record(), JSON_OPTIONS).alias("record"))
+    )
+    numbered = number_rows(records, REQUEST_KEY, "position", crowded_groups(records, REQUEST_KEY, 100 * page_size))
+    page = F.expr(f"(position - 1) div {page_size} + 1 AS page")
+    pages = numbered.groupBy(*REQUEST_KEY, page).agg(F.sort_array(F.collect_list("record")).alias("records"))
+    return pages.selectExpr(
+        *REQUEST_KEY,
+        "page",
+        "bigint(size(records)) AS record_count",
+        "concat('[', array_join(records, ','), ']') AS response",
+    )
 
 
 def lookup_json_response(spark: SparkSession, source: str, requests: Sequence[Request] = EXAMPLE_REQUESTS) -> DataFrame:
     """For each ``(year, month, cnpj_basico)``, numbered from 1, the JSON array of its lookup.
 
     Nulls are explicit, and a request without rows gets ``[]``. A response is one value and has
-    to fit one task; for a company too large for that, use the lookup's rows or the export.
+    to fit one task; for a company too large for that, use ``lookup_json_pages``.
     """
     years = [as_number(year) for year, _, _ in requests]
     months = [as_number(month) for _, month, _ in requests]

@@ -3,7 +3,8 @@ WITH months AS (
         count(DISTINCT cnpj) FILTER (NOT opens) AS closed
     FROM (
         SELECT uf, cnpj, true AS opens, data_inicio_atividade AS day FROM month_establishments
-        UNION ALL SELECT uf, cnpj, false, data_situacao_cadastral FROM month_establishments WHERE situacao_cadastral = '08'
+        UNION ALL SELECT uf, cnpj, false, data_situacao_cadastral
+        FROM month_establishments WHERE situacao_cadastral = '08'
     )
     WHERE day IS NOT NULL
     GROUP BY ALL

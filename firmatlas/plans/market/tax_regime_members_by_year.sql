@@ -1,5 +1,6 @@
 WITH spells AS (
-    SELECT cnpj_basico, period, 'simples' AS regime, data_de_opcao_pelo_simples AS entry, data_de_exclusao_do_simples AS exit
+    SELECT cnpj_basico, period, 'simples' AS regime, data_de_opcao_pelo_simples AS entry,
+        data_de_exclusao_do_simples AS exit
     FROM tax_regimes
     UNION ALL SELECT cnpj_basico, period, 'mei', data_de_opcao_pelo_mei, data_de_exclusao_do_mei FROM tax_regimes
 )

@@ -4,7 +4,9 @@ scores (iteration, node, score) AS (
     SELECT 0, node, 1 / n FROM nodes
     UNION ALL
     SELECT iteration + 1, node, 0.15 / n + 0.85 * (
-        coalesce((SELECT sum(s.score / owners) FROM scores s JOIN links ON (owned = s.node) WHERE owner = nodes.node), 0)
+        coalesce((
+            SELECT sum(s.score / owners) FROM scores s JOIN links ON (owned = s.node) WHERE owner = nodes.node
+        ), 0)
         + coalesce((SELECT sum(s.score) FROM scores s WHERE s.node NOT IN (SELECT owned FROM links)), 0) / n
     )
     FROM scores JOIN nodes USING (node)

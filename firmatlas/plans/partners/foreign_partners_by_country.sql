@@ -7,7 +7,8 @@ totals AS (
     GROUP BY f.period, pais
 )
 SELECT t.period // 100 AS year, t.period % 100 AS month, pais, descricao AS country,
-    (SELECT count(DISTINCT partner_name) FROM foreigners f WHERE f.period = t.period AND f.pais IS NOT DISTINCT FROM t.pais)
+    (SELECT count(DISTINCT partner_name)
+        FROM foreigners f WHERE f.period = t.period AND f.pais IS NOT DISTINCT FROM t.pais)
         AS partners,
     companies, total_capital
 FROM totals t LEFT JOIN code_names n ON (dataset = 'paises' AND n.period = list_period AND codigo = pais)

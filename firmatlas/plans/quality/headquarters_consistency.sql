@@ -1,5 +1,6 @@
 WITH units AS (
-    SELECT cnpj_basico, count(DISTINCT cnpj) AS units, count(DISTINCT cnpj) FILTER (identificador_matriz_filial = '1') AS heads
+    SELECT cnpj_basico, count(DISTINCT cnpj) AS units,
+        count(DISTINCT cnpj) FILTER (identificador_matriz_filial = '1') AS heads
     FROM month_establishments
     GROUP BY ALL
 )

@@ -9,5 +9,6 @@ WITH all_months AS (
 )
 SELECT *
 FROM (SELECT cnpj_basico, count(*) AS establishment_rows FROM month_establishments GROUP BY ALL)
-JOIN (SELECT cnpj_basico, count(*) AS rows_same_month FROM enriched WHERE year = 2024 AND month = 1 GROUP BY ALL) USING (cnpj_basico)
+JOIN (SELECT cnpj_basico, count(*) AS rows_same_month FROM enriched WHERE year = 2024 AND month = 1 GROUP BY ALL)
+    USING (cnpj_basico)
 JOIN all_months USING (cnpj_basico)

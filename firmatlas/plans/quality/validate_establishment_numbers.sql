@@ -14,7 +14,7 @@ digits AS (
     FROM numbers
 )
 SELECT cnpj,
-    CASE WHEN NOT well_formed THEN 'malformed' WHEN right(cnpj, 2) = expected_digits THEN 'valid' ELSE 'wrong_digits' END
-        AS verdict,
+    CASE WHEN NOT well_formed THEN 'malformed' WHEN right(cnpj, 2) = expected_digits THEN 'valid'
+         ELSE 'wrong_digits' END AS verdict,
     expected_digits, row_count
 FROM digits

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from firmatlas.catalog import Dataset
 from firmatlas.functions.parsing import normalize_nulls, positional_columns
+from firmatlas.session import parallelism
 from firmatlas.sources import folders, tasks
 from firmatlas.sources.tables import no_rows
 
@@ -23,20 +24,23 @@ BLOCK_BYTES = 4 << 20
 # from 1 block to 64, which spreads a modest file as well as a huge one.
 _RUN_OF_BLOCK = "bigint(2 * sqrt(least(block, 4096))) + greatest(block - 4096, 0) div 64"
 
+_BLOCK_COLUMNS = "block bigint, first_record bigint, text binary, seconds double, error string"
+_RECORD_COLUMNS = "record_number bigint, fields array<string>, seconds double, error string"
+
 # A file directly in a folder such as 2024-03, or snapshot=2024-03 as Spark would name it.
 _MONTH_FOLDER = r"[/=]([0-9]{4})-([0-9]{2})/[^/]*\z"
 
 
-def schema_with(rows: DataFrame, dropped: set[str], added: str) -> str:
-    """The schema of ``rows`` as text, without the ``dropped`` columns and with ``added`` at its end."""
-    return ", ".join([*(f"`{name}` {kind}" for name, kind in rows.dtypes if name not in dropped), added])
+def schema_after(files: DataFrame, added: str) -> str:
+    """The schema of a task that consumes ``source`` and ``error``, keeps the other columns and adds some."""
+    return ", ".join([*(f"`{name}` {kind}" for name, kind in files.dtypes if name not in ("source", "error")), added])
 
 
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal a list of locations or URLs, which is small, out to all cores."""
     if dict(files.dtypes)["source"] == "binary":
         return files
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return files.repartition(parallelism(files.sparkSession))
 
 
 def scan_records(files: DataFrame, zipped: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -50,23 +54,10 @@ def scan_records(files: DataFrame, zipped: bool = True, block_bytes: int = BLOCK
     if "error" not in files.columns:
         files = files.withColumn("error", F.lit(None).cast("string"))
     carried = [name for name in files.columns if name not in ("source", "error")]
-    blocks = spread_files(files).mapInArrow(
-        partial(tasks.cut_blocks, zipped=zipped, block_bytes=block_bytes),
-        schema_with(
-            files,
-            {"source", "error"},
-            "block bigint, first_record bigint, text binary, seconds double, error string",
-        ),
-    )
-    runs = blocks.withColumn("block", F.expr(_RUN_OF_BLOCK))
-    return runs.hint("rebalance", *carried, "block").drop("block").mapInArrow(
-        tasks.parse_blocks,
-        schema_with(
-            files,
-            {"source", "error"},
-            "record_number bigint, fields array<string>, seconds double, error string",
-        ),
-    )
+    cut = partial(tasks.cut_blocks, zipped=zipped, block_bytes=block_bytes)
+    blocks = spread_files(files).mapInArrow(cut, schema_after(files, _BLOCK_COLUMNS))
+    runs = blocks.repartition(parallelism(files.sparkSession), *carried, F.expr(_RUN_OF_BLOCK)).drop("block")
+    return runs.mapInArrow(tasks.parse_blocks, schema_after(files, _RECORD_COLUMNS))
 
 
 def only_records(scanned: DataFrame) -> DataFrame:

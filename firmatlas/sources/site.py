@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.catalog import DATASETS, Dataset
 from firmatlas.sources import folders, tasks
-from firmatlas.sources.records import list_monthly_files, schema_with, spread_files
+from firmatlas.sources.records import list_monthly_files, schema_after, spread_files
 from firmatlas.sources.tables import save
 
 ARCHIVE_KEY = ("year", "month", "archive_name")
@@ -121,10 +121,7 @@ def land_archives(
             "error": F.coalesce("error", F.when(escapes, "the name leads out of the landing folder")),
         }
     )
-    schema = schema_with(
-        offers, {"source", "error"}, "source string, size_bytes bigint, sha256 string, error string"
-    )
+    schema = schema_after(offers, "source string, size_bytes bigint, sha256 string, error string")
     with folders.scratch_folder(spark, "_incoming", landing) as incoming:
-        return save(
-            spread_files(work).mapInArrow(partial(tasks.land, incoming=incoming, opener=opener), schema), report
-        )
+        copy = partial(tasks.land, incoming=incoming, opener=opener)
+        return save(spread_files(work).mapInArrow(copy, schema), report)

@@ -1,5 +1,6 @@
 WITH found AS (
-    SELECT year, month, cnpj_basico, count(DISTINCT cnpj) AS units, count(DISTINCT cnpj) FILTER (situacao_cadastral = '02') AS active
+    SELECT year, month, cnpj_basico, count(DISTINCT cnpj) AS units,
+        count(DISTINCT cnpj) FILTER (situacao_cadastral = '02') AS active
     FROM establishments GROUP BY ALL
 ),
 names AS (SELECT year, month, cnpj_basico, max(razao_social) AS name FROM companies GROUP BY ALL)

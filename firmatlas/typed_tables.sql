@@ -105,7 +105,8 @@ typed_partners AS (
 -- The typed tables with the values that are derived from one row.
 establishments AS (
     SELECT *, year * 100 + month AS period, concat(cnpj_basico, cnpj_ordem, cnpj_dv) AS cnpj,
-        MAP {'01': 'Nula', '02': 'Ativa', '03': 'Suspensa', '04': 'Inapta', '08': 'Baixada'}[situacao_cadastral] AS situacao,
+        CASE situacao_cadastral WHEN '01' THEN 'Nula' WHEN '02' THEN 'Ativa' WHEN '03' THEN 'Suspensa'
+            WHEN '04' THEN 'Inapta' WHEN '08' THEN 'Baixada' END AS situacao,
         concat(logradouro, ' ', numero, ' ', complemento) AS endereco,
         concat(ddd_1, ' ', telefone_1) AS telefone,
         left(cnae_fiscal_principal, 2) AS division,
@@ -119,7 +120,8 @@ establishments AS (
 ),
 companies AS (
     SELECT *, year * 100 + month AS period,
-        MAP {'00': 'Não informado', '01': 'Micro empresa', '03': 'Empresa de pequeno porte', '05': 'Demais'}[porte_da_empresa] AS porte
+        CASE porte_da_empresa WHEN '00' THEN 'Não informado' WHEN '01' THEN 'Micro empresa'
+            WHEN '03' THEN 'Empresa de pequeno porte' WHEN '05' THEN 'Demais' END AS porte
     FROM typed_companies
 ),
 tax_regimes AS (SELECT *, year * 100 + month AS period FROM typed_tax_regimes),
@@ -154,9 +156,11 @@ month_ties AS (
 
 -- Company profiles and enriched establishments, matched within each month or across all of them.
 profiles AS (
-    SELECT c.year, c.month, c.cnpj_basico AS base_cnpj, razao_social, porte, descricao, opcao_pelo_simples, opcao_pelo_mei,
+    SELECT c.year, c.month, c.cnpj_basico AS base_cnpj, razao_social, porte, descricao, opcao_pelo_simples,
+        opcao_pelo_mei,
         row_number() OVER (
-            PARTITION BY c.period, c.cnpj_basico ORDER BY razao_social, porte, descricao, opcao_pelo_simples, opcao_pelo_mei
+            PARTITION BY c.period, c.cnpj_basico
+            ORDER BY razao_social, porte, descricao, opcao_pelo_simples, opcao_pelo_mei
         ) AS num
     FROM companies c
     LEFT JOIN tax_regimes t ON (t.cnpj_basico = c.cnpj_basico AND t.period = c.period)
@@ -172,7 +176,8 @@ any_month_profiles AS (
     LEFT JOIN codes f ON (f.dataset = 'naturezas_juridicas' AND f.codigo = natureza_juridica)
 ),
 enriched AS (
-    SELECT e.year, e.month, cnpj_basico, cnpj, nome_fantasia, situacao, data_situacao_cadastral, endereco, cep, uf, telefone,
+    SELECT e.year, e.month, cnpj_basico, cnpj, nome_fantasia, situacao, data_situacao_cadastral, endereco, cep, uf,
+        telefone,
         m.descricao AS municipio, a.descricao AS cnae, p.* EXCLUDE (year, month)
     FROM establishments e
     LEFT JOIN profiles p ON (base_cnpj = cnpj_basico AND p.year = e.year AND p.month = e.month)
@@ -188,10 +193,13 @@ stems (stem, dataset, first_name) AS (
            ('Qualificacoes', 'qualificacoes_de_socios', 'Qualificacoes'), ('Paises', 'paises', 'Paises')
 ),
 dataset_archives AS (SELECT a.*, dataset FROM source_archives a JOIN stems ON stem = rtrim(archive_name, '0123456789')),
-log_entries AS (SELECT DISTINCT entry_id, logged_at, year, month, archive_name, event, http_status, seconds FROM load_log),
+log_entries AS (
+    SELECT DISTINCT entry_id, logged_at, year, month, archive_name, event, http_status, seconds FROM load_log
+),
 published AS (
     SELECT year, month FROM log_entries WHERE event = 'probe'
-    QUALIFY row_number() OVER (PARTITION BY year, month ORDER BY logged_at DESC, entry_id DESC) = 1 AND http_status IN (200, 301)
+    QUALIFY row_number() OVER (PARTITION BY year, month ORDER BY logged_at DESC, entry_id DESC) = 1
+        AND http_status IN (200, 301)
 ),
 manifest AS (
     SELECT year, month, archive_name, dataset,

@@ -6,6 +6,7 @@ import io
 import re
 import zipfile
 import zlib
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 
@@ -126,3 +127,16 @@ def archives_in(folder: str) -> list[Archive]:
 
 def table_rows(archives: list[Archive], dataset: Dataset) -> list[tuple]:
     return [row for archive in archives if archive.dataset is dataset for row in archive.rows()]
+
+
+def ingest_status(archives: list[Archive]) -> list[tuple]:
+    """Per dataset and month: valid archives, other archives, and rows."""
+    months = defaultdict(list)
+    for archive in archives:
+        if archive.dataset:
+            months[archive.dataset.name, archive.year, archive.month].append(archive)
+    status = []
+    for key, group in months.items():
+        loaded = sum(archive.verdict() == "valid" for archive in group)
+        status.append((*key, loaded, len(group) - loaded, sum(len(archive.rows()) for archive in group)))
+    return status

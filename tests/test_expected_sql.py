@@ -13,21 +13,16 @@ from tests.comparing import assert_matches_sql
 
 JOBS = {name: job for name, job in find_jobs().items() if has_expected_sql(job)}
 
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_tables(spark, small, name):
-    assert_matches_sql(JOBS[name](spark, small), small, expected_sql(JOBS[name]))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows_in_another_time_zone_without_broadcasts(spark, settings, awkward, name):
-    with settings({"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(JOBS[name](spark, awkward), awkward, expected_sql(JOBS[name]))
+# The awkward rows also meet another time zone, and the shuffled joins that large tables get.
+SETTINGS = {"awkward": {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.autoBroadcastJoinThreshold": "-1"}}
 
 
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), empty, expected_sql(JOBS[name]))
+def test_job_matches_its_statement(spark, settings, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    with settings(SETTINGS.get(tables, {})):
+        assert_matches_sql(JOBS[name](spark, folder), folder, expected_sql(JOBS[name]))
 
 
 def test_no_statement_is_left_without_its_job():

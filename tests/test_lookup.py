@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -16,6 +16,7 @@ from firmatlas.plans.lookup.requests import (
     establishment_lookup,
     establishment_lookup_all_snapshots,
     lookup_json,
+    lookup_json_pages,
     lookup_json_response,
 )
 from firmatlas.plans.lookup.stored_sql import parameterized_sql_report, run_statement
@@ -151,6 +152,23 @@ def test_json_responses_and_export_hold_the_enriched_rows(spark, request, tables
     assert_same_rows(lines, [(row[0], *row) for row in json_rows(folder, conditions[1])])
 
 
+@pytest.mark.parametrize(("tables", "page_size"), [("small", 1), ("awkward", 7), ("empty", 7)])
+def test_pages_together_hold_each_requested_answer_once(spark, request, tables, page_size):
+    folder = request.getfixturevalue(tables)
+    records, sizes = [], defaultdict(dict)
+    for *key, page, record_count, response in rows_of(lookup_json_pages(spark, folder, page_size)):
+        sizes[tuple(key)][page] = record_count
+        assert record_count == len(json.loads(response))
+        records += map(values_of, json.loads(response))
+    asked = """cnpj_basico IN (
+        SELECT cnpj_basico FROM requests r WHERE r.year = enriched.year AND r.month = enriched.month
+    )"""
+    assert_same_rows(records, json_rows(folder, asked))
+    for pages in sizes.values():
+        assert sorted(pages) == list(range(1, len(pages) + 1))
+        assert 1 <= pages.pop(len(pages)) <= page_size and set(pages.values()) <= {page_size}
+
+
 def test_reruns_replace_only_their_own_month(spark, warehouse, empty, tmp_path):
     for job, read in ((enrich_registry_month, spark.read.parquet), (export_registry_json, spark.read.json)):
         output = str(tmp_path / job.__name__)

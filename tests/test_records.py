@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from firmatlas.catalog import ACTIVITIES, COMPANIES
 from firmatlas.plans.ingest.inspection import archive_records_scan, archive_validation_report, landed_records_scan
 from firmatlas.plans.ingest.steps import named_fields
+from firmatlas.session import parallelism
 from firmatlas.sources import tasks
 from firmatlas.sources.records import only_records, read_delimited, scan_records
 from tests.building import zipped
@@ -61,13 +62,12 @@ def test_a_quote_left_open_ends_the_archive_with_an_error(monkeypatch):
     assert rows[-1]["error"].startswith("OverlongRecord")
 
 
-def test_one_large_archive_is_parsed_by_many_tasks(spark, settings):
+def test_one_large_archive_is_parsed_by_many_tasks(spark):
     text = "".join(f'{number};"line\n{number * 7919 % 1009}"\n' for number in range(20_000))
     files = spark.createDataFrame([(1, zipped(text))], "archive_id int, source binary")
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows = only_records(scan_records(files, block_bytes=512)).withColumn("task", F.spark_partition_id()).collect()
+    rows = only_records(scan_records(files, block_bytes=512)).withColumn("task", F.spark_partition_id()).collect()
     assert sorted((row.record_number, row.fields) for row in rows) == list(enumerate(split_records(text), start=1))
-    assert len({row.task for row in rows}) > 4
+    assert len({row.task for row in rows}) >= min(parallelism(spark), 5)
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -18,7 +17,7 @@ from firmatlas.streaming.statuses import stream_establishment_status
 from firmatlas.verification import expected_sql
 from tests.building import SCHEMAS, read_rows, write_rows, zipped
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.naive import archives_in, table_rows
+from tests.naive import archives_in, ingest_status, table_rows
 
 
 def deliveries(source: str, table: str, folder: Path, runs: int = 2):
@@ -40,22 +39,6 @@ def forget_last_commit(progress: Path) -> None:
         (progress / "commits" / name).unlink(missing_ok=True)
 
 
-def ingest_status(archives) -> list[tuple]:
-    months = defaultdict(list)
-    for archive in archives:
-        if archive.dataset:
-            months[archive.dataset.name, archive.year, archive.month].append(archive)
-    return [
-        (
-            *key,
-            loaded := sum(one.verdict() == "valid" for one in group),
-            len(group) - loaded,
-            sum(len(one.rows()) for one in group),
-        )
-        for key, group in months.items()
-    ]
-
-
 @pytest.mark.parametrize(
     ("job", "table"),
     [
