@@ -31,7 +31,7 @@ def sql_text(value: str) -> str:
 def typed_sql(field: str, kind: str, null_words: Sequence[str] = NULL_WORDS) -> str:
     """SQL that reads the string expression ``field`` as ``kind``; null where it can't."""
     if kind == "date":
-        dashed = f"concat_ws('-', substr({field}, 1, 4), substr({field}, 5, 2), substr({field}, 7, 2))"
+        dashed = f"overlay(overlay({field} PLACING '-' FROM 7 FOR 0) PLACING '-' FROM 5 FOR 0)"
         in_range = f"{field} BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}'"
         return f"CASE WHEN {in_range} AND {field} RLIKE r'^[0-9]{{8}}\\z' THEN try_cast({dashed} AS date) END"
     if kind == "double":
@@ -39,7 +39,7 @@ def typed_sql(field: str, kind: str, null_words: Sequence[str] = NULL_WORDS) ->
     if kind == "int":
         return f"CASE WHEN {field} RLIKE r'{_INTEGER}' THEN try_cast({field} AS int) END"
     missing = ", ".join(sql_text(word) for word in ("", *null_words))
-    return f"CASE WHEN {field} NOT IN ({missing}) THEN {field} END"
+    return f"if({field} IN ({missing}), NULL, {field})"
 
 
 def unreadable_sql(field: str, kind: str, null_words: Sequence[str] = NULL_WORDS) -> str:
@@ -80,9 +80,8 @@ def _convert(raw: DataFrame, dataset: Dataset, kinds) -> DataFrame:
 
 def positional_columns(records: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
     """Name the items of the array ``fields`` by position; a short record ends in nulls."""
-    named = ", ".join(f"get(fields, {position}) AS `{name}`" for position, name in enumerate(dataset.fields))
-    # As a generator this step stays apart from the typing; fused, they are too much code for the JVM to compile.
-    return records.selectExpr(f"inline(array(struct({named})))", *keep)
+    named = (f"get(fields, {position}) AS `{name}`" for position, name in enumerate(dataset.fields))
+    return records.selectExpr(*named, *keep)
 
 
 def request_number(name: str) -> Column:

@@ -1,8 +1,4 @@
-"""Connected and strongly connected components of graphs of any size and depth.
-
-Each pass writes its result to the shared folder. That keeps plans short, tells the planner how
-small the graph has become, and lets a pass be repeated after the loss of an executor.
-"""
+"""Connected and strongly connected components of graphs of any size and depth."""
 
 from __future__ import annotations
 
@@ -14,11 +10,13 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators import kernels
 from firmatlas.operators.joins import attach, stack
-from firmatlas.sources.folders import scratch_folder
-from firmatlas.sources.tables import save, save_measured
+from firmatlas.sources.workspace import Workspace, save, workspace
 
 EDGES_AT_ONCE = 2_000_000
 
+# Trimming goes on while a pass leaves at most this share of the arcs.
+_WORTHWHILE_TRIM = 0.75
+
 
 def _ranked(node: str, seed: int) -> Column:
     """A node behind a pseudo-random rank, so that no order of the keys can slow a search down."""
@@ -32,27 +30,25 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     node that ended up in several stars ties their roots together, and those ties are the next,
     smaller graph. A hub's edges may be spread over any number of tasks.
     """
-    with scratch_folder(edges.sparkSession, "components") as work:
+    contract = partial(kernels.local_roots, edges_at_once=edges_at_once)
+    with workspace(edges.sparkSession, "components") as work:
         levels = []
-        for level in count():
-            ranked = edges.hint("rebalance", "a").select(
-                "a", "b", _ranked("a", level)["rank"].alias("a_rank"), _ranked("b", level)["rank"].alias("b_rank")
-            )
-            contract = partial(kernels.local_roots, edges_at_once=edges_at_once)
-            stars = save(ranked.mapInArrow(contract, "node string, root string"), f"{work}/stars-{level}")
-            parents = stars.groupBy("node").agg(F.min(_ranked("root", level))["node"].alias("parent"))
+        for seed in count():
+            ranks = {f"{end}_rank": _ranked(end, seed)["rank"] for end in ("a", "b")}
+            ranked = edges.select("a", "b").hint("rebalance", "a").withColumns(ranks)
+            stars = work.save(ranked.mapInArrow(contract, "node string, root string"))
+            parents = stars.groupBy("node").agg(F.min(_ranked("root", seed))["node"].alias("parent"))
             levels.append(parents)
             ties = attach(stars, parents, "node").where("root != parent").selectExpr("parent AS a", "root AS b")
-            edges, left = save_measured(ties.distinct(), f"{work}/ties-{level}", edges=F.count("*"))
-            if not left["edges"]:
+            edges, remaining = work.save_measured(ties.distinct(), F.count("*"))
+            if not remaining:
                 break
 
         roots = levels.pop().withColumnRenamed("parent", "root")
-        for level, parents in reversed(list(enumerate(levels))):
-            resolved = attach(parents, roots, {"parent": "node"})
+        while levels:
+            resolved = attach(levels.pop(), roots, {"parent": "node"})
             roots = resolved.select("node", F.coalesce("root", "parent").alias("root"))
-            if level:
-                roots = save(roots, f"{work}/roots-{level}")
+            roots = work.save(roots) if levels else roots
         return save(roots)
 
 
@@ -64,21 +60,20 @@ def cyclic_components(arcs: DataFrame) -> DataFrame:
     settle a component, and an arc between different labels lies on no cycle, so the rest of the
     graph falls apart around random pivots as a list does in quicksort.
     """
-    with scratch_folder(arcs.sparkSession, "cycles") as work:
-        paths = (f"{work}/{number}" for number in count())
+    with workspace(arcs.sparkSession, "cycles") as work:
         arcs = arcs.where("a != b")
         settled = [arcs.selectExpr("a AS node", "a AS root").limit(0)]
         for seed in count():
-            arcs, remaining = _trim(arcs, paths)
+            arcs, remaining = _trim(arcs, work)
             if not remaining:
                 break
-            labels = _lowest_relatives(arcs, seed, paths)
+            labels = _lowest_relatives(arcs, seed, work)
             settled.append(labels.where("above = below").selectExpr("node", "above AS root"))
             unsettled = labels.where("above != below").select("node", F.struct("above", "below").alias("part"))
             for end in ("a", "b"):
                 arcs = attach(arcs, unsettled.withColumnRenamed("part", f"{end}_part"), {end: "node"}, "inner")
-            arcs, kept = save_measured(arcs.where("a_part = b_part").select("a", "b"), next(paths), arcs=F.count("*"))
-            if not kept["arcs"]:
+            arcs, remaining = work.save_measured(arcs.where("a_part = b_part").select("a", "b"), F.count("*"))
+            if not remaining:
                 break
 
         members = stack(settled)
@@ -86,51 +81,41 @@ def cyclic_components(arcs: DataFrame) -> DataFrame:
         return save(attach(members, circles, "root", "semi"))
 
 
-def _trim(arcs: DataFrame, paths) -> tuple[DataFrame, int]:
+def _trim(arcs: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
     """Drop the arcs that start at a source or end at a sink, for as long as that pays off."""
-    before = None
+    before = float("inf")
     while True:
-        ends = arcs.selectExpr(
-            "inline(array(named_struct('node', a, 'out', true), named_struct('node', b, 'out', false)))"
-        )
-        passed_through = ends.groupBy("node").agg((F.max("out") & ~F.min("out")).alias("both")).where("both")
+        ends = arcs.selectExpr("stack(2, a, true, b, false) AS (node, leaves)")
+        inner = ends.groupBy("node").agg(F.expr("bool_or(leaves) AND bool_or(NOT leaves) AS passed")).where("passed")
         for end in ("a", "b"):
-            arcs = attach(arcs, passed_through.select("node"), {end: "node"}, "semi")
-        arcs, left = save_measured(arcs, next(paths), arcs=F.count("*"))
-        if not left["arcs"] or (before is not None and left["arcs"] > 0.75 * before):
-            return arcs, left["arcs"]
-        before = left["arcs"]
+            arcs = attach(arcs, inner.select("node"), {end: "node"}, "semi")
+        arcs, remaining = work.save_measured(arcs, F.count("*"))
+        if not remaining or remaining > _WORTHWHILE_TRIM * before:
+            return arcs, remaining
+        before = remaining
 
 
-def _lowest_relatives(arcs: DataFrame, seed: int, paths) -> DataFrame:
+def _lowest_relatives(arcs: DataFrame, seed: int, work: Workspace) -> DataFrame:
     """Per node, the lowest-ranked node ``above`` it (that reaches it) and ``below`` it.
 
     Besides its neighbours' labels, a node adopts the label of its own label. These shortcuts
     let a label cross a long chain in logarithmically many passes.
     """
-    both_ways = stack(
-        [
-            arcs.selectExpr("true AS downward", "a AS sender", "b AS node"),
-            arcs.selectExpr("false AS downward", "b AS sender", "a AS node"),
-        ]
-    )
-    nodes = arcs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = nodes.select(
-        "node", _ranked("node", seed).alias("label"), F.explode(F.lit([True, False])).alias("downward")
-    )
-    while True:
+    key = ("downward", "node")
+    channels = arcs.selectExpr("stack(2, true, a, b, false, b, a) AS (downward, sender, node)")
+    # The first step needs no join: a node starts with the lowest of itself and its neighbours.
+    known = channels.selectExpr("downward", "stack(3, node, sender, node, node, sender, sender) AS (node, known)")
+    labels = known.groupBy(*key).agg(F.min(_ranked("known", seed)).alias("label"))
+    changed = True
+    while changed:
         shortcuts = labels.selectExpr("downward", "label.node AS sender", "node")
-        heard = attach(both_ways.unionByName(shortcuts), labels, {"downward": "downward", "sender": "node"}, "inner")
+        heard = attach(channels.unionByName(shortcuts), labels, {"downward": "downward", "sender": "node"}, "inner")
         offers = stack([heard.drop("sender"), labels.withColumn("own", F.col("label"))])
-        best = offers.groupBy("downward", "node").agg(F.min("label").alias("label"), F.min("own").alias("own"))
-        labels, progress = save_measured(
-            best.selectExpr("downward", "node", "label", "label != own AS changed"),
-            next(paths),
-            changed=F.count_if("changed"),
-        )
+        best = offers.groupBy(*key).agg(F.min("label").alias("label"), F.min("own").alias("own"))
+        best = best.selectExpr(*key, "label", "label != own AS changed")
+        labels, changed = work.save_measured(best, F.count_if("changed"))
         labels = labels.drop("changed")
-        if not progress["changed"]:
-            return labels.groupBy("node").agg(
-                F.expr("max(CASE WHEN downward THEN label.node END) AS above"),
-                F.expr("max(CASE WHEN NOT downward THEN label.node END) AS below"),
-            )
+    return labels.groupBy("node").agg(
+        F.expr("max(CASE WHEN downward THEN label.node END) AS above"),
+        F.expr("max(CASE WHEN NOT downward THEN label.node END) AS below"),
+    )

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import attach, stack
-from firmatlas.sources.folders import scratch_folder
-from firmatlas.sources.tables import save, save_measured
+from firmatlas.sources.workspace import Workspace, save, workspace
 
 _STEPS_PER_JOB = 4
 
@@ -21,9 +18,8 @@ def reaching_sources(arcs: DataFrame) -> DataFrame:
     Chains of nodes with one incoming arc are first shortened by pointer doubling, so their
     length costs only logarithmically many passes. Only the junctions are searched step by step.
     """
-    with scratch_folder(arcs.sparkSession, "sources") as work:
-        paths = (f"{work}/{number}" for number in count())
-        links = _skip_chains(arcs, paths)
+    with workspace(arcs.sparkSession, "sources") as work:
+        links = _skip_chains(arcs, work)
         from_source = links.where("kind = 'source'").selectExpr("node", "up AS source", "depth", "single")
         from_junction = links.where("kind = 'junction'").selectExpr("node", "up", "depth AS length", "single")
 
@@ -40,15 +36,15 @@ def reaching_sources(arcs: DataFrame) -> DataFrame:
                 .agg(F.min("depth").alias("depth"), F.min("known").alias("known"))
                 .selectExpr("node", "source", "depth", "NOT depth <=> known AS fresh")
             )
-            reached, progress = save_measured(shortest, next(paths), fresh=F.count_if("fresh"))
-            if not progress["fresh"]:
+            reached, improved = work.save_measured(shortest, F.count_if("fresh"))
+            if not improved:
                 break
 
         chained = [from_source.where("single").drop("single"), extend(from_junction.where("single"), reached)]
         return save(stack([reached.drop("fresh"), *chained]))
 
 
-def _skip_chains(arcs: DataFrame, paths) -> DataFrame:
+def _skip_chains(arcs: DataFrame, work: Workspace) -> DataFrame:
     """Move each arc's start ``up`` to the nearest source or junction, adding up its ``depth``.
 
     An arc whose ``kind`` stays ``chain`` hangs below a closed loop, which no source reaches.
@@ -64,10 +60,10 @@ def _skip_chains(arcs: DataFrame, paths) -> DataFrame:
     )
     before = None
     while True:
-        links, left = save_measured(links, next(paths), chained=F.count_if(F.col("kind") == "chain"))
-        if left["chained"] in (0, before):
+        links, chained = work.save_measured(links, F.count_if(F.col("kind") == "chain"))
+        if chained in (0, before):
             return links
-        before = left["chained"]
+        before = chained
         above = links.where("single").selectExpr("node", "up AS next_up", "depth AS next_depth", "kind AS next_kind")
         jumped = attach(links.where("kind = 'chain'"), above, {"up": "node"}, "inner").selectExpr(
             "node", "single", "next_up AS up", "depth + next_depth AS depth", "next_kind AS kind"
@@ -81,11 +77,11 @@ def nearest_seeds(members: DataFrame, seeds: DataFrame, max_steps: int) -> DataF
     ``members`` pairs a ``node`` with a ``hub``, and nodes that share a hub are one step apart.
     A hub passes on a single message, so its members are never paired with each other.
     """
-    with scratch_folder(members.sparkSession, "seeds") as work:
-        members = save(members, f"{work}/members")
+    with workspace(members.sparkSession, "seeds") as work:
+        members = work.save(members)
         reached = seeds.select("node", F.lit(0).alias("distance"), F.col("node").alias("seed")).distinct()
         for step in range(1, max_steps + 1):
-            reached = save(reached, f"{work}/{step}")
+            reached = work.save(reached)
             frontier = reached.where(F.col("distance") == step - 1).select("node", "seed")
             hubs = attach(members, frontier, "node", "inner").groupBy("hub").agg(F.min("seed").alias("seed"))
             heard = attach(members, hubs, "hub", "inner").select("node", F.lit(step).alias("distance"), "seed")
@@ -102,13 +98,13 @@ def page_rank(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
     of the vectors that 0, 1, 2, ... steps make of an even start. These vectors lose the nodes
     without long paths leading in, which makes later steps far cheaper than full iterations.
     """
-    with scratch_folder(arcs.sparkSession, "page-rank") as work:
+    with workspace(arcs.sparkSession, "page-rank") as work:
         fan_out = arcs.groupBy("a").agg(F.count("*").alias("fan_out"))
-        arcs = save(attach(arcs, fan_out, "a"), f"{work}/arcs")
+        arcs = work.save(attach(arcs, fan_out, "a"))
         ends = stack([arcs.selectExpr("a AS node", "0 AS fan_in"), arcs.selectExpr("b AS node", "1 AS fan_in")])
         start = ends.groupBy("node").agg(F.sum("fan_in").alias("fan_in")).selectExpr("*", "0 AS step", "1D AS mass")
-        vector, size = save_measured(start, f"{work}/0", nodes=F.count("*"))
-        vectors, totals = [vector], [float(size["nodes"])]
+        vector, nodes = work.save_measured(start, F.count("*"))
+        vectors, totals = [vector], [float(nodes)]
 
         while len(totals) <= iterations and totals[-1]:
             steps = range(len(totals), min(len(totals) + _STEPS_PER_JOB, iterations + 1))
@@ -117,10 +113,10 @@ def page_rank(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
                 flows = attach(arcs, vector.select("node", "mass"), {"a": "node"}, "inner")
                 vector = flows.groupBy(F.col("b").alias("node")).agg(F.expr("sum(mass / fan_out) AS mass"))
                 batch.append(vector.withColumn("step", F.lit(step)))
-            sums = {f"step_{step}": F.expr(f"sum(CASE WHEN step = {step} THEN mass END)") for step in steps}
-            stored, sums = save_measured(stack(batch), f"{work}/{steps[-1]}", **sums)
+            masses = F.array(*(F.expr(f"sum(CASE WHEN step = {step} THEN mass END)") for step in steps))
+            stored, sums = work.save_measured(stack(batch), masses)
             vectors.append(stored)
-            totals.extend(sums[f"step_{step}"] or 0.0 for step in steps)
+            totals.extend(total or 0.0 for total in sums)
             vector = stored.where(F.col("step") == steps[-1])
 
         weight = F.lit(_step_weights(totals, iterations, damping))[F.col("step")]

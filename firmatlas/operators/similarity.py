@@ -11,8 +11,7 @@ from firmatlas.functions.evaluation import once
 from firmatlas.operators import kernels
 from firmatlas.operators.joins import attach, stack
 from firmatlas.session import parallelism
-from firmatlas.sources.folders import scratch_folder
-from firmatlas.sources.tables import save, save_measured
+from firmatlas.sources.workspace import Workspace, save, workspace
 
 MIN_SIMILARITY = 0.8
 BUCKET_SIZE = 100
@@ -39,20 +38,18 @@ def similar_pairs(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame
     many tasks. No bucket is dropped or cut.
     """
     spark = texts.sparkSession
-    with scratch_folder(spark, "similar") as work:
+    with workspace(spark, "similar") as work:
         hashing = partial(kernels.minhash_buckets, bands=_BANDS, hashes_per_band=_HASHES_PER_BAND)
         spread = texts.repartition(parallelism(spark), "text")
-        members = save(spread.mapInArrow(hashing, "text string, bucket bigint"), f"{work}/hashed")
+        members = work.save(spread.mapInArrow(hashing, "text string, bucket bigint"))
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members, found = save_measured(
-            attach(members, sizes, "bucket", "inner"), f"{work}/shared", largest=F.max("size")
-        )
-        if (found["largest"] or 0) > bucket_size:
+        too_large = F.count_if(F.col("size") > bucket_size)
+        members, any_crowded = work.save_measured(attach(members, sizes, "bucket", "inner"), too_large)
+        if any_crowded:
             members = _split_crowded(members, bucket_size, work)
 
-        pairs = _bucket_mates(members, bucket_size).distinct().withColumns(
-            {"set_a": trigrams("a"), "set_b": trigrams("b")}
-        )
+        pairs = _bucket_mates(members, bucket_size).distinct()
+        pairs = pairs.withColumns({"set_a": trigrams("a"), "set_b": trigrams("b")})
         pairs = pairs.withColumn("common", once(F.size(F.array_intersect("set_a", "set_b"))))
         pairs = pairs.selectExpr("a", "b", "common / (size(set_a) + size(set_b) - common) AS similarity")
         return save(pairs.where(F.col("similarity") >= MIN_SIMILARITY))
@@ -71,7 +68,7 @@ def _rarest_trigrams(texts: DataFrame) -> DataFrame:
     return ordered.withColumn("rare", F.slice(padded, 1, F.col("slack") + _MAX_SPLITS))
 
 
-def _split_crowded(members: DataFrame, bucket_size: int, work: str) -> DataFrame:
+def _split_crowded(members: DataFrame, bucket_size: int, work: Workspace) -> DataFrame:
     """Split crowded buckets by the first, then the second, ... trigram that two texts have in common.
 
     In order of rarity, the n-th common trigram of a matching pair is among the first
@@ -79,7 +76,7 @@ def _split_crowded(members: DataFrame, bucket_size: int, work: str) -> DataFrame
     """
     is_crowded = F.col("size") > bucket_size
     finished, crowded = [members.where(~is_crowded)], members.where(is_crowded)
-    rarest = save(_rarest_trigrams(crowded.select("text").distinct()), f"{work}/rarest")
+    rarest = work.save(_rarest_trigrams(crowded.select("text").distinct()))
     crowded = crowded.withColumn("passed", F.lit(0))
     for split in range(1, _MAX_SPLITS + 1):
         choices = attach(crowded, rarest, "text").selectExpr(
@@ -93,20 +90,17 @@ def _split_crowded(members: DataFrame, bucket_size: int, work: str) -> DataFrame
             "text", "parent", "parent_size", "passed", "xxhash64(parent, element_at(rare, passed)) AS bucket"
         )
         sizes = children.groupBy("parent", "parent_size", "bucket").agg(F.count("*").alias("size"))
-        sizes = save(sizes.where("size > 1"), f"{work}/sizes-{split}")
+        sizes = work.save(sizes.where("size > 1"))
         costs = sizes.groupBy("parent", "parent_size").agg(F.sum(F.pow("size", 2)).alias("comparisons"))
         kept_whole = costs.where("comparisons >= pow(parent_size, 2)").select("parent")
 
         finished.append(attach(crowded, kept_whole, {"bucket": "parent"}, "semi"))
-        children = attach(
-            children, attach(sizes, kept_whole, "parent", "anti").select("bucket", "size"), "bucket", "inner"
-        )
-        children, found = save_measured(
-            children.drop("parent", "parent_size"), f"{work}/split-{split}", largest=F.max("size")
-        )
+        child_sizes = attach(sizes, kept_whole, "parent", "anti").select("bucket", "size")
+        children = attach(children.drop("parent", "parent_size"), child_sizes, "bucket", "inner")
+        children, any_crowded = work.save_measured(children, F.count_if(is_crowded))
         finished.append(children.where(~is_crowded))
         crowded = children.where(is_crowded)
-        if (found["largest"] or 0) <= bucket_size:
+        if not any_crowded:
             break
     return stack([*finished, crowded])
 

@@ -6,7 +6,6 @@ replaced as a whole by a retry, and a late shard joins its month without touchin
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -23,9 +22,8 @@ from firmatlas.session import concurrently
 from firmatlas.sources import folders, tasks
 from firmatlas.sources.load_log import LoadLog, not_yet_loaded
 from firmatlas.sources.site import ARCHIVE_KEY, Opener, land_archives, with_dataset
-from firmatlas.sources.tables import empty_partition, read_table, save_measured, write_partitions
-
-logger = logging.getLogger(__name__)
+from firmatlas.sources.tables import empty_partition, read_table, write_partitions
+from firmatlas.sources.workspace import save_measured
 
 
 def store_records(records: DataFrame, dataset: Dataset, warehouse: str) -> None:
@@ -59,6 +57,9 @@ def load_archives(
     its rows becomes visible. An invalid archive stores nothing and holds up no other. The entry
     ``loaded`` is written last: a run that stops earlier is simply repeated. With ``land``, the
     archives are first copied to a landing folder that lasts as long as the run.
+
+    If a table cannot be written, the others are finished and logged before the error is raised,
+    since that fault lies with the storage and running again can cure it.
     """
     spark = offers.sparkSession
     log = LoadLog(spark, warehouse)
@@ -67,34 +68,20 @@ def load_archives(
 
     with folders.scratch_folder(spark, "load") as work:
         if land:
-            offers = land_archives(offers, f"{work}/landing", f"{work}/landed", opener)
+            offers = land_archives(offers, f"{work}/landing", work, opener)
         records = inspect_records(offers, datasets).drop("record_number")
         records.write.partitionBy("dataset").parquet(f"{work}/records")
         staged = read_table(spark, f"{work}/records", records.schema)
 
         has_rows = F.expr("verdict = 'valid' AND records > 0")
-        checked, found = save_measured(
-            verdicts(staged), None, filled=F.collect_set(F.when(has_rows, F.col("dataset")))
-        )
+        checked, filled = save_measured(verdicts(staged), F.collect_set(F.when(has_rows, F.col("dataset"))))
         _drop_leftovers(checked.where(~has_rows), warehouse, datasets)
         rejected = checked.where("verdict != 'valid'").select("archive_id")
         accepted = attach(staged.where(F.col("fields").isNotNull()), rejected, "archive_id", "anti")
+        failures = _store_tables(accepted, [dataset for dataset in datasets if dataset.name in filled], warehouse)
 
-        def store(dataset: Dataset) -> str | None:
-            try:
-                store_records(accepted.where(F.col("dataset") == dataset.name), dataset, warehouse)
-            except (Py4JJavaError, PySparkException) as failure:
-                logger.exception("could not write the table %s", dataset.name)
-                return f"the table could not be written: {str(failure).strip().splitlines()[0]}"
-            return None
-
-        filled = [dataset for dataset in datasets if dataset.name in found["filled"]]
-        error = F.col("error")
-        for dataset, failure in zip(filled, concurrently(spark, store, filled)):
-            if failure:
-                error = F.coalesce(error, F.when(F.col("dataset") == dataset.name, failure))
-
-    outcomes = checked.withColumn("error", error).selectExpr(
+    unwritten = F.when(F.col("dataset").isin(list(failures)), "the table could not be written")
+    outcomes = checked.withColumn("error", F.coalesce("error", unwritten)).selectExpr(
         *ARCHIVE_KEY,
         "dataset",
         "if(error IS NULL, 'loaded', 'failed') AS status",
@@ -103,9 +90,25 @@ def load_archives(
         "error",
     )
     log.append(outcomes, F.col("status"))
+    if failures:
+        raise ExceptionGroup(f"could not write {', '.join(failures)} in {warehouse}", list(failures.values()))
     return outcomes
 
 
+def _store_tables(records: DataFrame, datasets: Sequence[Dataset], warehouse: str) -> dict[str, Exception]:
+    """Write the tables side by side, and return the errors of those that failed."""
+
+    def store(dataset: Dataset) -> Exception | None:
+        try:
+            store_records(records.where(F.col("dataset") == dataset.name), dataset, warehouse)
+        except (Py4JJavaError, PySparkException) as failure:
+            return failure
+        return None
+
+    outcomes = concurrently(records.sparkSession, store, datasets)
+    return {dataset.name: failure for dataset, failure in zip(datasets, outcomes) if failure}
+
+
 def _drop_leftovers(archives: DataFrame, warehouse: str, datasets: Sequence[Dataset]) -> None:
     """Empty what a stopped run stored for ``archives``, which now have no rows to replace it with."""
     spark = archives.sparkSession

@@ -25,7 +25,8 @@ from firmatlas.sources.site import (
     web_offers,
     with_dataset,
 )
-from firmatlas.sources.tables import save, stamp_period
+from firmatlas.sources.tables import stamp_period
+from firmatlas.sources.workspace import save
 
 _REPORT = (*ARCHIVE_KEY, "dataset", "status", "row_count", "error")
 

@@ -18,7 +18,7 @@ from firmatlas.plans.lookup.enrichment import ANY_MONTH, LOOKUP_DATASETS, RESULT
 from firmatlas.sources.feeds import LOOKUP_REQUESTS
 from firmatlas.sources.folders import new_folder
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.tables import save
+from firmatlas.sources.workspace import save
 
 Parameter = int | str | None
 Request = tuple[Parameter, Parameter, str | None]

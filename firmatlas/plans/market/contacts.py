@@ -15,7 +15,7 @@ from firmatlas.functions.text import address_key, email_key, phone_number, words
 from firmatlas.operators.joins import attach, stack
 from firmatlas.sources.folders import new_folder
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.tables import save
+from firmatlas.sources.workspace import save
 
 EXAMPLE_PHRASES = ("café", "Panificação Ltda", "mercado vrandoxi", "S/A")
 

@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import defaults
@@ -16,9 +16,9 @@ from firmatlas.functions.labels import REGIMES, in_regime, is_active, is_headqua
 from firmatlas.functions.periods import following, period_of
 from firmatlas.operators.joins import attach, stack
 from firmatlas.plans.models.reporting import report_quality
-from firmatlas.sources import folders
+from firmatlas.sources.folders import new_folder
 from firmatlas.sources.registry import Registry, snapshots
-from firmatlas.sources.tables import save_measured
+from firmatlas.sources.workspace import save_measured, workspace
 
 FEATURES = (
     "log_age", "headquarters", "has_email", "has_phone", "has_trade_name", "division", "uf",
@@ -26,6 +26,9 @@ FEATURES = (
 )
 # Hashing fixes the model's size, whatever codes the data may hold.
 _HASHED_FEATURES = 4096
+# Each coefficient is expected within about ±0.3 before any data is seen, which keeps rare codes from
+# being learned by heart. The pull fades as examples grow.
+_PRIOR_PRECISION = 10
 
 
 def _features(registry: Registry) -> DataFrame:
@@ -68,6 +71,19 @@ def _with_outcome(rows: DataFrame, registry: Registry, periods: list[int]) -> Da
     return attach(rows, outcomes, {"cnpj": "cnpj", "next_period": "period"})
 
 
+def _risks(examples: DataFrame, current: DataFrame, seen: Row, model_path: str) -> DataFrame:
+    """Add ``risk`` to ``current``; with only one outcome to learn from, it is the smoothed base rate."""
+    if not 0 < seen.lapses < seen.known:
+        return current.withColumn("risk", F.lit((seen.lapses + 1) / (seen.known + 2)))
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    training = hasher.transform(examples).selectExpr("features", "double(lapsed) AS label")
+    learner = LogisticRegression(regParam=_PRIOR_PRECISION / seen.known, standardization=False, maxIter=30, tol=1e-4)
+    learner.fit(training).write().overwrite().save(model_path)
+    # The saved copy leaves out the training summary, which cannot be sent to executors.
+    scored = LogisticRegressionModel.load(model_path).transform(hasher.transform(current))
+    return scored.withColumn("risk", vector_to_array("probability")[1])
+
+
 def closure_risk_model(
     spark: SparkSession,
     source: str,
@@ -78,44 +94,26 @@ def closure_risk_model(
     """Each active establishment's ``risk`` of lapsing by the next snapshot, and whether it ``lapsed``.
 
     A logistic regression learns from the lapses seen up to the given month; nothing later
-    reaches it. The next snapshot is held out, and the area under the ROC curve on it goes to
-    ``<output>/quality``. Without both outcomes to learn from, every risk is the smoothed base rate.
+    reaches it. The next snapshot is held out. The model goes to ``<output>/model``, and its area
+    under the ROC curve on the held-out month to ``<output>/quality``.
     """
     registry = Registry(spark, source)
-    output = output or folders.new_folder(spark, "closure-risk")
+    output = output or new_folder(spark, "output")
     now = period_of(year, month)
     periods = snapshots(registry.table(ESTABLISHMENTS))
     past = [period for period in periods if period <= now]
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    counts = {"known": F.count("lapsed"), "lapses": F.count_if("lapsed")}
+    ahead = [period for period in periods if period > now][:1]
+    outcomes = F.struct(F.count("lapsed").alias("known"), F.count_if("lapsed").alias("lapses"))
 
-    with folders.scratch_folder(spark, "examples") as work:
-        examples = _with_outcome(_features(registry.until(now)), registry, past).select(
-            "cnpj", "period", "lapsed", *FEATURES
-        )
-        examples, seen = save_measured(examples, work, **counts)
-        current = examples.where(F.col("period") == now).drop("lapsed")
-        if 0 < seen["lapses"] < seen["known"]:
-            training = hasher.transform(examples.where("lapsed IS NOT NULL")).selectExpr(
-                "features", "double(lapsed) AS label"
-            )
-            LogisticRegression(
-                regParam=0.01, maxIter=30, tol=1e-4
-            ).fit(training).write().overwrite().save(f"{output}/model")
-            # The saved copy leaves out the training summary, which cannot be sent to executors.
-            model = LogisticRegressionModel.load(f"{output}/model")
-            scored = model.transform(hasher.transform(current)).withColumn("risk", vector_to_array("probability")[1])
-        else:
-            scored = current.withColumn("risk", F.lit((seen["lapses"] + 1) / (seen["known"] + 2)))
-        held_out = [now, *(period for period in periods if period > now)][:2]
-        risks = _with_outcome(
-            scored.select("cnpj", "period", "risk"), registry, held_out
-        ).select("cnpj", "risk", "lapsed")
-        risks, tested = save_measured(risks, None, **counts)
+    with workspace(spark, "examples") as work:
+        rows, seen = work.save_measured(_with_outcome(_features(registry.until(now)), registry, past), outcomes)
+        scored = _risks(rows.where("lapsed IS NOT NULL"), rows.where(F.col("period") == now), seen, f"{output}/model")
+        judged = _with_outcome(scored.select("cnpj", "period", "risk"), registry, [now, *ahead])
+        risks, tested = save_measured(judged.select("cnpj", "risk", "lapsed"), outcomes)
 
     area = None
-    if 0 < tested["lapses"] < tested["known"]:
+    if 0 < tested.lapses < tested.known:
         labelled = risks.where("lapsed IS NOT NULL").selectExpr("risk", "double(lapsed) AS label")
         area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
-    report_quality(spark, output, area_under_roc=area, held_out=tested["known"], held_out_lapses=tested["lapses"])
+    report_quality(spark, output, area_under_roc=area, held_out=tested.known, held_out_lapses=tested.lapses)
     return risks

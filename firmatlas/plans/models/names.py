@@ -1,24 +1,17 @@
-"""Matching names: legal names that look alike, and the spellings of one person."""
+"""Legal names that look alike."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import defaults
-from firmatlas.catalog import COMPANIES, PARTNERS
-from firmatlas.functions.labels import FOREIGN_PARTNER, PERSONAL_PARTNER
-from firmatlas.functions.text import fold, words
-from firmatlas.operators.components import connected_components
-from firmatlas.operators.joins import attach, stack
+from firmatlas.catalog import COMPANIES
+from firmatlas.functions.text import fold
+from firmatlas.operators.joins import attach
 from firmatlas.operators.similarity import similar_pairs
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.tables import save
-
-# Connecting words of Portuguese names, which come and go between spellings.
-PARTICLES = ("DE", "DA", "DO", "DAS", "DOS")
-# In shorter names, one letter often is the whole difference between two people.
-_MIN_LETTERS_FOR_TYPO = 8
+from firmatlas.sources.workspace import save
 
 
 def similar_company_names(
@@ -28,109 +21,10 @@ def similar_company_names(
 
     Similarities and counts are exact; a pair close to the threshold is very rarely missed.
     """
-    rows = Registry(spark, source).at(year, month).keyed(COMPANIES).select(
-        fold("razao_social").alias("text"), "cnpj_basico"
-    )
-    names = save(
-        rows.groupBy("text").agg(F.count_distinct("cnpj_basico").alias("companies"))
-    ).where("length(text) >= 3")
+    companies = Registry(spark, source).at(year, month).keyed(COMPANIES)
+    bearers = companies.groupBy(fold("razao_social").alias("text")).agg(F.count_distinct("cnpj_basico").alias("count"))
+    names = save(bearers).where("length(text) >= 3")
     pairs = similar_pairs(names.select("text"))
     for side in ("a", "b"):
-        pairs = attach(pairs, names.withColumnRenamed("companies", f"companies_{side}"), {side: "text"})
+        pairs = attach(pairs, names.withColumnRenamed("count", f"companies_{side}"), {side: "text"})
     return pairs.withColumnsRenamed({"a": "name_a", "b": "name_b"})
-
-
-def _with_typos(text: Column) -> Column:
-    """A text and all that dropping one letter makes of it; two texts a typo apart share an item."""
-    dropped = F.transform(
-        F.sequence(F.lit(1), F.length(text)), lambda position: F.overlay(text, F.lit(""), position, 1)
-    )
-    return F.when(F.length(text) >= _MIN_LETTERS_FOR_TYPO, F.array_append(dropped, text)).otherwise(F.array(text))
-
-
-def _spelling_links(spellings: DataFrame) -> DataFrame:
-    """Edges from spellings to the match keys that they share with another under the same number.
-
-    A spelling has keys of its own (itself, give or take a typo) and those of its short forms
-    (first and last name; trailing words left off). A key counts only if it is someone's own, so
-    two full names are not joined merely because they shorten alike.
-    """
-    contested = spellings.groupBy("number").count().where("count > 1").select("number")
-    spellings = attach(spellings, contested, "number", "semi").withColumn("words", F.split("name", " "))
-    first_and_last = F.expr("concat_ws(' ', words[0], element_at(words, -1))")
-    openings = F.expr(
-        "slice(transform(words, (word, i) -> array_join(slice(words, 1, i + 1), ' ')), 2, greatest(size(words) - 2, 0))"
-    )
-    keys = stack(
-        spellings.select("spelling", "number", F.explode(forms).alias("form"), F.lit(own).alias("own"))
-        for forms, own in ((_with_typos(F.col("name")), True), (F.concat(_with_typos(first_and_last), openings), False))
-    ).selectExpr("spelling", "md5(concat(number, '|', form)) AS key", "own")
-    shared = keys.groupBy("key").agg(
-        F.expr("bool_or(own) AND min(spelling) != max(spelling) AS shared")
-    ).where("shared")
-    return attach(keys, shared.select("key"), "key", "semi").selectExpr("key AS a", "spelling AS b")
-
-
-def partner_identity_resolution(spark: SparkSession, source: str) -> DataFrame:
-    """One ``person_id`` for all the ways in which a person appears as a partner, in any month.
-
-    Returns each distinct company, name and number as delivered, with the person's usual name.
-
-    * Under one masked number, spellings are one person if they differ by case, accents,
-      particles, a typo, dropped middle names or trailing words. Other names under that number are
-      other people, and so are namesakes under another number.
-    * A row that lacks the number or the name joins the one person of its company who fits the rest.
-      Failing that it stands for a person of that company alone; with neither, it has no identifier.
-    * Foreigners have no number, and are told apart by name and country.
-
-    The identifier derives from the person's earliest spelling, so later months do not change it
-    unless they show two persons to be one. Names are matched through shared keys, never pairwise.
-    """
-    delivered = ("cnpj_basico", "identificador_socio", "nome_do_socio", "cpf_cnpj_do_socio", "pais")
-    rows = Registry(spark, source).keyed(PARTNERS).where(
-        F.col("identificador_socio").isin(PERSONAL_PARTNER, FOREIGN_PARTNER)
-    )
-    significant = F.filter(words("nome_do_socio"), lambda word: word.rlike("^[A-Z]{2,}$") & ~word.isin(*PARTICLES))
-    is_foreign = F.col("identificador_socio") == FOREIGN_PARTNER
-    mentions = rows.groupBy(*delivered).agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"))
-    mentions = mentions.withColumns(
-        {
-            "name": F.coalesce(F.nullif(F.array_join(significant, " "), F.lit("")), fold("nome_do_socio")),
-            "number": F.when(~is_foreign, F.nullif(F.regexp_replace("cpf_cnpj_do_socio", "[^0-9]", ""), F.lit(""))),
-            "origin": F.when(is_foreign, F.concat(F.lit("country "), "pais")),
-        }
-    )
-    mentions = save(mentions.withColumn("spelling", F.expr("concat(coalesce(number, origin), '|', name)")))
-
-    complete = mentions.where("spelling IS NOT NULL")
-    spellings = complete.select("spelling", "number", "name").distinct().where("number IS NOT NULL")
-    complete = attach(complete, connected_components(_spelling_links(spellings)), {"spelling": "node"})
-    complete = complete.withColumn("root", F.coalesce("root", "spelling"))
-    variants = complete.groupBy("root", fold("nome_do_socio").alias("written")).agg(
-        F.count("*").alias("uses"), F.min(F.struct("first_period", "spelling")).alias("earliest")
-    )
-    persons = variants.groupBy("root").agg(
-        F.expr("left(sha2(min(earliest).spelling, 256), 24) AS person_id"),
-        F.expr("min(struct(-uses, written)).written AS person_name"),
-    )
-    complete = attach(complete, persons, "root").withColumn("matched_by", F.lit("identity"))
-
-    # Within its company, a name or a number alone is evidence enough if it fits one person only.
-    clues = complete.selectExpr(
-        "cnpj_basico", "explode(array(name, concat('#', number))) AS clue", "person_id", "person_name"
-    )
-    fitting = clues.groupBy("cnpj_basico", "clue").agg(
-        F.min("person_id").alias("person_id"),
-        F.max("person_id").alias("rival"),
-        F.min("person_name").alias("person_name"),
-    )
-    partial = mentions.where("spelling IS NULL").withColumn("clue", F.expr("coalesce(name, concat('#', number))"))
-    partial = attach(partial, fitting.where("person_id = rival"), ["cnpj_basico", "clue"]).withColumns(
-        {
-            "matched_by": F.expr("if(person_id IS NULL, 'nothing', 'company')"),
-            "person_id": F.expr("coalesce(person_id, left(sha2(concat('company ', cnpj_basico, '|', clue), 256), 24))"),
-            "person_name": F.coalesce("person_name", fold("nome_do_socio")),
-        }
-    )
-    columns = ("person_id", "person_name", *delivered, "first_period", "last_period", "matched_by")
-    return complete.select(*columns).unionByName(partial.select(*columns))

@@ -15,7 +15,7 @@ from firmatlas.operators.joins import attach, stack
 from firmatlas.plans.ownership.network import circle_members
 from firmatlas.plans.partners.ties import PERSON, personal_shares
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.tables import save
+from firmatlas.sources.workspace import save
 
 # The most points that each sign can add; together they make 100.
 POINTS = {

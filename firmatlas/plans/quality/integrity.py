@@ -26,7 +26,8 @@ from firmatlas.functions.labels import is_headquarters
 from firmatlas.functions.periods import period_of
 from firmatlas.operators.joins import attach, stack
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.tables import publish, save
+from firmatlas.sources.tables import publish
+from firmatlas.sources.workspace import save
 
 # Referring table, its column, and the table whose key the column should hold.
 FOREIGN_KEYS = (

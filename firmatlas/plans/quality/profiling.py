@@ -79,19 +79,23 @@ def discarded_values_report(spark: SparkSession, source: str) -> DataFrame:
     registry = Registry(spark, source)
 
     def discarded(dataset: Dataset) -> DataFrame:
-        lost = [
-            f"CASE WHEN {name} != '' AND {typed_sql(name, kind, dataset.null_words)} IS NULL THEN {name} END"
+        null_words = ", ".join(map(sql_text, dataset.null_words))
+        losses = {
+            name: f"{name} IN ({null_words})"
+            if kind == "string"
+            else f"({name} != '' AND {typed_sql(name, kind)} IS NULL)"
             for name, kind in dataset.fields.items()
-        ]
+        }
         # Most rows lose nothing, and are passed over before they are taken apart.
-        rows = registry.raw(dataset).where(f"coalesce({', '.join(lost)}) IS NOT NULL")
+        rows = registry.raw(dataset).where(" OR ".join(losses.values()))
+        counts = _value_counts(rows, dataset, (f"CASE WHEN {lost} THEN {name} END" for name, lost in losses.items()))
         dates = [name for name, kind in dataset.fields.items() if kind == "date"]
         reason = (
-            F.when(F.expr(f"value IN ({', '.join(map(sql_text, dataset.null_words))})"), "null_word")
+            F.when(F.expr(f"value IN ({null_words})"), "null_word")
             .when(F.col("column_name").isin(dates), "bad_date")
             .otherwise("bad_amount")
         )
-        return _value_counts(rows, dataset, lost).where("value IS NOT NULL").withColumn("reason", reason)
+        return counts.where("value IS NOT NULL").withColumn("reason", reason)
 
     values = stack(map(discarded, LARGE_DATASETS)).withColumnRenamed("value", "raw_value")
     return values.groupBy("dataset", "column_name", "raw_value", "reason").agg(

@@ -13,7 +13,8 @@ from firmatlas.plans.storage.snapshots import is_stored_by_archive
 from firmatlas.session import concurrently
 from firmatlas.sources import folders
 from firmatlas.sources.registry import Registry, snapshot_filter
-from firmatlas.sources.tables import MAX_ROWS_PER_FILE, read_table, save, write_partitions
+from firmatlas.sources.tables import MAX_ROWS_PER_FILE, read_table, write_partitions
+from firmatlas.sources.workspace import save
 
 
 def _contents(rows: DataFrame) -> list[Column]:

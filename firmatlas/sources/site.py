@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firmatlas.catalog import DATASETS, Dataset
 from firmatlas.sources import folders, tasks
 from firmatlas.sources.records import list_monthly_files, schema_after, spread_files
-from firmatlas.sources.tables import save
+from firmatlas.sources.workspace import save
 
 ARCHIVE_KEY = ("year", "month", "archive_name")
 
@@ -104,13 +104,13 @@ def probe_months(
 
 
 def land_archives(
-    offers: DataFrame, landing: str, report: str | None = None, opener: Opener = tasks.open_url
+    offers: DataFrame, landing: str, report_in: str | None = None, opener: Opener = tasks.open_url
 ) -> DataFrame:
     """Have the executors copy ``offers`` to ``<landing>/<yyyy>-<MM>/<name>.zip``.
 
     A file appears under its name only when complete, so failures and task retries leave no
     partial archive. Returns offers for the landed files, with ``size_bytes`` and ``sha256``,
-    stored at ``report``. One failure affects no other archive.
+    stored within ``report_in``. One failure affects no other archive.
     """
     spark = offers.sparkSession
     landing = folders.qualified(spark, landing)
@@ -124,4 +124,4 @@ def land_archives(
     schema = schema_after(offers, "source string, size_bytes bigint, sha256 string, error string")
     with folders.scratch_folder(spark, "_incoming", landing) as incoming:
         copy = partial(tasks.land, incoming=incoming, opener=opener)
-        return save(spread_files(work).mapInArrow(copy, schema), report)
+        return save(spread_files(work).mapInArrow(copy, schema), report_in)

@@ -1,10 +1,10 @@
-"""Stored Parquet tables: monthly snapshots, merged tables and intermediate results."""
+"""Stored Parquet tables: monthly snapshots, whole results and merged tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,25 +30,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
-def save(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Cut the lineage: write ``rows`` to a new path, by default in the shared folder, and read them back.
-
-    The stored table survives the loss of any executor, and the planner knows its true size when
-    it chooses how to join it.
-    """
-    spark = rows.sparkSession
-    path = path or folders.new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def save_measured(rows: DataFrame, path: str | None, **measures: Column) -> tuple[DataFrame, dict]:
-    """``save``, with aggregates over the rows taken during the same pass."""
-    observation = Observation()
-    stored = save(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), path)
-    return stored, observation.get
-
-
 def publish(rows: DataFrame, output: str | None, name: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole table ``<output>/<name>``, and return it as stored.
 

@@ -172,7 +172,8 @@ def test_a_table_that_cannot_be_written_fails_only_its_own_archives(spark, tmp_p
     )
     (tmp_path / "warehouse").mkdir()
     (tmp_path / "warehouse" / "paises").write_text("a file where the table's folder should be")
-    datasets.ingest_datasets(SOURCE_ARCHIVES.read(spark, source), CODE_LISTS, str(tmp_path / "warehouse"))
+    with pytest.raises(ExceptionGroup, match="could not write paises"):
+        datasets.ingest_datasets(SOURCE_ARCHIVES.read(spark, source), CODE_LISTS, str(tmp_path / "warehouse"))
     outcomes = LoadLog(spark, str(tmp_path / "warehouse")).read().where("event != 'started'")
     assert_same_rows(
         outcomes.select("archive_name", "event", "row_count"), [("Cnaes", "loaded", 1), ("Paises", "failed", None)]

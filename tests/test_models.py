@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from firmatlas.plans.models.activities import activity_from_name, municipality_clusters
 from firmatlas.plans.models.closure_risk import closure_risk_model
-from firmatlas.plans.models.names import partner_identity_resolution, similar_company_names
+from firmatlas.plans.models.clusters import municipality_clusters
+from firmatlas.plans.models.divisions import activity_from_name
+from firmatlas.plans.models.identities import partner_identity_resolution
+from firmatlas.plans.models.names import similar_company_names
 from firmatlas.plans.models.shell_companies import POINTS, shell_company_scores
 from tests.building import read_rows, write_tables
 from tests.comparing import assert_same_rows, query, rows_of
@@ -147,22 +149,21 @@ def test_municipality_clusters_are_tight_and_settled(spark, request, tables):
     assert (own**2).sum() <= 1.15 * best_of_ten(points, clusters) + 1e-12
 
 
-@pytest.mark.parametrize(("kinds", "places"), [(0, 0), (1, 1), (2, 12)])
+@pytest.mark.parametrize(("kinds", "places"), [(0, 0), (1, 1), (4, 12)])
 def test_municipality_clusters_with_fewer_mixes_than_clusters(spark, tmp_path, kinds, places):
     rows = [
         {
             "cnpj_basico": f"{n}",
             "situacao_cadastral": "02",
             "municipio": f"{place}",
-            "cnae_fiscal_principal": f"{place % kinds}",
+            "cnae_fiscal_principal": "47" if n <= place % kinds else "56",
         }
         for place in range(places)
         for n in range(5)
     ]
     found = municipality_clusters(spark, write_tables(tmp_path, estabelecimentos=rows)).collect()
-    assert len(found) == places and len({row.cluster for row in found}) == kinds and all(
-        row.distance == 0 for row in found
-    )
+    assert len(found) == places and len({row.cluster for row in found}) == kinds
+    assert all(row.distance < 1e-12 for row in found)
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
