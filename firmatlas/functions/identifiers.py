@@ -1,7 +1,9 @@
-"""Establishment numbers and activity codes."""
+"""Establishment numbers, activity codes and fingerprints of rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,9 @@ def activity_codes() -> Column:
     secondary = F.regexp_extract_all("cnae_fiscal_secundario", F.lit("[^, ](?:[^,]*[^, ])?"), 0)
     main = F.array_compact(F.array("cnae_fiscal_principal"))
     return F.concat(main, F.coalesce(secondary, F.array()))
+
+
+def fingerprint(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of a row. A hash passes over nulls, so their positions are hashed too."""
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"xxhash64({values})")

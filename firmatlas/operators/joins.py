@@ -27,8 +27,13 @@ def attach(
         on = {key: key for key in ([on] if isinstance(on, str) else on)}
     renamed = {key: f"_matched_{key}" for key in on.values()}
     keyed = details.where(" AND ".join(f"`{key}` IS NOT NULL" for key in renamed)).withColumnsRenamed(renamed)
-    condition = " AND ".join(f"`{left}` <=> `{renamed[right]}`" for left, right in on.items())
-    return rows.join(keyed, F.expr(condition), how).drop(*renamed.values())
+    if how in ("semi", "anti"):
+        # What follows a filter is often a join on the same keys. Comparing them in another form
+        # keeps that join from inheriting this one's partitioning, which would leave both unsplit.
+        condition = F.struct(*on) == F.struct(*(renamed[key] for key in on.values()))
+    else:
+        condition = F.expr(" AND ".join(f"`{left}` <=> `{renamed[right]}`" for left, right in on.items()))
+    return rows.join(keyed, condition, how).drop(*renamed.values())
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -21,13 +21,13 @@ from firmatlas.catalog import (
     TAX_REGIMES,
     Dataset,
 )
-from firmatlas.functions.identifiers import check_digits, cnpj
+from firmatlas.functions.evaluation import once
+from firmatlas.functions.identifiers import check_digits, cnpj, fingerprint
 from firmatlas.functions.labels import is_headquarters
 from firmatlas.functions.periods import period_of
 from firmatlas.operators.joins import attach, stack
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.tables import publish
-from firmatlas.sources.workspace import save
 
 # Referring table, its column, and the table whose key the column should hold.
 FOREIGN_KEYS = (
@@ -45,20 +45,25 @@ FOREIGN_KEYS = (
 
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Keys that repeat within a snapshot. One version means plain copies, more mean a conflict."""
-    registry = Registry(spark, source)
-
-    def repeats(dataset: Dataset) -> DataFrame:
-        key = cnpj() if dataset is ESTABLISHMENTS else F.col(dataset.key)
-        rows = registry.keyed(dataset).withColumn("key_value", key)
-        month_key = ("year", "month", "key_value")
-        # Repeats are rare: finding them by key alone spares the other columns a shuffle.
-        repeated = rows.groupBy(*month_key).count().where("count > 1").select(*month_key)
-        versions = attach(rows, repeated, month_key, "semi").groupBy(*month_key, *dataset.fields).count()
-        counted = versions.groupBy(*month_key).agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
-        return counted.select(F.lit(dataset.name).alias("dataset"), "*")
+    """Keys that repeat within a snapshot. One version means plain copies, more mean a conflict.
 
-    return stack(map(repeats, (ESTABLISHMENTS, COMPANIES, TAX_REGIMES, *CODE_LISTS)))
+    Versions are told apart by a fingerprint of the row, so that only keys are shuffled.
+    """
+    registry = Registry(spark, source)
+    rows = stack(
+        registry.keyed(dataset).select(
+            F.lit(dataset.name).alias("dataset"),
+            "year",
+            "month",
+            (cnpj() if dataset is ESTABLISHMENTS else F.col(dataset.key)).alias("key_value"),
+            fingerprint(dataset.fields).alias("version"),
+        )
+        for dataset in (ESTABLISHMENTS, COMPANIES, TAX_REGIMES, *CODE_LISTS)
+    )
+    keys = rows.groupBy("dataset", "year", "month", "key_value").agg(
+        F.count("*").alias("row_count"), F.count_distinct("version").alias("versions")
+    )
+    return keys.where("row_count > 1")
 
 
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
@@ -91,22 +96,24 @@ def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     return orphans.select("dataset", "column_name", "year", "month", "orphan_value", "row_count")
 
 
+def _with_verdict(rows: DataFrame) -> DataFrame:
+    verdict = """CASE WHEN expected_digits IS NULL THEN 'malformed'
+                      WHEN endswith(cnpj, expected_digits) THEN 'valid'
+                      ELSE 'wrong_digits' END AS verdict"""
+    return rows.withColumn("expected_digits", once(check_digits("cnpj"))).selectExpr("*", verdict)
+
+
 def validate_establishment_numbers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Judge every establishment number by form and check digits, and set the failing rows aside.
 
     The rows of numbers that are ``malformed`` or have ``wrong_digits`` are written to
     ``<output>/quarantine``, whole and with their verdict. Nothing is padded or repaired.
     """
-    rows = Registry(spark, source).table(ESTABLISHMENTS).withColumn("cnpj", cnpj())
-    numbers = rows.groupBy("cnpj").agg(F.count("*").alias("row_count"))
-    verdict = """CASE WHEN expected_digits IS NULL THEN 'malformed'
-                      WHEN endswith(cnpj, expected_digits) THEN 'valid'
-                      ELSE 'wrong_digits' END AS verdict"""
-    numbers = numbers.withColumn("expected_digits", check_digits("cnpj"))
-    numbers = save(numbers.selectExpr("cnpj", verdict, "expected_digits", "row_count"))
-    failing = attach(rows, numbers.where("verdict != 'valid'").select("cnpj", "verdict"), "cnpj", "inner")
+    rows = Registry(spark, source).table(ESTABLISHMENTS).withColumn("cnpj", once(cnpj()))
+    failing = _with_verdict(rows).where("verdict != 'valid'")
     publish(failing.hint("rebalance", "year", "month"), output, "quarantine", ["year", "month"])
-    return numbers
+    numbers = rows.groupBy("cnpj").agg(F.count("*").alias("row_count"))
+    return _with_verdict(numbers).select("cnpj", "verdict", "expected_digits", "row_count")
 
 
 def headquarters_consistency(

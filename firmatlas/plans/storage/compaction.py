@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import ESTABLISHMENTS, PERIOD_COLUMNS, dataset_named
+from firmatlas.functions.identifiers import fingerprint
 from firmatlas.operators.joins import attach
 from firmatlas.plans.storage.snapshots import is_stored_by_archive
 from firmatlas.session import concurrently
@@ -19,9 +20,7 @@ from firmatlas.sources.workspace import save
 
 def _contents(rows: DataFrame) -> list[Column]:
     """Aggregates that change if a row is lost, doubled or altered, whatever the order."""
-    # A hash passes over nulls, so their positions are hashed too.
-    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
-    return [F.count("*").alias("rows"), F.expr(f"sum(CAST(xxhash64({values}) AS decimal(20, 0))) AS checksum")]
+    return [F.count("*").alias("rows"), F.sum(fingerprint(rows.columns).cast("decimal(20, 0)")).alias("checksum")]
 
 
 def _with_files(spark: SparkSession, table: str, schema: str) -> DataFrame:

@@ -132,9 +132,12 @@ def test_attach_means_the_same_as_a_plain_join(spark, how):
         assert_same_rows(crowded, rows.join(details, ["k", "n"], how))
 
 
-def test_attach_splits_a_hot_key_even_against_an_aggregate(spark, settings):
+@pytest.mark.parametrize("filtered_first", [False, True])
+def test_attach_splits_a_hot_key_even_against_an_aggregate(spark, settings, filtered_first):
     rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS payload")
     details = spark.range(90_000).groupBy(F.col("id").alias("k")).count()
+    if filtered_first:
+        rows = attach(rows, details.select("k"), "k", "semi")
     with settings(SMALL_PARTITIONS):
         tasks = Counter(row[0] for row in attach(rows, details, "k").select(F.spark_partition_id(), "*").collect())
     assert tasks.total() == 90_000
