@@ -30,13 +30,13 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     node that ended up in several stars ties their roots together, and those ties are the next,
     smaller graph. A hub's edges may be spread over any number of tasks.
     """
-    contract = partial(kernels.local_roots, edges_at_once=edges_at_once)
+    to_stars = partial(kernels.local_roots, edges_at_once=edges_at_once)
     with workspace(edges.sparkSession, "components") as work:
         levels = []
         for seed in count():
             ranks = {f"{end}_rank": _ranked(end, seed)["rank"] for end in ("a", "b")}
             ranked = edges.select("a", "b").hint("rebalance", "a").withColumns(ranks)
-            stars = work.save(ranked.mapInArrow(contract, "node string, root string"))
+            stars = work.save(ranked.mapInArrow(to_stars, "node string, root string"))
             parents = stars.groupBy("node").agg(F.min(_ranked("root", seed))["node"].alias("parent"))
             levels.append(parents)
             ties = attach(stars, parents, "node").where("root != parent").selectExpr("parent AS a", "root AS b")

@@ -46,7 +46,7 @@ def _sharing(uses: DataFrame, key: list[str], name: str, bounds: tuple[int, int]
 
 
 def _quick_changes(history: Registry) -> DataFrame:
-    """Counts the legal names, seats and partners that a company has had in only some of its months."""
+    """A sign that grows with the legal names, seats and partners that came or went between a company's months."""
     traits = stack(
         rows.select("cnpj_basico", "period", F.lit(kind).alias("kind"), once(trait).alias("trait"))
         for kind, rows, trait in (
@@ -115,8 +115,6 @@ def shell_company_scores(
 
     # Ranking the 101 possible scores, rather than the companies, needs no global sort.
     sizes = dict(companies.groupBy("score").count().collect())
-    ranks = (
-        1 + sum(size for other, size in sizes.items() if other > score) for score in range(sum(POINTS.values()) + 1)
-    )
-    rank = f"array({', '.join(f'{rank}L' for rank in ranks)})[score] AS rank"
-    return companies.selectExpr(rank, "cnpj_basico", "razao_social", "score", *POINTS)
+    scores = range(sum(POINTS.values()) + 1)
+    ranks = ", ".join(f"{1 + sum(sizes.get(higher, 0) for higher in scores[score + 1 :])}L" for score in scores)
+    return companies.selectExpr(f"array({ranks})[score] AS rank", "cnpj_basico", "razao_social", "score", *POINTS)

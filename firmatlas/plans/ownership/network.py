@@ -53,9 +53,8 @@ def ultimate_owners(
 def circle_members(registry: Registry) -> DataFrame:
     """The companies that own themselves, directly or not, with their circle's ``root`` and ``owns_itself``."""
     links = ownership_links(registry)
-    circling = cyclic_components(
-        links.selectExpr("owner AS a", "cnpj_basico AS b")
-    ).withColumnRenamed("node", "cnpj_basico")
+    arcs = links.selectExpr("owner AS a", "cnpj_basico AS b")
+    circling = cyclic_components(arcs).withColumnRenamed("node", "cnpj_basico")
     direct = links.where("owner = cnpj_basico").selectExpr("cnpj_basico", "true AS direct")
     return stack([circling, direct]).groupBy("cnpj_basico").agg(
         F.coalesce(F.max("root"), "cnpj_basico").alias("root"), (F.count("direct") > 0).alias("owns_itself")
@@ -93,8 +92,6 @@ def exposure_to_unfit_companies(
 ) -> DataFrame:
     """Companies within ``max_steps`` partner or ownership ties of one whose headquarters is declared unfit."""
     registry = Registry(spark, source).at(year, month)
-    unfit = registry.keyed(ESTABLISHMENTS).where(
-        is_headquarters() & has_status(UNFIT)
-    ).selectExpr("cnpj_basico AS node")
-    exposed = nearest_seeds(tie_members(registry), unfit, max_steps)
+    unfit = registry.keyed(ESTABLISHMENTS).where(is_headquarters() & has_status(UNFIT))
+    exposed = nearest_seeds(tie_members(registry), unfit.selectExpr("cnpj_basico AS node"), max_steps)
     return exposed.selectExpr("node AS cnpj_basico", "distance", "seed AS nearest_unfit")

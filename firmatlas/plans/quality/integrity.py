@@ -104,7 +104,7 @@ def _with_verdict(rows: DataFrame) -> DataFrame:
 
 
 def validate_establishment_numbers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Judge every establishment number by form and check digits, and set the failing rows aside.
+    """Check every establishment number by form and check digits, and set the failing rows aside.
 
     The rows of numbers that are ``malformed`` or have ``wrong_digits`` are written to
     ``<output>/quarantine``, whole and with their verdict. Nothing is padded or repaired.

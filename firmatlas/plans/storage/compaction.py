@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import ESTABLISHMENTS, PERIOD_COLUMNS, dataset_named
@@ -12,19 +13,21 @@ from firmatlas.functions.identifiers import fingerprint
 from firmatlas.operators.joins import attach
 from firmatlas.plans.storage.snapshots import is_stored_by_archive
 from firmatlas.session import concurrently
-from firmatlas.sources import folders
 from firmatlas.sources.registry import Registry, snapshot_filter
-from firmatlas.sources.tables import MAX_ROWS_PER_FILE, read_table, write_partitions
-from firmatlas.sources.workspace import save
+from firmatlas.sources.tables import MAX_ROWS_PER_FILE, write_partitions
+from firmatlas.sources.workspace import checkpoint, save
 
 
-def _contents(rows: DataFrame) -> list[Column]:
-    """Aggregates that change if a row is lost, doubled or altered, whatever the order."""
-    return [F.count("*").alias("rows"), F.sum(fingerprint(rows.columns).cast("decimal(20, 0)")).alias("checksum")]
+def _with_places(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A stored table with each row's ``file`` and its ``position`` there."""
+    rows = spark.read.schema(schema).parquet(table)
+    return rows.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS position")
 
 
-def _with_files(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(table).selectExpr("*", "_metadata.file_path AS file")
+def _contents(rows: DataFrame, columns: Sequence[str], *groups: str) -> DataFrame:
+    """Per group, a count and a checksum that change if a row is lost, doubled or altered."""
+    checksum = F.sum(fingerprint(columns).cast("decimal(20, 0)"))
+    return rows.groupBy(*groups).agg(F.count("*").alias("rows"), checksum.alias("checksum"))
 
 
 def compact_table(
@@ -33,39 +36,35 @@ def compact_table(
     """Compact every month of the stored table ``name``, and describe the months as they are afterwards.
 
     A month's rows are range-partitioned by key into a checkpoint, compared with the live month
-    by count and checksum, and only then written over it. The rest of the row breaks ties, so a
-    very large company spreads over neighbouring files instead of filling one task. A table made
-    by the loader is compacted within each archive's folder.
+    by count and checksum, and only then written over it. A row's old place breaks ties, so a
+    very large company, even one of identical rows, spreads over neighbouring files instead of
+    filling one task. A table made by the loader is compacted within each archive's folder.
     """
     dataset = dataset_named(name)
     table = Registry(spark, warehouse).table_path(dataset)
-    by_archive = is_stored_by_archive(spark, table)
-    partitions = (*PERIOD_COLUMNS, "archive_name") if by_archive else PERIOD_COLUMNS
-    schema = dataset.typed_schema + (", archive_name string" if by_archive else "")
-    folders.shared_folder(spark)
+    sublevels = ["archive_name"] if is_stored_by_archive(spark, table) else []
+    schema = ", ".join([dataset.typed_schema, *(f"{level} string" for level in sublevels)])
+    partitions = [*PERIOD_COLUMNS, *sublevels]
+    columns = [*dataset.fields, *partitions]
 
-    live = read_table(spark, table, schema)
-    before = save(
-        _with_files(spark, table, schema)
-        .groupBy(*PERIOD_COLUMNS, "file")
-        .agg(*_contents(live))
-        .groupBy(*PERIOD_COLUMNS)
-        .agg(F.sum("rows").alias("rows"), F.sum("checksum").alias("checksum"), F.count("*").alias("files_before"))
-    )
+    live = _with_places(spark, table, schema)
+    files = _contents(live, columns, *PERIOD_COLUMNS, "file").groupBy(*PERIOD_COLUMNS)
+    sums = (F.sum(figure).alias(figure) for figure in ("rows", "checksum"))
+    before = save(files.agg(*sums, F.count("*").alias("files_before")))
 
     def compact(month: Row) -> None:
-        rows = live.where(snapshot_filter(month.year, month.month))
-        order = (*partitions[2:], dataset.key)
-        files = min(math.ceil(month.rows / rows_per_file), month.files_before)
-        ordered = rows.repartitionByRange(files, *order, F.xxhash64(*rows.columns)).checkpoint()
-        if tuple(ordered.agg(*_contents(live)).first()) != (month.rows, month.checksum):
+        count = min(math.ceil(month.rows / rows_per_file), month.files_before)
+        rows = live.where(snapshot_filter(month.year, month.month)).withColumn("tie", F.xxhash64("file", "position"))
+        ranges = rows.select(*columns, "tie").repartitionByRange(count, *sublevels, dataset.key, "tie")
+        ranges = checkpoint(ranges.drop("tie"))
+        if tuple(_contents(ranges, columns).first()) != (month.rows, month.checksum):
             raise RuntimeError(f"compacting {table} would change {month.year}-{month.month}; it is left as it was")
-        write_partitions(ordered.sortWithinPartitions(*partitions, dataset.key), table, partitions, 0)
+        write_partitions(ranges.sortWithinPartitions(*partitions, dataset.key), table, partitions, max_rows_per_file=0)
 
     concurrently(spark, compact, before.collect())
 
     key = F.col(dataset.key)
-    after = _with_files(spark, table, schema).groupBy(*PERIOD_COLUMNS).agg(
+    after = _with_places(spark, table, schema).groupBy(*PERIOD_COLUMNS).agg(
         F.count("*").alias("row_count"),
         F.count_if(key.isNull()).alias("null_keys"),
         F.count_distinct(key).alias("companies"),

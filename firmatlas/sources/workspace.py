@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from firmatlas.sources.folders import new_folder, scratch_folder
+from firmatlas.sources.folders import new_folder, scratch_folder, shared_folder
 
 
 def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -29,6 +29,12 @@ def save_measured(rows: DataFrame, measure: Column, folder: str | None = None) -
     return stored, observation.get["measure"]
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage and keep the partitions exactly as they are, which a table does not."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 class Workspace:
     """Tables that are needed only while a job runs."""
 

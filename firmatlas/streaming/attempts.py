@@ -37,9 +37,8 @@ def pair_attempts(entries: DataFrame) -> DataFrame:
         F.lead("first").over(across).alias("next_minute"),
     )
     within = Window.partitionBy(*minute).orderBy("logged_at", "entry_id")
-    starts = entries.withColumns(
-        {"start": F.count_if(is_start).over(within), "next": F.lead(entry).over(within)}
-    ).where(is_start)
+    ordered = entries.withColumns({"start": F.count_if(is_start).over(within), "next": F.lead(entry).over(within)})
+    starts = ordered.where(is_start)
     return attach(starts, minutes, minute).withColumn("next", F.coalesce("next", "next_minute")).selectExpr(
         "entry_id",
         *ARCHIVE_KEY,

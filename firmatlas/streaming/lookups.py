@@ -76,9 +76,8 @@ def stream_lookup_answers(
         write_partitions(answers.hint("rebalance", "day"), table, ["day", "batch_id"])
 
     requests = parsed_requests(LOOKUP_REQUESTS.stream(spark, source, files_per_batch))
-    run_available(
-        requests.select("request_id", *REQUEST_KEY, day_in("requested_at").alias("day")), answer, f"{output}/_progress"
-    )
+    requests = requests.select("request_id", *REQUEST_KEY, day_in("requested_at").alias("day"))
+    run_available(requests, answer, f"{output}/_progress")
     return read_table(spark, table, ANSWERS)
 
 
@@ -93,9 +92,8 @@ def hourly_figures(requests: DataFrame) -> DataFrame:
         F.count("cnpj_basico").alias("companies"),
         F.expr("min(CASE WHEN cnpj_basico IS NOT NULL THEN struct(-requests AS negated, cnpj_basico) END) AS top"),
     )
-    return hours.selectExpr(
-        "*", "top.cnpj_basico AS top_company", "coalesce(-top.negated, 0) AS top_requests"
-    ).drop("top")
+    top = ("top.cnpj_basico AS top_company", "coalesce(-top.negated, 0) AS top_requests")
+    return hours.selectExpr("*", *top).drop("top")
 
 
 def stream_request_windows(

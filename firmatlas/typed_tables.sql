@@ -1,5 +1,6 @@
 -- Views over the raw tables that the jobs' SQL statements share. DuckDB dialect.
 WITH RECURSIVE
+-- The spellings that stand for "no value".
 missing AS (
     SELECT ['', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
             'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'] AS words
@@ -102,7 +103,7 @@ typed_partners AS (
     FROM text_partners
 ),
 
--- The typed tables with the values that are derived from one row.
+-- The typed tables with the values derived from one row, among them the official status and size labels.
 establishments AS (
     SELECT *, year * 100 + month AS period, concat(cnpj_basico, cnpj_ordem, cnpj_dv) AS cnpj,
         CASE situacao_cadastral WHEN '01' THEN 'Nula' WHEN '02' THEN 'Ativa' WHEN '03' THEN 'Suspensa'

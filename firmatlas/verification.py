@@ -1,8 +1,9 @@
 """Plain-SQL statements of what the jobs return, for checking them with an independent engine.
 
-A job whose result can be stated exactly has a file ``<job name>.sql`` beside its module. The
-files are in DuckDB's dialect and read the raw tables under their own names, or the typed views
-of ``typed_tables.sql``. Spark never runs them.
+A job whose result can be stated exactly has a file ``<job name>.sql`` beside its module. Beside
+estimates and models lie statements of the true figures that they are measured against. The files
+are in DuckDB's dialect and read the raw tables under their own names, or the typed views of
+``typed_tables.sql``. Spark never runs them.
 """
 
 from __future__ import annotations
@@ -14,8 +15,13 @@ from pathlib import Path
 _TYPED_TABLES = Path(__file__).with_name("typed_tables.sql")
 
 
-def _statement_path(job: Callable) -> Path:
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def _statement_path(job: Callable, name: str | None = None) -> Path:
+    return Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
+
+
+def statement_beside(job: Callable, name: str | None = None) -> str:
+    """The text of the statement ``name``, by default the job's own, in the folder of ``job``."""
+    return _statement_path(job, name).read_text("utf-8")
 
 
 def has_expected_sql(job: Callable) -> bool:
@@ -29,4 +35,4 @@ def typed_sql_over(statement: str) -> str:
 
 def expected_sql(job: Callable) -> str:
     """One statement that gives the rows of ``job`` when it runs with its default parameters."""
-    return typed_sql_over(_statement_path(job).read_text("utf-8"))
+    return typed_sql_over(statement_beside(job))

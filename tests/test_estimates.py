@@ -13,6 +13,7 @@ from firmatlas.plans.estimates.sketches import (
     approx_distinct_companies,
     approx_most_requested_companies,
 )
+from firmatlas.verification import statement_beside
 from tests.building import START, write_tables
 from tests.comparing import assert_same_rows, query, rows_of
 
@@ -41,12 +42,7 @@ def folder(request) -> str:
 
 
 def test_distinct_companies(spark, folder):
-    exact = query(
-        folder,
-        """SELECT uf, coalesce(period, 0), count(DISTINCT cnpj_basico) FROM establishments
-           WHERE situacao_cadastral = '02' AND cnpj_basico IS NOT NULL AND uf IS NOT NULL
-           GROUP BY uf, ROLLUP (period)""",
-    )
+    exact = query(folder, statement_beside(approx_distinct_companies, "exact_distinct_companies"))
     found = rows_of(approx_distinct_companies(spark, folder))
     for (*group, estimate), (*expected, count) in zip(sorted(found), sorted(exact), strict=True):
         assert group == expected
@@ -60,8 +56,7 @@ def test_a_new_month_is_merged_with_the_stored_sketches(spark, awkward, tmp_path
 
 
 def test_capital_quantiles(spark, folder):
-    statement = """SELECT year, month, coalesce(porte, 'unknown'), list_sort(list(capital_social_da_empresa))
-                   FROM companies WHERE capital_social_da_empresa IS NOT NULL GROUP BY ALL"""
+    statement = statement_beside(approx_capital_quantiles, "sorted_capitals")
     groups = {row[:3]: row[3] for row in query(folder, statement)}
     found = sorted(rows_of(approx_capital_quantiles(spark, folder)))
     assert [row[:4] for row in found] == [(*group, p) for group in sorted(groups) for p in (10, 25, 50, 75, 90, 99)]
@@ -74,7 +69,7 @@ def test_capital_quantiles(spark, folder):
 
 
 def test_most_requested_companies(spark, folder):
-    exact = Counter(row[0] for row in query(folder, "SELECT cnpj_basico FROM requests WHERE cnpj_basico IS NOT NULL"))
+    exact = Counter(dict(query(folder, statement_beside(approx_most_requested_companies, "exact_request_counts"))))
     total = exact.total()
     found = rows_of(approx_most_requested_companies(spark, folder))
     assert {row[0] for row in found} >= {key for key, count in exact.items() if count >= 0.005 * total}

@@ -27,5 +27,5 @@ def test_job_matches_its_statement(spark, settings, request, name, tables):
 
 def test_no_statement_is_left_without_its_job():
     package = Path(firmatlas.__file__).parent
-    statements = {path.stem for pattern in ("plans/*/*.sql", "streaming/*.sql") for path in package.glob(pattern)}
-    assert statements == set(JOBS)
+    paths = [*package.glob("plans/*/*.sql"), *package.glob("streaming/*.sql")]
+    assert {path.stem for path in paths if path.parent.name not in ("estimates", "models")} == set(JOBS)

@@ -1,3 +1,5 @@
+"""Column expressions and dataset specifications. The numbers and names here are made up."""
+
 from __future__ import annotations
 
 from datetime import date

@@ -15,22 +15,13 @@ from firmatlas.plans.models.divisions import activity_from_name
 from firmatlas.plans.models.identities import partner_identity_resolution
 from firmatlas.plans.models.names import similar_company_names
 from firmatlas.plans.models.shell_companies import POINTS, shell_company_scores
+from firmatlas.verification import statement_beside
 from tests.building import read_rows, write_tables
 from tests.comparing import assert_same_rows, query, rows_of
 
-LAPSES = """
-    SELECT cnpj, NOT active FROM (SELECT DISTINCT cnpj FROM month_active) LEFT JOIN (
-        SELECT cnpj, count(*) FILTER (situacao_cadastral = '02') > 0 AS active
-        FROM establishments WHERE period = 202402 AND cnpj_basico IS NOT NULL GROUP BY cnpj
-    ) USING (cnpj)"""
-DIVISIONS = """
-    SELECT cnpj_basico, left(min(cnae_fiscal_principal), 2)
-    FROM month_establishments JOIN month_names USING (cnpj_basico)
-    WHERE identificador_matriz_filial = '1' AND cnae_fiscal_principal IS NOT NULL AND razao_social IS NOT NULL
-    GROUP BY cnpj_basico"""
-MIXES = """
-    SELECT municipio, division, count(DISTINCT cnpj) FROM month_active
-    WHERE municipio IS NOT NULL AND division IS NOT NULL GROUP BY ALL"""
+LAPSES = statement_beside(closure_risk_model, "next_month_lapses")
+DIVISIONS = statement_beside(activity_from_name, "company_divisions")
+MIXES = statement_beside(municipality_clusters, "division_counts")
 
 
 def quality(spark, output) -> dict:
@@ -169,9 +160,7 @@ def test_municipality_clusters_with_fewer_mixes_than_clusters(spark, tmp_path, k
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 def test_similar_company_names_against_all_pairs(spark, request, tables):
     source = request.getfixturevalue(tables)
-    statement = """SELECT folded, count(DISTINCT cnpj_basico)
-                   FROM month_companies JOIN folded ON text = razao_social GROUP BY folded"""
-    names = {name: count for name, count in query(source, statement) if len(name or "") >= 3}
+    names = dict(query(source, statement_beside(similar_company_names, "name_bearers")))
     grams = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in names}
     expected = {
         (a, b, similarity, names[a], names[b])
@@ -229,9 +218,7 @@ def test_identities_join_variants_and_keep_namesakes_apart(spark, tmp_path):
 def test_identities_cover_every_appearance_once(spark, request, tables):
     source = request.getfixturevalue(tables)
     found = partner_identity_resolution(spark, source)
-    expected = """SELECT cnpj_basico, identificador_socio, nome_do_socio, cpf_cnpj_do_socio, pais,
-                         min(period), max(period)
-                  FROM partners WHERE cnpj_basico IS NOT NULL AND identificador_socio IN ('2', '3') GROUP BY ALL"""
+    expected = statement_beside(partner_identity_resolution, "person_appearances")
     assert_same_rows(found.drop("person_id", "person_name", "matched_by"), query(source, expected))
     assert found.where("person_id IS NULL AND nome_do_socio RLIKE '[A-Za-z]'").isEmpty()
 

@@ -75,9 +75,9 @@ def test_a_table_made_by_the_loader_can_be_corrected_and_compacted(spark, awkwar
 
 @pytest.fixture
 def scattered(spark, awkward, tmp_path) -> Registry:
-    """Small unordered files, in which one company has over a third of the rows."""
+    """Small unordered files, in which copies of one row make up half of each month."""
     rows = Registry(spark, awkward).table(ESTABLISHMENTS).where("year = 2024")
-    rows = rows.unionByName(rows.withColumn("cnpj_basico", F.lit("00000030")))
+    rows = rows.unionByName(rows.selectExpr("'00000030' AS cnpj_basico", "year", "month"), allowMissingColumns=True)
     write_partitions(rows, f"{tmp_path}/estabelecimentos", max_rows_per_file=40)
     return Registry(spark, str(tmp_path))
 
