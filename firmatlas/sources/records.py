@@ -37,10 +37,12 @@ def schema_after(files: DataFrame, added: str) -> str:
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal a list of locations or URLs, which is small, out to all cores."""
+    """Deal the files out to all cores, however few splits the table that lists or holds them has."""
+    tasks_wanted = parallelism(files.sparkSession)
     if dict(files.dtypes)["source"] == "binary":
-        return files
-    return files.repartition(parallelism(files.sparkSession))
+        # Dealing rows out in turn would first sort them, bytes and all.
+        return files.repartition(tasks_wanted, *(name for name in files.columns if name != "source"))
+    return files.repartition(tasks_wanted)
 
 
 def scan_records(files: DataFrame, zipped: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 from pathlib import Path
+from urllib.error import HTTPError, URLError
+from urllib.request import HTTPRedirectHandler, OpenerDirector
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from firmatlas.catalog import CODE_LISTS, DATASETS, datasets_from_json
 from firmatlas.plans.ingest import datasets, loader
 from firmatlas.plans.ingest.monthly import ingest_from_site, monthly_snapshot_ingest, resume_loads
 from firmatlas.plans.ingest.planning import fetch_archives
-from firmatlas.sources import folders
+from firmatlas.sources import folders, tasks
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.load_log import LoadLog
 from firmatlas.sources.registry import Registry
@@ -209,6 +211,21 @@ def test_loading_from_a_site_by_address(spark, tmp_path):
     assert_same_rows(Registry(spark, warehouse).table(catalog.ACTIVITIES), [("01", "2", 2024, 3)])
 
 
+@pytest.mark.parametrize(
+    ("failure", "status"),
+    [(HTTPError("", 301, "moved", None, None), 301), (URLError("no route"), None), (TimeoutError(), None)],
+)
+def test_a_probe_reports_the_first_status_or_none(monkeypatch, failure, status):
+    def answer(opener, request, timeout):
+        assert request.method == "HEAD"
+        (redirects,) = [handler for handler in opener.handlers if isinstance(handler, HTTPRedirectHandler)]
+        assert redirects.redirect_request(request, None, 301, "moved", {}, "https://site.example/") is None
+        raise failure
+
+    monkeypatch.setattr(OpenerDirector, "open", answer)
+    assert tasks.head_status("https://site.example/2024-03") == status
+
+
 def test_fetched_files_equal_their_content_and_failures_leave_none(spark, awkward, tmp_path):
     expected = {
         f"2024-{row['month']:02d}/{row['archive_name']}.zip": row["content"]
