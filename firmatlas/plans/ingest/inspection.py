@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from firmatlas.catalog import DATASETS, Dataset
 from firmatlas.functions.parsing import unreadable_sql
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
-from firmatlas.sources.folders import new_folder
 from firmatlas.sources.records import has_surplus, only_records, scan_records
-from firmatlas.sources.site import ARCHIVE_KEY, dataset_of, land_archives, landed_offers, recorded_offers
+from firmatlas.sources.site import ARCHIVE_KEY, dataset_of, landed_offers, recorded_offers
 
 _ARCHIVE = ("archive_id", *ARCHIVE_KEY, "dataset", "fetched")
 _COUNTS = ("records", "short_records", "surplus_records", "bad_amounts")
@@ -84,11 +83,9 @@ def archive_records_scan(spark: SparkSession, source: str) -> DataFrame:
     return only_records(scan_records(offers.select("archive_id", "source")))
 
 
-def landed_records_scan(spark: SparkSession, source: str, landing: str | None = None) -> DataFrame:
-    """Land the offered archives, then scan every ZIP file in the landing folder as a stream of records.
+def landed_records_scan(spark: SparkSession, landing: str) -> DataFrame:
+    """The numbered raw records of every readable ZIP file in ``<landing>/<yyyy>-<MM>/``.
 
     Unlike a binary column, a file may be of any size: it is never held in memory.
     """
-    landing = landing or new_folder(spark, "landing")
-    land_archives(recorded_offers(SOURCE_ARCHIVES.read(spark, source)), landing)
     return only_records(scan_records(landed_offers(spark, landing).select(*ARCHIVE_KEY, "source")))

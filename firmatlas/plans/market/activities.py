@@ -64,4 +64,4 @@ def activity_pairs(
     )
     for side in ("a", "b"):
         pairs = attach(pairs, common.withColumnRenamed("count", f"count_{side}"), {f"cnae_{side}": "code"})
-    return pairs.withColumn("lift", F.col("together") / F.col("count_a") * sets / F.col("count_b"))
+    return pairs.withColumn("lift", F.expr("double(together)") * sets / F.expr("double(count_a) * count_b"))

@@ -108,20 +108,20 @@ def test_monthly_load_reports_every_archive_and_stores_the_loaded_ones(spark, re
     assert_tables_hold(spark, tmp_path, [archive for archive in archives if status(archive) == "loaded"])
 
 
-def test_a_second_monthly_run_skips_what_is_loaded_and_logs_everything(spark, tmp_path):
+def test_a_second_monthly_run_skips_what_is_loaded_and_logs_everything(spark, tmp_path, monkeypatch):
     log = entries((3, "probe", 404), (3, "probe", 301), (5, "probe", 200), (5, "probe", None), (3, "loaded", "Simples"))
     source, warehouse = write_tables(
         tmp_path / "source", source_archives=damaged_archives(), load_log=log
     ), tmp_path / "warehouse"
-    shared = Path(folders.shared_folder(spark).removeprefix("file:"))
-    scratch = set(shared.glob("load-*"))
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(shared))
 
     first = {
         row.archive_name: row for row in monthly_snapshot_ingest(spark, source, "2024", "03", str(warehouse)).collect()
     }
     assert {row.month for row in first.values()} == {3}
     assert [first[name].status for name in ("Empresas0", "Empresas1", "Simples")] == ["loaded", "failed", "skipped"]
-    assert set(shared.glob("load-*")) == scratch
+    assert shared.exists() and not list(shared.glob("load-*")) and not list(shared.rglob("*.zip"))
     logged = LoadLog(spark, str(warehouse)).read().where("event IN ('loaded', 'failed')").collect()
     assert {(row.archive_name, row.row_count, row.error) for row in logged} == {
         (name, row.row_count, row.error) for name, row in first.items() if row.status != "skipped"

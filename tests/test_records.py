@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.catalog import ACTIVITIES, COMPANIES
 from firmatlas.plans.ingest.inspection import archive_records_scan, archive_validation_report, landed_records_scan
+from firmatlas.plans.ingest.planning import fetch_archives
 from firmatlas.plans.ingest.steps import named_fields
 from firmatlas.session import parallelism
 from firmatlas.sources import tasks
@@ -71,7 +72,7 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
-def test_scans_and_verdicts_match_a_naive_reading(spark, request, tables):
+def test_scans_and_verdicts_match_a_naive_reading(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
     archives = archives_in(folder)
     records = [
@@ -83,7 +84,10 @@ def test_scans_and_verdicts_match_a_naive_reading(spark, request, tables):
     assert_same_rows(
         archive_records_scan(spark, folder), [(archive.archive_id, *record) for archive, *record in records]
     )
-    assert_same_rows(landed_records_scan(spark, folder), [(*archive.key, *record) for archive, *record in records])
+    fetch_archives(spark, folder, str(tmp_path))
+    assert_same_rows(
+        landed_records_scan(spark, str(tmp_path)), [(*archive.key, *record) for archive, *record in records]
+    )
     assert_same_rows(
         archive_validation_report(spark, folder),
         [(archive.archive_id, *archive.key, archive.verdict(), *archive.counts()) for archive in archives],
