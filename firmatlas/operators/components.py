@@ -23,33 +23,36 @@ def _ranked(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
 
-def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
-    """For the string ``node`` at each end of the edges ``(a, b)``, one ``root`` per component.
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE, folder: str | None = None) -> DataFrame:
+    """For the ``node`` at each end of the edges ``(a, b)``, one ``root`` per component, stored in ``folder``.
 
     Every task contracts the bounded piece of edges it holds into stars, as a combiner would. A
     node that ended up in several stars ties their roots together, and those ties are the next,
-    smaller graph. A hub's edges may be spread over any number of tasks.
+    smaller graph, until one piece holds what is left. A hub's edges may be spread over any number
+    of tasks.
     """
     to_stars = partial(kernels.local_roots, edges_at_once=edges_at_once)
+    kind = edges.schema["a"].dataType.simpleString()
     with workspace(edges.sparkSession, "components") as work:
+        edges, remaining = work.save_measured(edges.select("a", "b"), F.count("*"))
         levels = []
         for seed in count():
-            ranks = {f"{end}_rank": _ranked(end, seed)["rank"] for end in ("a", "b")}
-            ranked = edges.select("a", "b").hint("rebalance", "a").withColumns(ranks)
-            stars = work.save(ranked.mapInArrow(to_stars, "node string, root string"))
+            last = remaining <= edges_at_once
+            pieces = edges.coalesce(1) if last else edges.hint("rebalance", "a")
+            ranked = pieces.withColumns({f"{end}_rank": _ranked(end, seed)["rank"] for end in ("a", "b")})
+            roots = ranked.mapInArrow(to_stars, f"node {kind}, root {kind}")
+            if last:
+                break
+            stars = work.save(roots)
             parents = stars.groupBy("node").agg(F.min(_ranked("root", seed))["node"].alias("parent"))
             levels.append(parents)
             ties = attach(stars, parents, "node").where("root != parent").selectExpr("parent AS a", "root AS b")
             edges, remaining = work.save_measured(ties.distinct(), F.count("*"))
-            if not remaining:
-                break
 
-        roots = levels.pop().withColumnRenamed("parent", "root")
         while levels:
-            resolved = attach(levels.pop(), roots, {"parent": "node"})
+            resolved = attach(levels.pop(), work.save(roots), {"parent": "node"})
             roots = resolved.select("node", F.coalesce("root", "parent").alias("root"))
-            roots = work.save(roots) if levels else roots
-        return save(roots)
+        return save(roots, folder)
 
 
 def cyclic_components(arcs: DataFrame) -> DataFrame:
