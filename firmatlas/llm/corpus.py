@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.operators.joins import attach, stack
 from firmatlas.sources.workspace import Workspace, workspace
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,6 +25,24 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def set_aside(rows: DataFrame, replaced: Collection[str]) -> tuple[list[Column], list[Column]]:
+    """The columns of ``rows``, less the ``replaced`` ones, under names that clash with nothing, and back."""
+    names = [name for name in rows.columns if name.lower() not in replaced]
+    hidden = [quoted(name).alias(f"_carried_{number}") for number, name in enumerate(names)]
+    return hidden, [F.col(f"_carried_{number}").alias(name) for number, name in enumerate(names)]
+
+
+def one_row_per_id(rows: DataFrame, work: Workspace) -> DataFrame:
+    """Of ``(id, value)`` rows that share an id, the greatest. A table without such rows is not shuffled."""
+    key, value = rows.columns
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    repeated, count = work.save_measured(repeated, F.count("*"))
+    if not count:
+        return rows
+    chosen = attach(rows, repeated, key, "semi").groupBy(key).agg(F.max(value).alias(value))
+    return stack([attach(rows, repeated, key, "anti"), chosen])
+
+
 def texts_of(docs: DataFrame, *more: str | Column) -> DataFrame:
     """``doc_id`` as a long and ``text`` with null as empty, of the rows that have an id."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -81,11 +101,26 @@ def steps(spark: SparkSession, label: str) -> Iterator[Workspace]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+class _WithItsCode:
+    """A broadcast is pickled plainly, which would need this package on the executors to be read again."""
+
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """``value``, whose size the caller bounds, on every executor."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 @contextmanager
 def shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
-    """``value``, whose size the caller bounds, on every executor until the block ends."""
-    broadcast = spark.sparkContext.broadcast(value)
+    """A ``broadcast`` that is released when the block ends."""
+    sent = broadcast(spark, value)
     try:
-        yield broadcast
+        yield sent
     finally:
-        broadcast.destroy()
+        sent.destroy()

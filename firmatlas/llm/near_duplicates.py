@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import GOLDEN, column, mix, offsets_of, owners_of, ranges, run_starts, text_slices
-from firmatlas.llm.corpus import steps, texts_of
+from firmatlas.llm.corpus import one_row_per_id, steps, texts_of
 from firmatlas.llm.linking import smallest_reachable, with_component
 from firmatlas.llm.setsketch import SetSketch
 from firmatlas.llm.words import Words, framed, window_hashes
@@ -129,7 +129,7 @@ def near_duplicate_groups(
     """
     matcher, texts = Matcher(shingle_words, percent, sketch), texts_of(docs)
     with steps(docs.sparkSession, "near-duplicates") as work:
-        texts = _one_text_per_id(texts, work)
+        texts = one_row_per_id(texts, work)
         schema = "doc_id long, n_shingles long, digest_a long, digest_b long, buckets array<long>"
         sketches = work.save(texts.mapInArrow(matcher.sketches, schema))
         same_set = ["n_shingles", "digest_a", "digest_b"]
@@ -154,16 +154,6 @@ def near_duplicate_groups(
         return save(placed.selectExpr("doc_id", "n_shingles", "component AS component_id", "doc_id = component AS kept"))
 
 
-def _one_text_per_id(texts: DataFrame, work: Workspace) -> DataFrame:
-    """Only the texts of repeated ids are shuffled, and a table without any is passed on as it is."""
-    repeated = texts.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated, count = work.save_measured(repeated, F.count("*"))
-    if not count:
-        return texts
-    chosen = attach(texts, repeated, "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-    return stack([attach(texts, repeated, "doc_id", "anti"), chosen])
-
-
 def _blocks(weight: Column, block_weight: int) -> Column:
     return F.greatest(F.ceil(weight / block_weight), F.lit(1))
 

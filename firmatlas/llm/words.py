@@ -14,6 +14,9 @@ from firmatlas.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, unp
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
+# What stands for the places before a text and for its end among the hashes of words.
+BEGIN, END = mix(np.array([1, 2], np.uint64) * GOLDEN)
+
 _LANE = 8
 _LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_LANE + 1)], np.uint64)
 
@@ -92,3 +95,8 @@ def framed(values: np.ndarray, counts: np.ndarray, before: int, after: int, fill
     spread = np.full((offsets[-1], *values.shape[1:]), filler, values.dtype)
     spread[ranges(starts, counts)] = values
     return spread, starts
+
+
+def with_end(values: np.ndarray, words: Words, end=END) -> np.ndarray:
+    """A value for each of ``words``, with ``end`` after those of each text."""
+    return framed(values, words.counts, 0, 1, end)[0]
