@@ -9,17 +9,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.llm.corpus import read
+from firmatlas.llm.corpus import held_out, read
+from firmatlas.llm.language_scores import score_language
+from firmatlas.llm.mixing import ANY, Recipe, mix_sources
 from firmatlas.llm.near_duplicates import near_duplicate_groups
+from firmatlas.llm.near_vectors import near_duplicate_vectors
+from firmatlas.llm.packing import cut_into_pieces, pack_pieces
+from firmatlas.llm.quality import score_quality
 from firmatlas.llm.repeated_passages import remove_repeated_passages
+from firmatlas.llm.toxicity import score_toxicity
 from firmatlas.llm.words import SPACES
 
+# As many tokens as the corpus has, with the small domains and languages repeated up to three times.
+TRAINING_MIX = Recipe(
+    domains={"reference": "src[1-4]", "community": "src[5-9]"},
+    weights={("web",): 5, ("reference",): 3, ("community",): 2, (ANY, "en"): 3},
+    max_epochs=3,
+)
+
 
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near copies (5-word shingles, similarity 0.75), and whether it is the one kept."""
     return near_duplicate_groups(read(spark, source, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity. A fifth of the labels is ``held_out`` of all learning, to measure it on."""
+    scores = score_toxicity(read(spark, source, "documents"), read(spark, source, "labels").where(~held_out(5)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(5).alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def packed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = cut_into_pieces(read(spark, source, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents of ``TRAINING_MIX``, one row for each epoch that takes them."""
+    mixed = mix_sources(read(spark, source, "documents"), TRAINING_MIX)
+    return mixed.select("doc_id", "epoch", "domain", "lang", "source", "n_tokens", "draw")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's perplexity under a trigram model of the documents labelled good, and whether it is kept."""
+    return score_quality(read(spark, source, "documents"), read(spark, source, "labels").where("quality = 1"))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability under a model of the corpus itself, of which a tenth is ``held_out``."""
+    docs = read(spark, source, "documents")
+    scores = score_language(docs, docs.where(~held_out(10)))
+    return scores.select("doc_id", held_out(10).alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, its group, and whether it is the one kept."""
+    return near_duplicate_vectors(read(spark, source, "embeddings"))
+
+
 def repeated_passage_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document, how many words go with repeated runs of 20, and a digest of the words that stay."""
     cut = remove_repeated_passages(read(spark, source, "documents").select("doc_id", "text"))
