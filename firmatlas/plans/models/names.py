@@ -11,9 +11,10 @@ from firmatlas.functions.text import fold
 from firmatlas.operators.joins import attach
 from firmatlas.operators.similarity import similar_pairs
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.workspace import save
+from firmatlas.sources.workspace import leaves_only_its_result, save
 
 
+@leaves_only_its_result
 def similar_company_names(
     spark: SparkSession, source: str, year: int | str = defaults.YEAR, month: int | str = defaults.MONTH
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from firmatlas.operators.joins import attach, stack
 from firmatlas.plans.ownership.network import circle_members
 from firmatlas.plans.partners.ties import PERSON, personal_shares
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.workspace import save
+from firmatlas.sources.workspace import leaves_only_its_result, save
 
 # The most points that each sign can add; together they make 100.
 POINTS = {
@@ -72,6 +72,7 @@ def _quick_changes(history: Registry) -> DataFrame:
     return _sign(changes, "quick_changes", f"least(changes / {_CHANGES_FOR_FULL_POINTS}, 1)")
 
 
+@leaves_only_its_result
 def shell_company_scores(
     spark: SparkSession, source: str, year: int | str = defaults.YEAR, month: int | str = defaults.MONTH
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from firmatlas.operators.joins import attach, stack
 from firmatlas.operators.paths import nearest_seeds, page_rank, reaching_sources
 from firmatlas.plans.partners.ties import ownership_links, tie_members
 from firmatlas.sources.registry import Registry
+from firmatlas.sources.workspace import leaves_only_its_result
 
 
 def _named_by_smallest(members: DataFrame, name: str) -> DataFrame:
@@ -21,6 +22,7 @@ def _named_by_smallest(members: DataFrame, name: str) -> DataFrame:
     return attach(members, groups, "root").drop("root")
 
 
+@leaves_only_its_result
 def economic_groups(
     spark: SparkSession, source: str, year: int | str = defaults.YEAR, month: int | str = defaults.MONTH
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def economic_groups(
     return _named_by_smallest(companies, "group")
 
 
+@leaves_only_its_result
 def ultimate_owners(
     spark: SparkSession, source: str, year: int | str = defaults.YEAR, month: int | str = defaults.MONTH
 ) -> DataFrame:
@@ -61,6 +64,7 @@ def circle_members(registry: Registry) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def ownership_cycles(
     spark: SparkSession, source: str, year: int | str = defaults.YEAR, month: int | str = defaults.MONTH
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from firmatlas.operators.joins import stack
 from firmatlas.sources import folders
 from firmatlas.sources.registry import Registry, snapshots
 from firmatlas.sources.tables import partition_path, publish, write_month, write_partitions
-from firmatlas.sources.workspace import checkpoint
+from firmatlas.sources.workspace import workspace
 
 logger = logging.getLogger(__name__)
 
@@ -100,8 +100,9 @@ def replace_month(
     table = registry.table_path(dataset)
     if is_stored_by_archive(spark, table):
         # All archives of the month give way, so the delivery is secured before they do.
-        corrected = checkpoint(rows.withColumn("archive_name", F.lit("correction")))
-        publish(corrected, partition_path(table, {"year": year}), f"month={month}", ["archive_name"])
+        with workspace(spark, "correction") as work:
+            corrected = work.save(rows.withColumn("archive_name", F.lit("correction")))
+            publish(corrected, partition_path(table, {"year": year}), f"month={month}", ["archive_name"])
     else:
         write_month(rows.sortWithinPartitions(dataset.key), table, year, month)
     return registry.table(dataset)

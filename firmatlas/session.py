@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ACTIONS_AT_ONCE = 12
+
 # No result depends on these settings; they affect speed only.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -50,8 +52,7 @@ def is_local(spark: SparkSession) -> bool:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit one Spark action per item at once, so that a small one never waits for a large one."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    """Submit Spark actions side by side, one per item, so that a small one seldom waits for a large one."""
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -44,6 +46,26 @@ def touch(spark: SparkSession, path: str) -> None:
     files.create(location, False).close()
 
 
+def make(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another place on the same file system."""
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def state_of(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file is rewritten, or when files come to or go from a folder."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return "absent"
+    return f"{files.getFileStatus(location).getModificationTime()}:{files.getContentSummary(location).getLength()}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it names the same place on every machine."""
     files, location = _locate(spark, path)
@@ -53,7 +75,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without the setting; it then gets a temporary folder, which
+    goes when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -61,6 +84,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="firmatlas-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -6,18 +6,25 @@ Unlike a checkpoint it also has a true size, from which the planner chooses how
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from firmatlas.sources.folders import new_folder, scratch_folder, shared_folder
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` as a new table within ``folder``, by default the shared one, and read it back."""
+    """Write ``rows`` as a new table within ``folder``, and read it back.
+
+    The default is the shared folder, unless the call happens within ``saving_for_now``.
+    """
     spark = rows.sparkSession
-    path = new_folder(spark, "table", folder)
+    path = new_folder(spark, "table", folder or _job_folder.get())
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -29,12 +36,6 @@ def save_measured(rows: DataFrame, measure: Column, folder: str | None = None) -
     return stored, observation.get["measure"]
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage and keep the partitions exactly as they are, which a table does not."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Workspace:
     """Tables that are needed only while a job runs."""
 
@@ -53,3 +54,26 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
     """A workspace that is removed when the block ends. Keep the result with the function ``save``."""
     with scratch_folder(spark, label) as folder:
         yield Workspace(folder)
+
+
+@contextmanager
+def saving_for_now(spark: SparkSession, label: str) -> Iterator[str]:
+    """Tables that are saved without a folder last only until the block ends. Gives the folder for those that stay."""
+    outer = _job_folder.get()
+    with scratch_folder(spark, label) as folder:
+        _job_folder.set(folder)
+        try:
+            yield outer or shared_folder(spark)
+        finally:
+            _job_folder.set(outer)
+
+
+def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the result of ``job``, and then remove every table that it saved on the way."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with saving_for_now(spark, job.__name__) as lasting:
+            return save(job(spark, *arguments, **options), lasting)
+
+    return tidy_job

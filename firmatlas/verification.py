@@ -16,7 +16,7 @@ _TYPED_TABLES = Path(__file__).with_name("typed_tables.sql")
 
 
 def _statement_path(job: Callable, name: str | None = None) -> Path:
-    return Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
+    return Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{name or job.__name__}.sql")
 
 
 def statement_beside(job: Callable, name: str | None = None) -> str:
