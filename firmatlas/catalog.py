@@ -63,9 +63,10 @@ class Dataset:
     def typed_schema(self) -> str:
         return _schema(self.fields)
 
-    def archive_names(self, shards: int = 1) -> list[str]:
-        """The archives to expect each month when large datasets come in ``shards`` parts."""
-        return [f"{self.stem}{shard}" for shard in range(shards)] if self.sharded else [self.stem]
+    @property
+    def first_archive(self) -> str:
+        """The archive that every month should have; the site may list any number of further shards."""
+        return f"{self.stem}0" if self.sharded else self.stem
 
 
 def _schema(fields: Mapping[str, str]) -> str:

@@ -18,7 +18,10 @@ _COUNTS = ("records", "short_records", "surplus_records", "bad_amounts")
 
 
 def inspect_records(offers: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """Scan ``offers``, which have a ``dataset``, and flag each record's faults."""
+    """Scan ``offers``, which have a ``dataset``, and flag each record's faults.
+
+    An archive that turns out to be unreadable may leave records; ``verdicts`` tells which count.
+    """
     widths = " ".join(f"WHEN '{dataset.name}' THEN {len(dataset.fields)}" for dataset in datasets)
     width = F.expr(f"CASE dataset {widths} END")
     bad_numbers = [
@@ -28,7 +31,7 @@ def inspect_records(offers: DataFrame, datasets: Sequence[Dataset] = DATASETS) -
         for name in dataset.numeric_columns
     ]
     files = offers.withColumn("fetched", F.col("error").isNull()).select(*_ARCHIVE, "source", "error")
-    return scan_records(files).withColumns(
+    return scan_records(files, check_first=False).withColumns(
         {
             "is_record": F.col("fields").isNotNull(),
             "is_short": F.col("fields").isNotNull() & (F.size("fields") < width),

@@ -22,8 +22,8 @@ from firmatlas.session import concurrently
 from firmatlas.sources import folders, tasks
 from firmatlas.sources.load_log import LoadLog, not_yet_loaded
 from firmatlas.sources.site import ARCHIVE_KEY, Opener, land_archives, with_dataset
-from firmatlas.sources.tables import empty_partition, read_table, write_partitions
-from firmatlas.sources.workspace import save_measured
+from firmatlas.sources.tables import empty_partition, partition_path, read_table, write_partitions
+from firmatlas.sources.workspace import save_measured, saving_for_now
 
 
 def store_records(records: DataFrame, dataset: Dataset, warehouse: str) -> None:
@@ -110,19 +110,23 @@ def _store_tables(records: DataFrame, datasets: Sequence[Dataset], warehouse: st
 
 
 def _drop_leftovers(archives: DataFrame, warehouse: str, datasets: Sequence[Dataset]) -> None:
-    """Empty what a stopped run stored for ``archives``, which now have no rows to replace it with."""
+    """Empty what a stopped run stored for ``archives``, which now have no rows to replace it with.
+
+    One listing per table and month finds those that have a folder at all, which is hardly ever any.
+    """
     spark = archives.sparkSession
     tables = set(folders.names_in(spark, warehouse))
-    existing = {dataset.name: dataset for dataset in datasets if dataset.name in tables}
-    if not existing:
+    schemas = {dataset.name: StructType.fromDDL(dataset.typed_schema) for dataset in datasets if dataset.name in tables}
+    if not schemas:
         return
-    for archive in archives.where(F.col("dataset").isin(*existing)).select("dataset", *ARCHIVE_KEY).toLocalIterator():
-        partition = {name: archive[name] for name in ARCHIVE_KEY}
-        schema = StructType.fromDDL(existing[archive.dataset].typed_schema)
-        empty_partition(spark, f"{warehouse}/{archive.dataset}", partition, schema)
+    months = archives.where(F.col("dataset").isin(*schemas)).groupBy("dataset", "year", "month")
+    for table, year, month, names in months.agg(F.collect_set("archive_name")).collect():
+        folder = partition_path(f"{warehouse}/{table}", {"year": year, "month": month})
+        for name in {name.removeprefix("archive_name=") for name in folders.names_in(spark, folder)} & set(names):
+            empty_partition(spark, f"{warehouse}/{table}", dict(zip(ARCHIVE_KEY, (year, month, name))), schemas[table])
 
 
-def load_new_archives(offers: DataFrame, warehouse: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def load_new_archives(offers: DataFrame, warehouse: str, datasets: Sequence[Dataset] = DATASETS) -> None:
     """``load_archives`` for the offers that the warehouse's own log does not show as loaded."""
-    log = LoadLog(offers.sparkSession, warehouse).read()
-    return load_archives(not_yet_loaded(offers, log), warehouse, datasets)
+    with saving_for_now(offers.sparkSession, "outcomes"):
+        load_archives(not_yet_loaded(offers, LoadLog(offers.sparkSession, warehouse).read()), warehouse, datasets)

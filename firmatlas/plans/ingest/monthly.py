@@ -14,42 +14,60 @@ from firmatlas.plans.ingest.loader import load_archives, stored_row_counts
 from firmatlas.sources import tasks
 from firmatlas.sources.feeds import LOAD_LOG, SOURCE_ARCHIVES
 from firmatlas.sources.folders import new_folder
-from firmatlas.sources.load_log import LoadLog, archive_histories, loaded_archives, published_months
+from firmatlas.sources.load_log import (
+    LoadLog,
+    archive_histories,
+    in_published_months,
+    loaded_archives,
+    published_months,
+)
 from firmatlas.sources.registry import snapshot_filter
 from firmatlas.sources.site import (
     ARCHIVE_KEY,
     Opener,
     expected_archives,
+    latest_answers,
+    listed_archives,
     probe_months,
     recorded_offers,
     web_offers,
     with_dataset,
 )
 from firmatlas.sources.tables import stamp_period
-from firmatlas.sources.workspace import save
+from firmatlas.sources.workspace import leaves_only_its_result, save, save_measured
 
 _REPORT = (*ARCHIVE_KEY, "dataset", "status", "row_count", "error")
 
 
 def _load_published(
-    offers: DataFrame, history: DataFrame, warehouse: str, datasets: Sequence[Dataset], opener: Opener
+    archives: DataFrame,
+    offers: DataFrame,
+    history: DataFrame,
+    warehouse: str,
+    datasets: Sequence[Dataset] = DATASETS,
+    opener: Opener = tasks.open_url,
 ) -> DataFrame:
-    """Fetch and load the offers that ``history`` shows as published and not loaded; report on all."""
-    archives = with_dataset(offers.select("archive_id", *ARCHIVE_KEY), datasets)
+    """Load the ``offers`` of the ``archives`` that ``history`` shows as published and not loaded; report on all."""
+    archives = with_dataset(archives.select("archive_id", *ARCHIVE_KEY), datasets)
     archives = attach(archives, published_months(history).withColumn("published", F.lit(True)), ["year", "month"])
     archives = attach(archives, loaded_archives(history).withColumn("done", F.lit(True)), ARCHIVE_KEY)
     status = F.expr("CASE WHEN published IS NULL THEN 'unavailable' WHEN done THEN 'skipped' END")
-    plan = save(archives.withColumn("status", status))
+    plan, any_due = save_measured(archives.withColumn("status", status), F.count_if(F.isnull("status")))
 
     passed_over = plan.where(F.col("status").isNotNull())
     LoadLog(offers.sparkSession, warehouse).append(passed_over, F.col("status"))
-    due = plan.where(F.col("status").isNull()).select("archive_id")
-    if due.isEmpty():
+    if not any_due:
         return passed_over.selectExpr(*_REPORT[:-2], "bigint(NULL) AS row_count", "string(NULL) AS error")
-    outcomes = load_archives(attach(offers, due, "archive_id", "semi"), warehouse, datasets, land=True, opener=opener)
-    return stack([outcomes, passed_over]).select(*_REPORT)
+    due = attach(offers, plan.where(F.col("status").isNull()).select("archive_id"), "archive_id", "semi")
+    return stack([load_archives(due, warehouse, datasets, land=True, opener=opener), passed_over]).select(*_REPORT)
 
 
+def load_recorded(answers: DataFrame, history: DataFrame, warehouse: str) -> DataFrame:
+    """The monthly load from a table of the site's answers, of which each archive's latest counts."""
+    return _load_published(latest_answers(answers), recorded_offers(answers), history, warehouse)
+
+
+@leaves_only_its_result
 def monthly_snapshot_ingest(
     spark: SparkSession,
     source: str,
@@ -67,31 +85,36 @@ def monthly_snapshot_ingest(
     answers = SOURCE_ARCHIVES.read(spark, source)
     if year is not None or month is not None:
         answers = answers.where(snapshot_filter(*checked_month(year, month)))
-    history = stack([LOAD_LOG.read(spark, source), LoadLog(spark, warehouse).read()])
-    return _load_published(recorded_offers(answers), history, warehouse, DATASETS, tasks.open_url)
+    return load_recorded(answers, stack([LOAD_LOG.read(spark, source), LoadLog(spark, warehouse).read()]), warehouse)
 
 
+@leaves_only_its_result
 def ingest_from_site(
     spark: SparkSession,
     base_url: str,
     year: int | str,
     month: int | str,
     warehouse: str,
-    shards: int = 1,
     datasets: Sequence[Dataset] = DATASETS,
     status_of: Callable[[str], int | None] = tasks.head_status,
     opener: Opener = tasks.open_url,
 ) -> DataFrame:
-    """The monthly load against a live site: probe ``<base_url>/<yyyy>-<MM>``, download and load.
+    """The monthly load against a live site: probe ``<base_url>/<yyyy>-<MM>``, list it, download and load.
 
-    ``shards`` is the number of parts in which the site delivers each large dataset.
-    ``status_of`` and ``opener`` make the requests; replace them to add a proxy or credentials.
+    Every listed archive of a dataset is taken, whatever its shard number. A dataset of which the
+    site lists none is reported ``unavailable``. ``status_of`` and ``opener`` make the requests;
+    replace them to add a proxy or credentials.
     """
     months = stamp_period(spark.range(1, numPartitions=1), year, month)
     log = LoadLog(spark, warehouse)
-    log.append(probe_months(months, base_url, status_of), F.lit("probe"))
-    offers = web_offers(expected_archives(months, datasets, shards), base_url)
-    return _load_published(offers, log.read(), warehouse, datasets, opener)
+    log.append(save(probe_months(months, base_url, status_of)), F.lit("probe"))
+    listed = save(listed_archives(save(in_published_months(months, log.read())), base_url, opener))
+    offers = web_offers(listed, base_url)
+    report = _load_published(offers, offers, log.read(), warehouse, datasets, opener)
+    absent = attach(
+        with_dataset(expected_archives(months, datasets), datasets), report.select("dataset"), "dataset", "anti"
+    )
+    return stack([report, absent.withColumn("status", F.lit("unavailable"))])
 
 
 def interrupted_archives(offers: DataFrame, history: DataFrame) -> DataFrame:
@@ -100,6 +123,7 @@ def interrupted_archives(offers: DataFrame, history: DataFrame) -> DataFrame:
     return attach(with_dataset(offers), unfinished, ARCHIVE_KEY, "inner")
 
 
+@leaves_only_its_result
 def resume_loads(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     """Finish the loads that were stopped midway, replacing whatever rows they left behind.
 

@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.catalog import COMPANIES, LARGE_DATASETS, PARTNERS, TAX_REGIMES, dataset_named
+from firmatlas.catalog import COMPANIES, DATASETS, LARGE_DATASETS, Dataset
 from firmatlas.functions.parsing import normalize_nulls, parse_amount, parse_date, positional_columns
 from firmatlas.operators.joins import stack
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.records import only_records, scan_records
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.site import ARCHIVE_KEY, recorded_offers, with_dataset
+from firmatlas.sources.workspace import save
+
+
+def _of_all_tables(rows_of: Callable[[Dataset], DataFrame]) -> DataFrame:
+    """The nine tables one below the other, each row with its ``dataset`` and null in the others' columns."""
+    return stack(rows_of(dataset).select(F.lit(dataset.name).alias("dataset"), "*") for dataset in DATASETS)
 
 
-def named_fields(spark: SparkSession, source: str, table: str = COMPANIES.name) -> DataFrame:
-    """The records of a table's readable archives under their column names, neither checked nor typed."""
-    dataset = dataset_named(table)
-    offers = with_dataset(recorded_offers(SOURCE_ARCHIVES.read(spark, source)), [dataset])
-    records = only_records(scan_records(offers.select(*ARCHIVE_KEY, "source")))
-    return positional_columns(records, dataset, *ARCHIVE_KEY, "record_number")
+def named_fields(spark: SparkSession, source: str) -> DataFrame:
+    """The records of every dataset's readable archives under their column names, neither checked nor typed."""
+    offers = with_dataset(recorded_offers(SOURCE_ARCHIVES.read(spark, source)))
+    records = save(only_records(scan_records(offers.select("dataset", *ARCHIVE_KEY, "source"))))
+    kept = (*ARCHIVE_KEY, "record_number")
+    return _of_all_tables(lambda one: positional_columns(records.where(F.col("dataset") == one.name), one, *kept))
 
 
-def without_null_words(spark: SparkSession, source: str, table: str = PARTNERS.name) -> DataFrame:
-    """A raw extract with empty strings and null words as nulls, and every field still a string."""
-    dataset = dataset_named(table)
-    return normalize_nulls(Registry(spark, source).raw(dataset), dataset)
+def without_null_words(spark: SparkSession, source: str) -> DataFrame:
+    """All raw extracts with empty strings and null words as nulls, and every field still a string."""
+    return _of_all_tables(lambda dataset: normalize_nulls(Registry(spark, source).raw(dataset), dataset))
 
 
-def typed_table(spark: SparkSession, source: str, table: str = TAX_REGIMES.name) -> DataFrame:
-    """A table with its declared types, as every job sees it."""
-    return Registry(spark, source).table(dataset_named(table))
+def typed_tables(spark: SparkSession, source: str) -> DataFrame:
+    """All tables with their declared types, as every job sees them."""
+    return _of_all_tables(Registry(spark, source).table)
 
 
 def date_readings(spark: SparkSession, source: str) -> DataFrame:

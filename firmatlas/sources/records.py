@@ -45,28 +45,28 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(tasks_wanted)
 
 
-def scan_records(files: DataFrame, zipped: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def scan_records(
+    files: DataFrame, zipped: bool = True, block_bytes: int = BLOCK_BYTES, check_first: bool = True
+) -> DataFrame:
     """Expand each row's ``source``, the bytes or the location of a file, into its records.
 
     Other columns are repeated on every record, beside ``record_number`` and the array
     ``fields``. Each file also gives at least one row with null ``fields`` that carries the
     ``seconds`` spent and an ``error``: why the archive is unreadable, or the ``error`` that came
-    in with a null ``source``. An unreadable archive gives no records at all.
+    in with a null ``source``. An unreadable archive gives no records at all. A caller that
+    looks at every archive's errors anyway can turn ``check_first`` off, which saves inflating it twice.
     """
     if "error" not in files.columns:
         files = files.withColumn("error", F.lit(None).cast("string"))
     carried = [name for name in files.columns if name not in ("source", "error")]
-    cut = partial(tasks.cut_blocks, zipped=zipped, block_bytes=block_bytes)
+    cut = partial(tasks.cut_blocks, zipped=zipped, block_bytes=block_bytes, check_first=check_first)
     blocks = spread_files(files).mapInArrow(cut, schema_after(files, _BLOCK_COLUMNS))
     runs = blocks.repartition(parallelism(files.sparkSession), *carried, F.expr(_RUN_OF_BLOCK)).drop("block")
     return runs.mapInArrow(tasks.parse_blocks, schema_after(files, _RECORD_COLUMNS))
 
 
 def only_records(scanned: DataFrame) -> DataFrame:
-    """The records of a scan. Fails rather than return a file cut short by an overlong record."""
-    cut_short = F.col("error").startswith(tasks.OverlongRecord.__name__)
-    keep = F.when(cut_short, F.raise_error("error")).otherwise(F.col("fields").isNotNull())
-    return scanned.where(keep).drop("seconds", "error")
+    return scanned.where("fields IS NOT NULL").drop("seconds", "error")
 
 
 def has_surplus(width: int | Column) -> Column:

@@ -53,8 +53,8 @@ class Registry:
         return replace(self, months=snapshot_filter(year, month))
 
     def during(self, periods: Sequence[int]) -> Registry:
-        months = " OR ".join(f"(year = {one // 100} AND month = {one % 100})" for one in periods)
-        return replace(self, months=F.expr(months or "false"))
+        years = sorted({one // 100 for one in periods})
+        return replace(self, months=F.col("year").isin(years) & period().isin(list(periods)))
 
     def until(self, last_period: int) -> Registry:
         year, month = divmod(last_period, 100)
@@ -92,7 +92,7 @@ class Registry:
             raise FileNotFoundError(f"there is no registry at {self.root}")
         path = self.table_path(dataset)
         if not folders.exists(self.spark, path):
-            path = f"{self.root}/{dataset.archive_names()[0]}"
+            path = f"{self.root}/{dataset.first_archive}"
         return self._narrow(read_table(self.spark, path, dataset.typed_schema), dataset)
 
     def keyed(self, dataset: Dataset) -> DataFrame:

@@ -49,12 +49,24 @@ def below(base: str, path: Column) -> Column:
     return F.concat(F.lit(base.rstrip("/") + "/"), path)
 
 
-def expected_archives(months: DataFrame, datasets: Sequence[Dataset] = DATASETS, shards: int = 1) -> DataFrame:
-    """The archive names that each row of ``months`` should have."""
-    names = [name for dataset in datasets for name in dataset.archive_names(shards)]
+def expected_archives(months: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """The archive names that each row of ``months`` should have at the least."""
+    names = [dataset.first_archive for dataset in datasets]
     return months.select("year", "month", F.explode(F.lit(names)).alias("archive_name"))
 
 
+def listed_archives(months: DataFrame, base_url: str, opener: Opener = tasks.open_url) -> DataFrame:
+    """The archives that the site lists in each month's folder, whatever their shard numbers."""
+    listing = F.udf(lambda url: tasks.list_archives(url, opener), "array<string>", useArrow=True).asNondeterministic()
+    return months.select("year", "month", F.explode(listing(below(base_url, month_folder()))).alias("archive_name"))
+
+
+def latest_answers(answers: DataFrame) -> DataFrame:
+    """Each archive's key with the ``archive_id`` of its latest answer. No content is read."""
+    newest = F.max(F.struct("published_at", "archive_id"))["archive_id"]
+    return answers.groupBy(*ARCHIVE_KEY).agg(newest.alias("archive_id"))
+
+
 def recorded_offers(answers: DataFrame) -> DataFrame:
     """Offers from a table of the site's answers; only status 200 with a body delivers one."""
     fetched = F.col("http_status").eqNullSafe(200) & F.col("content").isNotNull()
@@ -98,9 +110,9 @@ def landed_offers(spark: SparkSession, landing: str) -> DataFrame:
 def probe_months(
     months: DataFrame, base_url: str, status_of: Callable[[str], int | None] = tasks.head_status
 ) -> DataFrame:
-    """Ask the site for each month's folder once, and return the ``http_status`` it answers."""
+    """The ``http_status`` that the site answers for each month's folder; it is asked when the rows are used."""
     status = F.udf(status_of, "int", useArrow=True).asNondeterministic()
-    return save(months.select("year", "month", status(below(base_url, month_folder())).alias("http_status")))
+    return months.select("year", "month", status(below(base_url, month_folder())).alias("http_status"))
 
 
 def land_archives(

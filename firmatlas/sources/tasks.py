@@ -22,8 +22,10 @@ import urllib.request
 import uuid
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -33,7 +35,8 @@ import pyarrow.fs
 from pyspark import cloudpickle
 
 CHUNK_BYTES = 1 << 20
-MAX_RECORD_BYTES = 1 << 28
+# Latin-1 text of this size can fill the 2 GiB that one value may hold in Arrow and in Spark.
+MAX_RECORD_BYTES = 1 << 30
 TIMEOUT_SECONDS = 120
 
 # One record with its line feed, or else the unfinished rest of the text. A quote opens a quoted
@@ -46,6 +49,7 @@ _RECORD = re.compile(
 # block is parsed, a character outside Latin-1 stands in for it.
 _LONE_RETURN = re.compile("\r(?!\n)")
 _STAND_IN = "\ue00d"
+_ZIP_LINK = re.compile(r"""href\s*=\s*["']?(?:[^"'\s>]*/)?([^"'\s>/]+)\.zip["'\s>]""", re.IGNORECASE)
 
 # What zipfile and its codecs raise for a damaged, encrypted or unsupported archive.
 _DAMAGE = (
@@ -56,7 +60,7 @@ _DAMAGE = (
 Batches = Iterable[pa.RecordBatch]
 
 
-class OverlongRecord(Exception):
+class OverlongRecord(ValueError):
     """A record exceeds ``MAX_RECORD_BYTES``, which in practice means that a quote is left open."""
 
 
@@ -95,28 +99,37 @@ def _extend(row: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
 
 
 @contextmanager
-def _first_member(source: bytes | str) -> Iterator[BinaryIO]:
-    """The first member of a ZIP file, opened only after it has passed its checksum."""
+def _first_member(source: bytes | str, check_first: bool) -> Iterator[BinaryIO]:
+    """The first member of a ZIP file. With ``check_first`` it is opened only once it is known to be readable."""
     with _open(source) as file, zipfile.ZipFile(file) as archive:
         if not archive.infolist():
             raise zipfile.BadZipFile("the archive has no member")
         first = archive.infolist()[0]
-        with archive.open(first) as member:
-            while member.read(CHUNK_BYTES):
-                pass
+        if check_first:
+            with archive.open(first) as member:
+                chunks = iter(partial(member.read, CHUNK_BYTES), b"")
+                deque(_whole_records(member, CHUNK_BYTES) if first.file_size > MAX_RECORD_BYTES else chunks, maxlen=0)
         with archive.open(first) as member:
             yield member
 
 
+def _paired_quotes(letters: np.ndarray) -> np.ndarray | None:
+    """The quotes in text that starts with a line feed, if every other one starts a field or is doubled.
+
+    Whether a byte is quoted then follows from the number of quotes before it.
+    """
+    quotes = np.flatnonzero(letters == ord('"'))
+    return quotes if np.isin(letters[quotes[::2] - 1], list(b';\n"')).all() else None
+
+
 def _record_ends(block: bytes) -> np.ndarray:
     """The offset after each line feed that lies outside quotes.
 
     This is the one step that a large file cannot share among tasks. Counting quotes is four times
-    faster than the pattern, and right whenever every opening quote starts a field or is doubled.
+    faster than the pattern.
     """
     letters = np.frombuffer(b"\n" + block, np.uint8)
-    quotes = np.flatnonzero(letters == ord('"'))
-    if np.isin(letters[quotes[::2] - 1], list(b';\n"')).all():
+    if (quotes := _paired_quotes(letters)) is not None:
         line_feeds = np.flatnonzero(letters == ord("\n"))[1:]
         return line_feeds[np.searchsorted(quotes, line_feeds) % 2 == 0]
     return np.cumsum([len(record) for record in _RECORD.findall(block) if record], dtype=np.int64)
@@ -125,7 +138,8 @@ def _record_ends(block: bytes) -> np.ndarray:
 def _whole_records(text: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, int]]:
     """Blocks that end between records. All but the last come with their number of records."""
     block = text.read(block_bytes)
-    while ahead := text.read(block_bytes):
+    # Reading as much again as is held keeps the search through a very long record linear.
+    while ahead := text.read(max(block_bytes, len(block) - block_bytes)):
         ends = _record_ends(block)
         if len(ends):
             lengths = np.diff(ends, prepend=0)
@@ -138,11 +152,11 @@ def _whole_records(text: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, in
     yield block, 0
 
 
-def cut_blocks(batches: Batches, zipped: bool, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def cut_blocks(batches: Batches, zipped: bool, block_bytes: int, check_first: bool = True) -> Iterator[pa.RecordBatch]:
     """Replace ``source``, bytes or a file's location, by blocks of its text.
 
-    A source that is missing or unreadable gives one empty block with an ``error``. An overlong
-    record ends its source with such a block.
+    An archive that is missing or unreadable gives one empty block with an ``error``. Without
+    ``check_first`` it is inflated only once, and that block may follow others, which are then void.
     """
     for row, source, error in _rows(batches, "source", "error"):
         started, number, first_record = time.monotonic(), 0, 1
@@ -161,37 +175,65 @@ def cut_blocks(batches: Batches, zipped: bool, block_bytes: int) -> Iterator[pa.
             yield block_row(b"", error or "nothing to read")
             continue
         try:
-            with (_first_member if zipped else _open)(source) as text:
+            with _first_member(source, check_first) if zipped else _open(source) as text:
                 for block, records in _whole_records(text, block_bytes):
                     yield block_row(block)
                     started, number, first_record = time.monotonic(), number + 1, first_record + records
-        except OverlongRecord as overlong:
-            yield block_row(b"", _describe(overlong))
         except _DAMAGE as damage:
-            # Once blocks have gone out the content is known to be sound: let Spark retry the task.
-            if number or not zipped:
+            # If blocks of checked content have gone out, the fault is the storage's: let Spark retry the task.
+            if (number and check_first) or not zipped:
                 raise
             yield block_row(b"", _describe(damage))
 
 
+def _split_by_arrays(block: bytes) -> pa.ListArray | None:
+    """A block's records without a Python object for any of them; None unless its quotes pair up."""
+    letters = np.frombuffer(b"\n" + block.decode("latin-1").encode() + b"\n", np.uint8)
+    quotes = _paired_quotes(letters)
+    if quotes is None or len(quotes) % 2:
+        return None
+    is_quote = letters == ord('"')
+    is_end = ((letters == ord(";")) | (letters == ord("\n"))) & ~np.logical_xor.accumulate(is_quote)
+    ends = np.flatnonzero(is_end)
+    last_fields = np.flatnonzero(letters[ends] == ord("\n"))
+    line_feeds = ends[last_fields]
+    # The final line feed was added here, so a return before it is text.
+    after_return = letters[line_feeds - 1] == ord("\r")
+    after_return[-1] = False
+
+    kept = ~(is_quote | is_end)
+    kept[line_feeds[after_return] - 1] = False
+    kept[quotes[::2][is_quote[quotes[::2] - 1]]] = True
+    offsets = np.cumsum(kept, dtype=np.int32)[ends]
+    fields = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(offsets), pa.py_buffer(letters[kept]))
+    lines = pa.ListArray.from_arrays(last_fields.astype(np.int32), fields)
+    return lines.filter(np.diff(line_feeds) - after_return[1:] > 1)
+
+
+def _split_by_records(block: bytes) -> pa.ListArray:
+    """The same for any block, also one with stray or unclosed quotes."""
+    csv.field_size_limit(2 * MAX_RECORD_BYTES)
+    text, lone_returns = _LONE_RETURN.subn(_STAND_IN, block.decode("latin-1"))
+    records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
+    fields = pa.array(list(records), pa.list_(pa.string()))
+    if lone_returns:
+        fields = pa.ListArray.from_arrays(fields.offsets, pc.replace_substring(fields.values, _STAND_IN, "\r"))
+    return fields
+
+
 def parse_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Replace each block by its records, plus one row without fields for its time and error."""
-    csv.field_size_limit(2 * MAX_RECORD_BYTES)
     for row, first_record, block, seconds, error in _rows(batches, "first_record", "text", "seconds", "error"):
         started = time.monotonic()
-        text, lone_returns = _LONE_RETURN.subn(_STAND_IN, block.decode("latin-1"))
-        records = list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";")))
-        fields = pa.array([*records, None], pa.list_(pa.string()))
-        if lone_returns:
-            restored = pc.replace_substring(fields.values, _STAND_IN, "\r")
-            fields = pa.ListArray.from_arrays(fields.offsets, restored, mask=fields.is_null())
-        blank = [None] * len(records)
+        records = _split_by_arrays(block)
+        records = _split_by_records(block) if records is None else records
+        is_last = np.arange(len(records) + 1) == len(records)
         yield _extend(
             row,
-            record_number=pa.array([*range(first_record, first_record + len(records)), None], pa.int64()),
-            fields=fields,
-            seconds=pa.array([*blank, seconds + time.monotonic() - started], pa.float64()),
-            error=pa.array([*blank, error], pa.string()),
+            record_number=pa.array(np.arange(len(is_last)) + first_record, mask=is_last),
+            fields=pa.concat_arrays([records, pa.nulls(1, records.type)]),
+            seconds=pa.array(np.full(len(is_last), seconds + time.monotonic() - started), mask=~is_last),
+            error=pa.concat_arrays([pa.nulls(len(records), pa.string()), pa.array([error], pa.string())]),
         )
 
 
@@ -219,24 +261,34 @@ def open_url(url: str) -> BinaryIO:
     return urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS)
 
 
+def list_archives(url: str, opener: Callable[[str], BinaryIO]) -> list[str]:
+    """The names, without ``.zip``, of the archives in the folder at ``url``: its files, or its index page's links."""
+    if url.startswith("file:"):
+        files, path = _file_system(urllib.parse.unquote(url))
+        names = (found.base_name for found in files.get_file_info(pyarrow.fs.FileSelector(path)))
+        return sorted(name.removesuffix(".zip") for name in names if name.endswith(".zip"))
+    with opener(f"{url}/") as page:
+        return sorted({urllib.parse.unquote(name) for name in _ZIP_LINK.findall(page.read().decode("latin-1"))})
+
+
 def _copy(body: BinaryIO, incoming: str, location: str) -> tuple[int, str]:
     """Write ``body`` under a passing name, measure it there, and only then give it its place."""
     files, path = _file_system(location)
-    partial = f"{_file_system(incoming)[1]}/{uuid.uuid4().hex}"
-    for folder in (posixpath.dirname(partial), posixpath.dirname(path)):
+    passing = f"{_file_system(incoming)[1]}/{uuid.uuid4().hex}"
+    for folder in (posixpath.dirname(passing), posixpath.dirname(path)):
         files.create_dir(folder)
-    with files.open_output_stream(partial, compression=None) as file:
+    with files.open_output_stream(passing, compression=None) as file:
         while chunk := body.read(CHUNK_BYTES):
             file.write(chunk)
     # An HTTP answer keeps count of the announced bytes that never came.
     if getattr(body, "length", None):
         raise http.client.IncompleteRead(b"", body.length)
     digest, size = hashlib.sha256(), 0
-    with files.open_input_stream(partial, compression=None) as file:
+    with files.open_input_stream(passing, compression=None) as file:
         while chunk := file.read(CHUNK_BYTES):
             digest.update(chunk)
             size += len(chunk)
-    files.move(partial, path)
+    files.move(passing, path)
     return size, digest.hexdigest()
 
 

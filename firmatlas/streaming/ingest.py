@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import attach
-from firmatlas.plans.ingest.loader import load_new_archives, stored_row_counts
+from firmatlas.plans.ingest.loader import load_archives, load_new_archives, stored_row_counts
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.folders import new_folder
-from firmatlas.sources.load_log import LoadLog
+from firmatlas.sources.load_log import LoadLog, archive_histories
 from firmatlas.sources.records import monthly_files
-from firmatlas.sources.site import ARCHIVE_KEY, file_offers, recorded_offers, with_dataset
+from firmatlas.sources.site import ARCHIVE_KEY, file_offers, landed_offers, recorded_offers, with_dataset
+from firmatlas.sources.workspace import leaves_only_its_result, save
 from firmatlas.streaming.runner import run_available
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -21,12 +22,12 @@ def warehouse_status(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per dataset and month: the archives loaded and failed so far, and the rows stored."""
     outcomes = LoadLog(spark, warehouse).read().where("event IN ('loaded', 'failed')")
     archives = with_dataset(outcomes.groupBy(*ARCHIVE_KEY).agg(F.bool_or(F.col("event") == "loaded").alias("loaded")))
-    archives = attach(archives, stored_row_counts(spark, warehouse), ["dataset", *ARCHIVE_KEY])
-    return archives.groupBy("dataset", "year", "month").agg(
-        F.count_if("loaded").alias("archives_loaded"),
-        F.count_if(~F.col("loaded")).alias("archives_failed"),
-        F.expr("coalesce(sum(row_count), 0) AS row_count"),
+    key = ["dataset", "year", "month"]
+    months = archives.groupBy(*key).agg(
+        F.count_if("loaded").alias("archives_loaded"), F.count_if(~F.col("loaded")).alias("archives_failed")
     )
+    rows = stored_row_counts(spark, warehouse).groupBy(*key).agg(F.sum("row_count").alias("row_count"))
+    return months.join(rows, key, "left").fillna({"row_count": 0})
 
 
 def _follow(offers: DataFrame, warehouse: str, name: str) -> DataFrame:
@@ -49,8 +50,16 @@ def scheduled_incremental_ingest(
     return _follow(offers, warehouse or new_folder(spark, "warehouse"), SOURCE_ARCHIVES.name)
 
 
+@leaves_only_its_result
 def ingest_landed_archives(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
-    """The same for ZIP files that appear in ``<landing>/<yyyy>-<MM>/``. The stream carries only their paths."""
+    """The same for ZIP files that appear in ``<landing>/<yyyy>-<MM>/``. The stream carries only their paths.
+
+    A stream sees each path once, so every run first tries the archives that failed earlier again:
+    the file may have been replaced by a sound one.
+    """
+    failed = archive_histories(LoadLog(spark, warehouse).read()).where("last_event = 'failed' AND NOT loaded")
+    if not failed.isEmpty():
+        load_archives(save(attach(landed_offers(spark, landing), failed, ARCHIVE_KEY, "semi")), warehouse)
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.zip", "maxFileAge": "36500d"}
     listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**options).load(landing)
     return _follow(file_offers(monthly_files(listing)), warehouse, "landing")

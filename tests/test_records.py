@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from firmatlas.catalog import ACTIVITIES, COMPANIES
+from firmatlas.catalog import ACTIVITIES, DATASETS
 from firmatlas.plans.ingest.inspection import archive_records_scan, archive_validation_report, landed_records_scan
 from firmatlas.plans.ingest.planning import fetch_archives
 from firmatlas.plans.ingest.steps import named_fields
 from firmatlas.session import parallelism
 from firmatlas.sources import tasks
 from firmatlas.sources.records import only_records, read_delimited, scan_records
+from firmatlas.sources.site import ARCHIVE_KEY
 from tests.building import zipped
 from tests.comparing import assert_same_rows
 from tests.naive import archives_in, split_records
@@ -57,10 +58,23 @@ def test_a_flipped_or_cut_byte_gives_all_records_or_none(method):
             assert records == ([] if any(row["error"] for row in rows) else split_records(text))
 
 
-def test_a_quote_left_open_ends_the_archive_with_an_error(monkeypatch):
+@pytest.mark.parametrize("check_first", [True, False])
+def test_an_overlong_record_spoils_only_its_own_archive(monkeypatch, check_first):
     monkeypatch.setattr(tasks, "MAX_RECORD_BYTES", 100)
-    rows = scan_in_process(zipped('1;fine\n2;"' + "x\n" * 200), 16)
-    assert rows[-1]["error"].startswith("OverlongRecord")
+    monkeypatch.setattr(tasks, "CHUNK_BYTES", 16)
+    sources = [zipped('1;fine\n2;"' + "x\n" * 200), zipped("3;sound\n" * 50)]
+    batch = pa.record_batch({"id": [1, 2], "source": sources, "error": pa.nulls(2, pa.string())})
+    rows = pa.Table.from_batches(tasks.parse_blocks(tasks.cut_blocks([batch], True, 16, check_first))).to_pylist()
+    assert [(row["id"], row["error"][:14]) for row in rows if row["error"]] == [(1, "OverlongRecord")]
+    assert [row["id"] for row in rows if row["fields"]] == [1] * (not check_first) + [2] * 50
+
+
+@given(st.lists(st.sampled_from(['"a;\n"', '"é""x"', '""', "b", ";", "\n", "\r\n", "\r"]), max_size=20).map("".join))
+@settings(max_examples=1500, deadline=None, database=None)
+def test_the_array_parser_agrees_with_the_record_parser(text):
+    fast = tasks._split_by_arrays(text.encode("latin-1"))
+    assert fast is not None or '"' in text
+    assert fast is None or fast.to_pylist() == split_records(text)
 
 
 def test_one_large_archive_is_parsed_by_many_tasks(spark):
@@ -92,15 +106,17 @@ def test_scans_and_verdicts_match_a_naive_reading(spark, request, tmp_path, tabl
         archive_validation_report(spark, folder),
         [(archive.archive_id, *archive.key, archive.verdict(), *archive.counts()) for archive in archives],
     )
-    assert_same_rows(
-        named_fields(spark, folder),
-        [
-            (*fields, *archive.key, number)
-            for archive in archives
-            if archive.dataset is COMPANIES and archive.records
-            for number, fields in enumerate(archive.padded(), start=1)
-        ],
-    )
+    named = named_fields(spark, folder)
+    for dataset in DATASETS:
+        assert_same_rows(
+            named.where(named.dataset == dataset.name).select(*dataset.columns, *ARCHIVE_KEY, "record_number"),
+            [
+                (*fields, *archive.key, number)
+                for archive in archives
+                if archive.dataset is dataset and archive.records
+                for number, fields in enumerate(archive.padded(), start=1)
+            ],
+        )
 
 
 def test_plain_extracts_keep_every_value_and_take_the_month_from_their_folder(spark, tmp_path):

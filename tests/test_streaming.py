@@ -93,3 +93,16 @@ def test_a_late_file_in_the_landing_folder_joins_its_month(spark, tmp_path):
     assert_same_rows(
         arrive("2024-03/Socios1.zip", zipped("3\n")), [("socios", 2024, 3, 2, 0, 3), ("socios", 2024, 4, 0, 1, 0)]
     )
+
+
+def test_a_repaired_file_is_loaded_once(spark, tmp_path):
+    archive, warehouse = tmp_path / "landing" / "2024-03" / "Cnaes.zip", str(tmp_path / "warehouse")
+    archive.parent.mkdir(parents=True)
+    # The first delivery is cut short on purpose.
+    for content, status in [
+        (zipped("1;a\n")[:30], (0, 1, 0)), (zipped("1;a\n"), (1, 0, 1)), (zipped("1;a\n"), (1, 0, 1))
+    ]:
+        archive.write_bytes(content)
+        assert_same_rows(
+            ingest_landed_archives(spark, str(tmp_path / "landing"), warehouse), [("cnaes", 2024, 3, *status)]
+        )
