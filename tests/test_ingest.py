@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 from urllib.request import HTTPRedirectHandler, OpenerDirector
@@ -13,9 +14,10 @@ import pytest
 from firmatlas import catalog
 from firmatlas.catalog import CODE_LISTS, DATASETS, datasets_from_json
 from firmatlas.plans.ingest import datasets, loader
+from firmatlas.plans.ingest.calendar import calendar_driven_ingest, ingest_due_month
 from firmatlas.plans.ingest.monthly import ingest_from_site, monthly_snapshot_ingest, resume_loads
 from firmatlas.plans.ingest.planning import fetch_archives
-from firmatlas.sources import folders, tasks
+from firmatlas.sources import folders, tasks, workspace
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.load_log import LoadLog
 from firmatlas.sources.registry import Registry
@@ -114,14 +116,15 @@ def test_a_second_monthly_run_skips_what_is_loaded_and_logs_everything(spark, tm
         tmp_path / "source", source_archives=damaged_archives(), load_log=log
     ), tmp_path / "warehouse"
     shared = tmp_path / "shared"
-    monkeypatch.setattr(folders, "shared_folder", lambda _: str(shared))
+    for module in (folders, workspace):
+        monkeypatch.setattr(module, "shared_folder", lambda _: str(shared))
 
     first = {
         row.archive_name: row for row in monthly_snapshot_ingest(spark, source, "2024", "03", str(warehouse)).collect()
     }
     assert {row.month for row in first.values()} == {3}
     assert [first[name].status for name in ("Empresas0", "Empresas1", "Simples")] == ["loaded", "failed", "skipped"]
-    assert shared.exists() and not list(shared.glob("load-*")) and not list(shared.rglob("*.zip"))
+    assert [path.name[:6] for path in shared.iterdir()] == ["table-"] and not list(shared.rglob("*.zip"))
     logged = LoadLog(spark, str(warehouse)).read().where("event IN ('loaded', 'failed')").collect()
     assert {(row.archive_name, row.row_count, row.error) for row in logged} == {
         (name, row.row_count, row.error) for name, row in first.items() if row.status != "skipped"
@@ -194,21 +197,66 @@ def test_a_dataset_of_the_callers_own(spark, tmp_path):
     assert_same_rows(loader.stored_row_counts(spark, registry.root, [reasons]), [("motivos", 2024, 3, "Motivos", 2)])
 
 
-def test_loading_from_a_site_by_address(spark, tmp_path):
+def test_a_site_gives_every_shard_that_it_lists(spark, tmp_path):
     site, warehouse = tmp_path / "the site", str(tmp_path / "warehouse")
 
     def statuses() -> dict[str, str]:
-        report = ingest_from_site(spark, site.as_uri(), 2024, 3, warehouse, shards=2)
-        return {row.archive_name: row.status for row in report.collect()}
+        return {
+            row.archive_name: row.status for row in ingest_from_site(spark, site.as_uri(), 2024, 3, warehouse).collect()
+        }
 
     assert set(statuses().values()) == {"unavailable"}
     (site / "2024-03").mkdir(parents=True)
-    for name in ("Cnaes", "Socios1"):
+    offered = ("Cnaes", "Socios1", "Socios12", "Simples", "Simples3", "Empresas10")
+    for name in (*offered, "Avisos"):
         (site / "2024-03" / f"{name}.zip").write_bytes(zipped("01;2\n"))
-    found = statuses()
-    assert len(found) == 12
-    assert {name for name, status in found.items() if status != "failed"} == {"Cnaes", "Socios1"}
+    absent = ("Estabelecimentos0", "Municipios", "Naturezas", "Qualificacoes", "Paises")
+    assert statuses() == dict.fromkeys(offered, "loaded") | dict.fromkeys(absent, "unavailable")
     assert_same_rows(Registry(spark, warehouse).table(catalog.ACTIVITIES), [("01", "2", 2024, 3)])
+    assert Registry(spark, warehouse).table(catalog.TAX_REGIMES).count() == 2
+
+
+def test_archives_are_read_off_an_index_page():
+    page = b"""<a href="?C=N">x</a><A HREF='/d/2024-03/Socios12.zip'>a</A>
+        <a href=Cnaes.zip>b</a><a href="Cnaes.zip.sig">"""
+    assert tasks.list_archives("https://site.example/2024-03", lambda _: io.BytesIO(page)) == ["Cnaes", "Socios12"]
+
+
+def test_the_latest_answer_for_an_archive_counts(spark, tmp_path):
+    offered = answers(
+        (3, "Cnaes", zipped("1;new\n")), (3, "Cnaes", b"old"), (3, "Paises", b"old"), (3, "Paises", zipped(""))
+    )
+    offered[0]["published_at"] += timedelta(days=1)
+    source = write_tables(tmp_path, source_archives=offered, load_log=entries((3, "probe", 200)))
+    found = monthly_snapshot_ingest(spark, source).select("archive_name", "status", "row_count")
+    assert_same_rows(found, [("Cnaes", "loaded", 1), ("Paises", "loaded", 0)])
+
+
+def test_the_calendar_takes_the_previous_month_once_and_then_the_current_one(spark, tmp_path):
+    offered = answers(
+        (3, "Cnaes", zipped("1;a\n2;b\n")),
+        (4, "Cnaes", zipped("3;c\n")),
+        (4, "Paises", b"cut"),
+        (4, "Paises", zipped("4;d\n")),
+    )
+    offered[-1]["published_at"] = datetime(2024, 4, 30, tzinfo=UTC)
+    log = entries((3, "probe", 200), (4, "probe", 301), (4, "loaded", "Cnaes"), (5, "probe", 200))
+    log[-1]["logged_at"] = datetime(2024, 5, 16, tzinfo=UTC)
+    assert rows_of(
+        calendar_driven_ingest(spark, write_tables(tmp_path, source_archives=offered, load_log=log)).orderBy("run_no")
+    ) == [
+        (1, 2024, 3, True, 1, 0, 0, 2),
+        (2, 2024, 4, True, 1, 0, 1, 1),
+        (3, 2024, 4, True, 1, 1, 0, 1),
+        (4, 2024, 5, False, 0, 0, 0, 0),
+        (5, 2024, 6, False, 0, 0, 0, 0),
+    ]
+
+
+def test_a_live_run_picks_its_own_month(spark, tmp_path):
+    site, warehouse = (tmp_path / "site").as_uri(), str(tmp_path / "warehouse")
+    months = [ingest_due_month(spark, site, warehouse, "2024-01-15T12:00").first()[:2] for _ in range(2)]
+    assert months == [(2023, 12), (2024, 1)]
 
 
 @pytest.mark.parametrize(
