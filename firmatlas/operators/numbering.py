@@ -9,25 +9,16 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import attach
 from firmatlas.session import parallelism
+from firmatlas.sources.workspace import save
 
-SALTS = 1024
 COPIES_PER_TASK = 100_000
 
-_SAMPLED_HITS = 25
-_MOST_CROWDED = 10_000
-
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str], at_least: int) -> DataFrame | None:
-    """The keys, as the struct ``group``, that seem to have ``at_least`` rows; None if none does.
-
-    The answer comes from a sample and names the ten thousand largest groups at most, so it is
-    safe to broadcast. It only chooses between two exact ways of numbering.
-    """
-    fraction = min(1.0, _SAMPLED_HITS / at_least)
-    sizes = rows.select(F.struct(*keys).alias("group")).sample(fraction, seed=1).groupBy("group").count()
-    largest = sizes.where(F.col("count") >= at_least * fraction).orderBy(F.desc("count")).limit(_MOST_CROWDED)
-    found = largest.select("group").toArrow()
-    return rows.sparkSession.createDataFrame(found) if found.num_rows else None
+    """All keys, as the struct ``group``, that have ``at_least`` rows; None if none does."""
+    sizes = rows.groupBy(*keys).count()
+    crowded = sizes.where(F.col("count") >= at_least).select(F.struct(*keys).alias("group"))
+    return None if crowded.isEmpty() else save(crowded)
 
 
 def number_rows(
@@ -39,34 +30,35 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``, which counts each group's rows from 1 without gaps; null keys form a group.
 
-    Ordinary groups go through one window. The ``crowded`` ones are numbered in pieces. Either
-    way a row's number depends on the data alone, so a retried task repeats it.
+    Rows are numbered in ascending order of their other columns, nulls last. Ordinary groups go
+    through one window and the ``crowded`` ones are numbered in pieces, with the very same result.
     """
-    values = [column for column in rows.columns if column not in keys]
-    in_order = Window.partitionBy(*keys).orderBy(*(F.asc_nulls_last(column) for column in values))
-    number = F.row_number().over(in_order).cast("long")
+    order = [F.asc_nulls_last(column) for column in rows.columns if column not in keys]
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     if crowded is None:
         return rows.withColumn(name, number)
     is_crowded = F.struct(*keys) == F.col("group")
-    ordinary = rows.join(F.broadcast(crowded), is_crowded, "anti").withColumn(name, number)
-    large = rows.join(F.broadcast(crowded), is_crowded, "semi")
-    return ordinary.unionByName(_number_in_pieces(large, keys, values, name, copies_per_task))
+    ordinary = rows.join(crowded, is_crowded, "anti").withColumn(name, number)
+    return ordinary.unionByName(
+        _number_in_pieces(rows.join(crowded, is_crowded, "semi"), keys, order, name, copies_per_task)
+    )
 
 
-def _number_in_pieces(
-    rows: DataFrame, keys: Sequence[str], values: Sequence[str], name: str, copies_per_task: int
-) -> DataFrame:
-    """Collapse copies, give each distinct row a range of numbers by salted sums, and unfold it."""
-    piece = F.struct(*keys, F.pmod(F.xxhash64(*values), F.lit(SALTS)).alias("salt"))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).withColumn("_piece", piece)
+def _number_in_pieces(rows: DataFrame, keys: Sequence[str], order: list, name: str, copies_per_task: int) -> DataFrame:
+    """Collapse copies, cut the distinct rows into ranges, give each row a run of numbers, and unfold it.
+
+    The ranges come from a sample, so they are stored: every later read must see the same ones.
+    """
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).repartitionByRange(*keys, *order)
+    distinct = save(distinct.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("range"))))
 
-    earlier_pieces = Window.partitionBy(*(f"_piece.{key}" for key in keys)).orderBy("_piece.salt")
+    earlier_pieces = Window.partitionBy(*(f"_piece.{key}" for key in keys)).orderBy("_piece.range")
     offsets = (
         distinct.groupBy("_piece")
         .agg(F.sum("_copies").alias("size"))
         .select("_piece", (F.sum("size").over(earlier_pieces) - F.col("size")).alias("_offset"))
     )
-    in_piece = Window.partitionBy("_piece").orderBy(*values)
+    in_piece = Window.partitionBy("_piece").orderBy(*order)
     ranges = attach(distinct.withColumn("_last", F.sum("_copies").over(in_piece)), offsets, "_piece")
 
     last = F.col("_offset") + F.col("_last")

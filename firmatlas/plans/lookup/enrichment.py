@@ -109,9 +109,10 @@ def add_company_profile(
     """Add the profiles, building only those of the ``wanted`` keys if such are given."""
     companies = registry.table(catalog.COMPANIES).where("cnpj_basico IS NOT NULL")
     tax_regimes = registry.table(catalog.TAX_REGIMES)
-    crowded = crowded_companies(companies, tax_regimes, scope)
     if wanted is not None:
         companies, tax_regimes = (attach(rows, wanted, wanted.columns, "semi") for rows in (companies, tax_regimes))
+    # A lookup of named companies reads a few rows, and should not wait for a job that counts them first.
+    crowded = crowded_companies(companies, tax_regimes, scope) if registry.company is None else None
     profiles = company_profiles(companies, tax_regimes, registry.table(catalog.LEGAL_FORMS), scope, crowded)
     profiles = profiles.withColumn("cnpj_basico", F.col("base_cnpj"))
     on = _on(scope, "cnpj_basico", "cnpj_basico")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,15 +17,17 @@ from firmatlas.functions.periods import epoch_millis
 from firmatlas.operators.joins import attach
 from firmatlas.operators.numbering import crowded_groups, number_rows
 from firmatlas.plans.lookup.enrichment import ANY_MONTH, LOOKUP_DATASETS, RESULT_COLUMNS, enrich
+from firmatlas.sources import folders
 from firmatlas.sources.feeds import LOOKUP_REQUESTS
-from firmatlas.sources.folders import new_folder
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.workspace import save
+from firmatlas.sources.workspace import leaves_only_its_result, save, save_measured
 
 Parameter = int | str | None
 Request = tuple[Parameter, Parameter, str | None]
 
 REQUEST_KEY = ("year", "month", "cnpj_basico")
+# A request may name any number as its year or month; only a real month has a period.
+ASKED_PERIOD = "CASE WHEN year BETWEEN 0 AND 9999 AND month BETWEEN 0 AND 99 THEN year * 100 + month END"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 # Two ordinary requests, an unpadded key and a missing month.
@@ -46,6 +50,20 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({name: request_number(name) for name in ("year", "month")})
 
 
+def _stored_once(extracts: Registry, month: str, warehouse: str | None) -> Registry:
+    """The month of ``extracts`` in typed tables. A marker, written last, says which extracts they came from."""
+    spark = extracts.spark
+    paths = [folders.qualified(spark, extracts.extract_path(dataset)) for dataset in LOOKUP_DATASETS]
+    version = hashlib.sha256(repr([(path, folders.state_of(spark, path)) for path in paths]).encode()).hexdigest()[:32]
+    warehouse = warehouse or f"{folders.shared_folder(spark)}/lookups-{version}"
+    markers = f"{warehouse}/_stored/{month}"
+    earlier = sorted(folders.names_in(spark, markers))
+    if not earlier or not earlier[-1].endswith(version):
+        extracts.store(LOOKUP_DATASETS, warehouse)
+        folders.touch(spark, f"{markers}/{len(earlier):06d}-{version}")
+    return replace(extracts, root=warehouse)
+
+
 def establishment_lookup(
     spark: SparkSession,
     source: str,
@@ -57,13 +75,13 @@ def establishment_lookup(
     """One company's establishments in one month, with the details of that same month.
 
     The answer comes from typed tables partitioned by month, and both the month and the key
-    reach their scans. If ``source`` holds raw extracts, the month is first stored in
-    ``warehouse``; name that folder as the ``source`` of further lookups. A null or malformed
+    reach their scans. If ``source`` holds raw extracts, the month is stored in ``warehouse`` the
+    first time it is asked for, and again only if the extracts change. A null or malformed
     parameter gives no rows.
     """
     registry = Registry(spark, source).at(year, month)
     if registry.is_raw(ESTABLISHMENTS):
-        registry = registry.store(LOOKUP_DATASETS, warehouse or new_folder(spark, "warehouse"))
+        registry = _stored_once(registry, f"{as_number(year)}-{as_number(month)}", warehouse)
     company = registry.for_companies(cnpj_basico)
     return enrich(company.table(ESTABLISHMENTS), company).select(*RESULT_COLUMNS)
 
@@ -84,8 +102,10 @@ def establishment_lookup_all_snapshots(
 
 
 def _requested_rows(spark: SparkSession, source: str) -> DataFrame:
-    registry = Registry(spark, source)
-    wanted = parsed_requests(LOOKUP_REQUESTS.read(spark, source)).select(*REQUEST_KEY).distinct()
+    """Only the months that someone asks for are read."""
+    wanted = parsed_requests(LOOKUP_REQUESTS.read(spark, source)).select(*REQUEST_KEY)
+    wanted, months = save_measured(wanted.distinct(), F.collect_set(F.expr(ASKED_PERIOD)))
+    registry = Registry(spark, source).during(sorted(months))
     return enrich(attach(registry.table(ESTABLISHMENTS), wanted, REQUEST_KEY, "semi"), registry, wanted=wanted)
 
 
@@ -94,10 +114,12 @@ def lookup_batch(spark: SparkSession, source: str) -> DataFrame:
     return _requested_rows(spark, source).drop("cnpj_basico")
 
 
+@leaves_only_its_result
 def lookup_json_pages(spark: SparkSession, source: str, page_size: int = 1000) -> DataFrame:
     """Answer all distinct requests that find something, as JSON arrays of ``page_size`` records at most.
 
-    Pages count from 1 and only the last may be short. A chain of any size can be served this way.
+    Records are in the order of their JSON text. Pages count from 1 and only the last may be short.
+    A chain of any size can be served this way.
     """
     records = save(
         _requested_rows(spark, source).select(*REQUEST_KEY, F.to_json(json_record(), JSON_OPTIONS).alias("record"))

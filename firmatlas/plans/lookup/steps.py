@@ -10,6 +10,7 @@ from firmatlas.catalog import ACTIVITIES, COMPANIES, ESTABLISHMENTS, LEGAL_FORMS
 from firmatlas.functions.identifiers import cnpj
 from firmatlas.functions.labels import size_label, status_label
 from firmatlas.functions.text import address_line, phone_number
+from firmatlas.operators.numbering import crowded_groups, number_rows
 from firmatlas.plans.lookup import enrichment
 from firmatlas.sources.registry import Registry
 
@@ -67,14 +68,13 @@ def establishments_with_profile(spark: SparkSession, source: str) -> DataFrame:
     return joined.select("year", "month", "cnpj", *profile)
 
 
-def profiles_across_months(spark: SparkSession, source: str) -> DataFrame:
-    """The numbered profiles that lookups see when the rows of every stored month match."""
-    registry = Registry(spark, source)
-    companies, tax_regimes = registry.table(COMPANIES), registry.table(TAX_REGIMES)
-    crowded = enrichment.crowded_companies(companies, tax_regimes, enrichment.ANY_MONTH)
-    return enrichment.company_profiles(
-        companies, tax_regimes, registry.table(LEGAL_FORMS), enrichment.ANY_MONTH, crowded
+def numbered_company_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Every company row with ``num``, its place among that month's rows of the same key."""
+    key = ["year", "month", "cnpj_basico"]
+    rows = Registry(spark, source).table(COMPANIES).select(
+        *key, "razao_social", "natureza_juridica", "porte_da_empresa"
     )
+    return number_rows(rows, key, "num", crowded_groups(rows, key, enrichment.CROWDED_ROWS))
 
 
 def enrich_all_months(spark: SparkSession, source: str) -> DataFrame:

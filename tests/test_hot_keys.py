@@ -15,7 +15,7 @@ from firmatlas.plans.market.demography import successor_establishments
 from firmatlas.plans.ownership.network import economic_groups, exposure_to_unfit_companies
 from firmatlas.verification import expected_sql
 from tests.building import START, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows, query, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +38,7 @@ def crowded(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("job", [company_profile, enrich_registry_month, lookup_batch])
 def test_crowded_companies_keep_every_profile_and_number(spark, crowded, job):
-    found = job(spark, crowded)
-    statement = expected_sql(job)
-    assert_same_rows(found.drop("num"), query(crowded, f"SELECT * EXCLUDE (num) FROM ({statement})"))
-    assert_same_rows(found.select("base_cnpj", "num"), query(crowded, f"SELECT base_cnpj, num FROM ({statement})"))
+    assert_matches_sql(job(spark, crowded), crowded, expected_sql(job))
 
 
 def test_crowded_tax_regimes_join_as_ordinary_ones_do(spark, crowded):
