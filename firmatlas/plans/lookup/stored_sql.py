@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -16,6 +17,15 @@ STATEMENTS = Path(__file__).with_name("statements")
 
 # Two ordinary runs, and one whose state would change the statement if it were pasted in as text.
 EXAMPLE_RUNS = ((2024, 1, "SP"), (2023, 12, "MG"), (2024, 1, "SP' OR '1'='1"))
+SEGMENT_RUNS = ((2024, 1), (2023, 12), (2024, None))
+
+# What a semicolon can hide in: raw and ordinary strings, quoted names, hints and comments, which nest.
+_PIECE = re.compile(
+    r"""[rR]'[^']*' | [rR]"[^"]*" | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*`
+        | --[^\n]* | /\*\+.*?\*/ | /\* | \w+ | .""",
+    re.VERBOSE | re.DOTALL,
+)
+_IN_COMMENT = re.compile(r"/\*|\*/|.", re.DOTALL)
 
 
 def expose_tables(spark: SparkSession, source: str, datasets: Sequence[Dataset] = DATASETS) -> None:
@@ -25,13 +35,41 @@ def expose_tables(spark: SparkSession, source: str, datasets: Sequence[Dataset]
         registry.table(dataset).createOrReplaceTempView(dataset.name)
 
 
-def run_statement(
-    spark: SparkSession, name: str, parameters: Sequence = (), folder: str | Path = STATEMENTS
-) -> DataFrame:
-    """Run ``<folder>/<name>.sql``, binding ``parameters`` to its ``?`` marks as values, never as text."""
+def split_statements(script: str) -> list[str]:
+    """The statements between the semicolons of ``script``, without comments. Quoted text is left alone."""
+    statements, depth, position = [""], 0, 0
+    while position < len(script):
+        piece = (_IN_COMMENT if depth else _PIECE).match(script, position)[0]
+        position += len(piece)
+        if piece == "/*" or depth:
+            depth += (piece == "/*") - (piece == "*/")
+            statements[-1] += " "
+        elif piece == ";":
+            statements.append("")
+        elif not piece.startswith("--"):
+            statements[-1] += piece
+    if depth:
+        raise ValueError("a comment is left open")
+    return [statement.strip() for statement in statements if statement.strip()]
+
+
+def run_script(
+    spark: SparkSession, name: str, parameters: Sequence = (), folder: str | Path = STATEMENTS, fetch: bool = True
+) -> DataFrame | None:
+    """Run the statements of ``<folder>/<name>.sql`` in order, and return the last one's rows.
+
+    ``parameters`` are bound to the ``?`` marks of the last statement as values, never as text.
+    Without ``fetch`` the script runs for its effects alone, and nothing is returned.
+    """
     if not name.isidentifier():
-        raise ValueError(f"{name!r} is not the name of a statement")
-    return spark.sql((Path(folder) / f"{name}.sql").read_text("utf-8"), args=list(parameters))
+        raise ValueError(f"{name!r} is not the name of a script")
+    statements = split_statements((Path(folder) / f"{name}.sql").read_text("utf-8"))
+    if not statements:
+        raise ValueError(f"the script {name} has no statement")
+    for statement in statements[:-1]:
+        spark.sql(statement)
+    result = spark.sql(statements[-1], args=list(parameters))
+    return result if fetch else None
 
 
 def parameterized_sql_report(
@@ -41,9 +79,17 @@ def parameterized_sql_report(
     runs: Sequence[Sequence] = EXAMPLE_RUNS,
     folder: str | Path = STATEMENTS,
 ) -> DataFrame:
-    """Run a stored statement once for each list of parameters; ``run_no`` counts the runs from 1."""
+    """Run a stored script once for each list of parameters; ``run_no`` counts the runs from 1."""
     expose_tables(spark, source)
     return stack(
-        run_statement(spark, name, parameters, folder).select(F.lit(number).alias("run_no"), "*")
+        run_script(spark, name, parameters, folder).select(F.lit(number).alias("run_no"), "*")
         for number, parameters in enumerate(runs, start=1)
     )
+
+
+def sql_script_report(spark: SparkSession, source: str, runs: Sequence[Sequence] = SEGMENT_RUNS) -> DataFrame:
+    """Active establishments and their companies by state and company size, from a script of two views and a query.
+
+    Each of ``runs`` is a year and a month; a null finds nothing.
+    """
+    return parameterized_sql_report(spark, source, "active_segments", runs)

@@ -10,19 +10,20 @@ from datetime import date
 import pytest
 
 from firmatlas.catalog import DATASETS
-from firmatlas.plans.lookup.enrichment import RESULT_COLUMNS
+from firmatlas.plans.lookup.enrichment import LOOKUP_DATASETS, RESULT_COLUMNS
 from firmatlas.plans.lookup.months import enrich_registry_month, export_registry_json
 from firmatlas.plans.lookup.requests import (
     establishment_lookup,
     establishment_lookup_all_snapshots,
+    lookup_batch,
     lookup_json,
     lookup_json_pages,
     lookup_json_response,
 )
-from firmatlas.plans.lookup.stored_sql import parameterized_sql_report, run_statement
+from firmatlas.plans.lookup.stored_sql import parameterized_sql_report, run_script, split_statements
 from firmatlas.plans.market.contacts import prospect_list
 from firmatlas.sources.registry import Registry
-from tests.building import write_tables
+from tests.building import START, write_rows, write_tables
 from tests.comparing import assert_same_rows, query, rows_of
 
 TABLES = {
@@ -188,7 +189,7 @@ def test_a_users_own_statement_sees_typed_tables_and_bound_values(spark, warehou
     )
     assert rows_of(report) == [(1, date(2024, 1, 15))]
     with pytest.raises(ValueError):
-        run_statement(spark, "../dates", folder=tmp_path)
+        run_script(spark, "../dates", folder=tmp_path)
 
 
 def test_the_prospect_list_is_written_with_a_header(spark, awkward, tmp_path):
@@ -201,3 +202,48 @@ def test_the_prospect_list_is_written_with_a_header(spark, awkward, tmp_path):
         written += [tuple(value or None for value in row) for row in rows]
     assert written
     assert_same_rows(written, prospects)
+
+
+def test_a_second_lookup_writes_nothing_until_the_extracts_change(spark, tmp_path):
+    def lookup(*names: str) -> dict:
+        if names:
+            write_tables(
+                tmp_path / "raw", estabelecimentos=[{"cnpj_basico": "1", "nome_fantasia": name} for name in names]
+            )
+        rows = establishment_lookup(spark, str(tmp_path / "raw"), 2024, "01", "1", str(tmp_path / "typed")).collect()
+        assert not names or sorted(row.nome_fantasia for row in rows) == list(names)
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "typed").rglob("*")}
+
+    first = lookup("A")
+    assert lookup() == first != lookup("B", "C")
+
+
+def test_a_batch_scans_only_the_months_that_are_asked_for(spark, tmp_path):
+    rows = [{"cnpj_basico": "1", "month": month} for month in (1, 2, 3)]
+    asked = [{"request_id": 1, "requested_at": START, "year": "2024", "month": "02", "cnpj_basico": "1"}]
+    source = write_tables(
+        tmp_path / "raw", estabelecimentos=rows, empresas=rows, dados_do_simples=rows, lookup_requests=asked
+    )
+    stored = Registry(spark, source).store(LOOKUP_DATASETS, str(tmp_path / "typed")).root
+    write_rows(tmp_path / "typed" / "lookup_requests.parquet", "lookup_requests", asked)
+    # The other months are damaged on purpose: reading any of them would fail.
+    for path in [*(tmp_path / "typed").rglob("month=[13]/*.parquet")]:
+        path.write_bytes(b"unreadable")
+    assert [row.month for job in (lookup_batch, lookup_json_pages) for row in job(spark, stored).collect()] == [2, 2]
+
+
+def test_scripts_are_split_only_at_real_semicolons():
+    script = r"""SELECT ';', "a;", `b;` -- c; isn't ?
+        ; /* d; /* nested; */ ' */ SELECT /*+ REBALANCE */ 'it\'s;', r'\', 'x'';' ;; -- the end"""
+    assert [" ".join(statement.split()) for statement in split_statements(script)] == [
+        """SELECT ';', "a;", `b;`""",
+        r"""SELECT /*+ REBALANCE */ 'it\'s;', r'\', 'x'';'""",
+    ]
+
+
+def test_a_script_can_run_for_its_effects_alone(spark, tmp_path):
+    (tmp_path / "views.sql").write_text(
+        "CREATE OR REPLACE TEMP VIEW one AS SELECT 1 AS n; CREATE OR REPLACE TEMP VIEW two AS SELECT n + 1 FROM one;"
+    )
+    assert run_script(spark, "views", folder=tmp_path, fetch=False) is None
+    assert rows_of(spark.table("two")) == [(2,)]
