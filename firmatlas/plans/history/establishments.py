@@ -12,8 +12,8 @@ from firmatlas.functions.labels import status_label
 from firmatlas.functions.periods import year_and_month
 from firmatlas.operators.changes import consecutive_states, monthly_states
 from firmatlas.sources.folders import new_folder
-from firmatlas.sources.registry import Registry, snapshots
-from firmatlas.sources.tables import MergedTable, publish
+from firmatlas.sources.registry import Registry, snapshot_filter, snapshots
+from firmatlas.sources.tables import MergedTable, publish, read_table, write_month
 
 TRACKED = (
     "situacao_cadastral", "nome_fantasia", "cnae_fiscal_principal", "municipio", "cep", "logradouro", "numero",
@@ -27,9 +27,20 @@ def _month_to_month(registry: Registry, values: Sequence[str], condition: str =
     return consecutive_states(states, ["cnpj"], snapshots(registry.table(ESTABLISHMENTS)))
 
 
-def establishment_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The feed of establishments added, removed or changed in a tracked value, stored by month."""
-    pairs = _month_to_month(Registry(spark, source), TRACKED).where("NOT before <=> after")
+def establishment_changes(
+    spark: SparkSession, source: str, output: str | None = None, periods: Sequence[int] | None = None
+) -> DataFrame:
+    """The feed of establishments added, removed or changed in a tracked value, stored by month.
+
+    With ``periods``, only those months are worked out and replaced, each from itself and the snapshot before it.
+    """
+    registry = Registry(spark, source)
+    if periods is not None:
+        held = snapshots(registry.table(ESTABLISHMENTS))
+        registry = registry.during([one for pair in zip(held, held[1:]) if pair[1] in periods for one in pair])
+    pairs = _month_to_month(registry, TRACKED).where("NOT before <=> after")
+    if periods is not None:
+        pairs = pairs.where(F.col("period").isin(list(periods)))
     differing = ", ".join(f"CASE WHEN NOT before.{name} <=> after.{name} THEN '{name}' END" for name in TRACKED)
     changes = pairs.select(
         *year_and_month(),
@@ -37,12 +48,20 @@ def establishment_changes(spark: SparkSession, source: str, output: str | None =
         F.expr("CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS change"),
         F.expr(f"if(before IS NULL OR after IS NULL, array(), array_compact(array({differing}))) AS changed_columns"),
     )
-    return publish(changes, output, "establishment_changes", ["year", "month"])
+    if periods is None or output is None:
+        return publish(changes, output, "establishment_changes", ["year", "month"])
+    for period in periods:
+        write_month(
+            changes.where(snapshot_filter(*divmod(period, 100))),
+            f"{output}/establishment_changes",
+            *divmod(period, 100),
+        )
+    return read_table(spark, f"{output}/establishment_changes", changes.schema)
 
 
-def current_table(spark: SparkSession, path: str) -> MergedTable:
+def current_table(spark: SparkSession, path: str, buckets: int = 16) -> MergedTable:
     values = ", ".join(f"{name} {ESTABLISHMENTS.fields[name]}" for name in CURRENT)
-    return MergedTable(spark, path, f"cnpj string, {values}, first_period int, last_period int")
+    return MergedTable(spark, path, f"cnpj string, {values}, first_period int, last_period int", "cnpj", buckets)
 
 
 def merge_snapshot(table: MergedTable, establishments: DataFrame) -> None:
@@ -58,19 +77,20 @@ def merge_snapshot(table: MergedTable, establishments: DataFrame) -> None:
 
 
 def merge_current_establishments(
-    spark: SparkSession, source: str, periods: Sequence[int] | None = None, output: str | None = None
+    spark: SparkSession, source: str, periods: Sequence[int] | None = None, output: str | None = None, buckets: int = 16
 ) -> DataFrame:
     """Merge ``periods``, by default all snapshots, into a table of one row per establishment ever seen.
 
     Merging a month again, or after a later one, changes nothing. An establishment that has
-    vanished keeps its last values, with ``in_latest`` false.
+    vanished keeps its last values, with ``in_latest`` false. A merge rewrites only those of the
+    table's ``buckets`` that its rows fall in.
     """
     registry = Registry(spark, source)
-    table = current_table(spark, output or new_folder(spark, "current"))
-    held = snapshots(registry.table(ESTABLISHMENTS))
-    for period in held if periods is None else periods:
+    table = current_table(spark, output or new_folder(spark, "current"), buckets)
+    for period in snapshots(registry.table(ESTABLISHMENTS)) if periods is None else periods:
         merge_snapshot(table, registry.during([period]).establishments())
-    return table.read().withColumn("in_latest", F.col("last_period") >= max(held, default=0))
+    latest = table.read().agg(F.max("last_period")).first()[0]
+    return table.read().withColumn("in_latest", F.col("last_period") == F.lit(latest))
 
 
 def status_transitions(spark: SparkSession, source: str) -> DataFrame:

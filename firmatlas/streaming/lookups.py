@@ -9,11 +9,11 @@ from firmatlas.catalog import COMPANIES, ESTABLISHMENTS
 from firmatlas.functions.labels import is_active
 from firmatlas.functions.periods import day_in, hour_start
 from firmatlas.operators.joins import attach, stack
-from firmatlas.plans.lookup.requests import REQUEST_KEY, parsed_requests
+from firmatlas.plans.lookup.requests import ASKED_PERIOD, REQUEST_KEY, parsed_requests
 from firmatlas.sources.feeds import LOOKUP_REQUESTS
 from firmatlas.sources.folders import new_folder
 from firmatlas.sources.registry import Registry, snapshots
-from firmatlas.sources.tables import read_table, write_partitions
+from firmatlas.sources.tables import MergedTable, read_table, write_partitions
 from firmatlas.streaming.runner import keep_and_recall, run_available
 
 ANSWERS = (
@@ -26,8 +26,6 @@ HOURS = (
 )
 
 _IS_BAD = "year IS NULL OR month IS NULL OR cnpj_basico IS NULL"
-# A request may name any number as its year or month; only a real month has a period.
-_ASKED_PERIOD = "CASE WHEN year BETWEEN 0 AND 9999 AND month BETWEEN 0 AND 99 THEN year * 100 + month END"
 
 
 def answer_requests(requests: DataFrame, registry: Registry, periods: list[int]) -> DataFrame:
@@ -44,7 +42,7 @@ def answer_requests(requests: DataFrame, registry: Registry, periods: list[int])
     outcome = (
         F.when(F.expr(_IS_BAD), "bad_parameter")
         .when(F.col("establishments").isNotNull(), "found")
-        .when(F.expr(_ASKED_PERIOD).isin(periods), "not_found")
+        .when(F.expr(ASKED_PERIOD).isin(periods), "not_found")
         .otherwise("no_snapshot")
     )
     answers = attach(requests, found.where("establishments > 0"), REQUEST_KEY).withColumn("outcome", outcome)
@@ -65,7 +63,7 @@ def stream_lookup_answers(
     stored = snapshots(registry.table(ESTABLISHMENTS))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        asked_period = F.expr(_ASKED_PERIOD)
+        asked_period = F.expr(ASKED_PERIOD)
         days, periods = batch.agg(
             F.collect_set("day"), F.collect_set(F.when(asked_period.isin(stored), asked_period))
         ).first()
@@ -82,11 +80,11 @@ def stream_lookup_answers(
 
 
 def hourly_figures(requests: DataFrame) -> DataFrame:
-    """Requests, bad requests, distinct companies and the most requested one, per ``day`` and hour."""
-    keys = requests.distinct().groupBy("day", "window_start", "cnpj_basico").agg(
+    """Requests, bad requests, distinct companies and the most requested one, per hour."""
+    keys = requests.distinct().groupBy("window_start", "cnpj_basico").agg(
         F.count("*").alias("requests"), F.count_if("is_bad").alias("bad_requests")
     )
-    hours = keys.groupBy("day", "window_start").agg(
+    hours = keys.groupBy("window_start").agg(
         F.sum("requests").alias("requests"),
         F.sum("bad_requests").alias("bad_requests"),
         F.count("cnpj_basico").alias("companies"),
@@ -99,12 +97,18 @@ def hourly_figures(requests: DataFrame) -> DataFrame:
 def stream_request_windows(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep ``<output>/hours`` exact per UTC hour. A batch recounts only the days that it touches."""
+    """Keep ``<output>/hours`` exact per UTC hour. A batch recounts only the hours that it touches."""
     output = output or new_folder(spark, "traffic")
+    hours = MergedTable(spark, f"{output}/hours", HOURS, "window_start", buckets=1)
+
+    def fullest(counts: DataFrame) -> DataFrame:
+        """An hour only ever gains requests, so its latest count is its greatest."""
+        figures = F.max(F.struct(*counts.columns[1:])).alias("figures")
+        return counts.groupBy("window_start").agg(figures).select("window_start", "figures.*")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        requests = keep_and_recall(batch, batch_id, f"{output}/requests", "day")
-        write_partitions(hourly_figures(requests).hint("rebalance", "day"), f"{output}/hours", ["day"])
+        requests = keep_and_recall(batch, batch_id, f"{output}/requests", "day", "window_start")
+        hours.merge(hourly_figures(requests), fullest)
 
     requests = parsed_requests(LOOKUP_REQUESTS.stream(spark, source, files_per_batch)).select(
         "request_id",
@@ -114,4 +118,4 @@ def stream_request_windows(
         day_in("requested_at").alias("day"),
     )
     run_available(requests, recount, f"{output}/_progress")
-    return read_table(spark, f"{output}/hours", HOURS)
+    return hours.read()

@@ -16,13 +16,19 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], p
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def keep_and_recall(rows: DataFrame, batch_id: int, path: str, partition: str) -> DataFrame:
+def keep_and_recall(rows: DataFrame, batch_id: int, path: str, partition: str, hour: str | None = None) -> DataFrame:
     """Keep a batch's ``rows``, and return all rows kept so far in the partitions that it touched.
 
     A replayed batch overwrites its own folders. ``partition`` is a day or a month, so the list of
-    touched values stays short.
+    touched values stays short. If ``hour`` names a timestamp column, only its touched values come back.
     """
     touched = Observation()
     stamped = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", partition)
-    write_partitions(stamped.observe(touched, F.collect_set(partition).alias("values")), path, [partition, "batch_id"])
-    return read_table(rows.sparkSession, path, rows.schema).where(F.col(partition).isin(touched.get["values"]))
+    # Whole numbers, unlike timestamps, reach Python and return without a time zone's ambiguous hours.
+    narrowed = {"partitions": F.col(partition)} | ({"hours": F.unix_micros(hour)} if hour else {})
+    measures = (F.collect_set(value).alias(name) for name, value in narrowed.items())
+    write_partitions(stamped.observe(touched, *measures), path, [partition, "batch_id"])
+    kept = read_table(rows.sparkSession, path, rows.schema)
+    for name, value in narrowed.items():
+        kept = kept.where(value.isin(touched.get[name]))
+    return kept

@@ -39,16 +39,16 @@ def _summarise(rows: DataFrame) -> DataFrame:
 
 
 def stream_establishment_status(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None, buckets: int = 16
 ) -> DataFrame:
     """Keep each establishment's latest status and its count of changes in ``<output>/statuses``.
 
     The table holds one status per month seen, so a late row of an old month corrects the
-    history, and a repeated row or batch changes nothing. A monthly delivery touches nearly every
-    establishment, so each batch rewrites the table.
+    history, and a repeated row or batch changes nothing. A batch rewrites only those of the
+    table's ``buckets`` that its rows fall in.
     """
     output = output or new_folder(spark, "statuses")
-    table = MergedTable(spark, f"{output}/statuses", STATUSES)
+    table = MergedTable(spark, f"{output}/statuses", STATUSES, "cnpj", buckets)
     rows = cast_to_schema(SNAPSHOT_ROWS.stream(spark, source, files_per_batch), ESTABLISHMENTS)
     seen = F.struct(period().alias("period"), F.col("situacao_cadastral").alias("status"))
     rows = rows.dropna(subset=["cnpj_basico", "situacao_cadastral"]).select(
