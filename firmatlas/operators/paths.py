@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import attach, stack
+from firmatlas.sources.tables import no_rows, read_table
 from firmatlas.sources.workspace import Workspace, save, workspace
 
 _STEPS_PER_JOB = 4
@@ -27,21 +28,24 @@ def reaching_sources(arcs: DataFrame) -> DataFrame:
             joined = attach(by, reached.select("node", "source", "depth"), {"up": "node"}, "inner")
             return joined.selectExpr("node", "source", "depth + length AS depth")
 
-        reached = from_source.where("NOT single").selectExpr("node", "source", "depth", "true AS fresh")
+        # Each pass appends its frontier: the pairs that it reached first, or by a shorter way.
+        found, pair = f"{work.folder}/reached", ["node", "source"]
+        offers = from_source.where("NOT single").select(*pair, "depth")
+        reached = no_rows(arcs.sparkSession, offers.schema)
         while True:
-            offers = extend(from_junction.where("NOT single"), reached.where("fresh"))
-            shortest = (
-                stack([offers, reached.selectExpr("node", "source", "depth", "depth AS known")])
-                .groupBy("node", "source")
-                .agg(F.min("depth").alias("depth"), F.min("known").alias("known"))
-                .selectExpr("node", "source", "depth", "NOT depth <=> known AS fresh")
-            )
-            reached, improved = work.save_measured(shortest, F.count_if("fresh"))
+            offers = work.save(offers.groupBy(*pair).agg(F.min("depth").alias("depth")))
+            known = reached.join(offers, pair, "semi").groupBy(*pair).agg(F.min("depth").alias("known"))
+            better = offers.join(known, pair, "left").where("known IS NULL OR depth < known").drop("known")
+            frontier, improved = work.save_measured(better, F.count("*"))
             if not improved:
                 break
+            frontier.write.mode("append").parquet(found)
+            reached = read_table(arcs.sparkSession, found, frontier.schema)
+            offers = extend(from_junction.where("NOT single"), frontier)
+        reached = reached.groupBy(*pair).agg(F.min("depth").alias("depth"))
 
         chained = [from_source.where("single").drop("single"), extend(from_junction.where("single"), reached)]
-        return save(stack([reached.drop("fresh"), *chained]))
+        return save(stack([reached, *chained]))
 
 
 def _skip_chains(arcs: DataFrame, work: Workspace) -> DataFrame:
@@ -71,6 +75,32 @@ def _skip_chains(arcs: DataFrame, work: Workspace) -> DataFrame:
         links = links.where("kind != 'chain'").unionByName(jumped)
 
 
+def reachable(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The distinct ``node`` rows of ``seeds``, and all that the arcs ``(a, b)`` lead to from them.
+
+    One arc out of every node is doubled again and again into shortcuts of 2, 4, 8... steps, so the
+    search crosses a long chain in logarithmically many passes. Each pass adds only its frontier.
+    """
+    with workspace(arcs.sparkSession, "reachable") as work:
+        arcs = work.save(arcs.where("a != b").select("a", "b"))
+        ways, jumps, before = [arcs], arcs.groupBy("a").agg(F.min("b").alias("b")), None
+        while True:
+            doubled = attach(jumps, jumps.selectExpr("a AS via", "b AS end"), {"b": "via"}, "inner")
+            jumps, count = work.save_measured(doubled.selectExpr("a", "end AS b"), F.count("*"))
+            ways.append(jumps)
+            if count in (0, before):
+                break
+            before = count
+        ways = work.save(stack(ways))
+
+        frontiers, added = [work.save(seeds.select("node").distinct())], True
+        while added:
+            ahead = attach(ways, frontiers[-1], {"a": "node"}, "semi").selectExpr("b AS node").distinct()
+            frontier, added = work.save_measured(ahead.join(stack(frontiers), "node", "anti"), F.count("*"))
+            frontiers.append(frontier)
+        return save(stack(frontiers))
+
+
 def nearest_seeds(members: DataFrame, seeds: DataFrame, max_steps: int) -> DataFrame:
     """Each ``node`` within ``max_steps`` of a seed, with ``distance`` and the smallest ``seed`` that near.
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from firmatlas.operators.components import connected_components, cyclic_components
 from firmatlas.operators.joins import attach, attach_crowded
 from firmatlas.operators.numbering import crowded_groups, number_rows
-from firmatlas.operators.paths import nearest_seeds, page_rank, reaching_sources
+from firmatlas.operators.paths import nearest_seeds, page_rank, reachable, reaching_sources
 from firmatlas.operators.quantiles import exact_medians
 from firmatlas.operators.similarity import similar_pairs
+from firmatlas.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, rows_of
 
 SMALL_PARTITIONS = {
@@ -92,6 +93,26 @@ def test_reaching_sources(frame, arcs):
     assert_same_rows(reaching_sources(frame), expected)
 
 
+def test_reachable(spark, frame, arcs):
+    seeds = sorted({a for a, _ in arcs})[:2] + ["alone"]
+    found = reachable(frame, spark.createDataFrame([(seed,) for seed in seeds * 2], "node string"))
+    assert_same_rows(found, {(node,) for seed in seeds for node in (seed, *distances(arcs, seed))})
+
+
+def test_a_ladder_of_double_owners_writes_each_row_once(spark, monkeypatch):
+    rungs = [(f"{a}{level}", f"{b}{level + 1}") for level in range(6) for a in "lr" for b in "lr"]
+    written, save_measured = [], Workspace.save_measured
+
+    def counting(work, rows, measure):
+        stored, value = save_measured(work, rows, measure)
+        written.extend(rows_of(stored) if "source" in rows.columns else [])
+        return stored, value
+
+    monkeypatch.setattr(Workspace, "save_measured", counting)
+    assert_same_rows(reaching_sources(spark.createDataFrame(rungs, "a string, b string")), written)
+    assert len(written) == 24
+
+
 def test_page_rank(frame, arcs):
     nodes, fan_out = {node for arc in arcs for node in arc}, Counter(a for a, _ in arcs)
     scores = dict.fromkeys(nodes, 1 / len(nodes))
@@ -155,7 +176,7 @@ def test_crowded_groups_are_numbered_as_one_window_would(spark):
     assert crowded_groups(frame, ["key", "month"], 20_000) is None
 
     numbered = rows_of(number_rows(frame, ["key", "month"], "num", crowded, copies_per_task=64))
-    assert_same_rows([row[:3] for row in numbered], rows)
+    assert_same_rows(numbered, number_rows(frame, ["key", "month"], "num"))
     sizes = Counter(row[:2] for row in rows)
     assert_same_rows(
         [(*row[:2], row[3]) for row in numbered], [(*key, n + 1) for key, size in sizes.items() for n in range(size)]
