@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import COMPANIES, ESTABLISHMENTS, PARTNERS
-from firmatlas.plans.history.establishments import current_table, merge_current_establishments
+from firmatlas.plans.history.establishments import current_table, establishment_changes, merge_current_establishments
 from firmatlas.plans.ingest.datasets import ingest_partners
+from firmatlas.plans.lookup.requests import establishment_lookup
 from firmatlas.plans.quality.integrity import validate_establishment_numbers
 from firmatlas.plans.storage import compaction
 from firmatlas.plans.storage.compaction import compact_table
+from firmatlas.plans.storage.extracts import regional_registry_extract
+from firmatlas.plans.storage.migration import migrate_store
 from firmatlas.plans.storage.snapshots import (
     replace_month,
     store_company_snapshots,
@@ -21,8 +24,10 @@ from firmatlas.plans.storage.snapshots import (
     store_snapshots,
 )
 from firmatlas.sources import folders
-from firmatlas.sources.registry import Registry
+from firmatlas.sources.registry import Registry, snapshots
 from firmatlas.sources.tables import write_partitions
+from firmatlas.streaming.ingest import warehouse_status
+from tests.building import answers, write_rows, write_tables, zipped
 from tests.comparing import assert_same_rows, query, rows_of
 
 
@@ -98,13 +103,95 @@ def test_compaction_keeps_the_rows_in_files_of_separate_key_ranges(spark, scatte
 
 
 def test_compaction_that_would_lose_a_row_changes_nothing(spark, scattered, monkeypatch):
-    files = files_in(Path(scattered.root))
+    files = files_in(Path(scattered.root) / "estabelecimentos")
     monkeypatch.setattr(
         compaction, "snapshot_filter", lambda year, month: F.expr(f"month = {month} AND uf IS NOT NULL")
     )
     with pytest.raises(RuntimeError, match="left as it was"):
         compact_table(spark, scattered.root)
-    assert files_in(Path(scattered.root)) == files
+    assert files_in(Path(scattered.root) / "estabelecimentos") == files
+
+
+@pytest.mark.parametrize("stop_at", ["_cleared", "_done", "move"])
+def test_shards_are_compacted_together_even_after_a_stop(spark, tmp_path, monkeypatch, stop_at):
+    shards = [(3, f"Socios{n}", zipped("".join(f"{key:04d};2\n" for key in range(n, 240, 8)))) for n in range(8)]
+    warehouse = str(tmp_path / "warehouse")
+    before = rows_of(
+        ingest_partners(spark, write_tables(tmp_path / "source", source_archives=answers(*shards)), warehouse)
+    )
+    touch = folders.touch
+
+    def stop(_, path: str, *target: str) -> None:
+        if target or path.endswith(stop_at):
+            raise InterruptedError
+        touch(spark, path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "move" if stop_at == "move" else "touch", stop)
+        compact_table(spark, warehouse, PARTNERS.name, rows_per_file=100)
+    assert compact_table(spark, warehouse, PARTNERS.name, rows_per_file=100).first().files_after == 3
+    assert_same_rows(Registry(spark, warehouse).table(PARTNERS), before)
+    files = sorted(pq.ParquetFile(path).read()[0].to_pylist() for path in Path(warehouse, "socios").rglob("*.parquet"))
+    assert [key for keys in files for key in keys] == [f"{key:04d}" for key in range(240)]
+    assert_same_rows(warehouse_status(spark, warehouse), [("socios", 2024, 3, 8, 0, 240)])
+
+
+def test_a_late_old_delivery_leaves_the_latest_flags_and_other_buckets_alone(spark, tmp_path):
+    def deliver(name: str, month: int, keys) -> dict[str, bool]:
+        source = write_tables(tmp_path / name, estabelecimentos=[{"cnpj_basico": key, "month": month} for key in keys])
+        return {
+            row.cnpj: row.in_latest for row in merge_current_establishments(spark, source, output=str(table)).collect()
+        }
+
+    table, keys = tmp_path / "current", [f"{n}" for n in range(100)]
+    deliver("new", 2, keys)
+    files = files_in(table)
+    assert deliver("old", 1, ["gone"]) == dict.fromkeys(keys, True) | {"gone": False}
+    assert files.items() < files_in(table).items() and len(files_in(table)) == len(files) + 1
+
+
+def test_the_change_feed_can_be_extended_by_one_month(spark, awkward, tmp_path):
+    whole = establishment_changes(spark, awkward)
+    periods = snapshots(whole)
+    establishment_changes(spark, awkward, str(tmp_path), periods[:-1:2])
+    assert_same_rows(establishment_changes(spark, awkward, str(tmp_path), periods[1::2] + periods[-1:]), whole)
+
+
+def test_a_migration_takes_the_fuller_folder_once_and_only_reads_the_old_store(spark, tmp_path):
+    old, warehouse = tmp_path / "old", tmp_path / "new"
+    for month, parts in {"1": [["a"]], "01": [["a", "a"], [None, "b"]], "12": [["c"]], "06": []}.items():
+        (folder := old / "Cnaes" / "year=2024" / f"month={month}").mkdir(parents=True)
+        for number, codes in enumerate(parts):
+            write_rows(
+                folder / f"{number}.parquet", "cnaes", [{"codigo": code, "year": None, "month": None} for code in codes]
+            )
+    expected, before = [("cnaes", 2024, 1, "01", 1, 4, 2), ("cnaes", 2024, 12, "12", 0, 1, 1)], files_in(old)
+    assert_same_rows(migrate_store(spark, str(old), str(warehouse)), expected)
+    files = files_in(warehouse)
+    assert_same_rows(migrate_store(spark, str(old), str(warehouse)), expected)
+    assert files_in(warehouse) == files and files_in(old) == before
+
+
+def test_a_regional_extract_follows_owners_and_answers_lookups(spark, tmp_path):
+    chain = [f"{n:08d}" for n in range(40)]
+    source = write_tables(
+        tmp_path / "source",
+        estabelecimentos=[
+            {"cnpj_basico": chain[0], "uf": "MG", "cnae_fiscal_secundario": " 1 ,,2"},
+            {"cnpj_basico": chain[0], "uf": "SP"},
+            {"cnpj_basico": chain[-1], "uf": "SP", "identificador_matriz_filial": "1", "cnae_fiscal_principal": "3"},
+            {"cnpj_basico": "other", "uf": "SP", "identificador_matriz_filial": "1", "cnae_fiscal_principal": "4"},
+        ],
+        socios=[
+            {"cnpj_basico": owned, "identificador_socio": "1", "cpf_cnpj_do_socio": f"{owner}000100"}
+            for owned, owner in [*zip(chain, chain[1:]), (chain[-1], chain[5]), ("other", chain[0])]
+        ],
+        cnaes=[{"codigo": code, "descricao": f"activity {code}"} for code in "12344"],
+    )
+    found = regional_registry_extract(spark, source, output=str(tmp_path / "extract"))
+    kept = {"socios": chain, "estabelecimentos": [chain[0], chain[-1]], "cnaes": "123"}
+    assert_same_rows(found, [(table, key, 1) for table, keys in kept.items() for key in keys])
+    assert establishment_lookup(spark, str(tmp_path / "extract"), 2024, 1, chain[-1]).first().cnae == "activity 3"
 
 
 def test_merging_in_any_order_or_after_a_stop_gives_the_same_table(spark, awkward, tmp_path, monkeypatch):
