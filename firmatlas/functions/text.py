@@ -27,6 +27,12 @@ def words(text: str | Column) -> Column:
     return F.split(fold(text), " ")
 
 
+def with_typos(text: str) -> Column:
+    """A text and all that dropping one letter makes of it; two texts a typo apart share an item."""
+    dropped = f"transform(sequence(1, length({text})), position -> overlay({text} PLACING '' FROM position FOR 1))"
+    return F.expr(f"array_append({dropped}, {text})")
+
+
 def _spaced(*names: str) -> Column:
     # concat_ws would drop the separator next to a null, but the layout keeps every space.
     return F.concat_ws(" ", *(F.coalesce(name, F.lit("")) for name in names))

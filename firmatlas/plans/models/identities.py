@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from firmatlas.catalog import PARTNERS
 from firmatlas.functions.labels import FOREIGN_PARTNER, PERSONAL_PARTNER
-from firmatlas.functions.text import fold
+from firmatlas.functions.text import fold, with_typos
 from firmatlas.operators.components import connected_components
-from firmatlas.operators.joins import attach, stack
+from firmatlas.operators.joins import attach
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.workspace import save
+from firmatlas.sources.workspace import leaves_only_its_result, save
 
-DELIVERED = ("cnpj_basico", "identificador_socio", "nome_do_socio", "cpf_cnpj_do_socio", "pais")
+DELIVERED = ("cnpj_basico", "identificador_socio", "nome_do_socio", "cpf_cnpj_do_socio", "pais", "faixa_etaria")
 
 # Connecting words of Portuguese names, which come and go between spellings.
 PARTICLES = ("DE", "DA", "DO", "DAS", "DOS")
-# In shorter names, one letter often is the whole difference between two people.
-_MIN_LETTERS_FOR_TYPO = 8
 
 
 def _identifier(text: Column) -> Column:
@@ -30,6 +28,7 @@ def _appearances(registry: Registry) -> DataFrame:
 
     ``name`` is the folded name without particles, initials and numbers, and ``number`` the
     visible digits. ``spelling`` joins both, or country and name; it is null if one is missing.
+    Spellings are compared within a ``block``: a number, or a foreigner's country and company.
     """
     kind = F.col("identificador_socio")
     rows = registry.keyed(PARTNERS).where(kind.isin(PERSONAL_PARTNER, FOREIGN_PARTNER))
@@ -42,49 +41,79 @@ def _appearances(registry: Registry) -> DataFrame:
         spans.withColumn("written", fold("nome_do_socio"))
         .withColumns({"name": F.coalesce(significant, "written"), "number": F.when(kind == PERSONAL_PARTNER, digits)})
         .withColumn("spelling", F.concat(F.coalesce("number", country), F.lit("|"), "name"))
+        .withColumn("block", F.coalesce("number", F.concat(country, F.lit(" in "), "cnpj_basico")))
+        .withColumn("age", F.when(F.col("faixa_etaria").rlike(r"^[1-9]\z"), F.col("faixa_etaria").cast("int")))
     )
 
 
-def _with_typos(text: str) -> Column:
-    """A text and all that dropping one letter makes of it; two texts a typo apart share an item."""
-    dropped = f"transform(sequence(1, length({text})), position -> overlay({text} PLACING '' FROM position FOR 1))"
-    return F.expr(f"if(length({text}) >= {_MIN_LETTERS_FOR_TYPO}, array_append({dropped}, {text}), array({text}))")
+def _keys(spellings: DataFrame, forms: Column) -> DataFrame:
+    exploded = spellings.select("spelling", "root", "block", F.explode(forms).alias("form"))
+    return exploded.select("spelling", "root", F.concat_ws("~", "block", "form").alias("key"))
 
 
-def _spelling_links(spellings: DataFrame) -> DataFrame:
-    """Edges from spellings to the match keys that they share with another under the same number.
+def _join_typos(spellings: DataFrame) -> DataFrame:
+    """``spellings`` with one ``root`` for those that typos within a block lead from one to another."""
+    keys = _keys(spellings.withColumn("root", F.col("spelling")), with_typos("name"))
+    shared = keys.groupBy("key").agg(F.min("spelling").alias("a"), F.max("spelling").alias("last")).where("a != last")
+    links = attach(keys, shared.drop("last"), "key", "inner").selectExpr("a", "spelling AS b").distinct()
+    joined = attach(spellings, connected_components(links), {"spelling": "node"})
+    return joined.withColumn("root", F.coalesce("root", "spelling"))
 
-    A spelling has keys of its own (itself, give or take a typo) and those of its short forms
-    (first and last name; trailing words left off). A key counts only if it is someone's own, so
-    two full names are not joined merely because they shorten alike.
+
+def _full_names(spellings: DataFrame) -> DataFrame:
+    """Each ``root`` that is a short form of exactly one ``full`` name, which is itself short for none.
+
+    Short forms are the first and last name, and what remains when trailing words are left off. A
+    short form only ever follows a full name and never leads to one, so it cannot join two persons.
+    """
+    long = spellings.withColumn("words", F.split("name", " ")).where("size(words) > 2")
+    long = long.withColumn("ends", F.expr("concat_ws(' ', words[0], element_at(words, -1))"))
+    beginnings = F.expr("transform(sequence(2, size(words) - 1), n -> array_join(slice(words, 1, n), ' '))")
+    offered, own = _keys(long, F.concat(with_typos("ends"), beginnings)), _keys(spellings, with_typos("name"))
+
+    def fitted_by(offers: DataFrame) -> DataFrame:
+        """Two different owners of a key are enough to show that it is ambiguous."""
+        owners = offers.groupBy("key").agg(F.array(F.min("root"), F.max("root")).alias("owners"))
+        fits = attach(own, owners, "key", "inner").select(
+            "root", F.explode("owners").alias("full")
+        ).where("root != full")
+        return fits.groupBy("root").agg(F.min("full").alias("full"), F.max("full").alias("rival"))
+
+    longest = attach(offered, save(fitted_by(offered).select("root")), "root", "anti")
+    # A full name may be known only with a stray word after it; its true form then speaks for it too.
+    spoken_for = attach(offered, save(fitted_by(longest).where("full = rival")), "root", "inner")
+    offers = longest.select("key", "root").unionByName(spoken_for.selectExpr("key", "full AS root"))
+    return fitted_by(offers).where("full = rival").drop("rival")
+
+
+def _with_generation(rows: DataFrame) -> DataFrame:
+    """Add ``generation``, which parts namesakes whose age bands no run of neighbouring bands connects.
+
+    It is the lowest band of the run. A row without a band joins the only run, or else none.
     """
-    contested = spellings.groupBy("number").count().where("count > 1").select("number")
-    spellings = attach(spellings, contested, "number", "semi").withColumn("words", F.split("name", " "))
-    spellings = spellings.withColumn("ends", F.expr("concat_ws(' ', words[0], element_at(words, -1))"))
-    beginnings = "transform(words, (word, i) -> array_join(slice(words, 1, i + 1), ' '))"
-    short_forms = F.concat(_with_typos("ends"), F.expr(f"slice({beginnings}, 2, greatest(size(words) - 2, 0))"))
-    keys = stack(
-        spellings.select("spelling", "number", F.explode(forms).alias("form"), F.lit(own).alias("own"))
-        for forms, own in ((_with_typos("name"), True), (short_forms, False))
-    ).selectExpr("spelling", "concat(number, '~', form) AS key", "own")
-    is_shared = F.expr("bool_or(own) AND min(xxhash64(spelling)) != max(xxhash64(spelling)) AS shared")
-    shared = keys.groupBy("key").agg(is_shared).where("shared").select("key")
-    return attach(keys, shared, "key", "semi").selectExpr("key AS a", "spelling AS b")
+    bands = rows.groupBy("root").agg(F.collect_set("age").alias("bands"))
+    starts = bands.selectExpr("root", "filter(bands, band -> NOT array_contains(bands, band - 1)) AS starts")
+    generation = "if(size(starts) = 1, starts[0], coalesce(array_max(filter(starts, start -> start <= age)), 0))"
+    return attach(rows, starts, "root").withColumn("generation", F.expr(generation)).drop("starts")
 
 
 def _identify(complete: DataFrame) -> DataFrame:
     """Add ``person_id`` and the usual ``person_name`` to appearances that have a spelling."""
-    spellings = complete.where("number IS NOT NULL").select("spelling", "number", "name").distinct()
-    rows = attach(complete, connected_components(_spelling_links(spellings)), {"spelling": "node"})
-    rows = rows.withColumn("root", F.coalesce("root", "spelling"))
-    variants = rows.groupBy("root", "written").agg(
-        F.count("*").alias("uses"), F.min(F.struct("first_period", "spelling")).alias("earliest")
+    spellings = complete.select("spelling", "block", "name").distinct()
+    contested = spellings.groupBy("block").count().where("count > 1").select("block")
+    spellings = save(_join_typos(save(attach(spellings, contested, "block", "semi"))))
+    roots = attach(spellings.select("spelling", "root").distinct(), _full_names(spellings), "root")
+    rows = attach(complete, roots, "spelling").withColumn("root", F.coalesce("full", "root", "spelling"))
+    rows = save(_with_generation(rows.drop("full")))
+
+    variants = rows.groupBy("root", "generation", "written").agg(
+        F.count("*").alias("uses"), F.min(F.struct("first_period", "spelling", "age")).alias("earliest")
     )
-    persons = variants.groupBy("root").agg(
-        _identifier(F.min("earliest")["spelling"]).alias("person_id"),
+    persons = variants.groupBy("root", "generation").agg(
+        _identifier(F.expr("concat_ws('|', min(earliest).spelling, string(min(earliest).age))")).alias("person_id"),
         F.expr("min(struct(-uses, written)).written AS person_name"),
     )
-    return attach(rows, persons, "root").withColumn("matched_by", F.lit("identity"))
+    return attach(rows, persons, ["root", "generation"]).withColumn("matched_by", F.lit("identity"))
 
 
 def _identify_within_company(partial: DataFrame, identified: DataFrame) -> DataFrame:
@@ -105,17 +134,20 @@ def _identify_within_company(partial: DataFrame, identified: DataFrame) -> DataF
     )
 
 
+@leaves_only_its_result
 def partner_identity_resolution(spark: SparkSession, source: str) -> DataFrame:
     """One ``person_id`` for all the ways in which a person appears as a partner, in any month.
 
-    Returns each distinct company, name and number as delivered, with the person's usual name.
+    Returns each distinct company, name, number and age band as delivered, with the person's usual name.
 
-    * Under one masked number, spellings are one person if they differ by case, accents,
-      particles, a typo, dropped middle names or trailing words. Other names under that number are
-      other people, and so are namesakes under another number.
+    * Under one masked number, spellings are one person if they differ by case, accents, particles
+      or a typo. Other names under that number are other people, and so are namesakes under another.
+    * A name without its middle or trailing words joins the full name if exactly one fits.
+    * Namesakes whose age bands lie apart are different people; moving up a band is just growing older.
     * A row that lacks the number or the name joins the one person of its company who fits the rest.
       Failing that it stands for a person of that company alone; with neither, it has no identifier.
-    * Foreigners have no number, and are told apart by name and country.
+    * Foreigners have no number, and are told apart by name and country. Their spellings are
+      compared within each company.
 
     The identifier derives from the person's earliest spelling, so later months do not change it
     unless they show two persons to be one. Names are matched through shared keys, never pairwise.

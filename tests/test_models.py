@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,6 +14,7 @@ from firmatlas.plans.models.closure_risk import closure_risk_model
 from firmatlas.plans.models.clusters import municipality_clusters
 from firmatlas.plans.models.divisions import activity_from_name
 from firmatlas.plans.models.identities import partner_identity_resolution
+from firmatlas.plans.models.linkage import link_customers
 from firmatlas.plans.models.names import similar_company_names
 from firmatlas.plans.models.shell_companies import POINTS, shell_company_scores
 from firmatlas.verification import statement_beside
@@ -260,3 +262,72 @@ def test_every_company_gets_one_score_that_its_signs_explain(spark, request, tab
             0 <= row[sign] <= most for sign, most in POINTS.items()
         )
         assert row.rank == 1 + sum(other.score > row.score for other in found)
+
+
+def persons_of(spark, folder, rows: list[dict]) -> list[set]:
+    found = partner_identity_resolution(spark, write_tables(folder, socios=rows)).collect()
+    return [{row.cnpj_basico for row in found if row.person_id == one} for one in {row.person_id for row in found}]
+
+
+def test_short_names_bridge_nobody_and_ages_part_namesakes(spark, tmp_path):
+    names = [
+        "JOSE CARLOS SILVA",
+        "JOSE ROBERTO SILVA",
+        "JOSE SILVA",
+        "MARIA APARECIDA SOUZA",
+        "MARIA APARECIDA LIMA",
+        "MARIA APARECIDA",
+    ]
+    rows = [partner(f"{n}", name, "***123456**") for n, name in enumerate(names)]
+    rows += [partner(key, "RUI BARROS", "***777777**", faixa_etaria=age) for key, age in zip("abc", "349")]
+    rows += [
+        partner(key, name, "***888888**") for key, name in zip("xyz", ["EVA REIS LUZ PAZ", "EVA REIS LUZ", "EVA REIS"])
+    ]
+    foreign = {"identificador_socio": "3", "pais": "249"}
+    rows += [partner("f", "JOHN WILLIAMSON", None, **foreign), partner("g", "JOHN WILIAMSON", None, **foreign)]
+    rows += [partner("f", "JOHN WILIAMSON", None, month=2, **foreign), partner("h", "JOHN WILLIAMSEN", None, **foreign)]
+    assert sorted(map(sorted, persons_of(spark, tmp_path, rows))) == sorted(
+        map(list, [*"012345", "ab", "c", "xyz", "fg", "h"])
+    )
+
+
+def test_identities_of_planted_people_under_colliding_masks(spark, tmp_path):
+    chance = random.Random(0)
+    given = "ANA JOSE MARIA PAULO CARLA PEDRO LUCIA BRUNO RITA TIAGO HELENA MARCOS".split()
+    family = "SILVA SOUZA COSTA PEREIRA ALMEIDA ROCHA GOMES BARBOSA MOURA TEIXEIRA".split()
+    rows = []
+    for person in range(600):
+        words, mask = [*chance.sample(given, 2), *chance.sample(family, 2)], f"***{chance.randrange(60):06d}**"
+        name, cut, age = " ".join(words), chance.randrange(12), f"{chance.randrange(2, 9)}"
+        spellings = [name, name.lower(), name[:cut] + name[cut + 1 :], f"{words[0]} {words[-1]}", " ".join(words[:3])]
+        rows += [partner(f"{person}.{n}", text, mask, faixa_etaria=age) for n, text in enumerate(spellings)]
+    joined = [
+        (a.split(".")[0] == b.split(".")[0])
+        for group in persons_of(spark, tmp_path, rows) for a, b in itertools.combinations(group, 2)
+    ]
+    precision, recall = sum(joined) / len(joined), sum(joined) / 6000
+    assert precision > 0.99 and recall > 0.9, (precision, recall)
+
+
+def test_customers_are_linked_by_name_and_then_by_postcode(spark, tmp_path):
+    firms = {
+        "1": ("Padaria São João", "100"),
+        "2": ("PADARIA SAO JOAO", "200"),
+        "3": ("OFICINA BOA LTDA", "300"),
+        "4": ("OFICINA BOAS LTDA", "300"),
+    }
+    source = write_tables(
+        tmp_path / "registry",
+        empresas=[{"cnpj_basico": key, "razao_social": name} for key, (name, _) in firms.items()] * 2,
+        estabelecimentos=[
+            {"cnpj_basico": key, "cep": cep, "identificador_matriz_filial": "1"} for key, (_, cep) in firms.items()
+        ],
+    )
+    expected = [
+        ("padaria so joão", "200", "2"), ("PADARIASAO JOAO", "100", "1"), ("PADARIA SAO JOAO", "999", None),
+        (
+            "OFICINA BOA LTDA", "300", "3"
+        ), ("OFICINA BOAS LTDX", None, "4"), ("ANOTHER FIRM", "300", None), (None, "100", None),
+    ] * 2
+    spark.createDataFrame([row[:2] for row in expected], "name string, cep string").write.parquet(f"{tmp_path}/list")
+    assert_same_rows(link_customers(spark, source, f"{tmp_path}/list", name="name", postcode="cep"), expected)
