@@ -18,6 +18,8 @@ def regime_flags(registry: Registry) -> DataFrame:
     companies = registry.keyed(TAX_REGIMES).groupBy("year", "month", "cnpj_basico")
     return companies.agg(*(F.bool_or(in_regime(regime)).alias(f"in_{regime}") for regime in REGIMES))
 
+_YEARS_PER_MASK = 62
+
 
 def tax_regime_adoption(spark: SparkSession, source: str) -> DataFrame:
     """The share of companies with an active headquarters in each regime, by month, state and division."""
@@ -48,8 +50,13 @@ def tax_regime_members_by_year(
     per year, and overlapping spells count once.
     """
     years = last_year - first_year + 1
-    if not 1 <= years <= 62:
-        raise ValueError("the report covers between 1 and 62 years")
+    if years < 1:
+        raise ValueError("the last year lies before the first")
+    if years > _YEARS_PER_MASK:
+        return stack(
+            tax_regime_members_by_year(spark, source, year, month, start, min(start + _YEARS_PER_MASK - 1, last_year))
+            for start in range(first_year, last_year + 1, _YEARS_PER_MASK)
+        )
 
     def before(year_sql: str) -> str:
         """The bits of the years before the given one."""
