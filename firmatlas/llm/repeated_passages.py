@@ -183,6 +183,6 @@ def remove_repeated_passages(
     repeats = suspects.groupBy("shard").applyInArrow(
         lambda part: passes.repeats(part), "chunk long, places binary, settled binary"
     )
-    schema = T.StructType([*rows.schema, *added]).toNullable()
+    schema = T.StructType([*rows.schema, *added])
     cut = chunks().cogroup(repeats.groupBy("chunk")).applyInArrow(lambda a, b: passes.cut(a, b), schema)
     return cut.select(*(F.col(carried.get(name, name)).alias(name) for name in names), *added.names)
