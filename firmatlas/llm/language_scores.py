@@ -43,7 +43,9 @@ def _local_changes(
     if tokens:
         change = (weights - start.value).astype(np.float16).ravel()
         shards = packed(change, offsets_of([len(part) for part in np.array_split(change, _WEIGHT_SHARDS)]))
-        yield pa.record_batch({"shard": np.arange(len(shards)), "tokens": np.full(len(shards), tokens), "change": shards})
+        yield pa.record_batch(
+            {"shard": np.arange(len(shards)), "tokens": np.full(len(shards), tokens), "change": shards}
+        )
 
 
 def _mean_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +53,9 @@ def _mean_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     sums, tokens = {}, {}
     for batch in batches:
         changes, offsets = unpacked(batch["change"], np.float16)
-        for shard, count, change in zip(column(batch, "shard"), column(batch, "tokens"), np.split(changes, offsets[1:-1])):
+        for shard, count, change in zip(
+            column(batch, "shard"), column(batch, "tokens"), np.split(changes, offsets[1:-1])
+        ):
             sums[shard], tokens[shard] = sums.get(shard, 0) + count * change.astype(float), tokens.get(shard, 0) + count
     for shard, total in sums.items():
         yield pa.record_batch({"shard": [shard], "change": [(total / tokens[shard]).astype(np.float32).tobytes()]})
@@ -108,7 +112,9 @@ def score_language(
     """
     spark, training = docs.sparkSession, texts_of(training)
     with steps(spark, "language-scores") as work:
-        counts = training.select("text").mapInArrow(partial(_token_counts, layout=layout), "key long, leaf int, count long")
+        counts = training.select("text").mapInArrow(
+            partial(_token_counts, layout=layout), "key long, leaf int, count long"
+        )
         vocabulary = work.save(counts.groupBy("key").agg(F.min("leaf").alias("leaf"), F.sum("count").alias("count")))
         tokens, types = np.zeros((2, layout.leaves), np.int64)
         for leaf, leaf_tokens, leaf_types in vocabulary.groupBy("leaf").agg(F.sum("count"), F.count("*")).collect():
@@ -119,7 +125,9 @@ def score_language(
         with shared(spark, model) as fixed, shared(spark, _train(training, fixed, layout, rounds, rate)) as weights:
             ask = partial(_ask, model=fixed, weights=weights)
             asked = texts_of(docs).mapInArrow(ask, f"doc_id long, key long, wanted boolean, {_TOTALS}")
-            found = vocabulary.select("key", F.lit(1).alias("n_known"), F.log1p(F.col("count") / SMOOTHING).alias("log_counts"))
+            found = vocabulary.select(
+                "key", F.lit(1).alias("n_known"), F.log1p(F.col("count") / SMOOTHING).alias("log_counts")
+            )
             log_counts = F.col("log_counts") + F.col("n_tokens") * math.log(SMOOTHING)
             log_total = math.log(tokens.sum() + SMOOTHING * (types.sum() + 1))
             return save(

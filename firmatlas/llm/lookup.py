@@ -74,7 +74,9 @@ class KeyFilter:
         return np.bitwise_and.reduce([words >> (keys >> shift & 63) for shift in _FILTER_SHIFTS]) & 1 == 1
 
 
-def requests(doc_ids: np.ndarray, totals: dict[str, np.ndarray], owners: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+def requests(
+    doc_ids: np.ndarray, totals: dict[str, np.ndarray], owners: np.ndarray, keys: np.ndarray
+) -> pa.RecordBatch:
     """A row with the ``totals`` of each document, and a row without any for each of its ``keys`` to be joined."""
     absent = np.arange(len(doc_ids) + len(keys)) >= len(doc_ids)
     columns = {
@@ -92,4 +94,6 @@ def answered(asked: DataFrame, values: DataFrame) -> DataFrame:
     totals = [name for name in asked.columns if name not in ("doc_id", "key", "wanted")]
     found = {name: f"found_{name}" for name in values.columns if name != "key"}
     joined = attach(asked, values.withColumnsRenamed(found), "key")
-    return joined.groupBy("doc_id").agg(*(F.sum(F.coalesce(name, found.get(name, name))).alias(name) for name in totals))
+    return joined.groupBy("doc_id").agg(
+        *(F.sum(F.coalesce(name, found.get(name, name))).alias(name) for name in totals)
+    )

@@ -103,7 +103,9 @@ class MaxEnt:
         within, classes = np.divmod(events.leaves[part], self.layout.classes)
         regions = size * np.arange(len(self.layout.templates))[:, None]
         # A feature's weights for the leaves lie in another column for each class.
-        fired = events.columns[:, part] + regions, (events.columns[:, part] + classes * (size // 19 | 1)) % size + regions
+        fired = events.columns[:, part] + regions, (
+            events.columns[:, part] + classes * (size // 19 | 1)
+        ) % size + regions
         biases = self.biases[0], self.biases[1].take(classes, axis=1)
         for table, columns, bias, outcomes in zip(weights, fired, biases, (classes, within)):
             chances = bias + table.take(columns[0], axis=1)

@@ -48,7 +48,9 @@ class Recipe:
         """A document's domain, language and source; a null name is the empty one."""
         lang, source = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in LEVELS[1:])
         matches = (F.when(source.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in self.domains.items())
-        return [F.coalesce(*matches, F.lit(self.other_domain)).alias("domain"), lang.alias("lang"), source.alias("source")]
+        return [
+            F.coalesce(*matches, F.lit(self.other_domain)).alias("domain"), lang.alias("lang"), source.alias("source")
+        ]
 
     def weight(self, depth: int) -> Column:
         """The weight of the node that the first ``depth`` levels name."""

@@ -94,7 +94,9 @@ class Matcher:
             others = one + 1 + np.flatnonzero(groups[one + 1 :] != groups[one])
             others = others[(keys[others] == keys[one]).any(axis=1)]
             if len(others):
-                _, doubt = self.sketch.compare(registers[one], registers[others], size, sizes[others], self.percent / 100)
+                _, doubt = self.sketch.compare(
+                    registers[one], registers[others], size, sizes[others], self.percent / 100
+                )
                 others = others[doubt <= _MAX_DOUBT]
             if len(others):
                 own = codes[offsets[one] : offsets[one + 1]]
@@ -151,7 +153,9 @@ def near_duplicate_groups(
 
         placed = attach(sketches.drop("buckets"), nodes.drop("buckets"), same_set)
         placed = with_component(placed.withColumn("node", F.coalesce("node", "doc_id")), components)
-        return save(placed.selectExpr("doc_id", "n_shingles", "component AS component_id", "doc_id = component AS kept"))
+        return save(
+            placed.selectExpr("doc_id", "n_shingles", "component AS component_id", "doc_id = component AS kept")
+        )
 
 
 def _blocks(weight: Column, block_weight: int) -> Column:
@@ -182,7 +186,9 @@ def _links_within_blocks(members: DataFrame, crowds: DataFrame, blocks: int, mat
     visits = F.pmod(F.xxhash64("node"), F.lit(_VISITOR_RATE)) == 0
     own_blocks = F.array_distinct(F.array(home, F.when(visits, away).otherwise(home)))
     placed = attach(members, crowds, "crowd", "inner").withColumn("block", F.explode(own_blocks))
-    call = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("crowd"), F.lit(calls))).otherwise(F.xxhash64("crowd", "block"))
+    call = F.when(
+        F.col("blocks") == 1, F.pmod(F.xxhash64("crowd"), F.lit(calls))
+    ).otherwise(F.xxhash64("crowd", "block"))
     placed = placed.select(call.alias("call"), F.col("node").alias("component"), "text")
     return placed.groupBy("call").applyInArrow(lambda block: matcher.links(block), "a long, b long")
 

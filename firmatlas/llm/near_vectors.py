@@ -54,7 +54,9 @@ def _entries(batches: Iterable[pa.RecordBatch], hashers: dict[int, CrossPolytope
             for start in range(0, rows.num_rows, at_once):
                 part = rows.slice(start, at_once)
                 buckets = hasher.buckets(_directions(part["vector"]))
-                yield pa.record_batch({"node": column(part, "node").repeat(buckets.shape[1]), "bucket": buckets.ravel()})
+                yield pa.record_batch(
+                    {"node": column(part, "node").repeat(buckets.shape[1]), "bucket": buckets.ravel()}
+                )
 
 
 def _met_before(earlier: pa.ChunkedArray) -> np.ndarray:
@@ -71,7 +73,7 @@ def _met_before(earlier: pa.ChunkedArray) -> np.ndarray:
 
 
 def _verify(rows: pa.Table, cosine: float) -> pa.Table:
-    """For each ``node`` with links that count here: their number, copies included, and a ``root`` they connect it to."""
+    """For each ``node`` with links that count here: their number, copies included, and the ``root`` they reach."""
     directions, buckets, sides = _directions(rows["vector"]), column(rows, "bucket"), column(rows, "side")
     linked = (directions @ directions.T >= cosine) & (buckets[:, None] == buckets) & (sides[:, None] == -sides)
     linked = np.triu(linked, 1)
@@ -110,7 +112,9 @@ def _verified(nodes: DataFrame, entries: DataFrame, cosine: float, block_vectors
     call = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bucket"), F.lit(calls))).otherwise(pair)
     side = F.signum(F.col("partner") - F.col("block")).cast("int")
     rows = rows.select(call.alias("call"), side.alias("side"), "node", "copies", "vector", "bucket", "earlier")
-    return work.save(rows.groupBy("call").applyInArrow(lambda part: _verify(part, cosine), "node long, links long, root long"))
+    return work.save(
+        rows.groupBy("call").applyInArrow(lambda part: _verify(part, cosine), "node long, links long, root long")
+    )
 
 
 def near_duplicate_vectors(
@@ -149,7 +153,9 @@ def near_duplicate_vectors(
         hashers = {width: CrossPolytope.tuned(width, count, cosine, recall) for width, count in sizes.items()}
         entries = work.save(usable.mapInArrow(partial(_entries, hashers=hashers), "node long, bucket long"))
         found = _verified(usable, entries, cosine, block_vectors, work)
-        components = smallest_reachable(found.where("node != root").selectExpr("node AS a", "root AS b").distinct(), work)
+        components = smallest_reachable(
+            found.where("node != root").selectExpr("node AS a", "root AS b").distinct(), work
+        )
 
         nodes = attach(nodes.drop("vector"), found.groupBy("node").agg(F.sum("links").alias("links")), "node")
         placed = attach(vectors.drop("vector"), with_component(nodes, components), ["digest_0", "digest_1"])

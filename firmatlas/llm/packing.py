@@ -37,7 +37,9 @@ def _pieces(
         yield pa.record_batch([*columns, packed(ids, offsets)], ["doc_id", "piece", "start", "length", "ids"])
 
 
-def cut_into_pieces(docs: DataFrame, max_tokens: int = 1024, end_id: int = 2, tokenizer: str | None = None) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, max_tokens: int = 1024, end_id: int = 2, tokenizer: str | None = None
+) -> DataFrame:
     """Each document's token ids and then ``end_id``, as ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     Only a document of more than ``max_tokens`` is cut; its first piece takes the remainder and all

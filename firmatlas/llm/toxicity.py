@@ -35,7 +35,9 @@ def _fit(
     """A network, and the ids that it was fitted on. Each class has half of either bound."""
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"))
     sizes = work.save(sizes.join(known.where(seeded_fraction("fit", "doc_id") >= _CALIBRATION_SHARE), "doc_id"))
-    classes = [bounded_sample(sizes.where(F.col("label") == label), max_documents // 2, max_bytes // 2) for label in (0, 1)]
+    classes = [
+        bounded_sample(sizes.where(F.col("label") == label), max_documents // 2, max_bytes // 2) for label in (0, 1)
+    ]
     ids = classes[0] + classes[1]
     sample = texts.join(id_table(texts.sparkSession, ids), "doc_id").select("doc_id", "text").toArrow()
     # Copies would lend their rare words the weight of many texts, so each text counts once.
@@ -82,7 +84,9 @@ def language_thresholds(calibration: DataFrame, min_examples: int = 20) -> DataF
     A language needs ``min_examples`` of each class to get one.
     """
     steps_up = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
-    bins = calibration.groupBy("lang", steps_up.alias("bin")).agg(F.sum("label").alias("toxic"), F.count("*").alias("rows"))
+    bins = calibration.groupBy("lang", steps_up.alias("bin")).agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("rows")
+    )
     language, downward = Window.partitionBy("lang"), Window.partitionBy("lang").orderBy(F.desc("bin"))
     toxic, rows = F.sum("toxic").over(language), F.sum("rows").over(language)
     # Every threshold above the next lower bin and up to this one rejects the same rows.
@@ -116,7 +120,9 @@ def score_toxicity(
     rejected. Other columns are ignored, and an empty table gives an empty one.
     """
     spark, texts = docs.sparkSession, texts_of(docs, language_of(docs))
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(
+        F.col("doc_id").cast("long").alias("doc_id")
+    )
     known = known.agg(F.max(F.col("toxic").cast("int") != 0).cast("int").alias("label"))
     with steps(spark, "toxicity") as work:
         network, fitted = _fit(texts, known, shape, max_training_documents, max_training_bytes, work)
