@@ -43,8 +43,11 @@ def test_probabilities_add_up_to_one_at_most(spark):
 
 
 def test_skip_features_see_past_the_previous_word(spark):
-    rows = [(n, " ".join(f"a{(n + k) % 7} {prose(n * 99 + k, 1, 9)} b{(n + k) % 7} ." for k in range(0, n % 5 * 9, n % 3 + 1)))
-            for n in range(600)]
+    def text(n: int) -> str:
+        places = range(0, n % 5 * 9, n % 3 + 1)
+        return " ".join(f"a{(n + k) % 7} {prose(n * 99 + k, 1, 9)} b{(n + k) % 7} ." for k in places)
+
+    rows = [(n, text(n)) for n in range(600)]
     docs = documents(spark, rows)
 
     def held_out_score(templates: tuple) -> float:
