@@ -7,13 +7,15 @@ a *head* of bounded size. Only the remaining keys, which are rare one by one, ar
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import column, mix
+from firmatlas.llm.corpus import set_aside
 from firmatlas.operators.joins import attach
 
 _SLOTS_PER_KEY = 4
@@ -53,6 +55,36 @@ class Head:
         return np.where(self.keys[found] == keys, found, -1)
 
 
+def _filter_bits(key: Column) -> Column:
+    """The bits that a key sets in its word of a Bloom filter."""
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS)
+    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+
+
+def _filter_words(table: DataFrame, max_words: int) -> tuple[int, DataFrame]:
+    """The size of a Bloom filter of the table's keys, and the ``bits`` of each ``word`` that has any."""
+    size = min(1 << (table.count() // 4).bit_length(), max_words)
+    words = table.groupBy(F.col("key").bitwiseAND(size - 1).alias("word"))
+    return size, words.agg(F.bit_or(_filter_bits(F.col("key"))).alias("bits"))
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame, max_words: int = 1 << 20) -> DataFrame:
+    """The rows of ``docs`` that have a ``doc_id`` which ``unwanted`` lacks, without shuffling most of them.
+
+    A Bloom filter of at most ``max_words`` rows is broadcast. Rows that it clears stay where they
+    are, and only the suspects go through the exact join. A filter that is too small costs time only.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    size, words = _filter_words(unwanted.select(key.alias("key")), max_words)
+    hidden, restored = set_aside(docs, ())
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", key.alias("key"), *hidden)
+    rows = rows.join(F.broadcast(words), F.col("key").bitwiseAND(size - 1) == F.col("word"), "left")
+    own_bits = _filter_bits(F.col("key"))
+    is_suspect = F.col("bits").bitwiseAND(own_bits).eqNullSafe(own_bits)
+    cleared = rows.where(is_suspect).join(unwanted.select("doc_id"), "doc_id", "anti")
+    return rows.where(~is_suspect).unionByName(cleared).select(restored)
+
+
 @dataclass(frozen=True)
 class KeyFilter:
     """A Bloom filter of a table's keys. It spares the join most keys that have no partner, never one that has."""
@@ -62,10 +94,8 @@ class KeyFilter:
     @classmethod
     def of(cls, table: DataFrame, max_words: int = 1 << 21) -> KeyFilter:
         """Built by an aggregation, in at most ``max_words`` times eight bytes."""
-        size = min(1 << (table.count() // 4).bit_length(), max_words)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-        filled = table.groupBy(F.expr(f"key & {size - 1} AS word")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-        words = np.zeros(size, np.uint64)
+        size, filled = _filter_words(table, max_words)
+        filled, words = filled.toArrow(), np.zeros(size, np.uint64)
         words[column(filled, "word")] = column(filled, "bits").view(np.uint64)
         return cls(words)
 

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from firmatlas.llm.arrays import packed, text_slices, unpacked
-from firmatlas.llm.lookup import Head, KeyFilter, commonest
+from firmatlas.llm.lookup import Head, KeyFilter, commonest, without_documents
 from firmatlas.llm.words import Words
-from tests.llm.corpora import ascii_lower, words_of
+from tests.llm.corpora import ascii_lower, with_clashing_columns, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAbé😀\x00 \t\n\x0b\x1c ", max_size=60), max_size=8)
 
@@ -56,3 +57,11 @@ def test_the_filter_holds_every_key_and_the_head_is_bounded(spark):
     assert present.may_hold(keys).all() and present.may_hold(keys * np.uint64(3)).mean() < 0.02
     common = commonest(table, 100)
     assert 50 < common.num_rows <= 100 and common["count"][0].as_py() == 5001
+
+
+@pytest.mark.parametrize("max_words", [1, 1 << 20])
+def test_dropping_documents_is_exact_even_with_a_full_filter(spark, max_words):
+    docs = with_clashing_columns(spark.range(3000).selectExpr("int(nullif(id % 1500, 7)) AS doc_id"))
+    kept = without_documents(docs, spark.range(0, 2000, 3).toDF("doc_id"), max_words)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(row.doc_id for row in kept.collect()) == sorted([n for n in range(1500) if n % 3 and n != 7] * 2)
