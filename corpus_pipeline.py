@@ -12,22 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.llm.corpus import quoted, read, steps
+from firmatlas.llm.lookup import without_documents
 from firmatlas.llm.mixing import mix_sources
 from firmatlas.llm.near_duplicates import near_duplicate_groups
 from firmatlas.llm.packing import cut_into_pieces, pack_pieces
 from firmatlas.llm.queries import TRAINING_MIX
 from firmatlas.llm.repeated_passages import remove_repeated_passages
 from firmatlas.llm.toxicity import score_toxicity
+from firmatlas.sources.workspace import saving_for_now
 
 # Having just removed repetition, the mix adds none: the weights decide which fifth of the tokens goes.
 SINGLE_PASS_MIX = replace(TRAINING_MIX, share=0.8, max_epochs=1)
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    kept = docs.where("doc_id IS NOT NULL").join(unwanted.select("doc_id"), "doc_id", "anti")
-    return kept.select(*map(quoted, docs.columns))
-
-
 def _own_columns(operator, docs: DataFrame, needed: list[str], *arguments) -> DataFrame:
     """``operator``'s rows with the columns of ``docs``, also those that it would replace by its own."""
     others = [name for name in docs.columns if name not in needed]
@@ -38,12 +35,12 @@ def _own_columns(operator, docs: DataFrame, needed: list[str], *arguments) -> Da
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents at or above their language's toxicity threshold go. Null texts are scored as empty ones."""
-    return _without(docs, score_toxicity(docs, read(spark, sf_dir, "labels")).where("rejected"))
+    return without_documents(docs, score_toxicity(docs, read(spark, sf_dir, "labels")).where("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the rows with the smallest id stay. Wordless texts are in no group."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
+    return without_documents(docs, near_duplicate_groups(docs).where("NOT kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,5 +78,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
     with steps(spark, "corpus") as work:
         for _, stage in STAGES[:-1]:
-            docs = work.save(stage(spark, docs, sf_dir))
+            with saving_for_now(spark, "stage"):
+                docs = work.save(stage(spark, docs, sf_dir))
         return STAGES[-1][1](spark, docs, sf_dir)
