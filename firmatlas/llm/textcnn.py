@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,22 +81,22 @@ class TextCnn:
         pooled = np.maximum.reduceat(responses, bounds[:-1], axis=1).T
         return (np.maximum(pooled + self.biases, 0) * self.output).sum(axis=1, dtype=float) + self.intercept[0]
 
-    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> None:
-        """Train on the ``features`` of each text, by Adagrad on the logistic loss."""
+    def fit(self, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> None:
+        """Train by Adagrad on the logistic loss. Features are made batch by batch, as they are larger than the text."""
         self._start_from_counts(texts, labels)
         parameters = (self.filters, self.biases, self.output, self.intercept)
         squares = [np.full_like(parameter, 0.1) for parameter in parameters]
         row_squares, random = np.ones(self.shape.rows, np.float32), np.random.default_rng(seed)
         for _ in range(max(self.shape.epochs * len(texts) // _BATCH, self.shape.least_steps) if len(texts) else 0):
             chosen = random.integers(len(texts), size=_BATCH)
-            gradients, rows, row_gradients = self.gradients([texts[at] for at in chosen], labels[chosen])
+            gradients, rows, row_gradients = self.gradients(texts.take(chosen), labels[chosen])
             for parameter, square, gradient in zip(parameters, squares, gradients):
                 square += gradient**2
                 parameter -= self.shape.rate * gradient / np.sqrt(square)
             row_squares[rows] += (row_gradients**2).sum(axis=1)
             self.embeddings[rows] -= self.shape.rate * row_gradients / np.sqrt(row_squares[rows, None])
 
-    def _start_from_counts(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
+    def _start_from_counts(self, texts: pa.Array, labels: np.ndarray) -> None:
         """Start the first dimension at each row's log odds ratio.
 
         Max pooling passes gradients to one window per filter, so from a random start it would take
@@ -105,17 +104,19 @@ class TextCnn:
         every rare word occurs in some text by chance.
         """
         seen = np.zeros((2, self.shape.rows), np.float32)
-        for rows, label in zip(texts, labels):
-            seen[label, rows.ravel()] += 1
+        for start in range(0, len(texts), _BATCH):
+            rows, counts = self.shape.features(texts.slice(start, _BATCH))
+            for own, label in zip(np.split(rows, np.cumsum(counts)[:-1]), labels[start:]):
+                seen[label, own.ravel()] += 1
         share = float((labels.sum() + 1) / (len(labels) + 2))
         positive, negative = np.maximum(seen[1] - 1, 0), seen[0]
         ratio = (1 + positive / (_PRIOR_TEXTS * share)) / (1 + negative / (_PRIOR_TEXTS * (1 - share)))
         self.embeddings[:, 0] = np.log(np.maximum(ratio, 1)) / (1 + len(_PREFIXES))
         self.intercept[0] = np.log(share / (1 - share)) - 1
 
-    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    def gradients(self, texts: pa.Array, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """Of the summed loss: for filters, biases, output and intercept, and for the embedding rows it touches."""
-        rows, windows, responses, bounds = self._convolve(np.concatenate(texts), np.array([len(t) for t in texts]))
+        rows, windows, responses, bounds = self._convolve(*self.shape.features(texts))
         peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
         pooled = np.maximum(responses[np.arange(len(responses)), peaks] + self.biases, 0)
         errors = sigmoid(pooled @ self.output + self.intercept) - labels

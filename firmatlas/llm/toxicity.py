@@ -39,19 +39,14 @@ def _fit(
         bounded_sample(sizes.where(F.col("label") == label), max_documents // 2, max_bytes // 2) for label in (0, 1)
     ]
     ids = classes[0] + classes[1]
-    sample = texts.join(id_table(texts.sparkSession, ids), "doc_id").select("doc_id", "text").toArrow()
+    sample = texts.join(id_table(texts.sparkSession, ids), "doc_id")
+    sample = sample.select("doc_id", F.xxhash64("text").alias("digest"), "text").toArrow()
     # Copies would lend their rare words the weight of many texts, so each text counts once.
-    sample = sample.sort_by("doc_id").group_by("text", use_threads=False).aggregate([("doc_id", "first")])
-    sample = sample.sort_by("doc_id_first")
-
-    features = []
-    for batch in text_slices(sample.to_batches()):
-        rows, counts = shape.features(batch["text"])
-        features += np.split(rows, np.cumsum(counts)[:-1])
-    labels = np.isin(column(sample, "doc_id_first"), classes[1]).astype(np.int64)
-    del sample
+    order = np.lexsort((column(sample, "digest"), column(sample, "doc_id")))
+    firsts = np.unique(column(sample, "digest")[order], return_index=True)[1]
+    sample = sample.take(order[np.sort(firsts)])
     network = TextCnn(shape)
-    network.fit(features, labels)
+    network.fit(sample["text"].combine_chunks(), np.isin(column(sample, "doc_id"), classes[1]).astype(np.int64))
     return network, ids
 
 

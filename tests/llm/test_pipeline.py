@@ -44,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
     safe, unique, cut, mixed = results.values()
     assert safe.keys() == {-5, *range(300), *range(400, 404), *range(9000, 9010)} - TOXIC
     assert safe.keys() - unique.keys() == {400, 401, 9004, 9006}
-    assert cut.keys() == unique.keys() and {n for n in cut if cut[n] != unique[n]} - {5} == {403}
+    # The very long text 9007 starts as document 77 does.
+    assert cut.keys() == unique.keys() and {n for n in cut if cut[n] != unique[n]} - {5} == {403, 9007}
     assert cut[403].text == prose(403, 99) and cut[403].n_chars == len(cut[403].text)
     assert mixed.keys() < cut.keys() and all(words_of(row.text) for row in mixed.values())
     assert {row.doc_id for row in STAGES[-1][1](spark, docs, folder).collect()} == mixed.keys()

@@ -19,18 +19,13 @@ SMALL = Shape(rows=1 << 16)
 LABELS = "doc_id long, toxic int"
 
 
-def features(shape: Shape, texts: list[str]) -> list[np.ndarray]:
-    rows, counts = shape.features(pa.array(texts))
-    return np.split(rows, np.cumsum(counts)[:-1])
-
-
 def test_gradients_match_finite_differences():
     texts, labels, network = ["a bb ccc dd e", "", "ff a gg"], np.array([1, 0, 0]), TextCnn(Shape(rows=500))
     network.embeddings = np.random.default_rng(0).normal(
         0, 0.3, network.embeddings.shape
     ) * (np.arange(500) > 0)[:, None]
     network.filters, network.biases = network.filters.astype(float), network.biases + 0.1
-    (filters, *_), rows, embeddings = network.gradients(features(network.shape, texts), labels)
+    (filters, *_), rows, embeddings = network.gradients(pa.array(texts), labels)
 
     def slope(values: np.ndarray, at: tuple) -> float:
         losses = []
@@ -50,7 +45,7 @@ def test_gradients_match_finite_differences():
 def test_wide_filters_learn_word_order():
     texts = [f"{prose(n, 4, 20)} {('blick zorp', 'zorp blick')[n % 2]} {prose(-n, 4, 20)}" for n in range(1, 501)]
     labels, network = np.arange(1, 501) % 2, TextCnn(Shape(rows=1 << 12, least_steps=1500))
-    network.fit(features(network.shape, texts[:400]), labels[:400])
+    network.fit(pa.array(texts[:400]), labels[:400])
     assert ((network.logits(pa.array(texts[400:])) > 0) == labels[400:]).mean() > 0.95
 
 
