@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -68,6 +70,13 @@ def unpacked(values: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.nda
     return elements, (offsets - offsets[0]) // elements.itemsize
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, name: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -81,3 +90,4 @@ def text_slices(
             starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // max_bytes))
             for start, end in zip(starts, [*starts[1:], batch.num_rows]):
                 yield batch.slice(start, end - start)
+            release_memory()

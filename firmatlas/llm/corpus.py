@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from firmatlas.operators.joins import attach, stack
 from firmatlas.sources.workspace import Workspace, workspace
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of whole texts are held on both sides of the Python bridge, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20),
+}
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -92,13 +96,15 @@ def steps(spark: SparkSession, label: str) -> Iterator[Workspace]:
     No later step reads an earlier one's shuffle, so its files are released at once rather than
     at some later garbage collection, and the job needs only the disk of its largest step.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         with workspace(spark, label) as work:
             yield work
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 class _WithItsCode:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmatlas.llm.arrays import column, offsets_of, owners_of, packed, ranges, run_starts, unpacked
+from firmatlas.llm.arrays import column, offsets_of, owners_of, packed, ranges, release_memory, run_starts, unpacked
 from firmatlas.llm.corpus import quoted
 from firmatlas.llm.countmin import REPEATED, CountMin, sparse_sketch
 from firmatlas.llm.words import Words, window_hashes
@@ -71,6 +71,7 @@ class _Passes:
 
     def suspects(self, chunk: pa.Table, estimates: pa.Table) -> pa.Table:
         """The windows estimated to repeat. Those that repeat within the chunk are already ``settled``."""
+        release_memory()
         chunk, estimates = _in_order(chunk), estimates.sort_by("shard")
         words = Words.of(chunk["text"])
         places, key_a, addresses = self._windows(words)
@@ -109,6 +110,7 @@ class _Passes:
         return pa.table({"chunk": suspects["chunk"], "places": found, "settled": suspects["settled"]})
 
     def cut(self, chunk: pa.Table, repeats: pa.Table) -> pa.Table:
+        release_memory()
         chunk = _in_order(chunk)
         words = Words.of(chunk["text"])
         places = np.concatenate([unpacked(repeats[name], np.uint32)[0] for name in ("places", "settled")])
