@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ _PREFIXES = (4, 5, 6, 7, 8)
 _BATCH = 32
 # A row's evidence is shrunk as if it had also been seen in this many ordinary texts.
 _PRIOR_TEXTS = 10.0
+# Responses this close to a peak are that peak again, so repeating a phrase does not add to its weight.
+_SAME_PEAK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,7 @@ class Shape:
     dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
+    peaks: int = 5
     epochs: int = 4
     least_steps: int = 300
     rate: float = 0.05
@@ -50,7 +54,11 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class TextCnn:
-    """Embeddings, filters of several widths, max pooling over the whole text, and a logistic output."""
+    """Embeddings, filters of several widths, max pooling over the whole text, and a logistic output.
+
+    Pooling keeps each filter's few highest ``peaks`` (k-max pooling, Kalchbrenner et al., 2014). One
+    doubtful word in a long text can then be told from several of them together.
+    """
 
     def __init__(self, shape: Shape, seed: int = 0) -> None:
         random = np.random.default_rng(seed)
@@ -62,7 +70,7 @@ class TextCnn:
         self.filters[:, :, 0] += 0.5
         self.filters *= self.mask
         self.biases = np.zeros(len(widths), np.float32)
-        self.output = np.full(len(widths), 1 / len(widths), np.float32)
+        self.output = np.full((shape.peaks, len(widths)), 1 / (shape.peaks * len(widths)), np.float32)
         self.intercept = np.zeros(1, np.float32)
 
     def _convolve(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -76,10 +84,22 @@ class TextCnn:
         windows = np.ascontiguousarray(windows[:: self.shape.dimensions][:-1])
         return rows, windows, self.filters.reshape(len(self.filters), -1) @ windows.T, offsets_of(counts + self.reach)
 
+    def _peaks(self, responses: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Each text's highest response to each filter, then the next, each struck from ``responses`` in turn."""
+        for left in reversed(range(self.shape.peaks)):
+            highest = np.maximum.reduceat(responses, bounds[:-1], axis=1)
+            yield highest.T
+            if left:
+                np.putmask(responses, responses >= np.repeat(highest - _SAME_PEAK, np.diff(bounds), axis=1), -np.inf)
+
+    def _pooled(self, peaks: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The activations by text, rank and filter, and each text's logit."""
+        pooled = np.maximum(np.stack(list(peaks), axis=1) + self.biases, 0)
+        return pooled, (pooled * self.output).sum(axis=(1, 2), dtype=float) + self.intercept[0]
+
     def logits(self, texts: pa.Array) -> np.ndarray:
         _, _, responses, bounds = self._convolve(*self.shape.features(texts))
-        pooled = np.maximum.reduceat(responses, bounds[:-1], axis=1).T
-        return (np.maximum(pooled + self.biases, 0) * self.output).sum(axis=1, dtype=float) + self.intercept[0]
+        return self._pooled(self._peaks(responses, bounds))[1]
 
     def fit(self, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> None:
         """Train by Adagrad on the logistic loss. Features are made batch by batch, as they are larger than the text."""
@@ -117,14 +137,18 @@ class TextCnn:
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """Of the summed loss: for filters, biases, output and intercept, and for the embedding rows it touches."""
         rows, windows, responses, bounds = self._convolve(*self.shape.features(texts))
-        peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
-        pooled = np.maximum(responses[np.arange(len(responses)), peaks] + self.biases, 0)
-        errors = sigmoid(pooled @ self.output + self.intercept) - labels
-        at_peaks = errors[:, None] * self.output * (pooled > 0)
-        filters = np.einsum("tf,tfw->fw", at_peaks, windows[peaks]).reshape(self.filters.shape) * self.mask
+        heights, peaks = [], []
+        for highest in self._peaks(responses, bounds):
+            heights.append(highest)
+            peaks.append([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
+        peaks, (pooled, logits) = np.stack(peaks, axis=1), self._pooled(heights)
+        errors = sigmoid(logits) - labels
+        at_peaks = errors[:, None, None] * self.output * (pooled > 0)
+        filters = np.einsum("tkf,tkfw->fw", at_peaks, windows[peaks]).reshape(self.filters.shape) * self.mask
 
         places = ranges(peaks.ravel(), np.full(peaks.size, self.reach))
-        at_places = (at_peaks[:, :, None, None] * self.filters).reshape(len(places), -1)
+        at_places = (at_peaks[..., None, None] * self.filters).reshape(len(places), -1)
         touched, where = np.unique(rows[places].ravel(), return_inverse=True)
         sums = np.column_stack([np.bincount(where, np.repeat(part, rows.shape[1])) for part in at_places.T])
-        return [filters, at_peaks.sum(axis=0), errors @ pooled, errors.sum()], touched[touched > 0], sums[touched > 0]
+        dense = [filters, at_peaks.sum(axis=(0, 1)), np.tensordot(errors, pooled, 1), errors.sum()]
+        return dense, touched[touched > 0], sums[touched > 0]

@@ -49,6 +49,17 @@ def test_wide_filters_learn_word_order():
     assert ((network.logits(pa.array(texts[400:])) > 0) == labels[400:]).mean() > 0.95
 
 
+def test_several_doubtful_words_outweigh_one_but_repeating_it_does_not():
+    def text(number: int, doubtful: list[int]) -> str:
+        return " ".join(f"{prose(10 * number + at, 5, 20)} {word}zorp" for at, word in enumerate(doubtful))
+
+    chance, labels, network = random.Random(0), np.arange(500) % 2, TextCnn(Shape(rows=1 << 14, widths=(1,)))
+    chosen = [chance.sample(range(12), 4) if label else [chance.randrange(12)] * 4 for label in labels]
+    texts = pa.array([text(number, doubtful) for number, doubtful in enumerate(chosen)])
+    network.fit(texts[:400], labels[:400])
+    assert ((network.logits(texts[400:]) > 0) == labels[400:]).mean() > 0.95
+
+
 def test_unseen_forms_are_caught_anywhere_and_odd_rows_are_scored(spark):
     chance = random.Random(0)
     rows = [
@@ -87,4 +98,4 @@ def test_without_labels_or_documents_nothing_is_rejected(spark):
 def test_held_out_accuracy_on_the_sample(spark, large):
     held = toxicity_scores(spark, large).where("held_out").join(read(spark, large, "labels"), "doc_id")
     hits, predicted, toxic = held.agg(F.sum(F.expr("predicted * toxic")), F.sum("predicted"), F.sum("toxic")).first()
-    assert hits / predicted > 0.9 and hits / toxic > 0.8
+    assert hits / predicted > 0.95 and hits / toxic > 0.85
