@@ -1,15 +1,15 @@
 """Records from zipped or plain registry files: Latin-1, headerless, ``;`` between fields.
 
-Neither a ZIP member nor text with quoted line breaks can be split by byte offset. So one task
-per file only cuts the text into blocks of whole records, and a shuffle spreads the blocks over
-the cluster for the costly part: parsing, checking, typing and writing.
+A ZIP member cannot be split by byte offset. So one task per archive only cuts the text into blocks
+of whole records, and a shuffle spreads the blocks over the cluster for the costly part: parsing,
+checking, typing and writing. A plain file is read by many tasks at once, and its text is never shuffled.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,11 +20,13 @@ from firmatlas.sources import folders, tasks
 from firmatlas.sources.tables import no_rows
 
 BLOCK_BYTES = 4 << 20
+SPLIT_BYTES = 16 << 20
 # Neighbouring blocks travel together, so that the files written from them are not tiny. Runs grow
 # from 1 block to 64, which spreads a modest file as well as a huge one.
 _RUN_OF_BLOCK = "bigint(2 * sqrt(least(block, 4096))) + greatest(block - 4096, 0) div 64"
 
 _BLOCK_COLUMNS = "block bigint, first_record bigint, text binary, seconds double, error string"
+_READING = "struct<start: bigint, records: bigint, open: boolean>"
 _RECORD_COLUMNS = "record_number bigint, fields array<string>, seconds double, error string"
 
 # A file directly in a folder such as 2024-03, or snapshot=2024-03 as Spark would name it.
@@ -45,10 +47,8 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(tasks_wanted)
 
 
-def scan_records(
-    files: DataFrame, zipped: bool = True, block_bytes: int = BLOCK_BYTES, check_first: bool = True
-) -> DataFrame:
-    """Expand each row's ``source``, the bytes or the location of a file, into its records.
+def scan_records(files: DataFrame, block_bytes: int = BLOCK_BYTES, check_first: bool = True) -> DataFrame:
+    """Expand each row's ``source``, the bytes or the location of a ZIP file, into its records.
 
     Other columns are repeated on every record, beside ``record_number`` and the array
     ``fields``. Each file also gives at least one row with null ``fields`` that carries the
@@ -59,12 +59,51 @@ def scan_records(
     if "error" not in files.columns:
         files = files.withColumn("error", F.lit(None).cast("string"))
     carried = [name for name in files.columns if name not in ("source", "error")]
-    cut = partial(tasks.cut_blocks, zipped=zipped, block_bytes=block_bytes, check_first=check_first)
+    cut = partial(tasks.cut_blocks, block_bytes=block_bytes, check_first=check_first)
     blocks = spread_files(files).mapInArrow(cut, schema_after(files, _BLOCK_COLUMNS))
     runs = blocks.repartition(parallelism(files.sparkSession), *carried, F.expr(_RUN_OF_BLOCK)).drop("block")
     return runs.mapInArrow(tasks.parse_blocks, schema_after(files, _RECORD_COLUMNS))
 
 
+def record_ranges(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Cut each plain ``source`` of ``length`` bytes into ranges of whole records, about ``split_bytes`` long.
+
+    Gives the other columns with ``start``, ``stop`` and the number of the ``first_record``.
+
+    A line may begin between records or within a quoted field, and only the text before it tells
+    which. So every split is read both ways, side by side. A split either settles the matter for
+    the next one, whichever way it began, or passes its own state on, possibly reversed. A running
+    sum over one small row per split then picks the true reading of each.
+    """
+    numbers = F.sequence(F.lit(0), F.expr(f"greatest(length - 1, 0) DIV {split_bytes}"))
+    splits = files.withColumn("split", F.explode(numbers)).repartition(parallelism(files.sparkSession))
+    schema = f"{splits.schema.toDDL()}, outside {_READING}, inside {_READING}"
+    splits = splits.mapInArrow(partial(tasks.probe_splits, split_bytes=split_bytes), schema)
+
+    in_file = Window.partitionBy("source").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("reversals", F.count_if(F.expr("outside.open AND NOT inside.open")).over(earlier))
+    settled = F.expr("CASE WHEN outside.open = inside.open THEN int(outside.open) + reversals END")
+    splits = splits.withColumn(
+        "quoted", (F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(0)) + F.col("reversals")) % 2
+    )
+    splits = splits.withColumn("reading", F.expr("if(quoted = 1, inside, outside)"))
+    ended = F.coalesce(F.sum("reading.records").over(earlier), F.lit(0))
+    ranges = splits.withColumns({"start": F.col("reading.start"), "first_record": ended + F.col("quoted") + 1})
+    ranges = ranges.where("start IS NOT NULL").withColumn("stop", F.coalesce(F.lead("start").over(in_file), "length"))
+    return ranges.where("start < stop").select(*files.columns, "start", "stop", "first_record").drop("length")
+
+
+def scan_plain_records(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Expand each row's ``source``, the location of a plain file of ``length`` bytes, into its records.
+
+    Other columns are repeated on every record, beside ``record_number`` and the array ``fields``.
+    """
+    ranges = record_ranges(files, split_bytes).repartition(parallelism(files.sparkSession))
+    schema = schema_after(files.drop("length"), "record_number bigint, fields array<string>")
+    return ranges.mapInArrow(partial(tasks.read_ranges, block_bytes=BLOCK_BYTES), schema)
+
+
 def only_records(scanned: DataFrame) -> DataFrame:
     return scanned.where("fields IS NOT NULL").drop("seconds", "error")
 
@@ -75,33 +114,40 @@ def has_surplus(width: int | Column) -> Column:
     return (F.size("fields") > width) & (F.array_join(beyond, "") != "")
 
 
-def monthly_files(listing: DataFrame) -> DataFrame:
-    """``year``, ``month`` and ``source`` for the ``path`` values that lie in a ``yyyy-MM`` folder."""
+def monthly_files(listing: DataFrame, *more: str) -> DataFrame:
+    """``year``, ``month``, ``source`` and ``more`` for the ``path`` values that lie in a ``yyyy-MM`` folder."""
     return listing.where(F.col("path").rlike(_MONTH_FOLDER)).select(
         F.regexp_extract("path", _MONTH_FOLDER, 1).cast("int").alias("year"),
         F.regexp_extract("path", _MONTH_FOLDER, 2).cast("int").alias("month"),
         F.col("path").alias("source"),
+        *more,
     )
 
 
+def _listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    if not folders.exists(spark, folder):
+        return no_rows(spark, StructType.fromDDL("path string, length bigint"))
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+
+
 def list_monthly_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files in the ``yyyy-MM`` folders under ``folder``. Their content is not read."""
-    if not folders.exists(spark, folder):
-        return monthly_files(no_rows(spark, StructType.fromDDL("path string")))
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return monthly_files(reader.load(folder))
+    return monthly_files(_listing(spark, folder, pattern))
 
 
-def read_delimited(spark: SparkSession, folder: str, dataset: Dataset, pattern: str = "*") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, folder: str, dataset: Dataset, pattern: str = "*", split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Unzipped extracts in ``<folder>/<yyyy>-<MM>/`` as string columns, missing values as null.
 
     Spark's CSV reader guesses one line ending per file and rewrites it inside quotes, so it
-    cannot return every value as written. A non-empty surplus field fails the read.
+    cannot return every value as written, and it gives a file with quoted line breaks to one task.
+    Here ``split_bytes`` sizes the tasks and never changes the result. A non-empty surplus field fails the read.
     """
-    records = scan_records(list_monthly_files(spark, folder, pattern), zipped=False)
+    records = scan_plain_records(monthly_files(_listing(spark, folder, pattern), "length"), split_bytes)
     complaint = F.format_string(
         f"record %d of a {dataset.name} file of %d-%02d has surplus fields", "record_number", "year", "month"
     )
     checked = F.when(has_surplus(len(dataset.fields)), F.raise_error(complaint)).otherwise(F.col("fields"))
-    records = only_records(records).withColumn("fields", checked)
+    records = records.withColumn("fields", checked)
     return normalize_nulls(positional_columns(records, dataset, "year", "month"), dataset)

@@ -49,6 +49,7 @@ _RECORD = re.compile(
 # block is parsed, a character outside Latin-1 stands in for it.
 _LONE_RETURN = re.compile("\r(?!\n)")
 _STAND_IN = "\ue00d"
+_READING = pa.struct({"start": pa.int64(), "records": pa.int64(), "open": pa.bool_()})
 _ZIP_LINK = re.compile(r"""href\s*=\s*["']?(?:[^"'\s>]*/)?([^"'\s>/]+)\.zip["'\s>]""", re.IGNORECASE)
 
 # What zipfile and its codecs raise for a damaged, encrypted or unsupported archive.
@@ -92,7 +93,7 @@ def _rows(batches: Batches, *payload: str) -> Iterator[tuple]:
 
 def _extend(row: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     """``row`` repeated beside each value of the new ``columns``."""
-    batch = row.take(pa.repeat(0, len(next(iter(columns.values())))))
+    batch = row.take(np.zeros(len(next(iter(columns.values()))), np.int64))
     for name, values in columns.items():
         batch = batch.append_column(name, values)
     return batch
@@ -125,7 +126,7 @@ def _paired_quotes(letters: np.ndarray) -> np.ndarray | None:
 def _record_ends(block: bytes) -> np.ndarray:
     """The offset after each line feed that lies outside quotes.
 
-    This is the one step that a large file cannot share among tasks. Counting quotes is four times
+    This is the one step that a large archive cannot share among tasks. Counting quotes is four times
     faster than the pattern.
     """
     letters = np.frombuffer(b"\n" + block, np.uint8)
@@ -135,6 +136,13 @@ def _record_ends(block: bytes) -> np.ndarray:
     return np.cumsum([len(record) for record in _RECORD.findall(block) if record], dtype=np.int64)
 
 
+def _count_records(block: bytes, ends: np.ndarray) -> int:
+    """How many of the lines that ``ends`` close are not empty."""
+    lengths = np.diff(ends, prepend=0)
+    blank = (lengths == 1) | (lengths == 2) & (np.frombuffer(block, np.uint8)[ends - lengths] == ord("\r"))
+    return int(np.count_nonzero(~blank))
+
+
 def _whole_records(text: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, int]]:
     """Blocks that end between records. All but the last come with their number of records."""
     block = text.read(block_bytes)
@@ -142,9 +150,7 @@ def _whole_records(text: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, in
     while ahead := text.read(max(block_bytes, len(block) - block_bytes)):
         ends = _record_ends(block)
         if len(ends):
-            lengths = np.diff(ends, prepend=0)
-            blank = (lengths == 1) | (lengths == 2) & (np.frombuffer(block, np.uint8)[ends - lengths] == ord("\r"))
-            yield block[: ends[-1]], int(np.count_nonzero(~blank))
+            yield block[: ends[-1]], _count_records(block, ends)
             block = block[ends[-1] :]
         elif len(block) > MAX_RECORD_BYTES:
             raise OverlongRecord(f"no record ends within {MAX_RECORD_BYTES} bytes")
@@ -152,8 +158,8 @@ def _whole_records(text: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, in
     yield block, 0
 
 
-def cut_blocks(batches: Batches, zipped: bool, block_bytes: int, check_first: bool = True) -> Iterator[pa.RecordBatch]:
-    """Replace ``source``, bytes or a file's location, by blocks of its text.
+def cut_blocks(batches: Batches, block_bytes: int, check_first: bool = True) -> Iterator[pa.RecordBatch]:
+    """Replace ``source``, an archive's bytes or location, by blocks of its text.
 
     An archive that is missing or unreadable gives one empty block with an ``error``. Without
     ``check_first`` it is inflated only once, and that block may follow others, which are then void.
@@ -175,13 +181,13 @@ def cut_blocks(batches: Batches, zipped: bool, block_bytes: int, check_first: bo
             yield block_row(b"", error or "nothing to read")
             continue
         try:
-            with _first_member(source, check_first) if zipped else _open(source) as text:
+            with _first_member(source, check_first) as text:
                 for block, records in _whole_records(text, block_bytes):
                     yield block_row(block)
                     started, number, first_record = time.monotonic(), number + 1, first_record + records
         except _DAMAGE as damage:
             # If blocks of checked content have gone out, the fault is the storage's: let Spark retry the task.
-            if (number and check_first) or not zipped:
+            if number and check_first:
                 raise
             yield block_row(b"", _describe(damage))
 
@@ -221,12 +227,16 @@ def _split_by_records(block: bytes) -> pa.ListArray:
     return fields
 
 
+def _split(block: bytes) -> pa.ListArray:
+    records = _split_by_arrays(block)
+    return _split_by_records(block) if records is None else records
+
+
 def parse_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Replace each block by its records, plus one row without fields for its time and error."""
     for row, first_record, block, seconds, error in _rows(batches, "first_record", "text", "seconds", "error"):
         started = time.monotonic()
-        records = _split_by_arrays(block)
-        records = _split_by_records(block) if records is None else records
+        records = _split(block)
         is_last = np.arange(len(records) + 1) == len(records)
         yield _extend(
             row,
@@ -237,6 +247,59 @@ def parse_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _lines_starting_in(file: BinaryIO, start: int, stop: int) -> tuple[int, bytes]:
+    """The whole lines whose first byte lies from ``start`` up to ``stop``, after the offset of the first."""
+    before = min(start, 1)
+    file.seek(start - before)
+    lines = file.read(stop - start + before)
+    skipped = (lines.find(b"\n") + 1 or len(lines)) if start else 0
+    lines = lines[skipped:]
+    if lines and not lines.endswith(b"\n"):
+        rest = file.readline(MAX_RECORD_BYTES + 1)
+        if len(rest) > MAX_RECORD_BYTES:
+            raise OverlongRecord(f"no line ends within {MAX_RECORD_BYTES} bytes")
+        lines += rest
+    return start - before + skipped, lines
+
+
+def _readings(offset: int, lines: bytes) -> tuple[dict, dict]:
+    """What ``lines`` hold if they begin between records, and if they begin within a quoted field."""
+    ends = _record_ends(lines)
+    outside = {"start": offset if lines else None, "records": _count_records(lines, ends)}
+    outside["open"] = ends.max(initial=0) < len(lines)
+    carried_over = len(_RECORD.match(b'"' + lines)[1] or b'"') - 1
+    if not carried_over:
+        return outside, {"start": None, "records": 0, "open": True}
+    # The two readings nearly always agree from the end of that first record on.
+    rest = lines[carried_over:]
+    ends = ends[ends > carried_over] - carried_over if carried_over in ends else _record_ends(rest)
+    inside = {"start": offset + carried_over, "records": 1 + _count_records(rest, ends)}
+    return outside, inside | {"open": ends.max(initial=0) < len(rest)}
+
+
+def probe_splits(batches: Batches, split_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Add the readings ``outside`` and ``inside`` of the lines that start in each ``split`` of a plain ``source``.
+
+    A reading has the offset at which its first new record can ``start``, how many ``records`` end
+    in it, and whether the last is left ``open``.
+    """
+    for (row,) in _rows(batches):
+        source, start = row["source"][0].as_py(), row["split"][0].as_py() * split_bytes
+        with io.BufferedReader(_open(source)) as file:
+            outside, inside = _readings(*_lines_starting_in(file, start, start + split_bytes))
+        yield _extend(row, outside=pa.array([outside], _READING), inside=pa.array([inside], _READING))
+
+
+def read_ranges(batches: Batches, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Replace each range of a plain ``source``, from ``start`` up to ``stop``, by its records."""
+    for row, source, start, stop, number in _rows(batches, "source", "start", "stop", "first_record"):
+        with _open(source) as file:
+            for block, _ in _whole_records(file.get_stream(start, stop - start), block_bytes):
+                records = _split(block)
+                yield _extend(row, record_number=pa.array(np.arange(len(records)) + number), fields=records)
+                number += len(records)
+
+
 class _KeepRedirects(urllib.request.HTTPRedirectHandler):
     def redirect_request(self, *_):
         return None

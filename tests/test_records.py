@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zipfile
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from firmatlas.plans.ingest.planning import fetch_archives
 from firmatlas.plans.ingest.steps import named_fields
 from firmatlas.session import parallelism
 from firmatlas.sources import tasks
-from firmatlas.sources.records import only_records, read_delimited, scan_records
+from firmatlas.sources.records import only_records, read_delimited, scan_plain_records, scan_records
 from firmatlas.sources.site import ARCHIVE_KEY
 from tests.building import zipped
 from tests.comparing import assert_same_rows
@@ -26,7 +27,7 @@ from tests.naive import archives_in, split_records
 def scan_in_process(content: bytes, block_bytes: int) -> list[dict]:
     batch = pa.record_batch({"id": [1], "source": [content], "error": pa.array([None], pa.string())})
     return [
-        row for parsed in tasks.parse_blocks(tasks.cut_blocks([batch], True, block_bytes)) for row in parsed.to_pylist()
+        row for parsed in tasks.parse_blocks(tasks.cut_blocks([batch], block_bytes)) for row in parsed.to_pylist()
     ]
 
 
@@ -64,7 +65,7 @@ def test_an_overlong_record_spoils_only_its_own_archive(monkeypatch, check_first
     monkeypatch.setattr(tasks, "CHUNK_BYTES", 16)
     sources = [zipped('1;fine\n2;"' + "x\n" * 200), zipped("3;sound\n" * 50)]
     batch = pa.record_batch({"id": [1, 2], "source": sources, "error": pa.nulls(2, pa.string())})
-    rows = pa.Table.from_batches(tasks.parse_blocks(tasks.cut_blocks([batch], True, 16, check_first))).to_pylist()
+    rows = pa.Table.from_batches(tasks.parse_blocks(tasks.cut_blocks([batch], 16, check_first))).to_pylist()
     assert [(row["id"], row["error"][:14]) for row in rows if row["error"]] == [(1, "OverlongRecord")]
     assert [row["id"] for row in rows if row["fields"]] == [1] * (not check_first) + [2] * 50
 
@@ -139,6 +140,33 @@ def test_plain_extracts_keep_every_value_and_take_the_month_from_their_folder(sp
     )
 
 
+def plain_files(spark, folder, texts: list[str]):
+    for number, text in enumerate(texts):
+        (folder / str(number)).write_bytes(text.encode("latin-1"))
+    rows = [(number, f"file:{folder}/{number}", len(text)) for number, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "file int, source string, length bigint")
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 30])
+def test_any_plain_text_in_any_split_size_gives_the_same_records(spark, tmp_path, split_bytes):
+    chance = random.Random(split_bytes)
+    letters, longest = 'a;;"""\r\n\n\né', 12 * split_bytes + 20
+    texts = ["".join(chance.choices(letters, k=chance.randrange(longest))) for _ in range(120)]
+    texts += ["", "\n", '"', '"\n' * 40, '"a\n' + "b;c\n" * 30 + '";d\ne', "no line feed " * 9]
+    assert_same_rows(
+        scan_plain_records(plain_files(spark, tmp_path, texts), split_bytes),
+        [(file, *record) for file, text in enumerate(texts) for record in enumerate(split_records(text), start=1)],
+    )
+
+
+def test_one_large_plain_file_is_read_by_many_tasks(spark, tmp_path):
+    text = "".join(f'{number};"line\n{number * 7919 % 1009}"\n' for number in range(20_000))
+    records = scan_plain_records(plain_files(spark, tmp_path, [text]), split_bytes=4096)
+    rows = records.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.record_number, row.fields) for row in rows) == list(enumerate(split_records(text), start=1))
+    assert len({row.task for row in rows}) == parallelism(spark)
+
+
 def test_a_plain_extract_with_a_surplus_field_fails(spark, tmp_path):
     (tmp_path / "2024-03").mkdir()
     (tmp_path / "2024-03" / "codes").write_text("1;one;\n2;two;surplus\n")
