@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.llm.clustering import cluster_vectors
 from firmatlas.llm.corpus import held_out, read
+from firmatlas.llm.filter_audit import audit_filters
 from firmatlas.llm.language_scores import score_language
+from firmatlas.llm.main_text import extract_main_text
 from firmatlas.llm.mixing import ANY, Recipe, mix_sources
 from firmatlas.llm.near_duplicates import near_duplicate_groups
 from firmatlas.llm.near_vectors import near_duplicate_vectors
@@ -74,3 +77,18 @@ def repeated_passage_report(spark: SparkSession, source: str) -> DataFrame:
     cut = remove_repeated_passages(read(spark, source, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def filter_order_report(spark: SparkSession, source: str) -> DataFrame:
+    """Per source, what each of the five heuristic filters keeps and removes in each of their 120 orders."""
+    return audit_filters(read(spark, source, "documents"), read(spark, source, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Each 64-component vector's cluster among eight after ten rounds, with exact distances and inertias."""
+    return cluster_vectors(read(spark, source, "embeddings"), k=8, dimensions=64, rounds=10, seed=3)[0]
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each web page as plain text, one block to a line."""
+    return extract_main_text(read(spark, source, "pages"))
