@@ -12,7 +12,7 @@ from firmatlas.jobs import find_jobs
 from firmatlas.session import build_session
 
 # Parameters that take Python objects have no option.
-_OBJECTS = ("Callable", "Opener", "Dataset")
+_OBJECTS = ("StatusOf", "Opener", "Retries", "Dataset")
 _TEXTS = ("str", "int | str", "Parameter")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from firmatlas.operators.joins import stack
 from firmatlas.plans.ingest.monthly import ingest_from_site, load_recorded
 from firmatlas.plans.ingest.planning import SCHEDULE_ZONE
-from firmatlas.sources import tasks
+from firmatlas.sources import transfers
+from firmatlas.sources.discovery import REACH
 from firmatlas.sources.feeds import LOAD_LOG, SOURCE_ARCHIVES
 from firmatlas.sources.folders import new_folder
 from firmatlas.sources.load_log import PUBLISHED_STATUSES, LoadLog, latest
 from firmatlas.sources.registry import snapshot_filter
-from firmatlas.sources.site import Opener
 from firmatlas.sources.tables import stamp_period
+from firmatlas.sources.transfers import Opener, StatusOf
 from firmatlas.sources.workspace import leaves_only_its_result
 
 # A first run, one late in its month, one just before midnight in Brazil, and two in later months.
@@ -34,7 +35,7 @@ def _instant(now: str | datetime | None) -> datetime:
 def month_due(log: LoadLog, now: datetime, zone: str = SCHEDULE_ZONE) -> tuple[int, int]:
     """The month of ``now`` in ``zone``, or the one before if no run has probed the site for this warehouse yet."""
     local = now.astimezone(ZoneInfo(zone))
-    is_first = log.read().where("event = 'probe'").isEmpty()
+    is_first = log.state().where("event = 'probe'").isEmpty()
     year, month = divmod(12 * local.year + local.month - 1 - is_first, 12)
     return year, month + 1
 
@@ -44,12 +45,15 @@ def ingest_due_month(
     base_url: str,
     warehouse: str,
     now: str | datetime | None = None,
-    status_of: Callable[[str], int | None] = tasks.head_status,
-    opener: Opener = tasks.open_url,
+    status_of: StatusOf = transfers.head_status,
+    opener: Opener = transfers.open_url,
+    reach: int = REACH,
+    has_folders: bool = True,
 ) -> DataFrame:
     """``ingest_from_site`` for the previous month on a warehouse's first run, and the current one ever after."""
     year, month = month_due(LoadLog(spark, warehouse), _instant(now))
-    return ingest_from_site(spark, base_url, year, month, warehouse, status_of=status_of, opener=opener)
+    site = {"status_of": status_of, "opener": opener, "reach": reach, "has_folders": has_folders}
+    return ingest_from_site(spark, base_url, year, month, warehouse, **site)
 
 
 def _replay_run(spark: SparkSession, source: str, warehouse: str, now: datetime) -> DataFrame:
@@ -64,7 +68,7 @@ def _replay_run(spark: SparkSession, source: str, warehouse: str, now: datetime)
     )
 
     answers = SOURCE_ARCHIVES.read(spark, source).where(in_month & (F.col("published_at") <= now))
-    totals = load_recorded(answers, log.read(), warehouse).agg(
+    totals = load_recorded(answers, log.state(), warehouse).agg(
         *(F.count_if(F.col("status") == name).alias(name) for name in ("loaded", "skipped", "failed")),
         F.expr("coalesce(sum(row_count), 0) AS row_count"),
     )

@@ -86,9 +86,14 @@ def archive_records_scan(spark: SparkSession, source: str) -> DataFrame:
     return only_records(scan_records(offers.select("archive_id", "source")))
 
 
-def landed_records_scan(spark: SparkSession, landing: str) -> DataFrame:
+def landed_records_scan(
+    spark: SparkSession, landing: str, periods: Sequence[int] | None = None, where: str = "true"
+) -> DataFrame:
     """The numbered raw records of every readable ZIP file in ``<landing>/<yyyy>-<MM>/``.
 
-    Unlike a binary column, a file may be of any size: it is never held in memory.
+    With ``periods``, no other month's folder is even listed. ``where`` is a SQL condition on ``year``,
+    ``month``, ``archive_name`` and ``dataset``, and an archive that fails it is never opened. Unlike a
+    binary column, a file may be of any size: it is never held in memory, and many tasks parse it.
     """
-    return only_records(scan_records(landed_offers(spark, landing).select(*ARCHIVE_KEY, "source")))
+    offers = landed_offers(spark, landing, periods).withColumn("dataset", dataset_of()).where(where)
+    return only_records(scan_records(offers.select(*ARCHIVE_KEY, "source")))

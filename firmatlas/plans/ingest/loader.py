@@ -2,131 +2,215 @@
 
 Tables are partitioned by year and month, and below that by archive. An archive is therefore
 replaced as a whole by a retry, and a late shard joins its month without touching the others.
+
+Records are parsed, checked, typed and written in one pass. Spark's driver only learns a few figures
+for each file written, from which it knows the valid archives, and publishes those by a commit record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from firmatlas.catalog import DATASETS, Dataset
 from firmatlas.functions.parsing import cast_to_schema, positional_columns
-from firmatlas.operators.joins import attach, stack
-from firmatlas.plans.ingest.inspection import inspect_records, verdicts
+from firmatlas.operators.joins import stack
+from firmatlas.plans.ingest.inspection import inspect_records
 from firmatlas.session import concurrently
-from firmatlas.sources import folders, tasks
+from firmatlas.sources import folders, transfers
+from firmatlas.sources.commits import Partition, Stage, read_published, staging
 from firmatlas.sources.load_log import LoadLog, not_yet_loaded
-from firmatlas.sources.site import ARCHIVE_KEY, Opener, land_archives, with_dataset
-from firmatlas.sources.tables import empty_partition, partition_path, read_table, write_partitions
-from firmatlas.sources.workspace import save_measured, saving_for_now
-
-
-def store_records(records: DataFrame, dataset: Dataset, warehouse: str) -> None:
-    """Type the records of valid archives and replace those archives' rows in the dataset's table."""
-    rows = cast_to_schema(positional_columns(records, dataset, *ARCHIVE_KEY), dataset)
-    ordered = rows.sortWithinPartitions(*ARCHIVE_KEY, dataset.key)
-    write_partitions(ordered, f"{warehouse}/{dataset.name}", ARCHIVE_KEY)
+from firmatlas.sources.site import ARCHIVE_KEY, land_archives, with_dataset
+from firmatlas.sources.tables import partition_path, table_writer
+from firmatlas.sources.transfers import Opener, Retries
+
+_OUTCOMES = pa.schema(
+    {
+        "year": pa.int32(),
+        "month": pa.int32(),
+        "archive_name": pa.string(),
+        "dataset": pa.string(),
+        "row_count": pa.int64(),
+        "seconds": pa.float64(),
+        "error": pa.string(),
+    }
+)
+# The flags of ``inspect_records`` that reject an archive, with the error of each.
+_FAULTS = {"has_surplus": "a record has surplus fields", "has_bad_amount": "a record has a bad amount"}
+
+
+@dataclass
+class _Load:
+    """One archive in this run, and what has become of it so far."""
+
+    dataset: str
+    year: int
+    month: int
+    archive_name: str
+    row_count: int = 0
+    seconds: float = 0.0
+    error: str | None = None
+
+    @property
+    def partition(self) -> Partition:
+        return self.dataset, self.year, self.month, self.archive_name
+
+    @property
+    def has_rows(self) -> bool:
+        return self.error is None and self.row_count > 0
+
+
+def typed_rows(records: DataFrame, dataset: Dataset, partitions: Sequence[str] = ARCHIVE_KEY) -> DataFrame:
+    """Records as rows of the dataset's table with their ``partitions``, in the order in which they are stored."""
+    rows = cast_to_schema(positional_columns(records, dataset, *partitions), dataset)
+    return rows.sortWithinPartitions(*partitions, dataset.key)
 
 
 def stored_row_counts(spark: SparkSession, warehouse: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """How many rows the tables hold from each archive. Only file footers are read."""
 
     def origins(dataset: Dataset) -> DataFrame:
-        table = read_table(spark, f"{warehouse}/{dataset.name}", f"{dataset.typed_schema}, archive_name string")
+        table = read_published(spark, warehouse, dataset.name, f"{dataset.typed_schema}, archive_name string")
         return table.select(F.lit(dataset.name).alias("dataset"), *ARCHIVE_KEY)
 
     rows = stack(concurrently(spark, origins, datasets))
     return rows.groupBy("dataset", *ARCHIVE_KEY).agg(F.count("*").alias("row_count"))
 
 
+def _by_layout(datasets: Iterable[Dataset]) -> list[list[Dataset]]:
+    """Datasets that are read alike, such as the code lists, share one pass."""
+    groups = defaultdict(list)
+    for dataset in datasets:
+        groups[tuple(dataset.fields.items()), dataset.null_words].append(dataset)
+    return list(groups.values())
+
+
+def _stage_rows(offers: DataFrame, datasets: Sequence[Dataset], stage: Stage, loads: Mapping[int, _Load]) -> None:
+    """Write the typed rows of the ``loads`` of like ``datasets``, and note on each what the pass found."""
+    # Unlike the pattern that tells an archive's dataset, its stem reaches the scan of a table of answers.
+    has_stem = reduce(or_, (F.col("archive_name").startswith(dataset.stem) for dataset in datasets))
+    offers = offers.where(has_stem & F.col("dataset").isin([dataset.name for dataset in datasets]))
+    findings = Observation()
+    records = inspect_records(offers, datasets).observe(
+        findings,
+        F.expr("collect_list(if(is_record, NULL, struct(archive_id, tally, seconds, error))) AS summaries"),
+        *(F.collect_set(F.when(F.col(flag), F.col("archive_id"))).alias(flag) for flag in _FAULTS),
+    )
+
+    # Several offers of one name are judged apart, so each has a folder of its own until then.
+    offered = Counter(load.partition for load in loads.values())
+    namesakes = [archive_id for archive_id, load in loads.items() if offered[load.partition] > 1]
+    folder = F.concat_ws("-", "archive_name", F.when(F.col("archive_id").isin(namesakes), F.col("archive_id")))
+    records = records.where("is_record").withColumns({"_table": F.col("dataset"), "archive_name": folder})
+    levels, written = ["_table", *ARCHIVE_KEY], folders.new_folder(stage.spark, "_pass", stage.root)
+    table_writer(typed_rows(records, datasets[0], levels), levels).save(written)
+
+    for archive_id, tally, seconds, error in findings.get["summaries"]:
+        load = loads[archive_id]
+        load.row_count, load.seconds, load.error = load.row_count + tally, load.seconds + seconds, load.error or error
+    for flag, error in _FAULTS.items():
+        for archive_id in findings.get[flag]:
+            loads[archive_id].error = loads[archive_id].error or error
+
+    for table in {load.dataset for load in loads.values() if load.has_rows}:
+        folders.move(stage.spark, f"{written}/_table={table}", stage.path(table))
+    for archive_id in namesakes:
+        if (load := loads[archive_id]).has_rows:
+            shared = partition_path(stage.path(load.dataset), dict(zip(ARCHIVE_KEY, load.partition[1:])))
+            own = f"{shared}-{archive_id}"
+            folders.move_all(stage.spark, folders.names_in(stage.spark, own), own, shared, prefix=f"{archive_id}-")
+
+
+def _stage_tables(
+    offers: DataFrame, datasets: Sequence[Dataset], stage: Stage, loads: Mapping[int, _Load]
+) -> dict[str, Exception]:
+    """Write the tables side by side, and return the errors of those that could not be written or published."""
+    failures = {}
+
+    def store(group: Sequence[Dataset]) -> None:
+        tables = [dataset.name for dataset in group]
+        try:
+            _stage_rows(offers, group, stage, {key: load for key, load in loads.items() if load.dataset in tables})
+        except (Py4JJavaError, PySparkException, OSError) as failure:
+            failures.update(dict.fromkeys(tables, failure))
+
+    due = {load.dataset for load in loads.values()}
+    concurrently(stage.spark, store, _by_layout(dataset for dataset in datasets if dataset.name in due))
+    # A commit must be able to finish, so a table that has no place stays out of it.
+    for table in {load.dataset for load in loads.values() if load.has_rows}:
+        try:
+            folders.make(stage.spark, f"{stage.warehouse}/{table}")
+        except Py4JJavaError as failure:
+            failures[table] = failure
+    for load in loads.values():
+        if load.dataset in failures:
+            load.error = load.error or "the table could not be written"
+    return failures
+
+
+def _as_table(spark: SparkSession, loads: Mapping[int, _Load]) -> DataFrame:
+    rows = spark.createDataFrame(pa.Table.from_pylist([vars(load) for load in loads.values()], _OUTCOMES))
+    return rows.selectExpr(
+        *ARCHIVE_KEY,
+        "dataset",
+        "if(error IS NULL, 'loaded', 'failed') AS status",
+        "if(error IS NULL, row_count, NULL) AS row_count",
+        "seconds",
+        "error",
+    )
+
+
 def load_archives(
     offers: DataFrame,
     warehouse: str,
     datasets: Sequence[Dataset] = DATASETS,
     land: bool = False,
-    opener: Opener = tasks.open_url,
+    opener: Opener = transfers.open_url,
+    retries: Retries = Retries(),
 ) -> DataFrame:
     """Load the ``offers`` that belong to ``datasets``, and return one outcome for each.
 
-    Records are parsed once into a staging table, so an archive's verdict is known before any of
-    its rows becomes visible. An invalid archive stores nothing and holds up no other. The entry
-    ``loaded`` is written last: a run that stops earlier is simply repeated. With ``land``, the
-    archives are first copied to a landing folder that lasts as long as the run.
+    Each row is written once, and becomes visible only with its whole archive. An invalid archive
+    stores nothing and holds up no other. The entry ``loaded`` is written last: a run that stops
+    earlier is simply repeated, and what it stored gives way. With ``land``, the archives are first
+    copied to a landing folder that lasts as long as the run.
 
     If a table cannot be written, the others are finished and logged before the error is raised,
     since that fault lies with the storage and running again can cure it.
     """
     spark = offers.sparkSession
-    log = LoadLog(spark, warehouse)
     offers = with_dataset(offers, datasets)
-    log.append(offers.select(*ARCHIVE_KEY), F.lit("started"))
+    loads = {key: _Load(*rest) for key, *rest in offers.select("archive_id", "dataset", *ARCHIVE_KEY).collect()}
+    if not loads:
+        folders.make(spark, warehouse)
+        return _as_table(spark, loads)
+    log = LoadLog(spark, warehouse)
+    log.append(_as_table(spark, loads).select(*ARCHIVE_KEY), F.lit("started"))
 
-    with folders.scratch_folder(spark, "load") as work:
+    with folders.scratch_folder(spark, "load") as work, staging(spark, warehouse) as stage:
         if land:
-            offers = land_archives(offers, f"{work}/landing", work, opener)
-        records = inspect_records(offers, datasets).drop("record_number")
-        records.write.partitionBy("dataset").parquet(f"{work}/records")
-        staged = read_table(spark, f"{work}/records", records.schema)
-
-        has_rows = F.expr("verdict = 'valid' AND records > 0")
-        checked, filled = save_measured(verdicts(staged), F.collect_set(F.when(has_rows, F.col("dataset"))))
-        _drop_leftovers(checked.where(~has_rows), warehouse, datasets)
-        rejected = checked.where("verdict != 'valid'").select("archive_id")
-        accepted = attach(staged.where(F.col("fields").isNotNull()), rejected, "archive_id", "anti")
-        failures = _store_tables(accepted, [dataset for dataset in datasets if dataset.name in filled], warehouse)
-
-    unwritten = F.when(F.col("dataset").isin(list(failures)), "the table could not be written")
-    outcomes = checked.withColumn("error", F.coalesce("error", unwritten)).selectExpr(
-        *ARCHIVE_KEY,
-        "dataset",
-        "if(error IS NULL, 'loaded', 'failed') AS status",
-        "if(error IS NULL, records, NULL) AS row_count",
-        "seconds",
-        "error",
-    )
+            offers = land_archives(offers, f"{work}/landing", work, opener, retries)
+        failures = _stage_tables(offers, datasets, stage, loads)
+        filled = {load.partition for load in loads.values() if load.has_rows}
+        judged = {load.partition for load in loads.values() if load.dataset not in failures}
+        stage.commit(ARCHIVE_KEY, filled, judged - filled)
+
+    outcomes = _as_table(spark, loads)
     log.append(outcomes, F.col("status"))
     if failures:
         raise ExceptionGroup(f"could not write {', '.join(failures)} in {warehouse}", list(failures.values()))
     return outcomes
 
 
-def _store_tables(records: DataFrame, datasets: Sequence[Dataset], warehouse: str) -> dict[str, Exception]:
-    """Write the tables side by side, and return the errors of those that failed."""
-
-    def store(dataset: Dataset) -> Exception | None:
-        try:
-            store_records(records.where(F.col("dataset") == dataset.name), dataset, warehouse)
-        except (Py4JJavaError, PySparkException) as failure:
-            return failure
-        return None
-
-    outcomes = concurrently(records.sparkSession, store, datasets)
-    return {dataset.name: failure for dataset, failure in zip(datasets, outcomes) if failure}
-
-
-def _drop_leftovers(archives: DataFrame, warehouse: str, datasets: Sequence[Dataset]) -> None:
-    """Empty what a stopped run stored for ``archives``, which now have no rows to replace it with.
-
-    One listing per table and month finds those that have a folder at all, which is hardly ever any.
-    """
-    spark = archives.sparkSession
-    tables = set(folders.names_in(spark, warehouse))
-    schemas = {dataset.name: StructType.fromDDL(dataset.typed_schema) for dataset in datasets if dataset.name in tables}
-    if not schemas:
-        return
-    months = archives.where(F.col("dataset").isin(*schemas)).groupBy("dataset", "year", "month")
-    for table, year, month, names in months.agg(F.collect_set("archive_name")).collect():
-        folder = partition_path(f"{warehouse}/{table}", {"year": year, "month": month})
-        for name in {name.removeprefix("archive_name=") for name in folders.names_in(spark, folder)} & set(names):
-            empty_partition(spark, f"{warehouse}/{table}", dict(zip(ARCHIVE_KEY, (year, month, name))), schemas[table])
-
-
 def load_new_archives(offers: DataFrame, warehouse: str, datasets: Sequence[Dataset] = DATASETS) -> None:
     """``load_archives`` for the offers that the warehouse's own log does not show as loaded."""
-    with saving_for_now(offers.sparkSession, "outcomes"):
-        load_archives(not_yet_loaded(offers, LoadLog(offers.sparkSession, warehouse).read()), warehouse, datasets)
+    load_archives(not_yet_loaded(offers, LoadLog(offers.sparkSession, warehouse).state()), warehouse, datasets)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +11,23 @@ from pyspark.sql import functions as F
 from firmatlas.catalog import DATASETS, Dataset
 from firmatlas.functions.periods import checked_month
 from firmatlas.operators.joins import attach, stack
-from firmatlas.plans.ingest.loader import load_archives, stored_row_counts
-from firmatlas.sources import tasks
-from firmatlas.sources.feeds import LOAD_LOG, SOURCE_ARCHIVES
+from firmatlas.plans.ingest.loader import load_archives, load_new_archives, stored_row_counts
+from firmatlas.sources import transfers
+from firmatlas.sources.discovery import REACH, discover_archives, live_site, recorded_site
+from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.folders import new_folder
 from firmatlas.sources.load_log import (
+    PUBLISHED_STATUSES,
     LoadLog,
     archive_histories,
-    in_published_months,
+    latest,
     loaded_archives,
+    planning_history,
     published_months,
 )
 from firmatlas.sources.registry import snapshot_filter
 from firmatlas.sources.site import (
     ARCHIVE_KEY,
-    Opener,
     expected_archives,
     latest_answers,
     listed_archives,
@@ -34,8 +37,13 @@ from firmatlas.sources.site import (
     with_dataset,
 )
 from firmatlas.sources.tables import stamp_period
+from firmatlas.sources.transfers import Opener, Retries, StatusOf
 from firmatlas.sources.workspace import leaves_only_its_result, save, save_measured
 
+logger = logging.getLogger(__name__)
+
+# With these a site refuses to show a folder, which says nothing about the files in it.
+_REFUSING_STATUSES = (401, 403, 405)
 _REPORT = (*ARCHIVE_KEY, "dataset", "status", "row_count", "error")
 
 
@@ -45,7 +53,8 @@ def _load_published(
     history: DataFrame,
     warehouse: str,
     datasets: Sequence[Dataset] = DATASETS,
-    opener: Opener = tasks.open_url,
+    opener: Opener = transfers.open_url,
+    retries: Retries = Retries(),
 ) -> DataFrame:
     """Load the ``offers`` of the ``archives`` that ``history`` shows as published and not loaded; report on all."""
     archives = with_dataset(archives.select("archive_id", *ARCHIVE_KEY), datasets)
@@ -59,7 +68,13 @@ def _load_published(
     if not any_due:
         return passed_over.selectExpr(*_REPORT[:-2], "bigint(NULL) AS row_count", "string(NULL) AS error")
     due = attach(offers, plan.where(F.col("status").isNull()).select("archive_id"), "archive_id", "semi")
-    return stack([load_archives(due, warehouse, datasets, land=True, opener=opener), passed_over]).select(*_REPORT)
+    outcomes = load_archives(due, warehouse, datasets, land=True, opener=opener, retries=retries)
+    return stack([outcomes, passed_over]).select(*_REPORT)
+
+
+def _answers(spark: SparkSession, source: str, year: int | str | None, month: int | str | None) -> DataFrame:
+    answers = SOURCE_ARCHIVES.read(spark, source)
+    return answers if year is None and month is None else answers.where(snapshot_filter(*checked_month(year, month)))
 
 
 def load_recorded(answers: DataFrame, history: DataFrame, warehouse: str) -> DataFrame:
@@ -82,10 +97,42 @@ def monthly_snapshot_ingest(
     log count, so a second run retries the failures and changes nothing else.
     """
     warehouse = warehouse or new_folder(spark, "warehouse")
-    answers = SOURCE_ARCHIVES.read(spark, source)
-    if year is not None or month is not None:
-        answers = answers.where(snapshot_filter(*checked_month(year, month)))
-    return load_recorded(answers, stack([LOAD_LOG.read(spark, source), LoadLog(spark, warehouse).read()]), warehouse)
+    return load_recorded(_answers(spark, source, year, month), planning_history(spark, source, warehouse), warehouse)
+
+
+@leaves_only_its_result
+def unlisted_site_ingest(
+    spark: SparkSession,
+    source: str,
+    year: int | str | None = None,
+    month: int | str | None = None,
+    reach: int = REACH,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Load one month, or every recorded one, from a site that only answers when asked for an exact name.
+
+    Shard numbers are tried until ``reach`` in a row are missing. Each name tried is reported as
+    ``absent``, ``failed``, or ``loaded`` with the rows that its table holds of it. A second run tries
+    the same names, retries the failures and changes nothing else. ``ingest_from_site`` searches a live
+    site in the same way.
+    """
+    warehouse = warehouse or new_folder(spark, "warehouse")
+    answers = _answers(spark, source, year, month)
+    months = answers.select("year", "month").distinct() if year is None else stamp_period(spark.range(1), year, month)
+    tried = discover_archives(months, recorded_site(answers), reach=reach)
+    found = save(attach(latest_answers(answers), tried.where("found"), ARCHIVE_KEY, "semi").select("archive_id"))
+    load_new_archives(attach(recorded_offers(answers), found, "archive_id", "semi"), warehouse)
+
+    loaded = LoadLog(spark, warehouse).state().where("event = 'loaded'").groupBy(*ARCHIVE_KEY)
+    loaded = loaded.agg(F.lit("loaded").alias("status"), latest("row_count").alias("logged_rows"))
+    loaded = attach(loaded, stored_row_counts(spark, warehouse).drop("dataset"), ARCHIVE_KEY)
+    # An archive without rows, or one whose month has been compacted since, has no folder to count.
+    return attach(tried, loaded, ARCHIVE_KEY).selectExpr(
+        *ARCHIVE_KEY,
+        "dataset",
+        "if(found, coalesce(status, 'failed'), 'absent') AS status",
+        "if(found, coalesce(row_count, logged_rows), NULL) AS row_count",
+    )
 
 
 @leaves_only_its_result
@@ -96,25 +143,41 @@ def ingest_from_site(
     month: int | str,
     warehouse: str,
     datasets: Sequence[Dataset] = DATASETS,
-    status_of: Callable[[str], int | None] = tasks.head_status,
-    opener: Opener = tasks.open_url,
+    status_of: StatusOf = transfers.head_status,
+    opener: Opener = transfers.open_url,
+    reach: int = REACH,
+    has_folders: bool = True,
+    retries: Retries = Retries(),
 ) -> DataFrame:
-    """The monthly load against a live site: probe ``<base_url>/<yyyy>-<MM>``, list it, download and load.
+    """The monthly load against a live site: probe ``<base_url>/<yyyy>-<MM>``, find its archives, download and load.
+
+    Every archive on the folder's index page is taken, whatever its shard number. If the site
+    refuses that page, fails to send it or links no archive on it, their addresses are tried
+    instead, until ``reach`` numbers in a row are missing. The report then has every name tried, most
+    of them ``absent``, and the month counts as published if any is found. Turn ``has_folders`` off for a
+    site, such as an object store, that answers 404 for every folder.
 
-    Every listed archive of a dataset is taken, whatever its shard number. A dataset of which the
-    site lists none is reported ``unavailable``. ``status_of`` and ``opener`` make the requests;
-    replace them to add a proxy or credentials.
+    A dataset without any archive is reported ``unavailable``. ``status_of`` and ``opener`` make the
+    requests; replace them to add a proxy or credentials.
     """
     months = stamp_period(spark.range(1, numPartitions=1), year, month)
+    status = probe_months(months, base_url, status_of, retries).first().http_status if has_folders else None
+    shown = months.where(F.lit(status in PUBLISHED_STATUSES))
+    names = with_dataset(save(listed_archives(shown, base_url, opener)), datasets).withColumn("found", F.lit(True))
+    if names.isEmpty() and (status in PUBLISHED_STATUSES + _REFUSING_STATUSES or not has_folders):
+        logger.warning("%s lists no archive for %s-%s, so their addresses are tried", base_url, year, month)
+        names = discover_archives(months, live_site(base_url, status_of, retries), datasets, reach)
+        if status not in PUBLISHED_STATUSES and not names.where("found").isEmpty():
+            status = PUBLISHED_STATUSES[0]
     log = LoadLog(spark, warehouse)
-    log.append(save(probe_months(months, base_url, status_of)), F.lit("probe"))
-    listed = save(listed_archives(save(in_published_months(months, log.read())), base_url, opener))
-    offers = web_offers(listed, base_url)
-    report = _load_published(offers, offers, log.read(), warehouse, datasets, opener)
-    absent = attach(
-        with_dataset(expected_archives(months, datasets), datasets), report.select("dataset"), "dataset", "anti"
-    )
-    return stack([report, absent.withColumn("status", F.lit("unavailable"))])
+    log.append(months.withColumn("http_status", F.lit(status)), F.lit("probe"))
+
+    offers = web_offers(names.where("found"), base_url)
+    report = _load_published(offers, offers, log.state(), warehouse, datasets, opener, retries)
+    expected = with_dataset(expected_archives(months, datasets), datasets)
+    lacking = attach(expected, report.select("dataset"), "dataset", "anti").withColumn("status", F.lit("unavailable"))
+    absent = attach(names.where("NOT found"), lacking, ARCHIVE_KEY, "anti").withColumn("status", F.lit("absent"))
+    return stack([report, lacking, absent]).select(*_REPORT)
 
 
 def interrupted_archives(offers: DataFrame, history: DataFrame) -> DataFrame:
@@ -130,7 +193,7 @@ def resume_loads(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     Reports each such archive with its earlier ``attempts``, and the rows that its table held of
     it before (``leftover_rows``) and holds now (``row_count``).
     """
-    history = stack([LOAD_LOG.read(spark, source), LoadLog(spark, warehouse).read()])
+    history = planning_history(spark, source, warehouse)
     offers = recorded_offers(SOURCE_ARCHIVES.read(spark, source))
     key = ("dataset", *ARCHIVE_KEY)
 

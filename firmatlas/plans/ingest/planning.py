@@ -9,7 +9,7 @@ from firmatlas.functions.periods import day_in, shift_month
 from firmatlas.operators.joins import attach, stack
 from firmatlas.sources.feeds import LOAD_LOG, SOURCE_ARCHIVES
 from firmatlas.sources.folders import new_folder
-from firmatlas.sources.load_log import archive_histories, in_published_months
+from firmatlas.sources.load_log import archive_histories, in_published_months, planning_history
 from firmatlas.sources.site import (
     ARCHIVE_KEY,
     archive_path,
@@ -43,11 +43,15 @@ def available_loads(spark: SparkSession, source: str, base_url: str = BASE_URL)
     return in_published_months(archive_manifest(spark, source, base_url), LOAD_LOG.read(spark, source))
 
 
-def pending_loads(spark: SparkSession, source: str) -> DataFrame:
-    """What the next run would load: archives of published months without a ``loaded`` entry."""
-    log = LOAD_LOG.read(spark, source)
-    size = F.octet_length("content").cast("long").alias("size_bytes")
-    archives = with_dataset(SOURCE_ARCHIVES.read(spark, source).select(*ARCHIVE_KEY, size))
+def pending_loads(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """What the next run would load: archives of published months without a ``loaded`` entry.
+
+    An archive's latest answer gives its size. Both the log in ``source`` and that of ``warehouse``
+    count, and of a log that has a summary only that and the files after it are read.
+    """
+    log = planning_history(spark, source, warehouse)
+    size = F.max(F.struct("published_at", "archive_id", F.octet_length("content").cast("long").alias("size")))["size"]
+    archives = with_dataset(SOURCE_ARCHIVES.read(spark, source).groupBy(*ARCHIVE_KEY).agg(size.alias("size_bytes")))
     archives = attach(in_published_months(archives, log), archive_histories(log), ARCHIVE_KEY)
     return archives.where("loaded IS NOT TRUE").selectExpr(
         *ARCHIVE_KEY, "dataset", "coalesce(attempts, 0) AS attempts", "last_event", "size_bytes"

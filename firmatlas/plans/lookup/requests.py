@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,6 @@ from firmatlas.functions.periods import epoch_millis
 from firmatlas.operators.joins import attach
 from firmatlas.operators.numbering import crowded_groups, number_rows
 from firmatlas.plans.lookup.enrichment import ANY_MONTH, LOOKUP_DATASETS, RESULT_COLUMNS, enrich
-from firmatlas.sources import folders
 from firmatlas.sources.feeds import LOOKUP_REQUESTS
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.workspace import leaves_only_its_result, save, save_measured
@@ -50,20 +48,6 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({name: request_number(name) for name in ("year", "month")})
 
 
-def _stored_once(extracts: Registry, month: str, warehouse: str | None) -> Registry:
-    """The month of ``extracts`` in typed tables. A marker, written last, says which extracts they came from."""
-    spark = extracts.spark
-    paths = [folders.qualified(spark, extracts.extract_path(dataset)) for dataset in LOOKUP_DATASETS]
-    version = hashlib.sha256(repr([(path, folders.state_of(spark, path)) for path in paths]).encode()).hexdigest()[:32]
-    warehouse = warehouse or f"{folders.shared_folder(spark)}/lookups-{version}"
-    markers = f"{warehouse}/_stored/{month}"
-    earlier = sorted(folders.names_in(spark, markers))
-    if not earlier or not earlier[-1].endswith(version):
-        extracts.store(LOOKUP_DATASETS, warehouse)
-        folders.touch(spark, f"{markers}/{len(earlier):06d}-{version}")
-    return replace(extracts, root=warehouse)
-
-
 def establishment_lookup(
     spark: SparkSession,
     source: str,
@@ -81,7 +65,8 @@ def establishment_lookup(
     """
     registry = Registry(spark, source).at(year, month)
     if registry.is_raw(ESTABLISHMENTS):
-        registry = _stored_once(registry, f"{as_number(year)}-{as_number(month)}", warehouse)
+        label = f"lookups/{as_number(year)}-{as_number(month)}"
+        registry = registry.stored_once(LOOKUP_DATASETS, partial(registry.store, LOOKUP_DATASETS), label, warehouse)
     company = registry.for_companies(cnpj_basico)
     return enrich(company.table(ESTABLISHMENTS), company).select(*RESULT_COLUMNS)
 

@@ -15,6 +15,7 @@ from firmatlas.operators.joins import attach
 from firmatlas.plans.storage.snapshots import is_stored_by_archive
 from firmatlas.session import concurrently
 from firmatlas.sources import folders
+from firmatlas.sources.commits import finish_commit
 from firmatlas.sources.load_log import LoadLog, archive_histories
 from firmatlas.sources.registry import Registry, snapshot_filter
 from firmatlas.sources.site import with_dataset
@@ -71,9 +72,9 @@ def _month_folder(spark: SparkSession, table: str, year: int, month: int) -> str
     return f"{parent}/{spellings[0] if spellings else f'month={month}'}"
 
 
-def _months_being_loaded(spark: SparkSession, warehouse: str, dataset: Dataset) -> set[tuple[int, int]]:
+def months_being_loaded(spark: SparkSession, warehouse: str, dataset: Dataset) -> set[tuple[int, int]]:
     """A resumed load replaces an archive's own folder, so such a month has to keep its folders until then."""
-    unfinished = archive_histories(LoadLog(spark, warehouse).read()).where("last_event = 'started' AND NOT loaded")
+    unfinished = archive_histories(LoadLog(spark, warehouse).state()).where("last_event = 'started' AND NOT loaded")
     return {tuple(row) for row in with_dataset(unfinished, [dataset]).select(*PERIOD_COLUMNS).distinct().collect()}
 
 
@@ -92,8 +93,9 @@ def compact_table(
     dataset = dataset_named(name)
     table, staging = Registry(spark, warehouse).table_path(dataset), f"{warehouse}/_compacting/{dataset.name}"
     _finish_stopped_switches(spark, staging, table)
+    finish_commit(spark, warehouse)
     by_archive = is_stored_by_archive(spark, table)
-    busy = _months_being_loaded(spark, warehouse, dataset) if by_archive else set()
+    busy = months_being_loaded(spark, warehouse, dataset) if by_archive else set()
 
     live = _with_places(spark, table, dataset.typed_schema)
     files = _contents(live, dataset.columns, *PERIOD_COLUMNS, "file").groupBy(*PERIOD_COLUMNS)

@@ -10,6 +10,7 @@ from firmatlas.catalog import DATASETS, PERIOD_COLUMNS, Dataset
 from firmatlas.operators.joins import stack
 from firmatlas.session import concurrently
 from firmatlas.sources import folders
+from firmatlas.sources.commits import finish_commit
 from firmatlas.sources.load_log import LoadLog, loaded_archives
 from firmatlas.sources.site import ARCHIVE_KEY
 from firmatlas.sources.tables import no_rows, read_table, stamp_period, write_partitions
@@ -58,8 +59,9 @@ def migrate_store(spark: SparkSession, source: str, warehouse: str) -> DataFrame
     archives = F.create_map(*(F.lit(name) for dataset in DATASETS for name in (dataset.name, dataset.first_archive)))
     months = save(months.withColumn("archive_name", archives[F.col("dataset")]))
 
+    finish_commit(spark, warehouse)
     log = LoadLog(spark, warehouse)
-    due = save(months.join(loaded_archives(log.read()), list(ARCHIVE_KEY), "anti"))
+    due = save(months.join(loaded_archives(log.state()), list(ARCHIVE_KEY), "anti"))
     chosen = due.collect()
 
     def copy(dataset: Dataset) -> None:

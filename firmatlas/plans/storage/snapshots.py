@@ -13,6 +13,7 @@ from firmatlas.functions.parsing import cast_to_schema, unreadable_sql
 from firmatlas.functions.periods import checked_month, period
 from firmatlas.operators.joins import stack
 from firmatlas.sources import folders
+from firmatlas.sources.commits import finish_commit
 from firmatlas.sources.registry import Registry, snapshots
 from firmatlas.sources.tables import partition_path, publish, write_month, write_partitions
 from firmatlas.sources.workspace import workspace
@@ -53,6 +54,7 @@ def store_snapshots(raw: DataFrame, dataset: Dataset, warehouse: str) -> DataFra
         if refused:
             logger.warning("refused the months %s of %s; see %s", refused, dataset.name, reports)
             raw = raw.where(~period().isin(refused))
+    finish_commit(raw.sparkSession, warehouse)
     ordered = cast_to_schema(raw, dataset).sortWithinPartitions(*PERIOD_COLUMNS, dataset.key)
     write_partitions(ordered, registry.table_path(dataset))
     return registry.table(dataset)
@@ -97,6 +99,7 @@ def replace_month(
     year, month = checked_month(year, month)
     rows = delivery.drop(*PERIOD_COLUMNS)
     check_schema(rows.selectExpr("*", "0 AS year", "0 AS month"), dataset.typed_schema)
+    finish_commit(spark, warehouse)
     table = registry.table_path(dataset)
     if is_stored_by_archive(spark, table):
         # All archives of the month give way, so the delivery is secured before they do.

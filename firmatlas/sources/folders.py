@@ -6,8 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,10 +16,13 @@ from firmatlas.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark.sparkContext._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -32,12 +35,38 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names directly under a folder; none if the folder does not exist."""
+def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The names directly under a folder that match a glob ``pattern``; none if the folder does not exist."""
     files, location = _locate(spark, path)
     if not files.exists(location):
         return []
-    return [status.getPath().getName() for status in files.listStatus(location)]
+    matching = _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [status.getPath().getName() for status in files.listStatus(location, matching)]
+
+
+def files_below(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files at any depth of a folder, hidden ones included, as paths within it."""
+    for name in names_in(spark, path):
+        if is_folder(spark, f"{path}/{name}"):
+            yield from (f"{name}/{inner}" for inner in files_below(spark, f"{path}/{name}"))
+        else:
+            yield name
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is none."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; fail if it is already there."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as file:
+        file.write(text.encode())
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -58,6 +87,16 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"could not move {path} to {target}")
 
 
+def move_all(spark: SparkSession, names: Collection[str], folder: str, target: str, prefix: str = "") -> None:
+    """Move some entries of ``folder`` into the folder ``target``, with ``prefix`` before their names."""
+    if names:
+        make(spark, target)
+        files, path = _locate(spark, folder)[0], _java_class(spark, "org.apache.hadoop.fs.Path")
+        for name in names:
+            if not files.rename(path(f"{folder}/{name}"), path(f"{target}/{prefix}{name}")):
+                raise OSError(f"could not move {folder}/{name} to {target}")
+
+
 def state_of(spark: SparkSession, path: str) -> str:
     """Text that changes when a file is rewritten, or when files come to or go from a folder."""
     files, location = _locate(spark, path)
@@ -96,11 +135,14 @@ def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
-    """A new folder for working files, removed when the block ends."""
+def scratch_folder(
+    spark: SparkSession, label: str, parent: str | None = None, is_needed: Callable[[str], bool] = lambda _: False
+) -> Iterator[str]:
+    """A new folder for working files, removed when the block ends unless it ``is_needed`` then."""
     path = new_folder(spark, label, parent)
     try:
         yield path
     finally:
-        files, location = _locate(spark, path)
-        files.delete(location, True)
+        if not is_needed(path):
+            files, location = _locate(spark, path)
+            files.delete(location, True)

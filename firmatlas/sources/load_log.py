@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.operators.joins import attach
+from firmatlas.operators.joins import attach, stack
+from firmatlas.sources import folders
 from firmatlas.sources.feeds import LOAD_LOG
 from firmatlas.sources.site import ARCHIVE_KEY
 from firmatlas.sources.tables import read_table
@@ -16,6 +17,10 @@ from firmatlas.sources.tables import read_table
 # Answers to a probe of a month's folder that mean the month is published.
 PUBLISHED_STATUSES = (200, 301)
 
+# A summary is written whenever this many files have been appended since the last one.
+FILES_PER_SUMMARY = 32
+
+_ENTRIES = f"{LOAD_LOG.schema}, row_count bigint"
 _DETAILS = {
     "archive_name": "string",
     "http_status": "int",
@@ -26,14 +31,52 @@ _DETAILS = {
 
 
 class LoadLog:
-    """The log of one warehouse, with the columns of the ``load_log`` feed and ``row_count``."""
+    """The log of one warehouse, with the columns of the ``load_log`` feed and ``row_count``.
+
+    Every run adds files to it, and none is ever changed or removed. So that planning need not read
+    them all, the log is summed up now and then. Summaries are numbered, and the name of each file
+    starts with the number of the summary that it follows. There is one writer at a time.
+    """
 
-    def __init__(self, spark: SparkSession, warehouse: str) -> None:
+    def __init__(self, spark: SparkSession, warehouse: str, files_per_summary: int = FILES_PER_SUMMARY) -> None:
         self.spark = spark
         self.path = f"{warehouse}/{LOAD_LOG.name}.parquet"
+        self.summaries = f"{warehouse}/_{LOAD_LOG.name}_summaries"
+        self.files_per_summary = files_per_summary
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, self.path, f"{LOAD_LOG.schema}, row_count bigint")
+        """Every entry ever logged."""
+        return read_table(self.spark, self.path, _ENTRIES)
+
+    def _last_summary(self) -> int:
+        return max(map(int, folders.names_in(self.spark, self.summaries, "[0-9]*")), default=0)
+
+    def _files_after(self, summary: int) -> list[str]:
+        return [f"{self.path}/{name}" for name in folders.names_in(self.spark, self.path, f"{summary}-*")]
+
+    def state(self) -> DataFrame:
+        """Entries that answer every question of this module as the whole log would, from a bounded number of files.
+
+        The last summary has only the latest entry of each archive and event, which counts the
+        ``earlier`` ones that it stands for.
+        """
+        summary = self._last_summary()
+        if not summary:
+            return self.read().withColumn("earlier", F.lit(None).cast("long"))
+        paths = [f"{self.summaries}/{summary}", *self._files_after(summary)]
+        return self.spark.read.schema(f"{_ENTRIES}, earlier bigint").parquet(*paths)
+
+    def summarise(self) -> None:
+        """Fold the newer files into a new summary, which counts only once it is complete."""
+        entries, key = self.state(), [*ARCHIVE_KEY, "event"]
+        details = [name for name in entries.columns if name not in (*key, "logged_at", "entry_id", "earlier")]
+        folded = entries.groupBy(*key).agg(
+            F.max(F.struct("logged_at", "entry_id", *details)).alias("last"),
+            F.expr("count(DISTINCT entry_id) - 1 + coalesce(sum(earlier), 0) AS earlier"),
+        )
+        with folders.scratch_folder(self.spark, "_summary", self.summaries) as draft:
+            folded.select(*key, "last.*", "earlier").write.parquet(draft)
+            folders.move(self.spark, draft, f"{self.summaries}/{self._last_summary() + 1}")
 
     def append(self, entries: DataFrame, event: Column) -> None:
         """Log one ``event`` per row, with those details of the log that the rows have."""
@@ -46,7 +89,19 @@ class LoadLog:
             "entry_id": F.xxhash64(F.lit(uuid.uuid4().hex), *rows.columns),
             "logged_at": F.lit(datetime.now(UTC)),
         }
-        rows.withColumns(stamps).hint("rebalance").write.mode("append").parquet(self.path)
+        summary = self._last_summary()
+        with folders.scratch_folder(self.spark, "_entries", self.path) as draft:
+            rows.withColumns(stamps).hint("rebalance").write.parquet(draft)
+            files = folders.names_in(self.spark, draft, "*.parquet")
+            folders.move_all(self.spark, files, draft, self.path, prefix=f"{summary}-")
+        if len(self._files_after(summary)) >= self.files_per_summary:
+            self.summarise()
+
+
+def planning_history(spark: SparkSession, *places: str | None) -> DataFrame:
+    """The ``state`` of the logs in all ``places`` together, each taken once."""
+    distinct = dict.fromkeys(folders.qualified(spark, place) for place in places if place)
+    return stack(LoadLog(spark, place).state() for place in distinct)
 
 
 def latest(value: str) -> Column:
@@ -77,8 +132,10 @@ def not_yet_loaded(archives: DataFrame, log: DataFrame) -> DataFrame:
 def archive_histories(log: DataFrame) -> DataFrame:
     """Per archive: its ``attempts``, its ``last_event``, and whether it was ``tried`` and ``loaded``."""
     event = F.col("event")
+    earlier = F.col("earlier") if "earlier" in log.columns else F.lit(0)
+    summarised = F.coalesce(F.sum(F.when(event == "started", earlier)), F.lit(0))
     return log.groupBy(*ARCHIVE_KEY).agg(
-        F.count_distinct(F.when(event == "started", F.col("entry_id"))).alias("attempts"),
+        (F.count_distinct(F.when(event == "started", F.col("entry_id"))) + summarised).alias("attempts"),
         latest("event").alias("last_event"),
         F.bool_or(event.isin("started", "failed")).alias("tried"),
         F.bool_or(event == "loaded").alias("loaded"),

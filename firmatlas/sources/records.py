@@ -7,6 +7,7 @@ checking, typing and writing. A plain file is read by many tasks at once, and it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from firmatlas.catalog import Dataset
 from firmatlas.functions.parsing import normalize_nulls, positional_columns
 from firmatlas.session import parallelism
 from firmatlas.sources import folders, tasks
+from firmatlas.sources.landing import period_of_folder
 from firmatlas.sources.tables import no_rows
 
 BLOCK_BYTES = 4 << 20
@@ -27,7 +29,7 @@ _RUN_OF_BLOCK = "bigint(2 * sqrt(least(block, 4096))) + greatest(block - 4096, 0
 
 _BLOCK_COLUMNS = "block bigint, first_record bigint, text binary, seconds double, error string"
 _READING = "struct<start: bigint, records: bigint, open: boolean>"
-_RECORD_COLUMNS = "record_number bigint, fields array<string>, seconds double, error string"
+_RECORD_COLUMNS = "record_number bigint, fields array<string>, tally bigint, seconds double, error string"
 
 # A file directly in a folder such as 2024-03, or snapshot=2024-03 as Spark would name it.
 _MONTH_FOLDER = r"[/=]([0-9]{4})-([0-9]{2})/[^/]*\z"
@@ -51,8 +53,8 @@ def scan_records(files: DataFrame, block_bytes: int = BLOCK_BYTES, check_first:
     """Expand each row's ``source``, the bytes or the location of a ZIP file, into its records.
 
     Other columns are repeated on every record, beside ``record_number`` and the array
-    ``fields``. Each file also gives at least one row with null ``fields`` that carries the
-    ``seconds`` spent and an ``error``: why the archive is unreadable, or the ``error`` that came
+    ``fields``. Each file also gives at least one row with null ``fields`` that carries a ``tally``
+    of records, the ``seconds`` spent and an ``error``: why the archive is unreadable, or the one that came
     in with a null ``source``. An unreadable archive gives no records at all. A caller that
     looks at every archive's errors anyway can turn ``check_first`` off, which saves inflating it twice.
     """
@@ -105,7 +107,7 @@ def scan_plain_records(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> Data
 
 
 def only_records(scanned: DataFrame) -> DataFrame:
-    return scanned.where("fields IS NOT NULL").drop("seconds", "error")
+    return scanned.where("fields IS NOT NULL").drop("tally", "seconds", "error")
 
 
 def has_surplus(width: int | Column) -> Column:
@@ -124,15 +126,21 @@ def monthly_files(listing: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def _listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    if not folders.exists(spark, folder):
+def _listing(spark: SparkSession, folder: str, pattern: str, periods: Sequence[int] | None = None) -> DataFrame:
+    if periods is None:
+        roots = [folder] if folders.exists(spark, folder) else []
+    else:
+        roots = [f"{folder}/{name}" for name in folders.names_in(spark, folder) if period_of_folder(name) in periods]
+    if not roots:
         return no_rows(spark, StructType.fromDDL("path string, length bigint"))
-    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(roots)
 
 
-def list_monthly_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files in the ``yyyy-MM`` folders under ``folder``. Their content is not read."""
-    return monthly_files(_listing(spark, folder, pattern))
+def list_monthly_files(
+    spark: SparkSession, folder: str, pattern: str = "*", periods: Sequence[int] | None = None
+) -> DataFrame:
+    """The files in the ``yyyy-MM`` folders under ``folder``, or only in those of ``periods``. No content is read."""
+    return monthly_files(_listing(spark, folder, pattern, periods))
 
 
 def read_delimited(

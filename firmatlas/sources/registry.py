@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,8 @@ from firmatlas.functions.parsing import as_number, cast_to_schema
 from firmatlas.functions.periods import period
 from firmatlas.session import concurrently
 from firmatlas.sources import folders
-from firmatlas.sources.tables import read_table, write_partitions
+from firmatlas.sources.commits import finish_commit, read_published
+from firmatlas.sources.tables import write_partitions
 
 
 def snapshot_filter(year: int | str | None, month: int | str | None) -> Column:
@@ -48,17 +50,23 @@ class Registry:
     root: str
     months: Column | None = None
     company: Column | None = None
+    # The periods that ``months`` can match, where they are known without reading anything.
+    periods: Sequence[int] | None = None
+
+    # Whether the rows are of one month, and lie in equal buckets in the tables that share the company key.
+    colocated = False
 
     def at(self, year: int | str | None, month: int | str | None) -> Registry:
-        return replace(self, months=snapshot_filter(year, month))
+        named = 100 * (as_number(year) or 0) + (as_number(month) or 0)
+        return replace(self, months=snapshot_filter(year, month), periods=[named])
 
     def during(self, periods: Sequence[int]) -> Registry:
         years = sorted({one // 100 for one in periods})
-        return replace(self, months=F.col("year").isin(years) & period().isin(list(periods)))
+        return replace(self, months=F.col("year").isin(years) & period().isin(list(periods)), periods=periods)
 
     def until(self, last_period: int) -> Registry:
         year, month = divmod(last_period, 100)
-        return replace(self, months=F.expr(f"year < {year} OR (year = {year} AND month <= {month})"))
+        return replace(self, months=F.expr(f"year < {year} OR (year = {year} AND month <= {month})"), periods=None)
 
     def for_companies(self, *keys: str | None) -> Registry:
         return replace(self, company=company_key_filter(*keys))
@@ -90,10 +98,9 @@ class Registry:
             return cast_to_schema(self.raw(dataset), dataset)
         if not folders.exists(self.spark, self.root):
             raise FileNotFoundError(f"there is no registry at {self.root}")
-        path = self.table_path(dataset)
-        if not folders.exists(self.spark, path):
-            path = f"{self.root}/{dataset.first_archive}"
-        return self._narrow(read_table(self.spark, path, dataset.typed_schema), dataset)
+        names = (dataset.name, dataset.first_archive)
+        name = next((name for name in names if folders.exists(self.spark, f"{self.root}/{name}")), dataset.name)
+        return self._narrow(read_published(self.spark, self.root, name, dataset.typed_schema), dataset)
 
     def keyed(self, dataset: Dataset) -> DataFrame:
         """The typed rows that have a company key or code, with their ``period``."""
@@ -119,6 +126,7 @@ class Registry:
     def store(self, datasets: Iterable[Dataset], warehouse: str) -> Registry:
         """Write the typed rows to ``warehouse`` by year and month, ordered by key within files."""
         target = replace(self, root=warehouse)
+        finish_commit(self.spark, warehouse)
 
         def write(dataset: Dataset) -> None:
             ordered = self.table(dataset).sortWithinPartitions(*PERIOD_COLUMNS, dataset.key)
@@ -126,3 +134,22 @@ class Registry:
 
         concurrently(self.spark, write, datasets)
         return target
+
+    def stored_once(
+        self, datasets: Sequence[Dataset], store: Callable[[str], object], label: str, warehouse: str | None = None
+    ) -> Registry:
+        """These raw extracts in the warehouse that ``store`` fills, which it does again only if they change.
+
+        ``label`` is the kind of store, optionally followed by a slash and the part of it that is meant.
+        A marker, written last, says which version of the extracts that part came from.
+        """
+        paths = [folders.qualified(self.spark, self.extract_path(dataset)) for dataset in datasets]
+        states = [(path, folders.state_of(self.spark, path)) for path in paths]
+        version = hashlib.sha256(repr(states).encode()).hexdigest()[:32]
+        warehouse = warehouse or f"{folders.shared_folder(self.spark)}/{label.partition('/')[0]}-{version}"
+        markers = f"{warehouse}/_stored/{label.rpartition('/')[2]}"
+        earlier = sorted(folders.names_in(self.spark, markers))
+        if not earlier or not earlier[-1].endswith(version):
+            store(warehouse)
+            folders.touch(self.spark, f"{markers}/{len(earlier):06d}-{version}")
+        return replace(self, root=warehouse)

@@ -6,22 +6,20 @@ the archive's bytes, its URL or its landed location. Without a source, ``error``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
-from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import DATASETS, Dataset
-from firmatlas.sources import folders, tasks
+from firmatlas.sources import folders, transfers
 from firmatlas.sources.records import list_monthly_files, schema_after, spread_files
+from firmatlas.sources.transfers import Opener, Retries, StatusOf
 from firmatlas.sources.workspace import save
 
 ARCHIVE_KEY = ("year", "month", "archive_name")
 
-Opener = Callable[[str], BinaryIO]
-
 
 def dataset_of(datasets: Iterable[Dataset] = DATASETS) -> Column:
     """The table that ``archive_name`` delivers: a stem and an optional shard number, else null."""
@@ -55,16 +53,17 @@ def expected_archives(months: DataFrame, datasets: Sequence[Dataset] = DATASETS)
     return months.select("year", "month", F.explode(F.lit(names)).alias("archive_name"))
 
 
-def listed_archives(months: DataFrame, base_url: str, opener: Opener = tasks.open_url) -> DataFrame:
+def listed_archives(months: DataFrame, base_url: str, opener: Opener = transfers.open_url) -> DataFrame:
     """The archives that the site lists in each month's folder, whatever their shard numbers."""
-    listing = F.udf(lambda url: tasks.list_archives(url, opener), "array<string>", useArrow=True).asNondeterministic()
-    return months.select("year", "month", F.explode(listing(below(base_url, month_folder()))).alias("archive_name"))
+    listing = F.udf(lambda url: transfers.list_archives(url, opener), "array<string>", useArrow=True)
+    names = listing.asNondeterministic()(below(base_url, month_folder()))
+    return months.select("year", "month", F.explode(names).alias("archive_name"))
 
 
 def latest_answers(answers: DataFrame) -> DataFrame:
-    """Each archive's key with the ``archive_id`` of its latest answer. No content is read."""
-    newest = F.max(F.struct("published_at", "archive_id"))["archive_id"]
-    return answers.groupBy(*ARCHIVE_KEY).agg(newest.alias("archive_id"))
+    """Each archive's key with the ``archive_id`` and ``http_status`` of its latest answer. No content is read."""
+    newest = F.max(F.struct("published_at", "archive_id", "http_status")).alias("newest")
+    return answers.groupBy(*ARCHIVE_KEY).agg(newest).select(*ARCHIVE_KEY, "newest.archive_id", "newest.http_status")
 
 
 def recorded_offers(answers: DataFrame) -> DataFrame:
@@ -103,26 +102,36 @@ def file_offers(files: DataFrame) -> DataFrame:
     return _offers(named, F.col("source"))
 
 
-def landed_offers(spark: SparkSession, landing: str) -> DataFrame:
-    return file_offers(list_monthly_files(spark, landing, "*.zip"))
+def landed_offers(spark: SparkSession, landing: str, periods: Sequence[int] | None = None) -> DataFrame:
+    return file_offers(list_monthly_files(spark, landing, "*.zip", periods))
+
+
+def status_at(url: Column, status_of: StatusOf = transfers.head_status, retries: Retries = Retries()) -> Column:
+    """The status that the site answers for ``url``; it is asked whenever the column is used."""
+    status = F.udf(lambda address: transfers.settled_status(address, status_of, retries), "int", useArrow=True)
+    return status.asNondeterministic()(url)
 
 
 def probe_months(
-    months: DataFrame, base_url: str, status_of: Callable[[str], int | None] = tasks.head_status
+    months: DataFrame, base_url: str, status_of: StatusOf = transfers.head_status, retries: Retries = Retries()
 ) -> DataFrame:
-    """The ``http_status`` that the site answers for each month's folder; it is asked when the rows are used."""
-    status = F.udf(status_of, "int", useArrow=True).asNondeterministic()
-    return months.select("year", "month", status(below(base_url, month_folder())).alias("http_status"))
+    """The ``http_status`` that the site answers for each month's folder."""
+    status = status_at(below(base_url, month_folder()), status_of, retries)
+    return months.select("year", "month", status.alias("http_status"))
 
 
 def land_archives(
-    offers: DataFrame, landing: str, report_in: str | None = None, opener: Opener = tasks.open_url
+    offers: DataFrame,
+    landing: str,
+    report_in: str | None = None,
+    opener: Opener = transfers.open_url,
+    retries: Retries = Retries(),
 ) -> DataFrame:
     """Have the executors copy ``offers`` to ``<landing>/<yyyy>-<MM>/<name>.zip``.
 
-    A file appears under its name only when complete, so failures and task retries leave no
-    partial archive. Returns offers for the landed files, with ``size_bytes`` and ``sha256``,
-    stored within ``report_in``. One failure affects no other archive.
+    A download that breaks off is resumed. A file appears under its name only when complete, so
+    failures and task retries leave no partial archive. Returns offers for the landed files, with
+    ``size_bytes`` and ``sha256``, stored within ``report_in``. One failure affects no other archive.
     """
     spark = offers.sparkSession
     landing = folders.qualified(spark, landing)
@@ -135,5 +144,5 @@ def land_archives(
     )
     schema = schema_after(offers, "source string, size_bytes bigint, sha256 string, error string")
     with folders.scratch_folder(spark, "_incoming", landing) as incoming:
-        copy = partial(tasks.land, incoming=incoming, opener=opener)
+        copy = partial(transfers.land, incoming=incoming, opener=opener, retries=retries)
         return save(spread_files(work).mapInArrow(copy, schema), report_in)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,15 @@ from firmatlas.sources import folders
 
 # At about 60 compressed bytes per establishment, files of at most some 120 MB.
 MAX_ROWS_PER_FILE = 2_000_000
+# A Bloom filter of company keys in each row group lets a lookup skip it even where every file spans
+# all keys, as in a month that is not compacted yet. Each filter takes the least of 1 KB to 1 MB that
+# keeps false alarms under 1%, which the largest does for a full row group.
+_KEY_FILTER = {
+    "parquet.block.row.count.limit": 500_000,
+    "parquet.bloom.filter.enabled#cnpj_basico": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#cnpj_basico": 11,
+}
 # As many bits as a file name has room for.
 MAX_BUCKETS = 896
 
@@ -32,6 +41,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
+def table_writer(
+    rows: DataFrame, partitions: Sequence[str] = (), max_rows_per_file: int = MAX_ROWS_PER_FILE
+) -> DataFrameWriter:
+    """How every table is written: as Snappy Parquet in bounded files, with a filter of its company keys."""
+    writer = rows.write.format("parquet").partitionBy(*partitions)
+    key_filter = _KEY_FILTER if "cnpj_basico" in rows.columns else {}
+    return writer.options(compression="snappy", maxRecordsPerFile=max_rows_per_file, **key_filter)
+
+
 def publish(rows: DataFrame, output: str | None, name: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole table ``<output>/<name>``, and return it as stored.
 
@@ -39,8 +57,7 @@ def publish(rows: DataFrame, output: str | None, name: str, partitions: Sequence
     """
     spark = rows.sparkSession
     path = f"{output or folders.new_folder(spark, 'output')}/{name}"
-    writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partitions) or None, compression="snappy")
+    table_writer(rows, partitions).save(path, mode="overwrite", partitionOverwriteMode="static")
     return read_table(spark, path, rows.schema)
 
 
@@ -51,14 +68,24 @@ def write_partitions(
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
     """Store ``rows`` as Snappy Parquet. Once all are written, they replace their own partitions only."""
-    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partitions), compression="snappy")
+    table_writer(rows, partitions, max_rows_per_file).save(path, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
 def partition_path(path: str, values: Mapping[str, object]) -> str:
     return "/".join([path, *(f"{name}={value}" for name, value in values.items())])
 
 
+def month_folders(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """The period and the path of each month's folder in a table, without looking into any."""
+
+    def numbered(parent: str, level: str) -> list[tuple[int, str]]:
+        names = (name for name in folders.names_in(spark, parent) if name.startswith(f"{level}="))
+        return [(int(name.removeprefix(f"{level}=")), f"{parent}/{name}") for name in names]
+
+    years = numbered(table, "year")
+    return [(100 * year + month, path) for year, parent in years for month, path in numbered(parent, "month")]
+
+
 def empty_partition(spark: SparkSession, path: str, values: Mapping[str, object], schema: StructType) -> None:
     """Overwrite one partition with no rows, which a write by partition cannot express."""
     folder = partition_path(path, values)

@@ -1,4 +1,4 @@
-"""The Python that runs inside Spark tasks: copying archives, unzipping them and reading records.
+"""The Python that runs inside Spark tasks: unzipping archives and reading records.
 
 Everything streams in bounded pieces. The module imports nothing from the package and is sent
 along with each task, so executors need no installed copy of the library.
@@ -7,23 +7,17 @@ along with each task, so executors need no installed copy of the library.
 from __future__ import annotations
 
 import csv
-import hashlib
-import http.client
 import io
 import lzma
-import posixpath
 import re
 import struct
 import sys
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
-import uuid
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO
@@ -37,7 +31,6 @@ from pyspark import cloudpickle
 CHUNK_BYTES = 1 << 20
 # Latin-1 text of this size can fill the 2 GiB that one value may hold in Arrow and in Spark.
 MAX_RECORD_BYTES = 1 << 30
-TIMEOUT_SECONDS = 120
 
 # One record with its line feed, or else the unfinished rest of the text. A quote opens a quoted
 # field only at the start of a field; anywhere else it is ordinary text.
@@ -49,8 +42,8 @@ _RECORD = re.compile(
 # block is parsed, a character outside Latin-1 stands in for it.
 _LONE_RETURN = re.compile("\r(?!\n)")
 _STAND_IN = "\ue00d"
+_SUMMARY = {"tally": pa.int64(), "seconds": pa.float64(), "error": pa.string()}
 _READING = pa.struct({"start": pa.int64(), "records": pa.int64(), "open": pa.bool_()})
-_ZIP_LINK = re.compile(r"""href\s*=\s*["']?(?:[^"'\s>]*/)?([^"'\s>/]+)\.zip["'\s>]""", re.IGNORECASE)
 
 # What zipfile and its codecs raise for a damaged, encrypted or unsupported archive.
 _DAMAGE = (
@@ -65,7 +58,7 @@ class OverlongRecord(ValueError):
     """A record exceeds ``MAX_RECORD_BYTES``, which in practice means that a quote is left open."""
 
 
-def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, _, path = location.partition(":")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), "/" + path.lstrip("/")
@@ -75,15 +68,15 @@ def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def _open(source: bytes | str) -> BinaryIO:
     if isinstance(source, bytes):
         return io.BytesIO(source)
-    files, path = _file_system(source)
+    files, path = file_system(source)
     return files.open_input_file(path)
 
 
-def _describe(error: Exception) -> str:
+def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
-def _rows(batches: Batches, *payload: str) -> Iterator[tuple]:
+def each_row(batches: Batches, *payload: str) -> Iterator[tuple]:
     """Each row's other columns as a batch of one row, followed by its ``payload`` values."""
     for batch in batches:
         others = batch.drop_columns(list(payload))
@@ -91,7 +84,7 @@ def _rows(batches: Batches, *payload: str) -> Iterator[tuple]:
             yield others.slice(index, 1), *(batch[name][index].as_py() for name in payload)
 
 
-def _extend(row: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+def extend(row: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     """``row`` repeated beside each value of the new ``columns``."""
     batch = row.take(np.zeros(len(next(iter(columns.values()))), np.int64))
     for name, values in columns.items():
@@ -164,11 +157,11 @@ def cut_blocks(batches: Batches, block_bytes: int, check_first: bool = True) ->
     An archive that is missing or unreadable gives one empty block with an ``error``. Without
     ``check_first`` it is inflated only once, and that block may follow others, which are then void.
     """
-    for row, source, error in _rows(batches, "source", "error"):
+    for row, source, error in each_row(batches, "source", "error"):
         started, number, first_record = time.monotonic(), 0, 1
 
         def block_row(text: bytes, error: str | None = None) -> pa.RecordBatch:
-            return _extend(
+            return extend(
                 row,
                 block=pa.array([number], pa.int64()),
                 first_record=pa.array([first_record], pa.int64()),
@@ -189,7 +182,7 @@ def cut_blocks(batches: Batches, block_bytes: int, check_first: bool = True) ->
             # If blocks of checked content have gone out, the fault is the storage's: let Spark retry the task.
             if number and check_first:
                 raise
-            yield block_row(b"", _describe(damage))
+            yield block_row(b"", describe(damage))
 
 
 def _split_by_arrays(block: bytes) -> pa.ListArray | None:
@@ -233,18 +226,22 @@ def _split(block: bytes) -> pa.ListArray:
 
 
 def parse_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Replace each block by its records, plus one row without fields for its time and error."""
-    for row, first_record, block, seconds, error in _rows(batches, "first_record", "text", "seconds", "error"):
+    """Replace each block by its records. In the end, one row without fields sums up the task's share of each file."""
+    summaries = {}
+    for row, first_record, block, seconds, error in each_row(batches, "first_record", "text", "seconds", "error"):
         started = time.monotonic()
         records = _split(block)
-        is_last = np.arange(len(records) + 1) == len(records)
-        yield _extend(
-            row,
-            record_number=pa.array(np.arange(len(is_last)) + first_record, mask=is_last),
-            fields=pa.concat_arrays([records, pa.nulls(1, records.type)]),
-            seconds=pa.array(np.full(len(is_last), seconds + time.monotonic() - started), mask=~is_last),
-            error=pa.concat_arrays([pa.nulls(len(records), pa.string()), pa.array([error], pa.string())]),
-        )
+        summary = summaries.setdefault(repr(row.to_pydict()), {"row": row, "tally": 0, "seconds": 0.0, "error": None})
+        summary["tally"] += len(records)
+        summary["seconds"] += seconds + time.monotonic() - started
+        summary["error"] = summary["error"] or error
+        no_summary = {name: pa.nulls(len(records), kind) for name, kind in _SUMMARY.items()}
+        yield extend(row, record_number=pa.array(np.arange(len(records)) + first_record), fields=records, **no_summary)
+    if summaries:
+        files = pa.Table.from_batches(summary["row"] for summary in summaries.values()).combine_chunks()
+        for name, kind in {"record_number": pa.int64(), "fields": pa.list_(pa.string()), **_SUMMARY}.items():
+            files = files.append_column(name, pa.array([summary.get(name) for summary in summaries.values()], kind))
+        yield from files.to_batches()
 
 
 def _lines_starting_in(file: BinaryIO, start: int, stop: int) -> tuple[int, bytes]:
@@ -283,95 +280,21 @@ def probe_splits(batches: Batches, split_bytes: int) -> Iterator[pa.RecordBatch]
     A reading has the offset at which its first new record can ``start``, how many ``records`` end
     in it, and whether the last is left ``open``.
     """
-    for (row,) in _rows(batches):
+    for (row,) in each_row(batches):
         source, start = row["source"][0].as_py(), row["split"][0].as_py() * split_bytes
         with io.BufferedReader(_open(source)) as file:
             outside, inside = _readings(*_lines_starting_in(file, start, start + split_bytes))
-        yield _extend(row, outside=pa.array([outside], _READING), inside=pa.array([inside], _READING))
+        yield extend(row, outside=pa.array([outside], _READING), inside=pa.array([inside], _READING))
 
 
 def read_ranges(batches: Batches, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Replace each range of a plain ``source``, from ``start`` up to ``stop``, by its records."""
-    for row, source, start, stop, number in _rows(batches, "source", "start", "stop", "first_record"):
+    for row, source, start, stop, number in each_row(batches, "source", "start", "stop", "first_record"):
         with _open(source) as file:
             for block, _ in _whole_records(file.get_stream(start, stop - start), block_bytes):
                 records = _split(block)
-                yield _extend(row, record_number=pa.array(np.arange(len(records)) + number), fields=records)
+                yield extend(row, record_number=pa.array(np.arange(len(records)) + number), fields=records)
                 number += len(records)
 
 
-class _KeepRedirects(urllib.request.HTTPRedirectHandler):
-    def redirect_request(self, *_):
-        return None
-
-
-def head_status(url: str) -> int | None:
-    """The status that a HEAD request gets, without following redirects; null if none comes."""
-    if url.startswith("file:"):
-        files, path = _file_system(urllib.parse.unquote(url))
-        return 404 if files.get_file_info(path).type == pyarrow.fs.FileType.NotFound else 200
-    request = urllib.request.Request(url, method="HEAD")
-    try:
-        with urllib.request.build_opener(_KeepRedirects).open(request, timeout=TIMEOUT_SECONDS) as answer:
-            return answer.status
-    except urllib.error.HTTPError as answer:
-        return answer.code
-    except (OSError, http.client.HTTPException):
-        return None
-
-
-def open_url(url: str) -> BinaryIO:
-    return urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS)
-
-
-def list_archives(url: str, opener: Callable[[str], BinaryIO]) -> list[str]:
-    """The names, without ``.zip``, of the archives in the folder at ``url``: its files, or its index page's links."""
-    if url.startswith("file:"):
-        files, path = _file_system(urllib.parse.unquote(url))
-        names = (found.base_name for found in files.get_file_info(pyarrow.fs.FileSelector(path)))
-        return sorted(name.removesuffix(".zip") for name in names if name.endswith(".zip"))
-    with opener(f"{url}/") as page:
-        return sorted({urllib.parse.unquote(name) for name in _ZIP_LINK.findall(page.read().decode("latin-1"))})
-
-
-def _copy(body: BinaryIO, incoming: str, location: str) -> tuple[int, str]:
-    """Write ``body`` under a passing name, measure it there, and only then give it its place."""
-    files, path = _file_system(location)
-    passing = f"{_file_system(incoming)[1]}/{uuid.uuid4().hex}"
-    for folder in (posixpath.dirname(passing), posixpath.dirname(path)):
-        files.create_dir(folder)
-    with files.open_output_stream(passing, compression=None) as file:
-        while chunk := body.read(CHUNK_BYTES):
-            file.write(chunk)
-    # An HTTP answer keeps count of the announced bytes that never came.
-    if getattr(body, "length", None):
-        raise http.client.IncompleteRead(b"", body.length)
-    digest, size = hashlib.sha256(), 0
-    with files.open_input_stream(passing, compression=None) as file:
-        while chunk := file.read(CHUNK_BYTES):
-            digest.update(chunk)
-            size += len(chunk)
-    files.move(passing, path)
-    return size, digest.hexdigest()
-
-
-def land(batches: Batches, incoming: str, opener: Callable[[str], BinaryIO]) -> Iterator[pa.RecordBatch]:
-    """Copy each ``source``, bytes or a URL, to its ``target`` and report size, digest or error."""
-    for row, source, target, error in _rows(batches, "source", "target", "error"):
-        size = digest = None
-        if error is None:
-            try:
-                with io.BytesIO(source) if isinstance(source, bytes) else opener(source) as body:
-                    size, digest = _copy(body, incoming, target)
-            except (OSError, ValueError, http.client.HTTPException) as failure:
-                error = _describe(failure)
-        yield _extend(
-            row,
-            source=pa.array([None if error else target], pa.string()),
-            size_bytes=pa.array([size], pa.int64()),
-            sha256=pa.array([digest], pa.string()),
-            error=pa.array([error], pa.string()),
-        )
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

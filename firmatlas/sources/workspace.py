@@ -18,13 +18,15 @@ from firmatlas.sources.folders import new_folder, scratch_folder, shared_folder
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
-def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` as a new table within ``folder``, and read it back.
+def new_table_path(spark: SparkSession, folder: str | None = None) -> str:
+    """An unused path within ``folder``: by default the shared one, unless the call is within ``saving_for_now``."""
+    return new_folder(spark, "table", folder or _job_folder.get())
+
 
-    The default is the shared folder, unless the call happens within ``saving_for_now``.
-    """
+def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a ``new_table_path``, and read them back."""
     spark = rows.sparkSession
-    path = new_folder(spark, "table", folder or _job_folder.get())
+    path = new_table_path(spark, folder)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.operators.joins import attach
-from firmatlas.plans.ingest.loader import load_archives, load_new_archives, stored_row_counts
+from firmatlas.plans.ingest.loader import load_new_archives, stored_row_counts
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.folders import new_folder
+from firmatlas.sources.landing import stream_landed_files
 from firmatlas.sources.load_log import LoadLog, archive_histories
-from firmatlas.sources.records import monthly_files
-from firmatlas.sources.site import ARCHIVE_KEY, file_offers, landed_offers, recorded_offers, with_dataset
-from firmatlas.sources.workspace import leaves_only_its_result, save
-from firmatlas.streaming.runner import run_available
-
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+from firmatlas.sources.registry import snapshots
+from firmatlas.sources.site import ARCHIVE_KEY, file_offers, recorded_offers, with_dataset
+from firmatlas.sources.workspace import workspace
+from firmatlas.streaming.runner import has_unfinished_batch, run_available
 
 
 def warehouse_status(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per dataset and month: the archives loaded and failed so far, and the rows stored."""
-    outcomes = LoadLog(spark, warehouse).read().where("event IN ('loaded', 'failed')")
+    outcomes = LoadLog(spark, warehouse).state().where("event IN ('loaded', 'failed')")
     archives = with_dataset(outcomes.groupBy(*ARCHIVE_KEY).agg(F.bool_or(F.col("event") == "loaded").alias("loaded")))
     key = ["dataset", "year", "month"]
     months = archives.groupBy(*key).agg(
@@ -30,14 +28,6 @@ def warehouse_status(spark: SparkSession, warehouse: str) -> DataFrame:
     return months.join(rows, key, "left").fillna({"row_count": 0})
 
 
-def _follow(offers: DataFrame, warehouse: str, name: str) -> DataFrame:
-    def load(batch: DataFrame, _: int) -> None:
-        load_new_archives(batch, warehouse)
-
-    run_available(offers, load, f"{warehouse}/_progress/{name}")
-    return warehouse_status(offers.sparkSession, warehouse)
-
-
 def scheduled_incremental_ingest(
     spark: SparkSession, source: str, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -46,20 +36,28 @@ def scheduled_incremental_ingest(
     A late shard is added to its month, an invalid archive holds up no other, and a replayed
     batch skips or replaces what it had stored.
     """
+    warehouse = warehouse or new_folder(spark, "warehouse")
     offers = recorded_offers(SOURCE_ARCHIVES.stream(spark, source, files_per_batch))
-    return _follow(offers, warehouse or new_folder(spark, "warehouse"), SOURCE_ARCHIVES.name)
+    progress = f"{warehouse}/_progress/{SOURCE_ARCHIVES.name}"
+    run_available(offers, lambda batch, _: load_new_archives(batch, warehouse), progress)
+    return warehouse_status(spark, warehouse)
 
 
-@leaves_only_its_result
 def ingest_landed_archives(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """The same for ZIP files that appear in ``<landing>/<yyyy>-<MM>/``. The stream carries only their paths.
 
-    A stream sees each path once, so every run first tries the archives that failed earlier again:
-    the file may have been replaced by a sound one.
+    A month whose folder has not changed is passed over without being listed. A month with a failed
+    archive is looked at on every run, since the file may have been overwritten by a sound one.
     """
-    failed = archive_histories(LoadLog(spark, warehouse).read()).where("last_event = 'failed' AND NOT loaded")
-    if not failed.isEmpty():
-        load_archives(save(attach(landed_offers(spark, landing), failed, ARCHIVE_KEY, "semi")), warehouse)
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.zip", "maxFileAge": "36500d"}
-    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**options).load(landing)
-    return _follow(file_offers(monthly_files(listing)), warehouse, "landing")
+
+    def load(files: DataFrame, _: int) -> None:
+        # The folders are listed once, so that a file that lands meanwhile waits for the next batch.
+        with workspace(spark, "listing") as work:
+            load_new_archives(file_offers(work.save(files)), warehouse)
+
+    progress = f"{warehouse}/_progress/month_folders"
+    # A source written in Python gives one batch a run, and a batch that was cut short uses that one up.
+    for _ in range(1 + has_unfinished_batch(spark, progress)):
+        failed = snapshots(archive_histories(LoadLog(spark, warehouse).state()).where("tried AND NOT loaded"))
+        run_available(stream_landed_files(spark, landing, failed), load, progress)
+    return warehouse_status(spark, warehouse)

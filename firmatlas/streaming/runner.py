@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.sources import folders
 from firmatlas.sources.tables import read_table, write_partitions
 
 
@@ -16,6 +17,15 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], p
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def has_unfinished_batch(spark: SparkSession, progress: str) -> bool:
+    """Whether the last run stopped after planning a batch and before committing it."""
+    planned, committed = (
+        max(map(int, filter(str.isdecimal, folders.names_in(spark, f"{progress}/{kind}"))), default=-1)
+        for kind in ("offsets", "commits")
+    )
+    return planned > committed
+
+
 def keep_and_recall(rows: DataFrame, batch_id: int, path: str, partition: str, hour: str | None = None) -> DataFrame:
     """Keep a batch's ``rows``, and return all rows kept so far in the partitions that it touched.
 

@@ -6,6 +6,7 @@ import math
 import os
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -33,6 +34,11 @@ def query(folder: str, statement: str) -> list[tuple]:
         return connection.execute(typed_sql_over(statement)).fetchall()
 
 
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files at any depth of a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet") if path.is_file()}
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -17,7 +17,7 @@ from firmatlas.plans.ingest import datasets, loader
 from firmatlas.plans.ingest.calendar import calendar_driven_ingest, ingest_due_month
 from firmatlas.plans.ingest.monthly import ingest_from_site, monthly_snapshot_ingest, resume_loads
 from firmatlas.plans.ingest.planning import fetch_archives
-from firmatlas.sources import folders, tasks, workspace
+from firmatlas.sources import folders, transfers, workspace
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.load_log import LoadLog
 from firmatlas.sources.registry import Registry
@@ -219,7 +219,7 @@ def test_a_site_gives_every_shard_that_it_lists(spark, tmp_path):
 def test_archives_are_read_off_an_index_page():
     page = b"""<a href="?C=N">x</a><A HREF='/d/2024-03/Socios12.zip'>a</A>
         <a href=Cnaes.zip>b</a><a href="Cnaes.zip.sig">"""
-    assert tasks.list_archives("https://site.example/2024-03", lambda _: io.BytesIO(page)) == ["Cnaes", "Socios12"]
+    assert transfers.list_archives("https://site.example/03", lambda _: io.BytesIO(page)) == ["Cnaes", "Socios12"]
 
 
 def test_the_latest_answer_for_an_archive_counts(spark, tmp_path):
@@ -271,7 +271,7 @@ def test_a_probe_reports_the_first_status_or_none(monkeypatch, failure, status):
         raise failure
 
     monkeypatch.setattr(OpenerDirector, "open", answer)
-    assert tasks.head_status("https://site.example/2024-03") == status
+    assert transfers.head_status("https://site.example/2024-03") == status
 
 
 def test_fetched_files_equal_their_content_and_failures_leave_none(spark, awkward, tmp_path):

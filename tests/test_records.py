@@ -120,6 +120,17 @@ def test_scans_and_verdicts_match_a_naive_reading(spark, request, tmp_path, tabl
         )
 
 
+def test_a_scan_of_some_months_or_datasets_opens_no_other_archive(spark, tmp_path):
+    for path in ("2024-03/Cnaes", "2024-03/Socios0", "2024-04/Cnaes"):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / f"{path}.zip").write_bytes(zipped(path))
+    records = landed_records_scan(spark, str(tmp_path), [202403, 202405], "dataset = 'cnaes'")
+    assert [row.fields for row in records.collect()] == [["2024-03/Cnaes"]]
+    assert {path.split("/")[-2] for path in records.inputFiles()} == {"2024-03"}
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("MapInArrow") < plan.index("Cnaes[0-9]")
+
+
 def test_plain_extracts_keep_every_value_and_take_the_month_from_their_folder(spark, tmp_path):
     root = tmp_path / "a b+c%20"
     texts = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from firmatlas.catalog import DATASETS
 from firmatlas.sources.load_log import LoadLog
 from firmatlas.sources.registry import Registry
+from firmatlas.streaming import ingest
 from firmatlas.streaming.attempts import stream_load_attempts
 from firmatlas.streaming.ingest import ingest_landed_archives, scheduled_incremental_ingest
 from firmatlas.streaming.lookups import stream_lookup_answers, stream_request_windows
@@ -106,3 +108,30 @@ def test_a_repaired_file_is_loaded_once(spark, tmp_path):
         assert_same_rows(
             ingest_landed_archives(spark, str(tmp_path / "landing"), warehouse), [("cnaes", 2024, 3, *status)]
         )
+
+
+def test_unchanged_months_are_passed_over_even_after_a_stop(spark, tmp_path, monkeypatch):
+    landing, warehouse, batches = tmp_path / "landing", tmp_path / "warehouse", []
+
+    def note(offers, _) -> None:
+        batches.append(sorted(f"{row.month}/{row.archive_name}" for row in offers.collect()))
+
+    def run(*arriving: str, folder_time: int | None = None) -> list[list[str]]:
+        for path in (landing / f"2024-0{name}.zip" for name in arriving):
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.touch()
+            if folder_time:
+                os.utime(path.parent, (folder_time, folder_time))
+        batches.clear()
+        ingest_landed_archives(spark, str(landing), str(warehouse))
+        return [batch for batch in batches if batch]
+
+    monkeypatch.setattr(ingest, "load_new_archives", note)
+    assert run() == []
+    assert run("3/Socios0", "4/Socios0", folder_time=1000) == [["3/Socios0", "4/Socios0"]]
+    # With its folder's time put back, a file shows whether a settled month is listed at all.
+    assert run("4/Unseen", folder_time=1000) == []
+    assert run("3/Socios1") == [["3/Socios0", "3/Socios1"]]
+    assert run() == []
+    forget_last_commit(warehouse / "_progress" / "month_folders")
+    assert run("5/Cnaes") == [["3/Socios0", "3/Socios1"], ["5/Cnaes"]]
