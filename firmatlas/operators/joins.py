@@ -36,6 +36,14 @@ def attach(
     return rows.join(keyed, condition, how).drop(*renamed.values())
 
 
+def attach_in_place(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """The left join of ``attach`` for two sides that lie in equal buckets by ``key`` and have no hot one.
+
+    Each pair of buckets is merged by one task, and nothing is shuffled or broadcast.
+    """
+    return rows.join(details.hint("merge"), key, "left")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; absent columns are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

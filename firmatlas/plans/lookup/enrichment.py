@@ -16,7 +16,7 @@ from firmatlas import catalog
 from firmatlas.functions.identifiers import cnpj
 from firmatlas.functions.labels import size_label, status_label
 from firmatlas.functions.text import address_line, phone_number
-from firmatlas.operators.joins import attach, attach_crowded, stack
+from firmatlas.operators.joins import attach, attach_crowded, attach_in_place, stack
 from firmatlas.operators.numbering import crowded_groups, number_rows
 from firmatlas.sources.registry import Registry
 
@@ -66,9 +66,15 @@ def add_activity(establishments: DataFrame, activities: DataFrame, scope: Sequen
 
 
 def add_tax_regime(
-    companies: DataFrame, tax_regimes: DataFrame, scope: Sequence[str] = SAME_MONTH, crowded: bool = False
+    companies: DataFrame,
+    tax_regimes: DataFrame,
+    scope: Sequence[str] = SAME_MONTH,
+    crowded: bool = False,
+    colocated: bool = False,
 ) -> DataFrame:
     flags = tax_regimes.select("cnpj_basico", *scope, "opcao_pelo_simples", "opcao_pelo_mei")
+    if colocated:
+        return attach_in_place(companies, flags.drop(*scope), "cnpj_basico")
     on = _on(scope, "cnpj_basico", "cnpj_basico")
     return attach_crowded(companies, flags, on, flags.select(*on)) if crowded else attach(companies, flags, on)
 
@@ -88,9 +94,11 @@ def company_profiles(
     legal_forms: DataFrame,
     scope: Sequence[str] = SAME_MONTH,
     crowded: DataFrame | None = None,
+    colocated: bool = False,
 ) -> DataFrame:
     """Each company's name, size label, legal form and tax flags; ``num`` numbers its combinations."""
-    joined = add_tax_regime(add_legal_form(companies, legal_forms, scope), tax_regimes, scope, crowded is not None)
+    described = add_legal_form(companies, legal_forms, scope)
+    joined = add_tax_regime(described, tax_regimes, scope, crowded is not None, colocated)
     profiles = joined.select(
         *scope,
         F.col("cnpj_basico").alias("base_cnpj"),
@@ -112,9 +120,13 @@ def add_company_profile(
     if wanted is not None:
         companies, tax_regimes = (attach(rows, wanted, wanted.columns, "semi") for rows in (companies, tax_regimes))
     # A lookup of named companies reads a few rows, and should not wait for a job that counts them first.
-    crowded = crowded_companies(companies, tax_regimes, scope) if registry.company is None else None
-    profiles = company_profiles(companies, tax_regimes, registry.table(catalog.LEGAL_FORMS), scope, crowded)
+    may_be_crowded = registry.company is None and not registry.colocated
+    crowded = crowded_companies(companies, tax_regimes, scope) if may_be_crowded else None
+    legal_forms = registry.table(catalog.LEGAL_FORMS)
+    profiles = company_profiles(companies, tax_regimes, legal_forms, scope, crowded, registry.colocated)
     profiles = profiles.withColumn("cnpj_basico", F.col("base_cnpj"))
+    if registry.colocated:
+        return attach_in_place(establishments, profiles.drop(*scope), "cnpj_basico")
     on = _on(scope, "cnpj_basico", "cnpj_basico")
     if crowded is None:
         return attach(establishments, profiles, on)

@@ -1,4 +1,4 @@
-"""The lookup's enrichment applied to whole months."""
+"""The lookup's enrichment applied to whole months, without a shuffle where ``store_bucketed_months`` stored them."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from firmatlas.functions.periods import checked_month, period_of
 from firmatlas.operators.joins import attach
 from firmatlas.plans.lookup.enrichment import RESULT_COLUMNS, SAME_MONTH, company_profiles, crowded_companies, enrich
 from firmatlas.plans.lookup.requests import JSON_OPTIONS, json_record
+from firmatlas.sources.buckets import by_layout
 from firmatlas.sources.folders import new_folder
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.tables import MAX_ROWS_PER_FILE, partition_path, write_month
@@ -19,15 +20,19 @@ from firmatlas.sources.tables import MAX_ROWS_PER_FILE, partition_path, write_mo
 
 def _enriched_month(spark: SparkSession, source: str, year: int | str, month: int | str) -> DataFrame:
     registry = Registry(spark, source).at(*checked_month(year, month))
-    return enrich(registry.table(catalog.ESTABLISHMENTS), registry).select(*RESULT_COLUMNS)
+    return by_layout(registry, lambda part: enrich(part.table(catalog.ESTABLISHMENTS), part)).select(*RESULT_COLUMNS)
 
 
 def company_profile(spark: SparkSession, source: str) -> DataFrame:
     """Every company's profile in every month. Rows without a key stay, and are numbered together."""
-    registry = Registry(spark, source)
-    companies, tax_regimes = registry.table(catalog.COMPANIES), registry.table(catalog.TAX_REGIMES)
-    crowded = crowded_companies(companies, tax_regimes, SAME_MONTH)
-    return company_profiles(companies, tax_regimes, registry.table(catalog.LEGAL_FORMS), SAME_MONTH, crowded)
+
+    def profiles(part: Registry) -> DataFrame:
+        companies, tax_regimes = part.table(catalog.COMPANIES), part.table(catalog.TAX_REGIMES)
+        crowded = None if part.colocated else crowded_companies(companies, tax_regimes, SAME_MONTH)
+        legal_forms = part.table(catalog.LEGAL_FORMS)
+        return company_profiles(companies, tax_regimes, legal_forms, SAME_MONTH, crowded, part.colocated)
+
+    return by_layout(Registry(spark, source), profiles)
 
 
 def enrich_registry_month(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from firmatlas.functions.labels import size_label, status_label
 from firmatlas.functions.text import address_line, phone_number
 from firmatlas.operators.numbering import crowded_groups, number_rows
 from firmatlas.plans.lookup import enrichment
+from firmatlas.plans.storage.bucketing import bucket_months
+from firmatlas.sources.buckets import by_layout
 from firmatlas.sources.registry import Registry
 
 
@@ -19,6 +23,13 @@ def _establishments(spark: SparkSession, source: str) -> DataFrame:
     return Registry(spark, source).table(ESTABLISHMENTS).withColumn("cnpj", cnpj())
 
 
+def _in_buckets(spark: SparkSession, source: str, warehouse: str | None) -> Registry:
+    registry = Registry(spark, source)
+    if not registry.is_raw(COMPANIES):
+        return registry
+    return registry.stored_once(enrichment.LOOKUP_DATASETS, partial(bucket_months, registry), "buckets", warehouse)
+
+
 def establishments_of_month(
     spark: SparkSession, source: str, year: int | str | None = defaults.YEAR, month: int | str | None = defaults.MONTH
 ) -> DataFrame:
@@ -33,13 +44,20 @@ def establishments_of_company(
     return Registry(spark, source).for_companies(cnpj_basico).table(ESTABLISHMENTS)
 
 
-def companies_with_tax_regime(spark: SparkSession, source: str) -> DataFrame:
-    """Every company row with the tax-regime flags of its month."""
-    registry = Registry(spark, source)
-    companies, tax_regimes = registry.table(COMPANIES), registry.table(TAX_REGIMES)
-    crowded = enrichment.crowded_companies(companies, tax_regimes, enrichment.SAME_MONTH) is not None
-    joined = enrichment.add_tax_regime(companies, tax_regimes, crowded=crowded)
-    return joined.select("year", "month", "cnpj_basico", "razao_social", "opcao_pelo_simples", "opcao_pelo_mei")
+def companies_with_tax_regime(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Every company row with the tax-regime flags of its month.
+
+    Bucketed months are joined without a shuffle. Raw extracts are stored that way in ``warehouse``
+    the first time, and again only if they change.
+    """
+
+    def flagged(part: Registry) -> DataFrame:
+        tables, scope = (part.table(COMPANIES), part.table(TAX_REGIMES)), enrichment.SAME_MONTH
+        crowded = not part.colocated and enrichment.crowded_companies(*tables, scope) is not None
+        joined = enrichment.add_tax_regime(*tables, scope, crowded, part.colocated)
+        return joined.select("year", "month", "cnpj_basico", "razao_social", "opcao_pelo_simples", "opcao_pelo_mei")
+
+    return by_layout(_in_buckets(spark, source, warehouse), flagged)
 
 
 def companies_with_legal_form(spark: SparkSession, source: str) -> DataFrame:
@@ -61,11 +79,18 @@ def establishments_with_activity(spark: SparkSession, source: str) -> DataFrame:
     return joined.select("year", "month", "cnpj", "cnae_fiscal_principal", "cnae")
 
 
-def establishments_with_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Every establishment row with each profile that its company has in that month."""
-    joined = enrichment.add_company_profile(_establishments(spark, source), Registry(spark, source))
+def establishments_with_profile(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Every establishment row with each profile that its company has in that month.
+
+    It shares its bucketed tables with ``companies_with_tax_regime``. Only crowded companies are shuffled.
+    """
     profile = enrichment.RESULT_COLUMNS[enrichment.RESULT_COLUMNS.index("base_cnpj") :]
-    return joined.select("year", "month", "cnpj", *profile)
+
+    def profiled(part: Registry) -> DataFrame:
+        joined = enrichment.add_company_profile(part.table(ESTABLISHMENTS), part)
+        return joined.select("year", "month", cnpj().alias("cnpj"), *profile)
+
+    return by_layout(_in_buckets(spark, source, warehouse), profiled)
 
 
 def numbered_company_rows(spark: SparkSession, source: str) -> DataFrame:
