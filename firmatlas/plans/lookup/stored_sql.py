@@ -53,13 +53,20 @@ def split_statements(script: str) -> list[str]:
     return [statement.strip() for statement in statements if statement.strip()]
 
 
+def _run_to_end(result: DataFrame) -> None:
+    """Compute a query's rows on the executors and drop them there. A command has run already, and is not repeated."""
+    if result.columns:
+        result.toDF(*(f"c{place}" for place in range(len(result.columns)))).write.save(format="noop", mode="append")
+
+
 def run_script(
     spark: SparkSession, name: str, parameters: Sequence = (), folder: str | Path = STATEMENTS, fetch: bool = True
 ) -> DataFrame | None:
     """Run the statements of ``<folder>/<name>.sql`` in order, and return the last one's rows.
 
     ``parameters`` are bound to the ``?`` marks of the last statement as values, never as text.
-    Without ``fetch`` the script runs for its effects alone, and nothing is returned.
+    Without ``fetch`` the script runs for its effects alone, and nothing is returned. A query whose
+    rows nobody fetches is still computed in full, so one that raises an error ends the script there.
     """
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not the name of a script")
@@ -67,9 +74,9 @@ def run_script(
     if not statements:
         raise ValueError(f"the script {name} has no statement")
     for statement in statements[:-1]:
-        spark.sql(statement)
+        _run_to_end(spark.sql(statement))
     result = spark.sql(statements[-1], args=list(parameters))
-    return result if fetch else None
+    return result if fetch else _run_to_end(result)
 
 
 def parameterized_sql_report(

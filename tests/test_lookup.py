@@ -247,3 +247,21 @@ def test_a_script_can_run_for_its_effects_alone(spark, tmp_path):
     )
     assert run_script(spark, "views", folder=tmp_path, fetch=False) is None
     assert rows_of(spark.table("two")) == [(2,)]
+
+
+@pytest.mark.parametrize("fetch", [True, False])
+def test_a_failing_query_ends_a_script_although_nobody_fetches_its_rows(spark, tmp_path, fetch):
+    guard = "SELECT 1 AS n, 1 AS n, assert_true(id < 9999, 'guard') FROM range(10000)"
+    (tmp_path / "guarded.sql").write_text(f"{guard}; CREATE TEMP VIEW never AS SELECT 1; SELECT 1" if fetch else guard)
+    with pytest.raises(Exception, match="guard"):
+        run_script(spark, "guarded", folder=tmp_path, fetch=fetch)
+    assert not spark.catalog.tableExists("never")
+
+
+def test_each_command_of_a_script_takes_effect_once(spark, tmp_path):
+    (tmp_path / "fill.sql").write_text(
+        f"""CREATE TABLE filled (n int) USING parquet LOCATION '{tmp_path}/filled';
+            INSERT INTO filled VALUES (1); SHOW TABLES; SELECT NULL, INTERVAL 1 DAY; DROP TABLE filled"""
+    )
+    run_script(spark, "fill", folder=tmp_path, fetch=False)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/filled")) == [(1,)]
