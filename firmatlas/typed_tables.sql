@@ -72,8 +72,8 @@ folded AS (
         '[^A-Za-z0-9]+', ' ', 'g'))), '') AS folded
     FROM (
         SELECT razao_social AS text FROM text_companies
-        UNION SELECT nome_do_socio FROM text_partners
-        UNION SELECT unnest([nome_fantasia, logradouro, numero]) FROM text_establishments
+        UNION SELECT unnest([nome_do_socio, nome_do_representante]) FROM text_partners
+        UNION SELECT unnest([nome_fantasia, logradouro, numero, uf]) FROM text_establishments
     )
 ),
 
