@@ -12,8 +12,9 @@ from firmatlas.functions.labels import status_label
 from firmatlas.functions.periods import year_and_month
 from firmatlas.operators.changes import consecutive_states, monthly_states
 from firmatlas.sources.folders import new_folder
+from firmatlas.sources.merging import MergedTable
 from firmatlas.sources.registry import Registry, snapshot_filter, snapshots
-from firmatlas.sources.tables import MergedTable, publish, read_table, write_month
+from firmatlas.sources.tables import publish, read_table, write_month
 
 TRACKED = (
     "situacao_cadastral", "nome_fantasia", "cnae_fiscal_principal", "municipio", "cep", "logradouro", "numero",
@@ -59,21 +60,22 @@ def establishment_changes(
     return read_table(spark, f"{output}/establishment_changes", changes.schema)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("cnpj").agg(
+        F.max(F.struct("last_period", *CURRENT)).alias("newest"), F.min("first_period").alias("first_period")
+    )
+    return merged.select("cnpj", "newest.*", "first_period")
+
+
 def current_table(spark: SparkSession, path: str, buckets: int = 16) -> MergedTable:
     values = ", ".join(f"{name} {ESTABLISHMENTS.fields[name]}" for name in CURRENT)
-    return MergedTable(spark, path, f"cnpj string, {values}, first_period int, last_period int", "cnpj", buckets)
+    schema = f"cnpj string, {values}, first_period int, last_period int"
+    return MergedTable(spark, path, schema, "cnpj", _newest, buckets)
 
 
 def merge_snapshot(table: MergedTable, establishments: DataFrame) -> None:
     """Upsert rows that have ``cnpj`` and ``period``. The latest month wins, in whatever order they come."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("cnpj").agg(
-            F.max(F.struct("last_period", *CURRENT)).alias("newest"), F.min("first_period").alias("first_period")
-        )
-        return merged.select("cnpj", "newest.*", "first_period")
-
-    table.merge(establishments.selectExpr("cnpj", *CURRENT, "period AS first_period", "period AS last_period"), newest)
+    table.merge(establishments.selectExpr("cnpj", *CURRENT, "period AS first_period", "period AS last_period"))
 
 
 def merge_current_establishments(
@@ -82,8 +84,8 @@ def merge_current_establishments(
     """Merge ``periods``, by default all snapshots, into a table of one row per establishment ever seen.
 
     Merging a month again, or after a later one, changes nothing. An establishment that has
-    vanished keeps its last values, with ``in_latest`` false. A merge rewrites only those of the
-    table's ``buckets`` that its rows fall in.
+    vanished keeps its last values, with ``in_latest`` false. A merge writes only its own rows;
+    they are folded into the table's ``buckets`` now and then.
     """
     registry = Registry(spark, source)
     table = current_table(spark, output or new_folder(spark, "current"), buckets)

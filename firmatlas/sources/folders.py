@@ -97,12 +97,18 @@ def move_all(spark: SparkSession, names: Collection[str], folder: str, target: s
                 raise OSError(f"could not move {folder}/{name} to {target}")
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def state_of(spark: SparkSession, path: str) -> str:
     """Text that changes when a file is rewritten, or when files come to or go from a folder."""
     files, location = _locate(spark, path)
     if not files.exists(location):
         return "absent"
-    return f"{files.getFileStatus(location).getModificationTime()}:{files.getContentSummary(location).getLength()}"
+    return f"{files.getFileStatus(location).getModificationTime()}:{size_of(spark, path)}"
 
 
 def qualified(spark: SparkSession, path: str) -> str:

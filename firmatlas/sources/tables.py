@@ -1,8 +1,8 @@
-"""Stored Parquet tables: monthly snapshots, whole results and merged tables."""
+"""Stored Parquet tables: monthly snapshots and whole results."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,6 @@ _KEY_FILTER = {
     "parquet.bloom.filter.adaptive.enabled": True,
     "parquet.bloom.filter.candidates.number#cnpj_basico": 11,
 }
-# As many bits as a file name has room for.
-MAX_BUCKETS = 896
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -110,54 +108,3 @@ def write_month(rows: DataFrame, path: str, year: int | str, month: int | str) -
         empty_partition(spark, path, {"year": year, "month": month}, stamped.schema)
     stored = read_table(spark, path, stamped.schema)
     return stored.where((F.col("year") == year) & (F.col("month") == month)).select(*rows.columns)
-
-
-class MergedTable:
-    """A table that is updated by merging, and stays readable if a merge stops midway.
-
-    Rows lie in ``buckets`` by a hash of ``key``, and a merge rewrites only the buckets that its rows
-    fall in. Each bucket alternates between two folders. A merge reads the current ones, writes the
-    others and then leaves a marker, whose name holds a running number and one bit per bucket; the
-    highest marker says which folders are current. One writer at a time is assumed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 16) -> None:
-        if not 1 <= buckets <= MAX_BUCKETS:
-            raise ValueError(f"a table has from 1 to {MAX_BUCKETS} buckets")
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.key = key
-        self.buckets = buckets
-
-    def _state(self) -> tuple[int, int, int]:
-        """The last merge's number, the number of buckets, which the first merge fixed, and their bits."""
-        markers = (name.split("-") for name in folders.names_in(self.spark, f"{self.path}/_merges"))
-        return max(
-            ((int(number), int(size), int(bits, 16)) for number, size, bits in markers), default=(0, self.buckets, 0)
-        )
-
-    def _read(self, buckets: Iterable[int], bits: int) -> DataFrame:
-        current = [f"{self.path}/folder={2 * bucket + (bits >> bucket & 1)}" for bucket in buckets]
-        stored = {f"{self.path}/{name}" for name in folders.names_in(self.spark, self.path)}
-        paths = [path for path in current if path in stored]
-        if not paths:
-            return no_rows(self.spark, StructType.fromDDL(self.schema))
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read(self) -> DataFrame:
-        _, buckets, bits = self._state()
-        return self._read(range(buckets), bits)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the touched buckets by ``combine`` of their rows and ``rows``, which must keep every key."""
-        number, buckets, bits = self._state()
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
-        touched = rows.agg(F.collect_set(bucket)).first()[0]
-        if not touched:
-            return
-        merged = combine(rows.unionByName(self._read(touched, bits), allowMissingColumns=True))
-        bits ^= sum(1 << one for one in touched)
-        folder = F.get(F.lit([2 * one + (bits >> one & 1) for one in range(buckets)]), bucket)
-        write_partitions(merged.withColumn("folder", folder).hint("rebalance", "folder"), self.path, ["folder"])
-        folders.touch(self.spark, f"{self.path}/_merges/{number + 1}-{buckets}-{bits:x}")

@@ -12,8 +12,9 @@ from firmatlas.operators.joins import attach, stack
 from firmatlas.plans.lookup.requests import ASKED_PERIOD, REQUEST_KEY, parsed_requests
 from firmatlas.sources.feeds import LOOKUP_REQUESTS
 from firmatlas.sources.folders import new_folder
+from firmatlas.sources.merging import MergedTable
 from firmatlas.sources.registry import Registry, snapshots
-from firmatlas.sources.tables import MergedTable, read_table, write_partitions
+from firmatlas.sources.tables import read_table, write_partitions
 from firmatlas.streaming.runner import keep_and_recall, run_available
 
 ANSWERS = (
@@ -94,21 +95,22 @@ def hourly_figures(requests: DataFrame) -> DataFrame:
     return hours.selectExpr("*", *top).drop("top")
 
 
+def _fullest(counts: DataFrame) -> DataFrame:
+    """An hour only ever gains requests, so its latest count is its greatest."""
+    figures = F.max(F.struct(*counts.columns[1:])).alias("figures")
+    return counts.groupBy("window_start").agg(figures).select("window_start", "figures.*")
+
+
 def stream_request_windows(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``<output>/hours`` exact per UTC hour. A batch recounts only the hours that it touches."""
     output = output or new_folder(spark, "traffic")
-    hours = MergedTable(spark, f"{output}/hours", HOURS, "window_start", buckets=1)
-
-    def fullest(counts: DataFrame) -> DataFrame:
-        """An hour only ever gains requests, so its latest count is its greatest."""
-        figures = F.max(F.struct(*counts.columns[1:])).alias("figures")
-        return counts.groupBy("window_start").agg(figures).select("window_start", "figures.*")
+    hours = MergedTable(spark, f"{output}/hours", HOURS, "window_start", _fullest, buckets=1)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         requests = keep_and_recall(batch, batch_id, f"{output}/requests", "day", "window_start")
-        hours.merge(hourly_figures(requests), fullest)
+        hours.merge(hourly_figures(requests))
 
     requests = parsed_requests(LOOKUP_REQUESTS.stream(spark, source, files_per_batch)).select(
         "request_id",

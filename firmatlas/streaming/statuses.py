@@ -11,7 +11,7 @@ from firmatlas.functions.parsing import cast_to_schema
 from firmatlas.functions.periods import period
 from firmatlas.sources.feeds import Feed
 from firmatlas.sources.folders import new_folder
-from firmatlas.sources.tables import MergedTable
+from firmatlas.sources.merging import MergedTable
 from firmatlas.streaming.runner import run_available
 
 SNAPSHOT_ROWS = Feed(ESTABLISHMENTS.name, ESTABLISHMENTS.raw_schema)
@@ -44,15 +44,15 @@ def stream_establishment_status(
     """Keep each establishment's latest status and its count of changes in ``<output>/statuses``.
 
     The table holds one status per month seen, so a late row of an old month corrects the
-    history, and a repeated row or batch changes nothing. A batch rewrites only those of the
-    table's ``buckets`` that its rows fall in.
+    history, and a repeated row or batch changes nothing. A batch writes only its own
+    rows; they are folded into the table's ``buckets`` now and then.
     """
     output = output or new_folder(spark, "statuses")
-    table = MergedTable(spark, f"{output}/statuses", STATUSES, "cnpj", buckets)
+    table = MergedTable(spark, f"{output}/statuses", STATUSES, "cnpj", _summarise, buckets)
     rows = cast_to_schema(SNAPSHOT_ROWS.stream(spark, source, files_per_batch), ESTABLISHMENTS)
     seen = F.struct(period().alias("period"), F.col("situacao_cadastral").alias("status"))
     rows = rows.dropna(subset=["cnpj_basico", "situacao_cadastral"]).select(
         cnpj().alias("cnpj"), F.array(seen).alias("history")
     )
-    run_available(rows, lambda batch, _: table.merge(batch, _summarise), f"{output}/_progress")
+    run_available(rows, lambda batch, _: table.merge(batch), f"{output}/_progress")
     return table.read().drop("history")
