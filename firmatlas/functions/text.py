@@ -28,9 +28,12 @@ def words(text: str | Column) -> Column:
 
 
 def with_typos(text: str) -> Column:
-    """A text and all that dropping one letter makes of it; two texts a typo apart share an item."""
-    dropped = f"transform(sequence(1, length({text})), position -> overlay({text} PLACING '' FROM position FOR 1))"
-    return F.expr(f"array_append({dropped}, {text})")
+    """Hashes of a text and of all that dropping one letter makes of it; two texts a typo apart share one.
+
+    Each form is hashed as soon as it is made, so the memory needed grows with the text, not its square.
+    """
+    dropped = f"xxhash64(overlay({text} PLACING '' FROM position FOR 1))"
+    return F.expr(f"array_append(transform(sequence(1, length({text})), position -> {dropped}), xxhash64({text}))")
 
 
 def _spaced(*names: str) -> Column:

@@ -27,7 +27,7 @@ def _appearances(registry: Registry) -> DataFrame:
     """Each distinct delivered row of a person, with what it is matched by.
 
     ``name`` is the folded name without particles, initials and numbers, and ``number`` the
-    visible digits. ``spelling`` joins both, or country and name; it is null if one is missing.
+    visible digits. ``spelling`` stands for both, or for country and name; it is null if one is missing.
     Spellings are compared within a ``block``: a number, or a foreigner's country and company.
     """
     kind = F.col("identificador_socio")
@@ -37,10 +37,12 @@ def _appearances(registry: Registry) -> DataFrame:
     significant = F.nullif(F.trim(F.regexp_replace("written", noise, "")), F.lit(""))
     digits = F.nullif(F.regexp_replace("cpf_cnpj_do_socio", "[^0-9]", ""), F.lit(""))
     country = F.when(kind == FOREIGN_PARTNER, F.concat(F.lit("country "), "pais"))
+    # A spelling is repeated beside each letter's key, so a very long name ends in a digest there.
+    label = F.expr("if(length(name) > 200, concat(left(name, 200), md5(name)), name)")
     return (
         spans.withColumn("written", fold("nome_do_socio"))
         .withColumns({"name": F.coalesce(significant, "written"), "number": F.when(kind == PERSONAL_PARTNER, digits)})
-        .withColumn("spelling", F.concat(F.coalesce("number", country), F.lit("|"), "name"))
+        .withColumn("spelling", F.concat(F.coalesce("number", country), F.lit("|"), label))
         .withColumn("block", F.coalesce("number", F.concat(country, F.lit(" in "), "cnpj_basico")))
         .withColumn("age", F.when(F.col("faixa_etaria").rlike(r"^[1-9]\z"), F.col("faixa_etaria").cast("int")))
     )
@@ -68,7 +70,7 @@ def _full_names(spellings: DataFrame) -> DataFrame:
     """
     long = spellings.withColumn("words", F.split("name", " ")).where("size(words) > 2")
     long = long.withColumn("ends", F.expr("concat_ws(' ', words[0], element_at(words, -1))"))
-    beginnings = F.expr("transform(sequence(2, size(words) - 1), n -> array_join(slice(words, 1, n), ' '))")
+    beginnings = F.expr("transform(sequence(2, size(words) - 1), n -> xxhash64(array_join(slice(words, 1, n), ' ')))")
     offered, own = _keys(long, F.concat(with_typos("ends"), beginnings)), _keys(spellings, with_typos("name"))
 
     def fitted_by(offers: DataFrame) -> DataFrame:
@@ -97,6 +99,17 @@ def _with_generation(rows: DataFrame) -> DataFrame:
     return attach(rows, starts, "root").withColumn("generation", F.expr(generation)).drop("starts")
 
 
+def _with_branch(rows: DataFrame) -> DataFrame:
+    """Add ``branch``: a middle initial that contradicts another, or the middle names spelled out; else empty."""
+    rows = rows.withColumn("initial", F.regexp_substr("written", F.lit("(?<= )[A-Z](?= )")))
+    spelled_out = F.regexp_extract_all("name", F.lit(" ([A-Z])[A-Z]*(?= )"))
+    known = rows.select("root", "initial", F.explode_outer(spelled_out).alias("letter")).groupBy("root")
+    known = known.agg(F.collect_set("initial").alias("initials"), F.collect_set("letter").alias("letters"))
+    is_contested = "size(initials) > 1 OR size(letters) > 0 AND name NOT LIKE '% % %'"
+    branch = F.expr(f"if(({is_contested}) AND NOT array_contains(letters, initial), initial, '')")
+    return attach(rows, known, "root").withColumn("branch", branch).drop("initial", "initials", "letters")
+
+
 def _identify(complete: DataFrame) -> DataFrame:
     """Add ``person_id`` and the usual ``person_name`` to appearances that have a spelling."""
     spellings = complete.select("spelling", "block", "name").distinct()
@@ -104,16 +117,16 @@ def _identify(complete: DataFrame) -> DataFrame:
     spellings = save(_join_typos(save(attach(spellings, contested, "block", "semi"))))
     roots = attach(spellings.select("spelling", "root").distinct(), _full_names(spellings), "root")
     rows = attach(complete, roots, "spelling").withColumn("root", F.coalesce("full", "root", "spelling"))
-    rows = save(_with_generation(rows.drop("full")))
+    rows, person = save(_with_generation(_with_branch(save(rows.drop("full"))))), ["root", "branch", "generation"]
 
-    variants = rows.groupBy("root", "generation", "written").agg(
+    variants = rows.groupBy(*person, "written").agg(
         F.count("*").alias("uses"), F.min(F.struct("first_period", "spelling", "age")).alias("earliest")
     )
-    persons = variants.groupBy("root", "generation").agg(
-        _identifier(F.expr("concat_ws('|', min(earliest).spelling, string(min(earliest).age))")).alias("person_id"),
-        F.expr("min(struct(-uses, written)).written AS person_name"),
+    origin = F.expr("concat_ws('|', min(earliest).spelling, string(min(earliest).age), nullif(branch, ''))")
+    persons = variants.groupBy(*person).agg(
+        _identifier(origin).alias("person_id"), F.expr("min(struct(-uses, written)).written AS person_name")
     )
-    return attach(rows, persons, ["root", "generation"]).withColumn("matched_by", F.lit("identity"))
+    return attach(rows, persons, person).withColumn("matched_by", F.lit("identity"))
 
 
 def _identify_within_company(partial: DataFrame, identified: DataFrame) -> DataFrame:
@@ -143,6 +156,7 @@ def partner_identity_resolution(spark: SparkSession, source: str) -> DataFrame:
     * Under one masked number, spellings are one person if they differ by case, accents, particles
       or a typo. Other names under that number are other people, and so are namesakes under another.
     * A name without its middle or trailing words joins the full name if exactly one fits.
+    * Middle initials that differ, or fit none of the full name's middle words, stand for different people.
     * Namesakes whose age bands lie apart are different people; moving up a band is just growing older.
     * A row that lacks the number or the name joins the one person of its company who fits the rest.
       Failing that it stands for a person of that company alone; with neither, it has no identifier.

@@ -18,11 +18,9 @@ from firmatlas.sources.workspace import save, saving_for_now
 
 def _name_keys(rows: DataFrame) -> DataFrame:
     """``rows`` once for their ``name`` and once, with ``edits`` 1, for each way to drop a letter of it."""
-    rows = rows.withColumn("letters", F.replace("name", F.lit(" ")))
-    forms = rows.withColumn("form", F.explode(F.array_distinct(with_typos("letters"))))
-    return forms.withColumns(
-        {"key": F.xxhash64("form"), "edits": F.expr("int(form != letters)")}
-    ).drop("letters", "form")
+    rows = rows.withColumn("letters", F.replace("name", F.lit(" "))).withColumn("whole", F.xxhash64("letters"))
+    keys = rows.withColumn("key", F.explode(F.array_distinct(with_typos("letters"))))
+    return keys.withColumn("edits", F.expr("int(key != whole)")).drop("name", "letters", "whole")
 
 
 def _companies_by_key(registry: Registry) -> DataFrame:
@@ -49,10 +47,11 @@ def link_entries(
     alone may be a namesake's; then the closer spelling wins. An entry is matched only if a single
     company has the best evidence. Equal names with equal postcodes get equal matches.
     """
-    spark, asked = entries.sparkSession, ["name", "postcode"]
+    # A digest stands for the name beside each of its keys, of which a long name has many.
+    spark, asked = entries.sparkSession, ["digest", "postcode"]
     with saving_for_now(spark, "linkage") as lasting:
         wanted = entries.select(once(fold(name)).alias("name"), F.coalesce(postcode, F.lit("")).alias("postcode"))
-        wanted = wanted.where("name IS NOT NULL").distinct()
+        wanted = wanted.where("name IS NOT NULL").distinct().withColumn("digest", F.unhex(F.md5("name")))
         probes = _name_keys(wanted.withColumn("cep", F.expr("explode(array_distinct(array(postcode, '')))")))
         fits = attach(probes, _companies_by_key(registry), ["key", "cep"], "inner")
         fits = fits.select(
@@ -60,10 +59,10 @@ def link_entries(
         )
         levels = fits.groupBy(*asked, "doubt").agg(F.min("first").alias("first"), F.max("last").alias("last"))
         best = levels.groupBy(*asked).agg(F.min(F.struct("doubt", "first", "last")).alias("best"))
-        matches = best.where("best.first = best.last").selectExpr("name", "postcode", "best.first AS matched_key")
+        matches = best.where("best.first = best.last").selectExpr(*asked, "best.first AS matched_key")
         matches = save(matches, lasting)
-    keyed = entries.drop("matched_key").withColumns({"_name": fold(name), "_postcode": F.coalesce(postcode, F.lit(""))})
-    return attach(keyed, matches, {"_name": "name", "_postcode": "postcode"}).drop("_name", "_postcode")
+    own = {"_digest": F.unhex(F.md5(fold(name))), "_postcode": F.coalesce(postcode, F.lit(""))}
+    return attach(entries.drop("matched_key").withColumns(own), matches, dict(zip(own, asked))).drop(*own)
 
 
 def link_customers(

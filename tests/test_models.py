@@ -291,6 +291,18 @@ def test_short_names_bridge_nobody_and_ages_part_namesakes(spark, tmp_path):
     )
 
 
+def test_conflicting_initials_part_namesakes_and_very_long_names_still_match(spark, tmp_path):
+    masks = {
+        "***111111**": {"a": "JOSE C SILVA", "b": "José C. Silva", "c": "JOSE R SILVA"},
+        "***222222**": {"d": "ANA PAULA LUZ", "e": "ANA P LUZ", "f": "ANA LUZ", "g": "ANA M LUZ"},
+        "***333333**": {"h": "RUI T DA PAZ", "i": "RUI DA PAZ"},
+        "***444444**": {"j": "LONGA " * 1700 + "LIMA", "k": "LONGA " * 1700 + "LIMO", "l": "LONGA " * 1700 + "REIS"},
+    }
+    rows = [partner(key, name, mask) for mask, names in masks.items() for key, name in names.items()]
+    found = sorted("".join(sorted(person)) for person in persons_of(spark, tmp_path, rows))
+    assert found == ["ab", "c", "def", "g", "hi", "jk", "l"]
+
+
 def test_identities_of_planted_people_under_colliding_masks(spark, tmp_path):
     chance = random.Random(0)
     given = "ANA JOSE MARIA PAULO CARLA PEDRO LUCIA BRUNO RITA TIAGO HELENA MARCOS".split()
