@@ -7,12 +7,15 @@ from datetime import date
 
 import pytest
 
-from firmatlas.plans.history.companies import company_history
+from firmatlas.plans.history.companies import company_history, partner_changes
+from firmatlas.plans.history.establishments import status_transitions
 from firmatlas.plans.lookup.documents import establishment_documents
+from firmatlas.plans.lookup.months import enrich_with_latest_available
+from firmatlas.plans.market.companies import company_summary
 from firmatlas.plans.market.demography import cohort_survival, successor_establishments
 from firmatlas.plans.market.regimes import tax_regime_members_by_year
 from firmatlas.plans.models.identities import partner_identity_resolution
-from firmatlas.plans.ownership.network import economic_groups, ultimate_owners
+from firmatlas.plans.ownership.network import economic_groups, ownership_influence, ultimate_owners
 from firmatlas.sources.folders import shared_folder
 from tests.building import write_tables
 from tests.comparing import assert_same_rows
@@ -111,9 +114,83 @@ def test_a_document_nests_sorted_lists_without_repeats(spark, tmp_path):
     assert (second.in_simples, second.activities, second.partners) == (False, [], [])
 
 
-@pytest.mark.parametrize("job", [economic_groups, ultimate_owners, partner_identity_resolution])
+@pytest.mark.parametrize("job", [economic_groups, ownership_influence, ultimate_owners, partner_identity_resolution])
 def test_a_job_of_many_steps_leaves_only_its_result(spark, awkward, job):
     shared = shared_folder(spark).removeprefix("file:")
     before = set(os.listdir(shared))
     assert job(spark, awkward).count() > 0
     assert len(set(os.listdir(shared)) - before) == 1
+
+
+def test_statuses_move_between_consecutive_snapshots(spark, tmp_path):
+    months = {1: ["A02", "B02", "B01", "C02", "D02"], 3: ["A02", "B02", "B08", "C08", "E2"]}
+    rows = [{"month": n, "cnpj_basico": row[0], "situacao_cadastral": row[1:]} for n in months for row in months[n]]
+    assert_same_rows(
+        status_transitions(spark, write_tables(tmp_path, estabelecimentos=rows)).drop("year"),
+        [
+            (3, "Ativa", "Ativa", 1, 0.25),
+            (3, "Ativa", "Baixada", 2, 0.5),
+            (3, "Ativa", "absent", 1, 0.25),
+            (3, "absent", "unknown", 1, 1.0),
+        ],
+    )
+
+
+def test_a_respelled_partner_has_not_changed_but_a_renumbered_one_has(spark, tmp_path):
+    partners = [(1, "José  Luz", "*1*"), (2, "JOSE LUZ", "*1*"), (1, "Ana", None), (2, "Ana", "*2*"), (2, "--", "*3*")]
+    rows = [{"cnpj_basico": "A", **dict(zip(("month", "nome_do_socio", "cpf_cnpj_do_socio"), row))} for row in partners]
+    assert_same_rows(
+        partner_changes(spark, write_tables(tmp_path, socios=rows * 2)),
+        [(2024, 2, "A", "ANA", "", "left"), (2024, 2, "A", "ANA", "*2*", "joined")],
+    )
+
+
+def test_a_summary_counts_each_establishment_and_partner_once(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        empresas=[
+            {"cnpj_basico": "A", "razao_social": "ZETA", "capital_social_da_empresa": "9,5"},
+            {"cnpj_basico": "A", "razao_social": "ALFA", "capital_social_da_empresa": "10"},
+            {"cnpj_basico": "B"},
+        ],
+        estabelecimentos=[
+            unit("A", "20100101", cnpj_ordem="1", identificador_matriz_filial="1", uf="SP"),
+            unit("A", "20100101", "20200101", cnpj_ordem="1"),
+            unit("A", "20050101", "20200101", cnpj_ordem="2", uf="AC"),
+            unit("C", "20000101"),
+        ],
+        socios=[
+            {"cnpj_basico": "A", "nome_do_socio": name, "cpf_cnpj_do_socio": number}
+            for name, number in [("Ana", "*1*"), ("ANA", "*1*"), ("Ana", None), (None, "*2*")]
+        ],
+        dados_do_simples=[{"cnpj_basico": key, "opcao_pelo_simples": flag} for key, flag in ("AN", "AS", "Bs")],
+    )
+    assert_same_rows(
+        company_summary(spark, source),
+        [("A", "ZETA", 10.0, 2, 1, date(2005, 1, 1), "SP", 2, True), ("B", None, None, 0, 0, None, None, 0, False)],
+    )
+
+
+def test_names_come_from_the_latest_snapshot_that_has_the_key(spark, tmp_path):
+    names = [("A", 1, "OLD"), ("A", 3, "TOO LATE"), ("B", 1, "OLD"), ("B", 2, None)]
+    source = write_tables(
+        tmp_path,
+        estabelecimentos=[{"cnpj_basico": key, "municipio": "1" * (key == "A"), "month": 2} for key in "ABC"],
+        empresas=[dict(zip(("cnpj_basico", "month", "razao_social"), row)) for row in names],
+        municipios=[{"codigo": "1", "descricao": name, "month": 2} for name in ("ITU", "JAU")],
+    )
+    assert_same_rows(
+        enrich_with_latest_available(spark, source).drop("cnae", "cnae_period"),
+        [("A", "OLD", 202401, "JAU", 202402), ("B", None, 202402, None, None), ("C", None, None, None, None)],
+    )
+
+
+def test_influence_settles_where_the_owner_returns_half_of_its_score(spark, tmp_path):
+    links = [
+        {"cnpj_basico": owned, "identificador_socio": "1", "cpf_cnpj_do_socio": "00000002000100"}
+        for owned in ("00000001", "00000001", "00000002")
+    ]
+    found = sorted(ownership_influence(spark, write_tables(tmp_path, socios=links)).collect())
+    # The owned company's score s solves s = 0.075 + 0.425 (1 - s).
+    assert [row.score for row in found] == pytest.approx([20 / 57, 37 / 57])
+    assert [row.owned_companies for row in found] == [0, 1]
