@@ -17,7 +17,9 @@ _ARCHIVE = ("archive_id", *ARCHIVE_KEY, "dataset", "fetched")
 _COUNTS = ("records", "short_records", "surplus_records", "bad_amounts")
 
 
-def inspect_records(offers: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def inspect_records(
+    offers: DataFrame, datasets: Sequence[Dataset] = DATASETS, whole_in_tasks: int | None = None
+) -> DataFrame:
     """Scan ``offers``, which have a ``dataset``, and flag each record's faults.
 
     An archive that turns out to be unreadable may leave records; ``verdicts`` tells which count.
@@ -31,7 +33,7 @@ def inspect_records(offers: DataFrame, datasets: Sequence[Dataset] = DATASETS) -
         for name in dataset.numeric_columns
     ]
     files = offers.withColumn("fetched", F.col("error").isNull()).select(*_ARCHIVE, "source", "error")
-    return scan_records(files, check_first=False).withColumns(
+    return scan_records(files, check_first=False, whole_in_tasks=whole_in_tasks).withColumns(
         {
             "is_record": F.col("fields").isNotNull(),
             "is_short": F.col("fields").isNotNull() & (F.size("fields") < width),

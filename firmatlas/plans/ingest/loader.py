@@ -18,14 +18,14 @@ from operator import or_
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import DATASETS, Dataset
 from firmatlas.functions.parsing import cast_to_schema, positional_columns
 from firmatlas.operators.joins import stack
 from firmatlas.plans.ingest.inspection import inspect_records
-from firmatlas.session import concurrently
+from firmatlas.session import concurrently, parallelism
 from firmatlas.sources import folders, transfers
 from firmatlas.sources.commits import Partition, Stage, read_published, staging
 from firmatlas.sources.load_log import LoadLog, not_yet_loaded
@@ -44,6 +44,8 @@ _OUTCOMES = pa.schema(
         "error": pa.string(),
     }
 )
+# An archive up to this size is parsed in about a second, which no shuffle would shorten.
+_SMALL_ARCHIVE_BYTES = 2 << 20
 # The flags of ``inspect_records`` that reject an archive, with the error of each.
 _FAULTS = {"has_surplus": "a record has surplus fields", "has_bad_amount": "a record has a bad amount"}
 
@@ -56,6 +58,7 @@ class _Load:
     year: int
     month: int
     archive_name: str
+    size_bytes: int | None
     row_count: int = 0
     seconds: float = 0.0
     error: str | None = None
@@ -94,13 +97,32 @@ def _by_layout(datasets: Iterable[Dataset]) -> list[list[Dataset]]:
     return list(groups.values())
 
 
+def _sizes(offers: DataFrame) -> Column:
+    """Each archive's compressed size, or null if only opening it would tell."""
+    if "size_bytes" in offers.columns:
+        return F.coalesce("size_bytes", F.lit(0))
+    return F.coalesce(F.octet_length("source"), F.lit(0)) if dict(offers.dtypes)["source"] == "binary" else F.lit(None)
+
+
+def _inspected(offers: DataFrame, datasets: Sequence[Dataset], loads: Mapping[int, _Load]) -> DataFrame:
+    """``inspect_records``, with text shuffled only for archives that would hold up the rest if one task had them."""
+    cores = parallelism(offers.sparkSession)
+    limit = max(sum(load.size_bytes or 0 for load in loads.values()) / cores / 4, _SMALL_ARCHIVE_BYTES)
+    large = [key for key, load in loads.items() if load.size_bytes is None or load.size_bytes > limit]
+    if len(large) == len(loads):
+        return inspect_records(offers, datasets)
+    is_large = F.col("archive_id").isin(large)
+    records = inspect_records(offers.where(~is_large), datasets, whole_in_tasks=min(len(loads) - len(large), cores))
+    return records.unionByName(inspect_records(offers.where(is_large), datasets)) if large else records
+
+
 def _stage_rows(offers: DataFrame, datasets: Sequence[Dataset], stage: Stage, loads: Mapping[int, _Load]) -> None:
     """Write the typed rows of the ``loads`` of like ``datasets``, and note on each what the pass found."""
     # Unlike the pattern that tells an archive's dataset, its stem reaches the scan of a table of answers.
     has_stem = reduce(or_, (F.col("archive_name").startswith(dataset.stem) for dataset in datasets))
     offers = offers.where(has_stem & F.col("dataset").isin([dataset.name for dataset in datasets]))
     findings = Observation()
-    records = inspect_records(offers, datasets).observe(
+    records = _inspected(offers, datasets, loads).observe(
         findings,
         F.expr("collect_list(if(is_record, NULL, struct(archive_id, tally, seconds, error))) AS summaries"),
         *(F.collect_set(F.when(F.col(flag), F.col("archive_id"))).alias(flag) for flag in _FAULTS),
@@ -189,7 +211,8 @@ def load_archives(
     """
     spark = offers.sparkSession
     offers = with_dataset(offers, datasets)
-    loads = {key: _Load(*rest) for key, *rest in offers.select("archive_id", "dataset", *ARCHIVE_KEY).collect()}
+    due = offers.select("archive_id", "dataset", *ARCHIVE_KEY, F.lit(None) if land else _sizes(offers))
+    loads = {archive_id: _Load(*rest) for archive_id, *rest in due.collect()}
     if not loads:
         folders.make(spark, warehouse)
         return _as_table(spark, loads)
@@ -199,6 +222,8 @@ def load_archives(
     with folders.scratch_folder(spark, "load") as work, staging(spark, warehouse) as stage:
         if land:
             offers = land_archives(offers, f"{work}/landing", work, opener, retries)
+            for archive_id, size_bytes in offers.select("archive_id", _sizes(offers)).collect():
+                loads[archive_id].size_bytes = size_bytes
         failures = _stage_tables(offers, datasets, stage, loads)
         filled = {load.partition for load in loads.values() if load.has_rows}
         judged = {load.partition for load in loads.values() if load.dataset not in failures}

@@ -73,7 +73,7 @@ class _MonthFolders(DataSourceStreamReader):
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         year, month = divmod(period_of_folder(partition.value), 100)
         for archive in self._archives(partition.value):
-            yield year, month, f"{self.landing}/{partition.value}/{archive.base_name}"
+            yield year, month, f"{self.landing}/{partition.value}/{archive.base_name}", archive.size
 
 
 class _LandedArchives(DataSource):
@@ -82,14 +82,14 @@ class _LandedArchives(DataSource):
         return "landed_archives"
 
     def schema(self) -> str:
-        return "year int, month int, source string"
+        return "year int, month int, source string, size_bytes bigint"
 
     def streamReader(self, schema) -> _MonthFolders:
         return _MonthFolders(self.options)
 
 
 def stream_landed_files(spark: SparkSession, landing: str, revisit: Sequence[int] = ()) -> DataFrame:
-    """``year``, ``month`` and ``source`` of all ZIP files in each ``<landing>/<yyyy>-<MM>/`` that has changed.
+    """``year``, ``month``, ``source`` and ``size_bytes`` of the ZIP files in each changed ``<landing>/<yyyy>-<MM>``.
 
     A file comes again whenever its folder changes, so the consumer must know what it has handled.
     Overwriting a file in place does not change its folder; the periods in ``revisit`` come in any case.

@@ -40,16 +40,18 @@ def schema_after(files: DataFrame, added: str) -> str:
     return ", ".join([*(f"`{name}` {kind}" for name, kind in files.dtypes if name not in ("source", "error")), added])
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deal the files out to all cores, however few splits the table that lists or holds them has."""
-    tasks_wanted = parallelism(files.sparkSession)
+def spread_files(files: DataFrame, tasks_wanted: int | None = None) -> DataFrame:
+    """Deal the files out, by default to all cores, however few splits the table that lists or holds them has."""
+    tasks_wanted = tasks_wanted or parallelism(files.sparkSession)
     if dict(files.dtypes)["source"] == "binary":
         # Dealing rows out in turn would first sort them, bytes and all.
         return files.repartition(tasks_wanted, *(name for name in files.columns if name != "source"))
     return files.repartition(tasks_wanted)
 
 
-def scan_records(files: DataFrame, block_bytes: int = BLOCK_BYTES, check_first: bool = True) -> DataFrame:
+def scan_records(
+    files: DataFrame, block_bytes: int = BLOCK_BYTES, check_first: bool = True, whole_in_tasks: int | None = None
+) -> DataFrame:
     """Expand each row's ``source``, the bytes or the location of a ZIP file, into its records.
 
     Other columns are repeated on every record, beside ``record_number`` and the array
@@ -57,14 +59,17 @@ def scan_records(files: DataFrame, block_bytes: int = BLOCK_BYTES, check_first:
     of records, the ``seconds`` spent and an ``error``: why the archive is unreadable, or the one that came
     in with a null ``source``. An unreadable archive gives no records at all. A caller that
     looks at every archive's errors anyway can turn ``check_first`` off, which saves inflating it twice.
+    One that knows all files to be small can have them read ``whole_in_tasks`` so many, and no text is shuffled.
     """
     if "error" not in files.columns:
         files = files.withColumn("error", F.lit(None).cast("string"))
     carried = [name for name in files.columns if name not in ("source", "error")]
-    cut = partial(tasks.cut_blocks, block_bytes=block_bytes, check_first=check_first)
-    blocks = spread_files(files).mapInArrow(cut, schema_after(files, _BLOCK_COLUMNS))
+    options, schema = {"block_bytes": block_bytes, "check_first": check_first}, schema_after(files, _RECORD_COLUMNS)
+    if whole_in_tasks:
+        return spread_files(files, whole_in_tasks).mapInArrow(partial(tasks.read_archives, **options), schema)
+    blocks = spread_files(files).mapInArrow(partial(tasks.cut_blocks, **options), schema_after(files, _BLOCK_COLUMNS))
     runs = blocks.repartition(parallelism(files.sparkSession), *carried, F.expr(_RUN_OF_BLOCK)).drop("block")
-    return runs.mapInArrow(tasks.parse_blocks, schema_after(files, _RECORD_COLUMNS))
+    return runs.mapInArrow(tasks.parse_blocks, schema)
 
 
 def record_ranges(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:

@@ -1,7 +1,8 @@
 """The download site: where archives lie, whether a month is out, and copying archives from it.
 
 An *offer* is a row with ``archive_id``, ``year``, ``month``, ``archive_name`` and a ``source``:
-the archive's bytes, its URL or its landed location. Without a source, ``error`` says why.
+the archive's bytes, its URL or its landed location. Without a source, ``error`` says why. It may
+also have the file's ``size_bytes``.
 """
 
 from __future__ import annotations
@@ -88,6 +89,7 @@ def _offers(archives: DataFrame, source: Column) -> DataFrame:
         *ARCHIVE_KEY,
         source.alias("source"),
         F.lit(None).cast("string").alias("error"),
+        *{"size_bytes"} & set(archives.columns),
     )
 
 
@@ -133,7 +135,7 @@ def land_archives(
     failures and task retries leave no partial archive. Returns offers for the landed files, with
     ``size_bytes`` and ``sha256``, stored within ``report_in``. One failure affects no other archive.
     """
-    spark = offers.sparkSession
+    spark, offers = offers.sparkSession, offers.drop("size_bytes")
     landing = folders.qualified(spark, landing)
     escapes = F.col("archive_name").rlike(r"(^|[/\\])\.\.[/\\]")
     work = offers.withColumns(

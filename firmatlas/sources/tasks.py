@@ -244,6 +244,11 @@ def parse_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from files.to_batches()
 
 
+def read_archives(batches: Batches, block_bytes: int, check_first: bool = True) -> Iterator[pa.RecordBatch]:
+    """``cut_blocks`` and ``parse_blocks`` within one task."""
+    return parse_blocks(block.drop_columns("block") for block in cut_blocks(batches, block_bytes, check_first))
+
+
 def _lines_starting_in(file: BinaryIO, start: int, stop: int) -> tuple[int, bytes]:
     """The whole lines whose first byte lies from ``start`` up to ``stop``, after the offset of the first."""
     before = min(start, 1)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import random
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -19,6 +21,7 @@ from firmatlas.plans.storage.publication import audit_and_publish_months, public
 from firmatlas.sources import folders
 from firmatlas.sources.commits import finish_commit, staging, unfinished_commit
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
+from firmatlas.sources.load_log import LoadLog
 from firmatlas.sources.registry import Registry
 from tests.building import answers, write_rows, write_tables, zipped
 from tests.comparing import assert_same_rows, data_files
@@ -99,6 +102,17 @@ def test_a_load_writes_each_record_once_and_keeps_nothing_of_an_invalid_archive(
     assert not list((warehouse / "_stages").iterdir())
 
 
+def test_only_a_large_archive_is_spread_over_many_tasks(spark, tmp_path):
+    chance = random.Random(0)
+    large = "".join(f"{key:08d};{chance.randbytes(100).hex()}\n" for key in range(100_000))
+    offered = answers((3, "Empresas0", zipped(large)), (3, "Empresas1", zipped(f"1;{'A' * 200}\n" * 100_000)))
+    source, warehouse = write_tables(tmp_path / "source", source_archives=offered), tmp_path / "warehouse"
+    assert ingest_companies(spark, source, str(warehouse)).count() == 200_000
+    files = Counter(path.parent.name[-1] for path in data_files(warehouse / "empresas"))
+    assert files["0"] > 1 and files["1"] == 1
+    assert {row.row_count for row in LoadLog(spark, str(warehouse)).read().collect()} == {None, 100_000}
+
+
 def test_offers_of_one_name_are_judged_apart(spark, tmp_path):
     texts = ("1;A\n", "2;B\n3;C;;;1d\n", "4;D\n")
     source = write_tables(tmp_path, source_archives=answers(*((3, "Empresas0", zipped(text)) for text in texts)))
