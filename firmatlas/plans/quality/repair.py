@@ -21,15 +21,18 @@ from firmatlas.sources.workspace import Workspace, save, workspace
 CODE_WIDTHS = {"situacao_cadastral": 2, "cnae_fiscal_principal": 7, "cep": 8, "municipio": 4}
 REPAIRED_COLUMNS = (*CODE_WIDTHS, "uf")
 
+_POSTCODE = (*PERIOD_COLUMNS, "cep")
+_PLACE = (*PERIOD_COLUMNS, "municipio")
 _CHANGES = "establishment_repairs"
 _CHANGE_COLUMNS = "cnpj string, column_name string, before string, after string, year int, month int"
 
 
 def padded_code(name: str, width: int) -> Column:
     """A code's digits with its lost zeros put back; null if they are too many, or all zero."""
-    digits = F.regexp_replace(name, "[^0-9]", "")
-    fitting = F.regexp_substr(digits, F.lit(rf"^(?=.{{1,{width}}}\z)0*[1-9].*"))
-    return F.lpad(fitting, width, "0")
+    # Padding with a place to spare shows an overlong code by its first character.
+    spaced = F.lpad(F.regexp_replace(name, "[^0-9]", ""), width + 1, " ")
+    padded = F.replace(F.substring(spaced, 2, width), F.lit(" "), F.lit("0"))
+    return F.when(spaced.startswith(" ") & (padded != "0" * width), padded)
 
 
 def _commonest(rows: DataFrame, group: str, value: str) -> DataFrame:
@@ -39,29 +42,38 @@ def _commonest(rows: DataFrame, group: str, value: str) -> DataFrame:
     return votes.groupBy(*PERIOD_COLUMNS, group).agg(F.min(F.struct("rank", value))[value].alias("commonest"))
 
 
-def repair(establishments: DataFrame, municipalities: DataFrame, work: Workspace) -> DataFrame:
-    """Each typed row repaired, with its ``cnpj`` and the struct ``delivered`` of the values that it came with.
+def _normalised(establishments: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows with tidy codes and state, their ``cnpj``, the values ``delivered``, and if the place is ``known``."""
+    tidy = {"uf": fold("uf"), **{name: padded_code(name, width) for name, width in CODE_WIDTHS.items()}}
+    rows = establishments.withColumns({"cnpj": cnpj(), "delivered": F.struct(*REPAIRED_COLUMNS)})
+    return attach(rows.withColumns(tidy), listed, _PLACE)
+
+
+def _placed(rows: DataFrame, towns: DataFrame) -> DataFrame:
+    """Only the rows that need their postcode's town are joined with it, so the others are never shuffled."""
+    moved = attach(rows.where("known IS NULL"), towns, _POSTCODE)
+    moved = moved.withColumns({"municipio": F.coalesce("commonest", "municipio"), "known": F.isnotnull("commonest")})
+    return stack([rows.where("known"), moved.drop("commonest")])
 
-    The evidence is first reduced to two stored tables: one row for each postcode that lacks a
-    municipality somewhere, and one for each municipality. Only the rows that need a postcode's
-    evidence are joined with it, so the wide rows are otherwise not shuffled.
+
+def repair(establishments: DataFrame, municipalities: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The typed rows repaired, and the same with only month, ``cnpj``, the five values and those ``delivered``.
+
+    The evidence is gathered from a narrow copy and reduced to two stored tables: one row for each
+    postcode that lacks a municipality somewhere, and one for each municipality.
     """
-    rows = establishments.withColumns({"cnpj": cnpj(), "delivered": F.struct(*REPAIRED_COLUMNS)})
-    rows = rows.withColumns({"uf": fold("uf"), **{name: padded_code(name, size) for name, size in CODE_WIDTHS.items()}})
-    by_postcode, by_place = [*PERIOD_COLUMNS, "cep"], [*PERIOD_COLUMNS, "municipio"]
-    known = municipalities.selectExpr(*PERIOD_COLUMNS, "codigo AS municipio", "true AS known").distinct()
-    rows = attach(rows, work.save(known), by_place)
-    placed, unplaced = rows.where("known"), rows.where("known IS NULL")
+    listed = work.save(municipalities.selectExpr(*PERIOD_COLUMNS, "codigo AS municipio", "true AS known").distinct())
+    wide = _normalised(establishments, listed)
+    narrow = work.save(wide.select(*PERIOD_COLUMNS, "cnpj", *REPAIRED_COLUMNS, "delivered", "known"))
+    needed = narrow.where("known IS NULL").select(*_POSTCODE).distinct()
+    towns = work.save(attach(_commonest(narrow.where("known"), "cep", "municipio"), needed, _POSTCODE, "semi"))
+    states = work.save(_commonest(_placed(narrow, towns).where("known"), "municipio", "uf"))
 
-    needed = unplaced.select(*by_postcode).distinct()
-    towns = work.save(attach(_commonest(placed, "cep", "municipio"), needed, by_postcode, "semi"))
-    unplaced = attach(unplaced, towns, by_postcode).withColumns(
-        {"municipio": F.coalesce("commonest", "municipio"), "known": F.col("commonest").isNotNull()}
-    )
-    rows = stack([placed, unplaced.drop("commonest")])
+    def repaired(rows: DataFrame) -> DataFrame:
+        rows = attach(_placed(rows, towns), states, _PLACE)
+        return rows.withColumn("uf", F.coalesce("commonest", "uf")).drop("commonest", "known")
 
-    states = work.save(_commonest(rows.where("known"), "municipio", "uf"))
-    return attach(rows, states, by_place).withColumn("uf", F.coalesce("commonest", "uf")).drop("commonest", "known")
+    return repaired(wide).drop("cnpj", "delivered"), repaired(narrow)
 
 
 def establishment_repairs(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -95,10 +107,10 @@ def repair_establishment_records(
     changes = F.expr(f"filter(array({', '.join(values)}), value -> NOT value.before <=> value.after)")
 
     with workspace(spark, "repair") as work, staging(spark, warehouse) as stage:
-        rows = repair(registry.table(ESTABLISHMENTS), registry.table(MUNICIPALITIES), work)
-        summary = save(rows.select(*PERIOD_COLUMNS, "cnpj", *REPAIRED_COLUMNS, changes.alias("changes")))
+        rows, narrow = repair(registry.table(ESTABLISHMENTS), registry.table(MUNICIPALITIES), work)
+        summary = save(narrow.withColumn("changes", changes).drop("delivered"))
         tables = {
-            ESTABLISHMENTS.name: rows.drop("cnpj", "delivered").sortWithinPartitions(*PERIOD_COLUMNS, "cnpj_basico"),
+            ESTABLISHMENTS.name: rows.sortWithinPartitions(*PERIOD_COLUMNS, "cnpj_basico"),
             _CHANGES: summary.select("cnpj", F.inline("changes"), *PERIOD_COLUMNS),
         }
         concurrently(spark, lambda name: table_writer(tables[name], PERIOD_COLUMNS).save(stage.path(name)), tables)

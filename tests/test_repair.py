@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, data_files, rows_of
 
 def test_a_code_keeps_its_digits_and_regains_its_zeros(spark):
     readings = {"1": "0001", " 12-3\n": "0123", "1234": "1234", "1000": "1000", "٣7": "0007"}
-    readings |= dict.fromkeys(["01234", "0", "0000", "x", None])
+    readings |= dict.fromkeys(["01234", "123456789", "0", "0000", "x", None])
     codes = spark.createDataFrame([(code,) for code in readings], "code string")
     assert dict(rows_of(codes.select("code", padded_code("code", 4)))) == readings
 
