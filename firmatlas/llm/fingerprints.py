@@ -7,6 +7,7 @@ two bits for each of 128 buckets that tell which quartile the bucket's count of
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,22 @@ _REACH = 4
 _TRIPLETS = ((1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4))
 _LENGTH_STEP = 1.2
 _HEADER_DIGITS = 6
+_WINDOW_BYTES = 1 << 18
 
 
 def _bucket_counts(texts: pa.Array) -> np.ndarray:
     """Zero bytes frame each text, so that every one of its bytes counts, however short it is."""
     data, offsets = unpacked(pc.binary_join_element_wise(texts, "\0" * _REACH, ""))
-    data = np.concatenate([np.zeros(_REACH, np.uint32), data])
-    rows = owners_of(np.diff(offsets)) * _BUCKETS
+    data = np.concatenate([np.zeros(_REACH, np.uint8), data])
     factors = (mix(np.arange(1, len(_TRIPLETS) + 1, dtype=np.uint64)) | 1).astype(np.uint32)
     counts = np.zeros(len(texts) * _BUCKETS, np.int64)
-    for factor, (near, far) in zip(factors, _TRIPLETS):
-        triplets = data[_REACH:] | data[_REACH - near : -near] << 8 | data[_REACH - far : -far] << 16
-        counts += np.bincount(rows + (triplets * factor >> 25), minlength=len(counts))
+    # The working arrays are thirty times the size of their bytes, so a long text goes window by window.
+    for start in range(0, offsets[-1], _WINDOW_BYTES):
+        window = data[start : start + _REACH + _WINDOW_BYTES].astype(np.uint32)
+        rows = owners_of(np.diff(offsets.clip(start, start + _WINDOW_BYTES))) * _BUCKETS
+        for factor, (near, far) in zip(factors, _TRIPLETS):
+            triplets = window[_REACH:] | window[_REACH - near : -near] << 8 | window[_REACH - far : -far] << 16
+            counts += np.bincount(rows + (triplets * factor >> 25), minlength=len(counts))
     return counts.reshape(-1, _BUCKETS)
 
 
@@ -90,6 +95,17 @@ def likeness(left: Column, right: Column) -> Column:
     return 1 - difference(left, right) / MAX_DIFFERENCE
 
 
+def compare_texts(rows: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Add the ``fingerprint`` of ``text``, and per ``<other>_text`` an ``<other>_fingerprint`` and ``near_<other>``.
+
+    Every row stands alone, a null text is empty, and columns that have these names already are replaced.
+    """
+    prefixes = ["", *(f"{other}_" for other in others)]
+    rows = rows.withColumns({f"{prefix}fingerprint": fingerprint(F.col(f"{prefix}text")) for prefix in prefixes})
+    own = F.col("fingerprint")
+    return rows.withColumns({f"near_{other}": likeness(own, F.col(f"{other}_fingerprint")) for other in others})
+
+
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``fingerprint`` for every row with an id, without a shuffle.
 

@@ -1,10 +1,15 @@
 from __future__ import annotations
 
+import math
 import random
+import zlib
+from itertools import combinations
 from string import ascii_lowercase
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from firmatlas.llm.arrays import mix
 from firmatlas.llm.fingerprints import MAX_DIFFERENCE, difference, fingerprint, fingerprint_documents, likeness
 from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashing_columns
 
@@ -19,6 +24,25 @@ def plain_difference(left: str, right: str) -> int:
     return min(total, MAX_DIFFERENCE)
 
 
+def plain_digest(text: str | None) -> str:
+    data, counts = (text or "").encode(), [0] * 128
+    framed = bytes(4) + data + bytes(4)
+    for factor, (near, far) in zip(mix(np.arange(1, 7, dtype=np.uint64)).tolist(), combinations(range(1, 5), 2)):
+        for at in range(4, len(framed)):
+            triplet = framed[at] + 256 * framed[at - near] + 65_536 * framed[at - far]
+            counts[triplet * (factor | 1) % 2**32 // 2**25] += 1
+    quartiles = [sorted(counts)[rank] for rank in (31, 63, 95)]
+    ratios = "".join(f"{min(16 * quartile // max(quartiles[2], 1), 15):x}" for quartile in quartiles[:2])
+    codes = int("".join(str(sum(count > quartile for quartile in quartiles)) for count in counts), 4)
+    return f"{zlib.crc32(data) % 256:02x}{int(math.log(len(data) + 1, 1.2)):02x}{ratios}{codes:064x}"
+
+
+def test_digests_match_their_plain_definition(spark):
+    rows = [*odd_rows()[:-1], (1, prose(1, 150_000)), *((n, prose(n, 7 * n)) for n in range(2, 30))]
+    found = fingerprint_documents(documents(spark, rows).coalesce(1)).collect()
+    assert dict(found) == {row[0]: plain_digest(row[1]) for row in rows}
+
+
 def test_the_difference_matches_its_plain_definition(spark):
     chance = random.Random(0)
     digests = ["".join(chance.choices("0123456789abcdef", k=70)) for _ in range(200)]
