@@ -72,7 +72,7 @@ def test_thresholds_are_by_language_and_odd_rows_are_scored(spark):
     found = by_id(score_quality(docs, trusted, max_training_bytes=None))
     assert found[0].threshold < found[1].threshold and found[0].n_tokens == 162
     assert sum(found[n].kept for n in range(400)) >= 396 and not found[500].kept and not found[501].kept
-    assert found[502].kept and found[502].threshold is None and found[-5].lang == ""
+    assert not found[502].kept and found[0].threshold < found[502].threshold and found[-5].lang == ""
     assert not any(found[n].kept for n in (9000, 9001, 9002)) and found[9005][1:] == found[9006][1:]
     thirds = Counter(row.bucket for row in found.values() if row.lang == "fr")
     assert len(thirds) == 3 and max(thirds.values()) - min(thirds.values()) < 8
@@ -85,6 +85,15 @@ def test_without_trusted_text_all_is_kept_and_no_rows_give_none(spark):
 
 
 def test_the_sample_keeps_good_documents_and_drops_most_junk(spark, large):
-    judged = quality_scores(spark, large).where("NOT fitted").join(read(spark, large, "labels"), "doc_id")
+    judged = quality_scores(spark, large).join(read(spark, large, "labels"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.3
+
+
+def test_small_languages_are_filtered_too_and_fitted_documents_are_not_flattered(spark, small):
+    judged = quality_scores(spark, small)
+    assert judged.where("threshold IS NULL").isEmpty()
+    bad = judged.where("lang != 'en'").join(read(spark, small, "labels").where("quality = 0"), "doc_id")
+    assert bad.agg(F.avg(F.col("kept").cast("int"))).first()[0] < 0.5
+    medians = dict(judged.where("lang = 'en' AND kept").groupBy("fitted").agg(F.median("perplexity")).collect())
+    assert 0.67 < medians[True] / medians[False] < 1.5
