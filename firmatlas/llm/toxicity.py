@@ -73,27 +73,26 @@ def _platt_scaling(calibration: DataFrame) -> tuple[float, float]:
     return max(float(scaling[0]), 1e-3), float(scaling[1])
 
 
-def language_thresholds(calibration: DataFrame, min_examples: int = 20) -> DataFrame:
-    """Per ``lang`` the ``threshold`` on ``score`` with the best F1 against ``label``, nearest 0.5 among equals.
+def language_thresholds(calibration: DataFrame, prior: float = 20.0) -> DataFrame:
+    """Per ``lang`` the ``threshold`` on ``score`` that best weighs its F1 against ``label`` with staying near 0.5.
 
-    A language needs ``min_examples`` of each class to get one.
+    F1 counts once for each toxic example, and the squared distance from 0.5 counts ``prior`` times
+    against it. So one rule serves every size: the more evidence a language has, the further it can move.
     """
     steps_up = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
-    bins = calibration.groupBy("lang", steps_up.alias("bin")).agg(
-        F.sum("label").alias("toxic"), F.count("*").alias("rows")
-    )
+    # An empty top bin offers the thresholds above all of a language's scores.
+    top = calibration.selectExpr("lang", f"{_THRESHOLD_STEPS - 1} AS bin", "NULL AS label").distinct()
+    bins = calibration.select("lang", steps_up.alias("bin"), "label").union(top).groupBy("lang", "bin")
+    bins = bins.agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count("label").alias("rows"))
     language, downward = Window.partitionBy("lang"), Window.partitionBy("lang").orderBy(F.desc("bin"))
-    toxic, rows = F.sum("toxic").over(language), F.sum("rows").over(language)
+    toxic = F.sum("toxic").over(language)
+    f1 = 2 * F.sum("toxic").over(downward) / F.greatest(F.sum("rows").over(downward) + toxic, F.lit(1))
     # Every threshold above the next lower bin and up to this one rejects the same rows.
     lowest = F.lead("bin", 1, -1).over(downward) + 1
-    bins = bins.select(
-        "lang",
-        (F.least(F.greatest(F.lit(_THRESHOLD_STEPS // 2), lowest), "bin") / _THRESHOLD_STEPS).alias("threshold"),
-        (2 * F.sum("toxic").over(downward) / (F.sum("rows").over(downward) + toxic)).alias("f1"),
-        (F.least(toxic, rows - toxic) >= min_examples).alias("enough"),
-    )
-    best = F.max(F.struct("f1", -F.abs(F.col("threshold") - 0.5), "threshold"))["threshold"]
-    return bins.where("enough").groupBy("lang").agg(best.alias("threshold"))
+    threshold = F.least(F.greatest(F.lit(_THRESHOLD_STEPS // 2), lowest), "bin") / _THRESHOLD_STEPS
+    merit = toxic * f1 - prior * (threshold - 0.5) ** 2
+    bins = bins.select("lang", F.struct(merit.alias("merit"), threshold.alias("threshold")).alias("choice"))
+    return bins.groupBy("lang").agg(F.max("choice")["threshold"].alias("threshold"))
 
 
 def score_toxicity(
@@ -107,12 +106,13 @@ def score_toxicity(
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). The network is fitted on a seeded sample of
     whole labelled texts within the two bounds, which also bound the memory that fitting takes. All
-    other labelled documents calibrate the score and then the thresholds; a language with too few
-    of them uses 0.5. A score depends on the text alone, and no text is shuffled.
+    other labelled documents calibrate the score and then the thresholds, which start from 0.5.
+    A score depends on the text alone, and no text is shuffled.
 
-    A null text is scored as the empty one, long texts count whole, and a repeated row is scored
-    again. Null labels are ignored, and of conflicting ones toxic wins. Without any label nothing is
-    rejected. Other columns are ignored, and an empty table gives an empty one.
+    A null text is scored as the empty one, and a repeated row is scored again. Long texts count
+    whole, in about thirty times their size of memory. Null labels are ignored, and of conflicting
+    ones toxic wins. Without any label nothing is rejected. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     spark, texts = docs.sparkSession, texts_of(docs, language_of(docs))
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(

@@ -42,6 +42,23 @@ def test_gradients_match_finite_differences():
         assert embeddings[place, 2] == pytest.approx(slope(network.embeddings, (rows[place], 2)), abs=1e-5)
 
 
+def test_logits_match_a_plain_forward_pass():
+    shape = Shape(rows=500)
+    network, texts = TextCnn(shape), ["", "one", "a b a b a b", prose(1, 60)]
+    network.embeddings[1:] = np.random.default_rng(0).normal(0, 0.3, (499, shape.dimensions))
+    network.biases += 0.1
+    for text, logit in zip(texts, network.logits(pa.array(texts))):
+        vectors = np.pad(network.embeddings[shape.features(pa.array([text]))[0]].sum(axis=1), [(3, 2), (0, 0)])
+        expected = 0.0
+        for number, weights in enumerate(network.filters):
+            responses = [(weights * vectors[at : at + 3]).sum() for at in range(len(vectors) - 2)]
+            for rank in range(shape.peaks):
+                peak = max(responses, default=-np.inf)
+                expected += network.output[rank, number] * max(peak + 0.1, 0)
+                responses = [response for response in responses if response < peak - 1e-4]
+        assert logit == pytest.approx(expected, abs=1e-4)
+
+
 def test_wide_filters_learn_word_order():
     texts = [f"{prose(n, 4, 20)} {('blick zorp', 'zorp blick')[n % 2]} {prose(-n, 4, 20)}" for n in range(1, 501)]
     labels, network = np.arange(1, 501) % 2, TextCnn(Shape(rows=1 << 12, least_steps=1500))
@@ -77,8 +94,9 @@ def test_unseen_forms_are_caught_anywhere_and_odd_rows_are_scored(spark):
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     scores = {"low": (0.105, 0.305), "high": (0.805, 0.955), "plain": (0.105, 0.905)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 20 + [("rare", 0.2, 1)]
+    rows += [("small", 0.05, 0), ("small", 0.355, 1)] * 3 + [("clean", 0.7, 0)]
     found = language_thresholds(spark.createDataFrame(rows, "lang string, score double, label int")).collect()
-    assert dict(found) == {"low": 0.3, "high": 0.81, "plain": 0.5}
+    assert dict(found) == {"low": 0.3, "high": 0.81, "plain": 0.5, "small": 0.35, "rare": 0.5, "clean": 0.5}
 
 
 def test_the_sample_respects_both_bounds(spark):
