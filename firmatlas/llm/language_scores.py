@@ -104,7 +104,8 @@ def score_language(
     and takes part in a gradient step. ``score`` is the model's log10 probability of the text, and
     ``base_score`` that of a unigram model with 0.1 added to each count and to that of an unknown
     word. The vocabulary stays in a table; only its ``head_words`` commonest words are broadcast.
-    Weights are averaged over tasks, so ``score`` varies slightly with how the input is split.
+    Weights are averaged over tasks, so ``score`` depends on how the input is split: a task needs a few
+    megabytes of text in each round, and the model learns markedly less from many smaller ones.
 
     A null or wordless text has one token, its end, and long texts count whole. Rows that share an
     id are scored as parts of one document. Without training text no token is known. Other columns

@@ -75,7 +75,9 @@ def _share_out(children: DataFrame, parent: list[str], name: str) -> DataFrame:
     """
     siblings = Window.partitionBy(*parent or [F.lit(0)])
     order = siblings.orderBy(F.col("capacity") / F.col("weight"), name)
-    so_far, from_here = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
+    # Spark sums a frame that runs to the last row anew for every row, so that sum is taken backwards.
+    backwards = siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc(name))
+    so_far, from_here = (window.rowsBetween(Window.unboundedPreceding, 0) for window in (order, backwards))
     unspent = F.col("budget") - F.sum("capacity").over(so_far) + F.col("capacity")
     children = children.withColumn("level", unspent / F.sum("weight").over(from_here))
     children = children.withColumn("share", F.least("capacity", F.max("level").over(siblings) * F.col("weight")))

@@ -71,3 +71,10 @@ def test_repeated_rows_stay_together_and_no_rows_give_none(spark):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError):
         Recipe(weights={("web",): -1})
+
+
+def test_very_many_sibling_sources_share_a_budget_exactly(spark):
+    leaves = spark.range(200_000).selectExpr("'web' AS domain", "'en' AS lang", "string(id) AS source", "id % 100 + 1")
+    quotas = leaf_quotas(leaves.toDF("domain", "lang", "source", "available"), Recipe(tokens=5_000_000))
+    assert "currentrow$(), unboundedfollowing$()" not in plan_of(quotas)
+    assert tuple(quotas.selectExpr("sum(quota)", "bool_and(quota <= available)").first()) == (5_000_000, True)
