@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on
 all that the stage before it kept. All but the last return the columns of ``docs``.
+
+In every stage a long text counts whole, a row without an id goes, and an empty table gives an empty
+one. Other columns pass through the first four unchanged, even those named like an operator's own.
 """
 
 from __future__ import annotations
@@ -34,12 +37,18 @@ def _own_columns(operator, docs: DataFrame, needed: list[str], *arguments) -> Da
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents at or above their language's toxicity threshold go. Null texts are scored as empty ones."""
+    """Documents at or above their language's toxicity threshold go. Null texts are scored as empty ones.
+
+    Equal texts of one language fare alike, and rows that share an id all go if one of them is rejected.
+    """
     return without_documents(docs, score_toxicity(docs, read(spark, sf_dir, "labels")).where("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the rows with the smallest id stay. Wordless texts are in no group."""
+    """Of each group of near copies, the rows with the smallest id stay. Wordless texts are in no group.
+
+    A null text is wordless, and a repeated row stays or goes with all its repeats.
+    """
     return without_documents(docs, near_duplicate_groups(docs).where("NOT kept"))
 
 
