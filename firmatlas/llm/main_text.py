@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from firmatlas.llm.arrays import text_slices
 from firmatlas.llm.markup import HEADINGS, PROSE, Block, Element, read_page
 
-# The tags, and the words in classes, ids and roles, by which pages name what surrounds an article.
+# The tags, and the words in classes, ids and roles, by which pages name an article and what surrounds it.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _COMMENT_NAMES = frozenset("comment commentlist comments disqus replies reply respond responses".split())
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 _HEADER_NAMES = frozenset("banner header masthead".split())
 _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     "ad ads advert advertisement advertising adverts alert breadcrumb breadcrumbs complementary consent "
@@ -40,6 +41,8 @@ LANDMARK_GAIN = 4.0
 BORDER_LOSS = 0.2
 # A path with more than this share of its text in links is a list of links.
 MAX_LINKED = 0.6
+# A box beside or within the body is an advert or a teaser from this share on.
+BOX_LINKED = 0.25
 
 
 @dataclass(slots=True, eq=False)
@@ -72,27 +75,44 @@ class _Path:
         return math.cbrt(self.ratios[0] ** 2 * self.ratios[1]) if self.is_text else 0.0
 
 
+def _sums_below(elements: list[Element], values: Iterable[tuple[int, int]]) -> list[int]:
+    """For each element, the sum of the ``(element, value)`` pairs of itself and all within it."""
+    sums = [0] * len(elements)
+    for number, value in values:
+        sums[number] += value
+    for number in reversed(range(1, len(elements))):
+        sums[elements[number].parent] += sums[number]
+    return sums
+
+
 def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks that the page itself does not mark as something other than its article.
 
-    A form or a name such as ``with-sidebar`` may wrap a whole page, so neither counts on an element
-    that holds the main region, a headline or the first article. Of a header within the content, the headings stay.
+    A form or a name such as ``with-sidebar`` may wrap a whole page. So neither counts on an element that
+    holds the main region or a headline, or most of the text and something named as content. Of a
+    header within the content, the headings stay.
     """
-    first_article = next((element for element in elements if element.tag == "article"), None)
-    wraps = [element.tag in ("main", "h1") or element is first_article for element in elements]
-    for number in reversed(range(len(elements))):
-        wraps[elements[number].parent] |= wraps[number]
+    is_content = [
+        bool({element.tag, *element.names} & _CONTENT_NAMES) and not element.names & _FURNITURE_NAMES
+        for element in elements
+    ]
+    contents = _sums_below(elements, enumerate(is_content))
+    landmarks = _sums_below(elements, enumerate(element.tag in ("main", "h1") for element in elements))
+    lengths = _sums_below(elements, ((block.element, len(block.text)) for block in blocks))
     dropped, in_header, in_content = ([False] * len(elements) for _ in range(3))
     seen_headline = False
     for number, element in enumerate(elements):
         tag, names, parent = element.tag, element.names, element.parent
-        is_header = tag == "header" or tag not in PROSE and bool(names & _HEADER_NAMES)
+        holds_content = (contents[number] or tag == "article") and 2 * lengths[number] > lengths[0]
+        # A thread of comments can look like content in every way, except that it follows the headline.
+        is_thread = names & _COMMENT_NAMES and (seen_headline or not landmarks[number])
+        is_wrapper = (landmarks[number] or holds_content) and not is_thread
         is_named = tag == "form" or bool(names & _FURNITURE_NAMES)
-        is_wrapper = wraps[number] and not (seen_headline and names & _COMMENT_NAMES)
-        in_content[number] = in_content[parent] or bool({tag, *names} & {"article", "entry", "main", "post"})
-        in_header[number] = (in_header[parent] or is_header) and tag not in ("article", "main")
+        is_header = tag == "header" or tag not in PROSE and bool(names & _HEADER_NAMES) and not holds_content
         dropped[number] = dropped[parent] or tag in _FURNITURE_TAGS or is_named and not is_wrapper
-        seen_headline |= tag == "h1" and not in_header[number]
+        in_header[number] = (in_header[parent] or is_header) and tag not in ("article", "main")
+        in_content[number] = in_content[parent] or is_content[number] or tag == "article"
+        seen_headline |= tag == "h1" and (in_content[number] or not in_header[number])
     return [
         block
         for block in blocks
@@ -103,12 +123,7 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
 
 def _aggregate(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path], list[_Path]]:
     """All paths, each after its parent, and the path of every block."""
-    below = [0] * len(elements)
-    for block in blocks:
-        below[block.element] += 1
-    for number in reversed(range(1, len(elements))):
-        below[elements[number].parent] += below[number]
-
+    below = _sums_below(elements, ((block.element, 1) for block in blocks))
     paths, path_of = {}, {}
     for number, element in enumerate(elements):
         if below[number]:
@@ -157,6 +172,18 @@ def _smooth(paths: list[_Path]) -> None:
         path.take(path.parent, 1 if is_text else BORDER_LOSS)
 
 
+def _in_boxes_of_links(paths: list[_Path], body: _Path) -> set[_Path]:
+    """The paths within a container that is rich in links and does not hold the ``body``."""
+    excess = {path: path.length * (1 - BOX_LINKED) - path.unlinked for path in paths} | {body: -math.inf}
+    for path in reversed(paths[1:]):
+        excess[path.parent] += min(excess[path], 0) if path.tag == "h1" else excess[path]
+    boxed = set()
+    for path in paths:
+        if path.parent in boxed or path.tag not in PROSE and excess[path] >= 0:
+            boxed.add(path)
+    return boxed
+
+
 def main_text(html: str | None, threshold: float = 0.5) -> str:
     """The content blocks of one page, a line each."""
     elements, blocks = read_page(html or "")
@@ -170,9 +197,10 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
     bar = threshold * max(path.score for path in paths)
     chosen = {path for path in paths if path.is_text and path.score >= bar}
 
-    # Whatever stands amid the body belongs to it, and so does the headline above it.
+    # Whatever stands amid the body belongs to it, unless it lives on links, and so does the headline above it.
     first, last = owners.index(body), len(owners) - owners[::-1].index(body)
     chosen.update(path for path in owners[first:last] if path.is_text and path.tag in PROSE)
+    chosen -= _in_boxes_of_links(paths, body)
     chosen.update([path for path in owners[:first] if path.tag == "h1"][-1:])
     return "\n".join(block.text for block, path in zip(blocks, owners) if path in chosen)
 

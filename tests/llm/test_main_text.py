@@ -46,7 +46,12 @@ LAYOUTS = {
     "table": "<table><tr><td colspan=2>{notice}<tr><td>{menu}<td>{title}{body}<tr><td>{notice}</table>",
     "all in a form": "<form><div class=a>{menu}</div><div class=b>{title}{body}</div><div>{notice}</div></form>",
     "bare": "<div>{menu}</div>{title}{body}<div>{notice}</div>",
-    "links within": "<article>{title}{body}<div class=z>{menu}</div></article>",
+    "links within": """<article>{title}<div class=y>Cheap made-up pills, <a href=x>buy now</a></div>{body}
+        <div class=z><h3>Read on</h3>{menu}</div></article>""",
+    "misleading wrapper": """<div class="fixed-header sidebar-left"><div class=content><h2>The headline</h2>{body}</div>
+        <div class=sidebar>{notice}</div></div>""",
+    "articles as comments": """<div class=a><h2>The headline</h2>{body}</div>
+        <div class=comments><article><div class=content>{body}{body}</div></article></div>""",
     "nested replies": "<article>{title}{body}<div><article>{notice}</article><article>{notice}</article></div>",
 }
 
