@@ -139,6 +139,8 @@ def _stage_rows(offers: DataFrame, datasets: Sequence[Dataset], stage: Stage, lo
     for archive_id, tally, seconds, error in findings.get["summaries"]:
         load = loads[archive_id]
         load.row_count, load.seconds, load.error = load.row_count + tally, load.seconds + seconds, load.error or error
+    for archive_id in loads.keys() - {summary.archive_id for summary in findings.get["summaries"]}:
+        loads[archive_id].error = "the archive was withdrawn while the load ran"
     for flag, error in _FAULTS.items():
         for archive_id in findings.get[flag]:
             loads[archive_id].error = loads[archive_id].error or error

@@ -14,12 +14,11 @@ from firmatlas.functions.identifiers import fingerprint
 from firmatlas.operators.joins import attach
 from firmatlas.plans.storage.snapshots import is_stored_by_archive
 from firmatlas.session import concurrently
-from firmatlas.sources import folders
-from firmatlas.sources.commits import finish_commit
+from firmatlas.sources.commits import finish_commit, staging
 from firmatlas.sources.load_log import LoadLog, archive_histories
 from firmatlas.sources.registry import Registry, snapshot_filter
 from firmatlas.sources.site import with_dataset
-from firmatlas.sources.tables import MAX_ROWS_PER_FILE, partition_path
+from firmatlas.sources.tables import MAX_ROWS_PER_FILE, partition_path, table_writer
 from firmatlas.sources.workspace import leaves_only_its_result, save
 
 logger = logging.getLogger(__name__)
@@ -40,38 +39,6 @@ def _contents(rows: DataFrame, columns: Sequence[str], *groups: str) -> DataFram
     return rows.groupBy(*groups).agg(F.count("*").alias("rows"), checksum.alias("checksum"))
 
 
-def _switch(spark: SparkSession, copy: str, month: str) -> None:
-    """Put the verified ``copy`` in the place of a month's files. Any step may be cut short and repeated."""
-    if not folders.exists(spark, f"{copy}/_cleared"):
-        # A partitioned write of no rows leaves no data file.
-        spark.range(0).selectExpr("id", "id AS part").write.options(partitionOverwriteMode="static").parquet(
-            month, mode="overwrite", partitionBy="part"
-        )
-        folders.touch(spark, f"{copy}/_cleared")
-    for name in folders.names_in(spark, copy):
-        if not name.startswith(("_", ".")):
-            folders.move(spark, f"{copy}/{name}", f"{month}/{name}")
-    folders.touch(spark, f"{copy}/_done")
-
-
-def _finish_stopped_switches(spark: SparkSession, staging: str, table: str) -> None:
-    for name in folders.names_in(spark, staging):
-        state = set(folders.names_in(spark, f"{staging}/{name}"))
-        if "_verified" in state and "_done" not in state:
-            _switch(spark, f"{staging}/{name}", _month_folder(spark, table, *map(int, name.split("-")[:2])))
-
-
-def _month_folder(spark: SparkSession, table: str, year: int, month: int) -> str:
-    """Where the month lies, however its number is padded."""
-    parent = partition_path(table, {"year": year})
-    spellings = [
-        name for name in folders.names_in(spark, parent) if name.removeprefix("month=").lstrip("0") == str(month)
-    ]
-    if len(spellings) > 1:
-        raise ValueError(f"{parent} holds the month {month} more than once")
-    return f"{parent}/{spellings[0] if spellings else f'month={month}'}"
-
-
 def months_being_loaded(spark: SparkSession, warehouse: str, dataset: Dataset) -> set[tuple[int, int]]:
     """A resumed load replaces an archive's own folder, so such a month has to keep its folders until then."""
     unfinished = archive_histories(LoadLog(spark, warehouse).state()).where("last_event = 'started' AND NOT loaded")
@@ -86,13 +53,12 @@ def compact_table(
 
     A month's rows, from all its archives, are range-partitioned by key into a new copy. The files
     of that copy are compared with the live month by count and checksum, and only then take its
-    place. If a run stops during that switch, run it again before anything else writes the table:
-    it first finishes the switch. A row's old place breaks ties, so a very large company, even one
-    of identical rows, spreads over neighbouring files instead of filling one task.
+    place, by one commit: readers see the old files or the new, also if the run stops. A row's old
+    place breaks ties, so a very large company, even one of identical rows, spreads over
+    neighbouring files instead of filling one task.
     """
     dataset = dataset_named(name)
-    table, staging = Registry(spark, warehouse).table_path(dataset), f"{warehouse}/_compacting/{dataset.name}"
-    _finish_stopped_switches(spark, staging, table)
+    table = Registry(spark, warehouse).table_path(dataset)
     finish_commit(spark, warehouse)
     by_archive = is_stored_by_archive(spark, table)
     busy = months_being_loaded(spark, warehouse, dataset) if by_archive else set()
@@ -103,27 +69,22 @@ def compact_table(
     before = save(files.agg(*sums, F.count("*").alias("files_before")))
 
     def compact(month: Row) -> None:
-        if (month.year, month.month) in busy:
-            logger.warning(
-                "%s has an unfinished load in %d-%02d, which is left as it is", name, month.year, month.month
-            )
-            return
-        target = _month_folder(spark, table, month.year, month.month)
-        copy = folders.new_folder(spark, f"{month.year}-{month.month}", staging)
+        copy = partition_path(stage.path(name), {"year": month.year, "month": month.month})
         data = f"{copy}/{COMPACTED}" if by_archive else copy
         count = min(math.ceil(month.rows / rows_per_file), month.files_before)
         rows = live.where(snapshot_filter(month.year, month.month)).withColumn("tie", F.xxhash64("file", "position"))
         ranges = rows.select(*dataset.columns, "tie").repartitionByRange(count, dataset.key, "tie").drop("tie")
-        ranges.sortWithinPartitions(dataset.key).write.option("maxRecordsPerFile", 0).parquet(
-            data, compression="snappy"
-        )
+        table_writer(ranges.sortWithinPartitions(dataset.key), max_rows_per_file=0).save(data)
         written = spark.read.schema(ranges.schema).parquet(data)
         if tuple(_contents(written, dataset.columns).first()) != (month.rows, month.checksum):
             raise RuntimeError(f"compacting {table} would change {month.year}-{month.month}; it is left as it was")
-        folders.touch(spark, f"{copy}/_verified")
-        _switch(spark, copy, target)
 
-    concurrently(spark, compact, before.collect())
+    if busy:
+        logger.warning("%s has unfinished loads in the months %s, which are left as they are", name, sorted(busy))
+    months = [month for month in before.collect() if (month.year, month.month) not in busy]
+    with staging(spark, warehouse) as stage:
+        concurrently(spark, compact, months)
+        stage.commit_months([name], [100 * month.year + month.month for month in months])
 
     key = F.col(dataset.key)
     after = _with_places(spark, table, dataset.typed_schema).groupBy(*PERIOD_COLUMNS).agg(

@@ -114,14 +114,16 @@ class _Rewrite:
 
 
 def _stranded_copies(spark: SparkSession, warehouse: str) -> list[str]:
-    """The folders in which stopped loads or compactions have left partner rows."""
+    """The folders in which other stopped jobs have left partner rows."""
 
     def holds_partners(place: str) -> bool:
         files = (f"{place}/{file}" for file in folders.files_below(spark, f"{warehouse}/{place}"))
         return any(f"{PARTNERS.name}/" in file and file.endswith(".parquet") for file in files)
 
     stages = (f"{STAGES}/{name}" for name in folders.names_in(spark, f"{warehouse}/{STAGES}"))
-    return [f"{warehouse}/{place}" for place in (*stages, f"_compacting/{PARTNERS.name}") if holds_partners(place)]
+    hidden = (f"{PARTNERS.name}/{name}" for name in folders.names_in(spark, f"{warehouse}/{PARTNERS.name}", "[._]*"))
+    places = (place for place in (*stages, *hidden) if folders.is_folder(spark, f"{warehouse}/{place}"))
+    return [f"{warehouse}/{place}" for place in places if holds_partners(place)]
 
 
 def erase_persons(listed: DataFrame, warehouse: str) -> DataFrame:

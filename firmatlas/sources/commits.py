@@ -117,6 +117,10 @@ class Stage:
             staged = self.periods(table)
             for period in periods:
                 (filled if period in staged else emptied).append((table, *divmod(period, 100)))
+            # Another loader may have padded a month's number, and that folder has to give way too.
+            live = month_folders(self.spark, f"{self.warehouse}/{table}")
+            spellings = ((period // 100, path.rpartition("=")[2]) for period, path in live if period in periods)
+            emptied += [(table, year, month) for year, month in spellings if month != str(int(month))]
         self.commit(PERIOD_COLUMNS, filled, emptied)
 
     def commit(self, levels: Sequence[str], filled: Iterable[Partition], emptied: Iterable[Partition] = ()) -> None:

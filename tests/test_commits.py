@@ -5,8 +5,6 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,35 +16,13 @@ from firmatlas.catalog import ACTIVITIES, COMPANIES, COUNTRIES, DATASETS, PARTNE
 from firmatlas.plans.ingest.datasets import ingest_companies, ingest_datasets
 from firmatlas.plans.lookup.requests import establishment_lookup
 from firmatlas.plans.storage.publication import audit_and_publish_months, publication_log
-from firmatlas.sources import folders
 from firmatlas.sources.commits import finish_commit, staging, unfinished_commit
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.load_log import LoadLog
 from firmatlas.sources.registry import Registry
 from tests.building import answers, write_rows, write_tables, zipped
 from tests.comparing import assert_same_rows, data_files
-
-
-@contextmanager
-def stopping(monkeypatch, at_move: int = 0, containing: str = "") -> Iterator[None]:
-    """Let so many renames to paths ``containing`` some text through, and fail all later ones."""
-    count, move, move_all = itertools.count(), folders.move, folders.move_all
-
-    def counted(spark, path: str, target: str) -> None:
-        if containing in target and next(count) >= at_move:
-            raise InterruptedError
-        move(spark, path, target)
-
-    def one_by_one(spark, names, folder: str, target: str, prefix: str = "") -> None:
-        for name in names:
-            if containing in f"{target}/{name}" and next(count) >= at_move:
-                raise InterruptedError
-            move_all(spark, [name], folder, target, prefix)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(folders, "move", counted)
-        patch.setattr(folders, "move_all", one_by_one)
-        yield
+from tests.stopping import stopping
 
 
 def put_codes(root: Path, months: dict[tuple[str, int], str]) -> None:

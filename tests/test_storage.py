@@ -29,6 +29,7 @@ from firmatlas.sources.tables import write_partitions
 from firmatlas.streaming.ingest import warehouse_status
 from tests.building import answers, write_rows, write_tables, zipped
 from tests.comparing import assert_same_rows, query, rows_of
+from tests.stopping import stopping
 
 
 def files_in(folder: Path) -> dict[Path, int]:
@@ -102,6 +103,14 @@ def test_compaction_keeps_the_rows_in_files_of_separate_key_ranges(spark, scatte
         assert month[2:7] == (len(in_file_order), in_file_order.count(""), len(set(present)), present[0], present[-1])
 
 
+def test_compaction_replaces_a_padded_month_folder(spark, scattered):
+    year = Path(scattered.root, "estabelecimentos", "year=2024")
+    (year / "month=2").rename(year / "month=02")
+    before = rows_of(scattered.table(ESTABLISHMENTS))
+    compact_table(spark, scattered.root)
+    assert_same_rows(scattered.table(ESTABLISHMENTS), before)
+
+
 def test_compaction_that_would_lose_a_row_changes_nothing(spark, scattered, monkeypatch):
     files = files_in(Path(scattered.root) / "estabelecimentos")
     monkeypatch.setattr(
@@ -112,23 +121,16 @@ def test_compaction_that_would_lose_a_row_changes_nothing(spark, scattered, monk
     assert files_in(Path(scattered.root) / "estabelecimentos") == files
 
 
-@pytest.mark.parametrize("stop_at", ["_cleared", "_done", "move"])
+@pytest.mark.parametrize("stop_at", range(4))
 def test_shards_are_compacted_together_even_after_a_stop(spark, tmp_path, monkeypatch, stop_at):
     shards = [(3, f"Socios{n}", zipped("".join(f"{key:04d};2\n" for key in range(n, 240, 8)))) for n in range(8)]
     warehouse = str(tmp_path / "warehouse")
     before = rows_of(
         ingest_partners(spark, write_tables(tmp_path / "source", source_archives=answers(*shards)), warehouse)
     )
-    touch = folders.touch
-
-    def stop(_, path: str, *target: str) -> None:
-        if target or path.endswith(stop_at):
-            raise InterruptedError
-        touch(spark, path)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(folders, "move" if stop_at == "move" else "touch", stop)
+    with stopping(monkeypatch, stop_at):
         compact_table(spark, warehouse, PARTNERS.name, rows_per_file=100)
+    assert_same_rows(Registry(spark, warehouse).table(PARTNERS), before)
     assert compact_table(spark, warehouse, PARTNERS.name, rows_per_file=100).first().files_after == 3
     assert_same_rows(Registry(spark, warehouse).table(PARTNERS), before)
     files = sorted(pq.ParquetFile(path).read()[0].to_pylist() for path in Path(warehouse, "socios").rglob("*.parquet"))
