@@ -10,7 +10,7 @@ from firmatlas.functions.identifiers import cnpj
 from firmatlas.functions.periods import checked_month
 from firmatlas.functions.text import fold
 from firmatlas.operators.joins import attach, stack
-from firmatlas.session import concurrently
+from firmatlas.plans.storage.snapshots import stage_months
 from firmatlas.sources import folders
 from firmatlas.sources.commits import read_published, staging
 from firmatlas.sources.registry import Registry
@@ -109,10 +109,8 @@ def repair_establishment_records(
     with workspace(spark, "repair") as work, staging(spark, warehouse) as stage:
         rows, narrow = repair(registry.table(ESTABLISHMENTS), registry.table(MUNICIPALITIES), work)
         summary = save(narrow.withColumn("changes", changes).drop("delivered"))
-        tables = {
-            ESTABLISHMENTS.name: rows.sortWithinPartitions(*PERIOD_COLUMNS, "cnpj_basico"),
-            _CHANGES: summary.select("cnpj", F.inline("changes"), *PERIOD_COLUMNS),
-        }
-        concurrently(spark, lambda name: table_writer(tables[name], PERIOD_COLUMNS).save(stage.path(name)), tables)
-        stage.commit_months(tables, stage.periods(ESTABLISHMENTS.name))
+        stage_months(stage, ESTABLISHMENTS, rows, "repaired")
+        changed = summary.select("cnpj", F.inline("changes"), *PERIOD_COLUMNS)
+        table_writer(changed, PERIOD_COLUMNS).save(stage.path(_CHANGES))
+        stage.commit_months([ESTABLISHMENTS.name, _CHANGES], stage.periods(ESTABLISHMENTS.name))
     return summary.withColumn("repaired", F.col("changes.column_name")).drop("changes")

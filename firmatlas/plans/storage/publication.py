@@ -12,12 +12,12 @@ from firmatlas.catalog import DATASETS, PERIOD_COLUMNS, Dataset
 from firmatlas.functions.periods import checked_month, period_of
 from firmatlas.operators.joins import attach, stack
 from firmatlas.plans.lookup.stored_sql import STATEMENTS, run_script
-from firmatlas.plans.storage.snapshots import is_stored_by_archive
+from firmatlas.plans.storage.snapshots import stage_months
 from firmatlas.session import concurrently
 from firmatlas.sources import folders
 from firmatlas.sources.commits import Stage, staging
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.tables import read_table, stamp_period, table_writer
+from firmatlas.sources.tables import read_table, stamp_period
 
 _OUTCOMES = "year int, month int, script string, audited_at timestamp, published boolean, error string"
 _REPORT = "year int, month int, dataset string, failed_check string, staged_rows bigint"
@@ -37,15 +37,7 @@ def _row_counts(registry: Registry, name: str) -> DataFrame:
 
 
 def _stage_tables(delivered: Registry, stage: Stage) -> Registry:
-    """Write the typed rows in the layout that each table of the warehouse has."""
-
-    def write(dataset: Dataset) -> None:
-        rows, levels = delivered.table(dataset), [*PERIOD_COLUMNS]
-        if is_stored_by_archive(stage.spark, f"{stage.warehouse}/{dataset.name}"):
-            rows, levels = rows.withColumn("archive_name", F.lit("audited")), [*levels, "archive_name"]
-        table_writer(rows.sortWithinPartitions(*levels, dataset.key), levels).save(stage.path(dataset.name))
-
-    concurrently(stage.spark, write, DATASETS)
+    concurrently(stage.spark, lambda one: stage_months(stage, one, delivered.table(one), "audited"), DATASETS)
     return Registry(stage.spark, stage.root)
 
 

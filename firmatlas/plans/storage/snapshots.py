@@ -13,9 +13,9 @@ from firmatlas.functions.parsing import cast_to_schema, unreadable_sql
 from firmatlas.functions.periods import checked_month, period
 from firmatlas.operators.joins import stack
 from firmatlas.sources import folders
-from firmatlas.sources.commits import finish_commit
+from firmatlas.sources.commits import Stage, finish_commit
 from firmatlas.sources.registry import Registry, snapshots
-from firmatlas.sources.tables import partition_path, publish, write_month, write_partitions
+from firmatlas.sources.tables import partition_path, publish, table_writer, write_month, write_partitions
 from firmatlas.sources.workspace import workspace
 
 logger = logging.getLogger(__name__)
@@ -87,6 +87,14 @@ def is_stored_by_archive(spark: SparkSession, table: str) -> bool:
     return True
 
 
+def stage_months(stage: Stage, dataset: Dataset, rows: DataFrame, origin: str) -> None:
+    """Stage typed rows in their table's layout. If it has a folder per archive, ``origin`` names the only one."""
+    levels = [*PERIOD_COLUMNS]
+    if is_stored_by_archive(stage.spark, f"{stage.warehouse}/{dataset.name}"):
+        rows, levels = rows.withColumn("archive_name", F.lit(origin)), [*levels, "archive_name"]
+    table_writer(rows.sortWithinPartitions(*levels, dataset.key), levels).save(stage.path(dataset.name))
+
+
 def replace_month(
     delivery: DataFrame, dataset: Dataset, warehouse: str, year: int | str, month: int | str
 ) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from firmatlas.plans.ingest.datasets import ingest_establishments
 from firmatlas.plans.lookup.requests import establishment_lookup
 from firmatlas.plans.quality.repair import establishment_repairs, padded_code, repair_establishment_records
-from tests.building import write_tables
+from tests.building import answers, write_tables, zipped
 from tests.comparing import assert_same_rows, data_files, rows_of
 
 
@@ -50,3 +51,13 @@ def test_places_follow_the_most_establishments_of_their_own_month(spark, tmp_pat
     assert data_files(tmp_path / "source") == delivered
     with pytest.raises(ValueError, match="another warehouse"):
         repair_establishment_records(spark, warehouse, warehouse=warehouse)
+
+
+def test_a_repaired_month_can_join_a_table_that_the_loader_made(spark, tmp_path):
+    offered = answers((3, "Estabelecimentos0", zipped("loaded\n")))
+    source = write_tables(tmp_path / "source", estabelecimentos=[{"cep": "1"}], source_archives=offered)
+    warehouse = str(tmp_path / "warehouse")
+    ingest_establishments(spark, source, warehouse)
+    repair_establishment_records(spark, source, warehouse=warehouse)
+    table = ingest_establishments(spark, source, warehouse)
+    assert_same_rows(table.select("month", "cnpj_basico", "cep"), [(1, None, "00000001"), (3, "loaded", None)])
