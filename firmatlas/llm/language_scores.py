@@ -15,64 +15,96 @@ from pyspark.sql import functions as F
 from firmatlas.llm.arrays import column, offsets_of, owners_of, packed, text_slices, unpacked
 from firmatlas.llm.corpus import shared, steps, texts_of
 from firmatlas.llm.lookup import answered, commonest, requests
-from firmatlas.llm.maxent import SMOOTHING, Layout, MaxEnt
-from firmatlas.sources.workspace import save
+from firmatlas.llm.maxent import SMOOTHING, Descent, Layout, MaxEnt, hashed_tokens, leaves_of
+from firmatlas.sources.workspace import Workspace, new_table_path, save
 
-_WEIGHT_SHARDS = 64
+_GRADIENT_SHARDS = 64
+# A task sends one gradient of fixed size, so it should first read far more text than that.
+_TOKENS_PER_TASK = 1 << 24
 _TOTALS = "n_tokens long, n_known long, log_counts double, log_leaves double"
 
 
-def _token_counts(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 4 << 20):
-        keys, leaves, _ = layout.tokens(batch["text"])
+        keys, spellings, _ = hashed_tokens(batch["text"])
         encoded = pa.array(keys.view(np.int64)).dictionary_encode()
-        codes, leaf = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int32)
-        leaf[codes] = leaves
-        yield pa.record_batch({"key": encoded.dictionary, "leaf": leaf, "count": np.bincount(codes)})
+        codes, spelling = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        spelling[codes] = spellings
+        yield pa.record_batch({"key": encoded.dictionary, "spelling": spelling, "count": np.bincount(codes)})
 
 
-def _local_changes(
-    batches: Iterable[pa.RecordBatch], model: Broadcast, start: Broadcast, rate: float
+def _leaf_counts(batches: Iterable[pa.RecordBatch], leaf_starts: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        leaves = leaves_of(column(batch, "spelling"), leaf_starts.value)
+        yield pa.record_batch({"leaf": leaves, "count": batch["count"]})
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """The ``key``, ``spelling`` and ``count`` of every token in the column ``text``."""
+    counts = texts.select("text").mapInArrow(_token_counts, "key long, spelling long, count long")
+    return counts.groupBy("key").agg(F.min("spelling").alias("spelling"), F.sum("count").alias("count"))
+
+
+def build_model(vocabulary: DataFrame, layout: Layout, head_words: int) -> MaxEnt:
+    """A leaf for each of the ``head_words`` commonest words, weighed by all the words that fall into it."""
+    common = commonest(vocabulary, head_words)
+    # The end of a text is spelled 0, and shares its leaf with no word.
+    leaf_starts = np.union1d(column(common, "spelling"), [0, 1])
+    with shared(vocabulary.sparkSession, leaf_starts) as starts:
+        words = vocabulary.select("spelling", "count")
+        words = words.mapInArrow(partial(_leaf_counts, leaf_starts=starts), "leaf long, count long")
+        leaves = words.groupBy("leaf").agg((F.sum("count") + SMOOTHING * F.count("*")).alias("mass")).toArrow()
+    masses = SMOOTHING + np.bincount(column(leaves, "leaf"), column(leaves, "mass"), len(leaf_starts))
+    return MaxEnt(layout, common, leaf_starts, masses)
+
+
+def _task_gradient(
+    batches: Iterable[pa.RecordBatch], model: Broadcast, weights: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Descend on one task's texts, and give the ``change`` of each shard of the weights."""
-    weights, squares, tokens = start.value.copy(), np.zeros_like(start.value), 0
+    """The gradient of one task's texts, cut into shards of ``sums``."""
+    sums = None
     for batch in text_slices(batches):
-        events = model.value.events(batch["text"])
-        model.value.descend(weights, squares, events, rate)
-        tokens += len(events.keys)
-    if tokens:
-        change = (weights - start.value).astype(np.float16).ravel()
-        shards = packed(change, offsets_of([len(part) for part in np.array_split(change, _WEIGHT_SHARDS)]))
-        yield pa.record_batch(
-            {"shard": np.arange(len(shards)), "tokens": np.full(len(shards), tokens), "change": shards}
-        )
-
-
-def _mean_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean over tasks, weighted by their tokens. It is summed as it streams in, however many they are."""
-    sums, tokens = {}, {}
+        sums = np.zeros(model.value.layout.gradient_shape) if sums is None else sums
+        model.value.add_gradient(weights.value, model.value.events(batch["text"]), sums)
+    if sums is not None:
+        sums = sums.astype(np.float32).ravel()
+        shards = packed(sums, offsets_of([len(part) for part in np.array_split(sums, _GRADIENT_SHARDS)]))
+        yield pa.record_batch({"shard": np.arange(len(shards)), "sums": shards})
+
+
+def _summed_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's sum over tasks. It is taken as they stream in, however many they are."""
+    totals = {}
     for batch in batches:
-        changes, offsets = unpacked(batch["change"], np.float16)
-        for shard, count, change in zip(
-            column(batch, "shard"), column(batch, "tokens"), np.split(changes, offsets[1:-1])
-        ):
-            sums[shard], tokens[shard] = sums.get(shard, 0) + count * change.astype(float), tokens.get(shard, 0) + count
-    for shard, total in sums.items():
-        yield pa.record_batch({"shard": [shard], "change": [(total / tokens[shard]).astype(np.float32).tobytes()]})
-
-
-def _train(texts: DataFrame, model: Broadcast, layout: Layout, rounds: int, rate: float) -> np.ndarray:
-    """Iterative parameter mixing (McDonald et al., 2010), in which every text takes part in one round."""
-    weights = np.zeros(layout.weights_shape, np.float32)
-    for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text")
-        with shared(texts.sparkSession, weights) as start:
-            descend = partial(_local_changes, model=model, start=start, rate=rate / math.sqrt(number + 1))
-            changes = share.mapInArrow(descend, "shard long, tokens long, change binary").repartition("shard")
-            mean = changes.mapInArrow(_mean_changes, "shard long, change binary").toArrow().sort_by("shard")
-        if mean.num_rows:
-            weights = weights + unpacked(mean["change"], np.float32)[0].reshape(weights.shape)
-    return weights
+        values, offsets = unpacked(batch["sums"], np.float32)
+        for shard, sums in zip(column(batch, "shard"), np.split(values, offsets[1:-1])):
+            totals[shard] = totals.get(shard, 0) + sums.astype(float)
+    for shard, total in totals.items():
+        yield pa.record_batch({"shard": [shard], "sums": [total.astype(np.float32).tobytes()]})
+
+
+def train_weights(
+    texts: DataFrame, tokens: int, model: Broadcast, descent: Descent, batches: int, work: Workspace
+) -> np.ndarray:
+    """One pass of synchronous gradient descent over ``texts``, which hold about ``tokens`` tokens.
+
+    A hash of its id puts each text into one of the ``batches``. All tasks work on a batch with the
+    same weights, their gradients are summed, and the weights move once. The texts are stored by
+    batch first, without a shuffle, so that each step reads only its own.
+    """
+    spark, path = texts.sparkSession, new_table_path(texts.sparkSession, work.folder)
+    dealt = texts.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch"))
+    dealt.write.partitionBy("batch").parquet(path)
+    dealt = spark.read.schema(dealt.schema).parquet(path)
+    tasks = max(tokens // (batches * _TOKENS_PER_TASK), spark.sparkContext.defaultParallelism)
+    for number in range(batches):
+        batch = dealt.where(F.col("batch") == number).select("text").coalesce(tasks)
+        with shared(spark, descent.weights) as weights:
+            shards = batch.mapInArrow(partial(_task_gradient, model=model, weights=weights), "shard long, sums binary")
+            summed = shards.repartition("shard").mapInArrow(_summed_shards, shards.schema).toArrow().sort_by("shard")
+        if summed.num_rows:
+            descent.step(unpacked(summed["sums"], np.float32)[0])
+    return descent.weights
 
 
 def _ask(batches: Iterable[pa.RecordBatch], model: Broadcast, weights: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -94,50 +126,48 @@ def score_language(
     docs: DataFrame,
     training: DataFrame,
     layout: Layout = Layout(),
-    rounds: int = 3,
-    rate: float = 0.1,
+    batches: int = 12,
+    rate: float = 1.2,
     head_words: int = 1 << 19,
 ) -> DataFrame:
     """Per document ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Tokens are the words, with A-Z lower-cased, and one end. Every token of ``training`` is counted
-    and takes part in a gradient step. ``score`` is the model's log10 probability of the text, and
-    ``base_score`` that of a unigram model with 0.1 added to each count and to that of an unknown
-    word. The vocabulary stays in a table; only its ``head_words`` commonest words are broadcast.
-    Weights are averaged over tasks, so ``score`` depends on how the input is split: a task needs a few
-    megabytes of text in each round, and the model learns markedly less from many smaller ones.
+    and takes part in one of ``batches`` gradient steps. ``score`` is the model's log10 probability of
+    the text, and ``base_score`` that of a unigram model with 0.1 added to each count and to that of an
+    unknown word. The vocabulary stays in a table. Its ``head_words`` commonest words are broadcast and
+    are outcomes of their own; a rarer one shares the outcome of its neighbour in spelling, by count.
+    How the input is split or ordered changes ``score`` by rounding only.
 
     A null or wordless text has one token, its end, and long texts count whole. Rows that share an
     id are scored as parts of one document. Without training text no token is known. Other columns
     are ignored, and an empty table gives an empty one.
     """
+    if batches < 1:
+        raise ValueError("training needs at least one batch")
     spark, training = docs.sparkSession, texts_of(training)
     with steps(spark, "language-scores") as work:
-        counts = training.select("text").mapInArrow(
-            partial(_token_counts, layout=layout), "key long, leaf int, count long"
-        )
-        vocabulary = work.save(counts.groupBy("key").agg(F.min("leaf").alias("leaf"), F.sum("count").alias("count")))
-        tokens, types = np.zeros((2, layout.leaves), np.int64)
-        for leaf, leaf_tokens, leaf_types in vocabulary.groupBy("leaf").agg(F.sum("count"), F.count("*")).collect():
-            tokens[leaf], types[leaf] = leaf_tokens, leaf_types
-        common = commonest(vocabulary, head_words)
-        model = MaxEnt(layout, *(column(common, name) for name in ("key", "count", "leaf")), tokens + SMOOTHING * types)
-
-        with shared(spark, model) as fixed, shared(spark, _train(training, fixed, layout, rounds, rate)) as weights:
-            ask = partial(_ask, model=fixed, weights=weights)
-            asked = texts_of(docs).mapInArrow(ask, f"doc_id long, key long, wanted boolean, {_TOTALS}")
-            found = vocabulary.select(
-                "key", F.lit(1).alias("n_known"), F.log1p(F.col("count") / SMOOTHING).alias("log_counts")
-            )
-            log_counts = F.col("log_counts") + F.col("n_tokens") * math.log(SMOOTHING)
-            log_total = math.log(tokens.sum() + SMOOTHING * (types.sum() + 1))
-            return save(
-                answered(asked, found).select(
-                    "doc_id",
-                    "n_tokens",
-                    "n_known",
-                    F.lit(int(tokens.sum())).cast("long").alias("train_tokens"),
-                    ((log_counts - F.col("n_tokens") * log_total) / math.log(10)).alias("base_score"),
-                    ((log_counts + F.col("log_leaves")) / math.log(10)).alias("score"),
+        vocabulary = work.save(count_words(training))
+        tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        with shared(spark, build_model(vocabulary, layout, head_words)) as model:
+            trained = train_weights(training, tokens, model, Descent(layout, rate), batches, work)
+            with shared(spark, trained) as weights:
+                ask = partial(_ask, model=model, weights=weights)
+                asked = texts_of(docs).mapInArrow(ask, f"doc_id long, key long, wanted boolean, {_TOTALS}")
+                found = vocabulary.select(
+                    "key", F.lit(1).alias("n_known"), F.log1p(F.col("count") / SMOOTHING).alias("log_counts")
                 )
-            )
+                return save(_scores(answered(asked, found), tokens, types))
+
+
+def _scores(totals: DataFrame, tokens: int, types: int) -> DataFrame:
+    log_counts = F.col("log_counts") + F.col("n_tokens") * math.log(SMOOTHING)
+    log_total = math.log(tokens + SMOOTHING * (types + 1))
+    return totals.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        ((log_counts - F.col("n_tokens") * log_total) / math.log(10)).alias("base_score"),
+        ((log_counts + F.col("log_leaves")) / math.log(10)).alias("score"),
+    )

@@ -1,138 +1,178 @@
 """A maximum-entropy language model with hashed features and a class-factored softmax, in NumPy.
 
-Every token belongs to a *leaf*: the commonest words have one each, and all others share leaves by
-their first two bytes, which keeps words of one language or script together. The leaves form
-classes, and
+Words are sorted by spelling, which keeps those of one script or stem together, and are the leaves
+of nested classes (Goodman, 2001):
 
-    P(word | history) = P(class | history) * P(leaf | class, history) * P(word | leaf).
+    P(word | history) = P(class | history) * P(subclass | class, history) * ... * P(leaf | last class, history)
 
-The first two factors are softmaxes over sums of hashed n-gram and skip features. The last is the
-word's smoothed share of its leaf's count, with one more word for all unknown ones. The weights
-have a fixed size, while the vocabulary may have any.
+Every factor is a softmax over sums of hashed n-gram and skip features. The model has a bounded
+size while the vocabulary may have any, so a word that is too rare for a leaf of its own joins its
+neighbour in spelling. It takes its smoothed share of that leaf's count, and so does an unknown word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from firmatlas.llm.arrays import GOLDEN, mix, ranges
+from firmatlas.llm.classtree import ClassTree
 from firmatlas.llm.lookup import Head
-from firmatlas.llm.words import Words, framed, with_end
+from firmatlas.llm.words import BEGIN, Words, framed, with_end
 
 SMOOTHING = 0.1
-_BATCH_TOKENS = 1 << 15
-# Adagrad starts as if it had seen this much squared gradient, so that a rare feature moves little.
-_PRIOR_SQUARES = 4.0
+_TOKENS_AT_ONCE = 1 << 14
+# A spelling is a word's first five bytes and then this many bits of its hash, which fills a signed long.
+_HASH_BITS = 23
+_INITIALS_SHIFT = _HASH_BITS + 3 * 8
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The model's size. A template names the places back whose words make up one feature."""
+    """The model's size. A template names the places back whose words make up one feature.
 
-    classes: int = 16
-    own_leaves: int = 96
-    context_words: int = 2048
-    templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    columns_per_template: int = 1 << 14
+    ``initial_templates`` see only the first two bytes of those words, which say something about rare words too.
+    """
 
-    @property
-    def leaves(self) -> int:
-        return self.classes**2
+    branches: int = 4
+    templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
+    initial_templates: tuple[tuple[int, ...], ...] = ((1,), (2,))
+    row_bits: int = 16
+
+    def __post_init__(self) -> None:
+        if self.branches < 2 or not self.templates or not 0 < self.row_bits < 32:
+            raise ValueError("a layout needs two branches or more, a template, and 1 to 31 row bits")
 
     @property
     def weights_shape(self) -> tuple[int, int, int]:
-        """Factor, outcome and hashed feature."""
-        return 2, self.classes, len(self.templates) * self.columns_per_template
+        """Template, hashed pair of feature and class, and branch."""
+        return len(self.templates + self.initial_templates), 1 << self.row_bits, self.branches
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's hash and the shared leaf of its spelling, and the tokens in each text."""
-        words = Words.of(texts, lower=True)
-        spelling = mix(with_end(words.prefixes(2), words) + GOLDEN) >> 32
-        leaves = self.own_leaves + (spelling * np.uint64(self.leaves - self.own_leaves) >> 32).view(np.int64)
-        return with_end(words.hashes(), words), leaves, words.counts + 1
+    @property
+    def gradient_shape(self) -> tuple[int, int, int]:
+        """Template, branch and row: sums are fastest over one branch's rows, as they fit the processor's cache."""
+        templates, rows, branches = self.weights_shape
+        return templates, branches, rows
+
+    def features(self, keys: np.ndarray, spellings: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """By template and token, a 32-bit hash of what the template sees before that token in its text."""
+        reach, found = max(map(max, self.templates + self.initial_templates)), []
+        initials = mix((spellings >> _INITIALS_SHIFT).view(np.uint64))
+        for symbols, templates in (keys, self.templates), (initials, self.initial_templates):
+            symbols, starts = framed(symbols, counts, reach, 0, BEGIN)
+            places = ranges(starts, counts)
+            for template in templates:
+                feature = np.uint64(0)
+                for back in template:
+                    feature = (feature + symbols.take(places - back)) * GOLDEN
+                found.append((feature >> 32).astype(np.uint32))
+        return np.array(found)
+
+    def rows(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Where the weights of ``features`` for the branches of ``classes`` lie."""
+        return ((features + classes.view(np.uint32) * np.uint32(GOLDEN >> 32)) >> 32 - self.row_bits).astype(np.intp)
+
+
+def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's hash and a number that sorts it by its spelling, and the tokens in each text."""
+    words = Words.of(texts, lower=True)
+    keys = words.hashes()
+    spellings = words.prefixes(5).byteswap() >> 1 | keys >> 64 - _HASH_BITS
+    return with_end(keys, words), with_end(spellings.view(np.int64), words, 0), words.counts + 1
+
+
+def leaves_of(spellings: np.ndarray, leaf_starts: np.ndarray) -> np.ndarray:
+    """A leaf holds the spellings from its start up to the next leaf's. The first starts at 0."""
+    return np.searchsorted(leaf_starts, spellings, "right") - 1
 
 
 @dataclass(frozen=True)
 class Events:
-    """Tokens to be predicted: their hashes, ranks in the head (or -1), leaves, and a column per template."""
+    """Tokens to be predicted: their hashes, ranks in the head (or -1), leaves and features, and those in each text."""
 
     keys: np.ndarray
     ranks: np.ndarray
     leaves: np.ndarray
-    columns: np.ndarray
+    features: np.ndarray
     counts: np.ndarray
 
 
 class MaxEnt:
-    """What stays fixed during training: the commonest words, and the mass of each leaf."""
+    """What stays fixed during training: the commonest words, the leaves and their classes."""
 
-    def __init__(self, layout: Layout, keys: np.ndarray, counts: np.ndarray, spelled: np.ndarray, masses: np.ndarray):
-        """The words come commonest first, with their ``spelled`` leaves; ``masses`` sums all words' smoothed counts."""
+    def __init__(self, layout: Layout, common: pa.Table, leaf_starts: np.ndarray, masses: np.ndarray) -> None:
+        """``common`` has ``key``, ``spelling`` and ``count``; ``masses`` sums the smoothed counts of each leaf."""
+        keys, spellings, counts = (common[name].to_numpy() for name in ("key", "spelling", "count"))
         self.layout, self.head, self.counts = layout, Head(keys), np.append(counts, 0)
-        own = self.head.find(keys.view(np.uint64))[: layout.own_leaves]
-        own = own[own >= 0]
-        masses = masses + SMOOTHING - np.bincount(spelled[own], counts[own] + SMOOTHING, layout.leaves)
-        masses[own] = counts[own] + SMOOTHING
-        self.log_masses = np.log(masses)
-        # With all weights at zero, these biases give the smoothed unigram model.
-        by_class = masses.reshape(layout.classes, layout.classes)
-        self.biases = np.log(by_class.sum(axis=0))[:, None].astype(np.float32), np.log(by_class).astype(np.float32)
+        self.leaf_starts = leaf_starts
+        self.head_leaves = leaves_of(np.append(spellings, 0), leaf_starts).astype(np.int32)
+        self.log_masses, self.tree = np.log(masses), ClassTree(masses, layout.branches)
 
     def events(self, texts: pa.Array) -> Events:
-        layout = self.layout
-        keys, spelled, counts = layout.tokens(texts)
+        keys, spellings, counts = hashed_tokens(texts)
         ranks = self.head.find(keys)
-        leaves = np.where((ranks >= 0) & (ranks < layout.own_leaves), ranks, spelled)
-        # As a context, a rare word stands for its leaf; its own features would hardly ever be seen again.
-        symbols = np.where((ranks >= 0) & (ranks < layout.context_words), layout.leaves + ranks, leaves) + 1
-        symbols, starts = framed(symbols.view(np.uint64), counts, max(map(max, layout.templates)), 0)
-        places, columns = ranges(starts, counts), np.empty((len(layout.templates), len(keys)), np.int64)
-        for number, template in enumerate(layout.templates):
-            feature = np.uint64(0)
-            for back in template:
-                feature = (feature + symbols[places - back]) * GOLDEN
-            columns[number] = (feature >> 32) * np.uint64(layout.columns_per_template) >> 32
-        return Events(keys, ranks, leaves, columns, counts)
-
-    def _factors(self, weights: np.ndarray, events: Events, part: slice):
-        """Per factor: the columns that fire, the probability of every outcome, and the true outcomes."""
-        size = self.layout.columns_per_template
-        within, classes = np.divmod(events.leaves[part], self.layout.classes)
-        regions = size * np.arange(len(self.layout.templates))[:, None]
-        # A feature's weights for the leaves lie in another column for each class.
-        fired = events.columns[:, part] + regions, (
-            events.columns[:, part] + classes * (size // 19 | 1)
-        ) % size + regions
-        biases = self.biases[0], self.biases[1].take(classes, axis=1)
-        for table, columns, bias, outcomes in zip(weights, fired, biases, (classes, within)):
-            chances = bias + table.take(columns[0], axis=1)
-            for more in columns[1:]:
-                chances += table.take(more, axis=1)
+        leaves, missed = self.head_leaves.take(ranks), np.flatnonzero(ranks < 0)
+        leaves[missed] = leaves_of(spellings[missed], self.leaf_starts)
+        return Events(keys, ranks, leaves, self.layout.features(keys, spellings, counts), counts)
+
+    def _softmaxes(self, weights: np.ndarray, events: Events) -> Iterator[tuple]:
+        """For the choices of some tokens at a time: their token, rows by template, chances by branch, true branch."""
+        for start in range(0, len(events.leaves), _TOKENS_AT_ONCE):
+            owners, classes, taken = self.tree.choices(events.leaves[start : start + _TOKENS_AT_ONCE])
+            owners += start
+            fired = [self.layout.rows(features.take(owners), classes) for features in events.features]
+            # With all weights at zero, the shares alone give the smoothed unigram model.
+            logits = self.tree.log_shares.take(classes, axis=0)
+            for table, rows in zip(weights, fired):
+                logits += table.take(rows, axis=0)
+            chances = np.ascontiguousarray(logits.T)
             chances -= chances.max(axis=0)
             np.exp(chances, out=chances)
             chances /= chances.sum(axis=0)
-            yield columns, chances, outcomes
+            yield owners, fired, chances, taken
 
     def leaf_log_probabilities(self, weights: np.ndarray, events: Events) -> np.ndarray:
         """The natural logarithm of P(leaf | history) for each token."""
         found = np.zeros(len(events.leaves))
-        for start in range(0, len(found), _BATCH_TOKENS):
-            part = slice(start, start + _BATCH_TOKENS)
-            for _, chances, outcomes in self._factors(weights, events, part):
-                found[part] += np.log(np.maximum(chances[outcomes, np.arange(len(outcomes))], 1e-37))
+        for owners, _, chances, taken in self._softmaxes(weights, events):
+            np.add.at(found, owners, np.log(np.maximum(chances[taken, np.arange(len(taken))], 1e-37)).astype(float))
         return found
 
-    def descend(self, weights: np.ndarray, squares: np.ndarray, events: Events, rate: float) -> None:
-        """Adagrad steps on the log loss of ``events``, which change ``weights`` and ``squares`` in place."""
-        for start in range(0, len(events.leaves), _BATCH_TOKENS):
-            factors = self._factors(weights, events, slice(start, start + _BATCH_TOKENS))
-            for table, table_squares, (columns, errors, outcomes) in zip(weights, squares, factors):
-                errors[outcomes, np.arange(len(outcomes))] -= 1
-                for row, row_squares, row_errors in zip(table, table_squares, errors):
-                    gradient = np.bincount(columns.ravel(), np.tile(row_errors.astype(float), len(columns)), len(row))
-                    gradient = gradient.astype(np.float32)
-                    row_squares += gradient * gradient
-                    row -= np.float32(rate) * gradient / np.sqrt(row_squares + np.float32(_PRIOR_SQUARES))
+    def add_gradient(self, weights: np.ndarray, events: Events, sums: np.ndarray) -> None:
+        """Add to ``sums``, by template, branch and row, the gradient of the log loss of ``events``.
+
+        A row's gradient adds up to zero over the branches. The last one is therefore left out, and
+        its place counts how often the row was used.
+        """
+        for _, fired, chances, taken in self._softmaxes(weights, events):
+            errors = chances[:-1].astype(float)
+            errors -= taken == np.arange(len(errors), dtype=taken.dtype)[:, None]
+            for table, rows in zip(sums, fired):
+                for totals, values in zip(table, (*errors, None)):
+                    totals += np.bincount(rows, values, len(totals))
+
+
+class Descent:
+    """Weights, and gradient steps that are scaled row by row by how often the row has been used of late.
+
+    A step thus follows a feature's mean error, so the same ``rate`` serves batches of any size.
+    """
+
+    # A row starts as if it had been used this often, so that a rare feature moves little.
+    PRIOR_USES = 16.0
+    MEMORY = 0.8
+
+    def __init__(self, layout: Layout, rate: float) -> None:
+        self.layout, self.rate = layout, rate
+        self.weights, self.uses = np.zeros(layout.weights_shape, np.float32), 0.0
+
+    def step(self, sums: np.ndarray) -> None:
+        """Descend once, on what ``MaxEnt.add_gradient`` has summed over a whole batch."""
+        sums = sums.reshape(self.layout.gradient_shape).transpose(0, 2, 1)
+        gradient = np.concatenate([sums[..., :-1], -sums[..., :-1].sum(axis=2, keepdims=True)], axis=2)
+        self.uses = self.MEMORY * self.uses + sums[..., -1:]
+        change = self.rate * gradient / (self.uses + self.PRIOR_USES)
+        self.weights = np.ascontiguousarray(self.weights - change, np.float32)

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
 import math
+import random
+from bisect import bisect_right
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from firmatlas.llm.classtree import ClassTree
 from firmatlas.llm.language_scores import score_language
-from firmatlas.llm.maxent import Layout
+from firmatlas.llm.maxent import Descent, Layout, hashed_tokens
 from firmatlas.llm.queries import language_model_scores
 from tests.llm.corpora import ascii_lower, by_id, documents, odd_rows, prose, with_clashing_columns, words_of
 
@@ -21,7 +26,7 @@ def test_counts_and_the_base_score_are_exact_whatever_is_broadcast(spark, head_w
     rows = [*((n, prose(n, n % 50).title()) for n in range(120)), *odd_rows(), (3, "W1 another part")]
     training = [row for row in rows if row[0] is not None and row[0] % 4]
     docs = with_clashing_columns(documents(spark, rows))
-    found = by_id(score_language(docs, documents(spark, training), rounds=1, head_words=head_words))
+    found = by_id(score_language(docs, documents(spark, training), batches=1, head_words=head_words))
     counts = Counter(token for row in training for token in tokens_of(row[1]))
     assert found.keys() == {row[0] for row in rows} - {None}
     for doc_id, row in found.items():
@@ -37,8 +42,8 @@ def test_probabilities_add_up_to_one_at_most(spark):
     texts = [""]
     for text in texts:
         texts += [f"{text} {word}" for word in ("aa", "bb", "cc", "unknown") if len(text.split()) < 3]
-    layout = Layout(classes=2, own_leaves=2, columns_per_template=256)
-    found = score_language(documents(spark, list(enumerate(texts))), training, layout, rounds=10, rate=0.5)
+    layout = Layout(branches=2, row_bits=8)
+    found = score_language(documents(spark, list(enumerate(texts))), training, layout)
     assert 0.95 < found.agg(F.sum(F.pow(10, "score"))).first()[0] <= 1
 
 
@@ -51,13 +56,80 @@ def test_skip_features_see_past_the_previous_word(spark):
     docs = documents(spark, rows)
 
     def held_out_score(templates: tuple) -> float:
-        layout = Layout(templates=templates, columns_per_template=1024)
-        scores = score_language(docs.where("doc_id >= 500"), docs.where("doc_id < 500"), layout, rounds=5, rate=0.8)
+        layout = Layout(templates=templates, initial_templates=(), row_bits=10)
+        scores = score_language(docs.where("doc_id >= 500"), docs.where("doc_id < 500"), layout, batches=5)
         return scores.agg(F.sum("score") / F.sum("n_tokens")).first()[0]
 
     assert held_out_score(((1,), (2,))) > held_out_score(((1,),)) + 0.1
 
 
+@pytest.mark.parametrize("branches", [2, 4])
+@pytest.mark.parametrize("masses", [[0.1], [1.0] * 1000, [1e12, *[1.1] * 50, 1e12], [2.0**n for n in range(40)]])
+def test_the_shares_on_the_way_to_a_leaf_multiply_to_its_share_of_the_mass(branches, masses):
+    tree = ClassTree(np.array(masses), branches)
+    owners, classes, taken = tree.choices(np.arange(len(masses)))
+    found = np.exp(np.bincount(owners, tree.log_shares[classes, taken]))
+    assert found == pytest.approx(np.array(masses) / sum(masses), rel=1e-3, abs=0)
+
+
+@pytest.mark.parametrize("least_count", [1, 2])
+def test_scores_match_training_and_scoring_one_token_at_a_time(spark, least_count):
+    """Only the words with ``least_count`` get a leaf. Hashes and the tree's shape are the library's."""
+    rows, layout = [*((n, prose(n, n % 25, 300)) for n in range(60)), (60, None)], Layout(row_bits=9)
+    docs, training = documents(spark, rows), [row for row in rows if row[0] % 4]
+    counts = Counter(token for _, text in training for token in tokens_of(text))
+    hashed = {text: hashed_tokens(pa.array([text], pa.string())) for _, text in rows}
+    spelling = {token: int(own) for text, found in hashed.items() for token, own in zip(tokens_of(text), found[1])}
+    starts = sorted([1, *(spelling[token] for token, count in counts.items() if count >= least_count)])
+    leaf = {token: bisect_right(starts, own) - 1 for token, own in spelling.items()}
+    masses = [0.1 + sum(n + 0.1 for token, n in counts.items() if leaf[token] == at) for at in range(len(starts))]
+    tree, weights = ClassTree(np.array(masses), layout.branches), np.zeros(layout.weights_shape)
+
+    def choices(text: str | None):
+        for token, features in zip(tokens_of(text), layout.features(*hashed[text]).T):
+            edge = tree.leaf_edges[leaf[token]]
+            while edge >= 0:
+                parent, branch = divmod(edge, layout.branches)
+                fired = list(enumerate(layout.rows(features, np.int32([parent]))))
+                odds = np.exp(tree.log_shares[parent] + sum(weights[at] for at in fired))
+                yield fired, odds / odds.sum(), branch
+                edge = tree.class_edges[parent]
+
+    batch_of, uses = dict(docs.selectExpr("doc_id", "pmod(xxhash64(doc_id), 3)").collect()), np.zeros_like(weights)
+    for batch in range(3):
+        gradient, uses = np.zeros_like(weights), Descent.MEMORY * uses
+        for text in (text for doc_id, text in training if batch_of[doc_id] == batch):
+            for fired, chances, branch in choices(text):
+                for at in fired:
+                    gradient[at] += chances - np.eye(layout.branches)[branch]
+                    uses[at] += 1
+        weights -= 0.9 * gradient / (uses + Descent.PRIOR_USES)
+
+    found = by_id(score_language(docs, documents(spark, training), layout, 3, 0.9, head_words=len(starts) - 1))
+    for doc_id, text in rows:
+        expected = sum(math.log10(chances[branch]) for _, chances, branch in choices(text))
+        expected += sum(math.log10((counts[token] + 0.1) / masses[leaf[token]]) for token in tokens_of(text))
+        assert found[doc_id].score == pytest.approx(expected, rel=1e-5)
+
+
+def test_partitioning_changes_scores_by_rounding_only(spark):
+    docs = documents(spark, [(n, prose(n, 80)) for n in range(500)])
+    few, many = (by_id(score_language(docs, docs.repartition(parts), batches=4)) for parts in (4, 64))
+    assert {n: row.score for n, row in few.items()} == pytest.approx({n: row.score for n, row in many.items()})
+
+
+def test_a_successor_is_learned_among_a_thousand_words_with_one_prefix(spark):
+    successors = random.Random(1).sample(range(1000), 1000)
+
+    def pairs(shift: int) -> str:
+        return " ".join(f"cue{n} prefix{(successor + shift) % 1000}" for n, successor in enumerate(successors))
+
+    training = documents(spark, [(n, pairs(0)) for n in range(120)])
+    found = by_id(score_language(documents(spark, [(0, pairs(0)), (1, pairs(1))]), training, batches=6))
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert (found[0].score - found[1].score) / 1000 > 3
+
+
 def test_without_training_nothing_is_known_and_no_rows_give_none(spark):
     nothing = documents(spark, [])
     row = score_language(documents(spark, [(1, "a")]), nothing).first()
