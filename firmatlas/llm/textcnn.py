@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ _BATCH = 32
 _PRIOR_TEXTS = 10.0
 # Responses this close to a peak are that peak again, so repeating a phrase does not add to its weight.
 _SAME_PEAK = 1e-4
+_BETWEEN_WORDS = re.compile(rb"[^0-9A-Za-z\x80-\xff]")
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,16 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def _pieces(text: pa.Buffer, size: int) -> Iterator[pa.Array]:
+    """A text in pieces of one value each, which end with the word that takes them to ``size`` bytes."""
+    start = 0
+    while start < len(text):
+        gap = _BETWEEN_WORDS.search(text, start + size)
+        end = gap.start() if gap else len(text)
+        yield pa.array([text[start:end].to_pybytes()], pa.string())
+        start = end
+
+
 class TextCnn:
     """Embeddings, filters of several widths, max pooling over the whole text, and a logistic output.
 
@@ -79,10 +92,14 @@ class TextCnn:
         Padding keeps a window from touching two texts, and gives an empty text a place too.
         """
         rows = np.concatenate([framed(rows, counts, self.reach, 0)[0], np.zeros((self.reach, rows.shape[1]), np.int32)])
+        return rows, *self._responses(rows), offsets_of(counts + self.reach)
+
+    def _responses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of the windows that start at all but the last ``reach`` rows, and each filter's responses."""
         vectors = sum(self.embeddings.take(part, axis=0) for part in rows.T)
         windows = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), self.filters[0].size)
         windows = np.ascontiguousarray(windows[:: self.shape.dimensions][:-1])
-        return rows, windows, self.filters.reshape(len(self.filters), -1) @ windows.T, offsets_of(counts + self.reach)
+        return windows, self.filters.reshape(len(self.filters), -1) @ windows.T
 
     def _peaks(self, responses: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Each text's highest response to each filter, then the next, each struck from ``responses`` in turn."""
@@ -97,9 +114,25 @@ class TextCnn:
         pooled = np.maximum(np.stack(list(peaks), axis=1) + self.biases, 0)
         return pooled, (pooled * self.output).sum(axis=(1, 2), dtype=float) + self.intercept[0]
 
-    def logits(self, texts: pa.Array) -> np.ndarray:
-        _, _, responses, bounds = self._convolve(*self.shape.features(texts))
-        return self._pooled(self._peaks(responses, bounds))[1]
+    def _logit_in_pieces(self, text: pa.Buffer, piece_bytes: int) -> float:
+        """Each piece hands its last words and the peaks so far on to the next, so no window is missed."""
+        rows = padding = np.zeros((self.reach, 1 + len(_PREFIXES)), np.int32)
+        peaks = []
+        for more in chain((self.shape.features(piece)[0] for piece in _pieces(text, piece_bytes)), [padding]):
+            if len(more):
+                rows = np.concatenate([rows[-self.reach :], more])
+                responses = np.concatenate([self._responses(rows)[1], *(peak.T for peak in peaks)], axis=1)
+                peaks = list(self._peaks(responses, np.array([0, responses.shape[1]])))
+        return self._pooled(peaks)[1][0]
+
+    def logits(self, texts: pa.Array, piece_bytes: int = 1 << 20) -> np.ndarray:
+        """Each text's logit. One of over ``piece_bytes`` is read piece by piece, which bounds the working arrays."""
+        long, found = pc.binary_length(texts).fill_null(0).to_numpy() > piece_bytes, np.empty(len(texts))
+        found[long] = [self._logit_in_pieces(texts[at].as_buffer(), piece_bytes) for at in np.flatnonzero(long)]
+        if not long.all():
+            _, _, responses, bounds = self._convolve(*self.shape.features(texts.filter(~long)))
+            found[~long] = self._pooled(self._peaks(responses, bounds))[1]
+        return found
 
     def fit(self, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> None:
         """Train by Adagrad on the logistic loss. Features are made batch by batch, as they are larger than the text."""

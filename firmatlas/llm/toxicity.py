@@ -110,7 +110,7 @@ def score_toxicity(
     A score depends on the text alone, and no text is shuffled.
 
     A null text is scored as the empty one, and a repeated row is scored again. Long texts count
-    whole, in about thirty times their size of memory. Null labels are ignored, and of conflicting
+    whole, and are scored a megabyte of words at a time. Null labels are ignored, and of conflicting
     ones toxic wins. Without any label nothing is rejected. Other columns are ignored, and an empty
     table gives an empty one.
     """

@@ -42,6 +42,14 @@ def test_gradients_match_finite_differences():
         assert embeddings[place, 2] == pytest.approx(slope(network.embeddings, (rows[place], 2)), abs=1e-5)
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 300])
+def test_reading_in_pieces_gives_the_same_logits(piece_bytes):
+    texts = [None, "", " .. " * 200, "one", "a b " * 200, "x" * 999, "Ünï çödé,😀 İß " * 40, prose(1, 400)]
+    network, texts = TextCnn(Shape(rows=500)), pa.array(texts)
+    network.embeddings[1:] = np.random.default_rng(0).normal(0, 0.3, (499, network.shape.dimensions))
+    assert network.logits(texts, piece_bytes) == pytest.approx(network.logits(texts), abs=1e-5)
+
+
 def test_logits_match_a_plain_forward_pass():
     shape = Shape(rows=500)
     network, texts = TextCnn(shape), ["", "one", "a b a b a b", prose(1, 60)]
