@@ -62,6 +62,23 @@ def test_a_plan_holds_every_piece_exactly_once(counts):
     assert [placed[length] for length in range(len(histogram))] == histogram.tolist()
 
 
+def fewest_sequences(lengths: list[int], size: int) -> int:
+    """The optimum, from the best (sequences, fill of the last) of every subset of the pieces."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        steps = [(*best[subset ^ 1 << at], length) for at, length in enumerate(lengths) if subset >> at & 1]
+        best.append(min((n, fill + more) if fill + more <= size else (n + 1, more) for n, fill, more in steps))
+    return best[-1][0]
+
+
+def test_plans_stay_within_one_sequence_of_an_exhaustive_search():
+    excess = [
+        sum(plan_sequences(np.bincount(lengths, minlength=25)).values()) - fewest_sequences(lengths.tolist(), 24)
+        for lengths in np.random.default_rng(2).integers(1, 20, (100, 10))
+    ]
+    assert set(excess) <= {0, 1} and sum(excess) <= 10
+
+
 def test_patterns_beat_best_fit_where_it_is_known_to_waste():
     histogram = np.bincount([44, 24, 32] * 600 + [35, 35, 30] * 600, minlength=101)
     assert sum(plan_sequences(histogram).values()) == 1200 < sum(best_fit(histogram).values())
