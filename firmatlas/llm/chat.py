@@ -121,25 +121,21 @@ INSTRUCT = ChatTemplate(
 )
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turns: int = 256) -> DataFrame:
-    """Three text segments for each row of ``conv_id``, ``turn``, ``role`` and ``text``.
-
-    Returns ``conv_id``, ``position`` (of the turn, from 0), ``segment`` (from 0 in the
-    conversation), ``role``, ``text``, ``loss`` and ``in_order``. The last is false where the
-    template's machine rejects the turn; such turns are flagged but still formatted.
-
-    No conversation is gathered in one task. Turns are ordered in blocks of ``block_turns`` turn
-    numbers, and each block learns from one summary row per earlier block where it starts and in
-    which state.
+def _placed_whole(rows: DataFrame) -> DataFrame:
+    """Each turn with its ``position``, the ``state`` before it and ``is_last``, by one shuffle on ``conv_id``."""
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    return rows.withColumns(
+        {
+            "position": F.row_number().over(order).cast("long") - 1,
+            "state": F.lag("role").over(order),
+            "is_last": F.lead("role").over(order).isNull(),
+        }
+    )
 
-    A null text or role is empty. A null turn comes last, and ties go by role, then text. A
-    repeated row is one more turn. Texts of any length stay whole, other columns are ignored, and
-    an empty table gives an empty one.
-    """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    block = F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(2**63 - 1))
-    rows = turns.where("conv_id IS NOT NULL").select("conv_id", block.alias("block"), "turn", role, text)
 
+def _placed_in_blocks(rows: DataFrame, block_turns: int) -> DataFrame:
+    """The same as ``_placed_whole``, without bringing a conversation's blocks together."""
+    rows = rows.withColumn("block", F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(2**63 - 1)))
     earlier = Window.partitionBy("conv_id").orderBy("block")
     summaries = rows.groupBy("conv_id", "block").agg(
         F.count("*").alias("turns"), F.max(F.struct("turn", "role"))["role"].alias("exit_state")
@@ -157,12 +153,39 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turn
     rows = rows.join(summaries, ["conv_id", "block"]).withColumns(
         {"number": F.row_number().over(within), "previous": F.lag("role").over(within)}
     )
-    is_last = F.col("last_block") & (F.col("number") == F.col("turns"))
+    return rows.withColumns(
+        {
+            "position": F.col("before") + F.col("number") - 1,
+            "state": F.coalesce("previous", "entry_state"),
+            "is_last": F.col("last_block") & (F.col("number") == F.col("turns")),
+        }
+    )
+
+
+def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turns: int | None = 256) -> DataFrame:
+    """Three text segments for each row of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Returns ``conv_id``, ``position`` (of the turn, from 0), ``segment`` (from 0 in the
+    conversation), ``role``, ``text``, ``loss`` and ``in_order``. The last is false where the
+    template's machine rejects the turn; such turns are flagged but still formatted.
+
+    No conversation is gathered in one task. Turns are ordered in blocks of ``block_turns`` turn
+    numbers, and each block learns from one summary row per earlier block where it starts and in
+    which state. Pass ``None`` only if ``render_chats`` follows, which gathers each conversation
+    anyway: the rows are the same, and both steps then share one shuffle.
+
+    A null text or role is empty. A null turn comes last, and ties go by role, then text. A
+    repeated row is one more turn. Texts of any length stay whole, other columns are ignored, and
+    an empty table gives an empty one.
+    """
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", role, text)
+    rows = _placed_whole(rows) if block_turns is None else _placed_in_blocks(rows, block_turns)
     rows = rows.select(
         "conv_id",
-        (F.col("before") + F.col("number") - 1).alias("position"),
+        "position",
         "role",
-        template.allows(F.coalesce("previous", "entry_state"), F.col("role"), is_last).alias("in_order"),
+        template.allows(F.col("state"), F.col("role"), F.col("is_last")).alias("in_order"),
         F.posexplode(template.segments(F.col("role"), F.col("text"))).alias("part", "content"),
     )
     return rows.selectExpr(
@@ -183,7 +206,7 @@ def render_chats(segments: DataFrame) -> DataFrame:
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """An audit of the formatting: per conversation, counts and digests of what can be read back from it."""
-    chats = render_chats(format_chats(turns, template)).select(
+    chats = render_chats(format_chats(turns, template, block_turns=None)).select(
         "*",
         template.parse(F.col("formatted")).alias("turns"),
         F.array_join(F.transform("learned", lambda text: template.unescape(text)), "").alias("loss_text"),

@@ -29,7 +29,7 @@ def test_segments_carry_markers_and_the_loss(spark):
     assert "Python" not in plan_of(segments) and "Arrow" not in plan_of(segments)
 
 
-@pytest.mark.parametrize("block_turns", [1, 2, 256])
+@pytest.mark.parametrize("block_turns", [1, 2, 256, None])
 def test_the_state_machine_flags_each_turn_it_rejects(spark, block_turns):
     chats = {
         "system user assistant user assistant": [],
@@ -65,10 +65,17 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         assert tuple(row)[1:5] == (len(turns), sha(whole), len(learned), sha(learned))
 
+    blocked, whole = (format_chats(spark.createDataFrame(rows, TURNS), block_turns=size) for size in (256, None))
+    assert blocked.dtypes == whole.dtypes and sorted(blocked.collect()) == sorted(whole.collect())
+
     escaped = spark.createDataFrame(rows, TURNS).select(INSTRUCT.escape(F.col("text"))).collect()
     assert not any(marker in (row[0] or "") for row in escaped for marker in INSTRUCT.markers)
 
 
+def test_digests_shuffle_the_text_once(spark):
+    assert plan_of(chat_digests(spark.createDataFrame([(1, 0, "user", "hi")], TURNS))).count("Exchange") == 1
+
+
 def test_a_template_can_learn_its_closing_marker(spark):
     template = ChatTemplate({"bot": Role("<b>", "<e>", (START,), learn=True, learn_closing=True, may_end=True)})
     chat = render_chats(format_chats(spark.createDataFrame([(1, 0, "bot", "ok")], TURNS), template)).first()
