@@ -14,6 +14,8 @@ _LEAST_WIDTH = 64
 _BUCKETS_PER_ENTRY = 4
 _TRIAL_PAIRS = 300
 _TRIAL_TABLES = 8
+_SIGNATURE_BITS = 128
+_SIGNATURE_SEED = 1 << 16
 
 
 def width_for(dimensions: int) -> int:
@@ -31,6 +33,16 @@ def hadamard(values: np.ndarray) -> None:
         half *= 2
 
 
+def signature_reach(cosine: float, miss: float) -> int:
+    """The number of bits in which the signatures of a pair at ``cosine`` differ at most, but for a chance ``miss``."""
+    flip = math.acos(cosine) / math.pi
+    for bits in range(_SIGNATURE_BITS, 0, -1):
+        miss -= math.comb(_SIGNATURE_BITS, bits) * flip**bits * (1 - flip) ** (_SIGNATURE_BITS - bits)
+        if miss < 0:
+            return bits
+    return 0
+
+
 @dataclass(frozen=True)
 class CrossPolytope:
     """``tables`` hash tables of ``2 ** bits`` buckets, in each of which a vector probes the likeliest few.
@@ -60,6 +72,16 @@ class CrossPolytope:
         found = (met.sum() + 1) / (len(met) + 2)
         return replace(trial, tables=math.ceil(math.log(1 - recall) / math.log(1 - found)))
 
+    def waves(self, tables: int) -> list[CrossPolytope]:
+        """As many tables in all, in independent sets of at most ``tables`` that share no bucket key."""
+        firsts = range(0, self.tables, tables)
+        return [replace(self, tables=min(tables, self.tables - first), seed=self.seed + first) for first in firsts]
+
+    def signatures(self, vectors: np.ndarray) -> np.ndarray:
+        """For each row of ``vectors`` the signs of 128 rotated coordinates, as two longs. All waves give the same."""
+        rotated = replace(self, tables=2, seed=_SIGNATURE_SEED)._rotated(vectors, 0)
+        return np.packbits(rotated[:, :, :64] > 0).view(np.int64).reshape(-1, 2)
+
     def _rotated(self, vectors: np.ndarray, number: int) -> np.ndarray:
         """Indexed by vector, table and axis: three rounds of random signs and a Hadamard transform."""
         signs = np.random.default_rng([self.seed, number]).choice(np.float32([-1, 1]), (3, self.width, self.tables, 1))
@@ -73,7 +95,8 @@ class CrossPolytope:
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each row of ``vectors``, ``tables * probes`` different bucket keys."""
         shape = (len(vectors), self.tables, -1)
-        keys = mix(np.arange(self.tables, dtype=np.uint64) + np.uint64(vectors.shape[1] << 32))[None, :, None]
+        tables = np.arange(self.seed, self.seed + self.tables, dtype=np.uint64)
+        keys = mix(tables + np.uint64(vectors.shape[1] << 32))[None, :, None]
         nearness, bits_per_hash = np.zeros((1, 1, 1), np.float32), self.width.bit_length()
         for number, used in enumerate(range(0, self.bits, bits_per_hash)):
             rotated = self._rotated(vectors, number)[:, :, : 1 << min(bits_per_hash, self.bits - used) - 1]

@@ -1,15 +1,16 @@
 """Linking embeddings that point in nearly the same direction.
 
-Equal vectors become one *node* that knows how many copies it stands for. Nodes that share a
-bucket are compared in double precision. A large bucket is cut into blocks, and each pair of blocks
-is one bounded matrix product. A pair counts only in the first bucket that it shares, so tasks emit
-counts and spanning trees, never the pairs.
+Equal vectors become one *node* that knows how many copies it stands for. Nodes first meet in their
+buckets as 16-byte signatures, a few hash tables at a time. Only those with a near signature beside
+them send their vector, to be compared in double precision. A large bucket is cut into blocks, and
+each pair of blocks is one bounded matrix product. A pair counts only in the first bucket that it
+shares, so tasks emit counts and spanning trees, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -21,14 +22,18 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import column, owners_of, ranges
 from firmatlas.llm.corpus import one_row_per_id, steps
-from firmatlas.llm.crosspolytope import CrossPolytope, width_for
+from firmatlas.llm.crosspolytope import CrossPolytope, signature_reach, width_for
 from firmatlas.llm.linking import smallest_reachable, with_component
-from firmatlas.operators.joins import attach
+from firmatlas.operators.joins import attach, stack
 from firmatlas.session import parallelism
-from firmatlas.sources.workspace import Workspace, save
+from firmatlas.sources.workspace import Workspace, save, workspace
 
 _COORDINATES_AT_ONCE = 1 << 19
 _BUCKETS_AT_ONCE = 1024
+_TABLES_PER_WAVE = 5
+_SCREENED_BUCKET = 128
+_ENTRIES_PER_CALL = 1 << 18
+_ENTRY = "node long, bucket long, signs_0 long, signs_1 long"
 
 
 def _flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,14 +54,63 @@ def _entries(batches: Iterable[pa.RecordBatch], hashers: dict[int, CrossPolytope
     for batch in batches:
         sizes = pc.list_value_length(batch["vector"]).to_numpy()
         for size in np.unique(sizes).tolist():
-            rows, hasher = batch.filter(sizes == size), hashers[width_for(size)]
+            rows, hasher = batch.filter(sizes == size), hashers.get(width_for(size))
+            if hasher is None:
+                continue
             at_once = max(_COORDINATES_AT_ONCE // (hasher.width * hasher.tables), 1)
             for start in range(0, rows.num_rows, at_once):
                 part = rows.slice(start, at_once)
-                buckets = hasher.buckets(_directions(part["vector"]))
-                yield pa.record_batch(
-                    {"node": column(part, "node").repeat(buckets.shape[1]), "bucket": buckets.ravel()}
-                )
+                directions = _directions(part["vector"])
+                buckets = hasher.buckets(directions)
+                signs = hasher.signatures(directions).T.repeat(buckets.shape[1], axis=1)
+                nodes = column(part, "node").repeat(buckets.shape[1])
+                yield pa.record_batch([nodes, buckets.ravel(), *signs], ["node", "bucket", "signs_0", "signs_1"])
+
+
+def _screen(entries: pa.Table, reach: int) -> pa.Table:
+    """The entries that share their bucket with one whose signature differs in at most ``reach`` bits."""
+    entries = entries.sort_by("bucket")
+    buckets, signs = column(entries, "bucket"), [column(entries, f"signs_{n}").view(np.uint64) for n in (0, 1)]
+    others = np.searchsorted(buckets, buckets, "right") - 1
+    places, accompanied = np.arange(len(buckets)), np.zeros(len(buckets), bool)
+    while (waiting := places < others).any():
+        places, others = places[waiting], others[waiting]
+        near = sum(np.bitwise_count(half[places] ^ half[others]) for half in signs) <= reach
+        accompanied[places[near]] = accompanied[others[near]] = True
+        others -= 1
+    return entries.select(["node", "bucket"]).filter(accompanied)
+
+
+def _screened_wave(
+    nodes: DataFrame, hashers: dict[int, CrossPolytope], reach: int, work: Workspace
+) -> DataFrame:
+    """The ``node`` and ``bucket`` of the entries that are worth verifying. The others leave nothing on disk.
+
+    A crowded bucket would overload one task, so it passes unscreened and is verified in blocks.
+    """
+    spark = nodes.sparkSession
+    with workspace(spark, "vector-wave") as wave:
+        entries = nodes.mapInArrow(partial(_entries, hashers=hashers), _ENTRY)
+        entries, count = wave.save_measured(entries, F.count("*"))
+        crowded = entries.groupBy("bucket").count().where(F.col("count") > _SCREENED_BUCKET)
+        crowded = wave.save(crowded.select("bucket"))
+        calls = max(count // _ENTRIES_PER_CALL, 4 * parallelism(spark))
+        small = attach(entries, crowded, "bucket", "anti").withColumn("call", F.pmod("bucket", F.lit(calls)))
+        screened = small.groupBy("call").applyInArrow(lambda part: _screen(part, reach), "node long, bucket long")
+        return work.save(screened.union(attach(entries, crowded, "bucket", "semi").select("node", "bucket")))
+
+
+def _candidates(nodes: DataFrame, cosine: float, recall: float, work: Workspace) -> DataFrame:
+    """The screened entries of all hash tables. More vectors need more tables, but no more of them at once."""
+    sizes = Counter({width_for(1): 0})
+    for size, count in nodes.groupBy(F.size("vector")).count().collect():
+        sizes[width_for(size)] += count
+    waves = defaultdict(dict)
+    for width, count in sizes.items():
+        for number, hasher in enumerate(CrossPolytope.tuned(width, count, cosine, recall).waves(_TABLES_PER_WAVE)):
+            waves[number][width] = hasher
+    reach = signature_reach(cosine, (1 - recall) / 100)
+    return stack(_screened_wave(nodes, hashers, reach, work) for hashers in waves.values())
 
 
 def _met_before(earlier: pa.ChunkedArray) -> np.ndarray:
@@ -147,12 +201,8 @@ def near_duplicate_vectors(
         )
         nodes = work.save(nodes)
 
-        usable, sizes = nodes.where("vector IS NOT NULL").select("node", "copies", "vector"), Counter()
-        for size, count in usable.groupBy(F.size("vector")).count().collect():
-            sizes[width_for(size)] += count
-        hashers = {width: CrossPolytope.tuned(width, count, cosine, recall) for width, count in sizes.items()}
-        entries = work.save(usable.mapInArrow(partial(_entries, hashers=hashers), "node long, bucket long"))
-        found = _verified(usable, entries, cosine, block_vectors, work)
+        usable = nodes.where("vector IS NOT NULL").select("node", "copies", "vector")
+        found = _verified(usable, _candidates(usable, cosine, recall, work), cosine, block_vectors, work)
         components = smallest_reachable(
             found.where("node != root").selectExpr("node AS a", "root AS b").distinct(), work
         )

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from firmatlas.llm.crosspolytope import CrossPolytope, hadamard, width_for
+from firmatlas.llm.crosspolytope import CrossPolytope, hadamard, signature_reach, width_for
 from firmatlas.llm.near_vectors import near_duplicate_vectors
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import by_id, smallest_reachable, with_clashing_columns
@@ -37,6 +37,24 @@ def test_recall_at_the_threshold_holds_at_every_size(dimensions, vectors):
     assert all(len(set(row)) == hasher.tables * hasher.probes for row in left)
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 300])
+def test_signatures_keep_pairs_at_the_threshold_and_part_strangers(dimensions):
+    random, hasher = np.random.default_rng(3), CrossPolytope(width_for(dimensions), 8, 1)
+    one = random.normal(size=(2000, dimensions))
+
+    def share_kept(cosine: float) -> float:
+        differing = hasher.signatures(one) ^ hasher.signatures(turned(one, cosine, random))
+        return np.mean(np.bitwise_count(differing.view(np.uint64)).sum(axis=1) <= signature_reach(0.9, 1e-5))
+
+    assert share_kept(0.9) == 1 and share_kept(0.2) < 0.01
+
+
+def test_waves_have_all_the_tables_and_share_no_bucket():
+    vectors, waves = np.random.default_rng(4).normal(size=(500, 64)), CrossPolytope(64, 8, 12).waves(5)
+    keys = [set(wave.buckets(vectors).ravel()) for wave in waves]
+    assert [wave.tables for wave in waves] == [5, 5, 2] and len(set.union(*keys)) == sum(map(len, keys))
+
+
 @pytest.mark.parametrize("block_vectors", [16, 512])
 def test_counts_and_components_match_brute_force(spark, block_vectors):
     random = np.random.default_rng(2)
@@ -59,6 +77,13 @@ def test_counts_and_components_match_brute_force(spark, block_vectors):
     assert_same_rows(found, [(n, int(linked[n].sum()) - 1, low, n == low) for n, low in lowest.items()])
 
 
+def test_a_crowded_bucket_loses_no_link(spark):
+    random = np.random.default_rng(5)
+    vectors = turned(random.normal(size=(1, 64)).repeat(400, axis=0), 0.9999, random)
+    found = near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS))
+    assert_same_rows(found, [(n, 399, 0, n == 0) for n in range(400)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(odd), (20, [1e-320, 0.0]), (21, [1e308, 1e307]), (21, [1e308, 1e307]), (22, [1.0, 0.0, 0.0])]
