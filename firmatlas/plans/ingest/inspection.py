@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmatlas.catalog import DATASETS, Dataset
 from firmatlas.functions.parsing import unreadable_sql
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
-from firmatlas.sources.records import has_surplus, only_records, scan_records
+from firmatlas.sources.records import has_surplus, only_records, scan_records, scan_zip_files
 from firmatlas.sources.site import ARCHIVE_KEY, dataset_of, landed_offers, recorded_offers
 
 _ARCHIVE = ("archive_id", *ARCHIVE_KEY, "dataset", "fetched")
@@ -88,14 +88,11 @@ def archive_records_scan(spark: SparkSession, source: str) -> DataFrame:
     return only_records(scan_records(offers.select("archive_id", "source")))
 
 
-def landed_records_scan(
-    spark: SparkSession, landing: str, periods: Sequence[int] | None = None, where: str = "true"
-) -> DataFrame:
+def landed_records_scan(spark: SparkSession, landing: str, periods: Sequence[int] | None = None) -> DataFrame:
     """The numbered raw records of every readable ZIP file in ``<landing>/<yyyy>-<MM>/``.
 
-    With ``periods``, no other month's folder is even listed. ``where`` is a SQL condition on ``year``,
-    ``month``, ``archive_name`` and ``dataset``, and an archive that fails it is never opened. Unlike a
+    Filter the result like any table: an archive that fails a condition on ``year``, ``month`` or
+    ``archive_name`` is never opened. With ``periods``, no other month's folder is even listed. Unlike a
     binary column, a file may be of any size: it is never held in memory, and many tasks parse it.
     """
-    offers = landed_offers(spark, landing, periods).withColumn("dataset", dataset_of()).where(where)
-    return only_records(scan_records(offers.select(*ARCHIVE_KEY, "source")))
+    return scan_zip_files(landed_offers(spark, landing, periods).select(*ARCHIVE_KEY, "source"))

@@ -23,6 +23,8 @@ from firmatlas.sources.tables import no_rows
 
 BLOCK_BYTES = 4 << 20
 SPLIT_BYTES = 16 << 20
+# Where a block's records come back as one value, that value is several times the size of their text.
+SMALL_BLOCK_BYTES = 1 << 20
 # Neighbouring blocks travel together, so that the files written from them are not tiny. Runs grow
 # from 1 block to 64, which spreads a modest file as well as a huge one.
 _RUN_OF_BLOCK = "bigint(2 * sqrt(least(block, 4096))) + greatest(block - 4096, 0) div 64"
@@ -72,6 +74,28 @@ def scan_records(
     return runs.mapInArrow(tasks.parse_blocks, schema)
 
 
+def scan_zip_files(files: DataFrame, block_bytes: int = SMALL_BLOCK_BYTES) -> DataFrame:
+    """Expand each row's ``source``, the location of a ZIP file, into ``record_number`` and the array ``fields``.
+
+    Other columns are repeated on every record, and an archive that fails a later filter on them is
+    never opened. Spark moves no filter past ``mapInArrow``, so unlike ``scan_records`` this plan has
+    only column functions, generators and shuffles. An unreadable archive or a null ``source`` gives no
+    rows. A file that is gone, or whose text changes in size during the scan, fails it.
+    """
+    carried = [name for name in files.columns if name != "source"]
+    sized = spread_files(files).withColumn("_size", F.arrow_udf(tasks.text_sizes, "bigint")("source"))
+    places = sized.withColumn("block", F.explode(F.sequence(F.lit(0), F.expr(f"_size DIV {block_bytes}"))))
+    place = F.struct("source", F.col("_size").alias("size"), F.lit(block_bytes).alias("block_bytes"), "block")
+    blocks = places.withColumn("_cut", F.arrow_udf(tasks.blocks_at, "first_record bigint, text binary")(place))
+    runs = blocks.repartition(parallelism(files.sparkSession), "source", F.expr(_RUN_OF_BLOCK))
+    parsed = F.arrow_udf(tasks.block_records, "array<array<string>>")("_cut.text")
+    records = runs.select(*carried, "_cut.first_record", parsed.alias("_records"))
+    # From a bare column Spark would infer a filter on its size, and parse every block again for that.
+    numbered = F.posexplode(F.coalesce("_records", F.array())).alias("_position", "fields")
+    records = records.select(*carried, "first_record", numbered)
+    return records.select(*carried, F.expr("first_record + _position").alias("record_number"), "fields")
+
+
 def record_ranges(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Cut each plain ``source`` of ``length`` bytes into ranges of whole records, about ``split_bytes`` long.
 

@@ -16,10 +16,10 @@ import time
 import urllib.parse
 import zipfile
 import zlib
-from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import islice
 from typing import BinaryIO
 
 import numpy as np
@@ -43,6 +43,7 @@ _RECORD = re.compile(
 _LONE_RETURN = re.compile("\r(?!\n)")
 _STAND_IN = "\ue00d"
 _SUMMARY = {"tally": pa.int64(), "seconds": pa.float64(), "error": pa.string()}
+_BLOCK = pa.struct({"first_record": pa.int64(), "text": pa.binary()})
 _READING = pa.struct({"start": pa.int64(), "records": pa.int64(), "open": pa.bool_()})
 
 # What zipfile and its codecs raise for a damaged, encrypted or unsupported archive.
@@ -92,18 +93,28 @@ def extend(row: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     return batch
 
 
+def _first_entry(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
+    if not archive.infolist():
+        raise zipfile.BadZipFile("the archive has no member")
+    return archive.infolist()[0]
+
+
+def _checked_size(archive: zipfile.ZipFile) -> int:
+    """The true size of the first member. It is read to its end, so any damage is raised."""
+    first = _first_entry(archive)
+    with archive.open(first) as member:
+        if first.file_size > MAX_RECORD_BYTES:
+            return sum(len(block) for block, _ in _whole_records(member, CHUNK_BYTES))
+        return sum(map(len, iter(partial(member.read, CHUNK_BYTES), b"")))
+
+
 @contextmanager
 def _first_member(source: bytes | str, check_first: bool) -> Iterator[BinaryIO]:
     """The first member of a ZIP file. With ``check_first`` it is opened only once it is known to be readable."""
     with _open(source) as file, zipfile.ZipFile(file) as archive:
-        if not archive.infolist():
-            raise zipfile.BadZipFile("the archive has no member")
-        first = archive.infolist()[0]
         if check_first:
-            with archive.open(first) as member:
-                chunks = iter(partial(member.read, CHUNK_BYTES), b"")
-                deque(_whole_records(member, CHUNK_BYTES) if first.file_size > MAX_RECORD_BYTES else chunks, maxlen=0)
-        with archive.open(first) as member:
+            _checked_size(archive)
+        with archive.open(_first_entry(archive)) as member:
             yield member
 
 
@@ -249,6 +260,59 @@ def read_archives(batches: Batches, block_bytes: int, check_first: bool = True)
     return parse_blocks(block.drop_columns("block") for block in cut_blocks(batches, block_bytes, check_first))
 
 
+def _text_size(source: str | None) -> int | None:
+    if source is None:
+        return None
+    # A file that cannot be opened is the storage's fault and not the archive's, so that fails the task.
+    with _open(source) as file:
+        try:
+            with zipfile.ZipFile(file) as archive:
+                return _checked_size(archive)
+        except _DAMAGE:
+            return None
+
+
+def text_sizes(sources: pa.Array) -> pa.Array:
+    """The bytes of text in the ZIP file at each location; null for an unreadable one."""
+    return pa.array([_text_size(source) for source in sources.to_pylist()], pa.int64())
+
+
+def _numbered_blocks(source: str, size: int, block_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Exactly ``size // block_bytes + 1`` blocks, each after the number of its first record. The last may be empty."""
+    with _first_member(source, check_first=False) as text:
+        blocks, first_record, unread = _whole_records(text, block_bytes), 1, size
+        for left in reversed(range(size // block_bytes + 1)):
+            block, records = next(blocks, (b"", 0))
+            unread -= len(block)
+            if not left and (unread or next(blocks, None)):
+                raise OSError(f"{source} changed while it was read")
+            yield first_record, block
+            first_record += records
+
+
+def blocks_at(places: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each struct of ``source``, ``size``, ``block_bytes`` and ``block``, that block of the archive's text.
+
+    Any order gives the same blocks. While they are asked for in turn, the archive is inflated only once.
+    """
+    blocks = following = None
+    for batch in places:
+        for place in batch.to_pylist():
+            archive, number = (place["source"], place["size"], place["block_bytes"]), place["block"]
+            if (archive, number) != following:
+                blocks = islice(_numbered_blocks(*archive), number, None)
+            following = archive, number + 1
+            yield pa.array([next(blocks)], _BLOCK)
+
+
+def block_records(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each block of text, the array of its records. Only one block's are held at a time."""
+    for batch in blocks:
+        for block in batch:
+            records = _split(block.as_py())
+            yield pa.ListArray.from_arrays([0, len(records)], records)
+
+
 def _lines_starting_in(file: BinaryIO, start: int, stop: int) -> tuple[int, bytes]:
     """The whole lines whose first byte lies from ``start`` up to ``stop``, after the offset of the first."""
     before = min(start, 1)

@@ -18,7 +18,7 @@ from firmatlas.plans.ingest.steps import named_fields
 from firmatlas.session import parallelism
 from firmatlas.sources import tasks
 from firmatlas.sources.records import only_records, read_delimited, scan_plain_records, scan_records
-from firmatlas.sources.site import ARCHIVE_KEY
+from firmatlas.sources.site import ARCHIVE_KEY, dataset_of
 from tests.building import zipped
 from tests.comparing import assert_same_rows
 from tests.naive import archives_in, split_records
@@ -124,11 +124,11 @@ def test_a_scan_of_some_months_or_datasets_opens_no_other_archive(spark, tmp_pat
     for path in ("2024-03/Cnaes", "2024-03/Socios0", "2024-04/Cnaes"):
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / f"{path}.zip").write_bytes(zipped(path))
-    records = landed_records_scan(spark, str(tmp_path), [202403, 202405], "dataset = 'cnaes'")
+    records = landed_records_scan(spark, str(tmp_path), [202403, 202405]).where(dataset_of() == "cnaes")
     assert [row.fields for row in records.collect()] == [["2024-03/Cnaes"]]
     assert {path.split("/")[-2] for path in records.inputFiles()} == {"2024-03"}
     plan = records._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.rindex("MapInArrow") < plan.index("Cnaes[0-9]")
+    assert plan.rindex("ArrowEvalPython") < plan.index("Cnaes[0-9]")
 
 
 def test_plain_extracts_keep_every_value_and_take_the_month_from_their_folder(spark, tmp_path):
