@@ -8,7 +8,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
 
 from firmatlas.llm.arrays import offsets_of, packed, ranges, unpacked
 
@@ -43,6 +42,9 @@ class Encoder:
     """
 
     def __init__(self, path: str) -> None:
+        # Only packing needs this package, so the other operators work without it.
+        from tokenizers import Tokenizer, pre_tokenizers
+
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
