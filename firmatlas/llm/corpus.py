@@ -6,6 +6,7 @@ import pickle
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,9 +85,18 @@ def bounded_sample(sizes: DataFrame, max_documents: int, max_bytes: int, seed: i
     return chosen
 
 
+def small_table(spark: SparkSession, **columns: pa.Array) -> DataFrame:
+    """A table of ``columns``, whose size the caller bounds.
+
+    Spark reads Arrow within the JVM. For a list of rows it would start a second pool of Python
+    workers on the executors, which then holds its memory idly for the rest of the job.
+    """
+    return spark.createDataFrame(pa.table(columns))
+
+
 def id_table(spark: SparkSession, ids: list[int]) -> DataFrame:
     """A ``bounded_sample`` as a table of ``doc_id`` that is joined without shuffling the texts."""
-    return F.broadcast(spark.createDataFrame([(doc_id,) for doc_id in ids], "doc_id long"))
+    return F.broadcast(small_table(spark, doc_id=pa.array(ids, pa.int64())))
 
 
 @contextmanager

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import column, offsets_of, owners_of, packed, ranges, text_slices
-from firmatlas.llm.corpus import broadcast, set_aside, steps, texts_of
+from firmatlas.llm.corpus import broadcast, set_aside, small_table, steps, texts_of
 from firmatlas.llm.patterns import plan_sequences
 from firmatlas.llm.tokenizing import Encoder, default_tokenizer
 from firmatlas.llm.words import framed
 from firmatlas.sources.workspace import save
 
-_SLOT = "struct<first: long, past: long, copies: long, sequence: long, offset: long>"
+_SLOT = pa.struct(dict.fromkeys(("first", "past", "copies", "sequence", "offset"), pa.int64()))
 
 
 def _pieces(
@@ -64,8 +64,12 @@ def _slots(spark: SparkSession, histogram: np.ndarray) -> DataFrame:
             slots[length].append((first, first + count * copies, copies, sequence, offset))
             offset += length * copies
         sequence += count
-    rows = [(length, isqrt(int(histogram[length])), runs) for length, runs in slots.items()]
-    return spark.createDataFrame(rows, f"length long, lanes long, slots array<{_SLOT}>")
+    return small_table(
+        spark,
+        length=pa.array(list(slots), pa.int64()),
+        lanes=pa.array([isqrt(int(histogram[length])) for length in slots], pa.int64()),
+        slots=pa.array(list(slots.values()), pa.list_(_SLOT)),
+    )
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
@@ -76,6 +80,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     of one length are interchangeable, so the plan is made on the histogram alone, in a time that
     grows with the cube of ``max_tokens``. A piece then finds its place by its rank among the pieces
     of its length. The n pieces of a length are ranked in sqrt(n) lanes, so a common length is no burden.
+
+    A repeated row gets a place of its own, and an empty table gives an empty one.
     """
     spark = pieces.sparkSession
     hidden, restored = set_aside(pieces, ("sequence_id", "offset"))
