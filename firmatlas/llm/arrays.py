@@ -78,16 +78,23 @@ def release_memory() -> None:
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, name: str = "text"
+    batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, name: str = "text", reuse_memory: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``max_bytes`` of text, which bounds a task's working arrays.
 
     A text is never split. Each row counts 256 bytes more, so a slice holds a bounded number too.
+    Freed memory goes back to the system after each batch, or with ``reuse_memory`` only after the last.
     """
+    if reuse_memory:
+        # Having freed a block this large, glibc reuses its heap for smaller ones instead of mapping them anew.
+        np.empty(31 << 20, np.uint8)
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch[name]).fill_null(0).to_numpy() + 256
             starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // max_bytes))
             for start, end in zip(starts, [*starts[1:], batch.num_rows]):
                 yield batch.slice(start, end - start)
-            release_memory()
+            if not reuse_memory:
+                release_memory()
+    if reuse_memory:
+        release_memory()

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
+from firmatlas.llm.arrays import run_starts
+
 
 class ClassTree:
     """Leaves in a given order, cut again and again into ``branches`` runs of about equal mass.
@@ -14,6 +18,7 @@ class ClassTree:
 
     def __init__(self, masses: np.ndarray, branches: int) -> None:
         self.branches, self.leaf_edges = branches, np.empty(len(masses), np.int32)
+        self.depths = np.empty(len(masses), np.int16)
         before = np.concatenate([[0], np.cumsum(masses)])
         middles, shares = before[:-1] + masses / 2, np.arange(branches + 1) / branches
         low, high = np.array([[0]]), np.array([[len(masses)]])
@@ -25,6 +30,7 @@ class ClassTree:
             starts, sizes = cuts[:, :-1].ravel(), np.diff(cuts).ravel()
             edges = first_edge + np.arange(len(sizes))
             self.leaf_edges[starts[sizes == 1]] = edges[sizes == 1]
+            self.depths[starts[sizes == 1]] = len(branch_masses)
             class_edges.append(edges[sizes > 1])
             low, high, first_edge = starts[sizes > 1, None], (starts + sizes)[sizes > 1, None], edges[-1] + 1
         self.class_edges = np.concatenate(class_edges).astype(np.int32)
@@ -32,12 +38,21 @@ class ClassTree:
         with np.errstate(divide="ignore"):
             self.log_shares = np.log(branch_masses / branch_masses.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def choices(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every choice on the ways to ``leaves``: the position of its leaf among them, its class and its branch."""
-        owners, edges, levels = np.arange(len(leaves)), self.leaf_edges.take(leaves), []
-        while len(owners):
-            classes = edges // self.branches
-            levels.append((owners, classes, edges - classes * self.branches))
-            below_root = np.flatnonzero(classes)
-            owners, edges = owners.take(below_root), self.class_edges.take(classes.take(below_root))
-        return tuple(map(np.concatenate, zip(*levels)))
+    def ways(self, leaves: np.ndarray, max_choices: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The ways to ``leaves``, in groups of one depth and about ``max_choices`` choices at most.
+
+        A group has the positions of its leaves among them, and the classes and branches by step and leaf.
+        Its leaves ascend, so each way is walked once, and the choices within one class lie side by side.
+        """
+        ascending = np.sort(leaves.astype(np.int64) << 32 | np.arange(len(leaves)))
+        depths = self.depths.take(ascending >> 32)
+        for depth in np.flatnonzero(np.bincount(depths)):
+            alike = ascending[depths == depth]
+            for group in np.array_split(alike, min(len(alike) * depth // max_choices + 1, len(alike))):
+                firsts = np.flatnonzero(run_starts(group >> 32))
+                edges = [self.leaf_edges.take(group[firsts] >> 32)]
+                for _ in range(depth - 1):
+                    edges.append(self.class_edges.take(edges[-1] // self.branches))
+                edges = np.repeat(edges, np.diff(firsts, append=len(group)), axis=1)
+                classes = edges // self.branches
+                yield group & 0xFFFFFFFF, classes, edges - classes * self.branches

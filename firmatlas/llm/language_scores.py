@@ -24,8 +24,13 @@ _TOKENS_PER_TASK = 1 << 24
 _TOTALS = "n_tokens long, n_known long, log_counts double, log_leaves double"
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices large enough that the tokens of each depth of the class tree are worth a pass over the weights."""
+    return text_slices(batches, 4 << 20, reuse_memory=True)
+
+
 def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 4 << 20):
+    for batch in _slices(batches):
         keys, spellings, _ = hashed_tokens(batch["text"])
         encoded = pa.array(keys.view(np.int64)).dictionary_encode()
         codes, spelling = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
@@ -63,7 +68,7 @@ def _task_gradient(
 ) -> Iterator[pa.RecordBatch]:
     """The gradient of one task's texts, cut into shards of ``sums``."""
     sums = None
-    for batch in text_slices(batches):
+    for batch in _slices(batches):
         sums = np.zeros(model.value.layout.gradient_shape) if sums is None else sums
         model.value.add_gradient(weights.value, model.value.events(batch["text"]), sums)
     if sums is not None:
@@ -109,7 +114,7 @@ def train_weights(
 
 def _ask(batches: Iterable[pa.RecordBatch], model: Broadcast, weights: Broadcast) -> Iterator[pa.RecordBatch]:
     """Score the leaves, and the words of the head. All others count as unknown until the join says otherwise."""
-    for batch in text_slices(batches):
+    for batch in _slices(batches):
         events = model.value.events(batch["text"])
         owners, known = owners_of(events.counts), events.ranks >= 0
         log_leaves = model.value.leaf_log_probabilities(weights.value, events) - model.value.log_masses[events.leaves]

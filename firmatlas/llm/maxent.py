@@ -24,7 +24,7 @@ from firmatlas.llm.lookup import Head
 from firmatlas.llm.words import BEGIN, Words, framed, with_end
 
 SMOOTHING = 0.1
-_TOKENS_AT_ONCE = 1 << 14
+_CHOICES_AT_ONCE = 1 << 18
 # A spelling is a word's first five bytes and then this many bits of its hash, which fills a signed long.
 _HASH_BITS = 23
 _INITIALS_SHIFT = _HASH_BITS + 3 * 8
@@ -73,7 +73,9 @@ class Layout:
 
     def rows(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Where the weights of ``features`` for the branches of ``classes`` lie."""
-        return ((features + classes.view(np.uint32) * np.uint32(GOLDEN >> 32)) >> 32 - self.row_bits).astype(np.intp)
+        hashes = features + classes.view(np.uint32) * np.uint32(GOLDEN >> 32)
+        hashes >>= 32 - self.row_bits
+        return hashes.astype(np.intp)
 
 
 def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,26 +121,27 @@ class MaxEnt:
         return Events(keys, ranks, leaves, self.layout.features(keys, spellings, counts), counts)
 
     def _softmaxes(self, weights: np.ndarray, events: Events) -> Iterator[tuple]:
-        """For the choices of some tokens at a time: their token, rows by template, chances by branch, true branch."""
-        for start in range(0, len(events.leaves), _TOKENS_AT_ONCE):
-            owners, classes, taken = self.tree.choices(events.leaves[start : start + _TOKENS_AT_ONCE])
-            owners += start
-            fired = [self.layout.rows(features.take(owners), classes) for features in events.features]
+        """Some tokens at a time, and of their choices: the rows by template, chances by branch and true branch."""
+        for tokens, classes, taken in self.tree.ways(events.leaves, _CHOICES_AT_ONCE):
+            fired = [self.layout.rows(features.take(tokens), classes).ravel() for features in events.features]
             # With all weights at zero, the shares alone give the smoothed unigram model.
-            logits = self.tree.log_shares.take(classes, axis=0)
+            logits = self.tree.log_shares.take(classes.ravel(), axis=0)
+            gathered = np.empty_like(logits)
             for table, rows in zip(weights, fired):
-                logits += table.take(rows, axis=0)
+                # No row is out of range. Wrapping only lets NumPy write straight into ``gathered``.
+                logits += table.take(rows, axis=0, out=gathered, mode="wrap")
             chances = np.ascontiguousarray(logits.T)
             chances -= chances.max(axis=0)
             np.exp(chances, out=chances)
             chances /= chances.sum(axis=0)
-            yield owners, fired, chances, taken
+            yield tokens, fired, chances, taken.ravel()
 
     def leaf_log_probabilities(self, weights: np.ndarray, events: Events) -> np.ndarray:
         """The natural logarithm of P(leaf | history) for each token."""
         found = np.zeros(len(events.leaves))
-        for owners, _, chances, taken in self._softmaxes(weights, events):
-            np.add.at(found, owners, np.log(np.maximum(chances[taken, np.arange(len(taken))], 1e-37)).astype(float))
+        for tokens, _, chances, taken in self._softmaxes(weights, events):
+            logs = np.log(np.maximum(chances.take(taken * len(taken) + np.arange(len(taken))), 1e-37))
+            found[tokens] = logs.reshape(-1, len(tokens)).sum(axis=0, dtype=float)
         return found
 
     def add_gradient(self, weights: np.ndarray, events: Events, sums: np.ndarray) -> None:
@@ -150,8 +153,15 @@ class MaxEnt:
         for _, fired, chances, taken in self._softmaxes(weights, events):
             errors = chances[:-1].astype(float)
             errors -= taken == np.arange(len(errors), dtype=taken.dtype)[:, None]
+            # No sum of errors comes near this unit, so one pass gives a row's uses and its first sum.
+            unit = 4.0 * len(taken)
+            errors[0] += unit
             for table, rows in zip(sums, fired):
-                for totals, values in zip(table, (*errors, None)):
+                both = np.bincount(rows, errors[0], table.shape[1])
+                uses = np.rint(both * (1 / unit))
+                table[-1] += uses
+                table[0] += both - uses * unit
+                for totals, values in zip(table[1:], errors[1:]):
                     totals += np.bincount(rows, values, len(totals))
 
 

@@ -67,8 +67,9 @@ def test_skip_features_see_past_the_previous_word(spark):
 @pytest.mark.parametrize("masses", [[0.1], [1.0] * 1000, [1e12, *[1.1] * 50, 1e12], [2.0**n for n in range(40)]])
 def test_the_shares_on_the_way_to_a_leaf_multiply_to_its_share_of_the_mass(branches, masses):
     tree = ClassTree(np.array(masses), branches)
-    owners, classes, taken = tree.choices(np.arange(len(masses)))
-    found = np.exp(np.bincount(owners, tree.log_shares[classes, taken]))
+    found = np.zeros(len(masses))
+    for leaves, classes, taken in tree.ways(np.arange(len(masses)), max_choices=30):
+        found[leaves] += np.exp(tree.log_shares[classes, taken].sum(axis=0, dtype=float))
     assert found == pytest.approx(np.array(masses) / sum(masses), rel=1e-3, abs=0)
 
 
