@@ -2,6 +2,7 @@
 
 Tables are partitioned by year and month, and below that by archive. An archive is therefore
 replaced as a whole by a retry, and a late shard joins its month without touching the others.
+Where a month has many small archives, they share packs, so that files grow in number with the bytes only.
 
 Records are parsed, checked, typed and written in one pass. Spark's driver only learns a few figures
 for each file written, from which it knows the valid archives, and publishes those by a commit record.
@@ -9,6 +10,7 @@ for each file written, from which it knows the valid archives, and publishes tho
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,7 +20,7 @@ from operator import or_
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import DATASETS, Dataset
@@ -29,6 +31,7 @@ from firmatlas.session import concurrently, parallelism
 from firmatlas.sources import folders, transfers
 from firmatlas.sources.commits import Partition, Stage, read_published, staging
 from firmatlas.sources.load_log import LoadLog, not_yet_loaded
+from firmatlas.sources.packs import ORIGIN, PACK, archive_folders, packs_among, stage_packs_without
 from firmatlas.sources.site import ARCHIVE_KEY, land_archives, with_dataset
 from firmatlas.sources.tables import partition_path, table_writer
 from firmatlas.sources.transfers import Opener, Retries
@@ -46,6 +49,9 @@ _OUTCOMES = pa.schema(
 )
 # An archive up to this size is parsed in about a second, which no shuffle would shorten.
 _SMALL_ARCHIVE_BYTES = 2 << 20
+# More small archives than this in one month of a table go into packs, of about so many zipped bytes each.
+_FOLDERS_PER_MONTH = 32
+_PACK_BYTES = 8 << 20
 # The flags of ``inspect_records`` that reject an archive, with the error of each.
 _FAULTS = {"has_surplus": "a record has surplus fields", "has_bad_amount": "a record has a bad amount"}
 
@@ -62,6 +68,15 @@ class _Load:
     row_count: int = 0
     seconds: float = 0.0
     error: str | None = None
+    is_packed: bool = False
+
+    @property
+    def table_month(self) -> Partition:
+        return self.dataset, self.year, self.month
+
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes is not None and self.size_bytes <= _SMALL_ARCHIVE_BYTES
 
     @property
     def partition(self) -> Partition:
@@ -72,17 +87,21 @@ class _Load:
         return self.error is None and self.row_count > 0
 
 
-def typed_rows(records: DataFrame, dataset: Dataset, partitions: Sequence[str] = ARCHIVE_KEY) -> DataFrame:
+def typed_rows(
+    records: DataFrame, dataset: Dataset, partitions: Sequence[str] = ARCHIVE_KEY, carried: Sequence[str] = ()
+) -> DataFrame:
     """Records as rows of the dataset's table with their ``partitions``, in the order in which they are stored."""
-    rows = cast_to_schema(positional_columns(records, dataset, *partitions), dataset)
+    rows = cast_to_schema(positional_columns(records, dataset, *carried, *partitions), dataset)
     return rows.sortWithinPartitions(*partitions, dataset.key)
 
 
 def stored_row_counts(spark: SparkSession, warehouse: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """How many rows the tables hold from each archive. Only file footers are read."""
+    """How many rows the tables hold from each archive. None of their fields is read."""
 
     def origins(dataset: Dataset) -> DataFrame:
-        table = read_published(spark, warehouse, dataset.name, f"{dataset.typed_schema}, archive_name string")
+        schema = f"{dataset.typed_schema}, {ORIGIN} string, archive_name string"
+        table = read_published(spark, warehouse, dataset.name, schema)
+        table = table.withColumn("archive_name", F.coalesce(ORIGIN, "archive_name"))
         return table.select(F.lit(dataset.name).alias("dataset"), *ARCHIVE_KEY)
 
     rows = stack(concurrently(spark, origins, datasets))
@@ -116,25 +135,70 @@ def _inspected(offers: DataFrame, datasets: Sequence[Dataset], loads: Mapping[in
     return records.unionByName(inspect_records(offers.where(is_large), datasets)) if large else records
 
 
+def _choose_packed(loads: Iterable[_Load]) -> None:
+    small = [load for load in loads if load.is_small]
+    per_month = Counter(load.table_month for load in small)
+    for load in small:
+        load.is_packed = per_month[load.table_month] > _FOLDERS_PER_MONTH
+
+
+def _pack_name(loads: Mapping[int, _Load]) -> Column:
+    """The new pack that takes an archive's rows; null for an archive with a folder of its own."""
+    sizes = Counter()
+    for load in loads.values():
+        if load.is_packed:
+            sizes[load.table_month] += load.size_bytes
+    packs = " ".join(
+        f"WHEN dataset = '{table}' AND year = {year} AND month = {month} THEN {size // _PACK_BYTES + 1}"
+        for (table, year, month), size in sizes.items()
+    )
+    number = F.expr(f"string(pmod(xxhash64(archive_id), CASE {packs} END))")
+    is_large = F.col("archive_id").isin([key for key, load in loads.items() if not load.is_small])
+    return F.when(~is_large, F.concat(F.lit(f"{PACK}{uuid.uuid4().hex[:16]}-"), number))
+
+
+def _placed(offers: DataFrame, datasets: Sequence[Dataset], loads: Mapping[int, _Load]) -> DataFrame:
+    """The inspected records with their ``pack``, if any, and whether each ``is_stored``.
+
+    A folder can be left out of the commit, but a part of a pack cannot. So the task that writes a
+    pack has its archives whole, and holds back those with a fault.
+    """
+    alone = {key: load for key, load in loads.items() if not load.is_packed}
+    in_own_folder = {"pack": F.lit(None).cast("string"), "is_stored": F.col("is_record")}
+    if len(alone) == len(loads):
+        return _inspected(offers, datasets, loads).withColumns(in_own_folder)
+    cores, pack, place = parallelism(offers.sparkSession), _pack_name(loads), ("dataset", "year", "month", "pack")
+    records = inspect_records(offers.where(pack.isNotNull()), datasets, min(len(loads) - len(alone), cores))
+    has_fault = F.expr(f"(error IS NOT NULL OR {' OR '.join(_FAULTS)}) IS TRUE")
+    is_rejected = F.bool_or(has_fault).over(Window.partitionBy(*place, "archive_id"))
+    records = records.withColumn("pack", pack).repartition(cores, *place)
+    records = records.withColumn("is_stored", F.col("is_record") & ~is_rejected)
+    if not alone:
+        return records
+    return records.unionByName(_inspected(offers.where(pack.isNull()), datasets, alone).withColumns(in_own_folder))
+
+
 def _stage_rows(offers: DataFrame, datasets: Sequence[Dataset], stage: Stage, loads: Mapping[int, _Load]) -> None:
     """Write the typed rows of the ``loads`` of like ``datasets``, and note on each what the pass found."""
     # Unlike the pattern that tells an archive's dataset, its stem reaches the scan of a table of answers.
     has_stem = reduce(or_, (F.col("archive_name").startswith(dataset.stem) for dataset in datasets))
     offers = offers.where(has_stem & F.col("dataset").isin([dataset.name for dataset in datasets]))
     findings = Observation()
-    records = _inspected(offers, datasets, loads).observe(
+    records = _placed(offers, datasets, loads).observe(
         findings,
         F.expr("collect_list(if(is_record, NULL, struct(archive_id, tally, seconds, error))) AS summaries"),
         *(F.collect_set(F.when(F.col(flag), F.col("archive_id"))).alias(flag) for flag in _FAULTS),
     )
 
     # Several offers of one name are judged apart, so each has a folder of its own until then.
-    offered = Counter(load.partition for load in loads.values())
-    namesakes = [archive_id for archive_id, load in loads.items() if offered[load.partition] > 1]
+    offered = Counter(load.partition for load in loads.values() if not load.is_packed)
+    namesakes = [key for key, load in loads.items() if not load.is_packed and offered[load.partition] > 1]
     folder = F.concat_ws("-", "archive_name", F.when(F.col("archive_id").isin(namesakes), F.col("archive_id")))
-    records = records.where("is_record").withColumns({"_table": F.col("dataset"), "archive_name": folder})
+    records = records.where("is_stored").withColumn(ORIGIN, F.col("archive_name"))
+    records = records.withColumns({"_table": F.col("dataset"), "archive_name": F.coalesce("pack", folder)})
+    carried = [ORIGIN] * any(load.is_packed for load in loads.values())
     levels, written = ["_table", *ARCHIVE_KEY], folders.new_folder(stage.spark, "_pass", stage.root)
-    table_writer(typed_rows(records, datasets[0], levels), levels).save(written)
+    table_writer(typed_rows(records, datasets[0], levels, carried), levels).save(written)
 
     for archive_id, tally, seconds, error in findings.get["summaries"]:
         load = loads[archive_id]
@@ -181,6 +245,30 @@ def _stage_tables(
     return failures
 
 
+def _publish(stage: Stage, datasets: Sequence[Dataset], judged: Iterable[_Load]) -> None:
+    """Commit the valid archives. Whatever was stored of any ``judged`` one gives way, in a folder or in a pack."""
+    spark, by_name, by_month = stage.spark, {dataset.name: dataset for dataset in datasets}, defaultdict(list)
+    for load in judged:
+        by_month[load.table_month].append(load)
+    filled, replaced = set(), set()
+
+    def settle(table_month: Partition) -> None:
+        (table, year, month), loads = table_month, by_month[table_month]
+        names = {load.archive_name for load in loads}
+        live = archive_folders(spark, f"{stage.warehouse}/{table}", year, month)
+        leaving = {load.archive_name for load in loads if not load.is_packed} | (names & live)
+        arriving = {load.archive_name for load in loads if load.has_rows and not load.is_packed}
+        if packs := packs_among(live):
+            leaving.update(stage_packs_without(stage, by_name[table], year, month, packs, names))
+        if packs or any(load.is_packed for load in loads):
+            arriving.update(packs_among(archive_folders(spark, stage.path(table), year, month)))
+        filled.update([(*table_month, name) for name in arriving])
+        replaced.update([(*table_month, name) for name in leaving])
+
+    concurrently(spark, settle, list(by_month))
+    stage.commit(ARCHIVE_KEY, filled, replaced - filled)
+
+
 def _as_table(spark: SparkSession, loads: Mapping[int, _Load]) -> DataFrame:
     rows = spark.createDataFrame(pa.Table.from_pylist([vars(load) for load in loads.values()], _OUTCOMES))
     return rows.selectExpr(
@@ -226,10 +314,9 @@ def load_archives(
             offers = land_archives(offers, f"{work}/landing", work, opener, retries)
             for archive_id, size_bytes in offers.select("archive_id", _sizes(offers)).collect():
                 loads[archive_id].size_bytes = size_bytes
+        _choose_packed(loads.values())
         failures = _stage_tables(offers, datasets, stage, loads)
-        filled = {load.partition for load in loads.values() if load.has_rows}
-        judged = {load.partition for load in loads.values() if load.dataset not in failures}
-        stage.commit(ARCHIVE_KEY, filled, judged - filled)
+        _publish(stage, datasets, (load for load in loads.values() if load.dataset not in failures))
 
     outcomes = _as_table(spark, loads)
     log.append(outcomes, F.col("status"))

@@ -14,6 +14,7 @@ from firmatlas.operators.joins import attach
 from firmatlas.plans.storage.snapshots import is_stored_by_archive
 from firmatlas.sources import folders
 from firmatlas.sources.commits import REPLACED, STAGES, finish_commit
+from firmatlas.sources.packs import ORIGIN, PACK
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.tables import read_table, write_partitions
 from firmatlas.sources.workspace import Workspace, workspace
@@ -79,7 +80,7 @@ class _Rewrite:
         if (journal := self._open_journal()) is None:
             return
         rows = self.spark.read.parquet(journal)
-        levels = [name for name in rows.columns if name not in (*PARTNERS.fields, "changed")]
+        levels = [name for name in rows.columns if name not in (*PARTNERS.fields, ORIGIN, "changed")]
         ordered = rows.drop("changed").sortWithinPartitions(*levels, PARTNERS.key)
         write_partitions(ordered, f"{self.root}/{PARTNERS.name}", levels)
         months = rows.groupBy(*(F.col(name).cast("int").alias(name) for name in PERIOD_COLUMNS))
@@ -101,11 +102,14 @@ class _Rewrite:
         # Levels are read as text, so that each folder is written back under the very name that it has.
         table = f"{self.root}/{PARTNERS.name}"
         levels = [*PERIOD_COLUMNS, *["archive_name"] * is_stored_by_archive(self.spark, table)]
-        stored = read_table(self.spark, table, ", ".join([_FIELDS, *(f"{level} string" for level in levels)]))
+        schema = ", ".join([_FIELDS, *(f"{name} string" for name in (ORIGIN, *levels))])
+        stored = read_table(self.spark, table, schema)
         folder = F.concat_ws("/", *levels)
         affected = _flagged(stored, persons).where(_IS_AFFECTED).agg(F.collect_set(folder)).first()[0]
         if not affected:
             return
+        if not any(f"/{PACK}" in path for path in affected):
+            stored = stored.drop(ORIGIN)
         journals = f"{self.root}/{_JOURNALS}"
         with folders.scratch_folder(self.spark, "journal", journals, lambda path: path == self._open_journal()) as path:
             _erased(_flagged(stored.where(folder.isin(affected)), persons)).write.parquet(path)
