@@ -8,13 +8,14 @@ import pytest
 
 from firmatlas.catalog import PARTNERS
 from firmatlas.plans.ingest import loader
+from firmatlas.plans.ingest.calendar import calendar_driven_ingest
 from firmatlas.plans.ingest.loader import load_archives, stored_row_counts
 from firmatlas.plans.storage.erasure import erase_persons
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.site import recorded_offers
 from firmatlas.streaming.ingest import ingest_landed_archives
-from tests.building import answers, write_tables, zipped
+from tests.building import START, answers, write_tables, zipped
 from tests.comparing import assert_same_rows
 from tests.stopping import stopping
 
@@ -87,3 +88,12 @@ def test_a_stopped_load_of_packs_is_repeated_without_doubling(spark, tmp_path, m
     load(spark, tmp_path / "again", warehouse, shards())
     assert counts(spark, warehouse) == {f"Socios{n}": 2 for n in range(SHARDS)}
     assert len(files_of(warehouse)) == 1
+
+
+def test_calendar_runs_pack_their_month_and_retry_only_the_faulty(spark, tmp_path):
+    probe = {"entry_id": 1, "logged_at": START, "year": 2030, "month": 3, "event": "probe", "http_status": 200}
+    offered = [answer | {"year": 2030} for answer in answers(*shards(), *faulty())]
+    source = write_tables(tmp_path / "source", source_archives=offered, load_log=[probe])
+    runs = calendar_driven_ingest(spark, source, ["2030-04-15", "2030-03-20"], str(tmp_path / "warehouse"))
+    assert_same_rows(runs, [(1, 2030, 3, True, SHARDS, 0, 2, 2 * SHARDS), (2, 2030, 3, True, 0, SHARDS, 2, 0)])
+    assert len(files_of(tmp_path / "warehouse")) == 1
