@@ -10,6 +10,7 @@ from firmatlas.catalog import PARTNERS
 from firmatlas.plans.ingest import loader
 from firmatlas.plans.ingest.calendar import calendar_driven_ingest
 from firmatlas.plans.ingest.loader import load_archives, stored_row_counts
+from firmatlas.plans.ingest.monthly import unlisted_site_ingest
 from firmatlas.plans.storage.erasure import erase_persons
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.registry import Registry
@@ -97,3 +98,11 @@ def test_calendar_runs_pack_their_month_and_retry_only_the_faulty(spark, tmp_pat
     runs = calendar_driven_ingest(spark, source, ["2030-04-15", "2030-03-20"], str(tmp_path / "warehouse"))
     assert_same_rows(runs, [(1, 2030, 3, True, SHARDS, 0, 2, 2 * SHARDS), (2, 2030, 3, True, 0, SHARDS, 2, 0)])
     assert len(files_of(tmp_path / "warehouse")) == 1
+
+
+def test_archives_found_by_address_are_counted_one_by_one_in_their_pack(spark, tmp_path):
+    source = write_tables(tmp_path / "source", source_archives=answers(*shards(), *faulty()))
+    report = unlisted_site_ingest(spark, source, reach=50, warehouse=str(tmp_path / "warehouse"))
+    expected = [(name, "loaded", 2) for _, name, _ in shards()] + [(name, "failed", None) for _, name, _ in faulty()]
+    assert_same_rows(report.where("status != 'absent'").select("archive_name", "status", "row_count"), expected)
+    assert len(files_of(tmp_path / "warehouse")) == 1
