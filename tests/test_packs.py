@@ -15,7 +15,7 @@ from firmatlas.plans.storage.erasure import erase_persons
 from firmatlas.sources.feeds import SOURCE_ARCHIVES
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.site import recorded_offers
-from firmatlas.streaming.ingest import ingest_landed_archives
+from firmatlas.streaming.ingest import ingest_landed_archives, scheduled_incremental_ingest
 from tests.building import START, answers, write_tables, zipped
 from tests.comparing import assert_same_rows
 from tests.stopping import stopping
@@ -106,3 +106,10 @@ def test_archives_found_by_address_are_counted_one_by_one_in_their_pack(spark, t
     expected = [(name, "loaded", 2) for _, name, _ in shards()] + [(name, "failed", None) for _, name, _ in faulty()]
     assert_same_rows(report.where("status != 'absent'").select("archive_name", "status", "row_count"), expected)
     assert len(files_of(tmp_path / "warehouse")) == 1
+
+
+def test_a_scheduled_run_writes_one_file_a_month_for_its_small_archives(spark, tmp_path):
+    source = write_tables(tmp_path / "source", source_archives=answers(*shards(3), *shards(4), *faulty(4)))
+    status = scheduled_incremental_ingest(spark, source, str(tmp_path / "warehouse"))
+    assert_same_rows(status, [("socios", 2024, 3, SHARDS, 0, 2 * SHARDS), ("socios", 2024, 4, SHARDS, 2, 2 * SHARDS)])
+    assert len(files_of(tmp_path / "warehouse")) == 2
