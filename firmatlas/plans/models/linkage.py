@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import defaults
@@ -11,30 +11,42 @@ from firmatlas.functions.evaluation import once
 from firmatlas.functions.labels import is_headquarters
 from firmatlas.functions.periods import checked_month
 from firmatlas.functions.text import fold, with_typos
-from firmatlas.operators.joins import attach, stack
+from firmatlas.operators.joins import attach
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.workspace import save, saving_for_now
 
 
+def _letters(name: str) -> Column:
+    return F.replace(fold(name), F.lit(" "))
+
+
 def _name_keys(rows: DataFrame) -> DataFrame:
-    """``rows`` once for their ``name`` and once, with ``edits`` 1, for each way to drop a letter of it."""
-    rows = rows.withColumn("letters", F.replace("name", F.lit(" "))).withColumn("whole", F.xxhash64("letters"))
-    keys = rows.withColumn("key", F.explode(F.array_distinct(with_typos("letters"))))
-    return keys.withColumn("edits", F.expr("int(key != whole)")).drop("name", "letters", "whole")
+    """``rows`` once for their ``letters`` at their ``cep`` and once, with ``edits`` 1, for each way to drop one."""
+    forms = rows.withColumn("whole", F.xxhash64("letters"))
+    forms = forms.withColumn("form", F.explode(F.array_distinct(with_typos("letters"))))
+    keys = forms.withColumns({"key": F.xxhash64("form", "cep"), "edits": F.expr("int(form != whole)")})
+    return keys.drop("letters", "cep", "whole", "form")
 
 
-def _companies_by_key(registry: Registry) -> DataFrame:
-    """Per name key, alone and with each postcode, the ``first`` and the ``last`` company that has it.
+def _best_fits(asked: DataFrame, companies: DataFrame) -> DataFrame:
+    """The ``letters`` and ``cep`` in ``asked`` that fit a company, with the closest ``company``; null for a tie.
 
-    Two companies are enough to show that a key is ambiguous, so namesakes never meet an entry in pairs.
+    The first and the last company are enough to show a tie, so namesakes never meet an entry in pairs.
+    Both sides are distinct before they are unfolded into keys. Only names a letter apart then share
+    a key, so none is hot, and one shuffle of bare numbers and company keys serves grouping and join.
     """
-    names = registry.keyed(COMPANIES).select(
-        "cnpj_basico", once(fold("razao_social")).alias("name")
-    ).dropna().distinct()
-    places = registry.keyed(ESTABLISHMENTS).where(is_headquarters()).select("cnpj_basico", "cep").dropna().distinct()
-    named = stack([names.withColumn("cep", F.lit("")), attach(places, names, "cnpj_basico", "inner")])
-    keys = _name_keys(named).groupBy("key", "cep", F.col("edits").alias("their_edits"))
-    return keys.agg(F.min("cnpj_basico").alias("first"), F.max("cnpj_basico").alias("last"))
+    span = F.min("first").alias("first"), F.max("last").alias("last")
+    asked = save(asked.distinct().withColumn("entry", F.monotonically_increasing_id()))
+    bearers = companies.selectExpr("letters", "cep", "cnpj_basico AS first", "cnpj_basico AS last")
+    known = _name_keys(save(bearers.groupBy("letters", "cep").agg(*span))).repartition("key")
+    known = known.groupBy("key", "edits").agg(*span).withColumnRenamed("edits", "their_edits")
+    # Spark would judge the keys by the size of the names, and broadcast far more than it means to.
+    fits = _name_keys(asked).join(known.hint("merge"), "key")
+    levels = fits.groupBy("entry", F.expr("edits + their_edits AS doubt")).agg(*span)
+    best = levels.groupBy("entry").agg(F.min(F.struct("doubt", "first", "last")).alias("best"))
+    return asked.join(best, "entry").selectExpr(
+        "letters", "cep", "if(best.first = best.last, best.first, NULL) AS company"
+    )
 
 
 def link_entries(
@@ -47,22 +59,23 @@ def link_entries(
     alone may be a namesake's; then the closer spelling wins. An entry is matched only if a single
     company has the best evidence. Equal names with equal postcodes get equal matches.
     """
-    # A digest stands for the name beside each of its keys, of which a long name has many.
-    spark, asked = entries.sparkSession, ["digest", "postcode"]
-    with saving_for_now(spark, "linkage") as lasting:
-        wanted = entries.select(once(fold(name)).alias("name"), F.coalesce(postcode, F.lit("")).alias("postcode"))
-        wanted = wanted.where("name IS NOT NULL").distinct().withColumn("digest", F.unhex(F.md5("name")))
-        probes = _name_keys(wanted.withColumn("cep", F.expr("explode(array_distinct(array(postcode, '')))")))
-        fits = attach(probes, _companies_by_key(registry), ["key", "cep"], "inner")
-        fits = fits.select(
-            *asked, F.expr("struct(cep = '' AS elsewhere, edits + their_edits AS edits) AS doubt"), "first", "last"
-        )
-        levels = fits.groupBy(*asked, "doubt").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        best = levels.groupBy(*asked).agg(F.min(F.struct("doubt", "first", "last")).alias("best"))
-        matches = best.where("best.first = best.last").selectExpr(*asked, "best.first AS matched_key")
-        matches = save(matches, lasting)
-    own = {"_digest": F.unhex(F.md5(fold(name))), "_postcode": F.coalesce(postcode, F.lit(""))}
-    return attach(entries.drop("matched_key").withColumns(own), matches, dict(zip(own, asked))).drop(*own)
+    with saving_for_now(entries.sparkSession, "linkage") as lasting:
+        wanted = entries.select(once(_letters(name)).alias("letters"), F.coalesce(postcode, F.lit("")).alias("cep"))
+        wanted = save(wanted.where("letters IS NOT NULL"))
+        names = registry.keyed(COMPANIES).select("cnpj_basico", once(_letters("razao_social")).alias("letters"))
+        names = save(names.dropna().distinct())
+        places = registry.keyed(ESTABLISHMENTS).where(is_headquarters()).select("cnpj_basico", "cep").dropna()
+        near = _best_fits(wanted.where("cep != ''"), attach(places.distinct(), names, "cnpj_basico", "inner"))
+        near = save(near.withColumnRenamed("company", "_near").withColumn("_is_near", F.lit(True)), lasting)
+
+        # Only an entry that nothing fits at its postcode is looked for elsewhere.
+        rest = attach(wanted, near, ["letters", "cep"], "anti")
+        far = _best_fits(rest.withColumn("cep", F.lit("")), names.withColumn("cep", F.lit("")))
+        far = save(far.selectExpr("letters", "company AS _far"), lasting)
+    own = {"_letters": _letters(name), "_postcode": F.coalesce(postcode, F.lit(""))}
+    linked = attach(entries.drop("matched_key").withColumns(own), near, {"_letters": "letters", "_postcode": "cep"})
+    linked = attach(linked, far, {"_letters": "letters"}).withColumn("matched_key", F.expr("if(_is_near, _near, _far)"))
+    return linked.drop(*own, "_near", "_is_near", "_far")
 
 
 def link_customers(

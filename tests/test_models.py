@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from firmatlas.plans.models import linkage
 from firmatlas.plans.models.closure_risk import closure_risk_model
 from firmatlas.plans.models.clusters import municipality_clusters
 from firmatlas.plans.models.divisions import activity_from_name
@@ -321,6 +322,30 @@ def test_identities_of_planted_people_under_colliding_masks(spark, tmp_path):
     assert precision > 0.99 and recall > 0.9, (precision, recall)
 
 
+def test_only_entries_without_a_fit_at_their_postcode_are_looked_for_elsewhere(spark, tmp_path, monkeypatch):
+    firms = dict(zip("12345", [("ALFA", "100"), ("BETA", "200"), ("GAMAS", "300"), ("GAMAX", "300"), ("GAMA", "9")]))
+    source = write_tables(
+        tmp_path / "registry",
+        empresas=[{"cnpj_basico": key, "razao_social": name} for key, (name, _) in firms.items()],
+        estabelecimentos=[
+            {"cnpj_basico": key, "cep": cep, "identificador_matriz_filial": "1"} for key, (_, cep) in firms.items()
+        ],
+    )
+    unfolded, name_keys = [], linkage._name_keys
+
+    def noting(rows):
+        if "entry" in rows.columns:
+            unfolded.extend(rows_of(rows.select("letters", "cep")))
+        return name_keys(rows)
+
+    monkeypatch.setattr(linkage, "_name_keys", noting)
+    # A tie at the postcode stands, although one company elsewhere has the very name.
+    expected = [("ALF", "100", "1"), ("BET", "998", "2"), ("BET", "999", "2"), ("GAMA", "300", None)]
+    spark.createDataFrame([row[:2] for row in expected], "name string, cep string").write.parquet(f"{tmp_path}/list")
+    assert_same_rows(link_customers(spark, source, f"{tmp_path}/list", name="name", postcode="cep"), expected)
+    assert_same_rows(unfolded, [*(row[:2] for row in expected), ("BET", "")])
+
+
 def test_customers_are_linked_by_name_and_then_by_postcode(spark, tmp_path):
     firms = {
         "1": ("Padaria São João", "100"),
