@@ -48,14 +48,14 @@ def score_quality(
     keep_share: float = 0.99,
     prior_documents: float = 10,
     max_training_documents: int = 50_000,
-    max_training_bytes: int | None = 12 << 20,
+    max_training_bytes: int | None = None,
 ) -> DataFrame:
     """Per document ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``bucket``, ``threshold``, ``kept``, ``fitted``.
 
     ``trusted`` lists the ``doc_id`` of good documents. A hash deals all texts into two folds, and each fold
     is scored by a model of the other's trusted ones, so no text is judged by a model that has seen it.
-    A model is ``fitted`` on a seeded sample within the two bounds; ``max_training_bytes=None`` lifts both,
-    as training is distributed.
+    Every trusted document is ``fitted``, as training is distributed. Only a caller who sets
+    ``max_training_bytes`` gets models of a seeded sample, within that and ``max_training_documents``.
 
     A language's ``threshold`` is the perplexity that ``keep_share`` of its trusted documents do not
     exceed, drawn towards that of all languages as if by ``prior_documents`` more. Only without any trusted

@@ -78,6 +78,12 @@ def test_thresholds_are_by_language_and_odd_rows_are_scored(spark):
     assert len(thirds) == 3 and max(thirds.values()) - min(thirds.values()) < 8
 
 
+def test_every_trusted_document_is_learned_from_however_much_text_there_is(spark):
+    # Made-up texts of one long word each, 32 MB in all.
+    docs = spark.range(64).selectExpr("id AS doc_id", "concat('w ', id, ' ', repeat('x', 500000)) AS text")
+    assert score_quality(docs, docs.select("doc_id")).where("fitted").count() == 64
+
+
 def test_without_trusted_text_all_is_kept_and_no_rows_give_none(spark):
     nobody = spark.createDataFrame([], "doc_id long")
     assert score_quality(documents(spark, [(1, "a b")]), nobody).first().kept
