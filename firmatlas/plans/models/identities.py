@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import PARTNERS
+from firmatlas.functions.evaluation import once
 from firmatlas.functions.labels import FOREIGN_PARTNER, PERSONAL_PARTNER
 from firmatlas.functions.text import fold, with_typos
 from firmatlas.operators.components import connected_components
@@ -17,6 +18,8 @@ DELIVERED = ("cnpj_basico", "identificador_socio", "nome_do_socio", "cpf_cnpj_do
 
 # Connecting words of Portuguese names, which come and go between spellings.
 PARTICLES = ("DE", "DA", "DO", "DAS", "DOS")
+# The spellings of a block are compared within one row if their names have at most so many letters in all.
+LETTERS_AT_ONCE = 20_000
 
 
 def _identifier(text: Column) -> Column:
@@ -53,6 +56,35 @@ def _keys(spellings: DataFrame, forms: Column) -> DataFrame:
     return exploded.select("spelling", "root", F.concat_ws("~", "block", "form").alias("key"))
 
 
+def _with_short_forms(spellings: DataFrame) -> DataFrame:
+    """Add the hashed ``short_forms``: the first and last name, and what remains when trailing words are left off."""
+    rows = spellings.withColumn("words", F.split("name", " "))
+    rows = rows.withColumn("ends", F.expr("concat_ws(' ', words[0], element_at(words, -1))"))
+    beginnings = F.expr("transform(sequence(2, size(words) - 1), n -> xxhash64(array_join(slice(words, 1, n), ' ')))")
+    forms = F.when(F.size("words") > 2, F.concat(with_typos("ends"), beginnings)).otherwise(F.array())
+    return rows.withColumn("short_forms", forms).drop("words", "ends")
+
+
+def _related(spellings: DataFrame, letters_at_once: int = LETTERS_AT_ONCE) -> DataFrame:
+    """``spellings`` without those that share no form with another of their block, and so can join nobody.
+
+    A name has more forms than letters, and most that meet in a block are strangers. Here each
+    travels once, and its forms are made where its block is. A block too large for that is kept
+    whole, for the joins by key to spread.
+    """
+    sizes = spellings.groupBy("block").agg(F.count("*").alias("count"), F.sum(F.length("name")).alias("letters"))
+    sizes = sizes.where("count > 1").select("block", (F.col("letters") > letters_at_once).alias("is_crowded"))
+    contested = save(attach(spellings, sizes, "block", "inner"))
+
+    members = _with_short_forms(contested.where("NOT is_crowded").repartition("block"))
+    forms = F.array_distinct(F.concat(with_typos("name"), "short_forms")).alias("forms")
+    blocks = members.groupBy("block").agg(F.collect_list(F.struct("spelling", "name", forms)).alias("members"))
+    blocks = blocks.withColumn("pooled", once(F.sort_array(F.flatten("members.forms"))))
+    blocks = blocks.withColumn("shared", once(F.expr("filter(pooled, (form, at) -> form = get(pooled, at + 1))")))
+    related = blocks.selectExpr("block", "inline(filter(members, member -> arrays_overlap(member.forms, shared)))")
+    return related.select(spellings.columns).unionByName(contested.where("is_crowded").select(spellings.columns))
+
+
 def _join_typos(spellings: DataFrame) -> DataFrame:
     """``spellings`` with one ``root`` for those that typos within a block lead from one to another."""
     keys = _keys(spellings.withColumn("root", F.col("spelling")), with_typos("name"))
@@ -65,13 +97,9 @@ def _join_typos(spellings: DataFrame) -> DataFrame:
 def _full_names(spellings: DataFrame) -> DataFrame:
     """Each ``root`` that is a short form of exactly one ``full`` name, which is itself short for none.
 
-    Short forms are the first and last name, and what remains when trailing words are left off. A
-    short form only ever follows a full name and never leads to one, so it cannot join two persons.
+    A short form only ever follows a full name and never leads to one, so it cannot join two persons.
     """
-    long = spellings.withColumn("words", F.split("name", " ")).where("size(words) > 2")
-    long = long.withColumn("ends", F.expr("concat_ws(' ', words[0], element_at(words, -1))"))
-    beginnings = F.expr("transform(sequence(2, size(words) - 1), n -> xxhash64(array_join(slice(words, 1, n), ' ')))")
-    offered, own = _keys(long, F.concat(with_typos("ends"), beginnings)), _keys(spellings, with_typos("name"))
+    offered, own = _keys(_with_short_forms(spellings), F.col("short_forms")), _keys(spellings, with_typos("name"))
 
     def fitted_by(offers: DataFrame) -> DataFrame:
         """Two different owners of a key are enough to show that it is ambiguous."""
@@ -112,9 +140,7 @@ def _with_branch(rows: DataFrame) -> DataFrame:
 
 def _identify(complete: DataFrame) -> DataFrame:
     """Add ``person_id`` and the usual ``person_name`` to appearances that have a spelling."""
-    spellings = complete.select("spelling", "block", "name").distinct()
-    contested = spellings.groupBy("block").count().where("count > 1").select("block")
-    spellings = save(_join_typos(save(attach(spellings, contested, "block", "semi"))))
+    spellings = save(_join_typos(save(_related(complete.select("spelling", "block", "name").distinct()))))
     roots = attach(spellings.select("spelling", "root").distinct(), _full_names(spellings), "root")
     rows = attach(complete, roots, "spelling").withColumn("root", F.coalesce("full", "root", "spelling"))
     rows, person = save(_with_generation(_with_branch(save(rows.drop("full"))))), ["root", "branch", "generation"]

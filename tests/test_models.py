@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from firmatlas.plans.models import linkage
+from firmatlas.plans.models import identities, linkage
 from firmatlas.plans.models.closure_risk import closure_risk_model
 from firmatlas.plans.models.clusters import municipality_clusters
 from firmatlas.plans.models.divisions import activity_from_name
@@ -304,6 +304,14 @@ def test_conflicting_initials_part_namesakes_and_very_long_names_still_match(spa
     assert found == ["ab", "c", "def", "g", "hi", "jk", "l"]
 
 
+def test_only_related_spellings_and_crowded_blocks_are_joined_by_key(spark):
+    related = ["ANA LIMA", "ANA LIMO", "RUI PAZ MELO", "RUI MELO", "EVA REIS NETO", "EVA REIS"]
+    blocks = {"1": [*related, "TOM BRAGA"], "2": ["TOM BRAGA", "IVO SA"], "3": ["A" * 60, "B" * 60], "4": ["C" * 200]}
+    rows = [(f"{block}|{name}", block, name) for block, names in blocks.items() for name in names]
+    found = identities._related(spark.createDataFrame(rows, "spelling string, block string, name string"), 100)
+    assert_same_rows(found, [row for row in rows if row[2] in related or row[1] == "3"])
+
+
 def test_identities_of_planted_people_under_colliding_masks(spark, tmp_path):
     chance = random.Random(0)
     given = "ANA JOSE MARIA PAULO CARLA PEDRO LUCIA BRUNO RITA TIAGO HELENA MARCOS".split()
