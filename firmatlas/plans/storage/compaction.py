@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 # In a table that the loader made, this folder takes the place of all of a month's archives.
 COMPACTED = "archive_name=compacted"
+# One task receives and sorts each file's rows, so a file is bounded by their size in memory too.
+BYTES_PER_FILE = 256 << 20
 
 
 def _with_places(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -34,9 +36,12 @@ def _with_places(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 def _contents(rows: DataFrame, columns: Sequence[str], *groups: str) -> DataFrame:
-    """Per group, a count and a checksum that change if a row is lost, doubled or altered."""
+    """Per group, a count and a checksum that change if a row is lost, doubled or altered, and the rows' size."""
     checksum = F.sum(fingerprint(columns).cast("decimal(20, 0)"))
-    return rows.groupBy(*groups).agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+    kinds = dict(rows.dtypes)
+    texts = (f"coalesce(octet_length(`{name}`), 0)" for name in columns if kinds[name] == "string")
+    size = F.sum(F.expr(" + ".join([f"{8 * len(columns)}L", *texts])))
+    return rows.groupBy(*groups).agg(F.count("*").alias("rows"), checksum.alias("checksum"), size.alias("bytes"))
 
 
 def months_being_loaded(spark: SparkSession, warehouse: str, dataset: Dataset) -> set[tuple[int, int]]:
@@ -47,7 +52,11 @@ def months_being_loaded(spark: SparkSession, warehouse: str, dataset: Dataset) -
 
 @leaves_only_its_result
 def compact_table(
-    spark: SparkSession, warehouse: str, name: str = ESTABLISHMENTS.name, rows_per_file: int = MAX_ROWS_PER_FILE
+    spark: SparkSession,
+    warehouse: str,
+    name: str = ESTABLISHMENTS.name,
+    rows_per_file: int = MAX_ROWS_PER_FILE,
+    bytes_per_file: int = BYTES_PER_FILE,
 ) -> DataFrame:
     """Compact every month of the stored table ``name``, and describe the months as they are afterwards.
 
@@ -55,7 +64,8 @@ def compact_table(
     of that copy are compared with the live month by count and checksum, and only then take its
     place, by one commit: readers see the old files or the new, also if the run stops. A row's old
     place breaks ties, so a very large company, even one of identical rows, spreads over
-    neighbouring files instead of filling one task.
+    neighbouring files instead of filling one task. A file takes about ``rows_per_file`` rows or
+    ``bytes_per_file`` uncompressed bytes, whichever is less, but a month never gets more files than it had.
     """
     dataset = dataset_named(name)
     table = Registry(spark, warehouse).table_path(dataset)
@@ -65,18 +75,18 @@ def compact_table(
 
     live = _with_places(spark, table, dataset.typed_schema)
     files = _contents(live, dataset.columns, *PERIOD_COLUMNS, "file").groupBy(*PERIOD_COLUMNS)
-    sums = (F.sum(figure).alias(figure) for figure in ("rows", "checksum"))
+    sums = (F.sum(figure).alias(figure) for figure in ("rows", "checksum", "bytes"))
     before = save(files.agg(*sums, F.count("*").alias("files_before")))
 
     def compact(month: Row) -> None:
         copy = partition_path(stage.path(name), {"year": month.year, "month": month.month})
         data = f"{copy}/{COMPACTED}" if by_archive else copy
-        count = min(math.ceil(month.rows / rows_per_file), month.files_before)
+        count = min(math.ceil(max(month.rows / rows_per_file, month.bytes / bytes_per_file)), month.files_before)
         rows = live.where(snapshot_filter(month.year, month.month)).withColumn("tie", F.xxhash64("file", "position"))
         ranges = rows.select(*dataset.columns, "tie").repartitionByRange(count, dataset.key, "tie").drop("tie")
         table_writer(ranges.sortWithinPartitions(dataset.key), max_rows_per_file=0).save(data)
         written = spark.read.schema(ranges.schema).parquet(data)
-        if tuple(_contents(written, dataset.columns).first()) != (month.rows, month.checksum):
+        if tuple(_contents(written, dataset.columns).first()) != (month.rows, month.checksum, month.bytes):
             raise RuntimeError(f"compacting {table} would change {month.year}-{month.month}; it is left as it was")
 
     if busy:

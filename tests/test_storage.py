@@ -103,6 +103,15 @@ def test_compaction_keeps_the_rows_in_files_of_separate_key_ranges(spark, scatte
         assert month[2:7] == (len(in_file_order), in_file_order.count(""), len(set(present)), present[0], present[-1])
 
 
+def test_a_month_of_few_but_wide_rows_is_compacted_by_several_tasks(spark, tmp_path):
+    wide = [{"cnpj_basico": f"{n:04d}", "nome_fantasia": "x" * 10_000} for n in range(200)]
+    rows = Registry(spark, write_tables(tmp_path / "source", estabelecimentos=wide)).table(ESTABLISHMENTS)
+    write_partitions(rows, f"{tmp_path}/estabelecimentos", max_rows_per_file=20)
+    report = compact_table(spark, str(tmp_path), bytes_per_file=600_000).first()
+    assert (report.row_count, report.files_before, report.files_after) == (200, 10, 4)
+    assert all(pq.read_metadata(path).num_rows <= 60 for path in files_in(tmp_path / "estabelecimentos"))
+
+
 def test_compaction_replaces_a_padded_month_folder(spark, scattered):
     year = Path(scattered.root, "estabelecimentos", "year=2024")
     (year / "month=2").rename(year / "month=02")
