@@ -1,15 +1,21 @@
-"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), counted and scored by joins.
+"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), counted and scored by shuffles.
 
-The model is a table of one ``weight`` per n-gram. Interpolation multiplies the shorter context's
+The model is a table of weights by n-gram. Interpolation multiplies the shorter context's
 probability by a factor for a known context and by another for a known n-gram, so a text's log
 probability is a constant per token plus the weights of the n-grams that it holds, whatever their
 order. Each of those terms can be looked up in any shard, independently of the others.
+
+A text's n-grams are several times its size, so they are never all on disk at once. An n-gram shares
+its last word but one with its context and its suffix, and training goes in passes over that word.
+Within a pass, n-grams are counted by context and weighed by suffix. Only distinct ones meet under
+such a key, so even the commonest has no more of them than the vocabulary has words.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,25 +25,47 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.arrays import column, owners_of, ranges, text_slices
+from firmatlas.llm.arrays import column, owners_of, ranges, run_starts, text_slices
 from firmatlas.llm.corpus import shared, texts_of
-from firmatlas.llm.lookup import Head, KeyFilter, answered, commonest, requests
+from firmatlas.llm.lookup import Head, KeyFilter, commonest
+from firmatlas.llm.shards import MESSAGES, Spread, bundled, looked_up, received, summed, unbundled
 from firmatlas.llm.words import BEGIN, Words, framed, with_end
-from firmatlas.operators.joins import attach, stack
-from firmatlas.sources.workspace import Workspace, workspace
+from firmatlas.operators.joins import stack
+from firmatlas.sources.workspace import Workspace, new_table_path, workspace
+
+# Less text than this is taken in a single pass.
+PASS_BYTES = 8 << 20
 
 # An n-gram's key is the exclusive or of its words' hashes, each rotated this much more than the next.
 _ROTATION = 7
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Counted n-grams are stored in bundles of about this many, and a context is never split.
+_BUNDLE_ROWS = 4096
+# Of counted n-grams: how many they are, the sum of their counts, and how many have each count from 1 to 4.
+_FIGURES = ("grams", "total", "seen_1", "seen_2", "seen_3", "seen_4")
+# Bundles of keys: with their weights, with their counts if those are not small, and with their probabilities.
+_WEIGHTS = "weights binary, common binary, shorter binary"
+_LEAST_COMMON = 4
+_MAX_FILTER_WORDS = 1 << 21
+_SCORES = "doc_id long, n_tokens long, weight double"
+# The kinds of message: rows that ask for a key's value, the values, and sums that only pass through.
+_ASKING, _VALUES, _SUMS = range(3)
+
+Batches = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` holds ``key``, ``count`` and ``weight``. All logarithms are natural."""
+    """``weights`` holds the bundles of about so many ``ngrams``. All logarithms are natural.
+
+    An n-gram that is a context as well has an entry for each part, and their weights add up.
+    """
 
     order: int
     log_unknown: float
     weights: DataFrame
+    ngrams: int
+    text_bytes: int
 
 
 def _histories(texts: pa.Array, order: int, lead: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -48,17 +76,17 @@ def _histories(texts: pa.Array, order: int, lead: int) -> tuple[list[np.ndarray]
     return [tokens[places - back] for back in range(order)], words.counts + 1
 
 
-def _ngram_rows(batches: Iterable[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        yield pa.record_batch([words.view(np.int64) for words in _histories(batch["text"], len(names), 0)[0]], names)
+def _turned(words: np.ndarray, back: int) -> np.ndarray:
+    return words << back * _ROTATION % 64 | words >> -back * _ROTATION % 64
 
 
-def _key(names: list[str]) -> Column:
-    turned = (
-        F.shiftleft(name, back * _ROTATION % 64).bitwiseOR(F.shiftrightunsigned(name, -back * _ROTATION % 64))
-        for back, name in enumerate(names)
-    )
-    return reduce(Column.bitwiseXOR, turned)
+def _key(words: Sequence[np.ndarray]) -> np.ndarray:
+    return reduce(np.bitwise_xor, (_turned(hashes, back) for back, hashes in enumerate(words)))
+
+
+def _context(words: Sequence[np.ndarray]) -> np.ndarray:
+    """The key under which n-grams are counted. Single words have no context, and go by their own."""
+    return _key(words[1:] or words)
 
 
 def discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
@@ -71,85 +99,261 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
     return _FALLBACK_DISCOUNTS
 
 
-def _count_levels(docs: DataFrame, names: list[str], work: Workspace) -> list[tuple[DataFrame, list[int]]]:
-    """From unigrams up: the counted n-grams, how many they are, and how many have each count from 1 to 4."""
-    schema = ", ".join(f"{name} long" for name in names)
-    rows = texts_of(docs).select("text").mapInArrow(partial(_ngram_rows, names=names), schema)
-    measure = F.array(F.count("*"), *(F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)))
-    levels = []
-    for size in range(len(names), 0, -1):
-        # Below the top order, an n-gram counts the different words that it follows.
-        rows, figures = work.save_measured(rows.groupBy(*names[:size]).count(), measure)
-        levels.insert(0, (rows, figures))
-    return levels
-
-
-def _weigh_levels(docs: DataFrame, order: int, kept: Workspace) -> tuple[float, list[DataFrame]]:
-    """The log probability of an unknown word, and the weights of each order's n-grams and contexts."""
-    names = [f"back_{back}" for back in range(order)]
-    with workspace(docs.sparkSession, "ngram-counts") as counted:
-        levels = _count_levels(docs, names, counted)
-        uniform = 1 / (levels[0][1][0] + 1)
-        log_unknown, terms, shorter = math.log(uniform), [], None
-        for size, (grams, (_, *counts_of_counts)) in enumerate(levels, 1):
-            discount = F.element_at(F.lit(list(discounts(counts_of_counts))), F.least("count", F.lit(3)).cast("int"))
-            sums = [F.sum("count").alias("total"), F.sum(discount).alias("spare")]
-            if size == 1:
-                total, spare = grams.agg(*sums).first()
-                log_unknown += math.log(spare / total) if total else 0
-                grams = grams.withColumns({"total": F.lit(total), "spare": F.lit(spare), "shorter": F.lit(uniform)})
-            else:
-                contexts = kept.save(grams.groupBy(_key(names[1:size]).alias("context")).agg(*sums))
-                terms.append(contexts.selectExpr("context AS key", "total AS count", "ln(spare / total) AS weight"))
-                grams = attach(grams.withColumn("context", _key(names[1:size])), contexts, "context", "inner")
-                grams = attach(grams.withColumn("suffix", _key(names[: size - 1])), shorter, "suffix", "inner")
-            own, inherited = F.col("count") - discount, F.col("spare") * F.col("shorter")
-            columns = [_key(names[:size]).alias("key"), "count", F.log1p(own / inherited).alias("weight")]
-            if size < order:
-                columns.append(((own + inherited) / F.col("total")).alias("shorter"))
-            grams = kept.save(grams.select(columns))
-            terms.append(grams.drop("shorter"))
-            shorter = grams.drop("count", "weight").withColumnRenamed("key", "suffix")
-    return log_unknown, terms
-
-
-def train_ngram_model(docs: DataFrame, order: int, work: Workspace) -> NgramModel:
+def _to_contexts(words: Sequence[np.ndarray], spread: Spread) -> pa.RecordBatch:
+    first, counts = summed(_key(words), np.ones(len(words[0]), np.int64))
+    words = [hashes[first] for hashes in words]
+    return spread.dealt(_context(words), *words, counts)
+
+
+def _occurrences(batches: Batches, order: int, spread: Spread, number: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, reuse_memory=True):
+        words = _histories(batch["text"], order, 0)[0]
+        own = spread.in_pass(words[min(order - 1, 1)], number)
+        yield _to_contexts([hashes[own] for hashes in words], spread)
+
+
+def _suffixes(batches: Batches, size: int, spread: Spread) -> Iterator[pa.RecordBatch]:
+    """Below the top order, an n-gram counts the different words that it follows."""
+    for batch in batches:
+        yield _to_contexts(list(unbundled(batch["data"], size + 1)[: size - 1]), spread)
+
+
+def _count_shard(messages: pa.Table, size: int) -> pa.Table:
+    *words, counts = received(messages, size + 1)
+    first, counts = summed(_key(words), counts.view(np.int64))
+    contexts = _context(words)[first]
+    order = np.argsort(contexts)
+    first, counts, starts = first[order], counts[order], np.flatnonzero(run_starts(contexts[order]))
+    starts = starts[run_starts(starts // _BUNDLE_ROWS)]
+    data = bundled([*(hashes[first] for hashes in words), counts], np.append(starts, len(first)))
+    terms = np.ones_like(counts), counts, *(counts == k for k in (1, 2, 3, 4))
+    figures = {name: np.add.reduceat(term, starts, dtype=np.int64) for name, term in zip(_FIGURES, terms)}
+    return pa.table({"data": data, **figures})
+
+
+def _count(messages: DataFrame, size: int, work: Workspace) -> tuple[DataFrame, np.ndarray]:
+    """The distinct n-grams of ``size`` words with their counts, as bundles, and their ``_FIGURES``."""
+    schema = ", ".join(["data binary", *(f"{name} long" for name in _FIGURES)])
+    counted = messages.groupBy("shard").applyInArrow(lambda shard: _count_shard(shard, size), schema)
+    counted, figures = work.save_measured(counted, F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in _FIGURES)))
+    return counted.select("data"), np.array(figures)
+
+
+def _discounted(counts: np.ndarray, taken: Sequence[float]) -> np.ndarray:
+    return np.array(taken)[np.minimum(counts, 3) - 1]
+
+
+def _by_context(batch: pa.RecordBatch, size: int, taken: Sequence[float]) -> tuple:
+    """The words and counts of bundled n-grams, where each context starts, its total, and what it has to spare."""
+    *words, counts = unbundled(batch["data"], size + 1)
+    counts, starts = counts.view(np.int64), np.flatnonzero(run_starts(_context(words)))
+    return words, counts, starts, np.add.reduceat(counts, starts), np.add.reduceat(_discounted(counts, taken), starts)
+
+
+def _weight_rows(keys: np.ndarray, counts: np.ndarray, weights: np.ndarray, shorter: np.ndarray | None = None) -> dict:
+    offsets = np.append(np.arange(0, len(keys), _BUNDLE_ROWS), len(keys))
+    common = np.flatnonzero(counts >= _LEAST_COMMON)
+    return {
+        "weights": bundled([keys, weights], offsets),
+        "common": bundled([keys[common], counts[common]], np.searchsorted(common, offsets)),
+        "shorter": pa.nulls(len(offsets) - 1, pa.binary()) if shorter is None else bundled([keys, shorter], offsets),
+    }
+
+
+def _weighed(
+    keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, inherited: np.ndarray, taken: Sequence, is_top: bool
+) -> dict:
+    """The weights of n-grams, and the probabilities that are the ``shorter`` ones to the order above."""
+    own = counts - _discounted(counts, taken)
+    return _weight_rows(keys, counts, np.log1p(own / inherited), None if is_top else (own + inherited) / totals)
+
+
+def _word_weights(batches: Batches, total: int, inherited: float, taken: Sequence[float]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, counts = unbundled(batch["data"], 2)
+        yield pa.record_batch(_weighed(words, counts.view(np.int64), total, inherited, taken, is_top=False))
+
+
+def _context_weights(batches: Batches, size: int, taken: Sequence[float]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, _, starts, totals, spare = _by_context(batch, size, taken)
+        keys = _context([hashes[starts] for hashes in words])
+        yield pa.record_batch(_weight_rows(keys, totals, np.log(spare / totals)))
+
+
+def _to_suffixes(batches: Batches, size: int, taken: Sequence[float], spread: Spread) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, counts, starts, totals, spare = _by_context(batch, size, taken)
+        suffixes, owners = _key(words[:-1]), owners_of(np.diff(starts, append=len(counts)))
+        yield spread.dealt(suffixes, suffixes, words[-1], counts, totals[owners], spare[owners], kind=_ASKING)
+
+
+def _values(table: DataFrame, name: str, spread: Spread, number: int | None = None) -> DataFrame:
+    """Messages with the keys and values in the bundles ``name``: all, or those of one pass."""
+
+    def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, values = unbundled(batch[name], 2)
+            own = slice(None) if number is None else spread.in_pass(keys, number)
+            yield spread.dealt(keys[own], keys[own], values[own], kind=_VALUES)
+
+    return table.select(name).mapInArrow(deal, MESSAGES)
+
+
+def _weigh_shard(messages: pa.Table, size: int, taken: Sequence[float], is_top: bool) -> pa.Table:
+    suffixes, oldest, counts, totals, spare = received(messages, 5, _ASKING)
+    keys, shorter = received(messages, 2, _VALUES)
+    inherited = spare.view(np.float64) * looked_up(suffixes, keys, shorter.view(np.float64))
+    keys = suffixes ^ _turned(oldest, size - 1)
+    return pa.table(_weighed(keys, counts.view(np.int64), totals, inherited, taken, is_top))
+
+
+def _weigh(
+    counted: DataFrame, shorter: DataFrame, size: int, taken: Sequence[float], spread: Spread, is_top: bool
+) -> DataFrame:
+    asking = counted.mapInArrow(partial(_to_suffixes, size=size, taken=taken, spread=spread), MESSAGES)
+    shards = stack([asking, _values(shorter, "shorter", spread)]).groupBy("shard")
+    return shards.applyInArrow(lambda shard: _weigh_shard(shard, size, taken, is_top), _WEIGHTS)
+
+
+def _text_bytes() -> Column:
+    return F.coalesce(F.sum(F.octet_length("text") + F.lit(1).cast("long")), F.lit(0))
+
+
+def train_ngram_model(docs: DataFrame, order: int, work: Workspace, pass_bytes: int = PASS_BYTES) -> NgramModel:
     """Count all of ``docs``. Tokens are the unchanged words and one end; the model lives in ``work``.
 
-    The counts are several times the size of their text, so each table goes as soon as it has served.
+    The counts of each pass go as soon as they have been weighed. ``pass_bytes`` never changes the result.
     """
-    with workspace(docs.sparkSession, "ngram-weights") as kept:
-        log_unknown, (*shorter, longest) = _weigh_levels(docs, order, kept)
-        # A shorter n-gram is a context as well, and has one weight for both parts.
-        merged = stack([longest.limit(0), *shorter]).groupBy("key")
-        merged = merged.agg(F.max("count").alias("count"), F.sum("weight").alias("weight"))
-        return NgramModel(order, log_unknown, work.save(merged.unionByName(longest)))
+    spark, figures = docs.sparkSession, np.zeros((order + 1, len(_FIGURES)), np.int64)
+    with ExitStack() as scratch:
+        with workspace(spark, "ngram-texts") as own:
+            texts, text_bytes = own.save_measured(texts_of(docs).select("text"), _text_bytes())
+            spread, passes, last_words = Spread.of(spark, text_bytes, pass_bytes), [], []
+            for number in range(spread.passes):
+                lease, levels = scratch.enter_context(ExitStack()), {}
+                kept = lease.enter_context(workspace(spark, "ngram-counts"))
+                messages = texts.mapInArrow(partial(_occurrences, order=order, spread=spread, number=number), MESSAGES)
+                for size in range(order, 1, -1):
+                    levels[size], found = _count(messages, size, kept)
+                    figures[size] += found
+                    messages = levels[size].mapInArrow(partial(_suffixes, size=size, spread=spread), MESSAGES)
+                passes.append((lease, kept, levels))
+                last_words.append(messages)
+            words, figures[1] = _count(stack(last_words), 1, scratch.enter_context(workspace(spark, "ngram-words")))
+
+        taken = [discounts(level[2:]) for level in figures.tolist()]
+        vocabulary, total, once, twice, *_ = figures[1].tolist()
+        uniform, spare = 1 / (vocabulary + 1), float(np.dot(taken[1], [once, twice, vocabulary - once - twice]))
+        weigh = partial(_word_weights, total=total, inherited=spare * uniform, taken=taken[1])
+        model = Workspace(new_table_path(spark, work.folder))
+        single_words = model.save(words.mapInArrow(weigh, _WEIGHTS))
+        for lease, kept, levels in passes if order > 1 else ():
+            with lease:
+                terms, grams = [], single_words
+                for size, counted in reversed(levels.items()):
+                    grams = _weigh(counted, grams, size, taken[size], spread, is_top=size == order)
+                    grams = kept.save(grams) if size < order else grams
+                    contexts = counted.mapInArrow(partial(_context_weights, size=size, taken=taken[size]), _WEIGHTS)
+                    terms += [grams, contexts]
+                model.save(stack(terms).drop("shorter"))
+    log_unknown = math.log(uniform) + (math.log(spare / total) if total else 0)
+    # Read as one table, the many small files of all passes share tasks.
+    weights = spark.read.schema("weights binary, common binary").parquet(model.folder, recursiveFileLookup=True)
+    return NgramModel(order, log_unknown, weights, int(figures[:, 0].sum()), text_bytes)
+
+
+def _common_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, counts = unbundled(batch["common"], 2).view(np.int64)
+        yield pa.record_batch({"key": keys, "count": counts})
+
+
+def _head_of(model: NgramModel, limit: int, work: Workspace) -> tuple[Head, np.ndarray]:
+    """The commonest keys, and the sum of all weights of each."""
+    common = work.save(model.weights.select("common").mapInArrow(_common_rows, "key long, count long"))
+    head = Head(column(commonest(common, limit), "key"))
+    with shared(model.weights.sparkSession, head) as broadcast:
 
+        def held(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, weights = unbundled(batch["weights"], 2)
+                places = broadcast.value.find(keys).astype(np.int64)
+                own = np.flatnonzero(places >= 0)
+                yield pa.record_batch({"data": bundled([places[own], weights[own]], np.array([0, len(own)]))})
 
-def _ask(batches: Iterable[pa.RecordBatch], order: int, tables: Broadcast) -> Iterator[pa.RecordBatch]:
-    head, weights, present = tables.value
-    for batch in text_slices(batches):
+        found = model.weights.select("weights").mapInArrow(held, "data binary").toArrow()
+    places, weights = unbundled(found["data"], 2)
+    return head, np.bincount(places.view(np.int64), weights.view(np.float64), len(head.keys))
+
+
+def _filter_of(model: NgramModel, spread: Spread, number: int) -> KeyFilter:
+    """A Bloom filter of the keys in one pass."""
+    size = min(1 << (model.ngrams // spread.passes // 4).bit_length(), _MAX_FILTER_WORDS)
+
+    def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = unbundled(batch["weights"], 2)[0]
+            keys = keys[spread.in_pass(keys, number)]
+            yield spread.dealt(keys & size - 1, keys)
+
+    return KeyFilter.of_messages(model.weights.select("weights").mapInArrow(deal, MESSAGES), size)
+
+
+def _ask(
+    batches: Batches, order: int, spread: Spread, number: int, common: Broadcast, present: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    head, weights = common.value
+    for batch in text_slices(batches, reuse_memory=True):
         # The place before the first token is no prediction, but it is the first context.
         histories, counts = _histories(batch["text"], order, 1)
-        owners, sums, keys, asked = owners_of(counts + 1), np.zeros(len(counts)), np.uint64(0), []
+        doc_ids, owners = column(batch, "doc_id"), owners_of(counts + 1)
+        sums, keys, asked = np.zeros(len(counts)), np.uint64(0), []
         for back, words in enumerate(histories):
-            keys = keys ^ (words << back * _ROTATION % 64 | words >> -back * _ROTATION % 64)
-            found = head.find(keys)
-            sums += np.bincount(owners, weights[found], len(counts))
-            missing = np.flatnonzero(found < 0)
-            missing = missing[present.may_hold(keys[missing])]
-            asked.append((owners[missing], keys[missing]))
-        totals = {"n_tokens": counts, "weight": sums}
-        yield requests(column(batch, "doc_id"), totals, *map(np.concatenate, zip(*asked)))
-
-
-def score_ngrams(docs: DataFrame, model: NgramModel, work: Workspace, head_ngrams: int = 1 << 19) -> DataFrame:
-    """Per ``doc_id`` its ``n_tokens`` and ``log_probability``. ``head_ngrams`` never changes the result."""
-    common = commonest(model.weights, head_ngrams)
-    tables = Head(column(common, "key")), np.append(column(common, "weight"), 0), KeyFilter.of(model.weights)
-    with shared(docs.sparkSession, tables) as broadcast:
-        ask = partial(_ask, order=model.order, tables=broadcast)
-        asked = texts_of(docs).mapInArrow(ask, "doc_id long, key long, wanted boolean, n_tokens long, weight double")
-        sums = answered(asked, model.weights.select("key", "weight"))
-        log_probability = F.col("weight") + F.col("n_tokens") * model.log_unknown
-        return work.save(sums.select("doc_id", "n_tokens", log_probability.alias("log_probability")))
+            keys = keys ^ _turned(words, back)
+            own = spread.in_pass(keys, number)
+            found = head.find(keys[own])
+            sums += np.bincount(owners[own], weights[found], len(counts))
+            missing = own[found < 0]
+            missing = missing[present.value.may_hold(keys[missing])]
+            asked.append((keys[missing], doc_ids[owners[missing]]))
+        keys, askers = map(np.concatenate, zip(*asked))
+        yield spread.dealt(keys, keys, askers, kind=_ASKING)
+        yield spread.dealt(doc_ids, doc_ids, counts * (number == 0), sums, kind=_SUMS)
+
+
+def _answer_shard(messages: pa.Table) -> pa.Table:
+    (wanted, askers), (keys, weights) = received(messages, 2, _ASKING), received(messages, 2, _VALUES)
+    first, answers = summed(askers, looked_up(wanted, keys, weights.view(np.float64)))
+    doc_ids, counts, sums = received(messages, 3, _SUMS)
+    return pa.table(
+        {
+            "doc_id": np.concatenate([doc_ids, askers[first]]).view(np.int64),
+            "n_tokens": np.pad(counts.view(np.int64), (0, len(first))),
+            "weight": np.concatenate([sums.view(np.float64), answers]),
+        }
+    )
+
+
+def _per_document(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("weight").alias("weight"))
+
+
+def score_ngrams(
+    docs: DataFrame, model: NgramModel, work: Workspace, head_ngrams: int = 1 << 19, pass_bytes: int = PASS_BYTES
+) -> DataFrame:
+    """Per ``doc_id`` its ``n_tokens`` and ``log_probability``. Neither size changes the result.
+
+    Each pass looks up its share of the keys: the commonest in a broadcast head, and the rest in shards.
+    """
+    spark, texts = docs.sparkSession, texts_of(docs)
+    spread, sums = Spread.of(spark, model.text_bytes + texts.agg(_text_bytes()).first()[0], pass_bytes), []
+    with workspace(spark, "ngram-sums") as own, shared(spark, _head_of(model, head_ngrams, own)) as common:
+        for number in range(spread.passes):
+            with shared(spark, _filter_of(model, spread, number)) as present:
+                ask = partial(_ask, order=model.order, spread=spread, number=number, common=common, present=present)
+                weights = _values(model.weights, "weights", spread, number)
+                shards = stack([texts.mapInArrow(ask, MESSAGES), weights]).groupBy("shard")
+                sums.append(own.save(_per_document(shards.applyInArrow(_answer_shard, _SCORES))))
+        log_probability = (F.col("weight") + F.col("n_tokens") * model.log_unknown).alias("log_probability")
+        return work.save(_per_document(stack(sums)).select("doc_id", "n_tokens", log_probability))

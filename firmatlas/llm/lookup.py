@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import column, mix
 from firmatlas.llm.corpus import set_aside
+from firmatlas.llm.shards import bundled, received, summed, unbundled
 from firmatlas.operators.joins import attach
 
 _SLOTS_PER_KEY = 4
@@ -99,6 +100,21 @@ class KeyFilter:
         words[column(filled, "word")] = column(filled, "bits").view(np.uint64)
         return cls(words)
 
+    @classmethod
+    def of_messages(cls, messages: DataFrame, size: int) -> KeyFilter:
+        """The same in ``size`` words, a power of two, for keys that were dealt to shards by their word."""
+
+        def fill(shard: pa.Table) -> pa.Table:
+            (keys,) = received(shard, 1)
+            bits = np.bitwise_or.reduce([1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS])
+            first, bits = summed(keys & size - 1, bits, np.bitwise_or)
+            return pa.table({"data": bundled([keys[first] & size - 1, bits], np.array([0, len(first)]))})
+
+        places, bits = unbundled(messages.groupBy("shard").applyInArrow(fill, "data binary").toArrow()["data"], 2)
+        words = np.zeros(size, np.uint64)
+        words[places] = bits
+        return cls(words)
+
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         words = self.words[keys.view(np.int64) & len(self.words) - 1]
         return np.bitwise_and.reduce([words >> (keys >> shift & 63) for shift in _FILTER_SHIFTS]) & 1 == 1

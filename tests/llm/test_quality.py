@@ -11,6 +11,7 @@ from firmatlas.llm.corpus import read, steps
 from firmatlas.llm.kneser_ney import discounts, score_ngrams, train_ngram_model
 from firmatlas.llm.quality import score_quality
 from firmatlas.llm.queries import quality_scores
+from firmatlas.sources import folders
 from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashing_columns, words_of
 
 
@@ -62,6 +63,22 @@ def test_joined_weights_match_the_textbook(spark, order, head):
         assert found[doc_id].n_tokens == len(expected) and found[doc_id].log_probability == pytest.approx(sum(expected))
 
 
+def test_passes_give_the_same_scores_and_leave_only_the_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(tmp_path))
+    training = [prose(n, 60, 200) for n in range(60)]
+    rows = [(0, training[0]), (1, None), *((n, prose(-n, 50, 250)) for n in range(2, 12))]
+    textbook = Textbook(training, 3)
+    with steps(spark, "test") as work:
+        model = train_ngram_model(documents(spark, list(enumerate(training))), 3, work, pass_bytes=1000)
+        assert [str(path) for path in tmp_path.iterdir()] == [work.folder]
+        # One table of words, and one for each of four passes.
+        assert len({path.rpartition("/")[0] for path in model.weights.inputFiles()}) == 5
+        found = by_id(score_ngrams(documents(spark, rows), model, work, 30, pass_bytes=1000))
+    for doc_id, text in rows:
+        expected = [math.log(textbook.probability(gram)) for gram in textbook.grams(text)]
+        assert found[doc_id].n_tokens == len(expected) and found[doc_id].log_probability == pytest.approx(sum(expected))
+
+
 def test_thresholds_are_by_language_and_odd_rows_are_scored(spark):
     chance = random.Random(0)
     rows = [(n, prose(n, 80, *((30, "e"), (3000, "f"))[n % 2]), ("en", "fr")[n % 2], "s") for n in range(400)]
