@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import islice
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ _RECORD = re.compile(
 # block is parsed, a character outside Latin-1 stands in for it.
 _LONE_RETURN = re.compile("\r(?!\n)")
 _STAND_IN = "\ue00d"
+_MAY_PRECEDE_QUOTE = np.isin(np.arange(256), list(b';\n"'))
 _SUMMARY = {"tally": pa.int64(), "seconds": pa.float64(), "error": pa.string()}
 _BLOCK = pa.struct({"first_record": pa.int64(), "text": pa.binary()})
 _READING = pa.struct({"start": pa.int64(), "records": pa.int64(), "open": pa.bool_()})
@@ -59,6 +60,16 @@ class OverlongRecord(ValueError):
     """A record exceeds ``MAX_RECORD_BYTES``, which in practice means that a quote is left open."""
 
 
+class _Block(NamedTuple):
+    """Whole records of one archive, or the ``error`` that ended its reading."""
+
+    block: int
+    first_record: int
+    text: bytes
+    seconds: float
+    error: str | None
+
+
 def file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, _, path = location.partition(":")
     if scheme == "file":
@@ -85,14 +96,22 @@ def each_row(batches: Batches, *payload: str) -> Iterator[tuple]:
             yield others.slice(index, 1), *(batch[name][index].as_py() for name in payload)
 
 
-def extend(row: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
-    """``row`` repeated beside each value of the new ``columns``."""
-    batch = row.take(np.zeros(len(next(iter(columns.values()))), np.int64))
+def each_value(batch: pa.RecordBatch, *payload: str) -> Iterator[tuple]:
+    """The ``payload`` values of each row, of which only one row's are copied at a time."""
+    return zip(*((value.as_py() for value in batch[name]) for name in payload))
+
+
+def beside(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     for name, values in columns.items():
         batch = batch.append_column(name, values)
     return batch
 
 
+def extend(row: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """``row`` repeated beside each value of the new ``columns``."""
+    return beside(row.take(np.zeros(len(next(iter(columns.values()))), np.int64)), **columns)
+
+
 def _first_entry(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
     if not archive.infolist():
         raise zipfile.BadZipFile("the archive has no member")
@@ -124,7 +143,7 @@ def _paired_quotes(letters: np.ndarray) -> np.ndarray | None:
     Whether a byte is quoted then follows from the number of quotes before it.
     """
     quotes = np.flatnonzero(letters == ord('"'))
-    return quotes if np.isin(letters[quotes[::2] - 1], list(b';\n"')).all() else None
+    return quotes if _MAY_PRECEDE_QUOTE[letters[quotes[::2] - 1]].all() else None
 
 
 def _record_ends(block: bytes) -> np.ndarray:
@@ -140,11 +159,14 @@ def _record_ends(block: bytes) -> np.ndarray:
     return np.cumsum([len(record) for record in _RECORD.findall(block) if record], dtype=np.int64)
 
 
-def _count_records(block: bytes, ends: np.ndarray) -> int:
-    """How many of the lines that ``ends`` close are not empty."""
+def _filled(block: bytes, ends: np.ndarray) -> np.ndarray:
+    """Which of the lines that ``ends`` close are not empty."""
     lengths = np.diff(ends, prepend=0)
-    blank = (lengths == 1) | (lengths == 2) & (np.frombuffer(block, np.uint8)[ends - lengths] == ord("\r"))
-    return int(np.count_nonzero(~blank))
+    return ~((lengths == 1) | (lengths == 2) & (np.frombuffer(block, np.uint8)[ends - lengths] == ord("\r")))
+
+
+def _count_records(block: bytes, ends: np.ndarray) -> int:
+    return int(np.count_nonzero(_filled(block, ends)))
 
 
 def _whole_records(text: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, int]]:
@@ -162,38 +184,47 @@ def _whole_records(text: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, in
     yield block, 0
 
 
+def _blocks_of(source: bytes | str | None, error: str | None, block_bytes: int, check_first: bool) -> Iterator[_Block]:
+    started, number, first_record = time.monotonic(), 0, 1
+    if source is None:
+        yield _Block(number, first_record, b"", 0.0, error or "nothing to read")
+        return
+    try:
+        with _first_member(source, check_first) as text:
+            for block, records in _whole_records(text, block_bytes):
+                yield _Block(number, first_record, block, time.monotonic() - started, None)
+                started, number, first_record = time.monotonic(), number + 1, first_record + records
+    except _DAMAGE as damage:
+        # If blocks of checked content have gone out, the fault is the storage's: let Spark retry the task.
+        if number and check_first:
+            raise
+        yield _Block(number, first_record, b"", time.monotonic() - started, describe(damage))
+
+
+def _block_rows(files: pa.RecordBatch, held: list[tuple[int, _Block]]) -> pa.RecordBatch:
+    rows, blocks = zip(*held)
+    kinds = pa.int64(), pa.int64(), pa.binary(), pa.float64(), pa.string()
+    return beside(files.take(list(rows)), **dict(zip(_Block._fields, map(pa.array, zip(*blocks), kinds))))
+
+
 def cut_blocks(batches: Batches, block_bytes: int, check_first: bool = True) -> Iterator[pa.RecordBatch]:
     """Replace ``source``, an archive's bytes or location, by blocks of its text.
 
     An archive that is missing or unreadable gives one empty block with an ``error``. Without
     ``check_first`` it is inflated only once, and that block may follow others, which are then void.
+    A batch costs more than a small archive's text, so blocks go out together until they fill a chunk.
     """
-    for row, source, error in each_row(batches, "source", "error"):
-        started, number, first_record = time.monotonic(), 0, 1
-
-        def block_row(text: bytes, error: str | None = None) -> pa.RecordBatch:
-            return extend(
-                row,
-                block=pa.array([number], pa.int64()),
-                first_record=pa.array([first_record], pa.int64()),
-                text=pa.array([text], pa.binary()),
-                seconds=pa.array([time.monotonic() - started], pa.float64()),
-                error=pa.array([error], pa.string()),
-            )
-
-        if source is None:
-            yield block_row(b"", error or "nothing to read")
-            continue
-        try:
-            with _first_member(source, check_first) as text:
-                for block, records in _whole_records(text, block_bytes):
-                    yield block_row(block)
-                    started, number, first_record = time.monotonic(), number + 1, first_record + records
-        except _DAMAGE as damage:
-            # If blocks of checked content have gone out, the fault is the storage's: let Spark retry the task.
-            if number and check_first:
-                raise
-            yield block_row(b"", describe(damage))
+    for batch in batches:
+        files, held, size = batch.drop_columns(["source", "error"]), [], 0
+        for row, (source, error) in enumerate(each_value(batch, "source", "error")):
+            for block in _blocks_of(source, error, block_bytes, check_first):
+                held.append((row, block))
+                size += len(block.text)
+                if size >= min(block_bytes, CHUNK_BYTES):
+                    yield _block_rows(files, held)
+                    held, size = [], 0
+        if held:
+            yield _block_rows(files, held)
 
 
 def _split_by_arrays(block: bytes) -> pa.ListArray | None:
@@ -236,20 +267,62 @@ def _split(block: bytes) -> pa.ListArray:
     return _split_by_records(block) if records is None else records
 
 
+def _reads_alike_in_company(block: bytes) -> bool:
+    """Whether a line feed and other such blocks can follow this one without changing anyone's records."""
+    quotes = _paired_quotes(np.frombuffer(b"\n" + block, np.uint8))
+    return quotes is not None and len(quotes) % 2 == 0 and not block.endswith(b"\r")
+
+
+def _split_all(blocks: list[bytes]) -> tuple[pa.ListArray, np.ndarray]:
+    """The records of all ``blocks`` in order, and how many each has. Most are split in one go."""
+    is_joined = np.array([len(block) < CHUNK_BYTES and _reads_alike_in_company(block) for block in blocks])
+    joined, apart = np.flatnonzero(is_joined), np.flatnonzero(~is_joined)
+    text = b"".join(blocks[row] + b"\n" for row in joined)
+    ends, stops = _record_ends(text), np.cumsum([len(blocks[row]) + 1 for row in joined])
+    counts = np.diff(np.searchsorted(ends[_filled(text, ends)], stops, "right"), prepend=0)
+    others = [_split(blocks[row]) for row in apart]
+    counts = np.array([*counts, *map(len, others)], np.int64)
+    records, order = pa.concat_arrays([_split(text), *others]), np.concatenate([joined, apart])
+    if len(joined) and len(apart):
+        records = records.take(np.argsort(np.repeat(order, counts), kind="stable"))
+    return records, counts[np.argsort(order)]
+
+
+def _chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The same blocks in batches that hold at most a chunk of text before their last one."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES, prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
 def parse_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Replace each block by its records. In the end, one row without fields sums up the task's share of each file."""
-    summaries = {}
-    for row, first_record, block, seconds, error in each_row(batches, "first_record", "text", "seconds", "error"):
-        started = time.monotonic()
-        records = _split(block)
-        summary = summaries.setdefault(repr(row.to_pydict()), {"row": row, "tally": 0, "seconds": 0.0, "error": None})
-        summary["tally"] += len(records)
-        summary["seconds"] += seconds + time.monotonic() - started
-        summary["error"] = summary["error"] or error
+    summaries, seen = {}, []
+    for batch in _chunks(batches):
+        started, files = time.monotonic(), batch.drop_columns(["first_record", "text", "seconds", "error"])
+        records, counts = _split_all(batch["text"].to_pylist())
+        pace = (time.monotonic() - started) / max(len(records), 1)
+        names, seconds, errors = files.to_pylist(), batch["seconds"].to_pylist(), batch["error"].to_pylist()
+        new = []
+        for row, count in enumerate(counts.tolist()):
+            if (name := repr(names[row])) not in summaries:
+                summaries[name] = {"tally": 0, "seconds": 0.0, "error": None}
+                new.append(row)
+            summary = summaries[name]
+            summary["tally"] += count
+            summary["seconds"] += seconds[row] + count * pace
+            summary["error"] = summary["error"] or errors[row]
+        seen.append(files.take(np.array(new, np.int64)))
+
+        shifts = batch["first_record"].to_numpy() - (np.cumsum(counts) - counts)
+        numbers = pa.array(np.arange(len(records)) + np.repeat(shifts, counts))
         no_summary = {name: pa.nulls(len(records), kind) for name, kind in _SUMMARY.items()}
-        yield extend(row, record_number=pa.array(np.arange(len(records)) + first_record), fields=records, **no_summary)
+        owners = files.take(np.repeat(np.arange(len(counts)), counts))
+        yield beside(owners, record_number=numbers, fields=records, **no_summary)
     if summaries:
-        files = pa.Table.from_batches(summary["row"] for summary in summaries.values()).combine_chunks()
+        files = pa.Table.from_batches(seen).combine_chunks()
         for name, kind in {"record_number": pa.int64(), "fields": pa.list_(pa.string()), **_SUMMARY}.items():
             files = files.append_column(name, pa.array([summary.get(name) for summary in summaries.values()], kind))
         yield from files.to_batches()
