@@ -142,37 +142,38 @@ def _choose_packed(loads: Iterable[_Load]) -> None:
         load.is_packed = per_month[load.table_month] > _FOLDERS_PER_MONTH
 
 
-def _pack_name(loads: Mapping[int, _Load]) -> Column:
-    """The new pack that takes an archive's rows; null for an archive with a folder of its own."""
-    sizes = Counter()
+def _pack_number(loads: Mapping[int, _Load]) -> tuple[Column, int]:
+    """Which new pack takes an archive's rows, null for one with a folder of its own; and how many there are."""
+    sizes, cases, packs = Counter(), [], 0
     for load in loads.values():
         if load.is_packed:
             sizes[load.table_month] += load.size_bytes
-    packs = " ".join(
-        f"WHEN dataset = '{table}' AND year = {year} AND month = {month} THEN {size // _PACK_BYTES + 1}"
-        for (table, year, month), size in sizes.items()
-    )
-    number = F.expr(f"string(pmod(xxhash64(archive_id), CASE {packs} END))")
+    for (table, year, month), size in sizes.items():
+        own = size // _PACK_BYTES + 1
+        in_month = f"dataset = '{table}' AND year = {year} AND month = {month}"
+        cases.append(f"WHEN {in_month} THEN {packs} + int(pmod(xxhash64(archive_id), {own}))")
+        packs += own
     is_large = F.col("archive_id").isin([key for key, load in loads.items() if not load.is_small])
-    return F.when(~is_large, F.concat(F.lit(f"{PACK}{uuid.uuid4().hex[:16]}-"), number))
+    return F.when(~is_large, F.expr(f"CASE {' '.join(cases)} END")), packs
 
 
 def _placed(offers: DataFrame, datasets: Sequence[Dataset], loads: Mapping[int, _Load]) -> DataFrame:
     """The inspected records with their ``pack``, if any, and whether each ``is_stored``.
 
-    A folder can be left out of the commit, but a part of a pack cannot. So the task that writes a
-    pack has its archives whole, and holds back those with a fault.
+    A folder can be left out of the commit, but a part of a pack cannot. So each pack has a task of
+    its own, which has its archives whole and holds back those with a fault.
     """
     alone = {key: load for key, load in loads.items() if not load.is_packed}
     in_own_folder = {"pack": F.lit(None).cast("string"), "is_stored": F.col("is_record")}
     if len(alone) == len(loads):
         return _inspected(offers, datasets, loads).withColumns(in_own_folder)
-    cores, pack, place = parallelism(offers.sparkSession), _pack_name(loads), ("dataset", "year", "month", "pack")
-    records = inspect_records(offers.where(pack.isNotNull()), datasets, min(len(loads) - len(alone), cores))
+    cores, (number, packs) = parallelism(offers.sparkSession), _pack_number(loads)
+    records = inspect_records(offers.where(number.isNotNull()), datasets, min(len(loads) - len(alone), cores))
     has_fault = F.expr(f"(error IS NOT NULL OR {' OR '.join(_FAULTS)}) IS TRUE")
-    is_rejected = F.bool_or(has_fault).over(Window.partitionBy(*place, "archive_id"))
-    records = records.withColumn("pack", pack).repartition(cores, *place)
+    is_rejected = F.bool_or(has_fault).over(Window.partitionBy("archive_id", "pack"))
+    records = records.withColumn("pack", number).repartitionById(packs, "pack")
     records = records.withColumn("is_stored", F.col("is_record") & ~is_rejected)
+    records = records.withColumn("pack", F.concat(F.lit(f"{PACK}{uuid.uuid4().hex[:16]}-"), "pack"))
     if not alone:
         return records
     return records.unionByName(_inspected(offers.where(pack.isNull()), datasets, alone).withColumns(in_own_folder))
@@ -200,13 +201,14 @@ def _stage_rows(offers: DataFrame, datasets: Sequence[Dataset], stage: Stage, lo
     levels, written = ["_table", *ARCHIVE_KEY], folders.new_folder(stage.spark, "_pass", stage.root)
     table_writer(typed_rows(records, datasets[0], levels, carried), levels).save(written)
 
-    for archive_id, tally, seconds, error in findings.get["summaries"]:
+    found = findings.get
+    for archive_id, tally, seconds, error in found["summaries"]:
         load = loads[archive_id]
         load.row_count, load.seconds, load.error = load.row_count + tally, load.seconds + seconds, load.error or error
-    for archive_id in loads.keys() - {summary.archive_id for summary in findings.get["summaries"]}:
+    for archive_id in loads.keys() - {archive_id for archive_id, *_ in found["summaries"]}:
         loads[archive_id].error = "the archive was withdrawn while the load ran"
     for flag, error in _FAULTS.items():
-        for archive_id in findings.get[flag]:
+        for archive_id in found[flag]:
             loads[archive_id].error = loads[archive_id].error or error
 
     for table in {load.dataset for load in loads.values() if load.has_rows}:

@@ -113,3 +113,13 @@ def test_a_scheduled_run_writes_one_file_a_month_for_its_small_archives(spark, t
     status = scheduled_incremental_ingest(spark, source, str(tmp_path / "warehouse"))
     assert_same_rows(status, [("socios", 2024, 3, SHARDS, 0, 2 * SHARDS), ("socios", 2024, 4, SHARDS, 2, 2 * SHARDS)])
     assert len(files_of(tmp_path / "warehouse")) == 2
+
+
+def test_each_pack_is_written_by_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loader, "_PACK_BYTES", 400)
+    source = write_tables(tmp_path / "source", source_archives=answers(*shards(), *faulty()))
+    report = unlisted_site_ingest(spark, source, reach=50, warehouse=str(tmp_path / "warehouse"))
+    assert report.where("row_count = 2").count() == SHARDS
+    # A file's name starts with the number of the task that wrote it.
+    writers = [path.name.split("-")[1] for path in files_of(tmp_path / "warehouse")]
+    assert len(set(writers)) == len(writers) > 8
