@@ -27,7 +27,7 @@ from firmatlas.catalog import DATASETS, Dataset
 from firmatlas.functions.parsing import cast_to_schema, positional_columns
 from firmatlas.operators.joins import stack
 from firmatlas.plans.ingest.inspection import inspect_records
-from firmatlas.session import concurrently, parallelism
+from firmatlas.session import SETTINGS, concurrently, parallelism, tuned
 from firmatlas.sources import folders, transfers
 from firmatlas.sources.commits import Partition, Stage, read_published, staging
 from firmatlas.sources.load_log import LoadLog, not_yet_loaded
@@ -54,6 +54,10 @@ _FOLDERS_PER_MONTH = 32
 _PACK_BYTES = 8 << 20
 # The flags of ``inspect_records`` that reject an archive, with the error of each.
 _FAULTS = {"has_surplus": "a record has surplus fields", "has_bad_amount": "a record has a bad amount"}
+# Typing a wide table makes a method that the JVM would only interpret.
+_COMPILED = {name: SETTINGS[name] for name in ["spark.sql.codegen.hugeMethodLimit"]}
+# Many outcomes go to the executors as they are, instead of being converted row by row while a plan is made.
+_AS_BATCHES = {"spark.sql.execution.arrow.localRelationThreshold": "128k"}
 
 
 @dataclass
@@ -234,7 +238,8 @@ def _stage_tables(
             failures.update(dict.fromkeys(tables, failure))
 
     due = {load.dataset for load in loads.values()}
-    concurrently(stage.spark, store, _by_layout(dataset for dataset in datasets if dataset.name in due))
+    with tuned(stage.spark, _COMPILED):
+        concurrently(stage.spark, store, _by_layout(dataset for dataset in datasets if dataset.name in due))
     # A commit must be able to finish, so a table that has no place stays out of it.
     for table in {load.dataset for load in loads.values() if load.has_rows}:
         try:
@@ -272,7 +277,8 @@ def _publish(stage: Stage, datasets: Sequence[Dataset], judged: Iterable[_Load])
 
 
 def _as_table(spark: SparkSession, loads: Mapping[int, _Load]) -> DataFrame:
-    rows = spark.createDataFrame(pa.Table.from_pylist([vars(load) for load in loads.values()], _OUTCOMES))
+    with tuned(spark, _AS_BATCHES):
+        rows = spark.createDataFrame(pa.Table.from_pylist([vars(load) for load in loads.values()], _OUTCOMES))
     return rows.selectExpr(
         *ARCHIVE_KEY,
         "dataset",

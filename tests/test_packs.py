@@ -123,3 +123,18 @@ def test_each_pack_is_written_by_a_task_of_its_own(spark, tmp_path, monkeypatch)
     # A file's name starts with the number of the task that wrote it.
     writers = [path.name.split("-")[1] for path in files_of(tmp_path / "warehouse")]
     assert len(set(writers)) == len(writers) > 8
+
+
+def test_rows_are_typed_by_compiled_code_whoever_built_the_session(spark, tmp_path, monkeypatch, settings):
+    limit, seen, table_writer = "spark.sql.codegen.hugeMethodLimit", [], loader.table_writer
+
+    def watched(rows, partitions):
+        seen.append(rows.sparkSession.conf.get(limit))
+        return table_writer(rows, partitions)
+
+    monkeypatch.setattr(loader, "table_writer", watched)
+    source = write_tables(tmp_path / "source", source_archives=answers(*shards()))
+    with settings({limit: "65535"}):
+        status = scheduled_incremental_ingest(spark, source, str(tmp_path / "warehouse"))
+        assert seen == ["8000"] and spark.conf.get(limit) == "65535"
+    assert_same_rows(status, [("socios", 2024, 3, SHARDS, 0, 2 * SHARDS)])
