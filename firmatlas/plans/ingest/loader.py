@@ -180,7 +180,7 @@ def _placed(offers: DataFrame, datasets: Sequence[Dataset], loads: Mapping[int,
     records = records.withColumn("pack", F.concat(F.lit(f"{PACK}{uuid.uuid4().hex[:16]}-"), "pack"))
     if not alone:
         return records
-    return records.unionByName(_inspected(offers.where(pack.isNull()), datasets, alone).withColumns(in_own_folder))
+    return records.unionByName(_inspected(offers.where(number.isNull()), datasets, alone).withColumns(in_own_folder))
 
 
 def _stage_rows(offers: DataFrame, datasets: Sequence[Dataset], stage: Stage, loads: Mapping[int, _Load]) -> None:
