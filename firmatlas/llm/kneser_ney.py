@@ -5,8 +5,9 @@ probability by a factor for a known context and by another for a known n-gram, s
 probability is a constant per token plus the weights of the n-grams that it holds, whatever their
 order. Each of those terms can be looked up in any shard, independently of the others.
 
-A text's n-grams are several times its size, so they are never all on disk at once. An n-gram shares
-its last word but one with its context and its suffix, and training goes in passes over that word.
+A text's n-grams are several times its size, so only their compressed counts are ever all on disk.
+An n-gram shares its last word but one with its context and its suffix, so counting goes in passes
+over that word. So does scoring, which works out the weights of one pass, uses them and drops them.
 Within a pass, n-grams are counted by context and weighed by suffix. Only distinct ones meet under
 such a key, so even the commonest has no more of them than the vocabulary has words.
 """
@@ -14,23 +15,23 @@ such a key, so even the commonest has no more of them than the vocabulary has wo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from firmatlas.llm.arrays import column, owners_of, ranges, run_starts, text_slices
+from firmatlas.llm.arrays import column, owners_of, packed, ranges, run_starts, text_slices, unpacked
 from firmatlas.llm.corpus import shared, texts_of
 from firmatlas.llm.lookup import Head, KeyFilter, commonest
 from firmatlas.llm.shards import MESSAGES, Spread, bundled, looked_up, received, summed, unbundled
-from firmatlas.llm.words import BEGIN, Words, framed, with_end
+from firmatlas.llm.words import BEGIN, END, Words, framed
 from firmatlas.operators.joins import stack
+from firmatlas.session import tuned
 from firmatlas.sources.workspace import Workspace, new_table_path, workspace
 
 # Less text than this is taken in a single pass.
@@ -47,6 +48,12 @@ _FIGURES = ("grams", "total", "seen_1", "seen_2", "seen_3", "seen_4")
 _WEIGHTS = "weights binary, common binary, shorter binary"
 _LEAST_COMMON = 4
 _MAX_FILTER_WORDS = 1 << 21
+# A request is a key and a document. The head and the filter spare most tokens one, unless the filter is full.
+_REQUEST_BYTES = 16
+_TOKENS_PER_REQUEST = 4
+_MAX_TURNS = 4
+# A pass leaves a small file for each shard, and opening one costs far less than a Python task of its own.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(128 << 10)}
 _SCORES = "doc_id long, n_tokens long, weight double"
 # The kinds of message: rows that ask for a key's value, the values, and sums that only pass through.
 _ASKING, _VALUES, _SUMS = range(3)
@@ -56,9 +63,10 @@ Batches = Iterable[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` holds the bundles of about so many ``ngrams``. All logarithms are natural.
+    """``weights`` gives the bundles of about so many ``ngrams``, each with its ``pass``. All logarithms are natural.
 
-    An n-gram that is a context as well has an entry for each part, and their weights add up.
+    The weights are not stored, but worked out from the counts when they are read. An n-gram that is
+    a context as well may have an entry for each part, in the same pass or not, and they add up.
     """
 
     order: int
@@ -66,14 +74,25 @@ class NgramModel:
     weights: DataFrame
     ngrams: int
     text_bytes: int
+    spread: Spread
 
 
-def _histories(texts: pa.Array, order: int, lead: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each token and ``lead`` places before a text's first, the hashes 0 to ``order - 1`` places back."""
+def _tokens(texts: pa.Array, order: int, lead: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all texts, each after ``order`` beginnings, which of them are tokens, and how many a text has.
+
+    The ``lead`` places before a text's first token are marked as well.
+    """
     words = Words.of(texts)
-    tokens, starts = framed(with_end(words.hashes(), words), words.counts + 1, order, 0, BEGIN)
-    places = ranges(starts - lead, words.counts + 1 + lead)
-    return [tokens[places - back] for back in range(order)], words.counts + 1
+    hashes, starts = framed(words.hashes(), words.counts, order, 1, BEGIN)
+    hashes[starts + words.counts] = END
+    marked = np.ones(len(hashes), bool)
+    marked[ranges(starts - order, np.full_like(starts, order - lead))] = False
+    return hashes, marked, words.counts + 1
+
+
+def _histories(hashes: np.ndarray, places: np.ndarray, size: int) -> list[np.ndarray]:
+    """The words of the n-grams that end at ``places``, the last first."""
+    return [hashes[places - back] for back in range(size)]
 
 
 def _turned(words: np.ndarray, back: int) -> np.ndarray:
@@ -107,15 +126,25 @@ def _to_contexts(words: Sequence[np.ndarray], spread: Spread) -> pa.RecordBatch:
 
 def _occurrences(batches: Batches, order: int, spread: Spread, number: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, reuse_memory=True):
-        words = _histories(batch["text"], order, 0)[0]
-        own = spread.in_pass(words[min(order - 1, 1)], number)
-        yield _to_contexts([hashes[own] for hashes in words], spread)
+        hashes, marked, _ = _tokens(batch["text"], order, 0)
+        own = np.roll(spread.in_pass(hashes, number), min(order - 1, 1))
+        yield _to_contexts(_histories(hashes, np.flatnonzero(marked & own), order), spread)
+
+
+def _count_columns(size: int) -> list[str]:
+    return [*(f"word_{back}" for back in range(size)), "count"]
+
 
+def _counted(batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
+    """The words and the counts in a batch of stored n-grams."""
+    *words, counts = (unpacked(values, np.uint64)[0] for values in batch.columns)
+    return words, counts.view(np.int64)
 
-def _suffixes(batches: Batches, size: int, spread: Spread) -> Iterator[pa.RecordBatch]:
+
+def _suffixes(batches: Batches, spread: Spread) -> Iterator[pa.RecordBatch]:
     """Below the top order, an n-gram counts the different words that it follows."""
     for batch in batches:
-        yield _to_contexts(list(unbundled(batch["data"], size + 1)[: size - 1]), spread)
+        yield _to_contexts(_counted(batch)[0][:-1], spread)
 
 
 def _count_shard(messages: pa.Table, size: int) -> pa.Table:
@@ -123,30 +152,39 @@ def _count_shard(messages: pa.Table, size: int) -> pa.Table:
     first, counts = summed(_key(words), counts.view(np.int64))
     contexts = _context(words)[first]
     order = np.argsort(contexts)
+    # Side by side, the contexts that end in the same word compress better.
+    order = order[np.argsort(words[min(size - 1, 1)][first[order]].astype(np.uint16), kind="stable")]
     first, counts, starts = first[order], counts[order], np.flatnonzero(run_starts(contexts[order]))
     starts = starts[run_starts(starts // _BUNDLE_ROWS)]
-    data = bundled([*(hashes[first] for hashes in words), counts], np.append(starts, len(first)))
+    data = (packed(values, np.append(starts, len(first))) for values in (*(hashes[first] for hashes in words), counts))
     terms = np.ones_like(counts), counts, *(counts == k for k in (1, 2, 3, 4))
-    figures = {name: np.add.reduceat(term, starts, dtype=np.int64) for name, term in zip(_FIGURES, terms)}
-    return pa.table({"data": data, **figures})
+    figures = (np.add.reduceat(term, starts, dtype=np.int64) for term in terms)
+    return pa.table([*data, *figures], [*_count_columns(size), *_FIGURES])
+
 
+def _count(messages: DataFrame, size: int, table: str) -> tuple[DataFrame, np.ndarray]:
+    """The distinct n-grams of ``size`` words with their counts, as bundles added to ``table``, and their ``_FIGURES``.
 
-def _count(messages: DataFrame, size: int, work: Workspace) -> tuple[DataFrame, np.ndarray]:
-    """The distinct n-grams of ``size`` words with their counts, as bundles, and their ``_FIGURES``."""
-    schema = ", ".join(["data binary", *(f"{name} long" for name in _FIGURES)])
+    Words recur and most counts are one, so with a column for each they compress to a fraction.
+    """
+    columns, figures = _count_columns(size), Observation()
+    schema = ", ".join([*(f"{name} binary" for name in columns), *(f"{name} long" for name in _FIGURES)])
     counted = messages.groupBy("shard").applyInArrow(lambda shard: _count_shard(shard, size), schema)
-    counted, figures = work.save_measured(counted, F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in _FIGURES)))
-    return counted.select("data"), np.array(figures)
+    counted = counted.observe(figures, *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _FIGURES))
+    counted = counted.select(F.lit(size).alias("size"), *columns)
+    counted.write.option("parquet.enable.dictionary", False).parquet(table, mode="append", compression="zstd")
+    stored = messages.sparkSession.read.schema(counted.schema).parquet(table).where(F.col("size") == size)
+    return stored.select(columns), np.array([figures.get[name] for name in _FIGURES])
 
 
 def _discounted(counts: np.ndarray, taken: Sequence[float]) -> np.ndarray:
     return np.array(taken)[np.minimum(counts, 3) - 1]
 
 
-def _by_context(batch: pa.RecordBatch, size: int, taken: Sequence[float]) -> tuple:
+def _by_context(batch: pa.RecordBatch, taken: Sequence[float]) -> tuple:
     """The words and counts of bundled n-grams, where each context starts, its total, and what it has to spare."""
-    *words, counts = unbundled(batch["data"], size + 1)
-    counts, starts = counts.view(np.int64), np.flatnonzero(run_starts(_context(words)))
+    words, counts = _counted(batch)
+    starts = np.flatnonzero(run_starts(_context(words)))
     return words, counts, starts, np.add.reduceat(counts, starts), np.add.reduceat(_discounted(counts, taken), starts)
 
 
@@ -160,60 +198,76 @@ def _weight_rows(keys: np.ndarray, counts: np.ndarray, weights: np.ndarray, shor
     }
 
 
-def _weighed(
-    keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, inherited: np.ndarray, taken: Sequence, is_top: bool
-) -> dict:
-    """The weights of n-grams, and the probabilities that are the ``shorter`` ones to the order above."""
-    own = counts - _discounted(counts, taken)
-    return _weight_rows(keys, counts, np.log1p(own / inherited), None if is_top else (own + inherited) / totals)
-
-
-def _word_weights(batches: Batches, total: int, inherited: float, taken: Sequence[float]) -> Iterator[pa.RecordBatch]:
+def _word_weights(
+    batches: Batches, total: int, inherited: float, taken: Sequence[float], wanted: Callable | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The weights of all words or the ``wanted`` ones, and the probabilities that are the ``shorter`` ones to pairs."""
     for batch in batches:
-        words, counts = unbundled(batch["data"], 2)
-        yield pa.record_batch(_weighed(words, counts.view(np.int64), total, inherited, taken, is_top=False))
+        (words,), counts = _counted(batch)
+        if wanted:
+            chosen = wanted(words)
+            words, counts = words[chosen], counts[chosen]
+        own = counts - _discounted(counts, taken)
+        yield pa.record_batch(_weight_rows(words, counts, np.log1p(own / inherited), (own + inherited) / total))
 
 
-def _context_weights(batches: Batches, size: int, taken: Sequence[float]) -> Iterator[pa.RecordBatch]:
+def _context_weights(batches: Batches, taken: Sequence[float]) -> Iterator[pa.RecordBatch]:
+    """Most contexts of several words are seen once, and all those weigh the same.
+
+    They need no entry, as that much is part of the weight of every shorter n-gram that can be
+    followed. The other contexts get the difference. One that only begins a text is no n-gram.
+    """
     for batch in batches:
-        words, _, starts, totals, spare = _by_context(batch, size, taken)
-        keys = _context([hashes[starts] for hashes in words])
-        yield pa.record_batch(_weight_rows(keys, totals, np.log(spare / totals)))
+        words, _, starts, totals, spare = _by_context(batch, taken)
+        is_ngram = (words[1][starts] != BEGIN) & (len(words) > 2)
+        weights, needed = np.log(spare / totals) - is_ngram * math.log(taken[0]), ~is_ngram | (totals > 1)
+        keys = _context([hashes[starts[needed]] for hashes in words])
+        yield pa.record_batch(_weight_rows(keys, totals[needed], weights[needed]))
 
 
-def _to_suffixes(batches: Batches, size: int, taken: Sequence[float], spread: Spread) -> Iterator[pa.RecordBatch]:
+def _to_suffixes(
+    batches: Batches, taken: Sequence[float], above: Sequence[float] | None, spread: Spread
+) -> Iterator[pa.RecordBatch]:
+    """``above`` holds the discounts of the next order, if there is one. Only then are probabilities needed."""
     for batch in batches:
-        words, counts, starts, totals, spare = _by_context(batch, size, taken)
+        words, counts, starts, totals, spare = _by_context(batch, taken)
         suffixes, owners = _key(words[:-1]), owners_of(np.diff(starts, append=len(counts)))
-        yield spread.dealt(suffixes, suffixes, words[-1], counts, totals[owners], spare[owners], kind=_ASKING)
+        more = (totals[owners], (words[0] != END) * math.log(above[0])) if above else ()
+        yield spread.dealt(suffixes, suffixes, words[-1], counts, spare[owners], *more, kind=_ASKING)
 
 
-def _values(table: DataFrame, name: str, spread: Spread, number: int | None = None) -> DataFrame:
-    """Messages with the keys and values in the bundles ``name``: all, or those of one pass."""
+def _values(table: DataFrame, name: str, spread: Spread, wanted: Broadcast | None = None) -> DataFrame:
+    """Messages with the keys and values in the bundles ``name``: all, or those that the filter ``wanted`` may hold."""
 
     def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, values = unbundled(batch[name], 2)
-            own = slice(None) if number is None else spread.in_pass(keys, number)
+            own = slice(None) if wanted is None else np.flatnonzero(wanted.value.may_hold(keys))
             yield spread.dealt(keys[own], keys[own], values[own], kind=_VALUES)
 
     return table.select(name).mapInArrow(deal, MESSAGES)
 
 
 def _weigh_shard(messages: pa.Table, size: int, taken: Sequence[float], is_top: bool) -> pa.Table:
-    suffixes, oldest, counts, totals, spare = received(messages, 5, _ASKING)
+    """The weights of n-grams, and the probabilities that are the ``shorter`` ones to the order above."""
+    suffixes, oldest, counts, spare, *more = received(messages, 4 if is_top else 6, _ASKING)
     keys, shorter = received(messages, 2, _VALUES)
     inherited = spare.view(np.float64) * looked_up(suffixes, keys, shorter.view(np.float64))
-    keys = suffixes ^ _turned(oldest, size - 1)
-    return pa.table(_weighed(keys, counts.view(np.int64), totals, inherited, taken, is_top))
+    keys, counts = suffixes ^ _turned(oldest, size - 1), counts.view(np.int64)
+    own = counts - _discounted(counts, taken)
+    weights = np.log1p(own / inherited)
+    if is_top:
+        return pa.table(_weight_rows(keys, counts, weights))
+    totals, as_context = more
+    return pa.table(_weight_rows(keys, counts, weights + as_context.view(np.float64), (own + inherited) / totals))
 
 
 def _weigh(
-    counted: DataFrame, shorter: DataFrame, size: int, taken: Sequence[float], spread: Spread, is_top: bool
+    counted: DataFrame, shorter: DataFrame, size: int, taken: Sequence, above: Sequence | None, spread: Spread
 ) -> DataFrame:
-    asking = counted.mapInArrow(partial(_to_suffixes, size=size, taken=taken, spread=spread), MESSAGES)
+    asking = counted.mapInArrow(partial(_to_suffixes, taken=taken, above=above, spread=spread), MESSAGES)
     shards = stack([asking, _values(shorter, "shorter", spread)]).groupBy("shard")
-    return shards.applyInArrow(lambda shard: _weigh_shard(shard, size, taken, is_top), _WEIGHTS)
+    return shards.applyInArrow(lambda shard: _weigh_shard(shard, size, taken, above is None), _WEIGHTS)
 
 
 def _text_bytes() -> Column:
@@ -223,44 +277,36 @@ def _text_bytes() -> Column:
 def train_ngram_model(docs: DataFrame, order: int, work: Workspace, pass_bytes: int = PASS_BYTES) -> NgramModel:
     """Count all of ``docs``. Tokens are the unchanged words and one end; the model lives in ``work``.
 
-    The counts of each pass go as soon as they have been weighed. ``pass_bytes`` never changes the result.
+    The counts make up one table for each pass, and one of words. ``pass_bytes`` never changes the result.
     """
     spark, figures = docs.sparkSession, np.zeros((order + 1, len(_FIGURES)), np.int64)
-    with ExitStack() as scratch:
-        with workspace(spark, "ngram-texts") as own:
-            texts, text_bytes = own.save_measured(texts_of(docs).select("text"), _text_bytes())
-            spread, passes, last_words = Spread.of(spark, text_bytes, pass_bytes), [], []
-            for number in range(spread.passes):
-                lease, levels = scratch.enter_context(ExitStack()), {}
-                kept = lease.enter_context(workspace(spark, "ngram-counts"))
-                messages = texts.mapInArrow(partial(_occurrences, order=order, spread=spread, number=number), MESSAGES)
-                for size in range(order, 1, -1):
-                    levels[size], found = _count(messages, size, kept)
-                    figures[size] += found
-                    messages = levels[size].mapInArrow(partial(_suffixes, size=size, spread=spread), MESSAGES)
-                passes.append((lease, kept, levels))
-                last_words.append(messages)
-            words, figures[1] = _count(stack(last_words), 1, scratch.enter_context(workspace(spark, "ngram-words")))
-
-        taken = [discounts(level[2:]) for level in figures.tolist()]
-        vocabulary, total, once, twice, *_ = figures[1].tolist()
-        uniform, spare = 1 / (vocabulary + 1), float(np.dot(taken[1], [once, twice, vocabulary - once - twice]))
-        weigh = partial(_word_weights, total=total, inherited=spare * uniform, taken=taken[1])
-        model = Workspace(new_table_path(spark, work.folder))
-        single_words = model.save(words.mapInArrow(weigh, _WEIGHTS))
-        for lease, kept, levels in passes if order > 1 else ():
-            with lease:
-                terms, grams = [], single_words
-                for size, counted in reversed(levels.items()):
-                    grams = _weigh(counted, grams, size, taken[size], spread, is_top=size == order)
-                    grams = kept.save(grams) if size < order else grams
-                    contexts = counted.mapInArrow(partial(_context_weights, size=size, taken=taken[size]), _WEIGHTS)
-                    terms += [grams, contexts]
-                model.save(stack(terms).drop("shorter"))
+    with tuned(spark, _SMALL_FILES), workspace(spark, "ngram-texts") as own:
+        texts, text_bytes = own.save_measured(texts_of(docs).select("text"), _text_bytes())
+        spread, passes, last_words = Spread.of(spark, text_bytes, pass_bytes), [], []
+        for number in range(spread.passes):
+            table, levels = new_table_path(spark, work.folder), {}
+            messages = texts.mapInArrow(partial(_occurrences, order=order, spread=spread, number=number), MESSAGES)
+            for size in range(order, 1, -1):
+                levels[size], found = _count(messages, size, table)
+                figures[size] += found
+                messages = levels[size].mapInArrow(partial(_suffixes, spread=spread), MESSAGES)
+            passes.append(levels)
+            last_words.append(messages)
+        words, figures[1] = _count(stack(last_words), 1, new_table_path(spark, work.folder))
+
+    taken = {size: discounts(level[2:]) for size, level in enumerate(figures.tolist())}
+    vocabulary, total, once, twice, *_ = figures[1].tolist()
+    uniform, spare = 1 / (vocabulary + 1), float(np.dot(taken[1], [once, twice, vocabulary - once - twice]))
+    weigh_words, weights = partial(_word_weights, total=total, inherited=spare * uniform, taken=taken[1]), []
+    for number, levels in enumerate(passes):
+        grams = words.mapInArrow(weigh_words, _WEIGHTS)
+        terms = [words.mapInArrow(partial(weigh_words, wanted=partial(spread.in_pass, number=number)), _WEIGHTS)]
+        for size, counted in reversed(levels.items()):
+            grams = _weigh(counted, grams, size, taken[size], taken.get(size + 1), spread)
+            terms += [grams, counted.mapInArrow(partial(_context_weights, taken=taken[size]), _WEIGHTS)]
+        weights.append(stack(terms).select(F.lit(number).alias("pass"), "weights", "common"))
     log_unknown = math.log(uniform) + (math.log(spare / total) if total else 0)
-    # Read as one table, the many small files of all passes share tasks.
-    weights = spark.read.schema("weights binary, common binary").parquet(model.folder, recursiveFileLookup=True)
-    return NgramModel(order, log_unknown, weights, int(figures[:, 0].sum()), text_bytes)
+    return NgramModel(order, log_unknown, stack(weights), int(figures[:, 0].sum()), text_bytes, spread)
 
 
 def _common_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -269,11 +315,11 @@ def _common_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": keys, "count": counts})
 
 
-def _head_of(model: NgramModel, limit: int, work: Workspace) -> tuple[Head, np.ndarray]:
+def _head_of(table: DataFrame, limit: int, work: Workspace) -> tuple[Head, np.ndarray]:
     """The commonest keys, and the sum of all weights of each."""
-    common = work.save(model.weights.select("common").mapInArrow(_common_rows, "key long, count long"))
+    common = work.save(table.select("common").mapInArrow(_common_rows, "key long, count long"))
     head = Head(column(commonest(common, limit), "key"))
-    with shared(model.weights.sparkSession, head) as broadcast:
+    with shared(table.sparkSession, head) as broadcast:
 
         def held(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -282,22 +328,21 @@ def _head_of(model: NgramModel, limit: int, work: Workspace) -> tuple[Head, np.n
                 own = np.flatnonzero(places >= 0)
                 yield pa.record_batch({"data": bundled([places[own], weights[own]], np.array([0, len(own)]))})
 
-        found = model.weights.select("weights").mapInArrow(held, "data binary").toArrow()
+        found = table.select("weights").mapInArrow(held, "data binary").toArrow()
     places, weights = unbundled(found["data"], 2)
     return head, np.bincount(places.view(np.int64), weights.view(np.float64), len(head.keys))
 
 
-def _filter_of(model: NgramModel, spread: Spread, number: int) -> KeyFilter:
-    """A Bloom filter of the keys in one pass."""
-    size = min(1 << (model.ngrams // spread.passes // 4).bit_length(), _MAX_FILTER_WORDS)
+def _filter_of(table: DataFrame, name: str, rows: int, spread: Spread) -> KeyFilter:
+    """A Bloom filter of the keys in the bundles ``name``, which hold about so many ``rows``."""
+    size = min(1 << (rows // 4).bit_length(), _MAX_FILTER_WORDS)
 
     def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = unbundled(batch["weights"], 2)[0]
-            keys = keys[spread.in_pass(keys, number)]
+            keys = unbundled(batch[name], 2)[0]
             yield spread.dealt(keys & size - 1, keys)
 
-    return KeyFilter.of_messages(model.weights.select("weights").mapInArrow(deal, MESSAGES), size)
+    return KeyFilter.of_messages(table.select(name).mapInArrow(deal, MESSAGES), size)
 
 
 def _ask(
@@ -306,17 +351,25 @@ def _ask(
     head, weights = common.value
     for batch in text_slices(batches, reuse_memory=True):
         # The place before the first token is no prediction, but it is the first context.
-        histories, counts = _histories(batch["text"], order, 1)
-        doc_ids, owners = column(batch, "doc_id"), owners_of(counts + 1)
-        sums, keys, asked = np.zeros(len(counts)), np.uint64(0), []
-        for back, words in enumerate(histories):
-            keys = keys ^ _turned(words, back)
-            own = spread.in_pass(keys, number)
-            found = head.find(keys[own])
-            sums += np.bincount(owners[own], weights[found], len(counts))
-            missing = own[found < 0]
-            missing = missing[present.value.may_hold(keys[missing])]
-            asked.append((keys[missing], doc_ids[owners[missing]]))
+        hashes, marked, counts = _tokens(batch["text"], order, 1)
+        doc_ids, owners = column(batch, "doc_id"), owners_of(counts + order)
+        sums, asked = np.zeros(len(counts)), []
+        # Words and contexts are in the pass of their last word, and longer n-grams in that of the word before.
+        last = spread.in_pass(hashes, number)
+        last, before = marked & last, marked & np.roll(last, 1)
+        for size in range(1, order + 1):
+            places = np.flatnonzero(last if size == 1 else before if size == order else last | before)
+            keys = _key(_histories(hashes, places, size))
+            held = present.value.may_hold(keys)
+            if size > 1:
+                # No known n-gram ends in an unknown one.
+                before[places] &= held
+            held = np.flatnonzero(held)
+            keys, askers = keys[held], owners[places[held]]
+            found = head.find(keys)
+            sums += np.bincount(askers, weights.take(found), len(counts))
+            missing = np.flatnonzero(found < 0)
+            asked.append((keys[missing], doc_ids[askers[missing]]))
         keys, askers = map(np.concatenate, zip(*asked))
         yield spread.dealt(keys, keys, askers, kind=_ASKING)
         yield spread.dealt(doc_ids, doc_ids, counts * (number == 0), sums, kind=_SUMS)
@@ -339,21 +392,47 @@ def _per_document(scores: DataFrame) -> DataFrame:
     return scores.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("weight").alias("weight"))
 
 
+def _answers(
+    texts: DataFrame, ask: Callable, head: tuple, known: KeyFilter, table: DataFrame, spread: Spread, work: Workspace
+) -> DataFrame:
+    """Per document the sum of its weights in ``table``. Most weights are never asked for, and are not shuffled."""
+    spark, is_asking = texts.sparkSession, F.col("kind") == _ASKING
+    with workspace(spark, "ngram-requests") as own:
+        with shared(spark, head) as common, shared(spark, known) as present:
+            messages = texts.mapInArrow(partial(ask, common=common, present=present), MESSAGES)
+            messages, size = own.save_measured(messages, F.sum(F.when(is_asking, F.octet_length("data"))))
+        asked = _filter_of(messages.where(is_asking), "data", (size or 0) // _REQUEST_BYTES, spread)
+        with shared(spark, asked) as wanted:
+            shards = stack([messages, _values(table, "weights", spread, wanted)]).groupBy("shard")
+            return work.save(_per_document(shards.applyInArrow(_answer_shard, _SCORES)))
+
+
+def _turns(passes_per_pass: float, known: KeyFilter) -> int:
+    """In how many turns the texts ask one pass, so that their requests stay few even if the filter fills up."""
+    false_hits = (np.bitwise_count(known.words).mean() / 64) ** 4
+    return max(round(passes_per_pass * (1 + (_MAX_TURNS - 1) * false_hits)), 1)
+
+
 def score_ngrams(
     docs: DataFrame, model: NgramModel, work: Workspace, head_ngrams: int = 1 << 19, pass_bytes: int = PASS_BYTES
 ) -> DataFrame:
     """Per ``doc_id`` its ``n_tokens`` and ``log_probability``. Neither size changes the result.
 
-    Each pass looks up its share of the keys: the commonest in a broadcast head, and the rest in shards.
+    Each pass of the model is weighed and looked up by itself: the commonest keys in a broadcast head,
+    and the rest in shards.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
-    spread, sums = Spread.of(spark, model.text_bytes + texts.agg(_text_bytes()).first()[0], pass_bytes), []
-    with workspace(spark, "ngram-sums") as own, shared(spark, _head_of(model, head_ngrams, own)) as common:
+    spark, texts, sums = docs.sparkSession, texts_of(docs), []
+    needed = Spread.of(spark, model.text_bytes + texts.agg(_text_bytes()).first()[0], pass_bytes)
+    spread = Spread(model.spread.passes, max(model.spread.shards, needed.shards // _TOKENS_PER_REQUEST))
+    with tuned(spark, _SMALL_FILES), workspace(spark, "ngram-sums") as kept:
         for number in range(spread.passes):
-            with shared(spark, _filter_of(model, spread, number)) as present:
-                ask = partial(_ask, order=model.order, spread=spread, number=number, common=common, present=present)
-                weights = _values(model.weights, "weights", spread, number)
-                shards = stack([texts.mapInArrow(ask, MESSAGES), weights]).groupBy("shard")
-                sums.append(own.save(_per_document(shards.applyInArrow(_answer_shard, _SCORES))))
+            with workspace(spark, "ngram-weights") as own:
+                table = own.save(model.weights.where(F.col("pass") == number).drop("pass"))
+                head = _head_of(table, head_ngrams, own)
+                known = _filter_of(table, "weights", model.ngrams // spread.passes, model.spread)
+                ask = partial(_ask, order=model.order, spread=spread, number=number)
+                for turn in range(turns := _turns(needed.passes / spread.passes, known)):
+                    asking = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(turns)) == turn)
+                    sums.append(_answers(asking, ask, head, known, table, spread, kept))
         log_probability = (F.col("weight") + F.col("n_tokens") * model.log_unknown).alias("log_probability")
         return work.save(_per_document(stack(sums)).select("doc_id", "n_tokens", log_probability))

@@ -37,8 +37,8 @@ class Spread:
         return cls(passes, max(text_bytes // passes // _SHARD_BYTES + 1, spark.sparkContext.defaultParallelism))
 
     def in_pass(self, keys: np.ndarray, number: int) -> np.ndarray:
-        """The positions of the keys that belong to a pass."""
-        return np.flatnonzero((keys.view(np.int64) >> _PASS_SHIFT).astype(np.uint16) % self.passes == number)
+        """True for the keys that belong to a pass."""
+        return (keys.view(np.int64) >> _PASS_SHIFT).astype(np.uint16) % self.passes == number
 
     def dealt(self, keys: np.ndarray, *columns: np.ndarray, kind: int = 0) -> pa.RecordBatch:
         """``MESSAGES`` that take each row of ``columns`` to the shard of its key."""

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from firmatlas.llm import kneser_ney
 from firmatlas.llm.corpus import read, steps
 from firmatlas.llm.kneser_ney import discounts, score_ngrams, train_ngram_model
 from firmatlas.llm.quality import score_quality
@@ -79,6 +80,26 @@ def test_passes_give_the_same_scores_and_leave_only_the_model(spark, tmp_path, m
         assert found[doc_id].n_tokens == len(expected) and found[doc_id].log_probability == pytest.approx(sum(expected))
 
 
+def test_a_model_takes_less_disk_than_a_key_and_a_weight_for_each_ngram(spark):
+    training = documents(spark, [(n, prose(n, 500, 2000)) for n in range(400)])
+    with steps(spark, "test") as work:
+        model = train_ngram_model(training, 3, work)
+        assert model.ngrams > 200_000 and folders.size_of(spark, work.folder) < 12 * model.ngrams
+
+
+def test_full_filters_and_more_text_than_the_model_has_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_MAX_FILTER_WORDS", 1)
+    training = [prose(n, 40, 100) for n in range(30)]
+    rows = [(0, training[0]), (1, None), *((n, prose(-n, 50, 150)) for n in range(2, 30))]
+    textbook = Textbook(training, 3)
+    with steps(spark, "test") as work:
+        model = train_ngram_model(documents(spark, list(enumerate(training))), 3, work)
+        found = by_id(score_ngrams(documents(spark, rows), model, work, 10, pass_bytes=6000))
+    for doc_id, text in rows:
+        expected = [math.log(textbook.probability(gram)) for gram in textbook.grams(text)]
+        assert found[doc_id].n_tokens == len(expected) and found[doc_id].log_probability == pytest.approx(sum(expected))
+
+
 def test_thresholds_are_by_language_and_odd_rows_are_scored(spark):
     chance = random.Random(0)
     rows = [(n, prose(n, 80, *((30, "e"), (3000, "f"))[n % 2]), ("en", "fr")[n % 2], "s") for n in range(400)]
