Compare a history's new months in one pass

Symptom: shrink_snapshot_history read 12.7 million rows for 1.95 million rows of input.
Evidence: Every month was copied whole, then read again for two differences and two proofs; the latest was written twice, and the report's pivot shuffled all stored rows twice (104 scans, 52 exchanges).
Fix: One aggregation gives the differences of up to twelve months and takes each month's checksum on the way, so the proof reads back only the differences; only the last month is copied, a first run renames it into place, and the report uses the same single aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1116 -> 855 s, shuffle 5.26 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 1.99 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 285 -> 185 MB; at 6 GB of input CPU 4626 -> 2638 s, shuffle 31.47 -> 20.03 GB, spill 0.00 -> 0.00 GB, read 28.79 -> 11.96 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1846 -> 981 s, shuffle 8.38 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 2.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 185 MB.

@@ -7,11 +7,12 @@ one aggregation, however far back it lies.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,19 +24,34 @@ from firmatlas.operators.numbering import COPIES_PER_TASK
 from firmatlas.session import concurrently, parallelism
 from firmatlas.sources import folders
 from firmatlas.sources.registry import Registry, snapshots
-from firmatlas.sources.tables import no_rows, stamp_period, table_writer
+from firmatlas.sources.tables import empty_partition, no_rows, stamp_period, table_writer, write_partitions
 from firmatlas.sources.workspace import save
 
+# Months that one aggregation compares. Each adds a count to every shuffled row, and its period to a marker's name.
+MONTHS_AT_ONCE = 12
+
 _LATEST = "latest"
 _FIGURES = ("rows_to_add", "rows_to_remove", "row_count", "distinct_rows", "filled_values")
 
 
+def _unbalanced(periods: Iterable[int], months: Mapping[int, dict], differences: Mapping[int, dict]) -> list[int]:
+    """The periods whose sums are not those of the next month plus those of their difference."""
+
+    def total(sums: Mapping[int, dict], period: int, name: str) -> int:
+        return int(sums.get(period, {}).get(name) or 0)
+
+    def balances(older: int, newer: int, name: str) -> bool:
+        return total(months, older, name) == total(months, newer, name) + total(differences, older, name)
+
+    return [pair[0] for pair in pairwise(periods) if not (balances(*pair, "rows") and balances(*pair, "hashes"))]
+
+
 @dataclass(frozen=True)
 class SnapshotHistory:
     """The history of one table under ``root``. There is one writer at a time.
 
-    A marker is the last thing that each step writes. Its name holds a running number, the latest
-    period and the folder with that month's whole copy, so a step that stops has changed nothing.
+    A marker is the last thing that each step writes. Its name holds a running number, the periods
+    added and the folder with the last one's whole copy, so a step that stops has changed nothing.
     """
 
     spark: SparkSession
@@ -47,10 +63,11 @@ class SnapshotHistory:
 
     def _markers(self) -> list[tuple[int, str]]:
         names = sorted(folders.names_in(self.spark, self._path("_markers")))
-        return [(int(period), folder) for _, period, folder in (name.split("-", 2) for name in names)]
+        parts = (name.split("-", 2) for name in names)
+        return [(int(period), folder) for _, periods, folder in parts for period in periods.split("_")]
 
-    def _mark(self, period: int, folder: str) -> None:
-        name = f"{len(self._markers()):09d}-{period}-{folder.rpartition('/')[2]}"
+    def _mark(self, periods: Iterable[int], folder: str) -> None:
+        name = f"{len(self._markers()):09d}-{'_'.join(map(str, periods))}-{folder.rpartition('/')[2]}"
         folders.touch(self.spark, self._path(f"_markers/{name}"))
 
     def periods(self) -> list[int]:
@@ -60,14 +77,16 @@ class SnapshotHistory:
         fields = (f"`{name}` {kind}" for name, kind in self.dataset.fields.items())
         return self.spark.read.schema(", ".join([*fields, *more])).parquet(path)
 
-    def _whole(self, path: str, copies: int = 1) -> DataFrame:
-        return self._read(path).withColumn("copies", F.lit(copies).cast("long"))
+    def _whole(self, path: str) -> DataFrame:
+        return self._read(path).withColumn("copies", F.lit(1).cast("long"))
 
     def _difference(self, period: int) -> DataFrame:
         return self._read(self._path(f"differences/period={period}"), "copies bigint")
 
-    def _net(self, *parts: DataFrame) -> DataFrame:
-        return stack(parts).groupBy(*self.dataset.columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    def _net(self, rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+        """Each distinct row with the sums of its ``counts``, unless they all cancel out."""
+        summed = rows.groupBy(*self.dataset.columns).agg(*(F.sum(name).alias(name) for name in counts))
+        return summed.where(" OR ".join(f"`{name}` != 0" for name in counts))
 
     def steps(self) -> DataFrame:
         """All that is stored, with ``copies`` and the ``period`` that it leads to. The latest starts from nothing."""
@@ -80,7 +99,7 @@ class SnapshotHistory:
         """The typed rows of one month, repeats included."""
         if period not in self.periods():
             raise ValueError(f"the history of {self.dataset.name} holds {self.periods()}, but not {period}")
-        counted = self._net(self.steps().where(F.col("period") >= period))
+        counted = self._net(self.steps().where(F.col("period") >= period), ["copies"])
         # A row with very many copies is unfolded by many tasks; the others need no second shuffle.
         starts = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(copies_per_task).cast("long"))
         crowded = counted.where(F.col("copies") > copies_per_task).withColumn("start", F.explode(starts))
@@ -90,41 +109,82 @@ class SnapshotHistory:
         rows = runs.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         return stamp_period(rows.select(*self.dataset.columns), *divmod(period, 100))
 
-    def _supersede(self, newer: str) -> None:
-        """Store the latest month's difference from the copy at ``newer``, and prove that the files restore it."""
-        period, folder = self._markers()[-1]
-        difference = self._net(self._whole(self._path(folder)), self._whole(newer, -1)).hint("rebalance")
-        table_writer(difference).save(self._path(f"differences/period={period}"), mode="overwrite")
-        # A sum of row hashes is as linear as the differences are, so the proof needs no shuffle.
-        balance = stack([self._whole(newer), self._difference(period), self._whole(self._path(folder), -1)])
-        checksum = F.sum(fingerprint(self.dataset.columns).cast("decimal(19, 0)") * F.col("copies"))
-        if any(balance.agg(F.sum("copies"), checksum).first()):
-            raise RuntimeError(f"{self.dataset.name} of {period} could not be restored, so it is kept whole")
+    def _sums(self, copies: Column) -> list[Column]:
+        """The number of rows and the sum of their hashes. Both are as linear as the differences are."""
+        hashes = fingerprint(self.dataset.columns).cast("decimal(19, 0)") * copies
+        return [F.sum(copies).alias("rows"), F.sum(hashes).alias("hashes")]
+
+    def _read_sums(self, months: Mapping[int, DataFrame], copies: Column) -> dict[int, dict]:
+        """The ``_sums`` of each of the ``months`` that has rows."""
+        rows = stack(rows.withColumn("period", F.lit(period)) for period, rows in months.items())
+        return {row.period: row.asDict() for row in rows.groupBy("period").agg(*self._sums(copies)).collect()}
+
+    def _store_differences(self, months: Mapping[int, DataFrame]) -> dict[int, Observation]:
+        """Write each month's difference from the next in one pass, which observes every month's ``_sums`` too."""
+        pairs, seen, signed = list(pairwise(months)), {period: Observation() for period in months}, []
+        for period, rows in months.items():
+            # A row counts for its own month's difference and against that of the month before.
+            signs = {str(older): F.lit({older: 1, newer: -1}.get(period, 0)) for older, newer in pairs}
+            signed.append(rows.withColumns(signs).observe(seen[period], *self._sums(F.lit(1))))
+        counts = [str(older) for older, _ in pairs]
+        differences = self._net(stack(signed), counts).unpivot(list(self.dataset.columns), counts, "period", "copies")
+        differences = differences.where("copies != 0").hint("rebalance", "period")
+        for older, _ in pairs:
+            # A month that equals the next writes nothing, yet needs a folder without what a stopped run left there.
+            empty_partition(self.spark, self._path("differences"), {"period": older}, differences.schema)
+            folders.make(self.spark, self._path(f"differences/period={older}"))
+        write_partitions(differences, self._path("differences"), ["period"])
+        return seen
+
+    def _supersede(self, months: Mapping[int, DataFrame]) -> None:
+        """Store each month's difference from the next of ``months``, and prove that the files restore it."""
+        seen = self._store_differences(months)
+        stored = self._read_sums({older: self._difference(older) for older, _ in pairwise(months)}, F.col("copies"))
+        # Spark observes a repeated task twice, and nothing if no row is written. Only then are the months read again.
+        if not stored or _unbalanced(months, {period: sums.get for period, sums in seen.items()}, stored):
+            if wrong := _unbalanced(months, self._read_sums(months, F.lit(1)), stored):
+                raise RuntimeError(f"{self.dataset.name} of {wrong[0]} could not be restored, so it is kept whole")
 
     def _settle(self) -> None:
         """Give the latest month its lasting folder, in the place of the whole copy of an earlier run."""
         period, folder = self._markers()[-1]
         if folder != _LATEST:
             table_writer(self._read(self._path(folder))).save(self._path(_LATEST), mode="overwrite")
-            self._mark(period, _LATEST)
+            self._mark([period], _LATEST)
 
-    def add(self, months: Iterable[tuple[int, DataFrame]]) -> None:
-        """Add typed rows by ascending period. A month that the history holds is passed over, and none is rewritten."""
+    def _new_months(self, months: Iterable[tuple[int, DataFrame]]) -> dict[int, DataFrame]:
+        """Those of ``months`` that the history does not hold yet, in the columns that it stores."""
         # The sign of a zero would be lost in a difference, and means nothing in an amount.
         amounts = {name: F.col(name) + 0.0 for name, kind in self.dataset.fields.items() if kind == "double"}
+        known, new = self.periods(), {}
+        for period, rows in months:
+            if period in known:
+                continue
+            if known and period < known[-1]:
+                raise ValueError(f"{period} cannot be added to {self.dataset.name} after {known[-1]}")
+            known.append(period)
+            new[period] = rows.select(*self.dataset.columns).withColumns(amounts)
+        return new
+
+    def add(self, months: Iterable[tuple[int, DataFrame]], months_at_once: int = MONTHS_AT_ONCE) -> None:
+        """Add typed rows by ascending period. A month that the history holds is passed over, and none is rewritten.
+
+        Each month is read once. A step adds up to ``months_at_once``, and copies only the last of them whole.
+        """
+        new = self._new_months(months)
         with ExitStack() as superseded:
-            for period, rows in months:
-                held = self.periods()
-                if period in held:
-                    continue
-                if held and period < held[-1]:
-                    raise ValueError(f"{period} cannot be added to {self.dataset.name} after {held[-1]}")
+            while new:
+                held = {period: self._read(self._path(folder)) for period, folder in self._markers()[-1:]}
+                added = {period: new.pop(period) for period in list(new)[:months_at_once]}
                 with ExitStack() as own:
-                    copy = own.enter_context(self._passing_copy())
-                    table_writer(rows.select(*self.dataset.columns).withColumns(amounts)).save(copy)
-                    if held:
-                        self._supersede(copy)
-                    self._mark(period, copy)
+                    last, copy = max(added), own.enter_context(self._passing_copy())
+                    table_writer(added[last]).save(copy)
+                    if held or len(added) > 1:
+                        self._supersede(held | added | {last: self._read(copy)})
+                    if not new and not folders.exists(self.spark, self._path(_LATEST)):
+                        folders.move(self.spark, copy, self._path(_LATEST))
+                        copy = self._path(_LATEST)
+                    self._mark(added, copy)
                     superseded.close()
                     superseded.push(own.pop_all())
             if self.periods():
@@ -141,8 +201,8 @@ class SnapshotHistory:
     def report(self) -> DataFrame:
         """Per month, the size of its stored step and counts of its restored rows, all from one aggregation."""
         periods = self.periods()
-        steps = self.steps().groupBy(*self.dataset.columns).pivot("period", periods).sum("copies")
-        steps = steps.fillna(0, [str(period) for period in periods])
+        counts = {str(period): F.when(F.col("period") == period, F.col("copies")).otherwise(0) for period in periods}
+        steps = self._net(self.steps().withColumns(counts), list(counts))
         months = (
             F.struct(
                 F.lit(period).alias("period"),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from firmatlas.catalog import ACTIVITIES, COMPANIES
+from firmatlas.plans.storage import differences as storage
 from firmatlas.plans.storage.differences import SnapshotHistory, restore_snapshot, shrink_snapshot_history
 from firmatlas.sources import folders
 from firmatlas.sources.registry import Registry, snapshots
@@ -101,3 +104,66 @@ def test_a_row_with_very_many_copies_is_restored_by_many_tasks(spark, tmp_path):
     history.add([(202401, spark.range(30_001).selectExpr("if(id < 5, string(id), NULL) AS codigo", "'' AS descricao"))])
     tasks = history.restore(202401, copies_per_task=1000).groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in tasks) == 30_001 and max(count for _, count in tasks) < 15_000
+
+
+def codes(spark, *values: str | None):
+    return spark.createDataFrame([(code, "same") for code in values], "codigo string, descricao string")
+
+
+def test_new_months_are_read_once_and_only_the_last_is_copied(spark, tmp_path, monkeypatch):
+    history, read, copies = SnapshotHistory(spark, str(tmp_path), ACTIVITIES), spark.sparkContext.accumulator(0), []
+    counted, writer = F.udf(lambda code: read.add(1) or code), storage.table_writer
+    monkeypatch.setattr(storage, "table_writer", lambda rows: copies.append(rows) or writer(rows))
+    history.add((period, codes(spark, *MONTHS[period]).withColumn("codigo", counted("codigo"))) for period in MONTHS)
+    assert read.value == 12 and len(copies) == 1
+    assert_restores(history, *MONTHS)
+
+
+def test_the_report_shuffles_the_stored_rows_once(spark, tmp_path):
+    history = SnapshotHistory(spark, str(tmp_path), ACTIVITIES)
+    add(history, *MONTHS)
+    plan = history.report()._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(codigo", plan)) == 1
+    expected = [(2023, 11, 2, 2, 4, 3, 7), (2023, 12, 3, 3, 4, 3, 6), (2024, 2, 4, 0, 4, 2, 8)]
+    assert_same_rows(history.report().drop("dataset"), expected)
+
+
+def test_equal_and_empty_months_come_back_across_steps(spark, tmp_path):
+    history = SnapshotHistory(spark, str(tmp_path), ACTIVITIES)
+    months = dict(enumerate([["a", None, None], ["a", None, None], [], ["b", "b"], ["b", "b"], []], 202401))
+    frames = {period: codes(spark, *values).limit(len(values)) for period, values in months.items()}
+    history.add(frames.items(), months_at_once=2)
+    assert {path.name for path in (tmp_path / "cnaes").iterdir()} == {"_markers", "differences", "latest"}
+    for period, values in months.items():
+        assert_same_rows(history.restore(period).select("codigo"), zip(values))
+
+
+def test_the_differences_of_a_stopped_step_do_not_count(spark, tmp_path, monkeypatch):
+    history = SnapshotHistory(spark, str(tmp_path), ACTIVITIES)
+
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "touch", stop)
+        add(history, *MONTHS)
+    assert history.periods() == []
+    history.add((period, codes(spark, "c")) for period in (202311, 202402))
+    assert_same_rows(history.steps(), [("c", "same", 1, 202402)])
+
+
+def test_a_wrong_difference_between_new_months_adds_none_of_them(spark, tmp_path, monkeypatch):
+    history, net = SnapshotHistory(spark, str(tmp_path), ACTIVITIES), SnapshotHistory._net
+    add(history, 202311)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="202312 could not be restored"):
+        patch.setattr(SnapshotHistory, "_net", lambda *parts: net(*parts).withColumn("codigo", F.trim("codigo")))
+        add(history, 202312, 202402)
+    assert_restores(history, 202311)
+
+
+def test_tasks_that_ran_twice_do_not_fail_the_proof(spark, tmp_path, monkeypatch):
+    history, observed = SnapshotHistory(spark, str(tmp_path), ACTIVITIES), Observation.get.fget
+    doubled = property(lambda seen: {name: 2 * value for name, value in observed(seen).items()})
+    monkeypatch.setattr(Observation, "get", doubled)
+    add(history, *MONTHS)
+    assert_restores(history, *MONTHS)
