@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from firmatlas.llm.arrays import offsets_of, packed, ranges, unpacked
+from firmatlas.llm.arrays import offsets_of, packed, run_starts, unpacked
 
 _REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 5_000
+_BYTES_PER_RUN = 1024
+_IDS = pa.list_(pa.uint32())
+# A space and then letters, of the alphabets on which Unicode versions agree: always exactly one pre-token.
+_PLAIN_WORD = r"^ [^\PL\x{530}-\x{10FFFF}]+$"
+# A space after anything but white space, as a byte-level vocabulary spells it: "Ġ" is a space and "Âł" a no-break one.
+_INNER_SPACE = re.compile("[^Ā-Ġ](?<!Âł)Ġ")
 
 
 def default_tokenizer() -> str:
@@ -37,13 +43,14 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     Texts are cut where that cannot change their ids, and a bounded number of the parts are
-    remembered with their ids. A tokenizer for which such cuts are not known to be safe gets whole
-    texts. Broadcast an encoder, and each worker keeps what it has learned from task to task.
+    remembered with their ids. New parts are encoded many to a text, since the tokenizer spends more
+    on setting a text up than on a word. A tokenizer for which such cuts are not known to be safe gets
+    whole texts. Broadcast an encoder, and each worker keeps what it has learned from task to task.
     """
 
     def __init__(self, path: str) -> None:
         # Only packing needs this package, so the other operators work without it.
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -57,38 +64,76 @@ class Encoder:
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
             and not any(_safe_cuts(np.frombuffer(token.content.encode(), np.uint8)).any() for token in added)
         )
-        self._forget()
+        # Words can share a text if the tokens spell it out, one character for each byte, and none spans two words.
+        model, vocabulary = self.tokenizer.model, self.tokenizer.get_vocab(with_added_tokens=False)
+        self.joins_words = (
+            self.cuts_words
+            and isinstance(model, models.BPE)
+            and not any([model.dropout, model.continuing_subword_prefix, model.end_of_word_suffix, model.ignore_merges])
+            and all(byte in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet())
+            and not any(map(_INNER_SPACE.search, vocabulary))
+            and all(token.content.isascii() for token in added)
+        )
+        tokens = vocabulary | self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(tokens.values(), default=0) + 1, np.int32)
+        self.token_bytes[list(tokens.values())] = list(map(len, tokens))
+        self.words, self.ids, self.recurred = pa.array([], pa.string()), pa.array([], _IDS), np.empty(0, bool)
 
     def _forget(self) -> None:
-        self.words, self.ids, self.sizes = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
-
-    def _learn(self, words: pa.Array) -> None:
+        """Keep only the words that have come again since they were learned or last kept."""
+        self.words, self.ids = self.words.filter(self.recurred), self.ids.filter(self.recurred)
+        self.recurred = np.zeros(len(self.words), bool)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encodings = self.tokenizer.encode_batch_fast(texts.to_numpy(zero_copy_only=False), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+    def _encode_joined(self, words: pa.Array, plain: bool) -> pa.Array:
+        """What ``_encode_each`` gives, from runs of words that meet at safe cuts. ``plain`` runs need no splitting."""
+        data, offsets = unpacked(words)
+        starts = run_starts(offsets[:-1] // _BYTES_PER_RUN) | ~_safe_cuts(data)[offsets[:-1]]
+        runs = pa.ListArray.from_arrays(np.append(np.flatnonzero(starts), len(words)), words)
+        self.tokenizer.pre_tokenizer.use_regex = not plain
+        ids = self._encode_each(pc.binary_join(runs, "")).flatten()
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets), ids)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Remember the ids of the new ``words``, and give the place that each of them gets."""
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids, sizes = [self.ids], [self.sizes]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            part = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            sizes.append(np.fromiter(map(len, found), np.int64))
-        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
-        self.words = pa.concat_arrays([self.words, words])
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        known, ids, places = [self.words], [self.ids], np.empty(len(words), np.int64)
+        for plain in (True, False):
+            alike = words.filter(is_plain == plain)
+            places[is_plain == plain] = sum(map(len, known)) + np.arange(len(alike))
+            known.append(alike)
+            for start in range(0, len(alike), _WORDS_PER_CALL):
+                part = alike.slice(start, _WORDS_PER_CALL)
+                ids.append(self._encode_joined(part, plain) if self.joins_words else self._encode_each(part))
+        self.words, self.ids = pa.concat_arrays(known), pa.concat_arrays(ids)
+        self.recurred = np.append(self.recurred, np.zeros(len(words), bool))
+        return places
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``, of which the new ones are learned first."""
+        # Arrow builds a hash table of the second argument on every call, so that is the batch and not the memory.
+        matches = pc.index_in(self.words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = places < 0
+        self.recurred[places[~new]] = True
+        places[new] = self._learn(words.filter(new))
+        return self.ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` end to end, and how many each has."""
-        if len(self.words) > _REMEMBERED_WORDS or len(self.ids) > 8 * _REMEMBERED_WORDS:
+        while len(self.words) > _REMEMBERED_WORDS or len(self.ids.values) > 8 * _REMEMBERED_WORDS:
             self._forget()
         data, offsets = unpacked(texts)
         cuts = _safe_cuts(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         parts = packed(data, bounds).view(pa.string()).dictionary_encode()
-
-        known = pc.index_in(parts.dictionary, self.words).fill_null(-1).to_numpy().copy()
-        new = known < 0
-        known[new] = len(self.words) + np.arange(new.sum())
-        self._learn(parts.dictionary.filter(new))
-        words = known[parts.indices.to_numpy()]
-        sizes = self.sizes[words]
-        ids = self.ids[ranges(offsets_of(self.sizes)[words], sizes)]
-        return ids, np.diff(offsets_of(sizes)[np.searchsorted(bounds, offsets)])
+        ids = self._ids_of(parts.dictionary).take(parts.indices)
+        counts = np.diff(ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)])
+        return ids.flatten().to_numpy(), counts.astype(np.int64)

@@ -2,14 +2,17 @@ from __future__ import annotations
 
 import os
 from collections import Counter, defaultdict
+from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
+from firmatlas.llm import tokenizing
 from firmatlas.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from firmatlas.llm.patterns import best_fit, fit_repeats, full_patterns, plan_sequences
 from firmatlas.llm.tokenizing import Encoder, default_tokenizer
@@ -41,6 +44,52 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     ).ids
 
 
+def assert_encodes_alike(encoder: Encoder, plain: Tokenizer, texts: list[str | None]) -> None:
+    ids, counts = encoder.encode(pa.array(texts, pa.string()))
+    expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert counts.tolist() == list(map(len, expected)) and ids.tolist() == [one for some in expected for one in some]
+
+
+def watched_encoder() -> tuple[Encoder, Mock]:
+    encoder = Encoder(default_tokenizer())
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer, pre_tokenizer=encoder.tokenizer.pre_tokenizer)
+    return encoder, encoder.tokenizer.encode_batch_fast
+
+
+def test_new_words_reach_the_tokenizer_many_to_a_text():
+    encoder, calls = watched_encoder()
+    words = ["".join(letters) for letters in product("aeTsßénж", repeat=5)]
+    assert_encodes_alike(encoder, PLAIN, [" ".join(words), "\n".join(words[:9000]), "'s ".join(words[:9000])])
+    assert sum(len(call.args[0]) for call in calls.call_args_list) < len(words) / 20
+
+
+def test_a_full_memory_keeps_the_words_that_recur(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 50)
+    encoder, calls = watched_encoder()
+    for batch in range(20):
+        assert_encodes_alike(encoder, PLAIN, [" common" + "".join(f" w{batch}x{n}" for n in range(20))])
+        assert len(encoder.words) <= 50 + 21
+    assert sum(text.count("common") for call in calls.call_args_list for text in call.args[0]) == 1
+
+
+def test_odd_texts_keep_their_ids():
+    # Made up for the test: every character of up to two bytes as a word, and stray marks and spaces.
+    characters = "".join(f" {chr(code)} a{chr(code)}s" for code in range(0x800))
+    odd = [None, "", " ", "a \xa0 \xa0 à à", " x<|endoftext|> y <|endoftext|>", "字" * 3000, " " + "z" * 5000, "a", "a"]
+    encoder = Encoder(default_tokenizer())
+    for texts in ([], [None, ""], [characters], odd, odd):
+        assert_encodes_alike(encoder, PLAIN, texts)
+
+
+@pytest.mark.parametrize(("missing", "merges"), [("b", []), ("", [("a", "Ġ")])])
+def test_words_stay_apart_if_tokens_could_lose_a_byte_or_span_two(tmp_path, missing, merges):
+    tokens = [*sorted(set(pre_tokenizers.ByteLevel.alphabet()) - {missing}), *map("".join, merges)]
+    plain = Tokenizer(models.BPE({token: number for number, token in enumerate(tokens)}, merges))
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    plain.save(path := str(tmp_path / "tokenizer.json"))
+    assert_encodes_alike(Encoder(path), plain, ["a ba ca bb da"])
+
+
 def test_the_fit_meets_the_conditions_of_an_optimum():
     patterns, histogram = full_patterns(40), np.random.default_rng(1).integers(0, 500, 41).astype(float)
     weights = np.minimum(np.arange(41), 1.0)
