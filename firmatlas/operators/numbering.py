Join and number company profiles in one shuffle

Symptom: company_profile shuffled 17.5 times as much for ten times the rows (3.8 -> 66.3 MB).
Evidence: Once the tax regimes are too large to broadcast, the join's null-safe keys do not fit the numbering window, so all joined rows were shuffled (30 MB) and sorted again; one crowded key sent every company through the split joins.
Fix: Both sides are numbered in the order the merge join needs anyway and each pair's number follows from theirs; only the rows of crowded keys take the joins and numbering that can be split. Bucketed months and lookups of named companies still join first and number afterwards.
Effect: at 1 GB of input CPU 683 -> 415 s, shuffle 1.10 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.50 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 638 -> 126 MB; at 6 GB of input CPU 2014 -> 1011 s, shuffle 9.51 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.03 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 370 -> 302 MB; with hot keys, at 1 GB of input CPU 566 -> 384 s, shuffle 1.10 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.50 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 638 -> 126 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import attach
@@ -21,6 +21,14 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], at_least: int) -> DataF
     return None if crowded.isEmpty() else save(crowded)
 
 
+def _order(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(column) for column in rows.columns if column not in keys]
+
+
+def _in_order(rows: DataFrame, keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*_order(rows, keys))
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -33,22 +41,41 @@ def number_rows(
     Rows are numbered in ascending order of their other columns, nulls last. Ordinary groups go
     through one window and the ``crowded`` ones are numbered in pieces, with the very same result.
     """
-    order = [F.asc_nulls_last(column) for column in rows.columns if column not in keys]
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    number = F.row_number().over(_in_order(rows, keys)).cast("long")
     if crowded is None:
         return rows.withColumn(name, number)
     is_crowded = F.struct(*keys) == F.col("group")
     ordinary = rows.join(crowded, is_crowded, "anti").withColumn(name, number)
-    return ordinary.unionByName(
-        _number_in_pieces(rows.join(crowded, is_crowded, "semi"), keys, order, name, copies_per_task)
-    )
+    return ordinary.unionByName(number_in_pieces(rows.join(crowded, is_crowded, "semi"), keys, name, copies_per_task))
 
 
-def _number_in_pieces(rows: DataFrame, keys: Sequence[str], order: list, name: str, copies_per_task: int) -> DataFrame:
+def attach_numbered(rows: DataFrame, details: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``number_rows`` of the left join of two sides that have no crowded key.
+
+    Each side is numbered in the order in which the join needs it anyway, and a pair's number follows
+    from those of its two rows. The joined rows are therefore neither shuffled nor sorted.
+    """
+    columns = dict.fromkeys([*rows.columns, *details.columns])
+    in_order = _in_order(rows, keys)
+    all_details = _in_order(details, keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"_before": F.rank().over(in_order) - 1, "_through": F.count("*").over(in_order)}
+    rows = number_rows(rows, keys, "_row").withColumns(places)
+    details = number_rows(details.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)), keys, "_detail")
+    details = details.withColumn("_details", F.count("*").over(all_details))
+    pairs = rows.join(details, list(keys), "left").fillna(1, ["_detail", "_details"])
+    # First come the pairs of all smaller rows, then those of this row and its copies with earlier details.
+    number = F.expr("_before * _details + (_through - _before) * (_detail - 1) + (_row - _before)")
+    return pairs.select(*columns, number.alias(name))
+
+
+def number_in_pieces(
+    rows: DataFrame, keys: Sequence[str], name: str, copies_per_task: int = COPIES_PER_TASK
+) -> DataFrame:
     """Collapse copies, cut the distinct rows into ranges, give each row a run of numbers, and unfold it.
 
     The ranges come from a sample, so they are stored: every later read must see the same ones.
     """
+    order = _order(rows, keys)
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).repartitionByRange(*keys, *order)
     distinct = save(distinct.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("range"))))
 

@@ -17,7 +17,7 @@ from firmatlas.functions.identifiers import cnpj
 from firmatlas.functions.labels import size_label, status_label
 from firmatlas.functions.text import address_line, phone_number
 from firmatlas.operators.joins import attach, attach_crowded, attach_in_place, stack
-from firmatlas.operators.numbering import crowded_groups, number_rows
+from firmatlas.operators.numbering import attach_numbered, crowded_groups, number_in_pieces, number_rows
 from firmatlas.sources.registry import Registry
 
 SAME_MONTH = catalog.PERIOD_COLUMNS
@@ -71,8 +71,13 @@ def add_tax_regime(
     scope: Sequence[str] = SAME_MONTH,
     crowded: bool = False,
     colocated: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
+    """Add the tax flags. Where no key is crowded, the rows can be ``numbered`` as ``num`` in the same shuffle."""
     flags = tax_regimes.select("cnpj_basico", *scope, "opcao_pelo_simples", "opcao_pelo_mei")
+    if numbered:
+        # Spark sorts fast only by the first key, so that is the one which tells most rows apart.
+        return attach_numbered(companies, flags, ["cnpj_basico", *scope], "num")
     if colocated:
         return attach_in_place(companies, flags.drop(*scope), "cnpj_basico")
     on = _on(scope, "cnpj_basico", "cnpj_basico")
@@ -95,20 +100,31 @@ def company_profiles(
     scope: Sequence[str] = SAME_MONTH,
     crowded: DataFrame | None = None,
     colocated: bool = False,
+    counted: bool = True,
 ) -> DataFrame:
-    """Each company's name, size label, legal form and tax flags; ``num`` numbers its combinations."""
-    described = add_legal_form(companies, legal_forms, scope)
-    joined = add_tax_regime(described, tax_regimes, scope, crowded is not None, colocated)
-    profiles = joined.select(
-        *scope,
-        F.col("cnpj_basico").alias("base_cnpj"),
-        "razao_social",
-        size_label().alias("porte"),
-        "descricao",
-        "opcao_pelo_simples",
-        "opcao_pelo_mei",
-    )
-    return number_rows(profiles, [*scope, "base_cnpj"], "num", crowded)
+    """Each company's name, size label, legal form and tax flags; ``num`` numbers its combinations.
+
+    Ordinary companies are joined and numbered in one shuffle. Only the rows of the ``crowded``
+    keys go through the joins and the numbering that can be split. Keys that were not ``counted``
+    may be hot, so they are joined first and numbered afterwards.
+    """
+    keys, profile_keys = [*scope, "cnpj_basico"], [*scope, "base_cnpj"]
+
+    def joined(rows: DataFrame, regimes: DataFrame, **how: bool) -> DataFrame:
+        described = add_legal_form(rows, legal_forms, scope)
+        described = described.select(*keys, "razao_social", size_label().alias("porte"), "descricao")
+        flagged = add_tax_regime(described, regimes, scope, **how)
+        return flagged.select(*scope, F.col("cnpj_basico").alias("base_cnpj"), *flagged.drop(*keys).columns)
+
+    def sides(how: str) -> list[DataFrame]:
+        return [rows.join(crowded, F.struct(*keys) == F.col("group"), how) for rows in (companies, tax_regimes)]
+
+    if colocated or not counted:
+        return number_rows(joined(companies, tax_regimes, colocated=colocated), profile_keys, "num", crowded)
+    if crowded is None:
+        return joined(companies, tax_regimes, numbered=True)
+    spread = number_in_pieces(joined(*sides("semi"), crowded=True), profile_keys, "num")
+    return stack([joined(*sides("anti"), numbered=True), spread])
 
 
 def add_company_profile(
@@ -123,7 +139,7 @@ def add_company_profile(
     may_be_crowded = registry.company is None and not registry.colocated
     crowded = crowded_companies(companies, tax_regimes, scope) if may_be_crowded else None
     legal_forms = registry.table(catalog.LEGAL_FORMS)
-    profiles = company_profiles(companies, tax_regimes, legal_forms, scope, crowded, registry.colocated)
+    profiles = company_profiles(companies, tax_regimes, legal_forms, scope, crowded, registry.colocated, may_be_crowded)
     profiles = profiles.withColumn("cnpj_basico", F.col("base_cnpj"))
     if registry.colocated:
         return attach_in_place(establishments, profiles.drop(*scope), "cnpj_basico")

@@ -66,6 +66,15 @@ def test_ordinary_companies_are_joined_without_a_shuffle(spark, chain, tmp_path)
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_profiles_outside_buckets_shuffle_and_sort_each_table_once(spark, settings, chain):
+    # Only the code list is small enough to be broadcast, as in a whole registry.
+    limit = sum(path.stat().st_size for path in data_files(Path(chain)) if "naturezas_juridicas" in str(path))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        plan = company_profile(spark, chain)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 2
+
+
 def test_a_chain_stays_out_of_the_buckets_and_is_split(spark, settings, chain, tmp_path):
     report = store_bucketed_months(spark, chain, str(tmp_path), buckets=8, crowded_rows=2000)
     assert_same_rows(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators.components import connected_components, cyclic_components
 from firmatlas.operators.joins import attach, attach_crowded
-from firmatlas.operators.numbering import crowded_groups, number_rows
+from firmatlas.operators.numbering import attach_numbered, crowded_groups, number_rows
 from firmatlas.operators.paths import nearest_seeds, page_rank, reachable, reaching_sources
 from firmatlas.operators.quantiles import exact_medians
 from firmatlas.operators.similarity import similar_pairs
@@ -165,6 +165,18 @@ def test_attach_splits_a_hot_key_even_against_an_aggregate(spark, settings, filt
     assert max(tasks.values()) < 10_000
 
 
+def test_pairs_are_numbered_as_a_window_after_the_join_would(spark):
+    names, flags = ["b", "a", "a", "a", None, None, ""], ["S", "N", "N", None]
+    rows = [(key, month, name) for key in ("many", "one", "none", None) for month in (1, None) for name in names]
+    rows = spark.createDataFrame([*rows, ("single", 1, "a")], "key string, month int, name string")
+    details = [(key, month, flag) for key in ("many", "single", "other", None) for month in (1, None) for flag in flags]
+    details = spark.createDataFrame([*details, ("one", 1, None)], "key string, month int, flag string")
+    keys = ["key", "month"]
+    for left, right in ((rows, details), (rows, details.limit(0)), (rows.limit(0), details)):
+        expected = number_rows(attach(left, right, keys), keys, "num")
+        assert_same_rows(attach_numbered(left, right, keys, "num"), expected)
+
+
 def test_crowded_groups_are_numbered_as_one_window_would(spark):
     rows = [("copies", 1, "x")] * 700 + [(None, 1, f"{n % 300}") for n in range(600)] + [
         ("copies", 1, None), ("copies", 2, "x")
